@@ -1,4 +1,4 @@
-"""Small helpers for moving between DataFrames and values of bounded size."""
+"""Small DataFrame helpers that know nothing about clustering."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,6 +32,20 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def once(value: Column) -> Column:
+    """Select a costly `value` so that it is computed once per row.
+
+    Spark gives every later filter on an ordinary column its own copy of the column's expression.
+    It cannot do that through a generator, even one that yields a single row.
+    """
+    return F.explode(F.array(value))
+
+
+def once_sql(value: str) -> str:
+    """`once`, as SQL text."""
+    return f"explode(array({value}))"
+
+
 def quoted(name: str) -> str:
     """A column name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

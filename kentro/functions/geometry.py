@@ -34,9 +34,17 @@ class Metric(Enum):
     NEGATIVE_DOT = "negative_dot"
 
 
+class _ArrayAxes(tuple):
+    """Axes that remember their array column, so that plans need not take it apart and rebuild it."""
+
+    column: str
+
+
 def vector_axes(column: str, dim: int) -> Axes:
-    """The axes of points stored in an array column."""
-    return tuple(f"get({column}, {i})" for i in range(dim))
+    """The axes of points stored in the first `dim` elements of an array column."""
+    axes = _ArrayAxes(f"get({column}, {i})" for i in range(dim))
+    axes.column = column
+    return axes
 
 
 def double_sql(value: float) -> str:
@@ -45,9 +53,17 @@ def double_sql(value: float) -> str:
 
 
 def vector_sql(elements: Iterable[str]) -> str:
+    """The given expressions as one array."""
+    if isinstance(elements, _ArrayAxes):
+        return f"slice({elements.column}, 1, {len(elements)})"
     return f"array({', '.join(elements)})"
 
 
+def doubles_sql(axes: Axes) -> str:
+    """A point's coordinates as one array of doubles."""
+    return f"CAST({vector_sql(axes)} AS array<double>)"
+
+
 def literal_axes(center: Iterable[float]) -> Axes:
     """The axes of one fixed location."""
     return tuple(map(double_sql, center))

@@ -22,10 +22,15 @@ _GRID_CANDIDATES = 96
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
-    """Arrays of `dim` doubles as matrix rows; a null element becomes NaN."""
+    """Arrays of `dim` doubles as matrix rows. Nulls, and arrays of other lengths, become NaN."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+    complete = vectors.value_lengths().to_numpy(zero_copy_only=False) == dim
+    if complete.all():
+        return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+    matrix = np.full((len(vectors), dim), np.nan)
+    matrix[complete] = to_matrix(vectors.filter(complete), dim)
+    return matrix
 
 
 def distances(a: np.ndarray, b: np.ndarray, metric: str = "euclidean") -> np.ndarray:

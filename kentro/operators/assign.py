@@ -8,20 +8,21 @@ iterations of a fit share one compiled class. A wider model is searched with Num
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kentro.frames import columns_except
+from kentro.frames import columns_except, once, once_sql
 from kentro.functions.geometry import (
     XY,
     Axes,
     Metric,
     distance_sql,
     double_sql,
+    doubles_sql,
     literal_axes,
     vector_sql,
 )
@@ -31,10 +32,13 @@ from kentro.model import Model
 # The cluster id of a point that has no finite distance to any centroid.
 UNASSIGNED = -1
 
-# Centroids times dimensions. Much beyond this, the generated method is too long for the JIT.
+# Limits on centroids times axes, and on axes. Beyond them, the generated method grows past the
+# 8,000 bytes that the JVM is willing to compile.
 MAX_UNROLLED_TERMS = 64
+MAX_UNROLLED_AXES = 8
 
 _INFINITY = double_sql(math.inf)
+_NAN = double_sql(math.nan)
 
 
 def assign_nearest(
@@ -49,8 +53,9 @@ def assign_nearest(
     if not model:
         return points.selectExpr(*kept, f"{UNASSIGNED} AS cluster_id", "double(NULL) AS distance")
     if _is_narrow(model, axes):
-        packed = f"array({_pack(0, model, len(model))})"
-        return _pick_nearest(_unroll(points, packed, len(model), axes, metric), kept)
+        width = _width([model])
+        unrolled = _unroll(points, f"array({_pack(0, model, width)})", width, axes, metric)
+        return _pick_nearest(unrolled, width, kept)
     return _search(points, kept, {0: model}, "0", axes, metric)
 
 
@@ -64,10 +69,10 @@ def assign_to_each(points: DataFrame, models: Mapping[int, Model], axes: Axes =
         if number not in narrow
     ]
     if narrow:
-        width = max(map(len, narrow.values()))
+        width = _width(narrow.values())
         packed = vector_sql(_pack(number, model, width) for number, model in narrow.items())
         unrolled = _unroll(points, packed, width, axes, Metric.EUCLIDEAN)
-        parts.append(_pick_nearest(unrolled, [*kept, "_model_no AS model_no"]))
+        parts.append(_pick_nearest(unrolled, width, [*kept, "_model_no AS model_no"]))
     if not parts:
         return assign_nearest(points.selectExpr(*kept, "0 AS model_no"), Model()).where("false")
     assigned = parts[0]
@@ -83,12 +88,12 @@ def assign_to_own(points: DataFrame, models: Mapping[int, Model], axes: Axes = X
         return assign_nearest(points, Model()).where("false")
     narrow = all(_is_narrow(model, axes) for model in models.values())
     if narrow and len(models) <= MAX_UNROLLED_TERMS:
-        width = max(map(len, models.values()))
+        width = _width(models.values())
         entries = ", ".join(
             f"{number}, array({_pack(number, model, width)})" for number, model in models.items()
         )
         packed = f"try_element_at(map({entries}), model_no)"
-        return _pick_nearest(_unroll(points, packed, width, axes, Metric.EUCLIDEAN), kept)
+        return _pick_nearest(_unroll(points, packed, width, axes, Metric.EUCLIDEAN), width, kept)
     named = points.where(f"model_no IN ({', '.join(map(str, models))})")
     return _search(named, kept, models, "model_no", axes, Metric.EUCLIDEAN)
 
@@ -122,7 +127,8 @@ def with_distances(points: DataFrame, model: Model, axes: Axes = XY) -> DataFram
     if _is_narrow(model, axes):
         packed = f"array({_pack(0, model, len(model))})"
         unrolled = _unroll(points, packed, len(model), axes, Metric.EUCLIDEAN)
-        return unrolled.selectExpr(*kept, ids, "_distances AS distances")
+        measured = vector_sql(f"_d{slot}" for slot in range(len(model)))
+        return unrolled.selectExpr(*kept, ids, f"{once_sql(measured)} AS distances")
     centers = model.centers
 
     @F.arrow_udf("array<double>")
@@ -131,7 +137,7 @@ def with_distances(points: DataFrame, model: Model, axes: Axes = XY) -> DataFram
         offsets = pa.array(np.arange(0, found.size + 1, len(centers)), pa.int32())
         return pa.ListArray.from_arrays(offsets, pa.array(found.ravel()))
 
-    measured = F.explode(F.array(measure(F.expr(_double_vector(axes)))))
+    measured = once(measure(F.expr(doubles_sql(axes))))
     return points.select(*kept, F.expr(ids), measured.alias("distances"))
 
 
@@ -154,7 +160,7 @@ def assign_two_nearest(points: DataFrame, model: Model, axes: Axes = XY) -> Data
     return (
         with_distances(points, model, axes)
         .selectExpr("*", "int(array_position(distances, array_min(distances))) AS _at")
-        .selectExpr("*", f"explode(array({other_distances_sql('_at')})) AS _rest")
+        .selectExpr("*", f"{once_sql(other_distances_sql('_at'))} AS _rest")
         .selectExpr(
             *kept,
             "cluster_ids[_at - 1] AS cluster_id",
@@ -175,11 +181,13 @@ def other_distances_sql(position: str) -> str:
 def _is_narrow(model: Model, axes: Axes) -> bool:
     if model.dim != len(axes):
         raise ValueError(f"the model has {model.dim} coordinates and the points have {len(axes)}")
-    return len(model) * model.dim <= MAX_UNROLLED_TERMS
+    return model.dim <= MAX_UNROLLED_AXES and len(model) * model.dim <= MAX_UNROLLED_TERMS
 
 
-def _double_vector(axes: Axes) -> str:
-    return f"CAST({vector_sql(axes)} AS array<double>)"
+def _width(models: Iterable[Model]) -> int:
+    """Slots to unroll: a multiple of four, so that a growing or shrinking model reuses its code."""
+    widest = max(models, key=len)
+    return min(4 * math.ceil(len(widest) / 4), MAX_UNROLLED_TERMS // widest.dim)
 
 
 def _pack(number: int, model: Model, width: int) -> str:
@@ -192,24 +200,28 @@ def _pack(number: int, model: Model, width: int) -> str:
 
 
 def _unroll(points: DataFrame, packed: str, width: int, axes: Axes, metric: Metric) -> DataFrame:
-    """Add `_model_no`, `_ids` and `_distances` for each packed model.
-
-    Exploding a one-element array keeps later filters above it. Pushed below, each would be given
-    its own copy of all the arithmetic.
-    """
+    """Add `_model_no`, `_ids` and the distances `_d0`, `_d1`, ... for each packed model."""
+    # NaN stands in for null, which spares the generated code a null check at every operation.
+    point = {f"_p{i}": f"coalesce(double({axis}), {_NAN})" for i, axis in enumerate(axes)}
     slots = [[f"_c{slot}_{axis}" for axis in range(len(axes))] for slot in range(width)]
     names = ", ".join(name for slot in slots for name in slot)
-    measured = vector_sql(distance_sql(axes, slot, metric) for slot in slots)
-    return points.selectExpr("*", f"inline({packed}) AS (_model_no, _ids, {names})").selectExpr(
-        "*", f"explode(array({measured})) AS _distances"
+    paired = points.selectExpr(
+        "*",
+        f"inline({packed}) AS (_model_no, _ids, {names})",
+        *(f"{value} AS {name}" for name, value in point.items()),
     )
-
-
-def _pick_nearest(unrolled: DataFrame, kept: list[str]) -> DataFrame:
-    least = f"if(array_min(_distances) < {_INFINITY}, array_min(_distances), NULL)"
-    nearest = f"get(_ids, int(array_position(_distances, {least})) - 1)"
-    return unrolled.selectExpr(
-        *kept, f"coalesce({nearest}, {UNASSIGNED}) AS cluster_id", f"{least} AS distance"
+    measured = (distance_sql(list(point), slot, metric) for slot in slots)
+    return paired.selectExpr("*", *(f"{value} AS _d{i}" for i, value in enumerate(measured)))
+
+
+def _pick_nearest(unrolled: DataFrame, width: int, kept: list[str]) -> DataFrame:
+    least = f"least({_INFINITY}, {', '.join(f'_d{slot}' for slot in range(width))})"
+    slots = " ".join(f"WHEN _d{slot} THEN {slot}" for slot in range(width))
+    nearest = f"get(_ids, CASE _least WHEN {_INFINITY} THEN -1 {slots} ELSE -1 END)"
+    return unrolled.selectExpr("*", f"{once_sql(least)} AS _least").selectExpr(
+        *kept,
+        f"coalesce({nearest}, {UNASSIGNED}) AS cluster_id",
+        f"if(_least < {_INFINITY}, _least, NULL) AS distance",
     )
 
 
@@ -241,5 +253,5 @@ def _search(
         columns = [pa.array(cluster_id), pa.array(distance, mask=unassigned)]
         return pa.StructArray.from_arrays(columns, ["cluster_id", "distance"])
 
-    found = nearest_centroid(F.expr(model_no), F.expr(_double_vector(axes)))
+    found = nearest_centroid(F.expr(model_no), F.expr(doubles_sql(axes)))
     return points.select(*kept, F.inline(F.array(found)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kentro.frames import cached
 from kentro.functions.draws import DEFAULT_SEED, random_bits, salt
-from kentro.functions.geometry import XY, Axes, vector_axes, vector_sql
+from kentro.functions.geometry import XY, Axes, doubles_sql, vector_axes
 from kentro.model import Model
 from kentro.operators.assign import assign_nearest
 from kentro.operators.grouped import assign_per_group, fit_per_group
@@ -59,7 +59,7 @@ def class_prototypes(
     """
     spark, vector = points.sparkSession, vector_axes("vector", len(axes))
     labelled = points.where(F.isnotnull(label)).selectExpr(
-        key, label, f"CAST({vector_sql(axes)} AS array<double>) AS vector"
+        key, label, f"{doubles_sql(axes)} AS vector"
     )
     with Scratch(spark) as scratch, cached(labelled):
         target = accuracy(labelled, class_means(labelled, label, vector), label, vector, key)

@@ -9,15 +9,22 @@ from __future__ import annotations
 import itertools
 import math
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kentro.fit import SUMMATION_NOISE, check_stopping_rule
-from kentro.frames import cached, columns_except
-from kentro.functions.geometry import XY, Axes, distance, distance_sql, vector_axes, vector_sql
+from kentro.frames import cached, columns_except, once_sql
+from kentro.functions.geometry import (
+    XY,
+    Axes,
+    distance,
+    distance_sql,
+    doubles_sql,
+    vector_axes,
+    vector_sql,
+)
 from kentro.functions.search import to_matrix
 from kentro.functions.small_fits import fit_small_groups
 from kentro.operators.assign import MAX_UNROLLED_TERMS, UNASSIGNED
@@ -70,12 +77,12 @@ def fit_per_group(
     check_stopping_rule(tol, max_iter)
     dim = len(axes)
     points = points.where(F.isnotnull(group)).selectExpr(
-        group, key, f"CAST({vector_sql(axes)} AS array<double>) AS vector"
+        group, key, f"{doubles_sql(axes)} AS vector"
     )
     centroids = centroids.where(F.isnotnull(group)).selectExpr(
         group,
         "int(cluster_id) AS cluster_id",
-        f"CAST({vector_sql(center_axes)} AS array<double>) AS center",
+        f"{doubles_sql(center_axes)} AS center",
     )
     sizes = (
         points.selectExpr(group, "1 AS n", "0 AS k")
@@ -135,7 +142,7 @@ def _assign(
     nearest = f"get(_model, int(array_position(_distances, {least})) - 1).cluster_id"
     found = (
         join_skewed(points, models, group, "left")
-        .selectExpr("*", f"explode(array({measured})) AS _distances")
+        .selectExpr("*", f"{once_sql(measured)} AS _distances")
         .selectExpr(*kept, f"coalesce({nearest}, {UNASSIGNED}) AS cluster_id", f"{least} AS distance")
     )
     if one_row:

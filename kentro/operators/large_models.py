@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kentro.fit import SUMMATION_NOISE, check_stopping_rule
 from kentro.frames import columns_except, local_frame
-from kentro.functions.geometry import XY, Axes, distance, vector_axes, vector_sql
+from kentro.functions.geometry import XY, Axes, distance, doubles_sql, vector_axes, vector_sql
 from kentro.functions.search import NearestSearch, to_matrix
 from kentro.model import Model, ModelTooLargeError, collect_centroids
 from kentro.operators.assign import UNASSIGNED, assign_nearest
@@ -84,13 +84,13 @@ def assign_by_blocks(
     )
     point_blocks = points.selectExpr(
         key,
-        f"CAST({vector_sql(axes)} AS array<double>) AS vector",
+        f"{doubles_sql(axes)} AS vector",
         f"pmod(xxhash64({key}), {n_point_blocks}) AS point_block",
         f"explode(sequence(0L, {n_centroid_blocks - 1}L)) AS centroid_block",
     )
     centroid_blocks = centroids.selectExpr(
         label,
-        f"CAST({vector_sql(center_axes)} AS array<double>) AS vector",
+        f"{doubles_sql(center_axes)} AS vector",
         f"explode(sequence(0L, {n_point_blocks - 1}L)) AS point_block",
         f"pmod(xxhash64({label}, {vector_sql(center_axes)}), {n_centroid_blocks}) AS centroid_block",
     )

@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from kentro.fit import Cluster, Fit, Step, check_stopping_rule, iterate
 from kentro.frames import cached
-from kentro.functions.geometry import XY, Axes, distance, vector_axes, vector_sql
+from kentro.functions.geometry import XY, Axes, distance, doubles_sql, vector_axes, vector_sql
 from kentro.functions.moments import mean_vector
 from kentro.model import Model
-from kentro.operators.assign import UNASSIGNED, assign_nearest, assign_to_each, assign_to_own
-
-# Up to this many coordinates are cached as plain columns, more as a single array.
-_MAX_PLAIN_COLUMNS = 8
+from kentro.operators.assign import (
+    MAX_UNROLLED_AXES,
+    UNASSIGNED,
+    assign_nearest,
+    assign_to_each,
+    assign_to_own,
+)
 
 
 class UnusablePointError(ValueError):
@@ -40,12 +43,12 @@ def cached_coordinates(
     Yields the narrow table and its axes. Nested calls find the cache in place and share it.
     """
     kept = [column for column in extra if column]
-    if len(axes) <= _MAX_PLAIN_COLUMNS:
+    if len(axes) <= MAX_UNROLLED_AXES:
         own_axes = tuple(f"_axis{i}" for i in range(len(axes)))
         coordinates = [f"double({axis}) AS {name}" for axis, name in zip(axes, own_axes)]
     else:
         own_axes = vector_axes("_vector", len(axes))
-        coordinates = [f"CAST({vector_sql(axes)} AS array<double>) AS _vector"]
+        coordinates = [f"{doubles_sql(axes)} AS _vector"]
     if tuple(axes) == own_axes:
         yield points, axes
     else:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kentro.fit import NEGLIGIBLE_SHIFT
+from kentro.frames import once
 from kentro.functions.days import utc_day_number
 from kentro.functions.geometry import XY, Axes, distance, vector_axes
 from kentro.functions.moments import mean_sql, mean_vector, variance_sql
@@ -126,7 +127,7 @@ def top_tags(points: DataFrame, model: Model, tag: Column, count: int, axes: Axe
 
     `lift` is a tag's share among the cluster's tagged points over its share among all of them.
     """
-    tagged = points.withColumn("tag", F.explode(F.array(tag))).where(F.col("tag") != "")
+    tagged = points.withColumn("tag", once(tag)).where(F.col("tag") != "")
     counts = (
         assign_nearest(tagged, model, axes)
         .groupBy("cluster_id", "tag")

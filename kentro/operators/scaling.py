@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kentro.fit import Cluster, Fit, iterate
-from kentro.functions.geometry import Axes, Metric, double_sql, vector_axes, vector_sql
+from kentro.frames import once_sql
+from kentro.functions.geometry import Axes, Metric, double_sql, doubles_sql, vector_axes, vector_sql
 from kentro.functions.moments import mean_sql, variance_sql
 from kentro.model import Center, Model
 from kentro.operators.assign import assign_nearest
@@ -27,7 +28,7 @@ class Standardizer:
     def fit(cls, points: DataFrame, axes: Axes) -> Standardizer:
         """Measure the mean and population standard deviation of each coordinate."""
         rows = (
-            points.selectExpr(f"posexplode(CAST({vector_sql(axes)} AS array<double>)) AS (axis, v)")
+            points.selectExpr(f"posexplode({doubles_sql(axes)}) AS (axis, v)")
             .groupBy("axis")
             .agg(F.expr(mean_sql("v")), F.sqrt(F.expr(variance_sql("v"))))
             .collect()
@@ -43,7 +44,7 @@ class Standardizer:
             f"({axis} - ({double_sql(mean)})) / {double_sql(deviation)}" if deviation else "0D"
             for axis, mean, deviation in zip(axes, self.mean, self.deviation, strict=True)
         )
-        standardized = points.selectExpr("*", f"explode(array({scaled})) AS standardized")
+        standardized = points.selectExpr("*", f"{once_sql(scaled)} AS standardized")
         return standardized, vector_axes("standardized", len(axes))
 
     def transform_model(self, model: Model) -> Model:
@@ -67,7 +68,7 @@ def with_direction(points: DataFrame, axes: Axes) -> tuple[DataFrame, Axes]:
     length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in shrunk)})"
     given = vector_axes("_given", dim)
     scaled = (
-        points.selectExpr("*", f"explode(array({vector_sql(axes)})) AS _given")
+        points.selectExpr("*", f"{once_sql(vector_sql(axes))} AS _given")
         .selectExpr("*", f"{largest} AS _largest")
         .where("_largest > 0")
         .selectExpr("*", f"{vector_sql(f'{axis} / _largest' for axis in given)} AS _shrunk")

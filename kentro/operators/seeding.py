@@ -15,12 +15,7 @@ from kentro.functions.draws import DEFAULT_SEED, race_score, salt
 from kentro.functions.geometry import XY, Axes, double_sql, vector_sql
 from kentro.functions.moments import mean_vector
 from kentro.model import Center, Model, collect_centroids
-from kentro.operators.assign import (
-    assign_nearest,
-    assign_to_each,
-    assign_to_own,
-    nearest_distance,
-)
+from kentro.operators.assign import assign_nearest, assign_to_each, assign_to_own, nearest_distance
 from kentro.operators.lloyd import UnusablePointError, cached_coordinates
 from kentro.operators.sampling import check_k, random_partition, sample_per_group
 

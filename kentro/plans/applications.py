@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kentro.frames import once
 from kentro.functions.days import day_number
 from kentro.functions.draws import DEFAULT_SEED
 from kentro.functions.geometry import in_range, vector_axes, vector_in_range
@@ -63,7 +64,7 @@ def kmeanspp_embeddings(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     """Cluster the embeddings into ten groups; `start_of` marks the rows drawn as the start."""
     embeddings = (
         read_table(spark, data_dir, "embeddings")
-        .selectExpr("vec_id", "explode(array(CAST(embedding AS array<double>))) AS embedding")
+        .select("vec_id", once(F.col("embedding").cast("array<double>")).alias("embedding"))
         .where(vector_in_range("embedding", EMBEDDING_DIM))
     )
     axes = vector_axes("embedding", EMBEDDING_DIM)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kentro.frames import once
 from kentro.functions.geometry import unpack_center, vector_in_range
 from kentro.model import models_by_name
 from kentro.operators import assign, lloyd
@@ -68,7 +69,7 @@ def quantize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each feature vector by its nearest centroid of the wide model, with the error left."""
     usable = F.when(vector_in_range("features", FEATURE_DIM), F.col("features"))
     vectors = read_table(spark, data_dir, "feature_vectors").select(
-        "vector_id", F.explode(F.array(usable)).alias("features")
+        "vector_id", once(usable).alias("features")
     )
     centroids = stored_centroids(spark, data_dir, "wide", "vector_centroids")
     encoded = assign_from_table(vectors, centroids, FEATURES, FEATURE_CENTER, "vector_id")

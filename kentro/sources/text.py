@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kentro.frames import once
 from kentro.functions.geometry import MAX_MAGNITUDE, XY, Axes, vector_axes
 from kentro.functions.numbers import NUMBER_TOKEN, format_number, number_text
 from kentro.model import Model
@@ -163,13 +164,10 @@ def read_assignments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _with_coordinates(lines: DataFrame, text: Column, dim: int, name: str) -> DataFrame:
-    """Add the leading numbers of `text`, and their `status`.
-
-    Exploding a one-element array makes Spark parse once, and not again in every later filter.
-    """
+    """Add the leading numbers of `text`, and their `status`."""
     leading_numbers = rf"\A{' '.join([NUMBER_TOKEN] * dim)}(?: |\z)"
     numbers = F.slice(F.split(text, " ", dim + 1), 1, dim).try_cast("array<double>")
-    parsed = F.explode(F.array(F.when(text.rlike(leading_numbers), numbers)))
+    parsed = once(F.when(text.rlike(leading_numbers), numbers))
     in_range = (F.array_min(name) > -MAX_MAGNITUDE) & (F.array_max(name) < MAX_MAGNITUDE)
     status = F.when(F.isnull(name), MALFORMED).when(in_range, GOOD).otherwise(OUT_OF_RANGE)
     return lines.withColumn(name, parsed).withColumn("status", status)
