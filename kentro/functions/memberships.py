@@ -1,32 +1,55 @@
-"""Membership-weighted sums over one block of points, for the soft fits.
-
-`points` has one row per axis and one column per point. Results have one row per centroid.
-"""
+"""Membership-weighted sums over one block of points. Results have one row per centroid."""
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark import cloudpickle
 
+from kentro.functions.search import NearestSearch
+
+# Offsets held at once: few enough to stay in the processor's cache.
+_PIECE_VALUES = 1 << 15
 
-def fuzzy_sums(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Points with any membership, total membership, total squared membership, weighted sums."""
-    squared = np.square(points - centers[:, :, None]).sum(axis=1)
-    # Ratios to the least distance cannot overflow, and single out centroids that a point lies on.
-    ratios = np.divide(squared.min(axis=0), squared, out=np.ones_like(squared), where=squared > 0)
-    shares = ratios / ratios.sum(axis=0)
-    pull = shares * shares
-    counts = np.count_nonzero(shares, axis=1)
-    return np.column_stack([counts, shares.sum(axis=1), pull.sum(axis=1), pull @ points.T])
 
+def nearest_sums(block: np.ndarray, search: NearestSearch, k: int) -> np.ndarray:
+    """Each centroid's points, weight, cost and weighted coordinate sums.
 
-def hard_sums(points: np.ndarray, centers: np.ndarray, origins: np.ndarray) -> np.ndarray:
+    A column of `block` beyond the coordinates holds weights. Points with no finite distance are
+    counted in one more row, after the `k` centroids.
+    """
+    dim = search.centers.shape[1]
+    points, weights = block[:, :dim], block[:, dim:].prod(axis=1)
+    nearest, distance = search(points)
+    nearest[~np.isfinite(distance)] = k
+    terms = [None, weights, weights * distance * distance, *(weights * points.T)]
+    return np.column_stack([np.bincount(nearest, term, k + 1) for term in terms])
+
+
+def fuzzy_sums(block: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Points with any membership, total membership, total squared membership, weighted sums."""
+    total = 0.0
+    for points in _pieces(block, centers):
+        squared = np.square(points - centers[:, :, None]).sum(axis=1)
+        # Ratios to the least distance cannot overflow, and single out centroids a point lies on.
+        ratios = np.divide(squared.min(axis=0), squared, np.ones_like(squared), where=squared > 0)
+        shares = ratios / ratios.sum(axis=0)
+        pull = shares * shares
+        counts = np.count_nonzero(shares, axis=1)
+        total += np.column_stack([counts, shares.sum(axis=1), pull.sum(axis=1), pull @ points.T])
+    return total
+
+
+def hard_moments(block: np.ndarray, search: NearestSearch, origins: np.ndarray) -> np.ndarray:
     """`_moments` about `origins` when each point belongs wholly to its nearest centroid."""
-    nearest = np.sqrt(np.square(points - centers[:, :, None]).sum(axis=1)).argmin(axis=0)
-    shares = (nearest == np.arange(len(centers))[:, None]).astype(float)
-    return _moments(points - origins[:, :, None], shares, np.zeros(points.shape[1]))
+    total = 0.0
+    for points in _pieces(block, origins):
+        nearest, _ = search(points.T)
+        shares = (nearest == np.arange(len(origins))[:, None]).astype(float)
+        total += _moments(points - origins[:, :, None], shares, np.zeros(len(nearest)))
+    return total
 
 
 class GaussianDensity:
@@ -41,14 +64,23 @@ class GaussianDensity:
         self.whiten = directions.transpose(0, 2, 1) / np.sqrt(variances)[:, :, None]
         self.log_peak = np.log(shares) - np.log(2 * np.pi * variances).sum(axis=1) / 2
 
-    def posterior_sums(self, points: np.ndarray) -> np.ndarray:
+    def posterior_moments(self, block: np.ndarray) -> np.ndarray:
         """`_moments` about the means under posterior memberships, found in log space."""
-        offsets = points - self.means[:, :, None]
-        log_joint = self.log_peak[:, None] - np.square(self.whiten @ offsets).sum(axis=1) / 2
-        highest = log_joint.max(axis=0)
-        joint = np.exp(log_joint - highest)
-        density = joint.sum(axis=0)
-        return _moments(offsets, joint / density, highest + np.log(density))
+        total = 0.0
+        for points in _pieces(block, self.means):
+            offsets = points - self.means[:, :, None]
+            log_joint = self.log_peak[:, None] - np.square(self.whiten @ offsets).sum(axis=1) / 2
+            highest = log_joint.max(axis=0)
+            joint = np.exp(log_joint - highest)
+            density = joint.sum(axis=0)
+            total += _moments(offsets, joint / density, highest + np.log(density))
+        return total
+
+
+def _pieces(block: np.ndarray, centers: np.ndarray) -> Iterator[np.ndarray]:
+    """Parts of the block, transposed to one row per axis."""
+    size = max(1, _PIECE_VALUES // centers.size)
+    return (block[first : first + size].T for first in range(0, len(block), size))
 
 
 def _moments(offsets: np.ndarray, shares: np.ndarray, log_density: np.ndarray) -> np.ndarray:

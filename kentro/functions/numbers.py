@@ -18,6 +18,8 @@ _DECIMAL = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _HEXADECIMAL = r"0[xX](?:[0-9a-fA-F]++\.?[0-9a-fA-F]*+|\.[0-9a-fA-F]++)[pP][+-]?[0-9]++"
 NUMBER = rf"[+-]?(?:(?:{_DECIMAL}|{_HEXADECIMAL})[dDfF]?|NaN|Infinity)"
 NUMBER_TOKEN = rf"[\x00-\x1f]*+{NUMBER}[\x00-\x1f]*+"
+# The usual spelling, which is three times as fast to recognize.
+PLAIN_NUMBER = r"-?\d++\.?\d*+"
 _LONE_NUMBER = rf"[\x00-\x20]*+({NUMBER})[\x00-\x20]*+"
 
 # Magnitudes in this range are written without an exponent.

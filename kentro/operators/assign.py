@@ -52,7 +52,7 @@ def assign_nearest(
     kept = columns_except(points, "cluster_id", "distance")
     if not model:
         return points.selectExpr(*kept, f"{UNASSIGNED} AS cluster_id", "double(NULL) AS distance")
-    if _is_narrow(model, axes):
+    if is_narrow(model, axes):
         width = _width([model])
         unrolled = _unroll(points, f"array({_pack(0, model, width)})", width, axes, metric)
         return _pick_nearest(unrolled, width, kept)
@@ -62,7 +62,7 @@ def assign_nearest(
 def assign_to_each(points: DataFrame, models: Mapping[int, Model], axes: Axes = XY) -> DataFrame:
     """Assign under several numbered, non-empty models at once: a row per point and `model_no`."""
     kept = columns_except(points, "model_no", "cluster_id", "distance")
-    narrow = {number: model for number, model in models.items() if _is_narrow(model, axes)}
+    narrow = {number: model for number, model in models.items() if is_narrow(model, axes)}
     parts = [
         assign_nearest(points.selectExpr(*kept, f"{number} AS model_no"), model, axes)
         for number, model in models.items()
@@ -86,7 +86,7 @@ def assign_to_own(points: DataFrame, models: Mapping[int, Model], axes: Axes = X
     kept = columns_except(points, "cluster_id", "distance")
     if not models:
         return assign_nearest(points, Model()).where("false")
-    narrow = all(_is_narrow(model, axes) for model in models.values())
+    narrow = all(is_narrow(model, axes) for model in models.values())
     if narrow and len(models) <= MAX_UNROLLED_TERMS:
         width = _width(models.values())
         entries = ", ".join(
@@ -124,7 +124,7 @@ def with_distances(points: DataFrame, model: Model, axes: Axes = XY) -> DataFram
     ids = f"CAST({vector_sql(map(str, model))} AS array<int>) AS cluster_ids"
     if not model:
         return points.selectExpr(*kept, ids, "CAST(array() AS array<double>) AS distances")
-    if _is_narrow(model, axes):
+    if is_narrow(model, axes):
         packed = f"array({_pack(0, model, len(model))})"
         unrolled = _unroll(points, packed, len(model), axes, Metric.EUCLIDEAN)
         measured = vector_sql(f"_d{slot}" for slot in range(len(model)))
@@ -178,7 +178,8 @@ def other_distances_sql(position: str) -> str:
     return f"concat({before}, array({_INFINITY}), {after})"
 
 
-def _is_narrow(model: Model, axes: Axes) -> bool:
+def is_narrow(model: Model, axes: Axes) -> bool:
+    """Whether a non-empty model is small enough to unroll."""
     if model.dim != len(axes):
         raise ValueError(f"the model has {model.dim} coordinates and the points have {len(axes)}")
     return model.dim <= MAX_UNROLLED_AXES and len(model) * model.dim <= MAX_UNROLLED_TERMS

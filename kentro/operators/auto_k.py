@@ -1,137 +1,134 @@
-"""Finding the number of clusters while fitting (after Pelleg and Moore, 2000).
+"""Finding the number of clusters while fitting, for points of few dimensions.
 
-Clusters are scored as spherical Gaussians, each with its own variance, by the Bayesian information
-criterion. A cluster's size, mean and scatter are all that the score needs, and every iteration
-yields them. Coordinates must be in range.
+Clusters are scored as Gaussians, each with its own covariance, by the Bayesian information
+criterion (as in Pelleg and Moore, 2000). Size, mean and scatter are all that the score needs, and
+those of a union follow from its parts, so merging never goes back to the points.
+Coordinates must be in range.
 """
 
 from __future__ import annotations
 
+import heapq
 import itertools
 import math
 import sys
-from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kentro.fit import Fit
-from kentro.frames import cached, local_frame
-from kentro.functions.geometry import XY, Axes
-from kentro.functions.moments import moments
-from kentro.model import Center, Model
-from kentro.operators.assign import label_points
-from kentro.operators.hierarchy import split_start
-from kentro.operators.lloyd import cached_coordinates, fit_lloyd, fit_many
+from kentro.frames import local_frame
+from kentro.functions.geometry import XY, Axes, vector_sql
+from kentro.functions.moments import mean_vector
+from kentro.model import Model
+from kentro.operators.assign import assign_nearest
+from kentro.operators.lloyd import cached_coordinates, fit_lloyd
 
-# Iterations spent on settling a changed model, and on trying out splits.
-_SETTLING_ITERATIONS = 4
-_SPLIT_ITERATIONS = 3
-# The least variance of a cluster, as a share of the variance of all points. Without it, copies of
-# one location would score infinitely well.
-_VARIANCE_FLOOR = 1e-9
+# Iterations that freshly split centroids get before their clusters are scored.
+_SETTLING_ITERATIONS = 2
 
 
 @dataclass(frozen=True)
 class _Summary:
     n_points: int
-    center: Center
-    scatter: float
+    center: np.ndarray
+    scatter: np.ndarray
 
     def merge(self, other: _Summary) -> _Summary:
-        n_points = self.n_points + other.n_points
+        n_points, apart = self.n_points + other.n_points, other.center - self.center
         share = other.n_points / n_points
-        center = tuple(a + share * (b - a) for a, b in zip(self.center, other.center))
-        between = self.n_points * share * math.dist(self.center, other.center) ** 2
-        return _Summary(n_points, center, self.scatter + other.scatter + between)
+        scatter = self.scatter + other.scatter + self.n_points * share * np.outer(apart, apart)
+        return _Summary(n_points, self.center + share * apart, scatter)
+
+    def halves(self) -> list[np.ndarray]:
+        """Two centres, a standard deviation either way along the direction of most variance."""
+        variances, directions = np.linalg.eigh(self.scatter / self.n_points)
+        step = math.sqrt(max(variances[-1], 0.0)) * directions[:, -1]
+        return [self.center - step, self.center + step]
 
 
-@dataclass(frozen=True)
 class _Criterion:
-    everything: _Summary
+    """Scores clusters of one point table; lower is better."""
+
+    def __init__(self, first_guess: list[_Summary]):
+        self.total = sum(cluster.n_points for cluster in first_guess)
+        dim = len(first_guess[0].center)
+        self.penalty = (1 + dim + dim * (dim + 1) / 2) * math.log(self.total)
+        # Every cluster gets one imaginary point of typical spread, so none scores infinitely well.
+        typical = sum(cluster.scatter.trace() for cluster in first_guess) / (self.total * dim)
+        self.prior = (typical + sys.float_info.min) * np.eye(dim)
 
     def __call__(self, *clusters: _Summary) -> float:
-        """These clusters' part of the criterion; lower is better."""
-        total, dim = self.everything.n_points, len(self.everything.center)
-        floor = _VARIANCE_FLOOR * self.everything.scatter / total + sys.float_info.min
-        score = len(clusters) * (dim + 2) * math.log(total)
+        score = len(clusters) * self.penalty
         for cluster in clusters:
-            variance = cluster.scatter / (cluster.n_points * dim) + floor
-            location = dim * math.log(2 * math.pi * math.e * variance)
-            score += cluster.n_points * (location - 2 * math.log(cluster.n_points / total))
-        return score
-
-    def merge_gain(self, a: _Summary, b: _Summary) -> float:
-        return self(a, b) - self(a.merge(b))
+            covariance = (cluster.scatter + self.prior) / cluster.n_points
+            spread = np.linalg.slogdet(2 * math.pi * math.e * covariance).logabsdet
+            score += cluster.n_points * (spread - 2 * math.log(cluster.n_points / self.total))
+        return float(score)
 
 
 def fit_auto_k(points: DataFrame, start: Model, tol: float, *, axes: Axes = XY) -> DataFrame:
-    """Split and merge the clusters of `start` for as long as the criterion improves.
+    """Split every cluster, then merge whatever pays, for as long as that improves the criterion.
 
-    Returns `cluster_id, center, n_points, rms_radius`, and the model's `k` and `bic` on every row.
+    The number of clusters can double in three scans, and can fall any distance. Returns
+    `cluster_id, center, n_points, rms_radius`, and the model's `k` and `bic` on every row.
     """
-    schema = "cluster_id int, center array<double>, n_points bigint, rms_radius double"
-    clusters, score = [], None
+    score = None
     with cached_coordinates(points, axes) as (narrow, axes):
 
-        def settle(model: Model) -> list[_Summary]:
-            return _summaries(fit_lloyd(narrow, model, tol, _SETTLING_ITERATIONS, axes=axes))
+        def settle(centers: list[np.ndarray], max_iter: int | None) -> list[_Summary]:
+            fit = fit_lloyd(narrow, Model(enumerate(centers)), tol, max_iter, axes=axes)
+            return _summarize(narrow, fit.model, axes)
 
-        if clusters := settle(start):
-            criterion = _Criterion(reduce(_Summary.merge, clusters))
+        if clusters := _summarize(narrow, start, axes):
+            criterion = _Criterion(clusters)
             while True:
-                proposed = _merge(_split(narrow, clusters, criterion, tol, axes), criterion)
-                if proposed == clusters:
+                halves = [center for cluster in clusters for center in cluster.halves()]
+                proposed = _merge(settle(halves, _SETTLING_ITERATIONS), criterion)
+                if criterion(*proposed) >= criterion(*clusters):
                     break
-                settled = settle(_model(proposed))
-                if criterion(*settled) >= criterion(*clusters):
+                clusters, same_k = proposed, len(proposed) == len(clusters)
+                if same_k:
                     break
-                clusters = settled
-            clusters = _summaries(fit_lloyd(narrow, _model(clusters), tol, axes=axes))
+            clusters = settle([cluster.center for cluster in _merge(clusters, criterion)], None)
             score = criterion(*clusters)
     rows = [
-        (i, c.center, c.n_points, math.sqrt(c.scatter / c.n_points), len(clusters), score)
+        (i, c.center, c.n_points, math.sqrt(c.scatter.trace() / c.n_points), len(clusters), score)
         for i, c in enumerate(clusters)
     ]
+    schema = "cluster_id int, center array<double>, n_points bigint, rms_radius double"
     return local_frame(points.sparkSession, rows, f"{schema}, k int, bic double")
 
 
-def _model(clusters: Iterable[_Summary]) -> Model:
-    return Model(enumerate(cluster.center for cluster in clusters))
-
-
-def _summaries(fit: Fit) -> list[_Summary]:
-    """The groups of the last iteration, with their scatter about their own means."""
+def _summarize(points: DataFrame, model: Model, axes: Axes) -> list[_Summary]:
+    covariance = vector_sql(vector_sql(f"covar_pop({a}, {b})" for a in axes) for b in axes)
+    clusters = (
+        assign_nearest(points, model, axes)
+        .groupBy("cluster_id")
+        .agg(F.count("*"), mean_vector(axes), F.expr(covariance))
+    )
     return [
-        _Summary(c.n_points, c.center, max(c.cost - c.n_points * step.shift(i) ** 2, 0.0))
-        for step in fit.steps[-1:]
-        for i, c in sorted(step.clusters.items())
+        _Summary(n_points, np.array(center), n_points * np.array(matrix))
+        for _, n_points, center, matrix in sorted(clusters.collect())
     ]
 
 
-def _split(
-    points: DataFrame, clusters: list[_Summary], criterion: _Criterion, tol: float, axes: Axes
-) -> list[_Summary]:
-    """Try to halve all clusters in the same scans, and keep the halves that score better."""
-    labelled = label_points(points, _model(clusters), axes)
-    with cached(labelled.withColumnRenamed("cluster_id", "model_no")) as members:
-        parents = members.groupBy("model_no").agg(*moments(axes)).collect()
-        starts = {row.model_no: split_start(row.center, row.variance) for row in sorted(parents)}
-        fits = fit_many(members, starts, tol, _SPLIT_ITERATIONS, axes=axes, own_points=True)
-    proposed = []
-    for number, cluster in enumerate(clusters):
-        halves = _summaries(fits[number]) if number in fits else []
-        pays = len(halves) == 2 and criterion.merge_gain(*halves) < 0
-        proposed += halves if pays else [cluster]
-    return proposed
-
-
 def _merge(clusters: list[_Summary], criterion: _Criterion) -> list[_Summary]:
     """Merge the most rewarding pair of clusters until no merger improves the score."""
-    while len(clusters) > 1:
-        a, b = max(itertools.combinations(clusters, 2), key=lambda pair: criterion.merge_gain(*pair))
-        if criterion.merge_gain(a, b) <= 0:
-            break
-        clusters = [c for c in clusters if c is not a and c is not b] + [a.merge(b)]
-    return clusters
+    alive, mergers, numbers = {}, [], itertools.count()
+
+    def add(cluster: _Summary) -> None:
+        number = next(numbers)
+        for other_number, other in alive.items():
+            if (change := criterion(cluster.merge(other)) - criterion(cluster, other)) < 0:
+                heapq.heappush(mergers, (change, other_number, number))
+        alive[number] = cluster
+
+    for cluster in clusters:
+        add(cluster)
+    while mergers:
+        _, a, b = heapq.heappop(mergers)
+        if a in alive and b in alive:
+            add(alive.pop(a).merge(alive.pop(b)))
+    return list(alive.values())

@@ -9,14 +9,25 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kentro.fit import Cluster, Fit, Step, check_stopping_rule, iterate
 from kentro.frames import cached
-from kentro.functions.geometry import XY, Axes, distance, doubles_sql, vector_axes, vector_sql
+from kentro.functions.geometry import (
+    XY,
+    Axes,
+    Metric,
+    distance,
+    doubles_sql,
+    vector_axes,
+    vector_sql,
+)
+from kentro.functions.memberships import nearest_sums
 from kentro.functions.moments import mean_vector
+from kentro.functions.search import NearestSearch
 from kentro.model import Model
 from kentro.operators.assign import (
     MAX_UNROLLED_AXES,
@@ -24,7 +35,9 @@ from kentro.operators.assign import (
     assign_nearest,
     assign_to_each,
     assign_to_own,
+    is_narrow,
 )
+from kentro.operators.blocks import Blocks, cached_blocks
 
 
 class UnusablePointError(ValueError):
@@ -83,7 +96,26 @@ def average_clusters(
     assigned: DataFrame, axes: Axes = XY, weight: str | None = None
 ) -> dict[int, Cluster]:
     """Reduce the output of `assign_nearest` to one `Cluster` per centroid that won a point."""
-    return {row.cluster_id: _cluster(row) for row in _totals(assigned, [], axes, weight)}
+    return {i: _cluster(i, *totals) for i, totals in _totals(assigned, [], axes, weight)}
+
+
+@contextmanager
+def averaging(
+    points: DataFrame,
+    start: Model,
+    axes: Axes,
+    weight: str | None = None,
+    metric: Metric = Metric.EUCLIDEAN,
+) -> Iterator[Callable[[Model], dict[int, Cluster]]]:
+    """Cache the points in the form that suits models like `start`, and yield one iteration."""
+    if not start or is_narrow(start, axes):
+        with cached_coordinates(points, axes, weight) as (narrow, axes):
+            yield lambda model: average_clusters(
+                assign_nearest(narrow, model, axes, metric), axes, weight
+            )
+    else:
+        with cached_blocks(points, axes, weight) as blocks:
+            yield partial(_average_blocks, blocks, metric)
 
 
 def lloyd_step(
@@ -109,11 +141,7 @@ def fit_lloyd(
 
     `weight` names a column of positive weights; a point of weight 2 pulls like two points.
     """
-    with cached_coordinates(points, axes, weight) as (narrow, axes):
-
-        def update(model: Model) -> Mapping[int, Cluster]:
-            return average_clusters(assign_nearest(narrow, model, axes), axes, weight)
-
+    with averaging(points, start, axes, weight) as update:
         return iterate(start, update, tol, max_iter, on_step)
 
 
@@ -137,8 +165,8 @@ def fit_many(
     with cached_coordinates(points, axes, "model_no" if own_points else None) as (narrow, axes):
         while moving:
             found = defaultdict(dict)
-            for row in _totals(assign(narrow, moving, axes), ["model_no"], axes, None):
-                found[row.model_no][row.cluster_id] = _cluster(row)
+            for number, i, totals in _totals(assign(narrow, moving, axes), ["model_no"], axes, None):
+                found[number][i] = _cluster(i, *totals)
             for number, clusters in found.items():
                 fits[number] = fits[number].after(Step(moving[number], clusters, tol))
             moving = {
@@ -160,11 +188,20 @@ def _totals(assigned: DataFrame, keys: list[str], axes: Axes, weight: str | None
             {vector_sql(f"sum({scale}({axis}))" for axis in axes)} AS sums
         ) AS totals"""
     )
-    return assigned.groupBy(*keys, "cluster_id").agg(totals).collect()
+    return sorted(assigned.groupBy(*keys, "cluster_id").agg(totals).collect())
+
+
+def _average_blocks(blocks: Blocks, metric: Metric, model: Model) -> dict[int, Cluster]:
+    summarize = partial(nearest_sums, search=NearestSearch(model.centers, metric.value), k=len(model))
+    totals = blocks.sum((len(model) + 1, 3 + model.dim), summarize).tolist()
+    return {
+        cluster_id: _cluster(cluster_id, int(n_points), weight, cost, sums)
+        for cluster_id, (n_points, weight, cost, *sums) in zip([*model, UNASSIGNED], totals)
+        if n_points
+    }
 
 
-def _cluster(row: Row) -> Cluster:
-    if row.cluster_id == UNASSIGNED:
+def _cluster(cluster_id: int, n_points: int, weight: float, cost: float, sums: list) -> Cluster:
+    if cluster_id == UNASSIGNED:
         raise UnusablePointError
-    n_points, weight, cost, sums = row.totals
     return Cluster(tuple(total / weight for total in sums), n_points, weight, cost)

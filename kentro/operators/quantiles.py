@@ -1,11 +1,18 @@
-"""Exact quantiles of groups of any size, without sorting them or gathering them in one task."""
+"""Exact quantiles of groups of any size, without sorting them or gathering them in one task.
+
+A scan counts a group's values in equal buckets across a range, plus one bucket on either side. The
+bucket that holds the wanted rank becomes the next range. A good first guess therefore takes one
+scan, and a wrong one only costs more scans. Values must be finite.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kentro.operators.joins import attach_values
@@ -15,45 +22,60 @@ Range = tuple[float, float]
 # The range to give for a group about whose values nothing is known.
 UNKNOWN: Range = (math.inf, math.inf)
 
-# Each scan narrows a group's range by this factor.
-_BUCKETS = 2048
+# The buckets that one scan brings back, shared among the groups, and the limits for each group.
+_BUCKET_BUDGET = 32_768
+_FEWEST_BUCKETS, _MOST_BUCKETS = 4, 4096
+
+
+class Position(NamedTuple):
+    """The bucket that holds a percentile. If `is_exact`, the percentile is its `high`."""
+
+    bucket: int
+    low: float
+    high: float
+    is_exact: bool
 
 
 def exact_percentile(
     rows: DataFrame, group: str, value: str, percent: int, guesses: Mapping[int, Range]
 ) -> dict[int, tuple[float, int]]:
-    """For each group, the least value that at least `percent` % don't exceed, and the group's size.
+    """For each group, the least value that at least `percent` % don't exceed, and its size.
 
     `guesses` lists the integer groups to report, each with a range that probably holds its answer.
-    A scan counts a group's values in equal buckets across the range, plus one bucket either side,
-    and the bucket that holds the wanted rank becomes the next range. A good guess therefore takes
-    one scan, and a wrong one only costs more scans. Values must be finite.
     """
-    bucket = f"""CASE WHEN {value} < _low THEN -1 WHEN {value} > _high THEN {_BUCKETS + 1}
-        WHEN _low = _high THEN 0 ELSE int(({value} - _low) / (_high - _low) * {_BUCKETS}) END"""
-    found, ranges = {}, dict(guesses)
+    found, ranges = {}, guesses
     while ranges:
-        buckets = (
-            attach_values(rows, group, ranges, ["_low", "_high"])
-            .selectExpr(f"{group} AS _group", f"{bucket} AS _bucket", f"{value} AS _value")
-            .groupBy("_group", "_bucket")
-            .agg(F.expr("struct(count(*) AS n, min(_value) AS low, max(_value) AS high) AS b"))
-            .selectExpr(
-                "_group",
-                "b",
-                "sum(b.n) OVER (PARTITION BY _group ORDER BY _bucket) AS reached",
-                """sum(b.n) OVER (PARTITION BY _group ORDER BY _bucket
-                    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS size""",
-            )
-            .selectExpr("*", f"greatest((size * {percent} + 99) div 100, 1) AS rank")
-            .where("rank > reached - b.n AND rank <= reached")
-        )
-        ranges = {}
-        for key, (n, low, high), reached, size, rank in buckets.collect():
-            if low == high or rank == reached:
-                found[key] = (high, size)
-            elif rank == reached - n + 1:
-                found[key] = (low, size)
+        buckets, ranges = histogram(rows, group, value, ranges), {}
+        for key, own in buckets.groupby("key"):
+            at = locate(own.set_index("bucket").sort_index(), percent)
+            if at.is_exact:
+                found[key] = (at.high, int(own["n"].sum()))
             else:
-                ranges[key] = (low, high)
+                ranges[key] = (at.low, at.high)
     return found
+
+
+def histogram(
+    rows: DataFrame, group: str, value: str, ranges: Mapping[int, Range], *extra: Column
+) -> pd.DataFrame:
+    """The `key, bucket, n, low, high` and `extra` aggregates of each occupied bucket."""
+    count = min(max(_BUCKET_BUDGET // len(ranges), _FEWEST_BUCKETS), _MOST_BUCKETS)
+    bucket = f"""int(CASE WHEN {value} < _low THEN -1 WHEN {value} > _high THEN _count + 1
+        WHEN _low = _high THEN 0 ELSE ({value} - _low) / (_high - _low) * _count END)"""
+    scales = {key: (*limits, count) for key, limits in ranges.items()}
+    return (
+        attach_values(rows, group, scales, ["_low", "_high", "_count"])
+        .groupBy(F.expr(f"{group} AS key"), F.expr(f"{bucket} AS bucket"))
+        .agg(*map(F.expr, ["count(*) AS n", f"min({value}) AS low", f"max({value}) AS high"]), *extra)
+        .toArrow()
+        .to_pandas()
+    )
+
+
+def locate(buckets: pd.DataFrame, percent: int) -> Position:
+    """Find a percentile in the `n, low, high` of buckets, which are indexed in ascending order."""
+    reached = buckets["n"].to_numpy().cumsum()
+    rank = max(-(-int(reached[-1]) * percent // 100), 1)
+    at = reached.searchsorted(rank)
+    low, high = float(buckets["low"].iat[at]), float(buckets["high"].iat[at])
+    return Position(buckets.index[at], low, high, low == high or rank == reached[at])

@@ -11,9 +11,8 @@ from kentro.fit import Cluster, Fit, iterate
 from kentro.functions.geometry import XY, Axes, Metric, vector_sql
 from kentro.model import Center, Model
 from kentro.operators.assign import assign_nearest
-from kentro.operators.joins import attach_values
 from kentro.operators.lloyd import average_clusters, cached_coordinates
-from kentro.operators.quantiles import UNKNOWN, exact_percentile
+from kentro.operators.quantiles import UNKNOWN, exact_percentile, histogram, locate
 from kentro.operators.seeding import farthest_points
 
 
@@ -55,22 +54,33 @@ def fit_trimmed(
     """Lloyd's iteration in which the farthest points sit out; also returns the last cutoff.
 
     Each iteration's cutoff is the least distance that `keep_percent` % of all points don't exceed.
+    The scan that finds it also sums coordinates by bucket, so the means need no scan of their own.
     """
     cutoff, previous = None, start
     with cached_coordinates(points, axes) as (narrow, axes):
+        sums = {f"sum{i}": F.sum(F.expr(axis)).alias(f"sum{i}") for i, axis in enumerate(axes)}
 
         def update(model: Model) -> dict[int, Cluster]:
             nonlocal cutoff, previous
-            assigned = assign_nearest(narrow, model, axes).withColumn("_all", F.lit(0))
+            assigned = assign_nearest(narrow, model, axes)
             # No distance, and so no cutoff, changes by more than the centroids have moved.
             reach = max(math.dist(center, previous[i]) for i, center in model.items())
             guess = UNKNOWN if cutoff is None else (cutoff - reach, cutoff + reach)
-            found = exact_percentile(assigned, "_all", "distance", keep_percent, {0: guess})
-            if not found:
-                return {}
-            (cutoff, _), previous = found[0], model
-            bounded = attach_values(assigned, "cluster_id", dict.fromkeys(model, [cutoff]), ["_at"])
-            return average_clusters(bounded.where("distance <= _at"), axes)
+            while True:
+                ranges = dict.fromkeys(model, guess)
+                buckets = histogram(assigned, "cluster_id", "distance", ranges, *sums.values())
+                if buckets.empty:
+                    return {}
+                pooled = buckets.groupby("bucket").agg({"n": "sum", "low": "min", "high": "max"})
+                if (at := locate(pooled, keep_percent)).is_exact:
+                    break
+                guess = (at.low, at.high)
+            cutoff, previous = at.high, model
+            kept = buckets[buckets["bucket"] <= at.bucket].groupby("key")[["n", *sums]].sum()
+            return {
+                i: Cluster(tuple(total / n for total in totals), n, n)
+                for i, n, *totals in kept.itertuples()
+            }
 
         fit = iterate(start, update, tol, max_iter)
     return fit, cutoff

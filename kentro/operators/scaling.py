@@ -14,7 +14,7 @@ from kentro.functions.geometry import Axes, Metric, double_sql, doubles_sql, vec
 from kentro.functions.moments import mean_sql, variance_sql
 from kentro.model import Center, Model
 from kentro.operators.assign import assign_nearest
-from kentro.operators.lloyd import average_clusters, cached_coordinates
+from kentro.operators.lloyd import averaging
 
 
 @dataclass(frozen=True)
@@ -86,17 +86,16 @@ def fit_spherical(
 
     Centroids are kept at length 1. One that has no length, at the start or later, vanishes.
     """
-    with cached_coordinates(directions, axes) as (narrow, axes):
+    unit_start = Model((i, _unit(center)) for i, center in start.items() if any(center))
+    with averaging(directions, unit_start, axes, metric=Metric.NEGATIVE_DOT) as average:
 
         def update(model: Model) -> dict[int, Cluster]:
-            assigned = assign_nearest(narrow, model, axes, Metric.NEGATIVE_DOT)
             return {
                 cluster_id: replace(found, center=_unit(found.center), cost=0.0)
-                for cluster_id, found in average_clusters(assigned, axes).items()
+                for cluster_id, found in average(model).items()
                 if any(found.center)
             }
 
-        unit_start = Model((i, _unit(center)) for i, center in start.items() if any(center))
         return iterate(unit_start, update, tol, max_iter)
 
 

@@ -15,7 +15,13 @@ from kentro.functions.draws import DEFAULT_SEED, race_score, salt
 from kentro.functions.geometry import XY, Axes, double_sql, vector_sql
 from kentro.functions.moments import mean_vector
 from kentro.model import Center, Model, collect_centroids
-from kentro.operators.assign import assign_nearest, assign_to_each, assign_to_own, nearest_distance
+from kentro.operators.assign import (
+    MAX_UNROLLED_AXES,
+    assign_nearest,
+    assign_to_each,
+    assign_to_own,
+    nearest_distance,
+)
 from kentro.operators.lloyd import UnusablePointError, cached_coordinates
 from kentro.operators.sampling import check_k, random_partition, sample_per_group
 
@@ -188,6 +194,16 @@ def draw_chances(points: DataFrame, model: Model, axes: Axes = XY) -> DataFrame:
     return measured.withColumn("draw_chance", F.coalesce(F.try_divide(finite, total), F.lit(0.0)))
 
 
+def best_location_sql(axes: Axes, score: str) -> str:
+    """An aggregate for the location with the highest `score`.
+
+    Few axes are tracked one by one, because an array would make Spark sort to aggregate.
+    """
+    if len(axes) > MAX_UNROLLED_AXES:
+        return f"max_by({vector_sql(axes)}, {score})"
+    return vector_sql(f"max_by({axis}, {score})" for axis in axes)
+
+
 def _draw(
     points: DataFrame,
     models: Mapping[int, Model],
@@ -207,21 +223,19 @@ def _draw(
     power = _by_model({number: double_sql(trials[number].power) for number in models})
     salts = _by_model({n: f"{salt(trials[n].seed, 'centroid', next_ids[n])}L" for n in models})
     chance = F.pow("distance", power) * (F.col(weight) if weight else 1)
-    winner = F.expr(
-        f"""struct(
-            max_by({key}, _score), {vector_sql(f"max_by({axis}, _score)" for axis in axes)},
-            sum(_chance), count_if(_chance IS NULL)
-        )"""
-    )
+    winner = f"max_by({key}, _score), {best_location_sql(axes, '_score')}"
+    outcome = F.expr(f"struct(max(model_no), {winner}, sum(_chance), count_if(_chance IS NULL))")
     rows = (
         candidates.withColumn("_chance", chance)
         .withColumn("_score", race_score(F.col("_chance"), salts, key))
-        .groupBy("model_no")
-        .agg(winner)
+        .groupBy(*["model_no"] if len(models) > 1 else [])
+        .agg(outcome)
         .collect()
     )
     drawn = {}
-    for number, (point_id, center, total, n_unusable) in rows:
+    for ((number, point_id, center, total, n_unusable),) in rows:
+        if number is None:
+            break
         if n_unusable or not all(value is not None and math.isfinite(value) for value in center):
             raise UnusablePointError
         if total > 0:

@@ -18,7 +18,7 @@ from kentro.operators.assign import assign_nearest
 from kentro.operators.joins import attach_values
 from kentro.operators.lloyd import cached_coordinates, lloyd_step
 from kentro.operators.sampling import check_k, random_partition
-from kentro.operators.seeding import Seed, Seeds
+from kentro.operators.seeding import Seed, Seeds, best_location_sql
 
 _OVERSAMPLING_PASSES = 4
 # Candidates tried for each centroid when the oversampled ones are thinned out.
@@ -39,7 +39,7 @@ def oversample(
     winner = [
         F.max("_score").alias("_score"),
         F.max_by(key, "_score"),
-        F.expr(vector_sql(f"max_by({axis}, _score)" for axis in axes)),
+        F.expr(best_location_sql(axes, "_score")),
     ]
     while n_passes < _OVERSAMPLING_PASSES or len(found) < at_least:
         uncovered = points.withColumn("distance", F.lit(1.0))

@@ -1,29 +1,25 @@
 """Fits in which a point belongs to every centroid by degree. Coordinates must be in range.
 
 Memberships form a dense points-by-centroids matrix, which is never stored or shuffled. Each task
-computes it batch by batch with NumPy and emits only its weighted sums, one row per centroid.
+computes it block by block with NumPy and emits only its weighted sums, one row per centroid.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kentro.fit import Cluster, Fit, iterate
 from kentro.frames import local_frame
 from kentro.functions import memberships
-from kentro.functions.geometry import XY, Axes, vector_sql
+from kentro.functions.geometry import XY, Axes
+from kentro.functions.search import NearestSearch
 from kentro.model import Model
-from kentro.operators.lloyd import cached_coordinates
-
-# Memberships held at once: few enough to stay in the processor's cache.
-_BLOCK_VALUES = 1 << 14
+from kentro.operators.blocks import cached_blocks
 
 
 @dataclass(frozen=True)
@@ -54,12 +50,11 @@ def fit_fuzzy(
     Memberships are proportional to one over the squared distance, and centroids move to the mean
     of all points weighted by squared membership. One on which no point pulls stays put.
     """
-    with cached_coordinates(points, axes) as (narrow, axes):
+    with cached_blocks(points, axes) as blocks:
 
         def update(model: Model) -> dict[int, Cluster]:
-            centers = model.centers
-            shape = (len(model), 3 + model.dim)
-            sums = _sum_blocks(narrow, axes, shape, lambda p: memberships.fuzzy_sums(p, centers))
+            summarize = partial(memberships.fuzzy_sums, centers=model.centers)
+            sums = blocks.sum((len(model), 3 + model.dim), summarize)
             return {
                 i: Cluster(tuple(t / pull for t in total) if pull else model[i], int(n), mass)
                 for i, (n, mass, pull, *total) in zip(model, sums.tolist())
@@ -78,27 +73,24 @@ def fit_gaussian_mixture(
     """
     if n_iter < 1 or not ridge > 0:
         raise ValueError("n_iter and ridge must be positive")
-    dim, centers = len(axes), start.centers
+    dim, ids = len(axes), list(start)
     width = 2 + dim + dim * dim
-    with cached_coordinates(points, axes) as (narrow, axes):
-
-        def hard_pass(origins: np.ndarray) -> np.ndarray:
-            shape = (len(start), width)
-            return _sum_blocks(
-                narrow, axes, shape, lambda p: memberships.hard_sums(p, centers, origins)
-            )
-
-        # Moments are taken about the clusters' means, as a distant origin would drown the spread.
-        sums = hard_pass(np.zeros_like(centers)) if start else np.zeros((0, width))
+    nothing = Mixture([], np.zeros(0), np.zeros((0, dim)), np.zeros((0, dim, dim)))
+    if not start:
+        return nothing
+    hard_moments = partial(memberships.hard_moments, search=NearestSearch(start.centers))
+    with cached_blocks(points, axes) as blocks:
+        sums = blocks.sum((len(ids), width), partial(hard_moments, origins=0 * start.centers))
+        if not sums.any():
+            return nothing
+        # Moments are taken again about the means, as a distant origin would drown the spread.
         means = sums[:, 2 : 2 + dim] / np.maximum(sums[:, 1:2], 1)
-        if not sums[:, 1].any():
-            return Mixture([], np.zeros(0), np.zeros((0, dim)), np.zeros((0, dim, dim)))
-        ids, sums = list(start), hard_pass(means)
+        sums = blocks.sum((len(ids), width), partial(hard_moments, origins=means))
         for _ in range(n_iter):
             mixture = _estimate(ids, means, sums, ridge)
             ids, means = mixture.ids, mixture.means
             density = memberships.GaussianDensity(mixture.shares, means, mixture.covariances, ridge)
-            sums = _sum_blocks(narrow, axes, (len(ids), width), density.posterior_sums)
+            sums = blocks.sum((len(ids), width), density.posterior_moments)
     log_likelihood = math.fsum(sums[:, 0]) / math.fsum(sums[:, 1])
     return Mixture(ids, mixture.shares, means, mixture.covariances, log_likelihood)
 
@@ -113,36 +105,3 @@ def _estimate(ids: list[int], origins: np.ndarray, sums: np.ndarray, ridge: floa
     covariances = second - offsets[:, :, None] * offsets[:, None, :] + ridge * np.eye(dim)
     kept = [cluster_id for cluster_id, keep in zip(ids, alive) if keep]
     return Mixture(kept, mass[:, 0] / mass.sum(), origins[alive] + offsets, covariances)
-
-
-def _sum_blocks(
-    points: DataFrame,
-    axes: Axes,
-    shape: tuple[int, int],
-    summarize: Callable[[np.ndarray], np.ndarray],
-) -> np.ndarray:
-    """Add up `summarize(block)`, a matrix of `shape`, over all points.
-
-    A block has one row per axis and one column per point.
-    """
-    size = max(1, _BLOCK_VALUES // shape[0])
-
-    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            coordinates = np.stack([column.to_numpy() for column in batch.columns])
-            for first in range(0, batch.num_rows, size):
-                total += summarize(coordinates[:, first : first + size])
-        yield pa.record_batch({"row": np.arange(shape[0]), "sums": list(total)})
-
-    rows = (
-        points.selectExpr(*(f"{axis} AS axis{i}" for i, axis in enumerate(axes)))
-        .mapInArrow(task_total, "row bigint, sums array<double>")
-        .groupBy("row")
-        .agg(F.expr(vector_sql(f"sum(sums[{i}])" for i in range(shape[1]))))
-        .collect()
-    )
-    total = np.zeros(shape)
-    for row, sums in rows:
-        total[row] = sums
-    return total

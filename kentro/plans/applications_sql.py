@@ -32,7 +32,8 @@ WITH RECURSIVE customers AS (
     FROM (
         SELECT o_custkey, sum(o_totalprice) AS spend, max({utc_day("o_orderdate")}) AS last_day
         FROM orders
-        WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL AND abs(o_totalprice) < 1e100
+        WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL
+            AND isfinite(o_totalprice) AND abs(o_totalprice) < 1e100
         GROUP BY ALL
     )
 ),

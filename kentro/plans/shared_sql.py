@@ -6,7 +6,8 @@ queries. Each function returns a query or a list of common table expressions.
 
 from __future__ import annotations
 
-IN_RANGE = "abs(x) < 1e100 AND abs(y) < 1e100"
+# Parquet statistics leave NaN out, so DuckDB may skip a comparison that they seem to settle.
+IN_RANGE = "isfinite(x + y) AND abs(x) < 1e100 AND abs(y) < 1e100"
 POINTS = f"(SELECT * FROM points WHERE {IN_RANGE})"
 READINGS = f"(SELECT DISTINCT * FROM point_feed WHERE {IN_RANGE})"
 VECTORS = """(SELECT * FROM feature_vectors

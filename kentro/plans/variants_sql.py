@@ -29,12 +29,12 @@ _REFILL = """
 SELECT cluster_id, avg(x) AS x, avg(y) AS y, count(*) AS n_points, NULL AS extra
 FROM won GROUP BY cluster_id
 UNION ALL
-SELECT cluster_id, x, y, 0, NULL
+SELECT cluster_id, coalesce(far.x, own.x), coalesce(far.y, own.y), 0, NULL
 FROM (
-    SELECT cluster_id, row_number() OVER (ORDER BY cluster_id) AS place
+    SELECT *, row_number() OVER (ORDER BY cluster_id) AS place
     FROM moving ANTI JOIN won USING (cluster_id)
-)
-JOIN (SELECT x, y, row_number() OVER (ORDER BY distance DESC, point_id) AS place FROM won)
+) own
+LEFT JOIN (SELECT x, y, row_number() OVER (ORDER BY distance DESC, point_id) AS place FROM won) far
 USING (place)"""
 KMEANS_REFILL_EMPTY = f"""
 {_variant(start("main"), _REFILL, max_iter=30)}
@@ -67,9 +67,13 @@ FROM (
         FROM {POINTS} p, moving c
     )
 )
-GROUP BY cluster_id"""
+GROUP BY cluster_id HAVING sum(u * u) > 0"""
+_FUZZY_OR_STILL = f"""
+SELECT cluster_id, coalesce(pulled.x, own.x) AS x, coalesce(pulled.y, own.y) AS y, pulled.n_points,
+    coalesce(pulled.extra, 0) AS extra
+FROM moving own LEFT JOIN ({_FUZZY}) pulled USING (cluster_id)"""
 FUZZY_CMEANS = f"""
-{_variant(model("next"), _FUZZY, max_iter=10)}
+{_variant(model("next"), _FUZZY_OR_STILL, max_iter=10)}
 SELECT cluster_id, x, y, extra AS mass, n_iter FROM fitted"""
 
 _CORNERS = """(

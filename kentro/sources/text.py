@@ -165,9 +165,11 @@ def read_assignments(spark: SparkSession, path: str) -> DataFrame:
 
 def _with_coordinates(lines: DataFrame, text: Column, dim: int, name: str) -> DataFrame:
     """Add the leading numbers of `text`, and their `status`."""
-    leading_numbers = rf"\A{' '.join([NUMBER_TOKEN] * dim)}(?: |\z)"
+    plain, any_spelling = (
+        text.rlike(rf"\A{' '.join([token] * dim)}(?: |\z)") for token in (PLAIN_NUMBER, NUMBER_TOKEN)
+    )
     numbers = F.slice(F.split(text, " ", dim + 1), 1, dim).try_cast("array<double>")
-    parsed = once(F.when(text.rlike(leading_numbers), numbers))
+    parsed = once(F.when(plain | any_spelling, numbers))
     in_range = (F.array_min(name) > -MAX_MAGNITUDE) & (F.array_max(name) < MAX_MAGNITUDE)
     status = F.when(F.isnull(name), MALFORMED).when(in_range, GOOD).otherwise(OUT_OF_RANGE)
     return lines.withColumn(name, parsed).withColumn("status", status)
