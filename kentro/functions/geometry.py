@@ -35,7 +35,7 @@ class Metric(Enum):
 
 
 class _ArrayAxes(tuple):
-    """Axes that remember their array column, so that plans need not take it apart and rebuild it."""
+    """Axes that remember their array column, so that plans need not rebuild it element-wise."""
 
     column: str
 

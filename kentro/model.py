@@ -35,7 +35,7 @@ class Model(Mapping[int, Center]):
         for cluster_id, center in pairs:
             if cluster_id is None or cluster_id < 0:
                 raise ValueError(f"cluster ids must be 0 or more, got {cluster_id}")
-            if not all(value is not None and math.isfinite(value) for value in center):
+            if not is_finite(center):
                 raise ValueError(f"centroid {cluster_id} is not finite: {center}")
         self._centroids = dict(sorted((int(i), tuple(map(float, center))) for i, center in pairs))
         if len(self._centroids) != len(pairs):
@@ -80,6 +80,10 @@ class Model(Mapping[int, Center]):
         return local_frame(spark, self.items(), "cluster_id int, center array<double>")
 
 
+def is_finite(location: Sequence[float | None] | None) -> bool:
+    return location is not None and all(v is not None and math.isfinite(v) for v in location)
+
+
 def collect_centroids(centroids: DataFrame, dim: int) -> list[Row]:
     """Collect rows that each hold `dim` coordinates, refusing more than a model may hold."""
     most = MAX_MODEL_VALUES // dim

@@ -128,7 +128,8 @@ def _apply_quotas(
     """Add `cluster_id`. Only the few cells that are divided between centroids are shuffled."""
     spark = celled.sparkSession
     whole = [(cell, ids[min(flow)]) for cell, flow in flows.items() if len(flow) == 1]
-    placed = celled.join(F.broadcast(local_frame(spark, whole, "_cell long, cluster_id int")), "_cell")
+    targets = local_frame(spark, whole, "_cell long, cluster_id int")
+    placed = celled.join(F.broadcast(targets), "_cell")
     quotas = []
     for cell, flow in flows.items():
         taken = 0
@@ -142,7 +143,8 @@ def _apply_quotas(
         "_lot", F.pmod(F.xxhash64(key), F.col("_n_lots").cast("long"))
     )
     earlier_lots = F.sum("count").over(Window.partitionBy("_cell").orderBy("_lot")) - F.col("count")
-    offsets = divided.groupBy("_cell", "_lot").count().select("_cell", "_lot", earlier_lots.alias("_skip"))
+    lot_sizes = divided.groupBy("_cell", "_lot").count()
+    offsets = lot_sizes.select("_cell", "_lot", earlier_lots.alias("_skip"))
     in_lot = F.row_number().over(Window.partitionBy("_cell", "_lot").orderBy(F.xxhash64(key), key))
     ranges = local_frame(spark, quotas, "_cell long, cluster_id int, _first long, _last long")
     numbered = (

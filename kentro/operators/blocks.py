@@ -27,7 +27,9 @@ class Blocks:
     frame: DataFrame
     width: int
 
-    def sum(self, shape: tuple[int, int], summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    def sum(
+        self, shape: tuple[int, int], summarize: Callable[[np.ndarray], np.ndarray]
+    ) -> np.ndarray:
         """Add up `summarize(block)`, a matrix of `shape`; each task shuffles only its own total."""
         width = self.width
 
@@ -50,7 +52,9 @@ class Blocks:
 def cached_blocks(points: DataFrame, axes: Axes, weight: str | None = None) -> Iterator[Blocks]:
     """Pack and cache the coordinates, followed by the `weight` if there is one."""
     width = len(axes) + bool(weight)
-    vector = f"concat({doubles_sql(axes)}, array(double({weight})))" if weight else doubles_sql(axes)
+    vector = doubles_sql(axes)
+    if weight:
+        vector = f"concat({vector}, array(double({weight})))"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -35,7 +35,9 @@ def class_means(points: DataFrame, label: str, axes: Axes) -> DataFrame:
     return cluster_means(points.where(F.isnotnull(label)), label, axes)
 
 
-def classify(points: DataFrame, centroids: DataFrame, label: str, axes: Axes, key: str) -> DataFrame:
+def classify(
+    points: DataFrame, centroids: DataFrame, label: str, axes: Axes, key: str
+) -> DataFrame:
     """Add `predicted`, the `label` of the nearest `center` in `centroids`, and the `distance`."""
     named = centroids.select(F.col(label).alias("predicted"), "center")
     return assign_named(points, named, "predicted", axes, vector_axes("center", len(axes)), key)

@@ -100,7 +100,8 @@ def fit_per_group(
     if widest is None:
         return _fit_in_tasks(points, centroids, group, dim, n_bundles, rule)
     # Once written, the list has a known size, and Spark broadcasts it if that is small.
-    large = materialize(sizes.where(is_large).select(group), new_path(points.sparkSession, "groups"))
+    path = new_path(points.sparkSession, "large-groups")
+    large = materialize(sizes.where(is_large).select(group), path)
     small_sides = [join_skewed(side, large, group, "left_anti") for side in (points, centroids)]
     large_sides = [join_skewed(side, large, group, "left_semi") for side in (points, centroids)]
     return _fit_in_tasks(*small_sides, group, dim, n_bundles, rule).unionByName(
@@ -119,7 +120,7 @@ def _assign(
 ) -> DataFrame:
     """Join each point to its group's centroids as one array, and search that array.
 
-    If a group has too many for one row, they are cut into runs of ids and the runs' winners compared.
+    If a group has too many for one row, they are cut into runs of ids, whose winners are compared.
     """
     kept = columns_except(points, "cluster_id", "distance")
     one_row = widest <= MAX_CENTROIDS_PER_ROW
@@ -143,11 +144,14 @@ def _assign(
     found = (
         join_skewed(points, models, group, "left")
         .selectExpr("*", f"{once_sql(measured)} AS _distances")
-        .selectExpr(*kept, f"coalesce({nearest}, {UNASSIGNED}) AS cluster_id", f"{least} AS distance")
+        .selectExpr(
+            *kept, f"coalesce({nearest}, {UNASSIGNED}) AS cluster_id", f"{least} AS distance"
+        )
     )
     if one_row:
         return found
-    best = F.min_by(F.struct(*found.columns), F.struct(F.isnull("distance"), "distance", "cluster_id"))
+    nearest_first = F.struct(F.isnull("distance"), "distance", "cluster_id")
+    best = F.min_by(F.struct(*kept, "cluster_id", "distance"), nearest_first)
     return found.groupBy(key).agg(best.alias("_best")).select("_best.*")
 
 
@@ -165,7 +169,7 @@ def _fit_in_tasks(
             pc.index_in(starts[group], groups).to_numpy(),
             *rule,
         )
-        center = pa.FixedSizeListArray.from_arrays(centers.ravel(), dim).cast(pa.list_(pa.float64()))
+        center = pa.array(list(centers), pa.list_(pa.float64()))
         columns = [starts[group], starts["cluster_id"], center, n_points, n_iter]
         names = [group, "cluster_id", "center", "n_points", "n_iter"]
         return pa.table(columns, names).filter(n_points > 0)
@@ -181,7 +185,13 @@ def _fit_in_tasks(
 
 
 def _fit_across_tasks(
-    points: DataFrame, centroids: DataFrame, group: str, dim: int, key: str, widest: int, rule: tuple
+    points: DataFrame,
+    centroids: DataFrame,
+    group: str,
+    dim: int,
+    key: str,
+    widest: int,
+    rule: tuple,
 ) -> DataFrame:
     """Iterate with the models in a written table; groups leave it as they stop."""
     spark, (tol, max_iter, min_gain) = points.sparkSession, rule

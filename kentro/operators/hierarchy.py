@@ -73,19 +73,14 @@ def subcluster(
     Each fit begins at the corners of the box one standard deviation about the cluster's mean,
     which suits few dimensions. All clusters share one scan per iteration.
     """
-    with cached_coordinates(_by_parent(points, model, axes), axes, "model_no") as (narrow, own_axes):
+    members = label_points(points, model, axes).withColumnRenamed("cluster_id", "model_no")
+    with cached_coordinates(members, axes, "model_no") as (narrow, own_axes):
         parents = narrow.groupBy("model_no").agg(*moments(own_axes)).collect()
         starts = {row.model_no: _corners(row.center, row.variance) for row in parents}
         fits = fit_many(narrow, starts, tol, max_iter, axes=own_axes, own_points=True)
     models = {parent: fit.model for parent, fit in fits.items()}
-    assigned = assign_to_own(_by_parent(points, model, axes), models, axes)
-    return assigned.withColumnRenamed("cluster_id", "sub_id").withColumnRenamed(
-        "model_no", "cluster_id"
-    )
-
-
-def _by_parent(points: DataFrame, model: Model, axes: Axes) -> DataFrame:
-    return label_points(points, model, axes).withColumnRenamed("cluster_id", "model_no")
+    assigned = assign_to_own(members, models, axes).withColumnRenamed("cluster_id", "sub_id")
+    return assigned.withColumnRenamed("model_no", "cluster_id")
 
 
 def _corners(center: Sequence[float], variance: Sequence[float]) -> Model:

@@ -67,7 +67,8 @@ def assign_named(
         points.sparkSession, enumerate(text for text, _ in named), f"cluster_id int, {name} string"
     )
     assigned = assign_nearest(points.drop(name), model, axes).join(F.broadcast(names), "cluster_id")
-    return assigned.select(*columns_except(points, name, "cluster_id", "distance"), name, "distance")
+    kept = columns_except(points, name, "cluster_id", "distance")
+    return assigned.select(*kept, name, "distance")
 
 
 def assign_by_blocks(
@@ -88,11 +89,12 @@ def assign_by_blocks(
         f"pmod(xxhash64({key}), {n_point_blocks}) AS point_block",
         f"explode(sequence(0L, {n_centroid_blocks - 1}L)) AS centroid_block",
     )
+    centroid_hash = f"xxhash64({label}, {vector_sql(center_axes)})"
     centroid_blocks = centroids.selectExpr(
         label,
         f"{doubles_sql(center_axes)} AS vector",
         f"explode(sequence(0L, {n_point_blocks - 1}L)) AS point_block",
-        f"pmod(xxhash64({label}, {vector_sql(center_axes)}), {n_centroid_blocks}) AS centroid_block",
+        f"pmod({centroid_hash}, {n_centroid_blocks}) AS centroid_block",
     )
 
     def search(some_points: pa.Table, some_centroids: pa.Table) -> pa.Table:

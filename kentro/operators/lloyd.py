@@ -1,7 +1,7 @@
 """Lloyd's iteration: give each point to its nearest centroid, move centroids to their means.
 
 An iteration is one scan of the cached coordinates. Every task reduces its points to one row per
-centroid before the shuffle, so a cluster that holds most of the points costs no more than any other.
+centroid before the shuffle, so a cluster that holds most of the points costs no more than others.
 """
 
 from __future__ import annotations
@@ -165,7 +165,8 @@ def fit_many(
     with cached_coordinates(points, axes, "model_no" if own_points else None) as (narrow, axes):
         while moving:
             found = defaultdict(dict)
-            for number, i, totals in _totals(assign(narrow, moving, axes), ["model_no"], axes, None):
+            assigned = assign(narrow, moving, axes)
+            for number, i, totals in _totals(assigned, ["model_no"], axes, None):
                 found[number][i] = _cluster(i, *totals)
             for number, clusters in found.items():
                 fits[number] = fits[number].after(Step(moving[number], clusters, tol))
@@ -192,7 +193,8 @@ def _totals(assigned: DataFrame, keys: list[str], axes: Axes, weight: str | None
 
 
 def _average_blocks(blocks: Blocks, metric: Metric, model: Model) -> dict[int, Cluster]:
-    summarize = partial(nearest_sums, search=NearestSearch(model.centers, metric.value), k=len(model))
+    search = NearestSearch(model.centers, metric.value)
+    summarize = partial(nearest_sums, search=search, k=len(model))
     totals = blocks.sum((len(model) + 1, 3 + model.dim), summarize).tolist()
     return {
         cluster_id: _cluster(cluster_id, int(n_points), weight, cost, sums)

@@ -43,7 +43,9 @@ def cluster_profile(
 ) -> DataFrame:
     """Size, number of distinct sets, location, extent and tightness of every cluster."""
     means = [F.expr(mean_sql(name)).alias(f"mean_{name}") for name in columns]
-    extents = [F.expr(f"{end}({name}) AS {end}_{name}") for name in columns for end in ("min", "max")]
+    extents = [
+        F.expr(f"{end}({name}) AS {end}_{name}") for name in columns for end in ("min", "max")
+    ]
     profile = (
         assign_nearest(points, model, columns)
         .groupBy("cluster_id")
@@ -66,11 +68,12 @@ def radius_quantiles(
     """Percentiles of each cluster's distances, off by at most the share `rank_error` in rank."""
     fractions = [percent / 100 for percent in percents]
     radii = F.percentile_approx("distance", fractions, math.ceil(1 / rank_error))
+    by_percent = F.inline(F.arrays_zip(F.lit(list(percents)), "radii"))
     return (
         assign_nearest(points, model, axes)
         .groupBy("cluster_id")
         .agg(F.count("*").alias("n_points"), radii.alias("radii"))
-        .select("*", F.inline(F.arrays_zip(F.lit(list(percents)), "radii")).alias("percent", "radius"))
+        .select("*", by_percent.alias("percent", "radius"))
         .select("cluster_id", "percent", "n_points", "radius")
     )
 
@@ -84,10 +87,10 @@ def boundary_points(points: DataFrame, model: Model, ratio: float, axes: Axes =
 def cluster_outliers(
     points: DataFrame, model: Model, deviations: float, axes: Axes = XY
 ) -> DataFrame:
-    """Points beyond their cluster's `threshold`: its mean distance plus some standard deviations."""
+    """Points beyond their cluster's `threshold`: its mean distance plus some deviations."""
     assigned = assign_nearest(points, model, axes)
     threshold = F.expr(mean_sql("distance")) + deviations * F.sqrt(F.expr(variance_sql("distance")))
-    thresholds = {row[0]: row[1:] for row in assigned.groupBy("cluster_id").agg(threshold).collect()}
+    thresholds = {i: [at] for i, at in assigned.groupBy("cluster_id").agg(threshold).collect()}
     bounded = attach_values(assigned, "cluster_id", thresholds, ["threshold"])
     return bounded.where("distance > threshold")
 
@@ -122,7 +125,9 @@ def cluster_exemplars(
     )
 
 
-def top_tags(points: DataFrame, model: Model, tag: Column, count: int, axes: Axes = XY) -> DataFrame:
+def top_tags(
+    points: DataFrame, model: Model, tag: Column, count: int, axes: Axes = XY
+) -> DataFrame:
     """Each cluster's `count` most frequent non-empty tags.
 
     `lift` is a tag's share among the cluster's tagged points over its share among all of them.

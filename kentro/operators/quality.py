@@ -29,7 +29,7 @@ _BLOCK_VALUES = 1 << 16
 
 
 def model_costs(points: DataFrame, models: Mapping[str, Model], axes: Axes = XY) -> DataFrame:
-    """For each named model: `k`, `n_points`, and the sums of nearest distances and their squares."""
+    """For each named model: `k`, `n_points`, and the sums of nearest distances and of squares."""
     totals = (
         assign_to_each(points, dict(enumerate(models.values())), axes)
         .groupBy("model_no")

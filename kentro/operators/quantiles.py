@@ -66,7 +66,7 @@ def histogram(
     return (
         attach_values(rows, group, scales, ["_low", "_high", "_count"])
         .groupBy(F.expr(f"{group} AS key"), F.expr(f"{bucket} AS bucket"))
-        .agg(*map(F.expr, ["count(*) AS n", f"min({value}) AS low", f"max({value}) AS high"]), *extra)
+        .agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"), *extra)
         .toArrow()
         .to_pandas()
     )

@@ -48,7 +48,8 @@ def run_status(lines: DataFrame, tol: float) -> DataFrame:
     Only the lines of those two steps are parsed.
     """
     is_marker = (F.col("phase") == LLOYD) & (F.col("file_name") == SUCCESS_MARKER)
-    runs = lines.groupBy("output_path").agg(F.max(F.when(is_marker, F.col("step"))).alias("last_step"))
+    last_step = F.max(F.when(is_marker, F.col("step")))
+    runs = lines.groupBy("output_path").agg(last_step.alias("last_step"))
     recent = join_skewed(lines.where(F.col("phase") == LLOYD), runs, "output_path").where(
         "last_step - bigint(step) IN (0, 1)"
     )

@@ -14,7 +14,7 @@ from kentro.frames import local_frame
 from kentro.functions.draws import DEFAULT_SEED, race_score, salt
 from kentro.functions.geometry import XY, Axes, double_sql, vector_sql
 from kentro.functions.moments import mean_vector
-from kentro.model import Center, Model, collect_centroids
+from kentro.model import Center, Model, collect_centroids, is_finite
 from kentro.operators.assign import (
     MAX_UNROLLED_AXES,
     assign_nearest,
@@ -233,10 +233,10 @@ def _draw(
         .collect()
     )
     drawn = {}
-    for ((number, point_id, center, total, n_unusable),) in rows:
+    for *_, (number, point_id, center, total, n_unusable) in rows:
         if number is None:
             break
-        if n_unusable or not all(value is not None and math.isfinite(value) for value in center):
+        if n_unusable or not is_finite(center):
             raise UnusablePointError
         if total > 0:
             score = total if models[number] else None

@@ -86,7 +86,8 @@ def cluster_stability(
     Each trial fits a random half of the points from its own distance-weighted start. A cluster's
     score in a trial is its best Jaccard overlap with a refitted cluster, on that half.
     """
-    sizes = {i: [found.n_points] for i, found in lloyd_step(points, model, 0, axes).clusters.items()}
+    clusters = lloyd_step(points, model, 0.0, axes).clusters
+    sizes = {cluster_id: [found.n_points] for cluster_id, found in clusters.items()}
     halves = (
         label_points(points, model, axes)
         .withColumnRenamed("cluster_id", "original_id")

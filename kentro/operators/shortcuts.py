@@ -1,4 +1,4 @@
-"""Sampling methods that trade a little accuracy for far fewer scans. Coordinates must be in range."""
+"""Sampling that trades a little accuracy for far fewer scans. Coordinates must be in range."""
 
 from __future__ import annotations
 
@@ -72,7 +72,8 @@ def init_few_passes(
             return candidates
         attracted = lloyd_step(narrow, candidates.model, 0.0, axes).clusters
     centers = candidates.model.centers
-    weights = np.array([attracted[i].n_points if i in attracted else 0 for i in range(len(centers))])
+    weights = np.zeros(len(centers))
+    weights[list(attracted)] = [found.n_points for found in attracted.values()]
     generator = np.random.default_rng(salt(seed, "thin"))
     chosen, least = [], np.full(len(centers), np.inf)
     while len(chosen) < k and (chances := weights * least if chosen else weights).any():

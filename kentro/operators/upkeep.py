@@ -104,7 +104,8 @@ def daily_totals(
         reported = given.select(F.unix_date("day").alias("day"))
     by_day = latest_per_key(dated, ["point_id", "since"], CHANGE_ORDER)
     # At most one row per calendar day is left of even the most often changed point.
-    next_change = F.lead("since", default=_NEVER).over(Window.partitionBy("point_id").orderBy("since"))
+    own_days = Window.partitionBy("point_id").orderBy("since")
+    next_change = F.lead("since", default=_NEVER).over(own_days)
     changed = by_day.withColumn("until", next_change).where("NOT deleted")
     first_changes = dated.groupBy("point_id").agg(F.min("since").alias("until"))
     original = (

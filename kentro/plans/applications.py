@@ -83,10 +83,10 @@ def nearest_centroid_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def class_prototypes(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Learn four centroids per class, as a compact classifier for classes made of several groups."""
+    """Learn four centroids per class, as a compact classifier for classes of several groups."""
     vectors = usable_vectors(spark, data_dir)
     prototypes = classify.class_prototypes(vectors, "class_label", 4, FEATURES, "vector_id", seed)
-    return prototypes.selectExpr("class_label", "prototype_no", "posexplode(center) AS (dim, value)")
+    return prototypes.selectExpr("*", "posexplode(center) AS (dim, value)").drop("center")
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def novelty_scoring(
     spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
 ) -> DataFrame:
-    """Learn clusters and their normal radii from early readings, and flag later ones outside them."""
+    """Learn clusters and their normal radii from early readings; flag later ones outside them."""
     readings, start = usable_readings(spark, data_dir), stored_start(spark, data_dir)
     is_early = F.col("received_at") < training_end
     detector = classify.NoveltyDetector.fit(readings.where(is_early), start, percent=99, tol=TOL)

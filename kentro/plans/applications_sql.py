@@ -25,7 +25,7 @@ SELECT vector_id, predicted, {vector_distance("features", "center")} AS distance
 FROM usable, means WHERE class_label IS NULL
 QUALIFY row_number() OVER (PARTITION BY vector_id ORDER BY distance, predicted) = 1"""
 
-_CORNERS = single("(VALUES (0, -1, -1), (1, -1, 1), (2, 1, -1), (3, 1, 1)) corner(cluster_id, x, y)")
+_CORNERS = single("(VALUES (0, -1, -1), (1, -1, 1), (2, 1, -1), (3, 1, 1)) c(cluster_id, x, y)")
 CUSTOMER_SEGMENTS = f"""
 WITH RECURSIVE customers AS (
     SELECT o_custkey, spend, (max(last_day) OVER () - last_day)::INT AS idle_days

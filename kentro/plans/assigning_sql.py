@@ -22,7 +22,8 @@ FROM {nearest("points", start("main"))} n"""
 
 TOTAL_DISTANCE = f"""
 WITH least AS (
-    SELECT model_name, point_id, min({EUCLIDEAN}) AS d FROM {POINTS} p, model_centroids c GROUP BY ALL
+    SELECT model_name, point_id, min({EUCLIDEAN}) AS d
+    FROM {POINTS} p, model_centroids c GROUP BY ALL
 )
 SELECT model_name, k, count(d) AS n_points, coalesce(sum(d), 0) AS total,
     coalesce(sum(d * d), 0) AS total_squared

@@ -42,7 +42,9 @@ def elbow_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = {k: ladder.first(k) for k in range(2, 17, 2)}
     candidates = selection.compare_starts(usable_points(spark, data_dir), starts, TOL)
     elbow = selection.elbow({k: candidate.cost for k, candidate in candidates.items()})
-    rows = [(k, len(fit.model), fit.n_iter, cost, k == elbow) for k, (fit, cost) in candidates.items()]
+    rows = [
+        (k, len(fit.model), fit.n_iter, cost, k == elbow) for k, (fit, cost) in candidates.items()
+    ]
     schema = "k int, n_clusters int, n_iter int, cost double, is_elbow boolean"
     return local_frame(spark, rows, schema)
 
@@ -65,7 +67,8 @@ def seeding_comparison(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
             (*name, point_ids[name], fit.steps[0].cost, min(cost, fit.steps[0].cost), fit.n_iter)
             for name, (fit, cost) in candidates.items()
         ],
-        "algo string, trial int, start_ids string, start_cost double, final_cost double, n_iter int",
+        "algo string, trial int, start_ids string, "
+        "start_cost double, final_cost double, n_iter int",
     )
 
 

@@ -37,5 +37,7 @@ dips AS (
     FROM costed, (SELECT arg_min(cost, fit) AS at_2, arg_max(cost, fit) AS at_16 FROM costed)
 )
 SELECT fit AS k, n_clusters, n_iter, cost,
-    fit = (SELECT fit FROM dips WHERE fit BETWEEN 4 AND 14 ORDER BY dip DESC, fit LIMIT 1) AS is_elbow
+    fit = (
+        SELECT fit FROM dips WHERE fit BETWEEN 4 AND 14 ORDER BY dip DESC, fit LIMIT 1
+    ) AS is_elbow
 FROM costed"""

@@ -23,7 +23,8 @@ def read_points(spark: SparkSession, data_dir: str, output: str | None = None) -
     output = output or new_path(spark, "read-points")
     parsed = text.parse_points(read_table(spark, data_dir, "point_lines"))
     is_good = F.col("status") == text.GOOD
-    points = materialize(unpack_center(parsed.where(is_good), column="features"), f"{output}/points")
+    typed = unpack_center(parsed.where(is_good), column="features")
+    points = materialize(typed, f"{output}/points")
     rejected = materialize(parsed.where(~is_good).drop("features", "extra"), f"{output}/quarantine")
     everything = points.unionByName(rejected, allowMissingColumns=True)
     return everything.select("line_id", "status", "x", "y", "extra")

@@ -81,5 +81,6 @@ def cluster_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each vector model's clusters agree with the classes given by hand."""
     centroids = read_table(spark, data_dir, "vector_centroids")
     models = models_by_name(centroids, "model_name", FEATURE_CENTER)
-    scores = quality.label_agreement(usable_vectors(spark, data_dir), models, "class_label", FEATURES)
+    vectors = usable_vectors(spark, data_dir)
+    scores = quality.label_agreement(vectors, models, "class_label", FEATURES)
     return scores.withColumnRenamed("n_points", "n_vectors")

@@ -29,7 +29,8 @@ def check_requests(requests: DataFrame, inputs: DataFrame, used_outputs: DataFra
     known = inputs.select("input_path", F.lit(True).alias("is_known")).distinct()
     used = used_outputs.select("output_path", F.lit(True).alias("is_used")).distinct()
     typed = requests.withColumns({"k": k, "tol": to_number(F.col("tol"))})
-    typed = join_skewed(join_skewed(typed, known, "input_path", "left"), used, "output_path", "left")
+    typed = join_skewed(typed, known, "input_path", "left")
+    typed = join_skewed(typed, used, "output_path", "left")
     passes = {
         "bad_k": F.col("k") >= 1,
         "bad_tol": (F.col("tol") >= 0) & ~F.isnan("tol"),

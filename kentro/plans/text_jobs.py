@@ -64,8 +64,9 @@ class RunReport:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per starting centroid; `center` is null if it vanished."""
+        overall = (self.fit.n_iter, self.n_rejected)
         rows = [
-            (i, start, self.fit.model.get(i), self.sizes.get(i, 0), self.fit.n_iter, self.n_rejected)
+            (i, start, self.fit.model.get(i), self.sizes.get(i, 0), *overall)
             for i, start in self.fit.start.items()
         ]
         schema = (
@@ -115,7 +116,9 @@ def run(
             if algo.lower() == RANDOM_START:
                 seeds = init_random(expand_copies(points), k, seed, axes=axes)
             else:
-                seeds = init_kmeanspp(points, k, seed, axes=axes, weight="copies", on_draw=save_draw)
+                seeds = init_kmeanspp(
+                    points, k, seed, axes=axes, weight="copies", on_draw=save_draw
+                )
             folder.save_model(LLOYD, 0, seeds.model)
             fit = _fit_saving(points, axes, folder, 0, seeds.model, tol, max_iter)
             final = lloyd_step(points, fit.model, tol, axes, "copies").clusters
@@ -160,7 +163,12 @@ def resume(
 
 
 def draw_start(
-    spark: SparkSession, input_path: str, output: str, k: int, seed: int = DEFAULT_SEED, dim: int = 2
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    k: int,
+    seed: int = DEFAULT_SEED,
+    dim: int = 2,
 ) -> DataFrame:
     """Draw a line from each of `k` random buckets and save them, unchanged, in `<output>/model`.
 
@@ -271,7 +279,7 @@ def _fit_saving(
     def save(fit: Fit) -> None:
         step = first_step + fit.n_iter
         folder.save_model(LLOYD, step, fit.model, tol if fit.converged else None)
-        logger.info("step %d: %d of %d centroids moved", step, fit.steps[-1].n_moved, len(fit.model))
+        logger.info("step %d: %d centroids moved", step, fit.steps[-1].n_moved)
 
     return fit_lloyd(points, start, tol, max_iter, axes=axes, weight="copies", on_step=save)
 

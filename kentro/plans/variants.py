@@ -36,7 +36,7 @@ def kmedians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuzzy_cmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refine the planned model into overlapping clusters; `mass` is a cluster's total membership."""
+    """Refine the planned model into overlapping clusters; `mass` is each one's total membership."""
     start = stored_model(spark, data_dir, NEXT_MODEL)
     rows = fit_fuzzy(usable_points(spark, data_dir), start, TOL, max_iter=10).to_frame(spark)
     return unpack_center(rows.selectExpr("cluster_id", "center", "weight AS mass", "n_iter"))

@@ -4,7 +4,7 @@ from kentro.plans.shared_sql import CITY_BLOCK, EUCLIDEAN, POINTS, lloyd, model,
 
 
 def _variant(centroids: str, update: str, max_iter: int, measure: str = EUCLIDEAN) -> str:
-    """Defines `fitted`. `update` makes `cluster_id, x, y, n_points, extra` from `moving` and `won`."""
+    """Defines `fitted`. `update` turns `moving` and `won` into the next iteration's centroids."""
     return f"""
     WITH RECURSIVE steps(n_iter, cluster_id, x, y, n_points, extra, shift) AS (
         SELECT 0, cluster_id, x, y, NULL::BIGINT, NULL::DOUBLE, NULL::DOUBLE FROM {centroids}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kentro.frames import once
 from kentro.functions.geometry import MAX_MAGNITUDE, XY, Axes, vector_axes
-from kentro.functions.numbers import NUMBER_TOKEN, format_number, number_text
+from kentro.functions.numbers import NUMBER_TOKEN, PLAIN_NUMBER, format_number, number_text
 from kentro.model import Model
 from kentro.sources.folders import Folder
 
@@ -166,7 +166,8 @@ def read_assignments(spark: SparkSession, path: str) -> DataFrame:
 def _with_coordinates(lines: DataFrame, text: Column, dim: int, name: str) -> DataFrame:
     """Add the leading numbers of `text`, and their `status`."""
     plain, any_spelling = (
-        text.rlike(rf"\A{' '.join([token] * dim)}(?: |\z)") for token in (PLAIN_NUMBER, NUMBER_TOKEN)
+        text.rlike(rf"\A{' '.join([token] * dim)}(?: |\z)")
+        for token in (PLAIN_NUMBER, NUMBER_TOKEN)
     )
     numbers = F.slice(F.split(text, " ", dim + 1), 1, dim).try_cast("array<double>")
     parsed = once(F.when(plain | any_spelling, numbers))

@@ -62,7 +62,8 @@ class DecayingModel(ExactlyOnceJob):
                 readings = readings.unionByName(earlier.dropDuplicates(["reading_id"]))
             if day != saved_day:
                 state = {
-                    i: _Centroid(0, c.x, c.y, c.mass * self.decay, c.x, c.y) for i, c in state.items()
+                    i: _Centroid(0, c.x, c.y, c.mass * self.decay, c.x, c.y)
+                    for i, c in state.items()
                 }
             state = _absorb(state, readings)
             rows += [(datetime.date.fromisoformat(day), i, *c) for i, c in state.items()]

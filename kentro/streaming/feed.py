@@ -24,7 +24,7 @@ from kentro.sources.keyed_table import KeyedTable
 
 
 class StreamJob(ABC):
-    """A job that keeps its checkpoint and output in `path`, and resumes when started there again."""
+    """A job that keeps its checkpoint and output in `path`, and resumes when restarted there."""
 
     def __init__(self, spark: SparkSession, path: str, model: Model):
         self.spark = spark
@@ -33,7 +33,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Run in the background; `trigger` is as for `DataStreamWriter.trigger`."""
-        writer = self._writer(stream).option("checkpointLocation", (self.folder / "checkpoint").path)
+        checkpoint = self.folder / "checkpoint"
+        writer = self._writer(stream).option("checkpointLocation", checkpoint.path)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -100,12 +101,12 @@ class ExactlyOnceJob(FeedJob):
                 unseen = arrived.join(repeats, "reading_id", "left_anti")
             with cached(unseen) as fresh:
                 self._apply_new(fresh, days, batch_id)
-                entries = fresh.select(*self.logged, "day", F.lit(batch_id).cast("long").alias("batch"))
+                entries = fresh.selectExpr(*self.logged, "day", f"{batch_id}L AS batch")
                 writer = entries.hint("rebalance", "day").write.partitionBy("day")
                 writer.mode("append").parquet(self._log.path)
 
     def _earlier(self, like: DataFrame, days: Iterable[str], batch_id: int) -> DataFrame | None:
-        """What earlier batches logged on `days`, if anything. A replayed batch may be there twice."""
+        """What earlier batches logged on `days`, if anything; replayed ones may be there twice."""
         paths = [(self._log / f"day={day}").path for day in set(days) & set(self._logged_days())]
         if not paths:
             return None
@@ -114,7 +115,8 @@ class ExactlyOnceJob(FeedJob):
         return log.where(F.col("batch") < batch_id).drop("batch")
 
     def _logged_days(self) -> list[str]:
-        return [name.removeprefix("day=") for name in self._log.children() if name.startswith("day=")]
+        names = self._log.children()
+        return [name.removeprefix("day=") for name in names if name.startswith("day=")]
 
     @property
     def _log(self) -> Folder:

@@ -12,7 +12,9 @@ from kentro.operators.assign import assign_nearest
 from kentro.sources.text import GOOD, parse_points
 from kentro.streaming.feed import StreamJob
 
-_SCHEMA = "line_id bigint, file_name string, line string, cluster_id int, distance double, status string"
+_SCHEMA = (
+    "line_id bigint, file_name string, line string, cluster_id int, distance double, status string"
+)
 
 
 class LineLabeller(StreamJob):
@@ -33,7 +35,8 @@ class LineLabeller(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         dim = self.model.dim or 2
-        assigned = assign_nearest(parse_points(stream, dim), self.model, vector_axes("features", dim))
+        parsed = parse_points(stream, dim)
+        assigned = assign_nearest(parsed, self.model, vector_axes("features", dim))
         rows = assigned.select("line_id", "file_name", "line", "cluster_id", "distance", "status")
         writer = rows.writeStream.format("parquet").partitionBy("status")
         return writer.option("path", (self.folder / "lines").path)

@@ -53,7 +53,10 @@ class ClusterTransitions(ExactlyOnceJob):
             "reading_id",
         )
         self.day_ends = self._table(
-            "day_ends", f"source_id bigint, day string, ends array<{_VISIT_TYPE}>", "source_id", "day"
+            "day_ends",
+            f"source_id bigint, day string, ends array<{_VISIT_TYPE}>",
+            "source_id",
+            "day",
         )
 
     def read(self) -> DataFrame:
@@ -106,4 +109,5 @@ def _with_previous(sliced: DataFrame) -> DataFrame:
     )
     own = sliced.selectExpr("source_id", "slice", *_VISIT, "is_new", "false AS is_lent")
     in_order = Window.partitionBy("source_id", "slice").orderBy(*_ORDER)
-    return own.unionByName(lent).withColumn("previous", F.lag(visit).over(in_order)).where("NOT is_lent")
+    paired = own.unionByName(lent).withColumn("previous", F.lag(visit).over(in_order))
+    return paired.where("NOT is_lent")

@@ -33,22 +33,24 @@ _USABLE = [
     *[(0.125, 30.125)] * 7,
     *[(-20, -21), (-23, -19.5), (-21, -25), (60, 70), (-300, 150)],
 ]
-_TAGS = [None, "", "  ", " Ash ", "ASH", "ash", "ÖL", "öl", "\tash", "点", "\U0001f6f0", "￮"]
+_TAGS = [None, "", "  ", " Ash ", "ASH", "ash", "ÖL", "öl", "\tash", "点", "\U0001f6f0", "\uffee"]
 
 _LINES = [
     *["1 2", "1 2", "1 2 ", "1 2 tag\twith tab", "9 1  two spaces", "4 0", "7. .5", "+1e1 -2.5E-1"],
-    *["1.5d 0x1.8p3", "0X.8P+1f 3F", "\t3 4\x01", "-20 -21   after a separator", "0 30", "1 31"],
+    *["1.5d 0x1.8p3", "0X.8P+1f 3F", "\t3 4\x01", "-20 -21 \u2028 after a separator", "0 30", "1 31"],
     *["NaN 1", "1 -Infinity", "1e999 0", "1e150 0", "1e200 0", "1e100 0"],
     *["", " ", "1", "x y", "1,2", "1\t2", " 1 2", "1  2", "nan 1", "inf 1", "0x1A 1", "1_000 2"],
-    *["１ 2", "−1 2", "1 2 ", "1 2\x85", "﻿1 2", "NaNd 1", "1e 2", ". 2"],
+    *["１ 2", "−1 2", "1 2\u2028", "1 2\x85", "\ufeff1 2", "NaNd 1", "1e 2", ". 2"],
 ]
 _FOLDERS = {
     ("out/harbor", "init", 3, True): ["0\t0 0", "7\t9 1 trailing"],
     ("out/harbor", "lloyd", 2, True): ["0\t0 0", "3\t8 0", "5\t1 1"],
-    ("out/harbor", "lloyd", 3, True): ["3\t50 50", "0\t0 0.01", "003\t8 1\tx", "9\t900 900", "4\t0 9"],
+    ("out/harbor", "lloyd", 3, True): ["3\t50 5", "0\t0 0.01", "003\t8 1\tx", "9\t99 99", "4\t0 9"],
     ("out/harbor", "lloyd", 4, False): ["0\t1 1", "3\t8."],
     ("out/gap", "lloyd", 0, True): ["0\t0 0"],
-    ("out/gap", "lloyd", 2, True): ["0\t0 0", "1234567890\t1 1", "-1\t1 1", "2\tNaN 1", "2 1 1", ""],
+    ("out/gap", "lloyd", 2, True): ["0\t0 0", "1234567890\t1 1", "-1\t1 1", "2\tNaN 1", "2 1 1"],
+    ("out/gap", "lloyd", 3, True): [""],
+    ("out/gap", "lloyd", 5, True): ["0\t0 0"],
     ("out/hollow", "lloyd", 0, True): ["0\t0 0"],
     ("out/hollow", "lloyd", 1, True): [None],
     ("out/early", "init", 0, True): ["0\t0 0"],
@@ -84,7 +86,9 @@ def _models() -> dict[str, list[tuple]]:
         "model_centroids": [(n, i, *at) for n, model in named.items() for i, at in model.items()],
         "start_centroids": [(n, i, *at) for n, model in starts.items() for i, at in model.items()],
         "set_centroids": [(0, 1, 0, 0), (0, 4, 8, 0), (0, 6, 8, 0), (1, 9, 1e9, 0), (77, 0, 0, 0)],
-        "vector_centroids": [(n, 3 * i, v) for n in ("main", "wide") for i, v in enumerate(vectors)],
+        "vector_centroids": [
+            (name, 3 * i, vector) for name in ("main", "wide") for i, vector in enumerate(vectors)
+        ],
     }
 
 
@@ -160,7 +164,7 @@ def _data() -> dict[str, list[tuple]]:
 
 
 def write_awkward_tables(folder: Path, models_only: bool = False) -> str:
-    """Write the tables, rows reversed; with `models_only`, all but the centroid tables are empty."""
+    """Write the tables, rows reversed; with `models_only`, only centroid tables have rows."""
     tables = _models() | {name: [] if models_only else rows for name, rows in _data().items()}
     for name, rows in tables.items():
         fields = (field.split() for field in _SCHEMAS[name].split(", "))
