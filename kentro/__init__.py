@@ -15,9 +15,9 @@ from kentro.operators.assign import (
     nearest_distance,
     total_distance,
 )
+from kentro.operators.averaging import UnusablePointError
 from kentro.operators.kmeans import Clustering, kmeans, kmeanspp
 from kentro.operators.lloyd import (
-    UnusablePointError,
     centroid_shift,
     cluster_means,
     count_moved,

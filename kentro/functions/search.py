@@ -48,6 +48,18 @@ def distances(a: np.ndarray, b: np.ndarray, metric: str = "euclidean") -> np.nda
         return np.sqrt(total) if metric == "euclidean" else total
 
 
+def nearest_except(
+    points: np.ndarray, centers: np.ndarray, skipped: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest row of `centers` other than its `skipped` one, and the distance."""
+    nearest, least = np.zeros(len(points), int), np.full(len(points), np.inf)
+    for row, center in enumerate(centers):
+        found = distances(points, center)
+        nearer = (found < least) & (skipped != row)
+        nearest[nearer], least[nearer] = row, found[nearer]
+    return nearest, least
+
+
 class NearestSearch:
     """Finds the row of `centers` nearest to each point; the first row wins a tie."""
 

@@ -1,18 +1,19 @@
 """Nearest-centroid assignment. The model travels to the points, which are never shuffled.
 
-A narrow model is unrolled into one SQL expression inside whole-stage code generation. Its
-coordinates enter as data, through `inline`, and not as constants in the generated code, so all
-iterations of a fit share one compiled class. A wider model is searched with NumPy in Arrow batches.
+A narrow model is unrolled into SQL inside whole-stage code generation. Its coordinates enter as
+data, through `inline`, and not as constants in the generated code, so all iterations of a fit share
+one compiled class. A wider model is searched with NumPy in Arrow batches.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kentro.frames import columns_except, once, once_sql
@@ -26,8 +27,9 @@ from kentro.functions.geometry import (
     literal_axes,
     vector_sql,
 )
-from kentro.functions.search import NearestSearch, distances, to_matrix
-from kentro.model import Model
+from kentro.functions.search import NearestSearch, distances, nearest_except, to_matrix
+from kentro.model import Center, Model
+from kentro.operators.joins import MAX_LITERAL_KEYS
 
 # The cluster id of a point that has no finite distance to any centroid.
 UNASSIGNED = -1
@@ -40,6 +42,9 @@ MAX_UNROLLED_AXES = 8
 _INFINITY = double_sql(math.inf)
 _NAN = double_sql(math.nan)
 
+_NEAREST = ("cluster_id", "distance")
+_RUNNER_UP = ("second_id", "second_distance")
+
 
 def assign_nearest(
     points: DataFrame, model: Model, axes: Axes = XY, metric: Metric = Metric.EUCLIDEAN
@@ -49,66 +54,17 @@ def assign_nearest(
     The lowest id wins a tie. A point with no finite distance, through a null, NaN or overflowing
     coordinate or an empty model, gets `UNASSIGNED` and a null distance. Works on streams too.
     """
-    kept = columns_except(points, "cluster_id", "distance")
-    if not model:
-        return points.selectExpr(*kept, f"{UNASSIGNED} AS cluster_id", "double(NULL) AS distance")
-    if is_narrow(model, axes):
-        width = _width([model])
-        unrolled = _unroll(points, f"array({_pack(0, model, width)})", width, axes, metric)
-        return _pick_nearest(unrolled, width, kept)
-    return _search(points, kept, {0: model}, "0", axes, metric)
-
-
-def assign_to_each(points: DataFrame, models: Mapping[int, Model], axes: Axes = XY) -> DataFrame:
-    """Assign under several numbered, non-empty models at once: a row per point and `model_no`."""
-    kept = columns_except(points, "model_no", "cluster_id", "distance")
-    narrow = {number: model for number, model in models.items() if is_narrow(model, axes)}
-    parts = [
-        assign_nearest(points.selectExpr(*kept, f"{number} AS model_no"), model, axes)
-        for number, model in models.items()
-        if number not in narrow
-    ]
-    if narrow:
-        width = _width(narrow.values())
-        packed = vector_sql(_pack(number, model, width) for number, model in narrow.items())
-        unrolled = _unroll(points, packed, width, axes, Metric.EUCLIDEAN)
-        parts.append(_pick_nearest(unrolled, width, [*kept, "_model_no AS model_no"]))
-    if not parts:
-        return assign_nearest(points.selectExpr(*kept, "0 AS model_no"), Model()).where("false")
-    assigned = parts[0]
-    for part in parts[1:]:
-        assigned = assigned.unionByName(part)
-    return assigned
-
-
-def assign_to_own(points: DataFrame, models: Mapping[int, Model], axes: Axes = XY) -> DataFrame:
-    """Assign each point under the model its `model_no` names; points that name none drop out."""
-    kept = columns_except(points, "cluster_id", "distance")
-    if not models:
-        return assign_nearest(points, Model()).where("false")
-    narrow = all(is_narrow(model, axes) for model in models.values())
-    if narrow and len(models) <= MAX_UNROLLED_TERMS:
-        width = _width(models.values())
-        entries = ", ".join(
-            f"{number}, array({_pack(number, model, width)})" for number, model in models.items()
-        )
-        packed = f"try_element_at(map({entries}), model_no)"
-        return _pick_nearest(_unroll(points, packed, width, axes, Metric.EUCLIDEAN), width, kept)
-    named = points.where(f"model_no IN ({', '.join(map(str, models))})")
-    return _search(named, kept, models, "model_no", axes, Metric.EUCLIDEAN)
+    return _assign(points, model, axes, metric, _NEAREST)
 
 
 def label_points(points: DataFrame, model: Model, axes: Axes = XY) -> DataFrame:
     """Add `cluster_id` and leave every other column as it is."""
-    shielded = points.withColumnRenamed("distance", "_own_distance")
-    axes = ["_own_distance" if axis == "distance" else axis for axis in axes]
-    labelled = assign_nearest(shielded, model, axes).drop("distance")
-    return labelled.withColumnRenamed("_own_distance", "distance")
+    return _assign(points, model, axes, Metric.EUCLIDEAN, ("cluster_id", "_gap")).drop("_gap")
 
 
 def nearest_distance(points: DataFrame, model: Model, axes: Axes = XY) -> DataFrame:
     """Add `distance`, to the nearest centroid; it is infinite where no distance is finite."""
-    assigned = assign_nearest(points, model, axes).drop("cluster_id")
+    assigned = _assign(points, model, axes, Metric.EUCLIDEAN, ("_won", "distance")).drop("_won")
     return assigned.withColumn("distance", F.coalesce("distance", F.lit(math.inf)))
 
 
@@ -118,64 +74,84 @@ def total_distance(points: DataFrame, model: Model, power: float = 1, axes: Axes
     return nearest_distance(points, model, axes).agg(F.coalesce(total, F.lit(0.0)).alias("total"))
 
 
-def with_distances(points: DataFrame, model: Model, axes: Axes = XY) -> DataFrame:
-    """Add two arrays in id order: `cluster_ids` and the Euclidean `distances` to them."""
-    kept = columns_except(points, "cluster_ids", "distances")
-    ids = f"CAST({vector_sql(map(str, model))} AS array<int>) AS cluster_ids"
+def centroid_distances(points: DataFrame, model: Model, axes: Axes = XY) -> DataFrame:
+    """One row per point and centroid, with `cluster_id` and their Euclidean `distance`."""
+    kept = columns_except(points, *_NEAREST)
     if not model:
-        return points.selectExpr(*kept, ids, "CAST(array() AS array<double>) AS distances")
+        return _unassigned(points, _NEAREST).where("false")
     if is_narrow(model, axes):
-        packed = f"array({_pack(0, model, len(model))})"
-        unrolled = _unroll(points, packed, len(model), axes, Metric.EUCLIDEAN)
-        measured = vector_sql(f"_d{slot}" for slot in range(len(model)))
-        return unrolled.selectExpr(*kept, ids, f"{once_sql(measured)} AS distances")
+        pairs = vector_sql(
+            f"struct({cluster_id}, {distance_sql(axes, literal_axes(center))})"
+            for cluster_id, center in model.items()
+        )
+        return points.selectExpr(*kept, f"inline({pairs}) AS (cluster_id, distance)")
     centers = model.centers
 
     @F.arrow_udf("array<double>")
     def measure(vectors: pa.Array) -> pa.Array:
         found = distances(to_matrix(vectors, centers.shape[1])[:, None], centers)
-        offsets = pa.array(np.arange(0, found.size + 1, len(centers)), pa.int32())
-        return pa.ListArray.from_arrays(offsets, pa.array(found.ravel()))
+        return pa.array(list(found), pa.list_(pa.float64()))
 
-    measured = once(measure(F.expr(doubles_sql(axes))))
-    return points.select(*kept, F.expr(ids), measured.alias("distances"))
+    pairs = f"arrays_zip({vector_sql(map(str, model))}, _distances)"
+    measured = points.withColumn("_distances", once(measure(F.expr(doubles_sql(axes)))))
+    return measured.selectExpr(*kept, f"inline({pairs}) AS (cluster_id, distance)")
 
 
-def centroid_distances(points: DataFrame, model: Model, axes: Axes = XY) -> DataFrame:
-    """One row per point and centroid, with `cluster_id` and their `distance`."""
-    kept = columns_except(points, "cluster_id", "distance")
-    pairs = "inline(arrays_zip(cluster_ids, distances)) AS (cluster_id, distance)"
-    return with_distances(points, model, axes).selectExpr(*kept, pairs)
-
+def assign_to_each(points: DataFrame, models: Mapping[int, Model], axes: Axes = XY) -> DataFrame:
+    """Assign under several numbered, non-empty models at once: a row per point and `model_no`."""
+    if not models:
+        return _unassigned(points.withColumn("model_no", F.lit(0)), _NEAREST).where("false")
+    narrow = {number: model for number, model in models.items() if is_narrow(model, axes)}
+    parts = [
+        assign_nearest(points.withColumn("model_no", F.lit(number)), model, axes)
+        for number, model in models.items()
+        if number not in narrow
+    ]
+    if narrow:
+        width = _width(narrow.values())
+        packed = vector_sql(_pack(number, model, width) for number, model in narrow.items())
+        kept = [*columns_except(points, "model_no", *_NEAREST), "_model_no AS model_no"]
+        parts.append(_pick_least(*_unroll(points, packed, width, axes), kept, _NEAREST))
+    return reduce(DataFrame.unionByName, parts)
 
-def assign_two_nearest(points: DataFrame, model: Model, axes: Axes = XY) -> DataFrame:
-    """Add the nearest centroid and the runner-up, `second_id` and `second_distance`.
 
-    Coordinates must be in range. The runner-up is null if the model has a single centroid.
-    """
-    kept = columns_except(points, "cluster_id", "distance", "second_id", "second_distance")
+def assign_to_own(points: DataFrame, models: Mapping[int, Model], axes: Axes = XY) -> DataFrame:
+    """Assign each point under the model its `model_no` names; points that name none drop out."""
+    if not models:
+        return _unassigned(points, _NEAREST).where("false")
+    narrow = all(is_narrow(model, axes) for model in models.values())
+    if not narrow or len(models) > MAX_LITERAL_KEYS:
+        named = points.where(f"model_no IN ({', '.join(map(str, models))})")
+        return _search(named, models, "model_no", axes, Metric.EUCLIDEAN, _NEAREST)
+    width = _width(models.values())
+    entries = (f"{number}, array({_pack(number, models[number], width)})" for number in models)
+    packed = f"try_element_at(map({', '.join(entries)}), model_no)"
+    kept = columns_except(points, *_NEAREST)
+    return _pick_least(*_unroll(points, packed, width, axes), kept, _NEAREST)
+
+
+def with_runner_up(assigned: DataFrame, model: Model, axes: Axes = XY) -> DataFrame:
+    """Add `second_id` and `second_distance` for the nearest centroid other than `cluster_id`."""
     if len(model) < 2:
-        no_second = ("int(NULL) AS second_id", "double(NULL) AS second_distance")
-        return assign_nearest(points, model, axes).selectExpr("*", *no_second)
-    return (
-        with_distances(points, model, axes)
-        .selectExpr("*", "int(array_position(distances, array_min(distances))) AS _at")
-        .selectExpr("*", f"{once_sql(other_distances_sql('_at'))} AS _rest")
-        .selectExpr(
-            *kept,
-            "cluster_ids[_at - 1] AS cluster_id",
-            "distances[_at - 1] AS distance",
-            "cluster_ids[array_position(_rest, array_min(_rest)) - 1] AS second_id",
-            "array_min(_rest) AS second_distance",
-        )
-    )
+        return _unassigned(assigned, _RUNNER_UP)
+    kept = columns_except(assigned, *_RUNNER_UP)
+    if is_narrow(model, axes):
+        width = _width([model])
+        paired, measured = _unroll(assigned, f"array({_pack(0, model, width)})", width, axes)
+        others = [
+            f"if(cluster_id = {cluster_id}, {_INFINITY}, {value})"
+            for (cluster_id, _), value in zip(_padded(model, width), measured)
+        ]
+        return _pick_least(paired, others, kept, _RUNNER_UP)
+    ids, centers = np.array(list(model), np.int32), model.centers
 
+    @F.arrow_udf("struct<id: int, distance: double>")
+    def runner_up(own_ids: pa.Array, vectors: pa.Array) -> pa.Array:
+        own = ids.searchsorted(own_ids.to_numpy())
+        nearest, distance = nearest_except(to_matrix(vectors, centers.shape[1]), centers, own)
+        return pa.StructArray.from_arrays([ids[nearest], distance], ["id", "distance"])
 
-def other_distances_sql(position: str) -> str:
-    """The array `distances` with the entry at `position`, counted from 1, made infinite."""
-    before = f"slice(distances, 1, {position} - 1)"
-    after = f"slice(distances, {position} + 1, size(distances))"
-    return f"concat({before}, array({_INFINITY}), {after})"
+    return _unpack(assigned, runner_up("cluster_id", F.expr(doubles_sql(axes))), _RUNNER_UP)
 
 
 def is_narrow(model: Model, axes: Axes) -> bool:
@@ -185,23 +161,54 @@ def is_narrow(model: Model, axes: Axes) -> bool:
     return model.dim <= MAX_UNROLLED_AXES and len(model) * model.dim <= MAX_UNROLLED_TERMS
 
 
+def _assign(
+    points: DataFrame, model: Model, axes: Axes, metric: Metric, names: tuple[str, str]
+) -> DataFrame:
+    if not model:
+        return _unassigned(points, names)
+    if not is_narrow(model, axes):
+        return _search(points, {0: model}, "0", axes, metric, names)
+    width = _width([model])
+    paired, measured = _unroll(points, f"array({_pack(0, model, width)})", width, axes, metric)
+    return _pick_least(paired, measured, columns_except(points, *names), names)
+
+
+def _unassigned(points: DataFrame, names: tuple[str, str]) -> DataFrame:
+    return points.selectExpr(*columns_except(points, *names), *_outcome("0", _INFINITY, names))
+
+
+def _outcome(cluster_id: str, distance: str, names: tuple[str, str]) -> list[str]:
+    """The two result columns, blanked where the distance is not finite."""
+    found = f"{distance} < {_INFINITY}"
+    return [
+        f"coalesce(if({found}, {cluster_id}, NULL), {UNASSIGNED}) AS {names[0]}",
+        f"if({found}, {distance}, NULL) AS {names[1]}",
+    ]
+
+
 def _width(models: Iterable[Model]) -> int:
     """Slots to unroll: a multiple of four, so that a growing or shrinking model reuses its code."""
     widest = max(models, key=len)
     return min(4 * math.ceil(len(widest) / 4), MAX_UNROLLED_TERMS // widest.dim)
 
 
-def _pack(number: int, model: Model, width: int) -> str:
-    """A model as one struct literal, padded with its last centroid, which wins no further tie."""
+def _padded(model: Model, width: int) -> list[tuple[int, Center]]:
     centroids = list(model.items())
-    centroids += centroids[-1:] * (width - len(model))
+    return centroids + centroids[-1:] * (width - len(model))
+
+
+def _pack(number: int, model: Model, width: int) -> str:
+    """A model as one struct literal: its number, its ids, and then all coordinates."""
+    centroids = _padded(model, width)
     ids = vector_sql(str(cluster_id) for cluster_id, _ in centroids)
     values = ", ".join(value for _, center in centroids for value in literal_axes(center))
     return f"struct({number}, {ids}, {values})"
 
 
-def _unroll(points: DataFrame, packed: str, width: int, axes: Axes, metric: Metric) -> DataFrame:
-    """Add `_model_no`, `_ids` and the distances `_d0`, `_d1`, ... for each packed model."""
+def _unroll(
+    points: DataFrame, packed: str, width: int, axes: Axes, metric: Metric = Metric.EUCLIDEAN
+) -> tuple[DataFrame, list[str]]:
+    """Pair points with an array of packed models; also returns the distance to each slot."""
     # NaN stands in for null, which spares the generated code a null check at every operation.
     point = {f"_p{i}": f"coalesce(double({axis}), {_NAN})" for i, axis in enumerate(axes)}
     slots = [[f"_c{slot}_{axis}" for axis in range(len(axes))] for slot in range(width)]
@@ -211,28 +218,29 @@ def _unroll(points: DataFrame, packed: str, width: int, axes: Axes, metric: Metr
         f"inline({packed}) AS (_model_no, _ids, {names})",
         *(f"{value} AS {name}" for name, value in point.items()),
     )
-    measured = (distance_sql(list(point), slot, metric) for slot in slots)
-    return paired.selectExpr("*", *(f"{value} AS _d{i}" for i, value in enumerate(measured)))
-
-
-def _pick_nearest(unrolled: DataFrame, width: int, kept: list[str]) -> DataFrame:
-    least = f"least({_INFINITY}, {', '.join(f'_d{slot}' for slot in range(width))})"
-    slots = " ".join(f"WHEN _d{slot} THEN {slot}" for slot in range(width))
-    nearest = f"get(_ids, CASE _least WHEN {_INFINITY} THEN -1 {slots} ELSE -1 END)"
-    return unrolled.selectExpr("*", f"{once_sql(least)} AS _least").selectExpr(
-        *kept,
-        f"coalesce({nearest}, {UNASSIGNED}) AS cluster_id",
-        f"if(_least < {_INFINITY}, _least, NULL) AS distance",
+    return paired, [distance_sql(list(point), slot, metric) for slot in slots]
+
+
+def _pick_least(
+    paired: DataFrame, measured: list[str], kept: list[str], names: tuple[str, str]
+) -> DataFrame:
+    columns = {f"_d{slot}": value for slot, value in enumerate(measured)}
+    least = f"least({_INFINITY}, {', '.join(columns)})"
+    slots = " ".join(f"WHEN {name} THEN {slot}" for slot, name in enumerate(columns))
+    return (
+        paired.selectExpr("*", *(f"{value} AS {name}" for name, value in columns.items()))
+        .selectExpr("*", f"{once_sql(least)} AS _least")
+        .selectExpr(*kept, *_outcome(f"get(_ids, CASE _least {slots} ELSE 0 END)", "_least", names))
     )
 
 
 def _search(
     points: DataFrame,
-    kept: list[str],
     models: Mapping[int, Model],
     model_no: str,
     axes: Axes,
     metric: Metric,
+    names: tuple[str, str],
 ) -> DataFrame:
     dim = len(axes)
     searches = {
@@ -240,7 +248,7 @@ def _search(
         for number, model in models.items()
     }
 
-    @F.arrow_udf("struct<cluster_id: int, distance: double>")
+    @F.arrow_udf("struct<id: int, distance: double>")
     def nearest_centroid(numbers: pa.Array, vectors: pa.Array) -> pa.Array:
         numbers, matrix = numbers.to_numpy(), to_matrix(vectors, dim)
         cluster_id, distance = np.empty(len(matrix), np.int32), np.empty(len(matrix))
@@ -249,10 +257,12 @@ def _search(
             rows = numbers == number
             nearest, distance[rows] = search(matrix[rows])
             cluster_id[rows] = ids[nearest]
-        unassigned = ~np.isfinite(distance)
-        cluster_id[unassigned] = UNASSIGNED
-        columns = [pa.array(cluster_id), pa.array(distance, mask=unassigned)]
-        return pa.StructArray.from_arrays(columns, ["cluster_id", "distance"])
+        return pa.StructArray.from_arrays([cluster_id, distance], ["id", "distance"])
+
+    return _unpack(points, nearest_centroid(F.expr(model_no), F.expr(doubles_sql(axes))), names)
+
 
-    found = nearest_centroid(F.expr(model_no), F.expr(doubles_sql(axes)))
-    return points.select(*kept, F.inline(F.array(found)))
+def _unpack(points: DataFrame, found: Column, names: tuple[str, str]) -> DataFrame:
+    searched = points.select("*", F.inline(F.array(found)).alias("_nearest", "_least"))
+    kept = columns_except(points, *names)
+    return searched.selectExpr(*kept, *_outcome("_nearest", "_least", names))

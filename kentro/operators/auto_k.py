@@ -23,7 +23,8 @@ from kentro.functions.geometry import XY, Axes, vector_sql
 from kentro.functions.moments import mean_vector
 from kentro.model import Model
 from kentro.operators.assign import assign_nearest
-from kentro.operators.lloyd import cached_coordinates, fit_lloyd
+from kentro.operators.averaging import cached_coordinates
+from kentro.operators.lloyd import fit_lloyd
 
 # Iterations that freshly split centroids get before their clusters are scored.
 _SETTLING_ITERATIONS = 2

@@ -13,11 +13,12 @@ from kentro.frames import cached
 from kentro.functions.draws import DEFAULT_SEED, random_bits, salt
 from kentro.functions.geometry import XY, Axes, doubles_sql, vector_axes
 from kentro.model import Model
-from kentro.operators.assign import assign_nearest
+from kentro.operators.assign import UNASSIGNED, assign_nearest
+from kentro.operators.averaging import cached_coordinates
 from kentro.operators.grouped import assign_per_group, fit_per_group
 from kentro.operators.joins import attach_values
 from kentro.operators.large_models import assign_named
-from kentro.operators.lloyd import cached_coordinates, cluster_means, fit_lloyd
+from kentro.operators.lloyd import cluster_means, fit_lloyd
 from kentro.operators.quantiles import UNKNOWN, exact_percentile
 from kentro.sources.scratch import Scratch, materialize, new_path
 
@@ -129,5 +130,5 @@ class NoveltyDetector:
         """Add `cluster_id`, `distance`, `radius` and `is_novel`. Works on streams too."""
         radii = {cluster_id: [radius] for cluster_id, radius in self.radii.items()}
         assigned = assign_nearest(points, self.model, axes)
-        bounded = attach_values(assigned, "cluster_id", radii, ["radius"])
+        bounded = attach_values(assigned, "cluster_id", {**radii, UNASSIGNED: [0.0]}, ["radius"])
         return bounded.withColumn("is_novel", F.col("distance") > F.col("radius"))

@@ -15,7 +15,8 @@ from kentro.functions.geometry import XY, Axes, distance, literal_axes
 from kentro.functions.moments import moments
 from kentro.model import Model
 from kentro.operators.assign import assign_nearest, assign_to_own, label_points
-from kentro.operators.lloyd import cached_coordinates, fit_lloyd, fit_many
+from kentro.operators.averaging import cached_coordinates
+from kentro.operators.lloyd import fit_lloyd, fit_many
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,8 @@ from kentro.fit import Fit, check_stopping_rule
 from kentro.functions.draws import DEFAULT_SEED
 from kentro.functions.geometry import XY, Axes
 from kentro.operators.assign import assign_nearest
-from kentro.operators.lloyd import cached_coordinates, fit_lloyd
+from kentro.operators.averaging import cached_coordinates
+from kentro.operators.lloyd import fit_lloyd
 from kentro.operators.seeding import Seeds, init_kmeanspp, init_random
 
 

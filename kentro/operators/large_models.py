@@ -20,13 +20,8 @@ from kentro.functions.geometry import XY, Axes, distance, doubles_sql, vector_ax
 from kentro.functions.search import NearestSearch, to_matrix
 from kentro.model import Model, ModelTooLargeError, collect_centroids
 from kentro.operators.assign import UNASSIGNED, assign_nearest
-from kentro.operators.lloyd import (
-    cached_coordinates,
-    centroid_shift,
-    cluster_means,
-    count_moved,
-    fit_lloyd,
-)
+from kentro.operators.averaging import cached_coordinates
+from kentro.operators.lloyd import centroid_shift, cluster_means, count_moved, fit_lloyd
 from kentro.sources.scratch import Scratch, materialize, new_path
 
 # Coordinates in one block of points or of centroids.

@@ -1,72 +1,23 @@
-"""Lloyd's iteration: give each point to its nearest centroid, move centroids to their means.
-
-An iteration is one scan of the cached coordinates. Every task reduces its points to one row per
-centroid before the shuffle, so a cluster that holds most of the points costs no more than others.
-"""
+"""Lloyd's iteration: give each point to its nearest centroid, move centroids to their means."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kentro.fit import Cluster, Fit, Step, check_stopping_rule, iterate
-from kentro.frames import cached
-from kentro.functions.geometry import (
-    XY,
-    Axes,
-    Metric,
-    distance,
-    doubles_sql,
-    vector_axes,
-    vector_sql,
-)
-from kentro.functions.memberships import nearest_sums
+from kentro.fit import Fit, Step, check_stopping_rule, iterate
+from kentro.functions.geometry import XY, Axes, distance, vector_axes, vector_sql
 from kentro.functions.moments import mean_vector
-from kentro.functions.search import NearestSearch
 from kentro.model import Model
-from kentro.operators.assign import (
-    MAX_UNROLLED_AXES,
-    UNASSIGNED,
-    assign_nearest,
-    assign_to_each,
-    assign_to_own,
-    is_narrow,
+from kentro.operators.assign import assign_nearest, assign_to_each, assign_to_own
+from kentro.operators.averaging import (
+    average_clusters,
+    average_clusters_by,
+    averaging,
+    cached_coordinates,
 )
-from kentro.operators.blocks import Blocks, cached_blocks
-
-
-class UnusablePointError(ValueError):
-    """A fit or a draw met a point with no finite distance to any centroid."""
-
-    def __init__(self) -> None:
-        super().__init__("some points are null, NaN or too large; filter them with `in_range`")
-
-
-@contextmanager
-def cached_coordinates(
-    points: DataFrame, axes: Axes, *extra: str | None
-) -> Iterator[tuple[DataFrame, Axes]]:
-    """Cache just the coordinates, as doubles, and the `extra` columns that are not None.
-
-    Yields the narrow table and its axes. Nested calls find the cache in place and share it.
-    """
-    kept = [column for column in extra if column]
-    if len(axes) <= MAX_UNROLLED_AXES:
-        own_axes = tuple(f"_axis{i}" for i in range(len(axes)))
-        coordinates = [f"double({axis}) AS {name}" for axis, name in zip(axes, own_axes)]
-    else:
-        own_axes = vector_axes("_vector", len(axes))
-        coordinates = [f"{doubles_sql(axes)} AS _vector"]
-    if tuple(axes) == own_axes:
-        yield points, axes
-    else:
-        with cached(points.selectExpr(*coordinates, *kept)) as narrow:
-            yield narrow, own_axes
 
 
 def cluster_means(assignments: DataFrame, by: str = "cluster_id", axes: Axes = XY) -> DataFrame:
@@ -92,32 +43,6 @@ def count_moved(shifts: DataFrame, tol: float, by: Sequence[str] = ()) -> DataFr
     return counted.withColumn("converged", F.col("n_moved") == 0)
 
 
-def average_clusters(
-    assigned: DataFrame, axes: Axes = XY, weight: str | None = None
-) -> dict[int, Cluster]:
-    """Reduce the output of `assign_nearest` to one `Cluster` per centroid that won a point."""
-    return {i: _cluster(i, *totals) for i, totals in _totals(assigned, [], axes, weight)}
-
-
-@contextmanager
-def averaging(
-    points: DataFrame,
-    start: Model,
-    axes: Axes,
-    weight: str | None = None,
-    metric: Metric = Metric.EUCLIDEAN,
-) -> Iterator[Callable[[Model], dict[int, Cluster]]]:
-    """Cache the points in the form that suits models like `start`, and yield one iteration."""
-    if not start or is_narrow(start, axes):
-        with cached_coordinates(points, axes, weight) as (narrow, axes):
-            yield lambda model: average_clusters(
-                assign_nearest(narrow, model, axes, metric), axes, weight
-            )
-    else:
-        with cached_blocks(points, axes, weight) as blocks:
-            yield partial(_average_blocks, blocks, metric)
-
-
 def lloyd_step(
     points: DataFrame, model: Model, tol: float, axes: Axes = XY, weight: str | None = None
 ) -> Step:
@@ -164,10 +89,7 @@ def fit_many(
     moving = {number: start for number, start in starts.items() if start}
     with cached_coordinates(points, axes, "model_no" if own_points else None) as (narrow, axes):
         while moving:
-            found = defaultdict(dict)
-            assigned = assign(narrow, moving, axes)
-            for number, i, totals in _totals(assigned, ["model_no"], axes, None):
-                found[number][i] = _cluster(i, *totals)
+            found = average_clusters_by(assign(narrow, moving, axes), "model_no", axes)
             for number, clusters in found.items():
                 fits[number] = fits[number].after(Step(moving[number], clusters, tol))
             moving = {
@@ -176,34 +98,3 @@ def fit_many(
                 if not fits[number].converged and fits[number].n_iter != max_iter
             }
     return fits
-
-
-def _totals(assigned: DataFrame, keys: list[str], axes: Axes, weight: str | None) -> list[Row]:
-    """One row per centroid of a model that is already in memory, so the result is bounded."""
-    scale = f"{weight} * " if weight else ""
-    totals = F.expr(
-        f"""struct(
-            count(*) AS n_points,
-            {f"sum({weight})" if weight else "count(*)"} AS weight,
-            sum({scale}distance * distance) AS cost,
-            {vector_sql(f"sum({scale}({axis}))" for axis in axes)} AS sums
-        ) AS totals"""
-    )
-    return sorted(assigned.groupBy(*keys, "cluster_id").agg(totals).collect())
-
-
-def _average_blocks(blocks: Blocks, metric: Metric, model: Model) -> dict[int, Cluster]:
-    search = NearestSearch(model.centers, metric.value)
-    summarize = partial(nearest_sums, search=search, k=len(model))
-    totals = blocks.sum((len(model) + 1, 3 + model.dim), summarize).tolist()
-    return {
-        cluster_id: _cluster(cluster_id, int(n_points), weight, cost, sums)
-        for cluster_id, (n_points, weight, cost, *sums) in zip([*model, UNASSIGNED], totals)
-        if n_points
-    }
-
-
-def _cluster(cluster_id: int, n_points: int, weight: float, cost: float, sums: list) -> Cluster:
-    if cluster_id == UNASSIGNED:
-        raise UnusablePointError
-    return Cluster(tuple(total / weight for total in sums), n_points, weight, cost)

@@ -18,7 +18,7 @@ from kentro.functions.days import utc_day_number
 from kentro.functions.geometry import XY, Axes, distance, vector_axes
 from kentro.functions.moments import mean_sql, mean_vector, variance_sql
 from kentro.model import Model
-from kentro.operators.assign import assign_nearest, assign_two_nearest
+from kentro.operators.assign import assign_nearest, with_runner_up
 from kentro.operators.joins import attach_values
 
 
@@ -80,7 +80,7 @@ def radius_quantiles(
 
 def boundary_points(points: DataFrame, model: Model, ratio: float, axes: Axes = XY) -> DataFrame:
     """Points whose nearest centroid is at least `ratio` times as far as the second nearest."""
-    ranked = assign_two_nearest(points, model, axes)
+    ranked = with_runner_up(assign_nearest(points, model, axes), model, axes)
     return ranked.where(F.col("distance") >= ratio * F.col("second_distance"))
 
 

@@ -11,16 +11,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kentro.frames import local_frame
-from kentro.functions.geometry import XY, Axes, distance
+from kentro.functions.geometry import XY, Axes, distance, squared_distance_sql
 from kentro.functions.moments import mean_vector, moments
 from kentro.functions.search import distances
 from kentro.model import Model, collect_centroids
-from kentro.operators.assign import (
-    assign_nearest,
-    assign_to_each,
-    other_distances_sql,
-    with_distances,
-)
+from kentro.operators.assign import assign_nearest, assign_to_each, with_runner_up
 from kentro.operators.cells import graded_cell
 from kentro.operators.joins import attach_values
 
@@ -83,17 +78,17 @@ def silhouette_squared(points: DataFrame, model: Model, axes: Axes = XY) -> Data
     clusters = assigned.groupBy("cluster_id").agg(*moments(axes)).collect()
     # With the spread as one more coordinate, that sum is a plain squared distance.
     lifted = Model((c.cluster_id, [*c.center, math.sqrt(sum(c.variance))]) for c in clusters)
-    sizes = {cluster.cluster_id: [cluster.n_points] for cluster in clusters}
-    sized = attach_values(assigned, "cluster_id", sizes, ["_size"])
-    undefined = f"_size = 1 OR {len(clusters) < 2} OR greatest(a, b) = 0"
+    point, own = [*axes, "0D"], [f"_own{i}" for i in range(len(axes) + 1)]
+    described = {c.cluster_id: [*lifted[c.cluster_id], c.n_points] for c in clusters}
+    members = attach_values(assigned, "cluster_id", described, [*own, "_size"])
+    undefined = "_size = 1 OR b IS NULL OR greatest(a, b) = 0"
     return (
-        with_distances(sized, lifted, [*axes, "0D"])
-        .selectExpr("*", "int(array_position(cluster_ids, cluster_id)) AS _at")
+        with_runner_up(members, lifted, point)
         .selectExpr(
             "cluster_id",
             "_size",
-            "pow(distances[_at - 1], 2) * _size / greatest(_size - 1, 1) AS a",
-            f"pow(array_min({other_distances_sql('_at')}), 2) AS b",
+            f"{squared_distance_sql(point, own)} * _size / greatest(_size - 1, 1) AS a",
+            "second_distance * second_distance AS b",
         )
         .groupBy("cluster_id")
         .agg(

@@ -11,7 +11,7 @@ from kentro.fit import Cluster, Fit, iterate
 from kentro.functions.geometry import XY, Axes, Metric, vector_sql
 from kentro.model import Center, Model
 from kentro.operators.assign import assign_nearest
-from kentro.operators.lloyd import average_clusters, cached_coordinates
+from kentro.operators.averaging import average_clusters, cached_coordinates
 from kentro.operators.quantiles import UNKNOWN, exact_percentile, histogram, locate
 from kentro.operators.seeding import farthest_points
 

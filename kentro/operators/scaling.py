@@ -14,7 +14,7 @@ from kentro.functions.geometry import Axes, Metric, double_sql, doubles_sql, vec
 from kentro.functions.moments import mean_sql, variance_sql
 from kentro.model import Center, Model
 from kentro.operators.assign import assign_nearest
-from kentro.operators.lloyd import averaging
+from kentro.operators.averaging import averaging
 
 
 @dataclass(frozen=True)

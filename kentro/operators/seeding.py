@@ -22,7 +22,7 @@ from kentro.operators.assign import (
     assign_to_own,
     nearest_distance,
 )
-from kentro.operators.lloyd import UnusablePointError, cached_coordinates
+from kentro.operators.averaging import UnusablePointError, cached_coordinates
 from kentro.operators.sampling import check_k, random_partition, sample_per_group
 
 logger = logging.getLogger(__name__)

@@ -16,8 +16,9 @@ from kentro.functions.draws import DEFAULT_SEED, salt, uniform
 from kentro.functions.geometry import XY, Axes
 from kentro.model import Model
 from kentro.operators.assign import assign_to_each, assign_to_own, label_points
+from kentro.operators.averaging import cached_coordinates
 from kentro.operators.joins import attach_values
-from kentro.operators.lloyd import cached_coordinates, fit_many, lloyd_step
+from kentro.operators.lloyd import fit_many, lloyd_step
 from kentro.operators.seeding import Trial, init_kmeanspp_trials
 
 # Costs this close, relatively, differ only by the order in which they were summed.

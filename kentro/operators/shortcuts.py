@@ -15,8 +15,9 @@ from kentro.functions.geometry import XY, Axes, vector_sql
 from kentro.functions.search import distances
 from kentro.model import Model, collect_centroids
 from kentro.operators.assign import assign_nearest
+from kentro.operators.averaging import cached_coordinates
 from kentro.operators.joins import attach_values
-from kentro.operators.lloyd import cached_coordinates, lloyd_step
+from kentro.operators.lloyd import lloyd_step
 from kentro.operators.sampling import check_k, random_partition
 from kentro.operators.seeding import Seed, Seeds, best_location_sql
 

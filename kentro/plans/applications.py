@@ -24,7 +24,7 @@ from kentro.operators.scaling import (
     with_direction,
 )
 from kentro.plans import TOL
-from kentro.sources.scratch import materialize, new_path
+from kentro.sources.scratch import Scratch, materialize, new_path
 from kentro.sources.tables import (
     FEATURES,
     read_table,
@@ -114,6 +114,8 @@ def novelty_scoring(
     """Learn clusters and their normal radii from early readings; flag later ones outside them."""
     readings, start = usable_readings(spark, data_dir), stored_start(spark, data_dir)
     is_early = F.col("received_at") < training_end
-    detector = classify.NoveltyDetector.fit(readings.where(is_early), start, percent=99, tol=TOL)
+    with Scratch(spark) as scratch:
+        training = scratch.materialize(readings.where(is_early).select("x", "y"))
+        detector = classify.NoveltyDetector.fit(training, start, percent=99, tol=TOL)
     scored = detector.score(readings.where(~is_early))
     return scored.select("reading_id", "cluster_id", "distance", "radius", "is_novel")

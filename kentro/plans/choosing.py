@@ -10,7 +10,7 @@ from kentro.functions.geometry import XY, unpack_center
 from kentro.model import models_by_name
 from kentro.operators import selection
 from kentro.operators.auto_k import fit_auto_k
-from kentro.operators.lloyd import cached_coordinates
+from kentro.operators.averaging import cached_coordinates
 from kentro.operators.seeding import Trial, init_kmeanspp_trials, init_random
 from kentro.operators.shortcuts import init_few_passes
 from kentro.plans import TOL

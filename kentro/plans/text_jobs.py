@@ -21,7 +21,8 @@ from kentro.functions.draws import DEFAULT_SEED
 from kentro.functions.geometry import Axes, vector_axes
 from kentro.model import Model, collect_centroids
 from kentro.operators.assign import label_points
-from kentro.operators.lloyd import cached_coordinates, fit_lloyd, lloyd_step
+from kentro.operators.averaging import cached_coordinates
+from kentro.operators.lloyd import fit_lloyd, lloyd_step
 from kentro.operators.sampling import (
     check_k,
     count_copies,

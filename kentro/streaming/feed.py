@@ -8,14 +8,15 @@ and stamps every write with the batch id so that a batch replayed after a stop c
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kentro.frames import cached
+from kentro.frames import local_frame
 from kentro.functions.days import utc_day_number
 from kentro.functions.geometry import in_range
 from kentro.model import Model
@@ -78,41 +79,47 @@ class ExactlyOnceJob(FeedJob):
     """A feed job that sees every reading once, by logging the `logged` columns of all it has seen.
 
     The log is partitioned by the UTC day of `clock`. Copies of a reading fall on the same day, so
-    a batch is checked against just the days it touches and not against the whole history.
+    a batch is checked against just the days it touches and not against the whole history. Only
+    the list of those days, which the calendar bounds, is ever collected.
     """
 
     clock = "received_at"
-    logged: tuple[str, ...] = ("reading_id",)
+    logged: tuple[str, ...]
 
     @abstractmethod
     def _apply_new(self, fresh: DataFrame, days: list[str], batch_id: int) -> None:
-        """Update the stored tables with first-time readings, whose `day` is among `days`."""
+        """Update the stored tables with first-time readings; `days` lists their `day`s in order."""
 
     def _apply(self, readings: DataFrame, batch_id: int) -> None:
         day = F.date_from_unix_date(utc_day_number(self.clock)).cast("string")
-        distinct = readings.dropDuplicates(["reading_id"]).withColumn("day", day)
-        with cached(distinct.sortWithinPartitions("day")) as arrived:
-            days = sorted(row.day for row in arrived.select("day").distinct().collect())
-            if not days:
-                return
-            unseen = arrived
-            if (earlier := self._earlier(arrived, days, batch_id)) is not None:
-                repeats = earlier.select("reading_id").join(arrived, "reading_id", "left_semi")
-                unseen = arrived.join(repeats, "reading_id", "left_anti")
-            with cached(unseen) as fresh:
-                self._apply_new(fresh, days, batch_id)
-                entries = fresh.selectExpr(*self.logged, "day", f"{batch_id}L AS batch")
-                writer = entries.hint("rebalance", "day").write.partitionBy("day")
-                writer.mode("append").parquet(self._log.path)
-
-    def _earlier(self, like: DataFrame, days: Iterable[str], batch_id: int) -> DataFrame | None:
-        """What earlier batches logged on `days`, if anything; replayed ones may be there twice."""
-        paths = [(self._log / f"day={day}").path for day in set(days) & set(self._logged_days())]
-        if not paths:
-            return None
-        schema = like.select(*self.logged, "day", F.lit(0).cast("long").alias("batch")).schema
-        log = self.spark.read.schema(schema).option("basePath", self._log.path).parquet(*paths)
-        return log.where(F.col("batch") < batch_id).drop("batch")
+        unseen = readings.select(*self.logged, day.alias("day")).distinct()
+        if self._log.exists():
+            touched = [row[0] for row in readings.select(day).distinct().collect()]
+            earlier = self._earlier(unseen, touched, batch_id)
+            repeats = earlier.join(unseen, "reading_id", "left_semi")
+            unseen = unseen.join(repeats, "reading_id", "left_anti")
+        attempt, written = uuid.uuid4().hex, Observation()
+        stamps = (f"{batch_id}L AS batch", f"'{attempt}' AS attempt")
+        entries = unseen.hint("rebalance", "day").selectExpr("*", *stamps)
+        entries = entries.observe(written, F.collect_set("day").alias("days"))
+        entries.write.partitionBy("day", "attempt").mode("append").parquet(self._log.path)
+        if days := sorted(written.get["days"]):
+            fresh = self._read_log(unseen, [f"day={day}/attempt={attempt}" for day in days])
+            self._apply_new(fresh.drop("batch"), days, batch_id)
+
+    def _earlier(self, like: DataFrame, days: Iterable[str], batch_id: int) -> DataFrame:
+        """What earlier batches logged on `days`; a replayed one is there once per attempt."""
+        folders = [f"day={day}" for day in set(days) & set(self._logged_days())]
+        return self._read_log(like, folders).where(F.col("batch") < batch_id).drop("batch")
+
+    def _read_log(self, like: DataFrame, folders: list[str]) -> DataFrame:
+        fields = like.select(*self.logged, "day").dtypes + [("batch", "bigint")]
+        schema = ", ".join(f"{name} {kind}" for name, kind in fields)
+        if not folders:
+            return local_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(f"{schema}, attempt string")
+        paths = [(self._log / folder).path for folder in folders]
+        return reader.option("basePath", self._log.path).parquet(*paths).drop("attempt")
 
     def _logged_days(self) -> list[str]:
         names = self._log.children()

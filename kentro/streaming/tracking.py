@@ -68,10 +68,11 @@ class ClusterTransitions(ExactlyOnceJob):
     def _apply_new(self, fresh: DataFrame, days: list[str], batch_id: int) -> None:
         source_day = self.day_ends.keys
         touched = fresh.select(*source_day).distinct()
-        visits = fresh.selectExpr(*self.logged, "day", "true AS is_new")
-        if (earlier := self._earlier(visits, days, batch_id)) is not None:
-            same_day = join_skewed(earlier, touched, source_day, "left_semi").distinct()
-            visits = visits.unionByName(same_day.withColumn("is_new", F.lit(False)))
+        earlier = self._earlier(fresh, days, batch_id)
+        same_day = join_skewed(earlier, touched, source_day, "left_semi")
+        visits = fresh.withColumn("is_new", F.lit(True)).unionByName(
+            same_day.distinct().withColumn("is_new", F.lit(False))
+        )
         other_days = (
             self.day_ends.read()
             .join(touched.select("source_id"), "source_id", "left_semi")

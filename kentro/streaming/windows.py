@@ -18,6 +18,7 @@ class ClusterWindows(ExactlyOnceJob):
     """Each cluster's readings and mean per window, and how many came over `late_after` late."""
 
     required = ("event_time",)
+    logged = ("reading_id", "event_time", "received_at", "x", "y")
 
     def __init__(
         self, spark: SparkSession, path: str, model: Model, length: timedelta, late_after: timedelta
@@ -60,6 +61,7 @@ class DriftAlerts(ExactlyOnceJob):
     """
 
     required = ("event_time",)
+    logged = ("reading_id", "event_time", "received_at", "x", "y")
 
     def __init__(
         self,

@@ -37,7 +37,7 @@ _TAGS = [None, "", "  ", " Ash ", "ASH", "ash", "ÖL", "öl", "\tash", "点", "\
 
 _LINES = [
     *["1 2", "1 2", "1 2 ", "1 2 tag\twith tab", "9 1  two spaces", "4 0", "7. .5", "+1e1 -2.5E-1"],
-    *["1.5d 0x1.8p3", "0X.8P+1f 3F", "\t3 4\x01", "-20 -21 \u2028 after a separator", "0 30", "1 31"],
+    *["1.5d 0x1.8p3", "0X.8P+1f 3F", "\t3 4\x01", "-20 -21 \u2028 separator", "0 30", "1 31"],
     *["NaN 1", "1 -Infinity", "1e999 0", "1e150 0", "1e200 0", "1e100 0"],
     *["", " ", "1", "x y", "1,2", "1\t2", " 1 2", "1  2", "nan 1", "inf 1", "0x1A 1", "1_000 2"],
     *["１ 2", "−1 2", "1 2\u2028", "1 2\x85", "\ufeff1 2", "NaNd 1", "1e 2", ". 2"],

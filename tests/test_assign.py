@@ -13,7 +13,7 @@ from kentro import (
     total_distance,
     vector_axes,
 )
-from kentro.operators.assign import assign_to_each, assign_to_own, assign_two_nearest
+from kentro.operators.assign import assign_to_each, assign_to_own, with_runner_up
 from tests.helpers import brute_nearest, column, plane, vectors
 
 MODEL = Model({2: (0, 0), 17: (2, 0), 18: (2, 0)})
@@ -93,9 +93,10 @@ def test_total_distance(spark):
 
 def test_runner_up(spark):
     points = plane(spark, [(1, 0), (3, 0)])
-    found = [row[3:] for row in sorted(assign_two_nearest(points, MODEL).collect())]
+    assigned = assign_nearest(points, MODEL)
+    found = [row[3:] for row in sorted(with_runner_up(assigned, MODEL).collect())]
     assert found == [(2, 1, 17, 1), (17, 1, 18, 1)]
-    assert column(assign_two_nearest(points, MODEL.first(1)), "second_id") == [None, None]
+    assert {row[5:] for row in with_runner_up(assigned, MODEL.first(1)).collect()} == {(-1, None)}
 
 
 def test_several_models_at_once(spark):
