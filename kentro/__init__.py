@@ -4,6 +4,10 @@ The core operators are exported here. Variants and reports are in `kentro.operat
 arriving points in `kentro.streaming`, and complete jobs in `kentro.plans`.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from kentro.fit import Fit, Step, centroid_history
 from kentro.functions.geometry import XY, Metric, in_range, vector_axes, vector_in_range
 from kentro.model import Model, ModelTooLargeError
@@ -37,6 +41,9 @@ from kentro.sources.text import (
     write_centroids,
 )
 
+# The few functions that run inside tasks travel with the plan, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "UNASSIGNED",
     "XY",

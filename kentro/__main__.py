@@ -36,7 +36,9 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--max-iter", type=integer, help="stop after this many iterations")
     parser.add_argument("--dim", type=integer, default=2, help="coordinates per line")
     parser.add_argument("--strict", action="store_true", help="fail if any line is bad")
-    parser.add_argument("--resume", action="store_true", help="finish the stopped run in OUTPUT")
+    origin = parser.add_mutually_exclusive_group()
+    origin.add_argument("--start", help="model folder to begin with instead of drawing")
+    origin.add_argument("--resume", action="store_true", help="finish the stopped run in OUTPUT")
     options = parser.parse_args(arguments)
     try:
         check_k(options.k)
@@ -62,7 +64,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(options: argparse.Namespace) -> str:
     job = (options.input, options.output, options.k, options.tol, options.algo, options.seed)
-    report = run(get_session(), *job, **_shared(options))
+    report = run(get_session(), *job, start=options.start, **_shared(options))
     ending = "converged" if report.fit.converged else "not converged"
     return (
         f"{report.n_lines} lines in {len(report.fit.model)} clusters after "

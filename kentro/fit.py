@@ -74,6 +74,12 @@ class Step:
         """The cost of the model that this iteration began with."""
         return math.fsum(found.cost for found in self.clusters.values())
 
+    @property
+    def gain(self) -> float:
+        """The share of that cost which is saved by moving the centroids to their means."""
+        saved = sum(found.weight * self.shift(i) ** 2 for i, found in self.clusters.items())
+        return saved / self.cost if self.cost else 0.0
+
     def rows(self) -> list[tuple]:
         """One `STEP_SCHEMA` row per surviving centroid."""
         rows = []

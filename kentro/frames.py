@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_LEAST_BYTES_PER_CORE = 256 * 2**10
+_AMPLE_BYTES_PER_CORE = 8 * 2**20
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Build a DataFrame from in-memory rows. Going through Arrow gives Spark its exact size."""
@@ -32,6 +35,17 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Share a small input among all cores; a large one is left as its files split it.
+
+    A few files, each a single Parquet row group, would keep most cores idle in every iteration.
+    """
+    size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    parts = min(cores, size // _LEAST_BYTES_PER_CORE)
+    return frame.repartition(parts) if parts > 1 and size < cores * _AMPLE_BYTES_PER_CORE else frame
+
+
 def once(value: Column) -> Column:
     """Select a costly `value` so that it is computed once per row.
 
@@ -51,6 +65,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def field_sql(frame: DataFrame, name: str) -> str:
+    """A column's name and type, for use in a schema."""
+    return f"{quoted(name)} {frame.schema[name].dataType.simpleString()}"
+
+
 def columns_except(frame: DataFrame, *names: str) -> list[str]:
     """The quoted names of the frame's other columns."""
     return [quoted(column) for column in frame.columns if column not in names]

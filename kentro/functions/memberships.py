@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark import cloudpickle
 
 from kentro.functions.search import NearestSearch
 
@@ -88,7 +86,3 @@ def _moments(offsets: np.ndarray, shares: np.ndarray, log_density: np.ndarray) -
     weighted = offsets * shares[:, None, :]
     second = (weighted @ offsets.transpose(0, 2, 1)).reshape(len(shares), -1)
     return np.column_stack([shares @ log_density, shares.sum(axis=1), weighted.sum(axis=2), second])
-
-
-# Tasks receive this module's code with the plan, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

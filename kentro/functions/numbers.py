@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import re
-import sys
 from decimal import Decimal
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,7 +58,3 @@ def number_text(value: Column) -> Column:
         return pa.array(map(format_number, values.to_pylist()), pa.string())
 
     return shortest_digits(value)
-
-
-# Tasks receive this module's code with the plan, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,7 +10,6 @@ import sys
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 
 # Distances held at once: few enough to stay in the processor's cache.
 _BLOCK_VALUES = 1 << 16
@@ -136,7 +135,3 @@ class _Grid:
             slot += 1
             rows = rows[self.counts[cell[rows]] > slot]
         return nearest
-
-
-# Tasks receive this module's code with the plan, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

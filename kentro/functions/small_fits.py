@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
-from pyspark import cloudpickle
 
 from kentro.functions.search import distances
 
@@ -54,7 +51,3 @@ def fit_small_groups(
         staying = active[point_group]
         points, point_group = points[staying], point_group[staying]
     return centers, n_points, n_iter[center_group]
-
-
-# Tasks receive this module's code with the plan, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

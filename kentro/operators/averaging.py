@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kentro.fit import Cluster
-from kentro.frames import cached
+from kentro.frames import cached, spread
 from kentro.functions.geometry import XY, Axes, Metric, doubles_sql, vector_axes, vector_sql
 from kentro.functions.memberships import nearest_sums
 from kentro.functions.search import NearestSearch
@@ -51,7 +51,7 @@ def cached_coordinates(
     if tuple(axes) == own_axes:
         yield points, axes
     else:
-        with cached(points.selectExpr(*coordinates, *kept)) as narrow:
+        with cached(spread(points.selectExpr(*coordinates, *kept))) as narrow:
             yield narrow, own_axes
 
 

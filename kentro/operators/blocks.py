@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kentro.frames import cached
+from kentro.frames import cached, spread
 from kentro.functions.geometry import Axes, doubles_sql
 from kentro.functions.search import to_matrix
 
@@ -60,5 +60,6 @@ def cached_blocks(points: DataFrame, axes: Axes, weight: str | None = None) -> I
         for batch in batches:
             yield pa.record_batch({"block": [to_matrix(batch.column(0), width).tobytes(order="F")]})
 
-    with cached(points.selectExpr(f"{vector} AS vector").mapInArrow(pack, "block binary")) as frame:
+    vectors = spread(points.selectExpr(f"{vector} AS vector"))
+    with cached(vectors.mapInArrow(pack, "block binary")) as frame:
         yield Blocks(frame, width)

@@ -1,13 +1,15 @@
 """One model per group of points, where the models together are a large table.
 
-`centroids` has the column `group`, `cluster_id` and coordinates. Nothing is collected, and no
-bound is assumed on the number of groups or on the points and centroids of one group.
+`centroids` has the column `group`, `cluster_id` and coordinates. No bound is assumed on the number
+of groups, or on the points and centroids of one group.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections import defaultdict
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kentro.fit import SUMMATION_NOISE, check_stopping_rule
-from kentro.frames import cached, columns_except, once_sql
+from kentro.frames import cached, columns_except, field_sql, local_frame, once_sql
 from kentro.functions.geometry import (
     XY,
     Axes,
@@ -27,8 +29,10 @@ from kentro.functions.geometry import (
 )
 from kentro.functions.search import to_matrix
 from kentro.functions.small_fits import fit_small_groups
+from kentro.model import Model, ModelTooLargeError, collect_centroids
 from kentro.operators.assign import MAX_UNROLLED_TERMS, UNASSIGNED
 from kentro.operators.joins import join_skewed
+from kentro.operators.lloyd import fit_many
 from kentro.sources.scratch import Scratch, materialize, new_path
 
 # A group is fitted inside one task only if its points times centroids times axes stay below this.
@@ -37,6 +41,16 @@ MAX_TASK_TERMS = 2_000_000
 _BUNDLE_TERMS = 500_000
 # The most centroids that are ever gathered into one row.
 MAX_CENTROIDS_PER_ROW = 256
+# The most large groups whose models are sent to every task; any more are joined to their points.
+MAX_GROUPS_IN_MEMORY = 256
+
+_FITTED = "cluster_id int, center array<double>, n_points bigint, n_iter int"
+
+
+class _StoppingRule(NamedTuple):
+    tol: float
+    max_iter: int | None
+    min_gain: float
 
 
 def assign_per_group(
@@ -95,7 +109,7 @@ def fit_per_group(
     small_terms, widest = sizes.agg(
         F.sum(F.when(~is_large, terms)), F.max(F.when(is_large, F.col("k")))
     ).first()
-    rule = (tol, max_iter, min_gain)
+    rule = _StoppingRule(tol, max_iter, min_gain)
     n_bundles = max(1, math.ceil((small_terms or 0) / _BUNDLE_TERMS))
     if widest is None:
         return _fit_in_tasks(points, centroids, group, dim, n_bundles, rule)
@@ -104,9 +118,11 @@ def fit_per_group(
     large = materialize(sizes.where(is_large).select(group), path)
     small_sides = [join_skewed(side, large, group, "left_anti") for side in (points, centroids)]
     large_sides = [join_skewed(side, large, group, "left_semi") for side in (points, centroids)]
-    return _fit_in_tasks(*small_sides, group, dim, n_bundles, rule).unionByName(
-        _fit_across_tasks(*large_sides, group, dim, key, max(widest, 1), rule)
-    )
+    try:
+        fitted = _fit_few(*large_sides, group, dim, rule)
+    except ModelTooLargeError:
+        fitted = _fit_by_joins(*large_sides, group, dim, key, widest, rule)
+    return _fit_in_tasks(*small_sides, group, dim, n_bundles, rule).unionByName(fitted)
 
 
 def _assign(
@@ -156,8 +172,15 @@ def _assign(
 
 
 def _fit_in_tasks(
-    points: DataFrame, centroids: DataFrame, group: str, dim: int, n_bundles: int, rule: tuple
+    points: DataFrame,
+    centroids: DataFrame,
+    group: str,
+    dim: int,
+    n_bundles: int,
+    rule: _StoppingRule,
 ) -> DataFrame:
+    """Hash small groups into bundles, and fit each bundle in one call."""
+
     def fit_bundle(members: pa.Table, starts: pa.Table) -> pa.Table:
         starts = starts.sort_by([(group, "ascending"), ("cluster_id", "ascending")])
         groups = pc.unique(starts[group])
@@ -177,21 +200,40 @@ def _fit_in_tasks(
     bundle = F.pmod(F.xxhash64(group), n_bundles)
     members = points.select(group, "vector", bundle.alias("bundle")).groupBy("bundle")
     starts = centroids.withColumn("bundle", bundle).groupBy("bundle")
-    schema = (
-        f"{group} {dict(centroids.dtypes)[group]}, cluster_id int, center array<double>, "
-        "n_points bigint, n_iter int"
-    )
+    schema = f"{field_sql(centroids, group)}, {_FITTED}"
     return members.cogroup(starts).applyInArrow(fit_bundle, schema)
 
 
-def _fit_across_tasks(
+def _fit_few(
+    points: DataFrame, centroids: DataFrame, group: str, dim: int, rule: _StoppingRule
+) -> DataFrame:
+    """Iterate with the models in memory, which shuffles no points, if there are few enough."""
+    spark, starts = points.sparkSession, defaultdict(list)
+    for name, cluster_id, center in collect_centroids(centroids, dim):
+        starts[name].append((cluster_id, center))
+    if len(starts) > MAX_GROUPS_IN_MEMORY:
+        raise ModelTooLargeError(f"more than {MAX_GROUPS_IN_MEMORY} models")
+    names, models = list(starts), dict(enumerate(map(Model, starts.values())))
+    numbers = local_frame(spark, enumerate(names), f"model_no int, {field_sql(centroids, group)}")
+    members = points.join(F.broadcast(numbers), group)
+    axes = vector_axes("vector", dim)
+    rows = [
+        (names[number], cluster_id, found.center, found.n_points, fit.n_iter)
+        for number, fit in fit_many(members, models, *rule, axes=axes, own_points=True).items()
+        for last in fit.steps[-1:]
+        for cluster_id, found in last.clusters.items()
+    ]
+    return local_frame(spark, rows, f"{field_sql(centroids, group)}, {_FITTED}")
+
+
+def _fit_by_joins(
     points: DataFrame,
     centroids: DataFrame,
     group: str,
     dim: int,
     key: str,
     widest: int,
-    rule: tuple,
+    rule: _StoppingRule,
 ) -> DataFrame:
     """Iterate with the models in a written table; groups leave it as they stop."""
     spark, (tol, max_iter, min_gain) = points.sparkSession, rule

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kentro.fit import SUMMATION_NOISE, check_stopping_rule
-from kentro.frames import columns_except, local_frame
+from kentro.frames import columns_except, field_sql, local_frame
 from kentro.functions.geometry import XY, Axes, distance, doubles_sql, vector_axes, vector_sql
 from kentro.functions.search import NearestSearch, to_matrix
 from kentro.model import Model, ModelTooLargeError, collect_centroids
@@ -102,12 +102,12 @@ def assign_by_blocks(
         columns = [some_points[key].take(rows), ordered[label].take(nearest[rows]), found[rows]]
         return pa.table(columns, [key, label, "distance"])
 
-    types = {key: dict(points.dtypes)[key], label: dict(centroids.dtypes)[label]}
+    schema = f"{field_sql(points, key)}, {field_sql(centroids, label)}, distance double"
     blocks = ("point_block", "centroid_block")
     winners = (
         point_blocks.groupBy(*blocks)
         .cogroup(centroid_blocks.groupBy(*blocks))
-        .applyInArrow(search, f"{key} {types[key]}, {label} {types[label]}, distance double")
+        .applyInArrow(search, schema)
         .groupBy(key)
         .agg(F.min(F.struct("distance", label)).alias("best"))
         .select(key, "best.*")

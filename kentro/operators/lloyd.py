@@ -75,6 +75,7 @@ def fit_many(
     starts: Mapping[int, Model],
     tol: float,
     max_iter: int | None = None,
+    min_gain: float = 0.0,
     *,
     axes: Axes = XY,
     own_points: bool = False,
@@ -82,6 +83,7 @@ def fit_many(
     """Fit numbered starts side by side, sharing one scan per iteration; each stops on its own.
 
     Every fit sees all points, or with `own_points` only those whose `model_no` is its number.
+    A fit also stops once an iteration lowers its cost by less than the share `min_gain`.
     """
     check_stopping_rule(tol, max_iter)
     assign = assign_to_own if own_points else assign_to_each
@@ -90,11 +92,11 @@ def fit_many(
     with cached_coordinates(points, axes, "model_no" if own_points else None) as (narrow, axes):
         while moving:
             found = average_clusters_by(assign(narrow, moving, axes), "model_no", axes)
-            for number, clusters in found.items():
-                fits[number] = fits[number].after(Step(moving[number], clusters, tol))
+            steps = {no: Step(moving[no], clusters, tol) for no, clusters in found.items()}
+            fits |= {no: fits[no].after(step) for no, step in steps.items()}
             moving = {
-                number: fits[number].model
-                for number in sorted(found)
-                if not fits[number].converged and fits[number].n_iter != max_iter
+                no: step.model
+                for no, step in steps.items()
+                if step.n_moved and fits[no].n_iter != max_iter and step.gain >= min_gain
             }
     return fits

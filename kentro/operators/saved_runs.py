@@ -1,14 +1,18 @@
 """Auditing the model folders of very many runs at once.
 
 `lines` has one row per line of their files: `line_id`, the folder's `output_path`, `phase` and
-`step`, `file_name`, and `line`, which is null for an empty file.
+`step`, `file_name`, and `line`, which is null for an empty file. `read_run_lines` makes such a
+table from run folders.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kentro.functions.geometry import XY
 from kentro.operators.joins import join_skewed
 from kentro.operators.lloyd import centroid_shift, count_moved
 from kentro.sources.folders import SUCCESS_MARKER
@@ -30,10 +34,10 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != GOOD).drop("center", "cluster_id")
 
 
-def saved_models(lines: DataFrame) -> DataFrame:
+def saved_models(lines: DataFrame, columns: Sequence[str] = XY) -> DataFrame:
     """The centroids of all finished folders. Of an id's `n_lines` good lines, the last one wins."""
     markers = lines.where(F.col("file_name") == SUCCESS_MARKER).select(*FOLDER).distinct()
-    return join_skewed(_centroids(lines), markers, FOLDER, "left_semi")
+    return join_skewed(_centroids(lines, columns), markers, FOLDER, "left_semi")
 
 
 def step_shifts(lines: DataFrame) -> DataFrame:
@@ -53,7 +57,7 @@ def run_status(lines: DataFrame, tol: float) -> DataFrame:
     recent = join_skewed(lines.where(F.col("phase") == LLOYD), runs, "output_path").where(
         "last_step - bigint(step) IN (0, 1)"
     )
-    models = _centroids(recent, "last_step")
+    models = _centroids(recent, XY, "last_step")
     sizes = models.where("step = last_step").groupBy("output_path").count()
     moves = count_moved(_shifts(models), tol, ["output_path"]).drop("converged")
     comparable = (
@@ -74,16 +78,13 @@ def run_status(lines: DataFrame, tol: float) -> DataFrame:
     )
 
 
-def _centroids(lines: DataFrame, *carried: str) -> DataFrame:
+def _centroids(lines: DataFrame, columns: Sequence[str], *carried: str) -> DataFrame:
+    last = [F.max_by(F.col("center")[i], "line_id").alias(name) for i, name in enumerate(columns)]
     return (
-        parse_centroids(lines)
+        parse_centroids(lines, len(columns))
         .where(F.col("status") == GOOD)
         .groupBy(*FOLDER, *carried, "cluster_id")
-        .agg(
-            F.expr("max_by(center[0], line_id) AS x"),
-            F.expr("max_by(center[1], line_id) AS y"),
-            F.count("*").alias("n_lines"),
-        )
+        .agg(*last, F.count("*").alias("n_lines"))
     )
 
 

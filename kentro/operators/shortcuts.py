@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kentro.frames import local_frame
+from kentro.frames import field_sql, local_frame
 from kentro.functions.draws import DEFAULT_SEED, race_score, random_bits, salt, uniform
 from kentro.functions.geometry import XY, Axes, vector_sql
 from kentro.functions.search import distances
@@ -101,7 +101,7 @@ def coreset(
     could matter most to a cost, in small strata or far from any rough centroid, are the likeliest
     to be kept by priority sampling (Duffield et al., 2007). Each stratum's weights sum to its size.
     """
-    schema = f"{key} {dict(points.dtypes)[key]}, center array<double>, sample_weight double"
+    schema = f"{field_sql(points, key)}, center array<double>, sample_weight double"
     with cached_coordinates(points, axes, key) as (narrow, axes):
         rough = oversample(narrow, 2 * k, 2 * k, seed, axes, key).model
         step = lloyd_step(narrow, rough, 0.0, axes)
@@ -169,8 +169,7 @@ def fit_minibatch(
                 masses[i] = _BATCH_MEMORY * masses[i] + found.weight
                 pull = found.weight / masses[i]
                 centers[i] = [c + pull * (mean - c) for c, mean in zip(centers[i], found.center)]
-            gain = sum(found.weight * step.shift(i) ** 2 for i, found in step.clusters.items())
-            n_quiet = n_quiet + 1 if gain <= 3 * len(centers) / batch_size * step.cost else 0
+            n_quiet = n_quiet + 1 if step.gain <= 3 * len(centers) / batch_size else 0
             if n_quiet == 2:
                 break
     return Model({**start, **centers})

@@ -96,32 +96,27 @@ def run(
     max_iter: int | None = None,
     dim: int = 2,
     strict: bool = False,
+    start: str | None = None,
 ) -> RunReport:
     """Draw `k` starting centroids, iterate until none moves more than `tol`, and label every line.
 
     `algo`, in any letter case, is `kmeans` for a uniformly random start or `kmeans++` for one
-    weighted by distance. With `strict`, a bad line fails the run before anything is fitted.
+    weighted by distance; `start` names a model folder to begin with instead of drawing. With
+    `strict`, a bad line fails the run before anything is fitted.
     """
     check_k(k)
     check_stopping_rule(tol, max_iter)
     if algo.lower() not in ALGORITHMS:
         raise ValueError(f"algo must be one of {', '.join(ALGORITHMS)}, got {algo!r}")
     lines = read_lines(spark, input_path)
+    model = None if start is None else load_model(spark, start, dim)
     folder = RunFolder.create(spark, output)
-
-    def save_draw(seeds: Seeds) -> None:
-        folder.save_model(INIT, len(seeds) - 1, seeds.model)
-
     with _screened(lines, folder, dim, strict) as text:
         with _locations(text) as (points, axes):
-            if algo.lower() == RANDOM_START:
-                seeds = init_random(expand_copies(points), k, seed, axes=axes)
-            else:
-                seeds = init_kmeanspp(
-                    points, k, seed, axes=axes, weight="copies", on_draw=save_draw
-                )
-            folder.save_model(LLOYD, 0, seeds.model)
-            fit = _fit_saving(points, axes, folder, 0, seeds.model, tol, max_iter)
+            if model is None:
+                model = _draw_saving(points, axes, folder, k, algo.lower(), seed)
+            folder.save_model(LLOYD, 0, model)
+            fit = _fit_saving(points, axes, folder, 0, model, tol, max_iter)
             final = lloyd_step(points, fit.model, tol, axes, "copies").clusters
         _write_labels(text, fit.model, folder)
     return RunReport(fit, {i: int(found.weight) for i, found in final.items()}, text.n_rejected)
@@ -268,6 +263,17 @@ def _locations(text: _Input) -> Iterator[tuple[DataFrame, Axes]]:
             yield narrow
 
 
+def _draw_saving(
+    points: DataFrame, axes: Axes, folder: RunFolder, k: int, algo: str, seed: int
+) -> Model:
+    def save(seeds: Seeds) -> None:
+        folder.save_model(INIT, len(seeds) - 1, seeds.model)
+
+    if algo == RANDOM_START:
+        return init_random(expand_copies(points), k, seed, axes=axes).model
+    return init_kmeanspp(points, k, seed, axes=axes, weight="copies", on_draw=save).model
+
+
 def _fit_saving(
     points: DataFrame,
     axes: Axes,

@@ -45,6 +45,12 @@ class Folder:
         found = file_system.listStatus(path) if file_system.exists(path) else []
         return sorted(status.getPath().getName() for status in found)
 
+    def matches(self) -> list[str]:
+        """The URIs that match this path as a glob pattern."""
+        file_system, path = self._resolve()
+        found = file_system.globStatus(path) or []
+        return [status.getPath().toUri().toString() for status in found]
+
     def write_file(self, name: str, text: str = "") -> None:
         """Create one small file, which must not exist yet."""
         file_system, path = (self / name)._resolve()

@@ -15,13 +15,11 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from kentro.frames import local_frame
 from kentro.model import Model
 from kentro.sources.folders import Folder
-from kentro.sources.text import GOOD, load_model, parse_centroids, read_lines, write_centroids
+from kentro.sources.text import load_model, write_centroids
 
 INIT = "init"
 LLOYD = "lloyd"
@@ -46,7 +44,7 @@ class RunFolder:
         Folder(spark, path).create()
         return cls(spark, path)
 
-    def model_folder(self, phase: str, step: int) -> Folder:
+    def model_folder(self, phase: str, step: int | str) -> Folder:
         return self._phase_folder(phase) / f"step={step}"
 
     def save_model(
@@ -80,27 +78,5 @@ class RunFolder:
             name = folder.path.rsplit("/", 1)[-1].replace("=", "-")
             folder.move_to(self.root / "abandoned" / f"{name}-{uuid.uuid4().hex}")
 
-    def history(self, dim: int = 2) -> DataFrame:
-        """All finished models, as `phase, step, cluster_id, center`."""
-        paths = [
-            self.model_folder(phase, step).path
-            for phase in (INIT, LLOYD)
-            for step in self.finished_steps(phase)
-        ]
-        if not paths:
-            schema = "phase string, step int, cluster_id int, center array<double>"
-            return local_frame(self.spark, [], schema)
-        place = r"/phase=(\w+)/step=(-?\d+)/[^/]*\z"
-        return (
-            parse_centroids(read_lines(self.spark, paths), dim)
-            .where(F.col("status") == GOOD)
-            .groupBy(
-                F.regexp_extract("file_name", place, 1).alias("phase"),
-                F.regexp_extract("file_name", place, 2).cast("int").alias("step"),
-                "cluster_id",
-            )
-            .agg(F.expr("max_by(center, struct(file_name, split_start, line_id)) AS center"))
-        )
-
     def _phase_folder(self, phase: str) -> Folder:
         return self.root / "centroids" / f"phase={phase}"

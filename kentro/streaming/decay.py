@@ -52,8 +52,13 @@ class DecayingModel(ExactlyOnceJob):
     def _apply_new(self, fresh: DataFrame, days: list[str], batch_id: int) -> None:
         if self.models.version >= batch_id:
             return
-        saved_day, state = self._state_on(days[0])
-        replayed = {day for day in self._logged_days() if day > days[0]}
+        saved = self.models.read().withColumn("day", F.col("day").cast("string"))
+        saved_days = {row.day for row in saved.select("day").distinct().collect()}
+        replayed = {day for day in saved_days if day > days[0]}
+        saved_day = max(saved_days - replayed, default=None)
+        state = {i: _Centroid(0, x, y, 0.0, x, y) for i, (x, y) in self.model.items()}
+        for _, cluster_id, *values in saved.where(F.col("day") == saved_day).collect():
+            state[cluster_id] = _Centroid(*values)
         rows = []
         for day in sorted(replayed.union(days)):
             readings = fresh.where(F.col("day") == day).select(*self.logged)
@@ -70,14 +75,6 @@ class DecayingModel(ExactlyOnceJob):
         daily = local_frame(self.spark, rows, self.models.schema)
         self.models.upsert(daily.coalesce(1), version=batch_id)
 
-    def _state_on(self, day: str) -> tuple[str | None, dict[int, _Centroid]]:
-        """The last saved day up to `day` and its centroids, or else the starting model."""
-        saved = self.models.read().where(F.col("day") <= datetime.date.fromisoformat(day))
-        rows = saved.orderBy(F.desc("day")).limit(len(self.model)).collect()
-        if not rows:
-            return None, {i: _Centroid(0, x, y, 0.0, x, y) for i, (x, y) in self.model.items()}
-        return rows[0].day.isoformat(), {row.cluster_id: _Centroid(*row[2:]) for row in rows}
-
 
 def _absorb(state: dict[int, _Centroid], readings: DataFrame) -> dict[int, _Centroid]:
     morning = Model((i, (c.start_x, c.start_y)) for i, c in state.items())

@@ -10,10 +10,12 @@ from tests.awkward_tables import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A time zone far from UTC shows that no result depends on the session's.
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        # As on a cluster, Python workers cannot import the package from the working directory.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

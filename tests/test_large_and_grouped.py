@@ -89,9 +89,20 @@ def test_assigning_within_groups(grouped, monkeypatch, per_row, unrolled):
     assert [row[-2:] for row in found] == expected + [(-1, None)] * 61
 
 
-@pytest.mark.parametrize(("task_terms", "max_iter"), [(1e6, None), (100, None), (0, 2), (1e6, 2)])
-def test_fitting_within_groups(grouped, monkeypatch, task_terms, max_iter):
+@pytest.fixture(params=[(1e6, 0), (100, 9), (0, 0)], ids=["in tasks", "in memory", "by joins"])
+def each_way_of_fitting(request, monkeypatch):
+    task_terms, groups_in_memory = request.param
     monkeypatch.setattr("kentro.operators.grouped.MAX_TASK_TERMS", task_terms)
+    monkeypatch.setattr("kentro.operators.grouped.MAX_GROUPS_IN_MEMORY", groups_in_memory)
+
+
+def test_a_group_stops_when_moving_no_longer_pays(grouped, each_way_of_fitting):
+    fitted = fit_per_group(*grouped, "name", 0.0, min_gain=0.99)
+    assert {row.n_iter for row in fitted.collect()} == {1}
+
+
+@pytest.mark.parametrize("max_iter", [None, 1])
+def test_fitting_within_groups(grouped, each_way_of_fitting, max_iter):
     rows = sorted(fit_per_group(*grouped, "name", 0.3, max_iter).collect())
     assert {row.name for row in rows} == set(GROUPS)
     for name, (points, start) in GROUPS.items():

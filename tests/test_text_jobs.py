@@ -7,8 +7,10 @@ from pyspark.errors import AnalysisException
 from kentro import Model, load_model, resume, run, write_centroids
 from kentro.__main__ import main
 from kentro.frames import local_frame
+from kentro.operators.saved_runs import saved_models
 from kentro.plans.requests import check_requests, run_requests
 from kentro.plans.text_jobs import draw_start, extend_model, label_lines, update_model
+from kentro.sources.line_tables import read_run_lines
 from kentro.sources.run_folder import LLOYD, RunFolder
 from kentro.sources.tables import SCHEMAS
 from tests.helpers import (
@@ -59,8 +61,21 @@ def test_a_run_saves_every_step_and_labels_every_good_line(spark, text_input, ou
     folder = RunFolder(spark, str(output))
     assert folder.finished_steps("init") == ([] if algo == "kmeans" else [0, 1, 2])
     assert folder.finished_steps(LLOYD) == list(range(expected.n_iter + 1))
-    last = folder.history().where(f"phase = 'lloyd' AND step = {expected.n_iter}")
-    assert Model(last.select("cluster_id", "center").collect()) == report.fit.model
+    history = saved_models(read_run_lines(spark, str(output)))
+    last = history.where(f"phase = 'lloyd' AND step = {expected.n_iter}")
+    assert Model.from_frame(last) == report.fit.model
+
+
+def test_a_run_can_start_from_a_saved_model(spark, text_input, saved_model, output):
+    report = run(spark, text_input, str(output), 3, 0, "kmeans", start=saved_model)
+    assert report.fit.start == load_model(spark, saved_model)
+    assert report.sizes == {0: 6, 3: 4}
+
+
+def test_a_run_in_three_dimensions(spark, output, tmp_path):
+    path = write_lines(tmp_path / "in", a=["0 0 0", "0 0 2 note", "0 0 900", "0 0"])
+    report = run(spark, path, str(output), 2, 0, "kmeans++", dim=3)
+    assert (sorted(report.fit.model.values()), report.n_rejected) == ([(0, 0, 1), (0, 0, 900)], 1)
 
 
 def test_a_refused_run_writes_nothing(spark, text_input, output, tmp_path):
