@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _LEAST_BYTES_PER_CORE = 256 * 2**10
-_AMPLE_BYTES_PER_CORE = 8 * 2**20
+_AMPLE_BYTES_PER_CORE = 3 * 2**20
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1 +1,12 @@
-"""Clustering operators: DataFrames and models in, DataFrames and models out."""
+"""Clustering operators: DataFrames and models in, DataFrames and models out.
+
+The core        assign, sampling, seeding, lloyd, kmeans
+Other fits      robust, soft, scaling, hierarchy, cells, shortcuts
+Many models     grouped, large_models, selection, auto_k
+Using a model   profiles, quality, silhouettes, classify, balance, upkeep
+Audits          input_checks, saved_runs
+Shared parts    averaging, blocks, quantiles, joins
+
+Operators collect or broadcast only models, aggregates with a row per centroid, and summaries of a
+fixed size. Whatever could be larger goes through `kentro.model.collect_centroids`, which checks.
+"""

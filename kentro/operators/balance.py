@@ -26,7 +26,7 @@ from kentro.operators.lloyd import cluster_means, lloyd_step
 
 _FIRST_RESOLUTION = 8
 # The points of a divided cell are numbered in lots of about this many, each in one task.
-POINTS_PER_LOT = 500_000
+POINTS_PER_LOT = 100_000
 
 
 def assign_balanced(

@@ -1,4 +1,4 @@
-"""Scores for whole models and their clusters. Coordinates must be in range."""
+"""Scores for whole models. Coordinates must be in range."""
 
 from __future__ import annotations
 
@@ -7,21 +7,17 @@ from collections import defaultdict
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kentro.frames import local_frame
-from kentro.functions.geometry import XY, Axes, distance, squared_distance_sql
-from kentro.functions.moments import mean_vector, moments
+from kentro.functions.geometry import XY, Axes, distance
+from kentro.functions.moments import mean_vector
 from kentro.functions.search import distances
-from kentro.model import Model, collect_centroids
-from kentro.operators.assign import assign_nearest, assign_to_each, with_runner_up
-from kentro.operators.cells import graded_cell
+from kentro.model import Model
+from kentro.operators.assign import assign_to_each
 from kentro.operators.joins import attach_values
 
-# Pairs of summary rows that are compared at once.
-_BLOCK_VALUES = 1 << 16
-
 
 def model_costs(points: DataFrame, models: Mapping[str, Model], axes: Axes = XY) -> DataFrame:
     """For each named model: `k`, `n_points`, and the sums of nearest distances and of squares."""
@@ -56,71 +52,17 @@ def model_quality(points: DataFrame, models: Mapping[str, Model], axes: Axes = X
         .agg(F.count("*"), F.avg("gap"), F.expr("sum(gap * gap)"))
         .collect()
     )
-    clusters = defaultdict(list)
+    names, clusters = list(models), defaultdict(list)
     for slot, *measures in sorted(spreads):
-        clusters[slot >> 32].append((means[slot], *measures))
-    names = list(models)
+        clusters[names[slot >> 32]].append((means[slot], *measures))
     return local_frame(
         points.sparkSession,
-        [(names[no], *_indices(*map(np.array, zip(*rows)))) for no, rows in clusters.items()],
+        [(name, *_indices(*map(np.array, zip(*rows)))) for name, rows in clusters.items()],
         "model_name string, n_clusters int, within_ss double, between_ss double, "
         "calinski_harabasz double, davies_bouldin double",
     )
 
 
-def silhouette_squared(points: DataFrame, model: Model, axes: Axes = XY) -> DataFrame:
-    """Each non-empty cluster's exact mean silhouette under squared distance, in two scans.
-
-    A point's mean squared distance to a cluster is its squared distance to the cluster's mean plus
-    the cluster's variance, so no pairs of points are needed.
-    """
-    assigned = assign_nearest(points, model, axes)
-    clusters = assigned.groupBy("cluster_id").agg(*moments(axes)).collect()
-    # With the spread as one more coordinate, that sum is a plain squared distance.
-    lifted = Model((c.cluster_id, [*c.center, math.sqrt(sum(c.variance))]) for c in clusters)
-    point, own = [*axes, "0D"], [f"_own{i}" for i in range(len(axes) + 1)]
-    described = {c.cluster_id: [*lifted[c.cluster_id], c.n_points] for c in clusters}
-    members = attach_values(assigned, "cluster_id", described, [*own, "_size"])
-    undefined = "_size = 1 OR b IS NULL OR greatest(a, b) = 0"
-    return (
-        with_runner_up(members, lifted, point)
-        .selectExpr(
-            "cluster_id",
-            "_size",
-            f"{squared_distance_sql(point, own)} * _size / greatest(_size - 1, 1) AS a",
-            "second_distance * second_distance AS b",
-        )
-        .groupBy("cluster_id")
-        .agg(
-            F.count("*").alias("n_points"),
-            F.expr(f"avg(if({undefined}, 0, (b - a) / greatest(a, b))) AS silhouette"),
-        )
-    )
-
-
-def silhouette_estimate(
-    points: DataFrame, model: Model, axes: Axes = XY, resolution: int = 4
-) -> DataFrame:
-    """Each non-empty cluster's mean silhouette under plain distance, for points of few dimensions.
-
-    Every point counts and nothing is random. Spark reduces each cluster to graded cells about its
-    mean, and distances between points are taken from the means and variances of their cells.
-    """
-    assigned = assign_nearest(points, model, axes)
-    clusters = assigned.groupBy("cluster_id").agg(*moments(axes)).collect()
-    # Even if one stray makes up the whole variance, members average this far from the mean.
-    scales = {c.cluster_id: [*c.center, math.sqrt(sum(c.variance) / c.n_points)] for c in clusters}
-    mean = [f"_mean{i}" for i in range(len(axes))]
-    cells = (
-        attach_values(assigned, "cluster_id", scales, [*mean, "_scale"])
-        .groupBy("cluster_id", graded_cell(axes, mean, "_scale", resolution))
-        .agg(*moments(axes))
-    )
-    rows = _silhouettes(sorted(collect_centroids(cells, len(axes)))) if clusters else []
-    schema = "cluster_id int, n_points bigint, silhouette double"
-    return local_frame(points.sparkSession, rows, schema)
-
-
 def label_agreement(
     points: DataFrame, models: Mapping[str, Model], label: str, axes: Axes = XY
 ) -> DataFrame:
@@ -133,6 +75,7 @@ def label_agreement(
         .groupBy("model_no", "cluster_id", label)
         .count()
     )
+    # In this order, each level's position is also its grouping id.
     levels = {"joint": ["cluster_id", label], "cluster": ["cluster_id"], "class": [label]}
     margins = counts.groupingSets(
         [["model_no", *columns] for columns in levels.values()], "model_no", "cluster_id", label
@@ -180,6 +123,7 @@ def _model_names(points: DataFrame, models: Mapping[str, Model]) -> DataFrame:
 
 
 def _indices(means: np.ndarray, sizes: np.ndarray, spreads: np.ndarray, costs: np.ndarray) -> tuple:
+    """The columns of `model_quality`, from one entry per cluster."""
     k, n, within = len(means), int(sizes.sum()), math.fsum(costs)
     if k == 1:
         return k, within, 0.0, None, None
@@ -192,26 +136,3 @@ def _indices(means: np.ndarray, sizes: np.ndarray, spreads: np.ndarray, costs: n
             return k, within, between, calinski_harabasz, None
         worst.append((np.delete(spreads + spreads[own], own) / apart).max())
     return k, within, between, calinski_harabasz, math.fsum(worst) / k
-
-
-def _silhouettes(cells: list[Row]) -> list[tuple[int, int, float]]:
-    """Score cells, which are ordered by cluster, and average them by their sizes."""
-    ids, firsts, owner = np.unique([c.cluster_id for c in cells], True, True)
-    counts = np.array([cell.n_points for cell in cells])
-    centers = np.array([cell.center for cell in cells])
-    # Only scatter across the line between two cells lengthens the mean distance between them.
-    scatter = np.array([sum(cell.variance) for cell in cells]) * (1 - 1 / centers.shape[1])
-    sizes = np.add.reduceat(counts, firsts)
-    scores = np.zeros(len(cells))
-    n_blocks = min(len(cells), 1 + len(cells) ** 2 // _BLOCK_VALUES)
-    for block in np.array_split(np.arange(len(cells)), n_blocks) if len(ids) > 1 else []:
-        squared = distances(centers[block, None], centers) ** 2 + scatter[block, None] + scatter
-        totals = np.add.reduceat(np.sqrt(squared) * counts, firsts, axis=1)
-        own = (np.arange(len(block)), owner[block])
-        a = totals[own] / np.maximum(sizes[owner[block]] - 1, 1)
-        totals[own] = np.inf
-        b = (totals / sizes).min(axis=1)
-        defined = (sizes[owner[block]] > 1) & (a + b > 0)
-        scores[block] = np.divide(b - a, np.maximum(a, b), out=np.zeros(len(block)), where=defined)
-    means = np.add.reduceat(scores * counts, firsts) / sizes
-    return list(zip(ids.tolist(), sizes.tolist(), means.tolist()))

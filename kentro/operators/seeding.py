@@ -178,8 +178,8 @@ def farthest_points(
     assigned: DataFrame, count: int, axes: Axes, key: str
 ) -> list[tuple[int, Center, float]]:
     """The key, location and distance of the `count` worst-served points, farthest first."""
-    located = assigned.selectExpr(key, vector_sql(axes), "distance")
-    rows = located.orderBy(F.desc("distance"), key).limit(count).collect()
+    farthest = assigned.orderBy(F.desc("distance"), key).limit(count)
+    rows = farthest.selectExpr(key, vector_sql(axes), "distance").collect()
     return [(point_id, tuple(center), gap) for point_id, center, gap in rows]
 
 

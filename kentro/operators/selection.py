@@ -87,28 +87,28 @@ def cluster_stability(
     Each trial fits a random half of the points from its own distance-weighted start. A cluster's
     score in a trial is its best Jaccard overlap with a refitted cluster, on that half.
     """
-    clusters = lloyd_step(points, model, 0.0, axes).clusters
-    sizes = {cluster_id: [found.n_points] for cluster_id, found in clusters.items()}
-    halves = (
-        label_points(points, model, axes)
-        .withColumnRenamed("cluster_id", "original_id")
-        .selectExpr("*", f"explode(sequence(0, {n_trials - 1})) AS model_no")
-        .where(uniform(salt(seed, "half"), "model_no", key) < 0.5)
-    )
+
+    def halves(rows: DataFrame) -> DataFrame:
+        numbered = rows.selectExpr("*", f"explode(sequence(0, {n_trials - 1})) AS model_no")
+        return numbered.where(uniform(salt(seed, "half"), "model_no", key) < 0.5)
+
     trials = [Trial(salt(seed, "trial", number), power=2) for number in range(n_trials)]
-    with cached_coordinates(halves, axes, key, "model_no") as (narrow, own_axes):
+    with cached_coordinates(points, axes, key) as (narrow, own_axes):
+        clusters = lloyd_step(narrow, model, 0.0, own_axes).clusters
         starts = init_kmeanspp_trials(
-            narrow, max(len(sizes), 1), trials, axes=own_axes, key=key, own_points=True
+            halves(narrow), max(len(clusters), 1), trials, axes=own_axes, key=key, own_points=True
         )
         models = {number: start.model for number, start in enumerate(starts) if start}
-        fits = fit_many(narrow, models, tol, max_iter, axes=own_axes, own_points=True)
+        fits = fit_many(halves(narrow), models, tol, max_iter, axes=own_axes, own_points=True)
+    sizes = {cluster_id: [found.n_points] for cluster_id, found in clusters.items()}
+    labelled = label_points(points, model, axes).withColumnRenamed("cluster_id", "original_id")
     shared = F.col("count")
     in_original, in_refit = (
         F.sum(shared).over(Window.partitionBy("model_no", side))
         for side in ("original_id", "cluster_id")
     )
     scores = (
-        assign_to_own(halves, {number: fit.model for number, fit in fits.items()}, axes)
+        assign_to_own(halves(labelled), {number: fit.model for number, fit in fits.items()}, axes)
         .groupBy("model_no", "original_id", "cluster_id")
         .count()
         .withColumn("overlap", shared / (in_original + in_refit - shared))

@@ -118,8 +118,12 @@ def coreset(
         ranked = rated.selectExpr(
             key, "cluster_id", f"{vector_sql(axes)} AS center", "a + b * pow(distance, 2) AS need"
         ).withColumn("priority", F.col("need") / uniform(salt(seed, "coreset"), key))
-        rows = collect_centroids(ranked.orderBy(F.desc("priority"), key).limit(size + 1), len(axes))
-    threshold = rows.pop().priority if len(rows) > size else 0.0
+        # Needs are at least 1 / n_points and sum to at most 4, so 2 to 8 times `size` points pass
+        # this bar in all. Without it, every task would offer `size` of its own.
+        bar = 1 / (2 * size)
+        contenders = ranked.where(F.col("priority") >= bar).orderBy(F.desc("priority"), key)
+        rows = collect_centroids(contenders.limit(size + 1), len(axes))
+    threshold = rows.pop().priority if len(rows) > size else bar
     weights = [max(1.0, threshold / row.need) for row in rows]
     sampled = Counter()
     for row, weight in zip(rows, weights):

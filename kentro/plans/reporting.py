@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kentro.model import models_by_name
-from kentro.operators import profiles, quality
+from kentro.operators import profiles, quality, silhouettes
 from kentro.sources.tables import (
     FEATURE_CENTER,
     FEATURES,
@@ -68,13 +68,14 @@ def model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silhouette_squared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each cluster's exact silhouette under squared distance."""
-    return quality.silhouette_squared(usable_points(spark, data_dir), stored_model(spark, data_dir))
+    points, model = usable_points(spark, data_dir), stored_model(spark, data_dir)
+    return silhouettes.silhouette_squared(points, model)
 
 
 def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each cluster's silhouette under plain distance."""
     points, model = usable_points(spark, data_dir), stored_model(spark, data_dir)
-    return quality.silhouette_estimate(points, model)
+    return silhouettes.silhouette_estimate(points, model)
 
 
 def cluster_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

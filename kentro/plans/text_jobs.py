@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kentro.fit import Fit, Step, check_stopping_rule
-from kentro.frames import cached, local_frame
+from kentro.frames import local_frame
 from kentro.functions.draws import DEFAULT_SEED
 from kentro.functions.geometry import Axes, vector_axes
 from kentro.model import Model, collect_centroids
@@ -32,7 +32,7 @@ from kentro.operators.sampling import (
 )
 from kentro.operators.seeding import Seeds, init_kmeanspp, init_random, kmeanspp_step
 from kentro.sources.run_folder import INIT, LLOYD, RunFolder
-from kentro.sources.scratch import Scratch
+from kentro.sources.scratch import Scratch, materialize
 from kentro.sources.text import (
     GOOD,
     OUT_OF_RANGE,
@@ -111,14 +111,14 @@ def run(
     lines = read_lines(spark, input_path)
     model = None if start is None else load_model(spark, start, dim)
     folder = RunFolder.create(spark, output)
-    with _screened(lines, folder, dim, strict) as text:
-        with _locations(text) as (points, axes):
-            if model is None:
-                model = _draw_saving(points, axes, folder, k, algo.lower(), seed)
-            folder.save_model(LLOYD, 0, model)
-            fit = _fit_saving(points, axes, folder, 0, model, tol, max_iter)
-            final = lloyd_step(points, fit.model, tol, axes, "copies").clusters
-        _write_labels(text, fit.model, folder)
+    text = _screen(lines, folder, dim, strict)
+    with _locations(text) as (points, axes):
+        if model is None:
+            model = _draw_saving(points, axes, folder, k, algo.lower(), seed)
+        folder.save_model(LLOYD, 0, model)
+        fit = _fit_saving(points, axes, folder, 0, model, tol, max_iter)
+        final = lloyd_step(points, fit.model, tol, axes, "copies").clusters
+    _write_labels(text, fit.model, folder)
     return RunReport(fit, {i: int(found.weight) for i, found in final.items()}, text.n_rejected)
 
 
@@ -149,12 +149,12 @@ def resume(
     lines = read_lines(spark, input_path)
     folder.set_aside(folder.assignments)
     folder.set_aside(folder.quarantine)
-    with _screened(lines, folder, dim, strict) as text:
-        if not converged:
-            with _locations(text) as (points, axes):
-                fit = _fit_saving(points, axes, folder, step, model, tol, max_iter)
-            model, step = fit.model, step + fit.n_iter
-        _write_labels(text, model, folder)
+    text = _screen(lines, folder, dim, strict)
+    if not converged:
+        with _locations(text) as (points, axes):
+            fit = _fit_saving(points, axes, folder, step, model, tol, max_iter)
+        model, step = fit.model, step + fit.n_iter
+    _write_labels(text, model, folder)
     return step
 
 
@@ -173,10 +173,10 @@ def draw_start(
     check_k(k)
     lines = read_lines(spark, input_path)
     folder = RunFolder.create(spark, output)
-    with _screened(lines, folder, dim) as text:
-        copies = expand_copies(count_copies(text.lines, "line"))
-        drawn = sample_per_group(random_partition(copies, k, seed), "bucket", seed=seed)
-        rows = collect_centroids(parse_points(drawn, dim).select("bucket", "line", "features"), dim)
+    text = _screen(lines, folder, dim)
+    copies = expand_copies(count_copies(text.lines, "line"))
+    drawn = sample_per_group(random_partition(copies, k, seed), "bucket", seed=seed)
+    rows = collect_centroids(parse_points(drawn, dim).select("bucket", "line", "features"), dim)
     write_centroid_texts(spark, {row.bucket: row.line for row in rows}, folder.model.path)
     return local_frame(spark, sorted(rows), "cluster_id int, line string, center array<double>")
 
@@ -196,9 +196,9 @@ def extend_model(
     """
     lines, old = read_lines(spark, input_path), load_model(spark, model_path, dim)
     folder = RunFolder.create(spark, output)
-    with _screened(lines, folder, dim) as text:
-        points = count_copies(text.lines, "features")
-        drawn = kmeanspp_step(points, old, seed, axes=text.axes, weight="copies") if old else None
+    text = _screen(lines, folder, dim)
+    points = count_copies(text.lines, "features")
+    drawn = kmeanspp_step(points, old, seed, axes=text.axes, weight="copies") if old else None
     model = Model({**old, drawn.cluster_id: drawn.center}) if drawn else old
     write_centroids(spark, model, folder.model.path)
     rows = [(i, center, i not in old, drawn.score if drawn else 0.0) for i, center in model.items()]
@@ -213,8 +213,8 @@ def update_model(
     check_stopping_rule(tol, None)
     lines, old = read_lines(spark, input_path), load_model(spark, model_path, dim)
     folder = RunFolder.create(spark, output)
-    with _screened(lines, folder, dim) as text:
-        step = lloyd_step(text.lines, old, tol, text.axes)
+    text = _screen(lines, folder, dim)
+    step = lloyd_step(text.lines, old, tol, text.axes)
     write_centroids(spark, step.model, folder.model.path)
     logger.info("%d of %d centroids moved more than %s", step.n_moved, len(step.model), tol)
     return step
@@ -229,29 +229,30 @@ def label_lines(
     """
     lines, model = read_lines(spark, input_path), load_model(spark, model_path, dim)
     folder = RunFolder.create(spark, output)
-    with _screened(lines, folder, dim, accepted=(GOOD, OUT_OF_RANGE)) as text:
-        _write_labels(text, model, folder)
+    text = _screen(lines, folder, dim, accepted=(GOOD, OUT_OF_RANGE))
+    _write_labels(text, model, folder)
     return folder
 
 
-@contextmanager
-def _screened(
+def _screen(
     lines: DataFrame,
     folder: RunFolder,
     dim: int,
     strict: bool = False,
     accepted: tuple[str, ...] = (GOOD,),
-) -> Iterator[_Input]:
-    """Parse the input once, quarantine the lines that are not `accepted` and yield the rest."""
-    is_accepted, counts = F.col("status").isin(*accepted), Observation()
-    with cached(parse_points(lines, dim).drop("extra")) as parsed:
-        observed = parsed.observe(counts, F.count_if(~is_accepted).alias("n_rejected"))
-        observed.where(~is_accepted).drop("features").write.parquet(folder.quarantine.path)
-        n_rejected = counts.get["n_rejected"]
-        if strict and n_rejected:
-            bad = parsed.where(~is_accepted).first()
-            raise ValueError(f"{n_rejected} bad lines, such as {bad.line!r} in {bad.file_name}")
-        yield _Input(parsed.where(is_accepted), vector_axes("features", dim), n_rejected)
+) -> _Input:
+    """Quarantine the lines that are not `accepted`, and return the rest.
+
+    They are not cached: parsing them again for each of the few uses is cheaper.
+    """
+    parsed, counts = parse_points(lines, dim).drop("extra"), Observation()
+    is_accepted = F.col("status").isin(*accepted)
+    rejected = parsed.where(~is_accepted).drop("features").observe(counts, F.count("*").alias("n"))
+    quarantined, n_rejected = materialize(rejected, folder.quarantine.path), counts.get["n"]
+    if strict and n_rejected:
+        bad = quarantined.first()
+        raise ValueError(f"{n_rejected} bad lines, such as {bad.line!r} in {bad.file_name}")
+    return _Input(parsed.where(is_accepted), vector_axes("features", dim), n_rejected)
 
 
 @contextmanager
@@ -292,5 +293,6 @@ def _fit_saving(
 
 
 def _write_labels(text: _Input, model: Model, folder: RunFolder) -> None:
-    labelled = label_points(text.lines, model, text.axes)
-    write_assignments(labelled, folder.assignments.path, line="line", key="line_id")
+    lines = text.lines.withColumn("split", F.xxhash64("file_name", "split_start"))
+    labelled = label_points(lines, model, text.axes)
+    write_assignments(labelled, folder.assignments.path, line="line", key="split")

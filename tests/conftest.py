@@ -40,3 +40,8 @@ def awkward_tables(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("empty"), models_only=True)
+
+
+@pytest.fixture(params=["small_tables", "awkward_tables"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)

@@ -13,7 +13,7 @@ from kentro.operators.balance import assign_balanced
 from kentro.operators.classify import accuracy, class_means, class_prototypes
 from kentro.operators.selection import cluster_stability
 from kentro.operators.shortcuts import coreset, init_few_passes
-from kentro.plans import applications, assigning, drawing, fitting, reporting
+from kentro.plans import applications, assigning, choosing, drawing, fitting, reporting
 from tests.helpers import (
     all_distances,
     blobs,
@@ -32,11 +32,6 @@ AREAS = [(0, 0), (40, 5), (-30, 45), (10, 90), (95, 60)]
 LOPSIDED = np.vstack([blobs(AREAS, 4000, 3), [(5, 5)] * 10_000, [(1e4, 0), (0, -1e7), (1e12, 1)]])
 
 
-@pytest.fixture(params=["small_tables", "awkward_tables"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def cost_of_drawing_in_turn(points, k, seed):
     generator, squared = np.random.default_rng(seed), np.full(len(points), 1e250)
     for _ in range(k):
@@ -94,16 +89,23 @@ def test_a_coreset_of_the_point_table(spark, medium_tables):
     assert_stands_in(sample[["x", "y"]], sample["sample_weight"], points, error=0.03)
 
 
+def test_a_table_that_is_small_enough_is_its_own_coreset(spark, awkward_tables):
+    ids, points = table_points(awkward_tables)
+    expected = [(i, x, y, 1) for i, (x, y) in zip(ids, points)]
+    assert sorted(drawing.coreset_sample(spark, awkward_tables).collect()) == sorted(expected)
+
+
 def test_a_coreset_keeps_strays(spark):
     rows = coreset(plane(spark, LOPSIDED), size=3000, k=16).collect()
     _, sample, weights = map(np.array, zip(*rows))
     assert_stands_in(sample, weights, LOPSIDED, error=0.05)
 
 
-def test_minibatches_come_close_to_the_full_fit(spark, medium_tables):
-    _, points = table_points(medium_tables)
-    start = table_model(medium_tables, "start_centroids", "main")
-    rows = sorted(fitting.minibatch_kmeans(spark, medium_tables).collect())
+@pytest.mark.parametrize("data_dir", ["medium_tables", "awkward_tables"], indirect=True)
+def test_minibatches_come_close_to_the_full_fit(spark, data_dir):
+    _, points = table_points(data_dir)
+    start = table_model(data_dir, "start_centroids", "main")
+    rows = sorted(fitting.minibatch_kmeans(spark, data_dir).collect())
     labels, distances = brute_nearest(points, Model((row[0], row[1:3]) for row in rows))
     expected = [((labels == i).sum(), (distances[labels == i] ** 2).sum()) for i in start]
     np.testing.assert_allclose([row[3:] for row in rows], expected)
@@ -210,3 +212,21 @@ def test_real_clusters_are_stable_and_an_arbitrary_cut_is_not(spark):
         (7, False),
     ]
     assert rows[2][1:6] == (150, 4, 4, 1, 1)
+
+
+def test_the_model_with_its_own_k_describes_the_usable_points(spark, awkward_tables):
+    _, points = table_points(awkward_tables)
+    rows = sorted(choosing.auto_k_fit(spark, awkward_tables).collect())
+    labels, _ = brute_nearest(points, Model((row.cluster_id, (row.x, row.y)) for row in rows))
+    for row in rows:
+        own = points[labels == row.cluster_id]
+        expected = (*own.mean(axis=0), len(own), own.var(axis=0).sum() ** 0.5, len(rows))
+        assert row[1:6] == pytest.approx(expected)
+
+
+def test_stability_covers_every_occupied_cluster(spark, awkward_tables):
+    _, points = table_points(awkward_tables)
+    labels, _ = brute_nearest(points, table_model(awkward_tables, "model_centroids", "live"))
+    rows = sorted(choosing.cluster_stability(spark, awkward_tables).collect())
+    assert [row[:2] for row in rows] == list(zip(*np.unique(labels, return_counts=True)))
+    assert all(0 < row.min_jaccard <= row.mean_jaccard <= 1 for row in rows)

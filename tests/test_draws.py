@@ -1,7 +1,9 @@
+import shutil
 from collections import Counter
 from math import nan
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from kentro import (
@@ -17,7 +19,8 @@ from kentro import (
 from kentro.frames import local_frame
 from kentro.operators.sampling import count_copies, expand_copies
 from kentro.operators.seeding import Trial, init_kmeanspp_trials
-from kentro.plans import drawing
+from kentro.plans import assigning, drawing, fitting
+from tests.compare import assert_same_rows
 from tests.helpers import SQUARES, all_distances, blobs, column, plane, table_points, table_rows
 
 
@@ -97,9 +100,9 @@ def test_unusable_points_fail_the_draw(spark):
         init_kmeanspp(plane(spark, [(0, 0), (1, 1), (nan, 1)]), k=2)
 
 
-def test_weighted_starts_of_the_point_table(spark, small_tables):
-    ids, points = table_points(small_tables)
-    rows = sorted(drawing.init_kmeanspp(spark, small_tables).collect())
+def test_weighted_starts_of_the_point_table(spark, data_dir):
+    ids, points = table_points(data_dir)
+    rows = sorted(drawing.init_kmeanspp(spark, data_dir).collect())
     assert [row[:2] for row in rows] == [(power, i) for power in (1, 2) for i in range(12)]
     for row in rows:
         assert points[ids == row.point_id].tolist() == [[row.x, row.y]]
@@ -109,18 +112,43 @@ def test_weighted_starts_of_the_point_table(spark, small_tables):
         assert row.total_weight == pytest.approx(total)
 
 
-def test_samples_of_the_point_table(spark, medium_tables):
-    points = {row["point_id"]: row for row in table_rows(medium_tables, "points")}
-    buckets = dict(drawing.random_partition(spark, medium_tables).collect())
+@pytest.mark.parametrize("data_dir", ["medium_tables", "awkward_tables"], indirect=True)
+def test_samples_of_the_point_table(spark, data_dir):
+    points = {row["point_id"]: row for row in table_rows(data_dir, "points")}
+    buckets = dict(drawing.random_partition(spark, data_dir).collect())
     assert buckets.keys() == points.keys()
     even = [len(points) / 16] * 16
     assert np.bincount(list(buckets.values())) == pytest.approx(even, abs=len(points) ** 0.5)
 
     sizes = Counter(row["set_id"] for row in points.values() if row["set_id"] is not None)
-    picks = drawing.sample_per_group(spark, medium_tables).collect()
+    picks = drawing.sample_per_group(spark, data_dir).collect()
     assert {points[pick.point_id]["set_id"]: pick.n_points for pick in picks} == sizes
 
     weights = np.sort([r["weight"] for r in points.values() if 0 < (r["weight"] or 0) < 1e100])
-    drawn = np.sort(column(drawing.weighted_sample(spark, medium_tables), "weight"))
+    drawn = np.sort(column(drawing.weighted_sample(spark, data_dir), "weight"))
     shares = weights.cumsum()[weights.searchsorted(drawn, "right") - 1] / weights.sum()
     assert np.abs(drawn.searchsorted(drawn, "right") / 500 - shares).max() < 0.08
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        drawing.random_partition,
+        drawing.sample_per_group,
+        drawing.weighted_sample,
+        drawing.init_few_passes,
+        drawing.coreset_sample,
+        fitting.minibatch_kmeans,
+        assigning.balanced_assignment,
+    ],
+)
+def test_results_do_not_depend_on_row_order(spark, medium_tables, tmp_path, job):
+    points = pq.read_table(f"{medium_tables}/points.parquet")
+    shuffled = points.take(np.random.default_rng(0).permutation(len(points)))
+    files = tmp_path / "points.parquet"
+    files.mkdir()
+    for first in range(0, len(points), 7000):
+        pq.write_table(shuffled.slice(first, 7000), files / f"{first}.parquet")
+    for table in ("model_centroids", "start_centroids"):
+        shutil.copy(f"{medium_tables}/{table}.parquet", tmp_path)
+    assert_same_rows(job(spark, str(tmp_path)).toArrow(), job(spark, medium_tables).toArrow())

@@ -6,9 +6,10 @@ import pytest
 from kentro import Model
 from kentro.frames import local_frame
 from kentro.operators.quantiles import UNKNOWN, exact_percentile
+from kentro.operators.seeding import init_kmeanspp, init_random
 from kentro.plans import applications, choosing, fitting, variants
+from kentro.sources.tables import usable_points
 from tests.helpers import (
-    all_distances,
     brute_cost,
     brute_lloyd,
     brute_nearest,
@@ -19,11 +20,6 @@ from tests.helpers import (
 )
 
 
-@pytest.fixture(params=["small_tables", "awkward_tables"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def usable_vectors(data_dir, table="feature_vectors", dim=16):
     rows = [list(row.values())[:2] for row in table_rows(data_dir, table)]
     ids, vectors = zip(*sorted(row for row in rows if is_usable(row[1], dim)))
@@ -152,14 +148,15 @@ def test_seeding_comparison(spark, data_dir):
         assert row[3:] == pytest.approx((*costs, n_iter))
 
 
-@pytest.mark.parametrize("job", [fitting.kmeans, fitting.kmeanspp])
-def test_whole_clusterings_end_near_a_fixed_point(spark, small_tables, job):
-    labelled = job(spark, small_tables).toPandas()
-    assert sorted(labelled["point_id"]) == sorted(table_points(small_tables)[0])
-    means = labelled.groupby("cluster_id")[["x", "y"]].mean()
-    assert len(means) == 8
-    nearest = all_distances(labelled[["x", "y"]], means).min(axis=1)
-    np.testing.assert_allclose(labelled["distance"], nearest, atol=0.05)
+@pytest.mark.parametrize(
+    ("job", "draw"), [(fitting.kmeans, init_random), (fitting.kmeanspp, init_kmeanspp)]
+)
+def test_whole_clusterings(spark, data_dir, job, draw):
+    ids, points = table_points(data_dir)
+    start = draw(usable_points(spark, data_dir, "point_id"), 8).model
+    final = brute_lloyd(points, start, 0.01).model
+    expected = np.column_stack([ids, points, *brute_nearest(points, final)])[ids.argsort()]
+    np.testing.assert_allclose(sorted(job(spark, data_dir).collect()), expected, rtol=0, atol=1e-9)
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,7 @@
 """Every job with an exact result gives the same rows as its statement in DuckDB."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -42,18 +43,30 @@ STATEMENTS = {
     variants: variants_sql,
 }
 CASES = [
-    pytest.param(getattr(jobs, name.lower()), sql, id=name.lower())
+    pytest.param((getattr(jobs, name.lower()), sql), id=name.lower())
     for jobs, statements in STATEMENTS.items()
     for name, sql in vars(statements).items()
     if name.isupper() and inspect.getmodule(vars(jobs).get(name.lower())) is jobs
 ]
+TABLES = ["small_tables", "awkward_tables", "empty_tables"]
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "awkward_tables", "empty_tables"])
-@pytest.mark.parametrize(("job", "sql"), CASES)
-def test_job(spark, request, tables, job, sql):
-    data_dir = request.getfixturevalue(tables)
-    result = job(spark, data_dir)
-    assert_same_rows(result.toArrow(), duckdb_over(data_dir).sql(sql).to_arrow_table())
+@pytest.fixture(scope="module", params=CASES)
+def outcomes(request, spark):
+    """One job's rows, expected rows and plan on each set of tables, computed side by side."""
+    job, sql = request.param
+
+    def outcome(data_dir):
+        result = job(spark, data_dir)
+        return result.toArrow(), duckdb_over(data_dir).sql(sql).to_arrow_table(), plan_of(result)
+
+    with ThreadPoolExecutor() as pool:
+        return {tables: pool.submit(outcome, request.getfixturevalue(tables)) for tables in TABLES}
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_job(outcomes, tables):
+    actual, expected, plan = outcomes[tables].result()
+    assert_same_rows(actual, expected)
     for unwanted in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in plan_of(result)
+        assert unwanted not in plan

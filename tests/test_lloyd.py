@@ -65,6 +65,11 @@ def test_labels_come_from_the_final_centroids(spark):
     assert column(label_points(points, fit.model), "cluster_id") == [0] * 4 + [1] * 4
 
 
+def test_a_fit_survives_the_loss_of_its_cache(spark):
+    fit = fit_lloyd(plane(spark, SQUARES), START, 0, on_step=lambda _: spark.catalog.clearCache())
+    assert fit.model == {0: (1, 1), 1: (11, 11)}
+
+
 def test_the_iteration_cap_is_reported(spark):
     fit = fit_lloyd(plane(spark, SQUARES), START, tol=0, max_iter=1)
     assert (fit.n_iter, fit.converged) == (1, False)
