@@ -69,11 +69,14 @@ class _Criterion:
         return float(score)
 
 
-def fit_auto_k(points: DataFrame, start: Model, tol: float, *, axes: Axes = XY) -> DataFrame:
+def fit_auto_k(
+    points: DataFrame, start: Model, tol: float, max_k: int = 256, *, axes: Axes = XY
+) -> DataFrame:
     """Split every cluster, then merge whatever pays, for as long as that improves the criterion.
 
-    The number of clusters can double in three scans, and can fall any distance. Returns
-    `cluster_id, center, n_points, rms_radius`, and the model's `k` and `bic` on every row.
+    The number of clusters can double in three scans and can fall any distance; a model of more
+    than `max_k` is not adopted. Returns `cluster_id, center, n_points, rms_radius`, and the model's
+    `k` and `bic` on every row.
     """
     score = None
     with cached_coordinates(points, axes) as (narrow, axes):
@@ -87,7 +90,7 @@ def fit_auto_k(points: DataFrame, start: Model, tol: float, *, axes: Axes = XY)
             while True:
                 halves = [center for cluster in clusters for center in cluster.halves()]
                 proposed = _merge(settle(halves, _SETTLING_ITERATIONS), criterion)
-                if criterion(*proposed) >= criterion(*clusters):
+                if len(proposed) > max_k or criterion(*proposed) >= criterion(*clusters):
                     break
                 clusters, same_k = proposed, len(proposed) == len(clusters)
                 if same_k:

@@ -3,6 +3,7 @@
 Spark reduces the points to graded cells, whose number does not grow with the input. The cheapest
 way to share those cells out is a small transport problem. Spark then applies its quotas to the
 points and proves, by a duality bound over all points, how close to the optimum the result is.
+If that is not close enough the cells are refined, at most until each is a single location.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 
 from kentro.frames import columns_except, local_frame
 from kentro.functions.geometry import XY, Axes, distance, double_sql
+from kentro.functions.moments import moments
 from kentro.functions.search import distances
 from kentro.model import Model, collect_centroids
 from kentro.operators.assign import assign_nearest, total_distance
 from kentro.operators.cells import graded_cell
 from kentro.operators.joins import attach_values
-from kentro.operators.lloyd import cluster_means, lloyd_step
+from kentro.operators.lloyd import lloyd_step
 
 _FIRST_RESOLUTION = 8
 # The points of a divided cell are numbered in lots of about this many, each in one task.
@@ -53,20 +55,22 @@ def assign_balanced(
         return nearest
     center = [f"_center{i}" for i in range(len(axes))]
     kept = columns_except(points, "cluster_id", "distance")
+    scale = double_sql(math.sqrt(unlimited.cost / sum(sizes)) / 2)
     resolution = _FIRST_RESOLUTION
     while True:
-        scale = double_sql(math.sqrt(unlimited.cost / sum(sizes)) / 2)
         celled = attach_values(nearest, "cluster_id", model, center).select(
             *kept, graded_cell(axes, center, scale, resolution).alias("_cell")
         )
-        summary = cluster_means(celled, "_cell", axes)
-        cells, counts, means = zip(*sorted(collect_centroids(summary, len(axes))))
+        summary = celled.groupBy("_cell").agg(*moments(axes))
+        cells, counts, means, variances = zip(*sorted(collect_centroids(summary, len(axes))))
         costs = distances(np.array(means)[:, None], model.centers) ** 2
         flows, prices = _cheapest_flows(costs.tolist(), counts, capacity)
         placed = _apply_quotas(celled, dict(zip(cells, flows)), list(model), key)
         balanced = attach_values(placed, "cluster_id", model, center).select(
             *kept, "cluster_id", distance(axes, center).alias("distance")
         )
+        if not np.any(variances):
+            return balanced
         cost = balanced.agg(F.expr("sum(distance * distance)")).first()[0]
         if cost <= (1 + slack) * _least_possible_cost(points, model, prices, capacity, axes):
             return balanced

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kentro.frames import cached
-from kentro.functions.draws import DEFAULT_SEED, random_bits, salt
+from kentro.functions.draws import DEFAULT_SEED, salt, uniform
 from kentro.functions.geometry import XY, Axes, doubles_sql, vector_axes
 from kentro.model import Model
 from kentro.operators.assign import UNASSIGNED, assign_nearest
@@ -82,16 +83,14 @@ def class_prototypes(
 def _learn(
     points: DataFrame, label: str, k: int, axes: Axes, key: str, draw_salt: int, scratch: Scratch
 ) -> DataFrame:
-    """Fit `k` centroids per class, replacing any that wins no point by a point not yet covered."""
+    """Fit `k` centroids per class, replacing any that wins no point by a worst-served point."""
     options = {"axes": axes, "center_axes": vector_axes("center", len(axes)), "key": key}
-    ticket = F.min(random_bits(draw_salt, key)).alias("ticket")
-    place = F.row_number().over(Window.partitionBy(label).orderBy("is_new", "ticket"))
+    place = F.row_number().over(Window.partitionBy(label).orderBy(F.desc("claim"), "center"))
 
-    def locations(rows: DataFrame) -> DataFrame:
-        distinct = rows.groupBy(label, F.col("vector").alias("center")).agg(ticket)
-        return distinct.withColumn("is_new", F.lit(True))
+    def locations(rows: DataFrame, claim: Column) -> DataFrame:
+        return rows.groupBy(label, F.col("vector").alias("center")).agg(F.max(claim).alias("claim"))
 
-    offers = locations(points)
+    offers = locations(points, uniform(draw_salt, key))
     while True:
         ranked = offers.withColumn("place", place).where(F.col("place") <= k)
         start = scratch.materialize(ranked.selectExpr(label, "place - 1 AS cluster_id", "center"))
@@ -101,10 +100,10 @@ def _learn(
         winners = assigned.select(label, "cluster_id").distinct()
         if start.join(winners, [label, "cluster_id"], "left_anti").isEmpty():
             return fitted
-        useful = fitted.join(winners, [label, "cluster_id"]).selectExpr(
-            label, "center", "bigint(cluster_id) AS ticket", "false AS is_new"
+        useful = fitted.join(winners, [label, "cluster_id"]).select(
+            label, "center", F.lit(math.inf).alias("claim")
         )
-        offers = useful.unionByName(locations(assigned.where("distance > 0")))
+        offers = useful.unionByName(locations(assigned.where("distance > 0"), F.col("distance")))
 
 
 @dataclass(frozen=True)

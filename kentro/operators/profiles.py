@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from kentro.fit import NEGLIGIBLE_SHIFT
 from kentro.frames import once
 from kentro.functions.days import utc_day_number
-from kentro.functions.geometry import XY, Axes, distance, vector_axes
+from kentro.functions.geometry import XY, Axes, distance, vector_axes, vector_sql
 from kentro.functions.moments import mean_sql, mean_vector, variance_sql
 from kentro.model import Model
-from kentro.operators.assign import assign_nearest, with_runner_up
+from kentro.operators.assign import assign_nearest, label_points, with_runner_up
 from kentro.operators.joins import attach_values
 
 
@@ -84,6 +84,80 @@ def boundary_points(points: DataFrame, model: Model, ratio: float, axes: Axes =
     return ranked.where(F.col("distance") >= ratio * F.col("second_distance"))
 
 
+def removal_costs(points: DataFrame, model: Model, axes: Axes = XY) -> DataFrame:
+    """How much the model's cost would rise without each centroid, if the others stayed put.
+
+    `heir_id` is the centroid that would take most of its points; the lowest id wins a tie.
+    """
+    if len(model) < 2:
+        raise ValueError("a centroid can only be removed from a model of at least two")
+    handovers = (
+        with_runner_up(assign_nearest(points, model, axes), model, axes)
+        .groupBy("cluster_id", "second_id")
+        .agg(
+            F.count("*").alias("n"),
+            F.expr("sum((second_distance - distance) * (second_distance + distance)) AS rise"),
+        )
+    )
+    totals = handovers.groupBy("cluster_id").agg(
+        F.sum("n").alias("n_points"),
+        F.sum("rise").alias("removal_cost"),
+        F.expr("max_by(second_id, struct(n, -second_id)) AS heir_id"),
+    )
+    return with_empty_clusters(totals, model, "n_points", "removal_cost").drop("center")
+
+
+def cluster_mix(points: DataFrame, model: Model, group: str, axes: Axes = XY) -> DataFrame:
+    """How each non-null `group` spreads over the clusters: its main one, and entropy in bits."""
+    share = F.col("count") / F.sum("count").over(Window.partitionBy(group))
+    return (
+        label_points(points.where(F.isnotnull(group)), model, axes)
+        .groupBy(group, "cluster_id")
+        .count()
+        .withColumn("share", share)
+        .groupBy(group)
+        .agg(
+            F.sum("count").alias("n_points"),
+            F.count("*").alias("n_clusters"),
+            F.expr("max_by(cluster_id, struct(count, -cluster_id)) AS main_id"),
+            F.max("share").alias("main_share"),
+            F.expr("sum(share * log2(1 / share)) AS entropy"),
+        )
+    )
+
+
+def axis_contrasts(points: DataFrame, model: Model, axes: Axes) -> DataFrame:
+    """Which coordinates set each cluster apart: one row per non-empty cluster and `dim`.
+
+    `contrast` is the cluster's `mean` less that of all points, in standard deviations of all
+    points; it is null for a constant coordinate. The overall moments are pooled from the clusters'.
+    """
+    clusters = (
+        label_points(points, model, axes)
+        .selectExpr("cluster_id", f"posexplode({vector_sql(axes)}) AS (dim, value)")
+        .groupBy("cluster_id", "dim")
+        .agg(
+            F.count("*").alias("n_points"),
+            F.expr(mean_sql("value")).alias("mean"),
+            F.expr(variance_sql("value")).alias("variance"),
+        )
+    )
+    same_dim = Window.partitionBy("dim")
+
+    def pooled(value: Column) -> Column:
+        return F.sum(value * F.col("n_points")).over(same_dim) / F.sum("n_points").over(same_dim)
+
+    # Measuring from the least mean keeps the offsets of a constant coordinate at exactly 0.
+    above, offset = F.col("above"), F.col("offset")
+    deviation = F.sqrt(pooled(F.col("variance") + offset * offset))
+    return (
+        clusters.withColumn("above", F.col("mean") - F.min("mean").over(same_dim))
+        .withColumn("offset", above - pooled(above))
+        .withColumn("contrast", F.try_divide(offset, deviation))
+        .drop("variance", "above", "offset")
+    )
+
+
 def cluster_outliers(
     points: DataFrame, model: Model, deviations: float, axes: Axes = XY
 ) -> DataFrame:

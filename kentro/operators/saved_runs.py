@@ -36,8 +36,7 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 def saved_models(lines: DataFrame, columns: Sequence[str] = XY) -> DataFrame:
     """The centroids of all finished folders. Of an id's `n_lines` good lines, the last one wins."""
-    markers = lines.where(F.col("file_name") == SUCCESS_MARKER).select(*FOLDER).distinct()
-    return join_skewed(_centroids(lines, columns), markers, FOLDER, "left_semi")
+    return join_skewed(_centroids(lines, columns), _finished(lines), FOLDER, "left_semi")
 
 
 def step_shifts(lines: DataFrame) -> DataFrame:
@@ -45,6 +44,15 @@ def step_shifts(lines: DataFrame) -> DataFrame:
     return _shifts(saved_models(lines.where(F.col("phase") == LLOYD)))
 
 
+def vanished_centroids(lines: DataFrame) -> DataFrame:
+    """Centroids that a finished iteration lacks but the one before had, where they last stood."""
+    iterations = lines.where(F.col("phase") == LLOYD)
+    models = saved_models(iterations)
+    missing = _one_step_on(models).join(models, [*FOLDER, "cluster_id"], "left_anti")
+    vanished = join_skewed(missing, _finished(iterations), FOLDER, "left_semi")
+    return vanished.drop("phase", "n_lines")
+
+
 def run_status(lines: DataFrame, tol: float) -> DataFrame:
     """Each run's `last_step`, its `n_clusters`, and whether that iteration met `tol`.
 
@@ -78,6 +86,10 @@ def run_status(lines: DataFrame, tol: float) -> DataFrame:
     )
 
 
+def _finished(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("file_name") == SUCCESS_MARKER).select(*FOLDER).distinct()
+
+
 def _centroids(lines: DataFrame, columns: Sequence[str], *carried: str) -> DataFrame:
     last = [F.max_by(F.col("center")[i], "line_id").alias(name) for i, name in enumerate(columns)]
     return (
@@ -88,6 +100,9 @@ def _centroids(lines: DataFrame, columns: Sequence[str], *carried: str) -> DataF
     )
 
 
+def _one_step_on(models: DataFrame) -> DataFrame:
+    return models.withColumn("step", F.try_add("step", F.lit(1)))
+
+
 def _shifts(models: DataFrame) -> DataFrame:
-    earlier = models.withColumn("step", F.try_add("step", F.lit(1)))
-    return centroid_shift(models, earlier, ["output_path", "step", "cluster_id"])
+    return centroid_shift(models, _one_step_on(models), ["output_path", "step", "cluster_id"])

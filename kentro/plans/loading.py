@@ -59,6 +59,11 @@ def centroid_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_runs.step_shifts(read_table(spark, data_dir, "centroid_lines"))
 
 
+def vanished_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the centroids that saved runs lost on the way, which leaves them with fewer than k."""
+    return saved_runs.vanished_centroids(read_table(spark, data_dir, "centroid_lines"))
+
+
 def count_moved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which saved runs have settled, and from which step the others must restart."""
     return saved_runs.run_status(read_table(spark, data_dir, "centroid_lines"), TOL)

@@ -40,6 +40,15 @@ SELECT output_path, p.step, cluster_id, {EUCLIDEAN} AS shift
 FROM saved p JOIN saved c USING (output_path, cluster_id)
 WHERE p.step = c.step::BIGINT + 1"""
 
+VANISHED_CENTROIDS = f"""
+WITH saved AS (SELECT * FROM ({READ_CENTROIDS}) WHERE phase = 'lloyd'),
+expected AS (
+    SELECT output_path, later.step, cluster_id, x, y
+    FROM saved JOIN {FINISHED_FOLDERS} later USING (output_path, phase)
+    WHERE later.step = saved.step::BIGINT + 1
+)
+SELECT * FROM expected ANTI JOIN saved USING (output_path, step, cluster_id)"""
+
 COUNT_MOVED = f"""
 WITH finished AS (SELECT * FROM {FINISHED_FOLDERS} WHERE phase = 'lloyd'),
 runs AS (

@@ -12,6 +12,7 @@ from kentro.sources.tables import (
     FEATURES,
     read_table,
     stored_model,
+    stored_vector_model,
     usable_points,
     usable_readings,
     usable_vectors,
@@ -36,6 +37,23 @@ def boundary_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.boundary_points(points, model, ratio=0.8).drop("x", "y")
 
 
+def centroid_removal_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which centroids the model in use could most cheaply do without."""
+    return profiles.removal_costs(usable_points(spark, data_dir), stored_model(spark, data_dir))
+
+
+def set_cluster_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each point set by how it spreads over the clusters of the model in use."""
+    points = usable_points(spark, data_dir, "set_id")
+    return profiles.cluster_mix(points, stored_model(spark, data_dir), "set_id")
+
+
+def cluster_feature_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each cluster of feature vectors by the coordinates in which it stands out."""
+    model = stored_vector_model(spark, data_dir, "main")
+    return profiles.axis_contrasts(usable_vectors(spark, data_dir), model, FEATURES)
+
+
 def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List points over three standard deviations farther out than is usual in their cluster."""
     points, model = usable_points(spark, data_dir, "point_id"), stored_model(spark, data_dir)

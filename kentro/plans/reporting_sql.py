@@ -7,6 +7,7 @@ from kentro.plans.shared_sql import (
     POINTS,
     VECTORS,
     model,
+    nearest,
     utc_day,
     vector_distance,
 )
@@ -20,13 +21,49 @@ SELECT cluster_id, count(point_id) AS n_points, count(DISTINCT set_id) AS n_sets
 FROM {model("live")} c LEFT JOIN {LIVE_POINTS} p USING (cluster_id)
 GROUP BY cluster_id"""
 
-BOUNDARY_POINTS = f"""
+_TWO_NEAREST = f"""
 SELECT point_id, cluster_id, {EUCLIDEAN} AS distance,
     lead(cluster_id) OVER nearest_first AS second_id,
     lead(distance) OVER nearest_first AS second_distance
 FROM {POINTS} p, {model("live")} c
 WINDOW nearest_first AS (PARTITION BY point_id ORDER BY distance, cluster_id)
-QUALIFY row_number() OVER nearest_first = 1 AND distance >= 0.8 * second_distance"""
+QUALIFY row_number() OVER nearest_first = 1"""
+
+BOUNDARY_POINTS = f"SELECT * FROM ({_TWO_NEAREST}) WHERE distance >= 0.8 * second_distance"
+
+CENTROID_REMOVAL_COST = f"""
+SELECT cluster_id, count(point_id) AS n_points,
+    coalesce(sum(pow(second_distance, 2) - pow(distance, 2)), 0) AS removal_cost,
+    first(second_id ORDER BY takers DESC, second_id) AS heir_id
+FROM {model("live")} LEFT JOIN (
+    SELECT *, count(*) OVER (PARTITION BY cluster_id, second_id) AS takers FROM ({_TWO_NEAREST})
+) USING (cluster_id)
+GROUP BY cluster_id"""
+
+SET_CLUSTER_MIX = f"""
+SELECT set_id, count(*) AS n_points, count(DISTINCT cluster_id) AS n_clusters,
+    first(cluster_id ORDER BY fellows DESC, cluster_id) AS main_id,
+    max(fellows) / count(*) AS main_share, entropy(cluster_id) AS entropy
+FROM (SELECT *, count(*) OVER (PARTITION BY set_id, cluster_id) AS fellows FROM {LIVE_POINTS})
+WHERE set_id IS NOT NULL
+GROUP BY set_id"""
+
+_MAIN_VECTORS = nearest(
+    "usable", "vector_centroids", "model_name = 'main'", vector_distance("features", "center")
+)
+CLUSTER_FEATURE_CONTRAST = f"""
+WITH usable AS MATERIALIZED {VECTORS},
+coordinates AS (
+    SELECT cluster_id, range::INT AS dim, features[range + 1] AS value
+    FROM {_MAIN_VECTORS}, range(16)
+),
+overall AS (
+    SELECT dim, avg(value) AS middle, nullif(stddev_pop(value), 0) AS deviation
+    FROM coordinates GROUP BY dim
+)
+SELECT cluster_id, dim, count(*) AS n_points, avg(value) AS mean,
+    avg((value - middle) / deviation) AS contrast
+FROM coordinates JOIN overall USING (dim) GROUP BY ALL"""
 
 CLUSTER_OUTLIERS = f"""
 SELECT point_id, cluster_id, distance,

@@ -11,6 +11,7 @@ from kentro.frames import local_frame
 from kentro.operators.auto_k import fit_auto_k
 from kentro.operators.balance import assign_balanced
 from kentro.operators.classify import accuracy, class_means, class_prototypes
+from kentro.operators.grouped import fit_per_group
 from kentro.operators.selection import cluster_stability
 from kentro.operators.shortcuts import coreset, init_few_passes
 from kentro.plans import applications, assigning, choosing, drawing, fitting, reporting
@@ -192,6 +193,20 @@ def test_prototypes_separate_held_out_points_that_means_cannot(spark):
     assert accuracy(held_out, class_means(training, "label", axes), "label", axes, "id") < 0.8
 
 
+def test_a_lost_prototype_is_replaced(spark, monkeypatch):
+    rows = [(i, "a", [value]) for i, value in enumerate([0.1] * 30 + [5.0, 9.0])]
+    losses = ["center[0] != 9"]
+
+    def losing_one_at_first(*arguments, **options):
+        return fit_per_group(*arguments, **options).where(losses.pop() if losses else "true")
+
+    monkeypatch.setattr("kentro.operators.classify.fit_per_group", losing_one_at_first)
+    points = local_frame(spark, rows, "id bigint, label string, v array<double>")
+    found = class_prototypes(points, "label", 3, vector_axes("v", 1), "id").collect()
+    assert sorted(row.prototype_no for row in found) == [0, 1, 2]
+    assert sorted(row.center[0] for row in found) == pytest.approx([0.1, 5, 9])
+
+
 @pytest.mark.parametrize("first_guess", [2, 12])
 def test_the_number_of_clusters_is_found_from_either_side(spark, first_guess):
     stretched = blobs([(0, 0)], 300, seed=1) @ [[8, 6], [-0.6, 0.8]] + (150, -40)

@@ -28,6 +28,11 @@ def test_the_range_check_reaches_the_scan(spark, small_tables):
     assert re.search(r"PushedFilters: .*GreaterThan\(x,", plan)
 
 
+@pytest.mark.parametrize("job", [reporting.cluster_top_tags, reporting.cluster_exemplars])
+def test_top_rows_are_chosen_before_the_shuffle_by_cluster(spark, small_tables, job):
+    assert re.search(r"WindowGroupLimit \[cluster_id.*Partial", plan_of(job(spark, small_tables)))
+
+
 def test_filters_do_not_copy_the_arithmetic(spark, small_tables):
     assigned = assign_nearest(usable_points(spark, small_tables), Model(enumerate(SQUARES)))
     assert plan_of(assigned.where("distance > 1 AND cluster_id != 3")).count("SQRT") == len(SQUARES)
