@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Jobs that run side by side use more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording Python call sites costs several JVM calls per column in every iteration.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

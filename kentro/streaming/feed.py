@@ -8,6 +8,7 @@ and stamps every write with the batch id so that a batch replayed after a stop c
 
 from __future__ import annotations
 
+import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
@@ -23,6 +24,9 @@ from kentro.model import Model
 from kentro.sources.folders import Folder
 from kentro.sources.keyed_table import KeyedTable
 
+# PySpark sets up `foreachBatch` on first use without a lock, which jobs started at once would race.
+_CALLBACK_SETUP = threading.Lock()
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and output in `path`, and resumes when restarted there."""
@@ -69,7 +73,8 @@ class FeedJob(StreamJob):
         """Update the stored tables."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.process)
+        with _CALLBACK_SETUP:
+            return stream.writeStream.foreachBatch(self.process)
 
     def _table(self, name: str, schema: str, *keys: str) -> KeyedTable:
         return KeyedTable(self.spark, (self.folder / name).path, schema, keys)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from kentro.frames import local_frame
@@ -57,6 +59,17 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def side_by_side(request: pytest.FixtureRequest, work: Callable) -> dict[str, Future]:
+    """Call `work` with the parameters of each selected test that uses the requesting fixture.
+
+    Small Spark jobs mostly wait, so running several at once shortens the suite a good deal. The
+    outcomes are keyed by test name.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {test.name: pool.submit(work, **test.callspec.params) for test in tests}
+
+
 def write_lines(folder: Path, **files: Sequence[str]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, lines in files.items():

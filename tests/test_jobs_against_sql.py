@@ -1,7 +1,6 @@
 """Every job with an exact result gives the same rows as its statement in DuckDB."""
 
 import inspect
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -28,7 +27,7 @@ from kentro.plans import (
     variants_sql,
 )
 from tests.compare import assert_same_rows, duckdb_over
-from tests.helpers import plan_of
+from tests.helpers import plan_of, side_by_side
 
 STATEMENTS = {
     applications: applications_sql,
@@ -43,30 +42,28 @@ STATEMENTS = {
     variants: variants_sql,
 }
 CASES = [
-    pytest.param((getattr(jobs, name.lower()), sql), id=name.lower())
+    pytest.param(getattr(jobs, name.lower()), sql, id=name.lower())
     for jobs, statements in STATEMENTS.items()
     for name, sql in vars(statements).items()
     if name.isupper() and inspect.getmodule(vars(jobs).get(name.lower())) is jobs
 ]
-TABLES = ["small_tables", "awkward_tables", "empty_tables"]
 
 
-@pytest.fixture(scope="module", params=CASES)
-def outcomes(request, spark):
-    """One job's rows, expected rows and plan on each set of tables, computed side by side."""
-    job, sql = request.param
+@pytest.fixture(scope="module")
+def job_outcomes(request, spark, small_tables, awkward_tables, empty_tables):
+    folders = {"small": small_tables, "awkward": awkward_tables, "empty": empty_tables}
 
-    def outcome(data_dir):
-        result = job(spark, data_dir)
-        return result.toArrow(), duckdb_over(data_dir).sql(sql).to_arrow_table(), plan_of(result)
+    def outcome(job, sql, tables):
+        result, expected = job(spark, folders[tables]), duckdb_over(folders[tables]).sql(sql)
+        return result.toArrow(), expected.to_arrow_table(), plan_of(result)
 
-    with ThreadPoolExecutor() as pool:
-        return {tables: pool.submit(outcome, request.getfixturevalue(tables)) for tables in TABLES}
+    return side_by_side(request, outcome)
 
 
-@pytest.mark.parametrize("tables", TABLES)
-def test_job(outcomes, tables):
-    actual, expected, plan = outcomes[tables].result()
+@pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
+@pytest.mark.parametrize(("job", "sql"), CASES)
+def test_job(request, job_outcomes, job, sql, tables):
+    actual, expected, plan = job_outcomes[request.node.name].result()
     assert_same_rows(actual, expected)
     for unwanted in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert unwanted not in plan

@@ -2,6 +2,8 @@
 
 import random
 import shutil
+from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +15,7 @@ from kentro.sources.tables import stored_model
 from kentro.streaming.feed import FeedJob
 from kentro.streaming.lines import LineLabeller
 from tests.compare import assert_same_rows, duckdb_over
+from tests.helpers import side_by_side
 
 FEED_JOBS = [
     (streams.stream_cluster_windows, streams_sql.STREAM_CLUSTER_WINDOWS),
@@ -34,37 +37,52 @@ class Deliveries:
         self.data_dir = str(folder)
         shutil.copy(f"{source}/model_centroids.parquet", folder)
 
-    def deliver(self, third: int, repeats: int = 5) -> None:
-        chosen = self.order[third::3] + self.order[:repeats]
-        pq.write_table(self.rows.take(chosen), self.files / f"{third}.parquet")
+    def deliver(self, first_row: int, repeats: int = 5) -> None:
+        chosen = self.order[first_row::3] + self.order[:repeats]
+        pq.write_table(self.rows.take(chosen), self.files / f"{first_row}.parquet")
 
-    def check(self, result, sql: str) -> None:
-        assert_same_rows(result.toArrow(), duckdb_over(self.data_dir).sql(sql).to_arrow_table())
+    def expected(self, sql: str):
+        return duckdb_over(self.data_dir).sql(sql).to_arrow_table()
 
 
-def stopping_after(method):
-    def stop(*arguments, **options):
-        method(*arguments, **options)
-        raise OSError("stopped")
+@pytest.fixture(scope="module")
+def feed_outcomes(request, spark, awkward_tables, tmp_path_factory):
+    root, stops = tmp_path_factory.mktemp("feeds"), {}
 
-    return stop
+    def stoppable(method):
+        def call(self, *arguments, **options):
+            result = method(self, *arguments, **options)
+            job_name = Path(self.folder.path).relative_to(root).parts[0]
+            if stops.get(job_name) == method.__name__:
+                raise OSError(f"stopped after {stops.pop(job_name)}")
+            return result
+
+        return call
+
+    def outcome(job, sql):
+        feed = Deliveries(awkward_tables, "point_feed", root / job.__name__)
+        catch_up = partial(job, spark, feed.data_dir, f"{feed.data_dir}/out")
+        snapshots = []
+        # One stop follows a batch's first upsert, the other its last write but not yet its commit.
+        for first_row, stop in [(0, None), (1, "upsert"), (2, "process"), (5, None)]:
+            feed.deliver(first_row)
+            if stop:
+                stops[job.__name__] = stop
+                with pytest.raises(StreamingQueryException, match=f"stopped after {stop}"):
+                    catch_up()
+            snapshots.append((catch_up().toArrow(), feed.expected(sql)))
+        return snapshots
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(KeyedTable, "upsert", stoppable(KeyedTable.upsert))
+        patched.setattr(FeedJob, "process", stoppable(FeedJob.process))
+        return side_by_side(request, outcome)
 
 
 @pytest.mark.parametrize(("job", "sql"), FEED_JOBS, ids=[job.__name__ for job, _ in FEED_JOBS])
-def test_feed_jobs(spark, awkward_tables, tmp_path, monkeypatch, job, sql):
-    feed, output = Deliveries(awkward_tables, "point_feed", tmp_path / "in"), str(tmp_path / "out")
-    feed.deliver(0)
-    feed.check(job(spark, feed.data_dir, output), sql)
-    # One stop comes after a batch's first write, the other after its last but before its commit.
-    for third, (owner, step) in enumerate([(KeyedTable, "upsert"), (FeedJob, "process")], start=1):
-        feed.deliver(third)
-        with monkeypatch.context() as patched:
-            patched.setattr(owner, step, stopping_after(getattr(owner, step)))
-            with pytest.raises(StreamingQueryException, match="stopped"):
-                job(spark, feed.data_dir, output)
-        feed.check(job(spark, feed.data_dir, output), sql)
-    feed.deliver(5)
-    feed.check(job(spark, feed.data_dir, output), sql)
+def test_feed_jobs_are_right_after_every_delivery(request, feed_outcomes, job, sql):
+    for actual, expected in feed_outcomes[request.node.name].result():
+        assert_same_rows(actual, expected)
 
 
 def test_lines_are_labelled_or_quarantined_once(spark, awkward_tables, tmp_path):
@@ -72,7 +90,7 @@ def test_lines_are_labelled_or_quarantined_once(spark, awkward_tables, tmp_path)
     for third in range(3):
         lines.deliver(third, repeats=0)
         labelled = streams.stream_label_lines(spark, lines.data_dir, str(output))
-        lines.check(labelled, streams_sql.STREAM_LABEL_LINES)
+        assert_same_rows(labelled.toArrow(), lines.expected(streams_sql.STREAM_LABEL_LINES))
         # Without its commit record, the batch is run again on the next start.
         for record in (output / "checkpoint" / "commits").glob(f"*{third}*"):
             record.unlink()
