@@ -19,6 +19,7 @@ from kentro.session import get_session
 
 
 def integer(text: str) -> int:
+    """Like `int`, but without its tolerance for spaces, underscores and other digits."""
     if not re.fullmatch(INTEGER, text):
         raise ValueError(text)
     return int(text)
@@ -51,6 +52,7 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run or resume one clustering, and return the exit status."""
     options = parse_arguments(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("kentro").setLevel(logging.INFO)

@@ -55,6 +55,7 @@ class Step:
         return Model({cluster_id: found.center for cluster_id, found in self.clusters.items()})
 
     def shift(self, cluster_id: int) -> float:
+        """How far a surviving centroid moved."""
         return self.measure(self.previous[cluster_id], self.model[cluster_id])
 
     def moved(self, cluster_id: int) -> bool:
@@ -91,6 +92,7 @@ class Step:
         return rows
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The iteration as a table of `STEP_SCHEMA`."""
         return local_frame(spark, self.rows(), STEP_SCHEMA)
 
 
@@ -115,9 +117,11 @@ class Fit:
 
     @property
     def converged(self) -> bool:
+        """False if the fit was cut short while centroids were still moving."""
         return not self.steps or self.steps[-1].n_moved == 0
 
     def after(self, step: Step) -> Fit:
+        """This fit with one more iteration."""
         return replace(self, steps=(*self.steps, step))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
@@ -127,6 +131,7 @@ class Fit:
 
 
 def check_stopping_rule(tol: float, max_iter: int | None) -> None:
+    """Refuse a tolerance that could never be met, NaN included, and a cap below 1."""
     if not tol >= 0:
         raise ValueError(f"tol must be 0 or more, got {tol}")
     if max_iter is not None and max_iter < 1:

@@ -81,6 +81,7 @@ def squared_distance_sql(a: Axes, b: Axes) -> str:
 
 
 def distance_sql(a: Axes, b: Axes, metric: Metric = Metric.EUCLIDEAN) -> str:
+    """`distance`, as SQL text."""
     if metric is Metric.EUCLIDEAN:
         return f"sqrt({squared_distance_sql(a, b)})"
     if metric is Metric.CITY_BLOCK:

@@ -13,10 +13,12 @@ from kentro.functions.geometry import Axes, vector_sql
 
 
 def mean_sql(value: str) -> str:
+    """The mean of an expression."""
     return f"if(min({value}) = max({value}), min({value}), avg({value}))"
 
 
 def variance_sql(value: str) -> str:
+    """The population variance of an expression."""
     return f"if(min({value}) = max({value}), 0D, var_pop({value}))"
 
 

@@ -81,6 +81,7 @@ class Model(Mapping[int, Center]):
 
 
 def is_finite(location: Sequence[float | None] | None) -> bool:
+    """Whether a collected location is complete and has no NaN or infinity."""
     return location is not None and all(v is not None and math.isfinite(v) for v in location)
 
 

@@ -88,16 +88,11 @@ def average_clusters_by(
 
 
 def _totals(assigned: DataFrame, keys: list[str], axes: Axes, weight: str | None) -> list:
-    scale = f"{weight} * " if weight else ""
-    totals = F.expr(
-        f"""struct(
-            count(*) AS n_points,
-            {f"sum({weight})" if weight else "count(*)"} AS weight,
-            sum({scale}distance * distance) AS cost,
-            {vector_sql(f"sum({scale}double({axis}))" for axis in axes)} AS sums
-        ) AS totals"""
-    )
-    return sorted(assigned.groupBy(*keys, "cluster_id").agg(totals).collect())
+    pull = f"double({weight}) * " if weight else ""
+    total_weight = f"sum(double({weight}))" if weight else "count(*)"
+    sums = vector_sql(f"sum({pull}double({axis}))" for axis in axes)
+    totals = F.expr(f"struct(count(*), {total_weight}, sum({pull}distance * distance), {sums})")
+    return sorted(assigned.groupBy(*keys, "cluster_id").agg(totals.alias("totals")).collect())
 
 
 def _average_rows(

@@ -19,6 +19,7 @@ COPIES_PER_ROW = 100_000
 
 
 def check_k(k: int) -> None:
+    """Refuse a number of clusters whose ids would not be 32-bit integers from 0."""
     if not 1 <= k < 2**31:
         raise ValueError(f"k must be from 1 to {2**31 - 1}, got {k}")
 

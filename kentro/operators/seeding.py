@@ -46,6 +46,7 @@ class Seeds(list[Seed]):
         return Model((seed.cluster_id, seed.center) for seed in self)
 
     def to_frame(self, spark: SparkSession, score: str = "score") -> DataFrame:
+        """`cluster_id, point_id, center`, and the scores under the given name."""
         rows = [(seed.cluster_id, seed.point_id, seed.center, seed.score) for seed in self]
         schema = f"cluster_id int, point_id bigint, center array<double>, {score} double"
         return local_frame(spark, rows, schema)

@@ -102,14 +102,25 @@ def cluster_stability(
         fits = fit_many(halves(narrow), models, tol, max_iter, axes=own_axes, own_points=True)
     sizes = {cluster_id: [found.n_points] for cluster_id, found in clusters.items()}
     labelled = label_points(points, model, axes).withColumnRenamed("cluster_id", "original_id")
+    refitted = assign_to_own(halves(labelled), {no: fit.model for no, fit in fits.items()}, axes)
+    scores = _overlap_scores(refitted)
+    return attach_values(scores, "cluster_id", sizes, ["size"]).select(
+        "cluster_id",
+        F.col("size").cast("long").alias("n_points"),
+        *scores.columns[1:],
+        (F.col("mean_jaccard") >= RECOVERED_OVERLAP).alias("is_stable"),
+    )
+
+
+def _overlap_scores(refitted: DataFrame) -> DataFrame:
+    """Sum up, over the trials `model_no`, each `original_id`'s best overlap with a `cluster_id`."""
     shared = F.col("count")
     in_original, in_refit = (
         F.sum(shared).over(Window.partitionBy("model_no", side))
         for side in ("original_id", "cluster_id")
     )
-    scores = (
-        assign_to_own(halves(labelled), {number: fit.model for number, fit in fits.items()}, axes)
-        .groupBy("model_no", "original_id", "cluster_id")
+    return (
+        refitted.groupBy("model_no", "original_id", "cluster_id")
         .count()
         .withColumn("overlap", shared / (in_original + in_refit - shared))
         .groupBy("model_no", "original_id")
@@ -122,9 +133,3 @@ def cluster_stability(
             F.min("overlap").alias("min_jaccard"),
         )
     )
-    return attach_values(scores, "cluster_id", sizes, ["size"]).select(
-        "cluster_id",
-        F.col("size").cast("long").alias("n_points"),
-        *scores.columns[1:],
-        (F.col("mean_jaccard") >= RECOVERED_OVERLAP).alias("is_stable"),
-    )

@@ -6,7 +6,7 @@ import math
 from collections import Counter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kentro.frames import field_sql, local_frame
@@ -15,7 +15,7 @@ from kentro.functions.geometry import XY, Axes, vector_sql
 from kentro.functions.search import distances
 from kentro.model import Model, collect_centroids
 from kentro.operators.assign import assign_nearest
-from kentro.operators.averaging import cached_coordinates
+from kentro.operators.averaging import Clusters, cached_coordinates
 from kentro.operators.joins import attach_values
 from kentro.operators.lloyd import lloyd_step
 from kentro.operators.sampling import check_k, random_partition
@@ -107,6 +107,8 @@ def coreset(
         step = lloyd_step(narrow, rough, 0.0, axes)
         strata = step.clusters
         n_points = sum(stratum.n_points for stratum in strata.values())
+        # A point's need has a flat part and a part per unit of squared distance. Each part is
+        # shared out once over all points, and once equally over the strata.
         rates = {
             i: (
                 1 / n_points + 1 / (len(strata) * stratum.n_points),
@@ -114,27 +116,33 @@ def coreset(
             )
             for i, stratum in strata.items()
         }
-        rated = attach_values(assign_nearest(narrow, rough, axes), "cluster_id", rates, ["a", "b"])
-        ranked = rated.selectExpr(
-            key, "cluster_id", f"{vector_sql(axes)} AS center", "a + b * pow(distance, 2) AS need"
-        ).withColumn("priority", F.col("need") / uniform(salt(seed, "coreset"), key))
+        assigned = assign_nearest(narrow, rough, axes)
+        need = "flat + per_square * distance * distance"
+        ranked = (
+            attach_values(assigned, "cluster_id", rates, ["flat", "per_square"])
+            .selectExpr(key, "cluster_id", f"{vector_sql(axes)} AS center", f"{need} AS need")
+            .withColumn("priority", F.col("need") / uniform(salt(seed, "coreset"), key))
+        )
         # Needs are at least 1 / n_points and sum to at most 4, so 2 to 8 times `size` points pass
         # this bar in all. Without it, every task would offer `size` of its own.
         bar = 1 / (2 * size)
         contenders = ranked.where(F.col("priority") >= bar).orderBy(F.desc("priority"), key)
         rows = collect_centroids(contenders.limit(size + 1), len(axes))
     threshold = rows.pop().priority if len(rows) > size else bar
-    weights = [max(1.0, threshold / row.need) for row in rows]
-    sampled = Counter()
-    for row, weight in zip(rows, weights):
-        sampled[row.cluster_id] += weight
-    kept = [
-        (row[key], row.center, weight * strata[row.cluster_id].n_points / sampled[row.cluster_id])
-        for row, weight in zip(rows, weights)
-    ]
+    weights = _stratum_weights(rows, threshold, strata)
+    kept = [(row[key], row.center, weight) for row, weight in zip(rows, weights)]
     return local_frame(points.sparkSession, kept, schema)
 
 
+def _stratum_weights(rows: list[Row], threshold: float, strata: Clusters) -> list[float]:
+    """One over each row's chance of being kept, rescaled to sum to the size of its stratum."""
+    inverse_chances = [(row.cluster_id, max(1.0, threshold / row.need)) for row in rows]
+    totals = Counter()
+    for stratum, weight in inverse_chances:
+        totals[stratum] += weight
+    return [weight * strata[i].n_points / totals[i] for i, weight in inverse_chances]
+
+
 def fit_minibatch(
     points: DataFrame,
     start: Model,
@@ -163,11 +171,13 @@ def fit_minibatch(
         .where(uniform(salt(seed, "minibatch"), key) < F.col("_chance"))
         .withColumn("_weight", 1 / F.col("_chance"))
     )
+    # Unlike a number, a string in a filter stays out of the generated code, which batches share.
     pool = random_partition(pool, n_batches, seed, key)
+    pool = pool.withColumn("bucket", F.col("bucket").cast("string"))
     centers, masses, n_quiet = dict(first.model), dict.fromkeys(first.model, 0.0), 0
     with cached_coordinates(pool, axes, "_weight", "bucket") as (pool, axes):
         for number in range(max_batches):
-            batch = attach_values(pool, "bucket", {number % n_batches: [number]}, ["_batch"])
+            batch = pool.where(F.col("bucket") == str(number % n_batches))
             step = lloyd_step(batch, Model(centers), 0.0, axes, "_weight")
             for i, found in step.clusters.items():
                 masses[i] = _BATCH_MEMORY * masses[i] + found.weight

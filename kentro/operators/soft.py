@@ -33,6 +33,7 @@ class Mixture:
     log_likelihood: float | None = None
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per component."""
         parts = zip(self.ids, self.shares.tolist(), self.means.tolist(), self.covariances.tolist())
         return local_frame(
             spark,

@@ -48,6 +48,7 @@ class LabelledPoints:
         return self.table.version >= 0
 
     def read(self) -> DataFrame:
+        """The current points, with `changed_at` null for those that never changed."""
         return self.table.read().where("NOT deleted").drop("change_id", "deleted")
 
     def load(self, points: DataFrame, model: Model) -> None:
@@ -102,22 +103,9 @@ def daily_totals(
     if days is not None:
         given = local_frame(points.sparkSession, [(day,) for day in set(days)], "day date")
         reported = given.select(F.unix_date("day").alias("day"))
-    by_day = latest_per_key(dated, ["point_id", "since"], CHANGE_ORDER)
-    # At most one row per calendar day is left of even the most often changed point.
-    own_days = Window.partitionBy("point_id").orderBy("since")
-    next_change = F.lead("since", default=_NEVER).over(own_days)
-    changed = by_day.withColumn("until", next_change).where("NOT deleted")
-    first_changes = dated.groupBy("point_id").agg(F.min("since").alias("until"))
-    original = (
-        points.join(first_changes, "point_id", "left")
-        .fillna({"until": _NEVER})
-        .withColumn("since", F.lit(_ALWAYS))
-    )
-    columns = ("x", "y", "since", "until")
-    versions = original.select(*columns).unionByName(changed.select(*columns)).where(in_range())
     sums = [F.sum(name).alias(name) for name in ("n_points", "x", "y")]
     spans = (
-        label_points(versions, model)
+        label_points(_versions(points, dated).where(in_range()), model)
         .withColumn("n_points", F.lit(1))
         .groupBy("cluster_id", "since", "until")
         .agg(*sums)
@@ -140,3 +128,20 @@ def daily_totals(
             "try_divide(y, n_points) AS mean_y",
         )
     )
+
+
+def _versions(points: DataFrame, dated: DataFrame) -> DataFrame:
+    """Every location that a point has at the end of some day, from day `since` up to `until`."""
+    by_day = latest_per_key(dated, ["point_id", "since"], CHANGE_ORDER)
+    # At most one row per calendar day is left of even the most often changed point.
+    own_days = Window.partitionBy("point_id").orderBy("since")
+    next_change = F.lead("since", default=_NEVER).over(own_days)
+    changed = by_day.withColumn("until", next_change).where("NOT deleted")
+    first_changes = dated.groupBy("point_id").agg(F.min("since").alias("until"))
+    original = (
+        points.join(first_changes, "point_id", "left")
+        .fillna({"until": _NEVER})
+        .withColumn("since", F.lit(_ALWAYS))
+    )
+    columns = ("x", "y", "since", "until")
+    return original.select(*columns).unionByName(changed.select(*columns))

@@ -79,10 +79,17 @@ class RunReport:
 
 @dataclass(frozen=True)
 class _Input:
+    """The accepted lines of a job's input, where their coordinates are, and how many were not."""
+
     lines: DataFrame
     axes: Axes
     n_rejected: int
 
+    def locations(self) -> tuple[DataFrame, Axes]:
+        """The distinct locations, with their `copies` and a `point_id`, and their axes."""
+        columns = {f"axis{i}": F.expr(axis) for i, axis in enumerate(self.axes)}
+        return count_copies(self.lines.withColumns(columns), *columns), tuple(columns)
+
 
 def run(
     spark: SparkSession,
@@ -112,7 +119,7 @@ def run(
     model = None if start is None else load_model(spark, start, dim)
     folder = RunFolder.create(spark, output)
     text = _screen(lines, folder, dim, strict)
-    with _locations(text) as (points, axes):
+    with _cached_locations(text) as (points, axes):
         if model is None:
             model = _draw_saving(points, axes, folder, k, algo.lower(), seed)
         folder.save_model(LLOYD, 0, model)
@@ -151,7 +158,7 @@ def resume(
     folder.set_aside(folder.quarantine)
     text = _screen(lines, folder, dim, strict)
     if not converged:
-        with _locations(text) as (points, axes):
+        with _cached_locations(text) as (points, axes):
             fit = _fit_saving(points, axes, folder, step, model, tol, max_iter)
         model, step = fit.model, step + fit.n_iter
     _write_labels(text, model, folder)
@@ -197,8 +204,8 @@ def extend_model(
     lines, old = read_lines(spark, input_path), load_model(spark, model_path, dim)
     folder = RunFolder.create(spark, output)
     text = _screen(lines, folder, dim)
-    points = count_copies(text.lines, "features")
-    drawn = kmeanspp_step(points, old, seed, axes=text.axes, weight="copies") if old else None
+    points, axes = text.locations()
+    drawn = kmeanspp_step(points, old, seed, axes=axes, weight="copies") if old else None
     model = Model({**old, drawn.cluster_id: drawn.center}) if drawn else old
     write_centroids(spark, model, folder.model.path)
     rows = [(i, center, i not in old, drawn.score if drawn else 0.0) for i, center in model.items()]
@@ -256,11 +263,11 @@ def _screen(
 
 
 @contextmanager
-def _locations(text: _Input) -> Iterator[tuple[DataFrame, Axes]]:
-    """The distinct locations and their `copies`, written so that their shuffle is never redone."""
-    with Scratch(text.lines.sparkSession) as scratch:
-        counted = scratch.materialize(count_copies(text.lines, "features"))
-        with cached_coordinates(counted, text.axes, "point_id", "copies") as narrow:
+def _cached_locations(text: _Input) -> Iterator[tuple[DataFrame, Axes]]:
+    """The input's locations, written and then cached, so that their shuffle is never redone."""
+    points, axes = text.locations()
+    with Scratch(points.sparkSession) as scratch:
+        with cached_coordinates(scratch.materialize(points), axes, "point_id", "copies") as narrow:
             yield narrow
 
 

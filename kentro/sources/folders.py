@@ -64,6 +64,7 @@ class Folder:
         self.write_file(SUCCESS_MARKER)
 
     def move_to(self, target: Folder) -> None:
+        """Rename the folder to a path that is not taken."""
         target.refuse_existing()
         (file_system, source), (_, destination) = self._resolve(), target._resolve()
         file_system.mkdirs(destination.getParent())

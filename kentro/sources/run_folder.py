@@ -50,6 +50,7 @@ class RunFolder:
     def save_model(
         self, phase: str, step: int, model: Model, converged_within: float | None = None
     ) -> None:
+        """Save a step, setting an unfinished attempt aside and noting any tolerance it met."""
         folder = self.model_folder(phase, step)
         if folder.exists() and not folder.is_finished():
             self.set_aside(folder)

@@ -37,6 +37,7 @@ class Scratch:
         file_system.delete(path, True)
 
     def materialize(self, frame: DataFrame) -> DataFrame:
+        """Write a table here and read it back; it is readable until the block ends."""
         return materialize(frame, (self._folder / uuid.uuid4().hex).path)
 
 

@@ -81,18 +81,22 @@ def usable_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_centroids(
     spark: SparkSession, data_dir: str, name: str, table: str = "model_centroids"
 ) -> DataFrame:
+    """The rows of one named model, however many there are."""
     return read_table(spark, data_dir, table).where(F.col("model_name") == name)
 
 
 def stored_model(spark: SparkSession, data_dir: str, name: str = LIVE_MODEL) -> Model:
+    """One model of `model_centroids`, by default the one in use."""
     return Model.from_frame(stored_centroids(spark, data_dir, name))
 
 
 def stored_vector_model(spark: SparkSession, data_dir: str, name: str) -> Model:
+    """One model of `vector_centroids`."""
     centroids = stored_centroids(spark, data_dir, name, "vector_centroids")
     return Model.from_frame(centroids, FEATURE_CENTER)
 
 
 def stored_start(spark: SparkSession, data_dir: str, name: str = "main") -> Model:
+    """One start of `start_centroids`."""
     starts = read_table(spark, data_dir, "start_centroids")
     return Model.from_frame(starts.where(F.col("start_name") == name))

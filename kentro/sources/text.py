@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kentro.frames import once
+from kentro.frames import local_frame, once
 from kentro.functions.geometry import MAX_MAGNITUDE, XY, Axes, vector_axes
 from kentro.functions.numbers import NUMBER_TOKEN, PLAIN_NUMBER, format_number, number_text
 from kentro.model import Model
@@ -134,7 +134,11 @@ def write_model_folders(centroids: DataFrame, path: str, name: str, axes: Axes =
 
 def read_model_folders(spark: SparkSession, path: str, name: str, dim: int = 2) -> DataFrame:
     """Read what `write_model_folders` saved: `name`, `cluster_id`, `center` and `line`."""
-    lines = spark.read.schema("line string, model string").text(path)
+    schema = "line string, model string"
+    if any(child.startswith("model=") for child in Folder(spark, path).children()):
+        lines = spark.read.schema(schema).text(path)
+    else:
+        lines = local_frame(spark, [], schema)
     model_name = F.url_decode(F.coalesce("model", F.lit(""))).alias(name)
     good = parse_centroids(lines, dim).where(F.col("status") == GOOD)
     return good.select(model_name, "cluster_id", "center", "line")

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kentro.fit import Cluster
 from kentro.frames import local_frame
 from kentro.model import Model
 from kentro.operators.lloyd import lloyd_step
@@ -24,6 +25,14 @@ class _Centroid(NamedTuple):
     start_x: float
     start_y: float
 
+    def next_morning(self, decay: float) -> _Centroid:
+        return _Centroid(0, self.x, self.y, self.mass * decay, self.x, self.y)
+
+    def absorb(self, won: Cluster) -> _Centroid:
+        mass, pairs = self.mass + won.n_points, zip((self.x, self.y), won.center)
+        x, y = ((self.mass * own + won.n_points * mean) / mass for own, mean in pairs)
+        return self._replace(n_readings=self.n_readings + won.n_points, x=x, y=y, mass=mass)
+
 
 class DecayingModel(ExactlyOnceJob):
     """The model after each UTC day on which readings were received.
@@ -31,6 +40,9 @@ class DecayingModel(ExactlyOnceJob):
     A day multiplies all masses by `decay` and assigns its readings to the centroids as they stood
     that morning. A centroid moves to the mass-weighted mean of itself and what it won, and never
     vanishes. Readings for a day that is already past cause the days since to be replayed.
+
+    The model after every day is saved, in one write for all the days of a batch, and that table is
+    also the state from which a restart carries on.
     """
 
     logged = ("reading_id", "x", "y")
@@ -66,21 +78,10 @@ class DecayingModel(ExactlyOnceJob):
                 earlier = self._earlier(fresh, [day], batch_id).select(*self.logged)
                 readings = readings.unionByName(earlier.dropDuplicates(["reading_id"]))
             if day != saved_day:
-                state = {
-                    i: _Centroid(0, c.x, c.y, c.mass * self.decay, c.x, c.y)
-                    for i, c in state.items()
-                }
-            state = _absorb(state, readings)
+                state = {i: centroid.next_morning(self.decay) for i, centroid in state.items()}
+            morning = Model((i, (c.start_x, c.start_y)) for i, c in state.items())
+            for i, won in lloyd_step(readings, morning, 0.0).clusters.items():
+                state[i] = state[i].absorb(won)
             rows += [(datetime.date.fromisoformat(day), i, *c) for i, c in state.items()]
         daily = local_frame(self.spark, rows, self.models.schema)
         self.models.upsert(daily.coalesce(1), version=batch_id)
-
-
-def _absorb(state: dict[int, _Centroid], readings: DataFrame) -> dict[int, _Centroid]:
-    morning = Model((i, (c.start_x, c.start_y)) for i, c in state.items())
-    updated = dict(state)
-    for i, won in lloyd_step(readings, morning, 0.0).clusters.items():
-        old, mass = state[i], state[i].mass + won.n_points
-        x, y = ((old.mass * at + won.n_points * to) / mass for at, to in zip(old[1:3], won.center))
-        updated[i] = old._replace(n_readings=old.n_readings + won.n_points, x=x, y=y, mass=mass)
-    return updated
