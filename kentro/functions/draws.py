@@ -2,6 +2,7 @@
 
 Each number is a hash of a salt and the row's key. Unlike `rand`, it does not depend on row order
 or partitioning, so a task that runs again after an executor is lost draws the same numbers.
+Arguments given as strings are SQL expressions.
 """
 
 from __future__ import annotations
@@ -20,20 +21,28 @@ def salt(seed: int, *purpose: object) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest()) >> 1
 
 
-def random_bits(draw_salt: int | Column, *key: str | Column) -> Column:
+def random_bits(draw_salt: int | str, *key: str) -> Column:
     """A uniform 64-bit integer for each value of `key`."""
-    return F.xxhash64(F.lit(draw_salt).cast("long"), *key)
+    return F.expr(_bits_sql(draw_salt, key))
 
 
-def uniform(draw_salt: int | Column, *key: str | Column) -> Column:
+def uniform(draw_salt: int | str, *key: str) -> Column:
     """A uniform double strictly between 0 and 1."""
-    return (F.shiftrightunsigned(random_bits(draw_salt, *key), 12) + 0.5) / float(2**52)
+    return F.expr(_uniform_sql(draw_salt, key))
 
 
-def race_score(weight: Column, draw_salt: int | Column, *key: str | Column) -> Column:
-    """A score that is highest for each row with chance proportional to its weight.
+def race_score(weight: str, draw_salt: int | str, *key: str) -> Column:
+    """A score that is highest for each row with chance proportional to its `weight`.
 
     Rows race with exponential finishing times (Efraimidis and Spirakis, 2006). That turns a
     weighted draw into a maximum, which needs no running total over the rows.
     """
-    return weight / -F.ln(uniform(draw_salt, *key))
+    return F.expr(f"({weight}) / -ln({_uniform_sql(draw_salt, key)})")
+
+
+def _bits_sql(draw_salt: int | str, key: tuple[str, ...]) -> str:
+    return f"xxhash64(bigint({draw_salt}), {', '.join(key)})"
+
+
+def _uniform_sql(draw_salt: int | str, key: tuple[str, ...]) -> str:
+    return f"(shiftrightunsigned({_bits_sql(draw_salt, key)}, 12) + 0.5D) / {2**52}D"

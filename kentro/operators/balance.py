@@ -129,7 +129,10 @@ def _cheapest_flows(
 def _apply_quotas(
     celled: DataFrame, flows: dict[int, Counter], ids: list[int], key: str
 ) -> DataFrame:
-    """Add `cluster_id`. Only the few cells that are divided between centroids are shuffled."""
+    """Add `cluster_id`. Only the few cells that are divided between centroids are shuffled.
+
+    The quotas are broadcast: they follow the cells, whose number was checked when collecting them.
+    """
     spark = celled.sparkSession
     whole = [(cell, ids[min(flow)]) for cell, flow in flows.items() if len(flow) == 1]
     targets = local_frame(spark, whole, "_cell long, cluster_id int")

@@ -61,6 +61,7 @@ def assign_named(
     names = local_frame(
         points.sparkSession, enumerate(text for text, _ in named), f"cluster_id int, {name} string"
     )
+    # The names passed the same size check as their centroids.
     assigned = assign_nearest(points.drop(name), model, axes).join(F.broadcast(names), "cluster_id")
     kept = columns_except(points, name, "cluster_id", "distance")
     return assigned.select(*kept, name, "distance")

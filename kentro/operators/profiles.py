@@ -2,6 +2,7 @@
 
 A cluster may hold most of the points, so nothing here partitions points by cluster. Windows run
 over aggregated rows, or are top-n filters that Spark applies in every task before the shuffle.
+Whatever is collected or broadcast has one row per centroid of a model that is already in memory.
 """
 
 from __future__ import annotations

@@ -1,4 +1,7 @@
-"""Scores for whole models. Coordinates must be in range."""
+"""Scores for whole models. Coordinates must be in range.
+
+Whatever is collected or broadcast has one row per model, or per centroid, already in memory.
+"""
 
 from __future__ import annotations
 

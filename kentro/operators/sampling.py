@@ -66,7 +66,7 @@ def weighted_sample(
     picked = local_frame(rows.sparkSession, picks, "draw_no int, _lot bigint")
     if draws <= _MAX_BROADCAST_DRAWS:
         picked = F.broadcast(picked)
-    score = race_score(F.col(weight), salt(seed, "race"), "draw_no", key)
+    score = race_score(weight, salt(seed, "race"), "draw_no", key)
     return (
         eligible.join(picked, "_lot")
         .groupBy("draw_no")

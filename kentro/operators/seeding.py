@@ -7,7 +7,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kentro.frames import local_frame
@@ -223,12 +223,12 @@ def _draw(
         candidates = points.selectExpr("*", "1D AS distance", *numbers)
     power = _by_model({number: double_sql(trials[number].power) for number in models})
     salts = _by_model({n: f"{salt(trials[n].seed, 'centroid', next_ids[n])}L" for n in models})
-    chance = F.pow("distance", power) * (F.col(weight) if weight else 1)
+    chance = f"pow(distance, {power}) * {weight or 1}"
     winner = f"max_by({key}, _score), {best_location_sql(axes, '_score')}"
     outcome = F.expr(f"struct(max(model_no), {winner}, sum(_chance), count_if(_chance IS NULL))")
     rows = (
-        candidates.withColumn("_chance", chance)
-        .withColumn("_score", race_score(F.col("_chance"), salts, key))
+        candidates.selectExpr("*", f"{chance} AS _chance")
+        .withColumn("_score", race_score("_chance", salts, key))
         .groupBy(*["model_no"] if len(models) > 1 else [])
         .agg(outcome)
         .collect()
@@ -245,7 +245,7 @@ def _draw(
     return drawn
 
 
-def _by_model(values: Mapping[int, str]) -> Column:
+def _by_model(values: Mapping[int, str]) -> str:
     """Look a literal up by `model_no`, which keeps it out of the generated code."""
     slots = (values.get(number, "NULL") for number in range(max(values) + 1))
-    return F.expr(f"get({vector_sql(slots)}, model_no)")
+    return f"get({vector_sql(slots)}, model_no)"

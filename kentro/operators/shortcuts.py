@@ -46,8 +46,8 @@ def oversample(
         uncovered = points.withColumn("distance", F.lit(1.0))
         if found:
             uncovered = assign_nearest(points, found.model, axes).where("distance > 0")
-        score = race_score(F.col("distance") ** 2, salt(seed, "oversample", n_passes), key)
-        lot = F.pmod(random_bits(salt(seed, "lot", n_passes), *map(F.expr, axes)), 8 * per_pass)
+        score = race_score("distance * distance", salt(seed, "oversample", n_passes), key)
+        lot = F.pmod(random_bits(salt(seed, "lot", n_passes), *axes), 8 * per_pass)
         winners = uncovered.withColumn("_score", score).groupBy(lot).agg(*winner)
         rows = collect_centroids(winners.orderBy(F.desc("_score")).limit(per_pass), len(axes))
         if not rows:
