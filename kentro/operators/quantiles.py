@@ -28,12 +28,12 @@ _FEWEST_BUCKETS, _MOST_BUCKETS = 4, 4096
 
 
 class Position(NamedTuple):
-    """The bucket that holds a percentile. If `is_exact`, the percentile is its `high`."""
+    """The bucket that holds a percentile, and its `value` if that is one of the bucket's ends."""
 
     bucket: int
     low: float
     high: float
-    is_exact: bool
+    value: float | None
 
 
 def exact_percentile(
@@ -48,8 +48,8 @@ def exact_percentile(
         buckets, ranges = histogram(rows, group, value, ranges), {}
         for key, own in buckets.groupby("key"):
             at = locate(own.set_index("bucket").sort_index(), percent)
-            if at.is_exact:
-                found[key] = (at.high, int(own["n"].sum()))
+            if at.value is not None:
+                found[key] = (at.value, int(own["n"].sum()))
             else:
                 ranges[key] = (at.low, at.high)
     return found
@@ -78,4 +78,5 @@ def locate(buckets: pd.DataFrame, percent: int) -> Position:
     rank = max(-(-int(reached[-1]) * percent // 100), 1)
     at = reached.searchsorted(rank)
     low, high = float(buckets["low"].iat[at]), float(buckets["high"].iat[at])
-    return Position(buckets.index[at], low, high, low == high or rank == reached[at])
+    ends = {reached[at] - buckets["n"].iat[at] + 1: low, reached[at]: high}
+    return Position(buckets.index[at], low, high, low if low == high else ends.get(rank))

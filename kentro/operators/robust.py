@@ -12,7 +12,7 @@ from kentro.functions.geometry import XY, Axes, Metric, vector_sql
 from kentro.model import Center, Model
 from kentro.operators.assign import assign_nearest
 from kentro.operators.averaging import average_clusters, cached_coordinates
-from kentro.operators.quantiles import UNKNOWN, exact_percentile, histogram, locate
+from kentro.operators.quantiles import UNKNOWN, Range, exact_percentile, histogram, locate
 from kentro.operators.seeding import farthest_points
 
 
@@ -72,7 +72,8 @@ def fit_trimmed(
                 if buckets.empty:
                     return {}
                 pooled = buckets.groupby("bucket").agg({"n": "sum", "low": "min", "high": "max"})
-                if (at := locate(pooled, keep_percent)).is_exact:
+                at = locate(pooled, keep_percent)
+                if at.value == at.high:
                     break
                 guess = (at.low, at.high)
             cutoff, previous = at.high, model
@@ -94,7 +95,7 @@ def fit_medians(
     Of an even number of values, the lower middle one is the median.
     """
     dim = len(axes)
-    previous = None
+    previous = Model()
     with cached_coordinates(points, axes) as (narrow, axes):
 
         def update(model: Model) -> dict[int, Cluster]:
@@ -104,12 +105,11 @@ def fit_medians(
                 .selectExpr("cluster_id", f"posexplode({vector_sql(axes)}) AS (axis, value)")
                 .selectExpr(f"cluster_id * {dim}L + axis AS slot", "value")
             )
-            guesses = {i * dim + axis: UNKNOWN for i in model for axis in range(dim)}
-            if previous:
-                # Medians rarely move farther than the largest move of the iteration before.
-                reach = max(_city_block(center, previous[i]) for i, center in model.items())
-                coordinates = (value for center in model.values() for value in center)
-                guesses = {slot: (c - reach, c + reach) for slot, c in zip(guesses, coordinates)}
+            guesses = {
+                i * dim + axis: guess
+                for i, center in model.items()
+                for axis, guess in enumerate(_median_guesses(center, previous.get(i)))
+            }
             found, previous = exact_percentile(values, "slot", "value", 50, guesses), model
             sizes = {i: found[i * dim][1] for i in model if i * dim in found}
             return {
@@ -120,5 +120,13 @@ def fit_medians(
         return iterate(start, update, tol, max_iter, measure=_city_block)
 
 
+def _median_guesses(center: Center, before: Center | None) -> list[Range]:
+    """A centroid rarely moves farther than it did in the iteration before."""
+    if before is None:
+        return [UNKNOWN] * len(center)
+    reach = _city_block(center, before)
+    return [(value - reach, value + reach) for value in center]
+
+
 def _city_block(a: Center, b: Center) -> float:
     return sum(abs(p - q) for p, q in zip(a, b))
