@@ -1,5 +1,6 @@
 """Whichever way a size check decides, the result is the same."""
 
+from functools import partial
 from math import nan
 
 import numpy as np
@@ -7,9 +8,15 @@ import pytest
 
 from kentro import XY, Model, assign_nearest
 from kentro.frames import local_frame
+from kentro.functions.geometry import unpack_center
 from kentro.operators.grouped import assign_per_group, fit_per_group
+from kentro.operators.hierarchy import subcluster
 from kentro.operators.joins import attach_values
 from kentro.operators.large_models import assign_from_table, assign_named, fit_from_table
+from kentro.operators.profiles import cluster_exemplars, cluster_outliers, removal_costs
+from kentro.operators.robust import fit_medians, fit_trimmed
+from kentro.operators.silhouettes import silhouette_estimate, silhouette_squared
+from tests.compare import assert_same_rows
 from tests.helpers import assert_same_model, blobs, brute_lloyd, brute_nearest, column, plane
 
 LOCATIONS = np.floor(blobs([(0, 0), (9, 0), (0, 9)], size=20, spread=2))
@@ -110,3 +117,33 @@ def test_fitting_within_groups(grouped, each_way_of_fitting, max_iter):
         model, labels, n_iter = brute_lloyd(points, start, 0.3, max_iter or 99)
         assert_same_model(Model(row[1:3] for row in own), model)
         assert [row[3:] for row in own] == [((labels == i).sum(), n_iter) for i in model]
+
+
+def medians(points, model):
+    return unpack_center(fit_medians(points, model, 0.1, 2).to_frame(points.sparkSession))
+
+
+def trimmed_means(points, model):
+    fit, _ = fit_trimmed(points, model, 90, 0, 2)
+    return unpack_center(fit.to_frame(points.sparkSession))
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        silhouette_squared,
+        silhouette_estimate,
+        removal_costs,
+        partial(cluster_exemplars, count=2),
+        partial(cluster_outliers, deviations=1),
+        partial(subcluster, tol=0.1, max_iter=2),
+        medians,
+        trimmed_means,
+    ],
+)
+def test_reports_and_variants_also_work_with_wide_models(spark, monkeypatch, report):
+    points = plane(spark, blobs([(0, 0), (9, 0), (0, 9)], size=20, spread=2))
+    narrow = report(points, MODEL).toArrow()
+    monkeypatch.setattr("kentro.operators.assign.MAX_UNROLLED_TERMS", 0)
+    monkeypatch.setattr("kentro.operators.joins.MAX_LITERAL_KEYS", 0)
+    assert_same_rows(report(points, MODEL).toArrow(), narrow)

@@ -22,7 +22,8 @@ from kentro import (
 from kentro.frames import local_frame
 from kentro.functions.numbers import format_number, parse_number, to_number
 from kentro.plans import loading
-from kentro.sources.text import parse_points
+from kentro.sources.tables import SCHEMAS
+from kentro.sources.text import parse_points, read_model_folders, write_model_folders
 from tests.helpers import column, lines_in, settings, table_rows, write_lines
 
 NUMBERS = {
@@ -149,3 +150,8 @@ def test_loading_reports_what_it_passes_over(spark, awkward_tables, tmp_path):
         ("out/early", "lloyd", 0),
         ("out/harbor", "lloyd", 4),
     ]
+
+
+def test_saving_no_models_reads_back_as_none(spark, tmp_path):
+    write_model_folders(local_frame(spark, [], SCHEMAS["set_centroids"]), f"{tmp_path}/m", "set_id")
+    assert read_model_folders(spark, f"{tmp_path}/m", "set_id").isEmpty()
