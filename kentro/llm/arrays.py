@@ -52,6 +52,13 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The stable sorting order of keys from 0 to 2**32, several times faster than `argsort`."""
+    tagged = keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    return tagged.view(np.int64) & 0xFFFFFFFF
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive slices of total size at most `limit`, or else of one item."""
     bounds, start = bounds_of(sizes), 0
