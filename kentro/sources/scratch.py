@@ -36,9 +36,13 @@ class Scratch:
         file_system, path = self._folder._resolve()
         file_system.delete(path, True)
 
+    def new_path(self) -> str:
+        """A path in this folder that nothing has used before."""
+        return (self._folder / uuid.uuid4().hex).path
+
     def materialize(self, frame: DataFrame) -> DataFrame:
         """Write a table here and read it back; it is readable until the block ends."""
-        return materialize(frame, (self._folder / uuid.uuid4().hex).path)
+        return materialize(frame, self.new_path())
 
 
 def _shared_folder(spark: SparkSession) -> str:
