@@ -1,14 +1,68 @@
-"""Complete corpus jobs. Each takes a session and the folder that holds the Parquet tables."""
+"""Complete corpus jobs. Each takes a session and the folder that holds the Parquet tables.
+
+The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic),
+`pages` (page_id, url, html) and `embeddings` (vec_id, embedding). Vocabulary files are taken from
+the folder that TOKENIZER_DIR names. Each operator's docstring says how it treats odd rows.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kentro.llm import top_k, warc
+from kentro.llm.corpus import keep
 from kentro.llm.jaccard import jaccard_components
+from kentro.llm.licenses import scan_licenses
+from kentro.llm.packing import BinRule, cut_pieces, pack_pieces
+from kentro.llm.quality import OrdinalModel, fit_quality, score_quality
 from kentro.llm.repeats import remove_repeats
+from kentro.llm.sentence_pieces import encode_pieces
+from kentro.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from kentro.llm.word_cache import vocabulary_file
+from kentro.sources.scratch import Scratch
 from kentro.sources.tables import read_table
 
+# A fifth of the documents is never learned from, so that the classifiers can be judged on it.
+HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
+
+# Ratings have three grades: 0 badly written, 1 well written but toxic, 2 well written and clean.
+GRADE = "CASE WHEN quality = 0 THEN 0 WHEN quality = 1 THEN if(toxic = 1, 1, 2) END"
+WELL_WRITTEN = 1
+
+SEQUENCE_TOKENS = 2048
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, and report each page's record as it is read back."""
+    with Scratch(spark) as scratch:
+        path = scratch.new_path()
+        warc.write_archives(read_table(spark, data_dir, "pages"), path, min_revisit_bytes=1000)
+        records = warc.read_archives(spark, path).selectExpr(
+            *("page_id", "record_type", "record_id", "refers_to", "stored_bytes"),
+            "bigint(length(payload)) AS payload_bytes",
+            "sha1(payload) AS payload_digest",
+        )
+        listed = keep(records, "records")
+    return warc.resolve_revisits(listed, "payload_bytes", "payload_digest").selectExpr(
+        *("page_id", "payload_bytes", "payload_digest", "record_type"),
+        "response_page_id AS refers_to",
+    )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the 32k SentencePiece model, verified and decoded again."""
+    encoded = encode_pieces(_texts(spark, data_dir), vocabulary_file("piece_bpe_32k.model"))
+    return encoded.selectExpr(
+        "doc_id", "bigint(size(ids)) AS n_tokens", "ids", "n_mismatched", "round_trip"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each id divisible by 20, the 20 highest inner products among all other embeddings."""
+    vectors = top_k.quantise(read_table(spark, data_dir, "embeddings"), scale=64)
+    return top_k.search(top_k.build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
 
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every 100-byte passage that occurred before, and report what each document lost."""
@@ -18,10 +72,78 @@ def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names (`base_labels`) or also quotes (`labels`).
+
+    `score` is the best containment of a matching template, and 0 if none matches.
+    """
+    return scan_licenses(_texts(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(mentions)) AS n_base",
+        "array_min(mentions.word) AS first_word",
+        "array_max(mentions.word) AS last_word",
+        "array_join(sort_array(array_distinct(mentions.label)), ',') AS base_labels",
+        "array_join(sort_array(array_union(mentions.label, matches.label)), ',') AS labels",
+        "coalesce(array_max(matches.containment), 0D) AS score",
+        "bigint(size(matches)) AS n_matches",
+    )
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, and as `score` the probability that it is well written."""
+    scored = score_quality(_texts(spark, data_dir), quality_model(spark, data_dir), WELL_WRITTEN)
+    return scored.selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "tail_probability AS score",
+        "int(tail_probability >= 0.5) AS predicted",
+        "expected_grade",
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are connected by a five-word Jaccard similarity of 0.75 or more."""
     return jaccard_components(_texts(spark, data_dir), threshold=0.75, n_words=5)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, and how many toxic passages it has."""
+    return score_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir)).selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "score",
+        "int(score >= 0.5) AS predicted",
+        "bigint(size(passages)) AS n_passages",
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences, and list each piece's place."""
+    return packing_plan(_texts(spark, data_dir))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Each piece's place in a sequence, with a checksum for its ids, which are thus not shuffled."""
+    pieces = cut_pieces(docs, vocabulary_file("byte_bpe_50k.json"), SEQUENCE_TOKENS)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(checked, BinRule(tokens=SEQUENCE_TOKENS))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> OrdinalModel:
+    """The quality model of the labelled documents that are not held out."""
+    ratings = _training_labels(spark, data_dir).selectExpr("doc_id", f"{GRADE} AS grade")
+    return fit_quality(_texts(spark, data_dir), ratings)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model of the labelled documents that are not held out."""
+    return fit_toxicity(_texts(spark, data_dir), _training_labels(spark, data_dir))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
