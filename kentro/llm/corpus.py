@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from kentro.frames import once, quoted
 from kentro.llm.texts import CHUNK_BYTES, text_chunks
-from kentro.sources.scratch import materialize, new_path
+from kentro.sources.scratch import Scratch, materialize, new_path
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+_ROW_OVERHEAD_BYTES = 24
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def column(name: str) -> Column:
@@ -31,6 +37,31 @@ def keep(frame: DataFrame, purpose: str) -> DataFrame:
     return materialize(frame, new_path(frame.sparkSession, purpose))
 
 
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[Scratch]:
+    """A scratch folder for a job of several steps, each of which ends in a written table.
+
+    Meanwhile Spark deletes a step's shuffle files as soon as the step is done. Otherwise they would
+    add up on the executors' disks until some later garbage collection.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        with Scratch(spark) as scratch:
+            yield scratch
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 8) -> DataFrame:
+    """Spare the texts a shuffle if the written table that they are joined with is measured small.
+
+    A larger table is left to a shuffle join, with the same result.
+    """
+    size = stored.agg(F.sum(F.lit(row_bytes) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+
+
 def id_and_text(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Only `doc_id` and `text`, whatever the caller's table calls them."""
     return docs.select(

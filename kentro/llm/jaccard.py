@@ -30,7 +30,16 @@ from pyspark.sql import functions as F
 
 from kentro.llm.arrays import bounds_of, span_positions, to_struct
 from kentro.llm.components import connected_components
-from kentro.llm.corpus import add_columns, column, id_and_text, keep, one_row_per_id, spare_name
+from kentro.llm.corpus import (
+    add_columns,
+    broadcast_if_small,
+    column,
+    id_and_text,
+    keep,
+    one_row_per_id,
+    spare_name,
+    working_space,
+)
 from kentro.llm.count_tree import CountTree, count_vectors, reaches
 from kentro.llm.shingles import ShingledCorpus, shingle_sets
 from kentro.llm.texts import Texts, to_binary
@@ -67,7 +76,7 @@ def jaccard_join(
     """List all links. Their number can grow with the square of a group of near copies."""
     docs = one_row_per_id(id_and_text(docs, key, text), "doc_id", "text")
     search = _Search.of(threshold, n_words, tile_sets, all_links=True)
-    with Scratch(docs.sparkSession) as scratch:
+    with working_space(docs.sparkSession) as scratch:
         corpus = ShingledCorpus(docs, n_words, scratch)
         placed = search.place(docs, corpus, scratch)
         links = search.across_tiles(placed.selectExpr("*", "doc_id AS label", "true AS seeks"))
@@ -110,11 +119,11 @@ def drop_near_duplicates(
         .where("component_id < doc_id")
         .select(F.col("doc_id").alias(copy_id))
     )
-    return docs.join(copies, column(key) == F.col(copy_id), "left_anti")
+    return docs.join(broadcast_if_small(copies), column(key) == F.col(copy_id), "left_anti")
 
 
 def _components(docs: DataFrame, search: _Search) -> DataFrame:
-    with Scratch(docs.sparkSession) as scratch:
+    with working_space(docs.sparkSession) as scratch:
         corpus = ShingledCorpus(docs, search.n_words, scratch)
         placed = search.place(docs, corpus, scratch)
         roots = connected_components(search.along_tiles(placed).select("high", "low"), scratch)
@@ -173,13 +182,14 @@ class _Search:
             F.max("reach").alias("most_reach"),
             F.expr(self._tile_count).alias("n_tiles"),
         )
-        places = (
+        places = scratch.materialize(
             join_skewed(cells, totals.where("n_sets > 1"), "cell")
             .where("least_size <= reach AND n_shingles <= most_reach")
             .groupBy("doc_id", "n_shingles")
             .agg(F.collect_list(F.struct("cell", "reach", "n_tiles")).alias("places"))
         )
-        sets = add_columns(docs.join(places, "doc_id"), self._sets, "shingles binary", F.col("text"))
+        wanted = docs.join(broadcast_if_small(places, 16 + 32 * F.size("places")), "doc_id")
+        sets = add_columns(wanted, self._sets, "shingles binary", F.col("text"))
         stored = scratch.materialize(sets.drop("text"))
         return stored.selectExpr("doc_id", "n_shingles", "shingles", "inline(places)")
 
