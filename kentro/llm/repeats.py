@@ -39,11 +39,18 @@ from kentro.llm.arrays import (
     span_positions,
     to_struct,
 )
-from kentro.llm.corpus import add_columns, column, id_and_text, keep, one_row_per_id, spare_name
+from kentro.llm.corpus import (
+    add_columns,
+    column,
+    id_and_text,
+    keep,
+    one_row_per_id,
+    spare_name,
+    working_space,
+)
 from kentro.llm.packs import DEAL_BYTES, Packs, bucket_count
 from kentro.llm.suffix_sort import later_copies
 from kentro.llm.texts import Texts, eight_bytes, hash_spans, text_chunks, to_binary
-from kentro.sources.scratch import Scratch
 
 ANCHORS_PER_BUCKET = 2**20
 BYTES_PER_BUCKET = 16 * 2**20
@@ -96,7 +103,7 @@ def remove_repeats(
         .agg(F.collect_list(F.struct("start", "end")).alias(spans))
     )
     return add_columns(
-        docs.join(listed, column(key) == F.col(owner), "left"),
+        docs.join(listed.hint("merge"), column(key) == F.col(owner), "left"),
         partial(_cut_out, whole_characters=whole_characters),
         "kept binary, n_bytes long, n_removed long, n_spans long",
         column(text),
@@ -109,7 +116,7 @@ def _repeated_spans(docs: DataFrame, width: int, hot_windows: int) -> DataFrame:
         raise ValueError("width must be positive")
     spark = docs.sparkSession
     docs = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= width))
-    with Scratch(spark) as scratch:
+    with working_space(spark) as scratch:
         shared = scratch.materialize(_shared_runs(docs, width))
         hot, n_bytes = _weigh_anchors(shared, width, hot_windows)
         n_buckets = bucket_count(spark, n_bytes, BYTES_PER_BUCKET)
@@ -117,7 +124,7 @@ def _repeated_spans(docs: DataFrame, width: int, hot_windows: int) -> DataFrame:
             F.collect_list(F.struct("start", "n_windows", "anchor")).alias("runs")
         )
         # In order of id, a task knows which copy is first, and deals alike if it is run again.
-        ordered = docs.join(listed, "doc_id").sortWithinPartitions("doc_id")
+        ordered = docs.join(listed.hint("merge"), "doc_id").sortWithinPartitions("doc_id")
         packs = ordered.mapInArrow(
             lambda rows: _deal_windows(rows, width, hot, n_buckets), _WINDOWS.schema
         )

@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kentro.llm import warc_format
+from kentro.llm.corpus import broadcast_if_small, working_space
 from kentro.llm.texts import text_chunks
 from kentro.operators.joins import join_skewed
 from kentro.sources.folders import Folder
+from kentro.sources.scratch import Scratch
 
 SUFFIX = ".warc.zst"
 ARCHIVE_BYTES = 32 * 2**20
@@ -91,9 +93,10 @@ def write_archives(
         for archive in _archives(records, dictionary, date, level, archive_bytes):
             yield pa.record_batch({"archive": [archive]})
 
-    archives = _with_originals(pages, min_revisit_bytes).mapInArrow(write, "archive binary")
-    writer = archives.selectExpr("string(archive)").write.option("maxRecordsPerFile", 1)
-    writer.text(path, compression="none", lineSep="\n")
+    with working_space(pages.sparkSession) as scratch:
+        marked = _with_originals(pages, min_revisit_bytes, scratch)
+        archives = marked.mapInArrow(write, "archive binary").selectExpr("string(archive)")
+        archives.write.option("maxRecordsPerFile", 1).text(path, compression="none", lineSep="\n")
     _name_archives(folder)
 
 
@@ -125,16 +128,17 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+def _with_originals(pages: DataFrame, min_revisit_bytes: int, scratch: Scratch) -> DataFrame:
     """Add `original`, the page that stores the payload, to pages whose payload is repeated."""
     digested = pages.withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    repeated = (
+    repeated = scratch.materialize(
         digested.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
         .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    return join_skewed(digested, repeated, "digest", "left").drop("digest", "n")
+    originals = broadcast_if_small(repeated, 96 + F.zeroifnull(F.octet_length("original.url")))
+    return join_skewed(digested, originals, "digest", "left").drop("digest", "n")
 
 
 def _build_dictionary(pages: DataFrame, date: str) -> bytes:

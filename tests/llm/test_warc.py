@@ -28,7 +28,7 @@ def made_up_pages() -> list[tuple]:
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("warc") / "crawl 1"
     pages = with_clutter(local_frame(spark, made_up_pages(), SCHEMA), "payload", "original")
-    warc.write_archives(pages, str(path), archive_bytes=8000)
+    warc.write_archives(pages.coalesce(2), str(path), archive_bytes=4000)
     return path
 
 
