@@ -16,11 +16,6 @@ from kentro.model import Center, Model
 # Shifts below this are reported as 0.
 NEGLIGIBLE_SHIFT = 1e-9
 
-# Spark adds partial sums in arrival order, so the mean of an unchanged cluster can differ in its
-# last bits between iterations. A shift this small, relative to the coordinates, is not a move;
-# otherwise a fit with a tolerance of 0 might never end.
-SUMMATION_NOISE = 1e-13
-
 STEP_SCHEMA = (
     "cluster_id int, center array<double>, n_points bigint, weight double, "
     "shift double, moved boolean"
@@ -32,13 +27,18 @@ class Cluster:
     """What one iteration found for one centroid.
 
     `weight` is the total weight of its points, and `cost` their weighted squared distance to the
-    centroid before it moved to `center`.
+    centroid before it moved to `center`. `members` is a fingerprint of those points.
     """
 
     center: Center
     n_points: int
     weight: float
     cost: float = 0.0
+    members: int | None = None
+
+    def has_members_of(self, other: Cluster) -> bool:
+        known = self.members is not None
+        return known and (self.n_points, self.members) == (other.n_points, other.members)
 
 
 @dataclass(frozen=True)
@@ -60,10 +60,7 @@ class Step:
 
     def moved(self, cluster_id: int) -> bool:
         """Whether the centroid moved strictly more than `tol`."""
-        found = self.clusters[cluster_id]
-        spread = math.sqrt(found.cost / found.weight) if 0 < found.cost < math.inf else 0.0
-        noise = SUMMATION_NOISE * (math.hypot(*found.center) + spread)
-        return self.shift(cluster_id) > max(self.tol, noise)
+        return self.shift(cluster_id) > self.tol
 
     @cached_property
     def n_moved(self) -> int:
@@ -121,7 +118,18 @@ class Fit:
         return not self.steps or self.steps[-1].n_moved == 0
 
     def after(self, step: Step) -> Fit:
-        """This fit with one more iteration."""
+        """This fit with one more iteration, in which a cluster with the same members stays put.
+
+        Spark adds partial sums in arrival order, so the mean of the same points can differ in its
+        last bits. Taken for a move, that would keep a fit with a tiny tolerance from ever ending.
+        """
+        before = self.steps[-1].clusters if self.steps else {}
+        unchanged = {
+            i: replace(found, center=before[i].center)
+            for i, found in step.clusters.items()
+            if i in before and found.has_members_of(before[i])
+        }
+        step = replace(step, clusters={**step.clusters, **unchanged})
         return replace(self, steps=(*self.steps, step))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:

@@ -6,14 +6,17 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from kentro.functions.moments import MEMBER_HASH_BITS
 from kentro.functions.search import NearestSearch
 
 # Offsets held at once: few enough to stay in the processor's cache.
 _PIECE_VALUES = 1 << 15
+# An odd number with well-spread bits: 2**64 divided by the golden ratio.
+_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def nearest_sums(block: np.ndarray, search: NearestSearch, k: int) -> np.ndarray:
-    """Each centroid's points, weight, cost and weighted coordinate sums.
+    """Each centroid's points, weight, cost, fingerprint and weighted coordinate sums.
 
     A column of `block` beyond the coordinates holds weights. Points with no finite distance are
     counted in one more row, after the `k` centroids.
@@ -22,10 +25,22 @@ def nearest_sums(block: np.ndarray, search: NearestSearch, k: int) -> np.ndarray
     points, weights = block[:, :dim], block[:, dim:].prod(axis=1)
     nearest, distance = search(points)
     nearest[~np.isfinite(distance)] = k
-    terms = [None, weights, weights * distance * distance, *(weights * points.T)]
+    costs = weights * distance * distance
+    terms = [None, weights, costs, location_hashes(points), *(weights * points.T)]
     return np.column_stack([np.bincount(nearest, term, k + 1) for term in terms])
 
 
+def location_hashes(points: np.ndarray) -> np.ndarray:
+    """A small whole number for each location. Their sum is a fingerprint of a cluster's members."""
+    hashes = np.zeros(len(points), np.uint64)
+    for axis in points.T:
+        hashes += axis.view(np.uint64)
+        hashes ^= hashes >> 32
+        hashes *= _HASH_MULTIPLIER
+    hashes ^= hashes >> 32
+    return (hashes * _HASH_MULTIPLIER).view(np.int64) >> 64 - MEMBER_HASH_BITS
+
+
 def fuzzy_sums(block: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Points with any membership, total membership, total squared membership, weighted sums."""
     total = 0.0
@@ -60,7 +75,8 @@ class GaussianDensity:
         variances = np.maximum(variances, floor)
         self.means = means
         self.whiten = directions.transpose(0, 2, 1) / np.sqrt(variances)[:, :, None]
-        self.log_peak = np.log(shares) - np.log(2 * np.pi * variances).sum(axis=1) / 2
+        with np.errstate(divide="ignore"):
+            self.log_peak = np.log(shares) - np.log(2 * np.pi * variances).sum(axis=1) / 2
 
     def posterior_moments(self, block: np.ndarray) -> np.ndarray:
         """`_moments` about the means under posterior memberships, found in log space."""

@@ -11,6 +11,14 @@ from pyspark.sql import functions as F
 
 from kentro.functions.geometry import Axes, vector_sql
 
+# A location's hash is cut to this many bits, so that trillions of them still sum exactly.
+MEMBER_HASH_BITS = 22
+
+
+def members_sql(axes: Axes) -> str:
+    """A fingerprint of a group's locations that does not depend on their order."""
+    return f"sum(shiftright(xxhash64({', '.join(axes)}), {64 - MEMBER_HASH_BITS}))"
+
 
 def mean_sql(value: str) -> str:
     """The mean of an expression."""

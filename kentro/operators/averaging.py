@@ -18,6 +18,7 @@ from kentro.fit import Cluster
 from kentro.frames import cached, spread
 from kentro.functions.geometry import XY, Axes, Metric, doubles_sql, vector_axes, vector_sql
 from kentro.functions.memberships import nearest_sums
+from kentro.functions.moments import members_sql
 from kentro.functions.search import NearestSearch
 from kentro.model import Model
 from kentro.operators.assign import MAX_UNROLLED_AXES, UNASSIGNED, assign_nearest, is_narrow
@@ -91,7 +92,8 @@ def _totals(assigned: DataFrame, keys: list[str], axes: Axes, weight: str | None
     pull = f"double({weight}) * " if weight else ""
     total_weight = f"sum(double({weight}))" if weight else "count(*)"
     sums = vector_sql(f"sum({pull}double({axis}))" for axis in axes)
-    totals = F.expr(f"struct(count(*), {total_weight}, sum({pull}distance * distance), {sums})")
+    cost = f"sum({pull}distance * distance)"
+    totals = F.expr(f"struct(count(*), {total_weight}, {cost}, {members_sql(axes)}, {sums})")
     return sorted(assigned.groupBy(*keys, "cluster_id").agg(totals.alias("totals")).collect())
 
 
@@ -104,15 +106,17 @@ def _average_rows(
 def _average_blocks(blocks: Blocks, metric: Metric, model: Model) -> Clusters:
     search = NearestSearch(model.centers, metric.value)
     summarize = partial(nearest_sums, search=search, k=len(model))
-    totals = blocks.sum((len(model) + 1, 3 + model.dim), summarize).tolist()
+    totals = blocks.sum((len(model) + 1, 4 + model.dim), summarize).tolist()
     return {
-        cluster_id: _cluster(cluster_id, int(n_points), weight, cost, sums)
-        for cluster_id, (n_points, weight, cost, *sums) in zip([*model, UNASSIGNED], totals)
+        cluster_id: _cluster(cluster_id, int(n_points), weight, cost, int(members), sums)
+        for cluster_id, (n_points, weight, cost, members, *sums) in zip([*model, UNASSIGNED], totals)
         if n_points
     }
 
 
-def _cluster(cluster_id: int, n_points: int, weight: float, cost: float, sums: list) -> Cluster:
+def _cluster(
+    cluster_id: int, n_points: int, weight: float, cost: float, members: int, sums: list
+) -> Cluster:
     if cluster_id == UNASSIGNED:
         raise UnusablePointError
-    return Cluster(tuple(total / weight for total in sums), n_points, weight, cost)
+    return Cluster(tuple(total / weight for total in sums), n_points, weight, cost, members)

@@ -16,12 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kentro.fit import SUMMATION_NOISE, check_stopping_rule
+from kentro.fit import check_stopping_rule
 from kentro.frames import cached, columns_except, field_sql, local_frame, once_sql
 from kentro.functions.geometry import (
     XY,
     Axes,
-    distance,
     distance_sql,
     doubles_sql,
     vector_axes,
@@ -32,7 +31,7 @@ from kentro.functions.small_fits import fit_small_groups
 from kentro.model import Model, ModelTooLargeError, collect_centroids
 from kentro.operators.assign import MAX_UNROLLED_TERMS, UNASSIGNED
 from kentro.operators.joins import join_skewed
-from kentro.operators.lloyd import fit_many
+from kentro.operators.lloyd import fit_many, moved_centroids
 from kentro.sources.scratch import Scratch, materialize, new_path
 
 # A group is fitted inside one task only if its points times centroids times axes stay below this.
@@ -106,16 +105,17 @@ def fit_per_group(
     )
     terms = F.expr(f"greatest(n, 1D) * greatest(k, 1D) * {dim}")
     is_large = terms > MAX_TASK_TERMS
-    small_terms, widest = sizes.agg(
-        F.sum(F.when(~is_large, terms)), F.max(F.when(is_large, F.col("k")))
-    ).first()
     rule = _StoppingRule(tol, max_iter, min_gain)
-    n_bundles = max(1, math.ceil((small_terms or 0) / _BUNDLE_TERMS))
-    if widest is None:
-        return _fit_in_tasks(points, centroids, group, dim, n_bundles, rule)
-    # Once written, the list has a known size, and Spark broadcasts it if that is small.
-    path = new_path(points.sparkSession, "large-groups")
-    large = materialize(sizes.where(is_large).select(group), path)
+    with cached(sizes):
+        small_terms, widest = sizes.agg(
+            F.sum(F.when(~is_large, terms)), F.max(F.when(is_large, F.col("k")))
+        ).first()
+        n_bundles = max(1, math.ceil((small_terms or 0) / _BUNDLE_TERMS))
+        if widest is None:
+            return _fit_in_tasks(points, centroids, group, dim, n_bundles, rule)
+        # Once written, the list has a known size, and Spark broadcasts it if that is small.
+        path = new_path(points.sparkSession, "large-groups")
+        large = materialize(sizes.where(is_large).select(group), path)
     small_sides = [join_skewed(side, large, group, "left_anti") for side in (points, centroids)]
     large_sides = [join_skewed(side, large, group, "left_semi") for side in (points, centroids)]
     try:
@@ -237,27 +237,17 @@ def _fit_by_joins(
 ) -> DataFrame:
     """Iterate with the models in a written table; groups leave it as they stop."""
     spark, (tol, max_iter, min_gain) = points.sparkSession, rule
-    vector, center, old = (vector_axes(name, dim) for name in ("vector", "center", "old"))
-    shift = distance(center, old)
-    size = distance(center, ["0D"] * dim) + F.sqrt(F.col("cost") / F.col("n_points"))
-    moving = F.bool_or(shift > F.greatest(F.lit(float(tol)), SUMMATION_NOISE * size)) & (
-        F.sum(F.col("n_points") * shift * shift) >= min_gain * F.sum("cost")
-    )
+    vector, center = (vector_axes(name, dim) for name in ("vector", "center"))
+    pays = F.expr("sum(n_points * shift * shift)") >= min_gain * F.sum("cost")
+    moving = F.bool_or(F.col("shift") > tol) & pays
     results = new_path(spark, "group-models")
     with Scratch(spark) as scratch, cached(scratch.materialize(points)) as points:
         centroids = scratch.materialize(centroids)
         for n_iter in itertools.count(1):
-            means = scratch.materialize(
-                _assign(points, centroids, group, vector, center, key, widest)
-                .where(F.col("cluster_id") != UNASSIGNED)
-                .groupBy(group, "cluster_id")
-                .agg(
-                    F.expr(vector_sql(f"avg({axis})" for axis in vector)).alias("center"),
-                    F.count("*").alias("n_points"),
-                    F.sum(F.col("distance") ** 2).alias("cost"),
-                )
-                .join(centroids.withColumnRenamed("center", "old"), [group, "cluster_id"])
-            )
+            assigned = _assign(points, centroids, group, vector, center, key, widest)
+            assigned = assigned.where(F.col("cluster_id") != UNASSIGNED)
+            means = moved_centroids(assigned, centroids, [group, "cluster_id"], vector)
+            means = scratch.materialize(means)
             going_on = means.groupBy(group).agg(moving.alias("moving"))
             going_on = going_on.where(F.col("moving") & F.lit(n_iter != max_iter)).select(group)
             stopped = join_skewed(means, going_on, group, "left_anti").select(
@@ -265,6 +255,6 @@ def _fit_by_joins(
             )
             stopped.write.mode("append").parquet(results)
             centroids = join_skewed(means, going_on, group, "left_semi")
-            centroids = scratch.materialize(centroids.select(group, "cluster_id", "center"))
+            centroids = scratch.materialize(centroids)
             if centroids.isEmpty():
                 return spark.read.schema(stopped.schema).parquet(results)

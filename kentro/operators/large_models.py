@@ -14,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kentro.fit import SUMMATION_NOISE, check_stopping_rule
+from kentro.fit import check_stopping_rule
 from kentro.frames import columns_except, field_sql, local_frame
-from kentro.functions.geometry import XY, Axes, distance, doubles_sql, vector_axes, vector_sql
+from kentro.functions.geometry import XY, Axes, doubles_sql, vector_axes, vector_sql
 from kentro.functions.search import NearestSearch, to_matrix
 from kentro.model import Model, ModelTooLargeError, collect_centroids
 from kentro.operators.assign import UNASSIGNED, assign_nearest
 from kentro.operators.averaging import cached_coordinates
-from kentro.operators.lloyd import centroid_shift, cluster_means, count_moved, fit_lloyd
+from kentro.operators.lloyd import count_moved, fit_lloyd, moved_centroids
 from kentro.sources.scratch import Scratch, materialize, new_path
 
 # Coordinates in one block of points or of centroids.
@@ -143,14 +143,12 @@ def _fit_by_blocks(
 ) -> DataFrame:
     check_stopping_rule(tol, max_iter)
     spark, center = points.sparkSession, vector_axes("center", len(axes))
-    noise = SUMMATION_NOISE * distance(center, ["0D"] * len(axes))
     with Scratch(spark) as scratch, cached_coordinates(points, axes, key) as (narrow, axes):
         for n_iter in itertools.count(1):
             assigned = assign_by_blocks(narrow, centroids, "cluster_id", axes, center, key)
-            means = scratch.materialize(cluster_means(assigned, axes=axes))
-            shifts = centroid_shift(means, centroids, axes=center).join(means, "cluster_id")
-            converged = count_moved(shifts.where(F.col("shift") > noise), tol).first().converged
-            centroids = means
+            moved = moved_centroids(assigned, centroids, ["cluster_id"], axes)
+            centroids = scratch.materialize(moved)
+            converged = count_moved(centroids, tol).first().converged
             if converged or n_iter == max_iter:
                 break
         final = centroids.withColumns({"n_iter": F.lit(n_iter), "converged": F.lit(converged)})

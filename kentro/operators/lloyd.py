@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kentro.fit import Fit, Step, check_stopping_rule, iterate
 from kentro.functions.geometry import XY, Axes, distance, vector_axes, vector_sql
-from kentro.functions.moments import mean_vector
+from kentro.functions.moments import mean_vector, members_sql
 from kentro.model import Model
 from kentro.operators.assign import assign_nearest, assign_to_each, assign_to_own
 from kentro.operators.averaging import (
@@ -43,6 +43,30 @@ def count_moved(shifts: DataFrame, tol: float, by: Sequence[str] = ()) -> DataFr
     return counted.withColumn("converged", F.col("n_moved") == 0)
 
 
+def moved_centroids(
+    assigned: DataFrame, centroids: DataFrame, keys: list[str], axes: Axes
+) -> DataFrame:
+    """One iteration on a centroid table: `center`, `n_points`, `members`, `cost` and `shift`.
+
+    If `centroids` is the result of the iteration before, a cluster with the same members keeps its
+    centre, as in `Fit.after`.
+    """
+    means = assigned.groupBy(*keys).agg(
+        F.expr(vector_sql(f"avg({axis})" for axis in axes)).alias("mean"),
+        F.count("*").alias("n_points"),
+        F.expr(f"xxhash64(count(*), {members_sql(axes)})").alias("members"),
+        F.expr("sum(distance * distance)").alias("cost"),
+    )
+    known = "members" if "members" in centroids.columns else "NULL"
+    before = centroids.selectExpr(*keys, "center AS old", f"{known} AS old_members")
+    shift = distance(vector_axes("center", len(axes)), vector_axes("old", len(axes)))
+    return (
+        means.join(before, keys)
+        .withColumn("center", F.expr("if(members = old_members, old, mean)"))
+        .select(*keys, "center", "n_points", "members", "cost", shift.alias("shift"))
+    )
+
+
 def lloyd_step(
     points: DataFrame, model: Model, tol: float, axes: Axes = XY, weight: str | None = None
 ) -> Step:

@@ -51,6 +51,8 @@ def fit_fuzzy(
     Memberships are proportional to one over the squared distance, and centroids move to the mean
     of all points weighted by squared membership. One on which no point pulls stays put.
     """
+    if tol == 0 and max_iter is None:
+        raise ValueError("a fuzzy fit never comes wholly to rest; give a positive tol or a max_iter")
     with cached_blocks(points, axes) as blocks:
 
         def update(model: Model) -> dict[int, Cluster]:
@@ -97,12 +99,9 @@ def fit_gaussian_mixture(
 
 
 def _estimate(ids: list[int], origins: np.ndarray, sums: np.ndarray, ridge: float) -> Mixture:
-    """Turn moments about `origins` into components, dropping those without any membership."""
-    dim, alive = origins.shape[1], sums[:, 1] > 0
-    sums = sums[alive]
-    mass = sums[:, 1:2]
-    offsets = sums[:, 2 : 2 + dim] / mass
-    second = (sums[:, 2 + dim :] / mass).reshape(-1, dim, dim)
+    """Turn moments about `origins` into components. One without membership stays, with share 0."""
+    dim, mass = origins.shape[1], sums[:, 1]
+    means = sums[:, 2:] / np.where(mass > 0, mass, 1)[:, None]
+    offsets, second = means[:, :dim], means[:, dim:].reshape(-1, dim, dim)
     covariances = second - offsets[:, :, None] * offsets[:, None, :] + ridge * np.eye(dim)
-    kept = [cluster_id for cluster_id, keep in zip(ids, alive) if keep]
-    return Mixture(kept, mass[:, 0] / mass.sum(), origins[alive] + offsets, covariances)
+    return Mixture(ids, mass / mass.sum(), origins + offsets, covariances)

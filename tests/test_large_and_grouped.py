@@ -28,6 +28,20 @@ GROUPS = {
     "settled": (np.array([[4.0, 4.0]] * 40), Model({1: (4, 4), 2: (5, 5)})),
 }
 
+# Moves that are tiny beside the coordinates, and the centres, sizes and iterations they lead to.
+FAR_OFF = {
+    "line": (
+        [(1e15, y) for y in range(100)],
+        Model({0: (1e15, 0), 1: (1e15, 1)}),
+        [(0, [1e15, 24.5], 50, 8), (1, [1e15, 74.5], 50, 8)],
+    ),
+    "strays": (
+        [*((x, 0) for x in range(100)), (0, 1e18), (0, -1e18)],
+        Model({0: (0, 0)}),
+        [(0, [4950 / 102, 0], 102, 2)],
+    ),
+}
+
 
 def centroid_table(spark, model):
     rows = [(i, *center) for i, center in model.items()]
@@ -119,6 +133,28 @@ def test_fitting_within_groups(grouped, each_way_of_fitting, max_iter):
         assert [row[3:] for row in own] == [((labels == i).sum(), n_iter) for i in model]
 
 
+def test_every_grouped_fit_stops_by_the_tolerance_alone(spark, each_way_of_fitting):
+    members = [(name, *point) for name, (points, *_) in FAR_OFF.items() for point in points]
+    rows = [(i, *member) for i, member in enumerate(members)]
+    starts = [(name, i, *at) for name, (_, start, _) in FAR_OFF.items() for i, at in start.items()]
+    fitted = fit_per_group(
+        local_frame(spark, rows, "point_id bigint, name string, x double, y double"),
+        local_frame(spark, starts, "name string, cluster_id int, x double, y double"),
+        "name",
+        tol=0.01,
+    )
+    expected = [(name, *row) for name, (*_, rows) in FAR_OFF.items() for row in rows]
+    assert sorted(fitted.collect()) == expected
+
+
+@pytest.mark.parametrize("limit", [2, 100])
+def test_every_table_fit_stops_by_the_tolerance_alone(spark, monkeypatch, limit):
+    monkeypatch.setattr("kentro.model.MAX_MODEL_VALUES", limit)
+    points, start, expected = FAR_OFF["line"]
+    fitted = fit_from_table(plane(spark, points), centroid_table(spark, start), tol=0)
+    assert sorted(fitted.collect()) == [(*row, True) for row in expected]
+
+
 def medians(points, model):
     return unpack_center(fit_medians(points, model, 0.1, 2).to_frame(points.sparkSession))
 

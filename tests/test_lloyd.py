@@ -1,4 +1,4 @@
-from itertools import pairwise
+from itertools import cycle, pairwise
 from math import nan
 
 import numpy as np
@@ -18,7 +18,7 @@ from kentro import (
     lloyd_step,
     vector_axes,
 )
-from kentro.fit import Cluster, Step
+from kentro.fit import Cluster, iterate
 from kentro.frames import local_frame
 from kentro.operators.lloyd import fit_many
 from tests.helpers import SQUARES, assert_same_model, blobs, brute_lloyd, column, plane, vectors
@@ -50,12 +50,32 @@ def test_a_shift_equal_to_the_tolerance_is_no_move(spark, tol, n_iter):
     assert fit_lloyd(plane(spark, [(0, 0), (6, 8)]), Model({0: (0, 0)}), tol).n_iter == n_iter
 
 
-def test_a_last_bit_of_noise_is_no_move_at_any_scale():
-    for scale in (1e-30, 1.0, 1e50):
-        start = Model({0: (scale, 0), 1: (scale, 0)})
-        found = {0: (np.nextafter(scale, 0), 0), 1: (scale * (1 + 1e-9), 0)}
-        step = Step(start, {i: Cluster(center, 1, 1) for i, center in found.items()}, tol=0)
-        assert [step.moved(0), step.moved(1)] == [False, True]
+@pytest.mark.parametrize("scale", [1e-30, 1.0, 1e50])
+def test_a_last_bit_is_a_move_only_if_the_members_changed(scale):
+    wobbling, members = cycle([np.nextafter(scale, 0), scale]), iter([1, 2, 3, 3])
+
+    def update(model):
+        return {0: Cluster((next(wobbling), 0), 5, 5, members=next(members))}
+
+    fit = iterate(Model({0: (scale, 0)}), update, tol=0)
+    assert [step.n_moved for step in fit.steps] == [1, 1, 1, 0]
+
+
+@pytest.mark.parametrize("dim", [2, 20])
+def test_the_fingerprint_follows_the_members_and_not_their_order(spark, dim):
+    locations, start = blobs([[0] * dim], size=41), Model({0: [0] * dim})
+
+    def members(rows):
+        fit = fit_lloyd(vectors(spark, rows), start, 0, 1, axes=vector_axes("features", dim))
+        return fit.steps[0].clusters[0].members
+
+    assert members(locations[:40]) == members(locations[39::-1]) != members(locations[1:])
+
+
+def test_far_strays_do_not_hide_a_move(spark):
+    points = plane(spark, [*((x, 0) for x in range(100)), (0, 1e18), (0, -1e18)])
+    step = lloyd_step(points, Model({0: (0, 0)}), tol=10)
+    assert step.shift(0) == 4950 / 102 and step.moved(0)
 
 
 def test_labels_come_from_the_final_centroids(spark):
