@@ -8,11 +8,9 @@ Coordinates must be in range.
 
 from __future__ import annotations
 
-import heapq
-import itertools
 import math
 import sys
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kentro.frames import local_frame
 from kentro.functions.geometry import XY, Axes, vector_sql
+from kentro.functions.mergers import cheapest_mergers
 from kentro.functions.moments import mean_vector
 from kentro.model import Model
 from kentro.operators.assign import assign_nearest
@@ -30,109 +29,113 @@ from kentro.operators.lloyd import fit_lloyd
 _SETTLING_ITERATIONS = 2
 
 
-@dataclass(frozen=True)
-class _Summary:
-    n_points: int
-    center: np.ndarray
-    scatter: np.ndarray
+class _Clusters(NamedTuple):
+    """Sizes, means and scatter matrices, with one entry per cluster along the first axis."""
 
-    def merge(self, other: _Summary) -> _Summary:
-        n_points, apart = self.n_points + other.n_points, other.center - self.center
-        share = other.n_points / n_points
-        scatter = self.scatter + other.scatter + self.n_points * share * np.outer(apart, apart)
-        return _Summary(n_points, self.center + share * apart, scatter)
+    n_points: np.ndarray
+    centers: np.ndarray
+    scatters: np.ndarray
 
-    def halves(self) -> list[np.ndarray]:
-        """Two centres, a standard deviation either way along the direction of most variance."""
-        variances, directions = np.linalg.eigh(self.scatter / self.n_points)
-        step = math.sqrt(max(variances[-1], 0.0)) * directions[:, -1]
-        return [self.center - step, self.center + step]
+    def take(self, rows: np.ndarray | list[int]) -> _Clusters:
+        return _Clusters(*(values[rows] for values in self))
+
+    def united(self, others: _Clusters) -> _Clusters:
+        """The union of a single cluster with each of the others."""
+        n_points, apart = self.n_points + others.n_points, others.centers - self.centers
+        share = others.n_points / n_points
+        between = np.einsum("k,ki,kj->kij", self.n_points * share, apart, apart)
+        centers = self.centers + share[:, None] * apart
+        return _Clusters(n_points, centers, self.scatters + others.scatters + between)
+
+    def halves(self) -> np.ndarray:
+        """Two centres each, a standard deviation either way along the direction of most variance."""
+        variances, directions = np.linalg.eigh(self.scatters / self.n_points[:, None, None])
+        steps = np.sqrt(np.maximum(variances[:, -1:], 0.0)) * directions[:, :, -1]
+        return np.vstack([self.centers - steps, self.centers + steps])
+
+    @property
+    def costs(self) -> np.ndarray:
+        return np.trace(self.scatters, axis1=1, axis2=2)
 
 
 class _Criterion:
-    """Scores clusters of one point table; lower is better."""
+    """Scores each of some clusters of one point table; a lower sum is better."""
 
-    def __init__(self, first_guess: list[_Summary]):
-        self.total = sum(cluster.n_points for cluster in first_guess)
-        dim = len(first_guess[0].center)
+    def __init__(self, first_guess: _Clusters):
+        self.total, dim = first_guess.n_points.sum(), first_guess.centers.shape[1]
         self.penalty = (1 + dim + dim * (dim + 1) / 2) * math.log(self.total)
         # Every cluster gets one imaginary point of typical spread, so none scores infinitely well.
-        typical = sum(cluster.scatter.trace() for cluster in first_guess) / (self.total * dim)
+        typical = first_guess.costs.sum() / (self.total * dim)
         self.prior = (typical + sys.float_info.min) * np.eye(dim)
 
-    def __call__(self, *clusters: _Summary) -> float:
-        score = len(clusters) * self.penalty
-        for cluster in clusters:
-            covariance = (cluster.scatter + self.prior) / cluster.n_points
-            spread = np.linalg.slogdet(2 * math.pi * math.e * covariance).logabsdet
-            score += cluster.n_points * (spread - 2 * math.log(cluster.n_points / self.total))
-        return float(score)
+    def __call__(self, clusters: _Clusters) -> np.ndarray:
+        n_points = clusters.n_points
+        covariances = (clusters.scatters + self.prior) / n_points[:, None, None]
+        spreads = np.linalg.slogdet(2 * math.pi * math.e * covariances).logabsdet
+        return self.penalty + n_points * (spreads - 2 * np.log(n_points / self.total))
 
 
-def fit_auto_k(
-    points: DataFrame, start: Model, tol: float, max_k: int = 256, *, axes: Axes = XY
-) -> DataFrame:
-    """Split every cluster, then merge whatever pays, for as long as that improves the criterion.
+def fit_auto_k(points: DataFrame, start: Model, tol: float, *, axes: Axes = XY) -> DataFrame:
+    """Split every cluster, merge whatever pays and refit, for as long as the criterion improves.
 
-    The number of clusters can double in three scans and can fall any distance; a model of more
-    than `max_k` is not adopted. Returns `cluster_id, center, n_points, rms_radius`, and the model's
-    `k` and `bic` on every row.
+    Only fully fitted models are compared, and the best is returned. The number of clusters can
+    double in one such step, can fall any distance, and has no ceiling. Returns `cluster_id, center,
+    n_points, rms_radius`, and the model's `k` and `bic` on every row.
     """
-    score = None
+    rows = []
     with cached_coordinates(points, axes) as (narrow, axes):
 
-        def settle(centers: list[np.ndarray], max_iter: int | None) -> list[_Summary]:
+        def settle(centers: np.ndarray, max_iter: int | None = None) -> _Clusters:
             fit = fit_lloyd(narrow, Model(enumerate(centers)), tol, max_iter, axes=axes)
             return _summarize(narrow, fit.model, axes)
 
-        if clusters := _summarize(narrow, start, axes):
-            criterion = _Criterion(clusters)
+        if first_guess := _summarize(narrow, start, axes):
+            criterion = _Criterion(first_guess)
+            best = settle(_merge(first_guess, criterion))
             while True:
-                halves = [center for cluster in clusters for center in cluster.halves()]
-                proposed = _merge(settle(halves, _SETTLING_ITERATIONS), criterion)
-                if len(proposed) > max_k or criterion(*proposed) >= criterion(*clusters):
+                proposed = settle(_merge(settle(best.halves(), _SETTLING_ITERATIONS), criterion))
+                if not _improves(criterion(proposed).sum(), criterion(best).sum()):
                     break
-                clusters, same_k = proposed, len(proposed) == len(clusters)
-                if same_k:
-                    break
-            clusters = settle([cluster.center for cluster in _merge(clusters, criterion)], None)
-            score = criterion(*clusters)
-    rows = [
-        (i, c.center, c.n_points, math.sqrt(c.scatter.trace() / c.n_points), len(clusters), score)
-        for i, c in enumerate(clusters)
-    ]
+                best = proposed
+            radii, overall = np.sqrt(best.costs / best.n_points), criterion(best)
+            parts = zip(best.centers.tolist(), best.n_points.tolist(), radii.tolist())
+            rows = [(i, *part, len(overall), overall.sum()) for i, part in enumerate(parts)]
     schema = "cluster_id int, center array<double>, n_points bigint, rms_radius double"
     return local_frame(points.sparkSession, rows, f"{schema}, k int, bic double")
 
 
-def _summarize(points: DataFrame, model: Model, axes: Axes) -> list[_Summary]:
+def _improves(score: float, best: float) -> bool:
+    """Whether a score is lower by more than the order of summation explains."""
+    return score < best and not math.isclose(score, best)
+
+
+def _summarize(points: DataFrame, model: Model, axes: Axes) -> _Clusters | None:
     covariance = vector_sql(vector_sql(f"covar_pop({a}, {b})" for a in axes) for b in axes)
     clusters = (
         assign_nearest(points, model, axes)
         .groupBy("cluster_id")
         .agg(F.count("*"), mean_vector(axes), F.expr(covariance))
     )
-    return [
-        _Summary(n_points, np.array(center), n_points * np.array(matrix))
-        for _, n_points, center, matrix in sorted(clusters.collect())
-    ]
-
-
-def _merge(clusters: list[_Summary], criterion: _Criterion) -> list[_Summary]:
-    """Merge the most rewarding pair of clusters until no merger improves the score."""
-    alive, mergers, numbers = {}, [], itertools.count()
-
-    def add(cluster: _Summary) -> None:
-        number = next(numbers)
-        for other_number, other in alive.items():
-            if (change := criterion(cluster.merge(other)) - criterion(cluster, other)) < 0:
-                heapq.heappush(mergers, (change, other_number, number))
-        alive[number] = cluster
-
-    for cluster in clusters:
-        add(cluster)
-    while mergers:
-        _, a, b = heapq.heappop(mergers)
-        if a in alive and b in alive:
-            add(alive.pop(a).merge(alive.pop(b)))
-    return list(alive.values())
+    if not (rows := sorted(clusters.collect())):
+        return None
+    _, n_points, centers, covariances = map(np.array, zip(*rows))
+    return _Clusters(n_points, centers, n_points[:, None, None] * covariances)
+
+
+def _merge(clusters: _Clusters, criterion: _Criterion) -> np.ndarray:
+    """The centres left by merging the most rewarding pair until no merger improves the score."""
+    clusters = _Clusters(*map(np.copy, clusters))
+    scores, merged = criterion(clusters), []
+
+    def changes(row: int, others: np.ndarray) -> np.ndarray:
+        unions = clusters.take([row]).united(clusters.take(others))
+        return criterion(unions) - scores[row] - scores[others]
+
+    for kept, gone, change in cheapest_mergers(len(scores), changes):
+        if not change < 0:
+            break
+        union = clusters.take([kept]).united(clusters.take([gone]))
+        for values, (value,) in zip([scores, *clusters], [criterion(union), *union]):
+            values[kept] = value
+        merged.append(gone)
+    return np.delete(clusters.centers, merged, axis=0)

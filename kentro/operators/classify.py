@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import itertools
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kentro.frames import cached
-from kentro.functions.draws import DEFAULT_SEED, salt, uniform
+from kentro.functions.draws import DEFAULT_SEED, random_bits, salt, uniform
 from kentro.functions.geometry import XY, Axes, doubles_sql, vector_axes
 from kentro.model import Model
 from kentro.operators.assign import UNASSIGNED, assign_nearest
@@ -23,13 +23,17 @@ from kentro.operators.lloyd import cluster_means, fit_lloyd
 from kentro.operators.quantiles import UNKNOWN, exact_percentile
 from kentro.sources.scratch import Scratch, materialize, new_path
 
-logger = logging.getLogger(__name__)
-
 # A class's prototypes have settled when an iteration lowers its cost by less than this share.
 _SETTLED_GAIN = 1e-4
-# Prototypes are learnt afresh, a few times at most, if class means beat them by more than this.
-_ACCURACY_LOSS = 0.01
-_ATTEMPTS = 5
+# Prototypes may classify worse than the class means by at most this share of the points.
+MAX_ACCURACY_LOSS = 0.02
+_RANDOM_STARTS = 5
+# A class's locations race in this many hashed lots for each prototype.
+_LOTS_PER_PROTOTYPE = 16
+
+
+class WeakPrototypesError(ValueError):
+    """No start led to prototypes that classify about as well as the plain class means."""
 
 
 def class_means(points: DataFrame, label: str, axes: Axes) -> DataFrame:
@@ -58,52 +62,69 @@ def class_prototypes(
     """Cluster each class on its own, giving `label, prototype_no, center`.
 
     A class gets fewer than `per_class` prototypes only if it has fewer distinct points. Starts are
-    drawn uniformly, since weighting by distance would favour wrongly labelled points. The result is
-    checked against the plain class means, which it should classify at least about as well as.
+    drawn uniformly, since weighting by distance would favour wrongly labelled points. Prototypes
+    that lose more than `MAX_ACCURACY_LOSS` against the class means are never returned: other random
+    starts are tried, then one grown from the class means, and then `WeakPrototypesError` is raised.
     """
     spark, vector = points.sparkSession, vector_axes("vector", len(axes))
     labelled = points.where(F.isnotnull(label)).selectExpr(
         key, label, f"{doubles_sql(axes)} AS vector"
     )
     with Scratch(spark) as scratch, cached(labelled):
-        target = accuracy(labelled, class_means(labelled, label, vector), label, vector, key)
-        attempts = []
-        for attempt in range(_ATTEMPTS):
-            learnt = _learn(labelled, label, per_class, vector, key, salt(seed, attempt), scratch)
-            attempts.append((accuracy(labelled, learnt, label, vector, key), learnt))
-            if attempts[-1][0] >= target - _ACCURACY_LOSS:
-                break
-        else:
-            logger.warning("class means classify better than any prototypes found")
-        _, best = max(attempts, key=lambda attempt: attempt[0])
-        renamed = best.withColumnRenamed("cluster_id", "prototype_no")
-        return materialize(renamed, new_path(spark, "prototypes"))
+        means = class_means(labelled, label, vector)
+        target = accuracy(labelled, means, label, vector, key)
+        draws = (uniform(salt(seed, attempt), key) for attempt in range(_RANDOM_STARTS))
+        starts = (_best_locations(labelled, label, per_class, draw) for draw in draws)
+        for offers in itertools.chain(starts, [_certain(means, label)]):
+            learnt = _learn(labelled, offers, label, per_class, vector, key, scratch)
+            if accuracy(labelled, learnt, label, vector, key) >= target - MAX_ACCURACY_LOSS:
+                renamed = learnt.withColumnRenamed("cluster_id", "prototype_no")
+                return materialize(renamed, new_path(spark, "prototypes"))
+    raise WeakPrototypesError(f"class means, at {target:.1%}, beat all prototypes found")
 
 
 def _learn(
-    points: DataFrame, label: str, k: int, axes: Axes, key: str, draw_salt: int, scratch: Scratch
+    points: DataFrame, offers: DataFrame, label: str, k: int, axes: Axes, key: str, scratch: Scratch
 ) -> DataFrame:
-    """Fit `k` centroids per class, replacing any that wins no point by a worst-served point."""
+    """Fit the best offers, and fill classes that are short of `k` with worst-served points."""
     options = {"axes": axes, "center_axes": vector_axes("center", len(axes)), "key": key}
-    place = F.row_number().over(Window.partitionBy(label).orderBy(F.desc("claim"), "center"))
-
-    def locations(rows: DataFrame, claim: Column) -> DataFrame:
-        return rows.groupBy(label, F.col("vector").alias("center")).agg(F.max(claim).alias("claim"))
-
-    offers = locations(points, uniform(draw_salt, key))
+    is_mixed = F.min(F.xxhash64("vector")) != F.max(F.xxhash64("vector"))
+    last_cost = math.inf
     while True:
-        ranked = offers.withColumn("place", place).where(F.col("place") <= k)
-        start = scratch.materialize(ranked.selectExpr(label, "place - 1 AS cluster_id", "center"))
+        start = scratch.materialize(_numbered(offers, label, k))
         fitted = fit_per_group(points, start, label, 0.0, min_gain=_SETTLED_GAIN, **options)
         fitted = scratch.materialize(fitted.select(label, "cluster_id", "center"))
         assigned = assign_per_group(points, fitted, label, **options)
-        winners = assigned.select(label, "cluster_id").distinct()
-        if start.join(winners, [label, "cluster_id"], "left_anti").isEmpty():
-            return fitted
-        useful = fitted.join(winners, [label, "cluster_id"]).select(
-            label, "center", F.lit(math.inf).alias("claim")
+        winners = assigned.groupBy(label, "cluster_id").agg(
+            is_mixed.alias("is_mixed"), F.expr("sum(distance * distance) AS cost")
+        )
+        useful = scratch.materialize(fitted.join(winners, [label, "cluster_id"]))
+        classes = useful.groupBy(label).agg(
+            F.expr(f"count(*) < {k} AND any(is_mixed) AS is_short"), F.sum("cost").alias("cost")
         )
-        offers = useful.unionByName(locations(assigned.where("distance > 0"), F.col("distance")))
+        cost = classes.where("is_short").agg(F.sum("cost")).first()[0]
+        if not cost or math.isclose(cost, last_cost):
+            return _numbered(_certain(useful, label), label, k)
+        strays = _best_locations(assigned.where("distance > 0"), label, k, F.col("distance"))
+        offers, last_cost = _certain(useful, label).unionByName(strays), cost
+
+
+def _best_locations(points: DataFrame, label: str, k: int, claim: Column) -> DataFrame:
+    """The highest `claim` of each lot. Copies share a lot, so the locations are distinct."""
+    lot = F.pmod(random_bits(0, "vector"), _LOTS_PER_PROTOTYPE * k).alias("lot")
+    best = F.max(F.struct(claim.alias("claim"), F.col("vector").alias("center")))
+    return points.groupBy(label, lot).agg(best.alias("best")).select(label, "best.*")
+
+
+def _certain(centroids: DataFrame, label: str) -> DataFrame:
+    return centroids.select(label, F.lit(math.inf).alias("claim"), "center")
+
+
+def _numbered(offers: DataFrame, label: str, k: int) -> DataFrame:
+    """The `k` highest claims of each class, numbered from 0."""
+    place = F.row_number().over(Window.partitionBy(label).orderBy(F.desc("claim"), "center"))
+    ranked = offers.withColumn("place", place).where(F.col("place") <= k)
+    return ranked.selectExpr(label, "place - 1 AS cluster_id", "center")
 
 
 @dataclass(frozen=True)

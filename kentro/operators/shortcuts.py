@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter
 
@@ -147,7 +148,7 @@ def fit_minibatch(
     points: DataFrame,
     start: Model,
     batch_size: int,
-    max_batches: int,
+    pool_batches: int,
     seed: int = DEFAULT_SEED,
     *,
     axes: Axes = XY,
@@ -155,15 +156,16 @@ def fit_minibatch(
 ) -> Model:
     """Improve `start` from random batches (after Sculley, 2010), reading the points only twice.
 
-    One scan measures the start. A second draws all batches, favouring badly served points and
-    weighting them down to match, so that costly strays are not missed. The fit ends when two
-    batches in a row gain no more than sampling noise would. Centroids that win nothing stay put.
+    One scan measures the start. A second draws up to `pool_batches` batches, favouring badly served
+    points and weighting them down to match, so that costly strays are not missed. They are used in
+    turn, as often as it takes: until two in a row gain no more than sampling noise would, or a
+    whole turn costs no less than the one before. Centroids that win nothing stay put.
     """
     first = lloyd_step(points, start, 0.0, axes)
     n_points = sum(cluster.n_points for cluster in first.clusters.values())
     if not first.cost:
         return start
-    n_batches = min(max_batches, math.ceil(n_points / batch_size))
+    n_batches = min(pool_batches, math.ceil(n_points / batch_size))
     need = (1 / n_points + F.col("distance") ** 2 / first.cost) / 2
     pool = (
         assign_nearest(points, start, axes)
@@ -175,15 +177,19 @@ def fit_minibatch(
     pool = random_partition(pool, n_batches, seed, key)
     pool = pool.withColumn("bucket", F.col("bucket").cast("string"))
     centers, masses, n_quiet = dict(first.model), dict.fromkeys(first.model, 0.0), 0
+    turn_costs = Counter({-1: math.inf})
     with cached_coordinates(pool, axes, "_weight", "bucket") as (pool, axes):
-        for number in range(max_batches):
-            batch = pool.where(F.col("bucket") == str(number % n_batches))
+        for number in itertools.count():
+            turn, bucket = divmod(number, n_batches)
+            batch = pool.where(F.col("bucket") == str(bucket))
             step = lloyd_step(batch, Model(centers), 0.0, axes, "_weight")
             for i, found in step.clusters.items():
                 masses[i] = _BATCH_MEMORY * masses[i] + found.weight
                 pull = found.weight / masses[i]
                 centers[i] = [c + pull * (mean - c) for c, mean in zip(centers[i], found.center)]
             n_quiet = n_quiet + 1 if step.gain <= 3 * len(centers) / batch_size else 0
-            if n_quiet == 2:
+            turn_costs[turn] += step.cost
+            is_stuck = bucket == n_batches - 1 and turn_costs[turn] >= turn_costs[turn - 1]
+            if n_quiet == 2 or is_stuck:
                 break
     return Model({**start, **centers})

@@ -14,14 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kentro.frames import local_frame
+from kentro.functions.cell_distances import Cells, Sketches
 from kentro.functions.geometry import XY, Axes, squared_distance_sql
 from kentro.functions.moments import mean_vector, moments, variance_sql
 from kentro.functions.search import to_matrix
-from kentro.model import Model, collect_centroids
+from kentro.model import Model
 from kentro.operators.assign import assign_nearest, with_runner_up
 from kentro.operators.cells import graded_cell
 from kentro.operators.joins import attach_values
+from kentro.sources.scratch import materialize, new_path
+
+# The sketches of all clusters share this many cells, but each gets at least a few.
+SKETCH_CELLS = 2048
+_LEAST_SKETCH_CELLS = 2
 
 
 def silhouette_squared(points: DataFrame, model: Model, axes: Axes = XY) -> DataFrame:
@@ -52,6 +57,8 @@ def silhouette_estimate(
 
     Every point counts and nothing is random. Two scans reduce each cluster to graded cells about
     its mean, and distances between points are taken from the means and variances of their cells.
+    The cells stay distributed. A task measures one cluster's cells against each other, and against
+    coarser sketches of the other clusters, whose size depends on the model alone.
     """
     assigned = assign_nearest(points, model, axes)
     clusters = assigned.groupBy("cluster_id").agg(*moments(axes)).collect()
@@ -68,32 +75,37 @@ def silhouette_estimate(
         )
     )
     sizes = {c.cluster_id: c.n_points for c in clusters}
-    return _mean_scores(_measure_cells(cells, len(axes)), sizes)
+    stored = materialize(cells, new_path(points.sparkSession, "cells"))
+    per_cluster = max(_LEAST_SKETCH_CELLS, SKETCH_CELLS // max(1, len(sizes)))
+    return _mean_scores(_measure_cells(stored, len(axes), per_cluster), sizes)
 
 
-def _measure_cells(cells: DataFrame, dim: int) -> DataFrame:
-    """Add `to_own` and `to_other`. Tasks get the whole summary, after a check of its size."""
-    rows = sorted(collect_centroids(cells, dim))
-    ids, firsts = np.unique([row.cluster_id for row in rows], return_index=True)
-    counts, centers, variances = (
-        np.array([row[name] for row in rows]) for name in ("n_points", "center", "variance")
-    )
-    # Only scatter across the line between two cells lengthens the mean distance between them.
-    across = 1 - 1 / dim
-
-    @F.arrow_udf("struct<to_own: double, to_other: double>")
-    def mean_distances(own_ids: pa.Array, locations: pa.Array, own_variances: pa.Array) -> pa.Array:
-        sizes, by_axis, found = np.add.reduceat(counts, firsts), centers.T.copy(), []
-        owners = ids.searchsorted(own_ids.to_numpy())
-        for own, at, variance in zip(owners, to_matrix(locations, dim), own_variances.to_numpy()):
-            squared = np.square(by_axis - at[:, None]).sum(axis=0) + across * (variances + variance)
-            means = (np.add.reduceat(np.sqrt(squared) * counts, firsts) / sizes).tolist()
-            found.append((means.pop(own), min(means, default=None)))
-        return pa.array(found, pa.struct({"to_own": pa.float64(), "to_other": pa.float64()}))
-
-    summary = local_frame(cells.sparkSession, rows, cells.schema.toDDL())
-    measured = mean_distances("cluster_id", "center", "variance")
-    return summary.select("*", F.inline(F.array(measured)))
+def _measure_cells(cells: DataFrame, dim: int, per_cluster: int) -> DataFrame:
+    """Each cell's `n_points`, and its mean distances `to_own` and `to_other`."""
+
+    def read(rows: pa.Table) -> Cells:
+        centers = to_matrix(rows["center"], dim)
+        return Cells(rows["n_points"].to_numpy(), centers, rows["variance"].to_numpy())
+
+    def sketch(rows: pa.Table) -> pa.Table:
+        counts, centers, variances = read(rows.sort_by("cell")).coarsened(per_cluster)
+        owner, numbers = rows["cluster_id"][: len(counts)], np.arange(len(counts))
+        return pa.table([owner, numbers, counts, list(centers), variances], rows.column_names)
+
+    by_cluster = cells.groupBy("cluster_id")
+    table = by_cluster.applyInArrow(sketch, cells.schema).toArrow()
+    table = table.sort_by([("cluster_id", "ascending"), ("cell", "ascending")])
+    sketches = Sketches(table["cluster_id"].to_numpy(), read(table))
+
+    def measure(rows: pa.Table) -> pa.Table:
+        own = read(rows)
+        to_other = sketches.least_mean_distances(own, rows["cluster_id"][0].as_py())
+        found = [own.mean_distances(own)[:, 0], pa.array(to_other, mask=np.isinf(to_other))]
+        names = ["cluster_id", "n_points", "to_own", "to_other"]
+        return pa.table([rows["cluster_id"], rows["n_points"], *found], names)
+
+    schema = "cluster_id int, n_points bigint, to_own double, to_other double"
+    return by_cluster.applyInArrow(measure, schema)
 
 
 def _mean_scores(measured: DataFrame, sizes: dict[int, int]) -> DataFrame:

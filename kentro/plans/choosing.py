@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kentro.frames import local_frame
@@ -64,8 +66,8 @@ def seeding_comparison(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     return local_frame(
         spark,
         [
-            (*name, point_ids[name], fit.steps[0].cost, min(cost, fit.steps[0].cost), fit.n_iter)
-            for name, (fit, cost) in candidates.items()
+            (*name, point_ids[name], *_start_and_final_cost(candidate), candidate.fit.n_iter)
+            for name, candidate in candidates.items()
         ],
         "algo string, trial int, start_ids string, "
         "start_cost double, final_cost double, n_iter int",
@@ -83,4 +85,10 @@ def auto_k_fit(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) ->
 def cluster_stability(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Tell which clusters of the model in use come back when half-samples are fitted afresh."""
     points, model = usable_points(spark, data_dir, "point_id"), stored_model(spark, data_dir)
-    return selection.cluster_stability(points, model, n_trials=8, tol=TOL, max_iter=10, seed=seed)
+    return selection.cluster_stability(points, model, n_trials=8, tol=TOL, seed=seed)
+
+
+def _start_and_final_cost(candidate: selection.Candidate) -> tuple[float, float]:
+    """Two costs that differ only by the order of their summation are reported as equal."""
+    start, final = candidate.fit.steps[0].cost, candidate.cost
+    return start, start if math.isclose(start, final, rel_tol=selection.COST_TIE) else final

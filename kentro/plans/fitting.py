@@ -87,7 +87,7 @@ def grid_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 def minibatch_kmeans(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Improve the main start from small random batches, then measure it on all points."""
     points, start = usable_points(spark, data_dir, "point_id"), stored_start(spark, data_dir)
-    model = fit_minibatch(points, start, batch_size=8192, max_batches=50, seed=seed)
+    model = fit_minibatch(points, start, batch_size=8192, pool_batches=50, seed=seed)
     return unpack_center(cluster_costs(points, model))
 
 

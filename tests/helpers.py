@@ -44,6 +44,21 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def most_rows(frame: DataFrame, node_text: str = "") -> int:
+    """The most rows that any step of a collected frame made, of those whose text has `node_text`."""
+    most, waiting = 0, [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += [node.children().apply(i) for i in range(node.children().size())]
+        if node.metrics().contains("numOutputRows") and node_text in node.simpleString(100):
+            most = max(most, node.metrics().apply("numOutputRows").value())
+    return most
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}
@@ -70,6 +85,18 @@ def side_by_side(request: pytest.FixtureRequest, work: Callable) -> dict[str, Fu
         return {test.name: pool.submit(work, **test.callspec.params) for test in tests}
 
 
+def watch(monkeypatch: pytest.MonkeyPatch, module: object, name: str) -> list[tuple]:
+    """The arguments and the result of every call of one of a module's functions from now on."""
+    calls, function = [], getattr(module, name)
+
+    def watched(*arguments, **options):
+        calls.append((arguments, function(*arguments, **options)))
+        return calls[-1][1]
+
+    monkeypatch.setattr(module, name, watched)
+    return calls
+
+
 def write_lines(folder: Path, **files: Sequence[str]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, lines in files.items():

@@ -8,12 +8,13 @@ import pytest
 
 from kentro import Model, vector_axes
 from kentro.frames import local_frame
+from kentro.operators import auto_k, classify, selection, silhouettes
 from kentro.operators.auto_k import fit_auto_k
 from kentro.operators.balance import assign_balanced
 from kentro.operators.classify import accuracy, class_means, class_prototypes
 from kentro.operators.grouped import fit_per_group
 from kentro.operators.selection import cluster_stability
-from kentro.operators.shortcuts import coreset, init_few_passes
+from kentro.operators.shortcuts import coreset, fit_minibatch, init_few_passes
 from kentro.plans import applications, assigning, choosing, drawing, fitting, reporting
 from tests.helpers import (
     all_distances,
@@ -22,10 +23,12 @@ from tests.helpers import (
     brute_lloyd,
     brute_nearest,
     is_usable,
+    most_rows,
     plane,
     table_model,
     table_points,
     table_rows,
+    watch,
 )
 
 AREAS = [(0, 0), (40, 5), (-30, 45), (10, 90), (95, 60)]
@@ -245,3 +248,60 @@ def test_stability_covers_every_occupied_cluster(spark, awkward_tables):
     rows = sorted(choosing.cluster_stability(spark, awkward_tables).collect())
     assert [row[:2] for row in rows] == list(zip(*np.unique(labels, return_counts=True)))
     assert all(0 < row.min_jaccard <= row.mean_jaccard <= 1 for row in rows)
+
+
+def test_every_stability_refit_converges(spark, small_tables, monkeypatch):
+    calls = watch(monkeypatch, selection, "fit_many")
+    choosing.cluster_stability(spark, small_tables)
+    [(_, fits)] = calls
+    assert [fit.converged for fit in fits.values()] == [True] * 8
+    assert max(fit.n_iter for fit in fits.values()) > 10
+
+
+def test_the_number_of_clusters_has_no_ceiling_and_the_best_model_is_returned(spark, monkeypatch):
+    pairs = [(1000 * i, 1000 * j) for i in range(15) for j in range(10)]
+    points = blobs([(x + side, y) for x, y in pairs for side in (-15, 15)], size=120)
+    comparisons = watch(monkeypatch, auto_k, "_improves")
+    row = fit_auto_k(plane(spark, points), Model(enumerate(pairs)), tol=0.05).first()
+    assert row.k == 300 and not comparisons[-1][1]
+    assert row.bic == pytest.approx(min(min(scores) for scores, _ in comparisons))
+
+
+def test_minibatches_go_on_while_they_gain(spark):
+    points, start = np.array([(x, 0.0) for x in range(3000)]), Model({i: (i, 0) for i in range(4)})
+    model = fit_minibatch(plane(spark, points), start, batch_size=3000, pool_batches=1)
+    full = brute_lloyd(points, start, 0.01).model
+    assert brute_cost(points, model.centers) < 1.1 * brute_cost(points, full.centers)
+
+
+def test_weak_prototypes_are_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(classify, "_RANDOM_STARTS", 1)
+    # Both classes get a prototype at both places, and the first name wins every tie.
+    values = [("a", [0.0])] * 9 + [("a", [1.0]), ("b", [0.0])] + [("b", [1.0])] * 9
+    rows = [(i, *value) for i, value in enumerate(values)]
+    points = local_frame(spark, rows, "id bigint, label string, v array<double>").coalesce(1)
+    with pytest.raises(classify.WeakPrototypesError, match="90.0%"):
+        class_prototypes(points, "label", 2, vector_axes("v", 1), "id")
+
+
+def test_prototype_starts_shuffle_lots_and_not_vectors(spark):
+    points = spark.range(0, 50_000, 1, 2).selectExpr("id", "'a' AS label", "array(id / 2) AS vector")
+    offers = classify._best_locations(points, "label", 4, points["id"])
+    assert max(row.claim for row in offers.collect()) == 49_999
+    assert most_rows(offers, "Aggregate") <= 2 * 64
+
+
+def test_silhouettes_of_many_clusters_need_only_a_bounded_sketch(spark, monkeypatch):
+    monkeypatch.setattr(silhouettes, "SKETCH_CELLS", 1)
+    sketches = watch(monkeypatch, silhouettes, "Sketches")
+    points = np.random.default_rng(3).uniform(0, 100, (3000, 2))
+    model = Model(enumerate(points[:60]))
+    rows = sorted(silhouettes.silhouette_estimate(plane(spark, points), model).collect())
+    [((owners, _), _)] = sketches
+    assert len(owners) <= 2 * 60
+    labels, _ = brute_nearest(points, model)
+    sizes, is_own = np.bincount(labels), labels[:, None] == np.arange(60)
+    means = all_distances(points, points) @ is_own / (sizes - is_own)
+    a, b = means[is_own], np.where(is_own, np.inf, means).min(axis=1)
+    expected = np.bincount(labels, (b - a) / np.maximum(a, b)) / sizes
+    np.testing.assert_allclose([row.silhouette for row in rows], expected, 0, 0.02)
