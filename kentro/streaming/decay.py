@@ -41,8 +41,8 @@ class DecayingModel(ExactlyOnceJob):
     that morning. A centroid moves to the mass-weighted mean of itself and what it won, and never
     vanishes. Readings for a day that is already past cause the days since to be replayed.
 
-    The model after every day is saved, in one write for all the days of a batch, and that table is
-    also the state from which a restart carries on.
+    The model is saved as soon as a day is done, stamped with its batch. That table is also the state
+    of the job, so a batch that stopped part-way carries on after its last saved day.
     """
 
     logged = ("reading_id", "x", "y")
@@ -53,26 +53,24 @@ class DecayingModel(ExactlyOnceJob):
         self.models = self._table(
             "models",
             "day date, cluster_id int, n_readings bigint, x double, y double, mass double, "
-            "start_x double, start_y double",
+            "start_x double, start_y double, batch bigint",
             "day",
             "cluster_id",
         )
 
     def read(self) -> DataFrame:
-        return self.models.read().drop("start_x", "start_y")
+        return self.models.read().drop("start_x", "start_y", "batch")
 
     def _apply_new(self, fresh: DataFrame, days: list[str], batch_id: int) -> None:
-        if self.models.version >= batch_id:
-            return
         saved = self.models.read().withColumn("day", F.col("day").cast("string"))
-        saved_days = {row.day for row in saved.select("day").distinct().collect()}
-        replayed = {day for day in saved_days if day > days[0]}
-        saved_day = max(saved_days - replayed, default=None)
+        saved_by = dict(saved.select("day", "batch").distinct().collect())
+        done = {day for day, batch in saved_by.items() if batch >= batch_id}
+        replayed = {day for day in saved_by if day > days[0]} - done
+        saved_day = max(saved_by.keys() - replayed, default=None)
         state = {i: _Centroid(0, x, y, 0.0, x, y) for i, (x, y) in self.model.items()}
-        for _, cluster_id, *values in saved.where(F.col("day") == saved_day).collect():
+        for _, cluster_id, *values, _ in saved.where(F.col("day") == saved_day).collect():
             state[cluster_id] = _Centroid(*values)
-        rows = []
-        for day in sorted(replayed.union(days)):
+        for day in sorted(replayed.union(days) - done):
             readings = fresh.where(F.col("day") == day).select(*self.logged)
             if day in replayed:
                 earlier = self._earlier(fresh, [day], batch_id).select(*self.logged)
@@ -82,6 +80,5 @@ class DecayingModel(ExactlyOnceJob):
             morning = Model((i, (c.start_x, c.start_y)) for i, c in state.items())
             for i, won in lloyd_step(readings, morning, 0.0).clusters.items():
                 state[i] = state[i].absorb(won)
-            rows += [(datetime.date.fromisoformat(day), i, *c) for i, c in state.items()]
-        daily = local_frame(self.spark, rows, self.models.schema)
-        self.models.upsert(daily.coalesce(1), version=batch_id)
+            rows = [(datetime.date.fromisoformat(day), i, *c, batch_id) for i, c in state.items()]
+            self.models.upsert(local_frame(self.spark, rows, self.models.schema).coalesce(1))

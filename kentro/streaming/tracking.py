@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kentro.frames import local_frame
 from kentro.model import Model
 from kentro.operators.assign import label_points
 from kentro.operators.joins import join_skewed
@@ -14,6 +15,8 @@ from kentro.streaming.feed import ExactlyOnceJob, FeedJob
 _ORDER = ["event_time", "reading_id"]
 _VISIT = [*_ORDER, "cluster_id"]
 _VISIT_TYPE = "struct<event_time: timestamp, reading_id: bigint, cluster_id: int>"
+_SOURCE_DAY = ["source_id", "day"]
+_DAY_ENDS = f"source_id bigint, visit {_VISIT_TYPE}, day string"
 
 
 class LatestCluster(FeedJob):
@@ -37,8 +40,9 @@ class ClusterTransitions(ExactlyOnceJob):
     """The readings whose cluster differs from that of their source's reading before.
 
     A late reading can make, alter or undo a transition, but only at itself and at the reading after
-    it. Its neighbours are found among the source's logged readings of the same day, or else in a
-    table of each source's first and last reading of every day.
+    it. Its neighbours are found among the source's logged readings of the same day, or else at the
+    ends of the source's nearest days. Each source's days are listed in one row, and the ends are
+    stored by day, so a batch reads only the days next to its own, however long the history.
     """
 
     required = ("source_id", "event_time")
@@ -52,12 +56,8 @@ class ClusterTransitions(ExactlyOnceJob):
             "reading_id bigint, source_id bigint, event_time timestamp, from_id int, to_id int",
             "reading_id",
         )
-        self.day_ends = self._table(
-            "day_ends",
-            f"source_id bigint, day string, ends array<{_VISIT_TYPE}>",
-            "source_id",
-            "day",
-        )
+        self.source_days = self._table("days", "source_id bigint, days array<string>", "source_id")
+        self._day_ends = self.folder / "ends"
 
     def read(self) -> DataFrame:
         return self.transitions.read()
@@ -66,30 +66,52 @@ class ClusterTransitions(ExactlyOnceJob):
         super()._apply(label_points(readings, self.model), batch_id)
 
     def _apply_new(self, fresh: DataFrame, days: list[str], batch_id: int) -> None:
-        source_day = self.day_ends.keys
-        touched = fresh.select(*source_day).distinct()
+        touched = fresh.select(*_SOURCE_DAY).distinct()
         earlier = self._earlier(fresh, days, batch_id)
-        same_day = join_skewed(earlier, touched, source_day, "left_semi")
-        visits = fresh.withColumn("is_new", F.lit(True)).unionByName(
-            same_day.distinct().withColumn("is_new", F.lit(False))
-        )
-        other_days = (
-            self.day_ends.read()
-            .join(touched.select("source_id"), "source_id", "left_semi")
-            .join(touched, source_day, "left_anti")
-            .selectExpr("source_id", "inline(ends)", "string(NULL) AS day", "false AS is_new")
-        )
+        same_day = join_skewed(earlier, touched, _SOURCE_DAY, "left_semi").distinct()
         with Scratch(self.spark) as scratch:
-            sliced = scratch.materialize(_slice(visits.unionByName(other_days)))
+            calendars = scratch.materialize(self._calendars(touched))
+            known = same_day.unionByName(self._nearest_ends(calendars))
+            visits = fresh.withColumn("is_new", F.lit(True)).unionByName(
+                known.withColumn("is_new", F.lit(False))
+            )
             changed = (
-                _with_previous(sliced)
+                _with_previous(scratch.materialize(_slice(visits)))
                 .selectExpr("*", "previous.cluster_id AS from_id", "cluster_id AS to_id")
                 .where("if(is_new, from_id != to_id, previous.is_new)")
             )
             self.transitions.upsert(changed, F.expr("from_id = to_id"), batch_id)
-            ends = F.array_distinct(F.array(F.min(F.struct(*_VISIT)), F.max(F.struct(*_VISIT))))
-            by_day = sliced.where(F.isnotnull("day")).groupBy(*source_day).agg(ends.alias("ends"))
-            self.day_ends.upsert(by_day, version=batch_id)
+            # Only the least and the greatest of a day count, so appending twice does no harm.
+            ends = _ends(fresh.withColumn("visit", F.struct(*_VISIT))).hint("rebalance", "day")
+            ends.write.partitionBy("day").mode("append").parquet(self._day_ends.path)
+            self.source_days.upsert(calendars, version=batch_id)
+
+    def _calendars(self, touched: DataFrame) -> DataFrame:
+        """For each source of the batch, its `touched` days and all its `days` in order."""
+        listed = touched.groupBy("source_id").agg(F.collect_set("day").alias("touched"))
+        stored = self.source_days.read().join(listed, "source_id", "left_semi")
+        days = F.sort_array(F.array_union(F.coalesce("days", "touched"), "touched"))
+        return listed.join(stored, "source_id", "left").withColumn("days", days)
+
+    def _nearest_ends(self, calendars: DataFrame) -> DataFrame:
+        """The first and last reading of each source's days just before and after a touched one."""
+        beside = "array_contains(touched, get(days, i - 1)) OR array_contains(touched, get(days, i + 1))"
+        nearest = calendars.selectExpr(
+            "source_id", f"explode(array_except(filter(days, (_, i) -> {beside}), touched)) AS day"
+        )
+        days = [row.day for row in nearest.select("day").distinct().collect()]
+        stored = local_frame(self.spark, [], _DAY_ENDS)
+        if days:
+            reader = self.spark.read.schema(_DAY_ENDS).option("basePath", self._day_ends.path)
+            stored = reader.parquet(*((self._day_ends / f"day={day}").path for day in days))
+        return _ends(stored.join(nearest, _SOURCE_DAY, "left_semi")).select(*_SOURCE_DAY, "visit.*")
+
+
+def _ends(visits: DataFrame) -> DataFrame:
+    """The first and the last `visit` of each source and day."""
+    ends = F.array_distinct(F.array(F.min("visit"), F.max("visit"))).alias("ends")
+    by_day = visits.groupBy(*_SOURCE_DAY).agg(ends)
+    return by_day.select(*_SOURCE_DAY, F.explode("ends").alias("visit"))
 
 
 def _slice(visits: DataFrame) -> DataFrame:

@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kentro import Model
 from kentro.plans import streams, streams_sql
 from kentro.sources.keyed_table import KeyedTable
 from kentro.sources.tables import stored_model
+from kentro.streaming import decay, tracking
 from kentro.streaming.feed import FeedJob
 from kentro.streaming.lines import LineLabeller
 from tests.compare import assert_same_rows, duckdb_over
@@ -97,3 +99,34 @@ def test_lines_are_labelled_or_quarantined_once(spark, awkward_tables, tmp_path)
     rejected = LineLabeller(spark, str(output), stored_model(spark, awkward_tables)).quarantine()
     line_ids = [row.line_id for part in (labelled, rejected) for row in part.collect()]
     assert sorted(line_ids) == sorted(lines.rows["line_id"].to_pylist())
+
+
+def daily_readings(spark, first: int, end: int, x: str = "id % 2 * 10"):
+    """One reading a day from a single source, whose id is the day's number."""
+    times = (f"timestamp_seconds(id * 86400) AS {name}" for name in ("event_time", "received_at"))
+    return spark.range(first, end, 1, 1).selectExpr(
+        "id AS reading_id", "1L AS source_id", *times, f"double({x}) AS x", "0D AS y"
+    )
+
+
+def test_a_batch_stopped_part_way_keeps_its_finished_days(spark, tmp_path, monkeypatch):
+    job = decay.DecayingModel(spark, str(tmp_path), Model({0: (0, 0)}), decay=0.5)
+    batch, steps = daily_readings(spark, 0, 4, x="if(id = 0, 105, 0)"), [decay.lloyd_step] * 2
+    with monkeypatch.context() as patched, pytest.raises(IndexError):
+        patched.setattr(decay, "lloyd_step", lambda *arguments: steps.pop()(*arguments))
+        job.process(batch, 0)
+    expected = [(1, 105, 0, 1), (1, 35, 0, 1.5), (1, 15, 0, 1.75), (1, 7, 0, 1.875)]
+    assert [row[2:] for row in sorted(job.read().collect())] == expected[:2]
+    job.process(batch, 0)
+    assert [row[2:] for row in sorted(job.read().collect())] == expected
+
+
+@pytest.mark.parametrize("n_days", [3, 300])
+def test_a_late_reading_is_ordered_among_its_neighbours_only(spark, tmp_path, monkeypatch, n_days):
+    job = tracking.ClusterTransitions(spark, str(tmp_path), Model({0: (0, 0), 1: (10, 0)}))
+    job.process(daily_readings(spark, 0, n_days).where("reading_id != 1"), 0)
+    n_sorted, cut = [], tracking._slice
+    monkeypatch.setattr(tracking, "_slice", lambda rows: n_sorted.append(rows.count()) or cut(rows))
+    job.process(daily_readings(spark, 1, 2), 1)
+    assert n_sorted == [3]
+    assert sorted(row.reading_id for row in job.read().collect()) == list(range(1, n_days))
