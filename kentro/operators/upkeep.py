@@ -6,7 +6,9 @@ time and then id, decides; rows may repeat and may arrive in any order.
 
 from __future__ import annotations
 
+import bisect
 import datetime
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,12 +19,14 @@ from kentro.functions.days import utc_day_number
 from kentro.functions.geometry import in_range, vector_sql
 from kentro.model import Model
 from kentro.operators.assign import label_points
+from kentro.operators.joins import attach_values
 from kentro.sources.keyed_table import KeyedTable, latest_per_key
 
 CHANGE_ORDER = ["changed_at", "change_id"]
 
 # Day numbers before and after every calendar day.
 _ALWAYS, _NEVER = -(2**31), 2**31 - 1
+_EPOCH = datetime.date(1970, 1, 1)
 
 
 class LabelledPoints:
@@ -41,7 +45,10 @@ class LabelledPoints:
             ["point_id"],
         )
         self.moves = KeyedTable(
-            spark, f"{path}/moves", "point_id bigint, old_id int, new_id int", ["point_id"]
+            spark,
+            f"{path}/moves",
+            "point_id bigint, old_id int, new_id int, model_digest string",
+            ["point_id"],
         )
 
     def exists(self) -> bool:
@@ -65,19 +72,32 @@ class LabelledPoints:
         """Relabel under `model`, writing only labels that change, and note those in `moves`.
 
         Returns the flows between clusters: `old_id, new_id, n_points`, their `share` of the old
-        cluster, and `is_successor` for the new cluster that takes most of it.
+        cluster, and `is_successor` for the new cluster that takes most of it. `moves` holds those
+        of the latest model, so swapping to it again alters nothing and reports the same flows.
         """
+        digest = hashlib.sha256(repr(model).encode()).hexdigest()
         before = self.table.read().where("NOT deleted").withColumnRenamed("cluster_id", "old_id")
-        relabelled = label_points(before, model).withColumn("new_id", F.col("cluster_id"))
+        relabelled = label_points(before, model).withColumns(
+            {"new_id": F.col("cluster_id"), "model_digest": F.lit(digest)}
+        )
+        is_repeat = not self.moves.read().where(F.col("model_digest") == digest).isEmpty()
         with cached(relabelled.where("old_id != new_id")) as changed:
             # Moves go first: if the job stops in between, the next attempt still finds them.
-            self.moves.upsert(changed)
+            (self.moves.upsert if is_repeat else self.moves.replace)(changed)
             self.table.upsert(changed)
+        moves = self.moves.read()
+        # Those who stayed are a cluster's points less its arrivals, so no join by point is needed.
+        counted = (
+            relabelled.selectExpr("new_id AS old_id", "new_id", "1 AS n")
+            .union(moves.selectExpr("new_id", "new_id", "-1"))
+            .union(moves.selectExpr("old_id", "new_id", "1"))
+        )
         old_cluster = Window.partitionBy("old_id")
         largest_first = old_cluster.orderBy(F.desc("n_points"), "new_id")
         return (
-            relabelled.groupBy("old_id", "new_id")
-            .agg(F.count("*").alias("n_points"))
+            counted.groupBy("old_id", "new_id")
+            .agg(F.sum("n").alias("n_points"))
+            .where("n_points > 0")
             .withColumn("share", F.col("n_points") / F.sum("n_points").over(old_cluster))
             .withColumn("is_successor", F.row_number().over(largest_first) == 1)
         )
@@ -94,32 +114,40 @@ def daily_totals(
 ) -> DataFrame:
     """Every cluster's size and mean at the end of the UTC `days`, by default all days with changes.
 
-    Each version of a point lasts from one day until another. Versions are summed by cluster and
-    span in one scan, and a day adds up the spans that cover it. Nothing is ever subtracted, so a
-    huge coordinate that comes and goes leaves no error behind.
+    Each version of a point lasts from one day until another, and one scan sums the versions by
+    cluster and span. Of the spans that begin together, a running sum from the longest down gives
+    what is left of them on each day. Nothing is ever subtracted, so a huge coordinate that comes
+    and goes leaves no error behind. Only the list of days, which the calendar bounds, is collected.
     """
-    dated = changes.withColumn("since", utc_day_number("changed_at"))
-    reported = dated.select(F.col("since").alias("day")).distinct()
-    if days is not None:
-        given = local_frame(points.sparkSession, [(day,) for day in set(days)], "day date")
-        reported = given.select(F.unix_date("day").alias("day"))
-    sums = [F.sum(name).alias(name) for name in ("n_points", "x", "y")]
+    spark, dated = points.sparkSession, changes.withColumn("since", utc_day_number("changed_at"))
+    change_days = [row.since for row in dated.select("since").dropna().distinct().collect()]
+    reported = sorted(change_days if days is None else {(day - _EPOCH).days for day in days})
+    # From here on, a day is its place among the reported days.
+    places = {day: [bisect.bisect_left(reported, day)] for day in (_ALWAYS, *change_days, _NEVER)}
+    totals = ("n_points", "x", "y")
+    sums = [F.sum(name).alias(name) for name in totals]
     spans = (
         label_points(_versions(points, dated).where(in_range()), model)
         .withColumn("n_points", F.lit(1))
         .groupBy("cluster_id", "since", "until")
         .agg(*sums)
-        .withColumn("days", reported.agg(F.collect_list("day")).scalar())
-        .selectExpr("*", "explode(days) AS day")
-        .where("day >= since AND day < until")
+    )
+    longest_first = Window.partitionBy("cluster_id", "since").orderBy(F.desc("until"))
+    left = spans.withColumns({name: F.sum(name).over(longest_first) for name in totals}).withColumn(
+        "since", F.coalesce(F.lead("until").over(longest_first), "since")
+    )
+    left = attach_values(attach_values(left, "since", places, ["first"]), "until", places, ["end"])
+    daily = left.where("first < end").selectExpr(
+        "explode(sequence(int(first), int(end) - 1)) AS place", "cluster_id", *totals
     )
     ids = f"CAST({vector_sql(map(str, model))} AS array<int>)"
-    empty = reported.selectExpr("day", f"explode({ids}) AS cluster_id", "0L AS n_points")
+    empty = local_frame(spark, enumerate(reported), "place int, day int").selectExpr(
+        "*", f"explode({ids}) AS cluster_id", "0L AS n_points"
+    )
     return (
-        spans.select("day", "cluster_id", "n_points", "x", "y")
-        .unionByName(empty, allowMissingColumns=True)
-        .groupBy("day", "cluster_id")
-        .agg(*sums)
+        daily.unionByName(empty, allowMissingColumns=True)
+        .groupBy("place", "cluster_id")
+        .agg(F.max("day").alias("day"), *sums)
         .selectExpr(
             "date_from_unix_date(day) AS day",
             "cluster_id",

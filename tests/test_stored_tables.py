@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from kentro import Model
 from kentro.frames import local_frame
 from kentro.operators.upkeep import LabelledPoints, daily_totals, totals_table
 from kentro.plans import upkeep, upkeep_sql
@@ -13,6 +14,7 @@ from kentro.sources.keyed_table import KeyedTable
 from kentro.sources.scratch import Scratch, new_path
 from kentro.sources.tables import read_table, stored_model
 from tests.compare import assert_same_rows, duckdb_over
+from tests.helpers import most_rows, plane
 
 SCHEMA = "id int, value string"
 
@@ -85,7 +87,7 @@ def test_swapping_again_alters_nothing(spark, awkward_tables, tmp_path):
     labels, moves = sorted(stored.read().collect()), sorted(stored.moves.read().collect())
     assert len(moves) == sum(flow.n_points for flow in flows if flow.old_id != flow.new_id) > 0
     again = upkeep.relabel_on_model_swap(spark, awkward_tables, str(tmp_path)).collect()
-    assert all(flow.old_id == flow.new_id for flow in again)
+    assert sorted(again) == sorted(flows)
     assert sorted(stored.read().collect()) == labels
     assert sorted(stored.moves.read().collect()) == moves
 
@@ -100,3 +102,28 @@ def test_running_a_day_again_replaces_its_totals(spark, awkward_tables, tmp_path
     assert len(after) == len(before)
     assert {row for row in after if row.day != day} == {row for row in before if row.day != day}
     assert sum(row.n_points for row in after if row.day == day) == 2
+
+
+def test_a_later_swap_reports_only_its_own_flows(spark, tmp_path):
+    stored = LabelledPoints(spark, str(tmp_path))
+    stored.load(plane(spark, [(0, 0), (4, 0), (9, 0)]), Model({0: (0, 0)}))
+    stored.swap_model(Model({0: (0, 0), 1: (9, 0)}))
+    flows = stored.swap_model(Model({0: (0, 0), 1: (5, 0)})).collect()
+    assert sorted(flow[:3] for flow in flows) == [(0, 0, 1), (0, 1, 1), (1, 1, 1)]
+
+
+def test_a_year_of_totals_does_not_cross_spans_with_days(spark):
+    # Point (a, b) exists from day a until day b, for every two days of a year.
+    pairs = spark.range(365 * 365).selectExpr("id", "id DIV 365 AS a", "id % 365 AS b").where("a < b")
+    changes = pairs.selectExpr("*", "explode(array(a, b)) AS day").selectExpr(
+        "id * 365 + day AS change_id",
+        "id AS point_id",
+        "timestamp_seconds(day * 86400) AS changed_at",
+        "day = b AS deleted",
+        "double(a) AS x",
+        "if(b = 1, 9e99, 1D) AS y",
+    )
+    totals = daily_totals(plane(spark, []), changes, Model({0: (0, 0)}))
+    rows = sorted(totals.collect())
+    assert [row[2:] for row in rows[1:-1]] == [((d + 1) * (364 - d), d / 2, 1) for d in range(1, 364)]
+    assert most_rows(totals) <= 365 * 365
