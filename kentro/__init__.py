@@ -30,7 +30,7 @@ from kentro.operators.lloyd import (
 )
 from kentro.operators.sampling import random_partition, sample_per_group, weighted_sample
 from kentro.operators.seeding import init_kmeanspp, init_random, kmeanspp_step
-from kentro.plans.text_jobs import resume, run
+from kentro.plans.text_jobs import resume, run, run_history
 from kentro.session import get_session
 from kentro.sources.text import (
     load_model,
@@ -78,6 +78,7 @@ __all__ = [
     "read_points",
     "resume",
     "run",
+    "run_history",
     "sample_per_group",
     "total_distance",
     "vector_axes",

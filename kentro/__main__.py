@@ -75,7 +75,8 @@ def _run(options: argparse.Namespace) -> str:
 
 
 def _resume(options: argparse.Namespace) -> str:
-    step = resume(get_session(), options.input, options.output, options.tol, **_shared(options))
+    job = (options.input, options.output, options.tol)
+    step = resume(get_session(), *job, k=options.k, seed=options.seed, **_shared(options))
     if step is None:
         raise FileNotFoundError(f"no finished model to resume from in {options.output}")
     return f"finished at step {step}"

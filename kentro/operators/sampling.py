@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kentro.frames import columns_except, local_frame
@@ -75,13 +75,14 @@ def weighted_sample(
     )
 
 
-def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
+def count_copies(rows: DataFrame, *columns: str, **aggregates: Column) -> DataFrame:
     """Collapse rows that have no id into distinct `columns`, their `copies` and a `point_id`.
 
     The id is a hash of the values, so draws depend on what the input holds and not on how it is
     ordered or split into files. It only feeds draws and is never a join key.
     """
-    counted = rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    counted = rows.groupBy(*columns).agg(F.count("*").alias("copies"), *named)
     return counted.withColumn("point_id", F.xxhash64(*columns))
 
 

@@ -28,6 +28,21 @@ def folders(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*FOLDER).agg(F.count("line").alias("n_lines"), finished.alias("finished"))
 
 
+def check_folders(lines: DataFrame) -> DataFrame:
+    """Whether strict loading would accept each folder (`model_ok`), and its first bad line."""
+    is_bad = F.isnotnull("line") & (F.col("status") != GOOD)
+    first_bad = F.min(F.when(is_bad, F.struct("line_id", "file_name", "line")))
+    checked = parse_centroids(lines).groupBy(*FOLDER).agg(
+        F.bool_or(F.col("file_name").eqNullSafe(SUCCESS_MARKER)).alias("finished"),
+        F.count("line").alias("n_lines"),
+        F.count_if(is_bad).alias("n_bad"),
+        first_bad["file_name"].alias("first_bad_file"),
+        first_bad["line"].alias("first_bad_line"),
+        F.count_distinct("cluster_id").cast("int").alias("n_centroids"),
+    )
+    return checked.withColumn("model_ok", F.expr("finished AND n_bad = 0 AND n_centroids > 0"))
+
+
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The lines that hold no centroid, with their `status`."""
     parsed = parse_centroids(lines.where(F.isnotnull("line")))

@@ -15,19 +15,19 @@ from kentro.sources.tables import read_table
 
 
 def read_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Turn raw lines into the typed table `<output>/points`, which keeps each raw line.
+    """Turn raw lines into the typed table `<output>/lines/status=good`, which keeps each raw line.
 
-    Lines that cannot be clustered go to `<output>/quarantine` with their file and status.
-    Returns every line's status and, for good ones, its coordinates and trailing text.
+    Lines that cannot be clustered are quarantined beside it with their file, in a folder for each
+    other status. Returns every line's status and, for good ones, its coordinates and trailing text.
     """
-    output = output or new_path(spark, "read-points")
+    path = f"{output or new_path(spark, 'read-points')}/lines"
     parsed = text.parse_points(read_table(spark, data_dir, "point_lines"))
     is_good = F.col("status") == text.GOOD
-    typed = unpack_center(parsed.where(is_good), column="features")
-    points = materialize(typed, f"{output}/points")
-    rejected = materialize(parsed.where(~is_good).drop("features", "extra"), f"{output}/quarantine")
-    everything = points.unionByName(rejected, allowMissingColumns=True)
-    return everything.select("line_id", "status", "x", "y", "extra")
+    kept = parsed.withColumns({name: F.when(is_good, F.col(name)) for name in ("features", "extra")})
+    typed = unpack_center(kept, column="features")
+    typed.write.partitionBy("status").parquet(path)
+    stored = spark.read.schema(typed.schema).parquet(path)
+    return stored.select("line_id", "status", "x", "y", "extra")
 
 
 def check_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,11 @@ def check_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_files(read_table(spark, data_dir, "point_lines"))
 
 
+def check_model_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which saved model folders strict loading would accept, and quote their first bad line."""
+    return saved_runs.check_folders(read_table(spark, data_dir, "centroid_lines"))
+
+
 def read_centroids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the models of all finished folders into one typed table.
 

@@ -6,6 +6,7 @@ from kentro.plans.shared_sql import (
     FOLDER_CENTROIDS,
     IN_RANGE,
     PARSED_LINES,
+    with_coordinates,
 )
 
 READ_POINTS = f"""
@@ -31,6 +32,20 @@ FROM (
 )
 GROUP BY input_path, file_name"""
 
+CHECK_MODEL_FOLDERS = rf"""
+SELECT output_path, phase, step, count(*) FILTER (file_name = '_SUCCESS') > 0 AS finished,
+    count(line) AS n_lines, count(*) FILTER (bad) AS n_bad,
+    arg_min(file_name, line_id) FILTER (bad) AS first_bad_file,
+    arg_min(line, line_id) FILTER (bad) AS first_bad_line,
+    count(DISTINCT TRY_CAST(split_part(line, chr(9), 1) AS INT)) FILTER (NOT bad)::INT AS n_centroids,
+    finished AND n_bad = 0 AND n_centroids > 0 AS model_ok
+FROM (
+    SELECT *, line IS NOT NULL
+        AND (regexp_matches(line, '^[0-9]{{1,9}}\t') AND {IN_RANGE}) IS NOT TRUE AS bad
+    FROM {with_coordinates("centroid_lines", "split_part(line, chr(9), 2)")}
+)
+GROUP BY output_path, phase, step"""
+
 READ_CENTROIDS = f"""
 SELECT * FROM {FOLDER_CENTROIDS} JOIN {FINISHED_FOLDERS} USING (output_path, phase, step)"""
 

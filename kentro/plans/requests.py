@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import logging
+import threading
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -9,13 +13,26 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from kentro.frames import local_frame
 from kentro.functions.numbers import INTEGER, to_number
 from kentro.operators.joins import join_skewed
 from kentro.plans.text_jobs import ALGORITHMS, run
+from kentro.sources.folders import Folder
 from kentro.sources.scratch import materialize, new_path
 
+logger = logging.getLogger(__name__)
+
 ACCEPTED = "ok"
+FAILED = "failed"
+
+_COUNTS = "n_lines bigint, n_rejected bigint, n_clusters int, n_iter int"
+
+
+class FailedRunsError(RuntimeError):
+    """Some accepted requests failed. The others ran, and `report` has a row for every request."""
+
+    def __init__(self, message: str, report: DataFrame):
+        super().__init__(message)
+        self.report = report
 
 
 def check_requests(requests: DataFrame, inputs: DataFrame, used_outputs: DataFrame) -> DataFrame:
@@ -53,24 +70,56 @@ def run_requests(
     locate_input: Callable[[str], str] = str,
     locate_output: Callable[[str], str] = str,
     concurrency: int = 4,
+    log_path: str | None = None,
 ) -> DataFrame:
     """Run the accepted requests, a few at a time, and report on all of them.
 
     The two functions turn a request's paths into real folders. A refused request writes nothing
-    and has null counts. If a run fails, the others still finish before its error is raised.
+    and has null counts; one whose output folder turns out to exist is refused as `bad_output`.
+    Each outcome is stored in the new folder `log_path` as its run ends, and the whole report in
+    `<log_path>/report`. Only then is `FailedRunsError` raised, if any run has `failed`.
     """
     spark = checked.sparkSession
-    checked = materialize(checked, new_path(spark, "requests"))
+    log = Folder(spark, log_path or new_path(spark, "requests")).create()
+    checked, outcomes = materialize(checked, (log / "checked").path), (log / "outcomes").create()
+    waiting = checked.where(F.col("status") == ACCEPTED).orderBy("run_id").toLocalIterator()
+    turn = threading.Lock()
+
+    def outcome_of(request: Row) -> dict:
+        try:
+            paths = locate_input(request.input_path), locate_output(request.output_path)
+            done = run(spark, *paths, request.k, request.tol, request.algo)
+        except FileExistsError:
+            return {"outcome": "bad_output"}
+        except Exception as error:
+            logger.exception("run %s failed", request.run_id)
+            return {"outcome": FAILED, "error": str(error)}
+        lines = {"n_lines": done.n_lines, "n_rejected": done.n_rejected}
+        return {**lines, "n_clusters": len(done.fit.model), "n_iter": done.fit.n_iter}
+
+    def next_request() -> Row | None:
+        with turn:
+            return next(waiting, None)
 
     @inheritable_thread_target(spark)
-    def run_one(request: Row) -> tuple:
-        paths = locate_input(request.input_path), locate_output(request.output_path)
-        done = run(spark, *paths, request.k, request.tol, request.algo)
-        return request.run_id, done.n_lines, done.n_rejected, len(done.fit.model), done.fit.n_iter
+    def work() -> None:
+        while request := next_request():
+            outcome = {"run_id": request.run_id, **outcome_of(request)}
+            outcomes.write_file(f"{uuid.uuid4().hex}.json", json.dumps(outcome))
 
-    accepted = checked.where(F.col("status") == ACCEPTED).orderBy("run_id")
     with ThreadPoolExecutor(concurrency) as pool:
-        runs = [pool.submit(run_one, request) for request in accepted.toLocalIterator()]
-    schema = "run_id bigint, n_lines bigint, n_rejected bigint, n_clusters int, n_iter int"
-    reports = local_frame(spark, [finished.result() for finished in runs], schema)
-    return checked.select("run_id", "status").join(reports, "run_id", "left")
+        for worker in [pool.submit(work) for _ in range(concurrency)]:
+            worker.result()
+    return _report(checked, outcomes, log / "report")
+
+
+def _report(checked: DataFrame, outcomes: Folder, target: Folder) -> DataFrame:
+    schema = f"run_id bigint, outcome string, error string, {_COUNTS}"
+    ended = checked.sparkSession.read.schema(schema).json(outcomes.path)
+    joined = checked.select("run_id", "status").join(ended, "run_id", "left")
+    final = joined.withColumn("status", F.coalesce("outcome", "status")).drop("outcome")
+    stored = materialize(final, target.path)
+    if failure := stored.where(F.col("status") == FAILED).orderBy("run_id").first():
+        message = f"run {failure.run_id} failed: {failure.error}; all outcomes are in {target.path}"
+        raise FailedRunsError(message, stored)
+    return stored.drop("error")

@@ -8,34 +8,32 @@ output folder that exists. See `kentro.sources.run_folder` for what a run leaves
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kentro.fit import Fit, Step, check_stopping_rule
 from kentro.frames import local_frame
-from kentro.functions.draws import DEFAULT_SEED
-from kentro.functions.geometry import Axes, vector_axes
+from kentro.functions.draws import DEFAULT_SEED, salt
+from kentro.functions.geometry import XY, Axes, vector_axes, vector_sql
 from kentro.model import Model, collect_centroids
-from kentro.operators.assign import label_points
+from kentro.operators.assign import label_points, nearest_distance
 from kentro.operators.averaging import cached_coordinates
 from kentro.operators.lloyd import fit_lloyd, lloyd_step
-from kentro.operators.sampling import (
-    check_k,
-    count_copies,
-    expand_copies,
-    random_partition,
-    sample_per_group,
-)
-from kentro.operators.seeding import Seeds, init_kmeanspp, init_random, kmeanspp_step
+from kentro.operators.lots import draw_by_weight, draw_per_bucket
+from kentro.operators.sampling import check_k, count_copies
+from kentro.operators.saved_runs import saved_models
+from kentro.operators.seeding import kmeanspp_step
+from kentro.sources.line_tables import read_run_lines
 from kentro.sources.run_folder import INIT, LLOYD, RunFolder
 from kentro.sources.scratch import Scratch, materialize
 from kentro.sources.text import (
     GOOD,
-    OUT_OF_RANGE,
+    MALFORMED,
     load_model,
     parse_points,
     read_lines,
@@ -77,18 +75,24 @@ class RunReport:
         return local_frame(spark, rows, schema)
 
 
-@dataclass(frozen=True)
-class _Input:
-    """The accepted lines of a job's input, where their coordinates are, and how many were not."""
+class _Points(NamedTuple):
+    """Coordinates, and the column that counts each row's copies if repeats were collapsed."""
 
-    lines: DataFrame
+    rows: DataFrame
     axes: Axes
-    n_rejected: int
+    weight: str | None = None
+
+    def as_columns(self) -> tuple[DataFrame, Axes]:
+        """Just the coordinates, in plain columns by which rows can be grouped."""
+        names = tuple(f"axis{i}" for i in range(len(self.axes)))
+        return self.rows.selectExpr(*map("{} AS {}".format, self.axes, names)), names
 
-    def locations(self) -> tuple[DataFrame, Axes]:
-        """The distinct locations, with their `copies` and a `point_id`, and their axes."""
-        columns = {f"axis{i}": F.expr(axis) for i, axis in enumerate(self.axes)}
-        return count_copies(self.lines.withColumns(columns), *columns), tuple(columns)
+
+class _Input(NamedTuple):
+    """The good lines of a job's input, and how many were not."""
+
+    lines: _Points
+    n_rejected: int
 
 
 def run(
@@ -116,17 +120,21 @@ def run(
     if algo.lower() not in ALGORITHMS:
         raise ValueError(f"algo must be one of {', '.join(ALGORITHMS)}, got {algo!r}")
     lines = read_lines(spark, input_path)
-    model = None if start is None else load_model(spark, start, dim)
+    model = Model() if start is None else load_model(spark, start, dim, strict)
     folder = RunFolder.create(spark, output)
     text = _screen(lines, folder, dim, strict)
-    with _cached_locations(text) as (points, axes):
-        if model is None:
-            model = _draw_saving(points, axes, folder, k, algo.lower(), seed)
+    by_distance = start is None and algo.lower() == WEIGHTED_START
+    with _cached(text.lines, by_distance) as points:
+        if by_distance:
+            model = _grow_start(points, folder, 0, model, k, seed)
+        elif start is None:
+            model = _random_start(points, k, seed)
         folder.save_model(LLOYD, 0, model)
-        fit = _fit_saving(points, axes, folder, 0, model, tol, max_iter)
-        final = lloyd_step(points, fit.model, tol, axes, "copies").clusters
-    _write_labels(text, fit.model, folder)
-    return RunReport(fit, {i: int(found.weight) for i, found in final.items()}, text.n_rejected)
+        fit = _fit_saving(points, folder, 0, model, tol, max_iter)
+        sizes = _count_members(points, fit.model)
+    _write_labels(text.lines, fit.model, sizes, folder)
+    seeding = tuple(map(model.first, range(1, min(len(model) + 1, k)))) if by_distance else ()
+    return RunReport(replace(fit, seeding=seeding), sizes, text.n_rejected)
 
 
 def resume(
@@ -135,36 +143,58 @@ def resume(
     output: str,
     tol: float,
     *,
+    k: int | None = None,
+    seed: int = DEFAULT_SEED,
     max_iter: int | None = None,
     dim: int = 2,
     strict: bool = False,
 ) -> int | None:
-    """Carry on from the last finished iteration in `output`, and return the final step's number.
+    """Carry on from the last finished model in `output`, and return the final step's number.
 
-    Returns None if there is no model to carry on from. The last iteration of a fit is marked, so
-    stopping and resuming any number of times gives the same steps and labels as never stopping.
+    A run that stopped while drawing its start needs its `k` and `seed` again. Returns None if there
+    is no model to carry on from. The last iteration of a fit is marked, so stopping and resuming
+    any number of times gives the same steps and labels as never stopping.
     """
     check_stopping_rule(tol, max_iter)
     folder = RunFolder(spark, output)
-    step = max(folder.finished_steps(LLOYD), default=None)
-    model = Model() if step is None else folder.load_model(LLOYD, step, dim)
+    phase = LLOYD if k is None or folder.finished_steps(LLOYD) else INIT
+    step = max(folder.finished_steps(phase), default=None)
+    model = Model() if step is None else folder.load_model(phase, step, dim)
     if not model:
         return None
-    converged = folder.has_converged(step, tol)
+    converged = phase == LLOYD and folder.has_converged(step, tol)
     if converged and folder.assignments.is_finished():
         return step
     lines = read_lines(spark, input_path)
     folder.set_aside(folder.assignments)
     folder.set_aside(folder.quarantine)
     text = _screen(lines, folder, dim, strict)
-    if not converged:
-        with _cached_locations(text) as (points, axes):
-            fit = _fit_saving(points, axes, folder, step, model, tol, max_iter)
-        model, step = fit.model, step + fit.n_iter
-    _write_labels(text, model, folder)
+    with _cached(text.lines, phase == INIT) as points:
+        if phase == INIT:
+            model, step = _grow_start(points, folder, step + 1, model, k, seed), 0
+            folder.save_model(LLOYD, step, model)
+        if not converged:
+            fit = _fit_saving(points, folder, step, model, tol, max_iter)
+            model, step = fit.model, step + fit.n_iter
+        sizes = _count_members(points, model)
+    _write_labels(text.lines, model, sizes, folder)
     return step
 
 
+def run_history(spark: SparkSession, output: str, columns: Axes = XY) -> DataFrame:
+    """Every finished model of a run: `phase, step, cluster_id`, the coordinates and `n_points`.
+
+    `n_points`, the points that an iteration averaged, is null for the start.
+    """
+    folder = RunFolder(spark, output)
+    steps = folder.finished_steps(LLOYD)
+    rows = [(LLOYD, step, *size) for step in steps for size in folder.sizes(step).items()]
+    sizes = local_frame(spark, rows, "phase string, step int, cluster_id int, n_points bigint")
+    keys = ["phase", "step", "cluster_id"]
+    models = saved_models(read_run_lines(spark, output), columns)
+    return models.join(sizes, keys, "left").select(*keys, *columns, "n_points")
+
+
 def draw_start(
     spark: SparkSession,
     input_path: str,
@@ -173,18 +203,18 @@ def draw_start(
     seed: int = DEFAULT_SEED,
     dim: int = 2,
 ) -> DataFrame:
-    """Draw a line from each of `k` random buckets and save them, unchanged, in `<output>/model`.
+    """Draw a line from each of `k` random buckets and save them in `<output>/model`.
 
-    Returns `cluster_id, line, center`.
+    Returns `cluster_id, line, center`. Lines are saved as they are, but for tabs around their
+    numbers, which would end a model line's coordinates.
     """
     check_k(k)
     lines = read_lines(spark, input_path)
     folder = RunFolder.create(spark, output)
-    text = _screen(lines, folder, dim)
-    copies = expand_copies(count_copies(text.lines, "line"))
-    drawn = sample_per_group(random_partition(copies, k, seed), "bucket", seed=seed)
+    drawn = draw_per_bucket(_screen(lines, folder, dim).lines.rows, ["line"], k, seed)
     rows = collect_centroids(parse_points(drawn, dim).select("bucket", "line", "features"), dim)
-    write_centroid_texts(spark, {row.bucket: row.line for row in rows}, folder.model.path)
+    texts = {row.bucket: _without_leading_tabs(row.line, dim) for row in rows}
+    write_centroid_texts(spark, texts, folder.model.path)
     return local_frame(spark, sorted(rows), "cluster_id int, line string, center array<double>")
 
 
@@ -203,12 +233,14 @@ def extend_model(
     """
     lines, old = read_lines(spark, input_path), load_model(spark, model_path, dim)
     folder = RunFolder.create(spark, output)
-    text = _screen(lines, folder, dim)
-    points, axes = text.locations()
-    drawn = kmeanspp_step(points, old, seed, axes=axes, weight="copies") if old else None
-    model = Model({**old, drawn.cluster_id: drawn.center}) if drawn else old
+    points, axes = _screen(lines, folder, dim).lines.as_columns()
+    model, total = old, 0.0
+    if old:
+        measured, next_id = nearest_distance(points, old, axes), max(old) + 1
+        drawn, total = draw_by_weight(measured, axes, "distance", salt(seed, next_id))
+        model = Model({**old, next_id: drawn}) if drawn else old
     write_centroids(spark, model, folder.model.path)
-    rows = [(i, center, i not in old, drawn.score if drawn else 0.0) for i, center in model.items()]
+    rows = [(i, center, i not in old, total) for i, center in model.items()]
     schema = "cluster_id int, center array<double>, is_new boolean, total_weight double"
     return local_frame(spark, rows, schema)
 
@@ -220,8 +252,8 @@ def update_model(
     check_stopping_rule(tol, None)
     lines, old = read_lines(spark, input_path), load_model(spark, model_path, dim)
     folder = RunFolder.create(spark, output)
-    text = _screen(lines, folder, dim)
-    step = lloyd_step(text.lines, old, tol, text.axes)
+    points = _screen(lines, folder, dim).lines
+    step = lloyd_step(points.rows, old, tol, points.axes)
     write_centroids(spark, step.model, folder.model.path)
     logger.info("%d of %d centroids moved more than %s", step.n_moved, len(step.model), tol)
     return step
@@ -236,70 +268,103 @@ def label_lines(
     """
     lines, model = read_lines(spark, input_path), load_model(spark, model_path, dim)
     folder = RunFolder.create(spark, output)
-    text = _screen(lines, folder, dim, accepted=(GOOD, OUT_OF_RANGE))
-    _write_labels(text, model, folder)
+    parsed, axes = parse_points(lines, dim), vector_axes("features", dim)
+    is_malformed = F.col("status") == MALFORMED
+    # One scan both counts the clusters and, as groups of their own, finds the lines to set aside.
+    rejected = F.when(is_malformed, F.struct(*lines.columns, "status")).alias("rejected")
+    with Scratch(spark) as scratch:
+        groups = label_points(parsed, model, axes).groupBy(rejected, "cluster_id").count()
+        groups = scratch.materialize(groups)
+        groups.dropna(subset="rejected").select("rejected.*").write.parquet(folder.quarantine.path)
+        sizes = dict(groups.where(F.isnull("rejected")).drop("rejected").collect())
+    _write_labels(_Points(parsed.where(~is_malformed), axes), model, sizes, folder)
     return folder
 
 
-def _screen(
-    lines: DataFrame,
-    folder: RunFolder,
-    dim: int,
-    strict: bool = False,
-    accepted: tuple[str, ...] = (GOOD,),
-) -> _Input:
-    """Quarantine the lines that are not `accepted`, and return the rest.
+def _screen(lines: DataFrame, folder: RunFolder, dim: int, strict: bool = False) -> _Input:
+    """Quarantine the lines that are not good, and return the rest.
 
     They are not cached: parsing them again for each of the few uses is cheaper.
     """
     parsed, counts = parse_points(lines, dim).drop("extra"), Observation()
-    is_accepted = F.col("status").isin(*accepted)
-    rejected = parsed.where(~is_accepted).drop("features").observe(counts, F.count("*").alias("n"))
+    is_good = F.col("status") == GOOD
+    rejected = parsed.where(~is_good).drop("features").observe(counts, F.count("*").alias("n"))
     quarantined, n_rejected = materialize(rejected, folder.quarantine.path), counts.get["n"]
     if strict and n_rejected:
         bad = quarantined.first()
         raise ValueError(f"{n_rejected} bad lines, such as {bad.line!r} in {bad.file_name}")
-    return _Input(parsed.where(is_accepted), vector_axes("features", dim), n_rejected)
+    return _Input(_Points(parsed.where(is_good), vector_axes("features", dim)), n_rejected)
 
 
 @contextmanager
-def _cached_locations(text: _Input) -> Iterator[tuple[DataFrame, Axes]]:
-    """The input's locations, written and then cached, so that their shuffle is never redone."""
-    points, axes = text.locations()
-    with Scratch(points.sparkSession) as scratch:
-        with cached_coordinates(scratch.materialize(points), axes, "point_id", "copies") as narrow:
-            yield narrow
+def _cached(lines: _Points, with_ids: bool) -> Iterator[_Points]:
+    """Cache the lines' coordinates, which needs no shuffle unless they are to have ids.
 
+    With ids a weighted draw takes one scan instead of two, which over a whole start repays the
+    shuffle that collapses repeats. Its result is written, so it is never redone.
+    """
+    if not with_ids:
+        with cached_coordinates(lines.rows, lines.axes) as narrow:
+            yield _Points(*narrow)
+        return
+    rows, axes = lines.as_columns()
+    with Scratch(rows.sparkSession) as scratch:
+        locations = scratch.materialize(count_copies(rows, *axes))
+        with cached_coordinates(locations, axes, "point_id", "copies") as narrow:
+            yield _Points(*narrow, "copies")
 
-def _draw_saving(
-    points: DataFrame, axes: Axes, folder: RunFolder, k: int, algo: str, seed: int
-) -> Model:
-    def save(seeds: Seeds) -> None:
-        folder.save_model(INIT, len(seeds) - 1, seeds.model)
 
-    if algo == RANDOM_START:
-        return init_random(expand_copies(points), k, seed, axes=axes).model
-    return init_kmeanspp(points, k, seed, axes=axes, weight="copies", on_draw=save).model
+def _random_start(points: _Points, k: int, seed: int) -> Model:
+    rows, axes = points.as_columns()
+    drawn = draw_per_bucket(rows, axes, k, seed).selectExpr("bucket", vector_sql(axes))
+    return Model(collect_centroids(drawn, len(axes)))
+
+
+def _grow_start(
+    points: _Points, folder: RunFolder, step: int, model: Model, k: int, seed: int
+) -> Model:
+    """Add centroids by distance, saving each model of fewer than `k` from `step` on."""
+    while len(model) < k:
+        drawn = kmeanspp_step(points.rows, model, seed, axes=points.axes, weight=points.weight)
+        if drawn is None:
+            logger.warning("only %d distinct locations for k=%d", len(model), k)
+            break
+        model = Model({**model, drawn.cluster_id: drawn.center})
+        if len(model) < k:
+            folder.save_model(INIT, step, model)
+        step += 1
+    return model
 
 
 def _fit_saving(
-    points: DataFrame,
-    axes: Axes,
-    folder: RunFolder,
-    first_step: int,
-    start: Model,
-    tol: float,
-    max_iter: int | None,
+    points: _Points, folder: RunFolder, step: int, start: Model, tol: float, max_iter: int | None
 ) -> Fit:
     def save(fit: Fit) -> None:
-        step = first_step + fit.n_iter
-        folder.save_model(LLOYD, step, fit.model, tol if fit.converged else None)
-        logger.info("step %d: %d centroids moved", step, fit.steps[-1].n_moved)
+        number, last = step + fit.n_iter, fit.steps[-1]
+        folder.save_model(LLOYD, number, fit.model, tol if fit.converged else None, _sizes(last))
+        logger.info("step %d: %d centroids moved", number, last.n_moved)
+
+    rows, axes, weight = points
+    return fit_lloyd(rows, start, tol, max_iter, axes=axes, weight=weight, on_step=save)
+
+
+def _count_members(points: _Points, model: Model) -> dict[int, int]:
+    return _sizes(lloyd_step(points.rows, model, 0.0, points.axes, points.weight))
+
+
+def _sizes(step: Step) -> dict[int, int]:
+    return {cluster_id: int(found.weight) for cluster_id, found in step.clusters.items()}
+
 
-    return fit_lloyd(points, start, tol, max_iter, axes=axes, weight="copies", on_step=save)
+def _without_leading_tabs(line: str, dim: int) -> str:
+    tokens = line.split(" ", dim)
+    return " ".join([*(token.replace("\t", "") for token in tokens[:dim]), *tokens[dim:]])
 
 
-def _write_labels(text: _Input, model: Model, folder: RunFolder) -> None:
-    lines = text.lines.withColumn("split", F.xxhash64("file_name", "split_start"))
-    labelled = label_points(lines, model, text.axes)
-    write_assignments(labelled, folder.assignments.path, line="line", key="split")
+def _write_labels(
+    lines: _Points, model: Model, sizes: Mapping[int, int], folder: RunFolder
+) -> None:
+    """Copies of one line are told apart by their file split, so even they spread over tasks."""
+    keyed = lines.rows.withColumn("key", F.xxhash64("file_name", "split_start", "features"))
+    labelled = label_points(keyed, model, lines.axes)
+    write_assignments(labelled, folder.assignments.path, "line", "key", sizes)

@@ -60,6 +60,15 @@ class Folder:
         finally:
             stream.close()
 
+    def read_file(self, name: str) -> str:
+        """The text of one small file."""
+        file_system, path = (self / name)._resolve()
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def mark_finished(self) -> None:
         self.write_file(SUCCESS_MARKER)
 

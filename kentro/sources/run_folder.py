@@ -1,6 +1,6 @@
 """The output folder of a clustering run.
 
-    <output>/centroids/phase=init/step=N     the start while it is drawn, with N + 1 centroids
+    <output>/centroids/phase=init/step=N     the start while it has fewer than k centroids
     <output>/centroids/phase=lloyd/step=N    step 0 is the start, then one step per iteration
     <output>/model                           the one model of a job that runs a single stage
     <output>/assignments                     labelled lines
@@ -12,8 +12,10 @@ A folder counts only once it holds `_SUCCESS`, and finished model folders are ne
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,8 @@ LLOYD = "lloyd"
 
 # Begins the name of an empty file in a fit's last folder; the tolerance it met follows.
 _CONVERGED = "_CONVERGED_"
+# A file in an iteration's folder that says how many points each centroid averaged.
+_SIZES = "_sizes.json"
 
 
 class RunFolder:
@@ -48,14 +52,27 @@ class RunFolder:
         return self._phase_folder(phase) / f"step={step}"
 
     def save_model(
-        self, phase: str, step: int, model: Model, converged_within: float | None = None
+        self,
+        phase: str,
+        step: int,
+        model: Model,
+        converged_within: float | None = None,
+        sizes: Mapping[int, int] | None = None,
     ) -> None:
         """Save a step, setting an unfinished attempt aside and noting any tolerance it met."""
         folder = self.model_folder(phase, step)
         if folder.exists() and not folder.is_finished():
             self.set_aside(folder)
-        markers = [] if converged_within is None else [f"{_CONVERGED}{float(converged_within)!r}"]
-        write_centroids(self.spark, model, folder.path, markers)
+        notes = {} if sizes is None else {_SIZES: json.dumps(sizes)}
+        if converged_within is not None:
+            notes[f"{_CONVERGED}{float(converged_within)!r}"] = ""
+        write_centroids(self.spark, model, folder.path, notes)
+
+    def sizes(self, step: int) -> dict[int, int]:
+        """How many points each centroid of an iteration averaged, if that was saved."""
+        folder = self.model_folder(LLOYD, step)
+        saved = json.loads(folder.read_file(_SIZES)) if (folder / _SIZES).exists() else {}
+        return {int(cluster_id): size for cluster_id, size in saved.items()}
 
     def load_model(self, phase: str, step: int, dim: int = 2) -> Model:
         return load_model(self.spark, self.model_folder(phase, step).path, dim)

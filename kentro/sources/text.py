@@ -7,23 +7,32 @@
 
 from __future__ import annotations
 
+import itertools
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kentro.frames import local_frame, once
-from kentro.functions.geometry import MAX_MAGNITUDE, XY, Axes, vector_axes
+from kentro.functions.geometry import MAX_MAGNITUDE, XY, Axes
 from kentro.functions.numbers import NUMBER_TOKEN, PLAIN_NUMBER, format_number, number_text
-from kentro.model import Model
+from kentro.model import Model, collect_centroids
+from kentro.operators.joins import attach_values
+from kentro.operators.sampling import count_copies, expand_copies
 from kentro.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 GOOD = "good"
 MALFORMED = "malformed"
 OUT_OF_RANGE = "out_of_range"
 
 _MODEL_FILE = "part-00000.txt"
 
+# Labelled lines go to one file per core, as far as that keeps a file between these sizes.
+_LEAST_FILE_LINES, _MOST_FILE_LINES = 10_000, 5_000_000
+
 
 def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """The lines of text files: `line_id`, `file_name`, `split_start` and `line`.
@@ -62,11 +71,14 @@ def parse_centroids(lines: DataFrame, dim: int = 2) -> DataFrame:
 def read_points(spark: SparkSession, path: str, dim: int = 2) -> DataFrame:
     """Read `point_id, features, raw` strictly: a malformed line fails the job and is quoted.
 
-    To set such lines aside instead, use `parse_points` on `read_lines`.
+    An id is a hash of the line and of its number among equal lines, so draws do not depend on how
+    files are split. Counting equal lines takes one shuffle. To do without ids, or to set bad lines
+    aside, use `parse_points` on `read_lines`.
     """
-    parsed = parse_points(read_lines(spark, path), dim)
+    distinct = count_copies(read_lines(spark, path), "line", file_name=F.min("file_name"))
+    parsed = parse_points(distinct, dim)
     checked = parsed.where(_passes_unless(F.col("status") == MALFORMED, _bad_line("point")))
-    return checked.selectExpr("line_id AS point_id", "features", "line AS raw")
+    return expand_copies(checked).selectExpr("point_id", "features", "line AS raw")
 
 
 def read_centroids(spark: SparkSession, path: str, dim: int = 2, strict: bool = False) -> DataFrame:
@@ -87,23 +99,39 @@ def read_centroids(spark: SparkSession, path: str, dim: int = 2, strict: bool =
     return centroids.select("cluster_id", "center")
 
 
-def load_model(spark: SparkSession, path: str, dim: int = 2) -> Model:
-    """Load a model folder, refusing one whose writer did not finish."""
+def load_model(spark: SparkSession, path: str, dim: int = 2, strict: bool = False) -> Model:
+    """Load a model folder, refusing one whose writer did not finish.
+
+    Bad lines are skipped with a warning that counts them and quotes the first. With `strict` they
+    are an error, as is a model without centroids. The last line of a repeated id wins.
+    """
     if not Folder(spark, path).is_finished():
         raise FileNotFoundError(f"no finished model folder at {path}")
-    return Model.from_frame(read_centroids(spark, path, dim), vector_axes("center", dim))
+    position = F.struct("file_name", "split_start", "line_id")
+    by_id = parse_centroids(read_lines(spark, path), dim).groupBy("cluster_id")
+    quote = F.when(F.isnull("cluster_id"), _bad_line("centroid"))
+    found = by_id.agg(F.max_by("center", position), F.count("*"), F.min_by(quote, position))
+    rows = {cluster_id: rest for cluster_id, *rest in collect_centroids(found, dim)}
+    if None in rows:
+        _, n_bad, first_bad = rows.pop(None)
+        if strict:
+            raise ValueError(f"{first_bad} ({n_bad} in all)")
+        logger.warning("skipped a %s (%d in all)", first_bad, n_bad)
+    if strict and not rows:
+        raise ValueError(f"no centroid in {path}")
+    return Model({cluster_id: center for cluster_id, (center, *_) in rows.items()})
 
 
 def write_centroids(
-    spark: SparkSession, model: Model, path: str, markers: Sequence[str] = ()
+    spark: SparkSession, model: Model, path: str, notes: Mapping[str, str] | None = None
 ) -> None:
-    """Save a model, without loss, in a new folder, along with empty files named `markers`."""
+    """Save a model, without loss, in a new folder, along with small files of `notes` by name."""
     texts = {i: " ".join(map(format_number, center)) for i, center in model.items()}
-    write_centroid_texts(spark, texts, path, markers)
+    write_centroid_texts(spark, texts, path, notes)
 
 
 def write_centroid_texts(
-    spark: SparkSession, texts: Mapping[int, str], path: str, markers: Sequence[str] = ()
+    spark: SparkSession, texts: Mapping[int, str], path: str, notes: Mapping[str, str] | None = None
 ) -> None:
     """Save point lines, by cluster id, as a model folder.
 
@@ -111,8 +139,8 @@ def write_centroid_texts(
     """
     folder = Folder(spark, path).create()
     folder.write_file(_MODEL_FILE, "".join(f"{i}\t{texts[i]}\n" for i in sorted(texts)))
-    for marker in markers:
-        folder.write_file(marker)
+    for name, note in (notes or {}).items():
+        folder.write_file(name, note)
     folder.mark_finished()
 
 
@@ -145,14 +173,20 @@ def read_model_folders(spark: SparkSession, path: str, name: str, dim: int = 2)
 
 
 def write_assignments(
-    assignments: DataFrame, path: str, line: str = "raw", key: str = "point_id"
+    assignments: DataFrame,
+    path: str,
+    line: str = "raw",
+    key: str = "point_id",
+    sizes: Mapping[int, int] | None = None,
 ) -> None:
     """Write labelled lines to a new folder, grouped by ascending cluster id across its files.
 
-    Sorting by `key` as well lets one huge cluster span many tasks.
+    `key` lets one huge cluster span many tasks. If the `sizes` of all clusters are given, each line's
+    file follows from them. Otherwise Spark reads the input once more, to sample it.
     """
     Folder(assignments.sparkSession, path).refuse_existing()
-    ordered = assignments.select("cluster_id", key, line).orderBy("cluster_id", key)
+    rows = assignments.select("cluster_id", key, line)
+    ordered = _deal_by_size(rows, key, sizes) if sizes else rows.orderBy("cluster_id", key)
     ordered.select(F.concat_ws("\t", line, "cluster_id")).write.text(path)
 
 
@@ -167,6 +201,21 @@ def read_assignments(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _deal_by_size(rows: DataFrame, key: str, sizes: Mapping[int, int]) -> DataFrame:
+    """Lay the clusters end to end, give each row a place in its own by hash, and cut evenly."""
+    total, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
+    n_files = max(min(cores, total // _LEAST_FILE_LINES), -(-total // _MOST_FILE_LINES))
+    ids = sorted(sizes)
+    firsts = itertools.accumulate((sizes[i] for i in ids), initial=0)
+    spans = {i: (first, sizes[i]) for i, first in zip(ids, firsts)}
+    place = f"bigint(_first) + pmod(xxhash64({key}), bigint(_size))"
+    return (
+        attach_values(rows, "cluster_id", spans, ["_first", "_size"])
+        .repartitionById(n_files, F.expr(f"int(({place}) DIV {-(-total // n_files)})"))
+        .sortWithinPartitions("cluster_id")
+    )
+
+
 def _with_coordinates(lines: DataFrame, text: Column, dim: int, name: str) -> DataFrame:
     """Add the leading numbers of `text`, and their `status`."""
     plain, any_spelling = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kentro import (
     Model,
+    init_random,
     label_points,
     load_model,
     read_assignments,
@@ -89,6 +90,35 @@ def test_strict_reading_keeps_repeats_and_quotes_a_bad_line(spark, tmp_path):
         read_points(spark, path, dim=3).count()
 
 
+def test_starts_drawn_from_text_do_not_depend_on_its_splits(spark, tmp_path):
+    path = write_lines(tmp_path / "in", a=[f"{i % 700} {i % 3}" for i in range(3000)])
+    starts = []
+    for split_bytes in ("1m", "2k"):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            starts.append(init_random(read_points(spark, path), 9, axes=vector_axes("features", 2)))
+    assert starts[0] == starts[1]
+
+
+def test_bad_model_lines_are_reported_or_refused(spark, tmp_path, caplog):
+    path = write_lines(tmp_path / "m", part=["0\t1 1", "id x y", "1\tNaN 0", "00\t2 2"], _SUCCESS=[])
+    assert load_model(spark, path) == {0: (2, 2)}
+    assert '"id x y" (2 in all)' in caplog.text
+    with pytest.raises(ValueError, match="id x y"):
+        load_model(spark, path, strict=True)
+
+
+def test_known_sizes_give_even_ordered_files_without_sampling(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kentro.sources.text._MOST_FILE_LINES", 100)
+    labelled = spark.range(1000).selectExpr(
+        "id AS point_id", "string(id) AS raw", "CASE id % 10 WHEN 0 THEN 12 WHEN 1 THEN -1 ELSE 3 END"
+    )
+    labelled = labelled.toDF("point_id", "raw", "cluster_id")
+    write_assignments(labelled, str(tmp_path / "out"), sizes={12: 100, -1: 100, 3: 800})
+    labels = [int(line.split("\t")[1]) for line in lines_in(tmp_path / "out")]
+    assert labels == [-1] * 100 + [3] * 800 + [12] * 100
+    assert max(len(part.read_text().split("\n")) for part in (tmp_path / "out").glob("part*")) < 140
+
+
 def test_a_saved_model_loads_unchanged(spark, tmp_path):
     model, path = Model({10: (1 / 3, -2e23), 2: (1, 1e7)}), str(tmp_path / "model")
     write_centroids(spark, model, path)
@@ -114,7 +144,9 @@ def test_labelled_lines_are_grouped_by_ascending_id(spark, tmp_path):
     labelled = label_points(points, Model({2: (0, 0), 10: (9, 9)}), vector_axes("features", 2))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_assignments(labelled, str(tmp_path / "out"))
-    assert lines_in(tmp_path / "out")[:3] == ["NaN 0\t-1", "+0.50 0\t2", "9 9 a\tb \t10"]
+    first, second, *rest = lines_in(tmp_path / "out")
+    assert [first, second] == ["NaN 0\t-1", "+0.50 0\t2"]
+    assert "9 9 a\tb \t10" in rest and all(line.endswith("\t10") for line in rest)
     assert len(list((tmp_path / "out").glob("part*"))) > 3
     assert column(read_assignments(spark, str(tmp_path / "out")), "line", "line") == sorted(lines)
     with pytest.raises(FileExistsError):
@@ -138,13 +170,15 @@ def test_every_stored_model_gets_a_folder(spark, awkward_tables, tmp_path):
 def test_loading_reports_what_it_passes_over(spark, awkward_tables, tmp_path):
     loading.read_points(spark, awkward_tables, str(tmp_path))
     loading.read_centroids(spark, awkward_tables, str(tmp_path))
-    points, rejected, bad_lines, unfinished = (
+    lines, bad_lines, unfinished = (
         spark.read.parquet(str(tmp_path / name)).collect()
-        for name in ("points", "quarantine", "bad_lines", "unfinished_folders")
+        for name in ("lines", "bad_lines", "unfinished_folders")
     )
     given_lines = [row["line"] for row in table_rows(awkward_tables, "point_lines")]
-    assert sorted(row.line for row in points + rejected) == sorted(given_lines)
+    assert sorted(row.line for row in lines) == sorted(given_lines)
+    rejected = [row for row in lines if row.x is None]
     assert {row.status for row in rejected if row.file_name} == {"malformed", "out_of_range"}
+    assert spark.read.parquet(f"{tmp_path}/lines/status=good").count() == len(lines) - len(rejected)
     assert {"2 1 1", "2\tNaN 1", "3\t8."} < {row.line for row in bad_lines}
     assert sorted(row[:3] for row in unfinished) == [
         ("out/early", "lloyd", 0),

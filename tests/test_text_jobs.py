@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 
-from kentro import Model, load_model, resume, run, write_centroids
+from kentro import Model, load_model, resume, run, run_history, write_centroids
 from kentro.__main__ import main
 from kentro.frames import local_frame
 from kentro.operators.saved_runs import saved_models
-from kentro.plans.requests import check_requests, run_requests
+from kentro.plans.requests import FailedRunsError, check_requests, run_requests
 from kentro.plans.text_jobs import draw_start, extend_model, label_lines, update_model
 from kentro.sources.line_tables import read_run_lines
 from kentro.sources.run_folder import LLOYD, RunFolder
@@ -59,7 +59,8 @@ def test_a_run_saves_every_step_and_labels_every_good_line(spark, text_input, ou
     assert column(quarantined, "status", "line") == ["out_of_range", "malformed"]
 
     folder = RunFolder(spark, str(output))
-    assert folder.finished_steps("init") == ([] if algo == "kmeans" else [0, 1, 2])
+    assert folder.finished_steps("init") == ([] if algo == "kmeans" else [0, 1])
+    assert list(report.fit.seeding) == [folder.load_model("init", i) for i in folder.finished_steps("init")]
     assert folder.finished_steps(LLOYD) == list(range(expected.n_iter + 1))
     history = saved_models(read_run_lines(spark, str(output)))
     last = history.where(f"phase = 'lloyd' AND step = {expected.n_iter}")
@@ -118,6 +119,35 @@ def test_stopping_and_resuming_changes_nothing(spark, text_input, output, monkey
     assert lines_in(kept) == ["0\t50 50", "7\t1"]
 
 
+def test_a_run_stopped_while_drawing_ends_like_one_never_stopped(
+    spark, text_input, output, tmp_path, monkeypatch
+):
+    whole, save_model = tmp_path / "whole", RunFolder.save_model
+    run(spark, text_input, str(whole), 4, 0.01, "kmeans++", seed=7)
+
+    def stop_at_third(self, phase, step, *rest):
+        if (phase, step) == ("init", 2):
+            raise OSError("stopped")
+        save_model(self, phase, step, *rest)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(RunFolder, "save_model", stop_at_third)
+        run(spark, text_input, str(output), 4, 0.01, "kmeans++", seed=7)
+    assert resume(spark, text_input, str(output), 0.01, k=4, seed=7)
+    assert sorted(lines_in(output / "assignments")) == sorted(lines_in(whole / "assignments"))
+    history = sorted(run_history(spark, str(output)).collect())
+    assert history == sorted(run_history(spark, str(whole)).collect())
+    assert [row.step for row in history if row.phase == "init"] == [0, 1, 1, 2, 2, 2]
+    assert sum(row.n_points for row in history if row[:2] == ("lloyd", 1)) == len(GOOD_LINES)
+
+
+def test_a_drawn_line_with_tabs_loads_back(spark, output, tmp_path):
+    path = write_lines(tmp_path / "in", a=["\t1\t 2\t note\tend"])
+    assert draw_start(spark, path, str(output), k=1).first().line == "\t1\t 2\t note\tend"
+    assert lines_in(output / "model") == ["0\t1 2 note\tend"]
+    assert load_model(spark, str(output / "model"), strict=True) == {0: (1, 2)}
+
+
 def test_nothing_resumes_from_an_unfinished_folder(spark, text_input, output):
     write_lines(output / "centroids" / "phase=lloyd" / "step=0", part=["0\t0 0"])
     assert resume(spark, text_input, str(output), 0) is None
@@ -190,6 +220,19 @@ def test_requests_are_checked_in_order_and_only_valid_ones_run(spark, text_input
     assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["a", "b"]
 
 
+def test_a_failing_request_leaves_a_full_report(spark, text_input, tmp_path):
+    (tmp_path / "there").mkdir()
+    paths = [(f"{tmp_path}/gone", "a"), (text_input, "there"), (text_input, "b")]
+    rows = [(i, *pair, "1", "9", "kmeans") for i, pair in enumerate(paths)]
+    requests = local_frame(spark, rows, SCHEMAS["run_requests"])
+    checked = check_requests(requests, requests, requests.limit(0))
+    with pytest.raises(FailedRunsError, match="run 0 failed"):
+        run_requests(checked, str, f"{tmp_path}/{{}}".format, log_path=f"{tmp_path}/log")
+    report = sorted(spark.read.parquet(f"{tmp_path}/log/report").collect())
+    assert [row.status for row in report] == ["failed", "bad_output", "ok"]
+    assert [row.n_lines for row in report] == [None, None, 10]
+
+
 def test_the_command_line(spark, text_input, output, capsys, monkeypatch):
     monkeypatch.setattr("kentro.__main__.get_session", lambda: spark)
     arguments = [text_input, str(output), "1", "0.5", "KMeans"]
