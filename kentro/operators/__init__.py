@@ -1,9 +1,9 @@
 """Clustering operators: DataFrames and models in, DataFrames and models out.
 
-The core        assign, sampling, seeding, lloyd, kmeans
-Other fits      robust, soft, scaling, hierarchy, cells, shortcuts
+The core        assign, sampling, lots, seeding, lloyd, kmeans
+Other fits      robust, soft, scaling, hierarchy, cells, shortcuts, incomplete
 Many models     grouped, large_models, selection, auto_k
-Using a model   profiles, quality, silhouettes, classify, balance, upkeep
+Using a model   profiles, quality, silhouettes, classify, balance, upkeep, promotion
 Audits          input_checks, saved_runs
 Shared parts    averaging, blocks, quantiles, joins
 

@@ -7,13 +7,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kentro.frames import cached, local_frame
 from kentro.functions.geometry import XY, Axes, distance, literal_axes
+from kentro.functions.mergers import cheapest_mergers
 from kentro.functions.moments import moments
-from kentro.model import Model
+from kentro.model import Model, collect_centroids
 from kentro.operators.assign import assign_nearest, assign_to_own, label_points
 from kentro.operators.averaging import cached_coordinates
 from kentro.operators.lloyd import fit_lloyd, fit_many
@@ -39,6 +41,33 @@ def split_start(center: Sequence[float], variance: Sequence[float]) -> Model:
     )
 
 
+def merge_tree(points: DataFrame, model: Model, axes: Axes = XY) -> DataFrame:
+    """Merge the non-empty clusters of `model` pair by pair, each time at least cost (Ward, 1963).
+
+    Returns a row per merger: the `n_clusters` left, `kept_id` and `merged_id`, the union's
+    `n_points` and `center`, and the `total_cost`. The union keeps the smaller id, and ties go to
+    the lowest ids. One scan gives each cluster's size, mean and cost, from which all unions follow.
+    """
+    clusters = assign_nearest(points, model, axes).groupBy("cluster_id").agg(*moments(axes))
+    found = sorted(collect_centroids(clusters, len(axes))) if model else []
+    ids, sizes, centers, variances = ([row[name] for row in found] for name in clusters.columns)
+    cost = math.fsum(size * sum(variance) for size, variance in zip(sizes, variances))
+    sizes, centers, rows = np.array(sizes, float), np.array(centers), []
+
+    def rises(row: int, others: np.ndarray) -> np.ndarray:
+        squares = np.square(centers[others] - centers[row]).sum(axis=1)
+        return sizes[row] * sizes[others] * squares / (sizes[row] + sizes[others])
+
+    for kept, gone, rise in cheapest_mergers(len(ids), rises):
+        sizes[kept] += sizes[gone]
+        centers[kept] += (centers[gone] - centers[kept]) * sizes[gone] / sizes[kept]
+        cost += rise
+        union = int(sizes[kept]), centers[kept].tolist()
+        rows.append((len(ids) - len(rows) - 1, ids[kept], ids[gone], *union, cost))
+    schema = "n_clusters int, kept_id int, merged_id int, n_points bigint, center array<double>"
+    return local_frame(points.sparkSession, rows, f"{schema}, total_cost double")
+
+
 def bisect(points: DataFrame, n_leaves: int, tol: float, *, axes: Axes = XY) -> DataFrame:
     """Split the costliest leaf in two until there are `n_leaves`, or none can be split.
 

@@ -8,13 +8,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kentro.frames import once
+from kentro.frames import local_frame, once
 from kentro.functions.days import day_number
 from kentro.functions.draws import DEFAULT_SEED
 from kentro.functions.geometry import in_range, vector_axes, vector_in_range
 from kentro.model import Model
 from kentro.operators import classify
 from kentro.operators.assign import label_points
+from kentro.operators.incomplete import fill_gaps, fit_incomplete, with_known
 from kentro.operators.kmeans import kmeanspp
 from kentro.operators.lloyd import cluster_means, fit_lloyd
 from kentro.operators.scaling import (
@@ -26,6 +27,7 @@ from kentro.operators.scaling import (
 from kentro.plans import TOL
 from kentro.sources.scratch import Scratch, materialize, new_path
 from kentro.sources.tables import (
+    FEATURE_DIM,
     FEATURES,
     read_table,
     stored_start,
@@ -51,6 +53,27 @@ def standardized_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def impute_from_clusters(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Cluster feature vectors, incomplete ones too, and fill each gap from the vector's centroid.
+
+    All completed vectors go to `output`. Returns the values that were filled in.
+    """
+    vectors = with_known(read_table(spark, data_dir, "feature_vectors"), "features", FEATURE_DIM)
+    model = fit_incomplete(vectors, stored_vector_model(spark, data_dir, "main"), TOL).model
+    if not model:
+        return local_frame(spark, [], "vector_id bigint, dim int, cluster_id int, value double")
+    gaps = f"filter(sequence(0, {FEATURE_DIM - 1}), dim -> known[dim] IS NULL) AS filled_dims"
+    filled = fill_gaps(vectors, model).selectExpr(
+        "vector_id", "filled AS features", "class_label", "cluster_id", gaps
+    )
+    stored = materialize(filled, output or new_path(spark, "filled-vectors"))
+    return stored.withColumn("dim", F.explode("filled_dims")).selectExpr(
+        "vector_id", "dim", "cluster_id", "features[dim] AS value"
+    )
+
+
 def spherical_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster feature vectors by their direction, ignoring their length."""
     directions, axes = with_direction(usable_vectors(spark, data_dir), FEATURES)

@@ -1,13 +1,21 @@
-"""Jobs that keep stored labels and totals current. Run again on the same `output`, they change
-nothing unless their input has changed."""
+"""Jobs that keep stored labels, totals and models current. Run again on the same `output`, they
+change nothing unless their input has changed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kentro.operators.promotion import refit_weekly
 from kentro.operators.upkeep import LabelledPoints, daily_totals, totals_table
+from kentro.plans import TOL
 from kentro.sources.scratch import new_path
-from kentro.sources.tables import NEXT_MODEL, read_table, stored_model, usable_points
+from kentro.sources.tables import (
+    NEXT_MODEL,
+    read_table,
+    stored_model,
+    usable_points,
+    usable_readings,
+)
 
 
 def merge_point_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -38,3 +46,9 @@ def relabel_on_model_swap(
     if not stored.exists():
         stored.load(usable_points(spark, data_dir, "point_id"), stored_model(spark, data_dir))
     return stored.swap_model(stored_model(spark, data_dir, NEXT_MODEL))
+
+
+def refit_and_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Refit the model in use every week, and publish refits that serve the next week better."""
+    readings, model = usable_readings(spark, data_dir), stored_model(spark, data_dir)
+    return refit_weekly(readings, model, output or new_path(spark, "versions"), TOL, "received_at")

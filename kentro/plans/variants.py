@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kentro.functions.geometry import unpack_center
-from kentro.operators.hierarchy import bisect, subcluster
+from kentro.operators.hierarchy import bisect, merge_tree, subcluster
 from kentro.operators.robust import fit_medians, fit_refilling, fit_trimmed
 from kentro.operators.soft import fit_fuzzy, fit_gaussian_mixture
 from kentro.plans import TOL
@@ -65,6 +65,12 @@ def bisecting_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpack_center(tree.withColumn("node_id", F.col("node_id").cast("int")))
 
 
+def merge_cluster_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the fine model's clusters bottom-up into a tree that can be cut at any size."""
+    model = stored_model(spark, data_dir, "fine")
+    return unpack_center(merge_tree(usable_points(spark, data_dir), model))
+
+
 def subcluster_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide every coarse cluster into up to four finer ones, and give each point both labels."""
     points = usable_points(spark, data_dir, "point_id")

@@ -165,7 +165,12 @@ def _data() -> dict[str, list[tuple]]:
 
 def write_awkward_tables(folder: Path, models_only: bool = False) -> str:
     """Write the tables, rows reversed; with `models_only`, only centroid tables have rows."""
-    tables = _models() | {name: [] if models_only else rows for name, rows in _data().items()}
+    data = {name: [] if models_only else rows for name, rows in _data().items()}
+    return write_tables(folder, **_models(), **data)
+
+
+def write_tables(folder: Path, **tables: list[tuple]) -> str:
+    """Write each table's rows, in reverse, as `<folder>/<name>.parquet`."""
     for name, rows in tables.items():
         fields = (field.split() for field in _SCHEMAS[name].split(", "))
         schema = pa.schema((column, _TYPES[kind]) for column, kind in fields)
