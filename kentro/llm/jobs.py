@@ -124,7 +124,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
-    """Each piece's place in a sequence, with a checksum for its ids, which are thus not shuffled."""
+    """Each piece's place in a sequence, with a checksum that travels instead of its ids."""
     pieces = cut_pieces(docs, vocabulary_file("byte_bpe_50k.json"), SEQUENCE_TOKENS)
     checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_pieces(checked, BinRule(tokens=SEQUENCE_TOKENS))

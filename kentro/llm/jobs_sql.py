@@ -42,7 +42,8 @@ links AS MATERIALIZED (
     GROUP BY one, other, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
 ),
 reached(doc_id, found) AS (
-    SELECT doc_id, doc_id FROM sets UNION SELECT doc_id, other FROM reached JOIN links ON found = one
+    SELECT doc_id, doc_id FROM sets
+    UNION SELECT doc_id, other FROM reached JOIN links ON found = one
 )
 SELECT doc_id, len(shingles) AS n_shingles,
     (SELECT min(found) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,

@@ -1,8 +1,9 @@
 """Scanning documents for license notices, by an exact set-similarity join with templates.
 
-Tokens are runs of letters, digits and characters beyond ASCII, with A-Z lower-cased. A block of text
-ends at a blank line, or at a line break after `.`, `!` or `?`, so a wrapped sentence stays whole. A
-block matches a template if it contains at least a given share of the template's distinct tokens.
+Tokens are runs of letters, digits and characters beyond ASCII, with A-Z lower-cased. A block of
+text ends at a blank line, or at a line break after `.`, `!` or `?`, so a wrapped sentence stays
+whole. A block matches a template if it contains at least a given share of the template's distinct
+tokens.
 
 Tokens are ordered from rare to common by their frequency in the whole corpus. Prefix, length and
 positional filters (Xiao et al., 2008) then leave few pairs to verify, and lose none.
@@ -55,9 +56,9 @@ def scan_licenses(
     """Add `n_words`, `matches` with the `(label, text)` templates, and `mentions` of the phrases.
 
     A match has the template's `label` and number, the block's `start` and `end` in UTF-8 bytes, and
-    the `containment`; templates that tie are all listed. A mention has its `label` and the number of
-    its first `word`. Every row is scanned on its own and in full. A null or empty text has no words
-    and empty lists. Columns with the names of the results are replaced.
+    the `containment`; templates that tie are all listed. A mention has its `label` and the number
+    of its first `word`. Every row is scanned on its own and in full. A null or empty text has no
+    words and empty lists. Columns with the names of the results are replaced.
 
     The texts are read twice, to count tokens and to join, and are never shuffled.
     """
@@ -169,7 +170,9 @@ class _TemplateIndex:
         matched = overlaps >= self._needed[templates]
         return blocks[matched], templates[matched], overlaps[matched]
 
-    def _overlaps(self, entries: np.ndarray, blocks: np.ndarray, templates: np.ndarray) -> np.ndarray:
+    def _overlaps(
+        self, entries: np.ndarray, blocks: np.ndarray, templates: np.ndarray
+    ) -> np.ndarray:
         sizes = self.sizes[templates]
         members = self._members[span_positions(bounds_of(self.sizes)[templates], sizes)]
         wanted = np.repeat(blocks, sizes) << 32 | members

@@ -130,10 +130,10 @@ def pack_pieces(
     row = F.struct(*map(column, pieces.drop("sequence_id", "offset").columns)).alias("row")
     stored = keep(pieces.select(row, F.monotonically_increasing_id().alias("number")), "pieces")
     n_pools = max(1, -(-stored.count() // pool_pieces))
-    order = [("length", "descending"), *((key, "ascending") for key in ("doc_id", "piece", "number"))]
+    ties = [(key, "ascending") for key in ("doc_id", "piece", "number")]
 
     def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(order)
+        rows = rows.sort_by([("length", "descending"), *ties])
         bins, offsets = rule.place(rows["length"].to_numpy())
         sequence_ids = bins * n_pools + rows["pool"][0].as_py()
         return pa.table({"row": rows["row"], "sequence_id": sequence_ids, "offset": offsets})

@@ -73,9 +73,10 @@ class PieceModel:
 
     @property
     def words_are_independent(self) -> bool:
-        """Whether a space after any other character always starts a piece, whatever surrounds it."""
-        is_plain = self.add_dummy_prefix and not (self.character_map or self.remove_extra_whitespaces)
-        return is_plain and not any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
+        """Whether a space after any other character starts a piece, whatever surrounds it."""
+        if self.character_map or self.remove_extra_whitespaces or not self.add_dummy_prefix:
+            return False
+        return not any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
 
     def surfaces(self) -> list[bytes]:
         """The bytes that each id stands for."""

@@ -269,7 +269,7 @@ def _keep_shared(
 def _deal_windows(
     batches: Iterator[pa.RecordBatch], width: int, hot: np.ndarray, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Settle the windows that have an earlier copy at hand, and deal the others with their bytes."""
+    """Settle the windows with an earlier copy at hand, and deal the others with their bytes."""
     for batch in batches:
         for chunk in text_chunks(batch["text"], DEAL_BYTES):
             texts, ids = Texts.of(batch["text"][chunk]), batch["doc_id"][chunk].to_numpy()

@@ -70,7 +70,9 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return jobs.packing_plan(docs)
 
 
-def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
+def run_stages(
+    spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]
+) -> DataFrame:
     """Apply the stages to `documents`, writing each result as Parquet for the next one to read."""
     docs = read_table(spark, data_dir, "documents")
     *leading, (last_name, last) = stages

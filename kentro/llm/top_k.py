@@ -69,7 +69,8 @@ def search(
         for side in (blocks, batches)
     )
     found = blocks.cogroup(batches).applyInArrow(
-        lambda block, batch: _search_block(block, batch, k), "query_id long, vec_id long, score long"
+        lambda block, batch: _search_block(block, batch, k),
+        "query_id long, vec_id long, score long",
     )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     rank = F.row_number().over(best_first).alias("rank")

@@ -86,12 +86,14 @@ class ToxicityModel:
     slope: float = 1.0
     intercept: float = 0.0
 
-    def scan(self, texts: pa.Array) -> Scan:
+    def scan(self, values: pa.Array) -> Scan:
         """Evidence is minus the log p-value, summed over significant passages or else the best."""
-        words = Texts.of(texts).words(ALPHANUMERIC)
-        scores = self.lexicon.log_odds(words.hashes(), heads(words.data, words.starts, words.lengths))
+        texts = Texts.of(values)
+        words = texts.words(ALPHANUMERIC)
+        first_bytes = heads(words.data, words.starts, words.lengths)
+        scores = self.lexicon.log_odds(words.hashes(), first_bytes)
         peaks = np.flatnonzero(scores)
-        cuts, origins = peaks.searchsorted(words.bounds), Texts.of(texts).bounds
+        cuts, origins = peaks.searchsorted(words.bounds), texts.bounds
         scan = Scan(words.counts, *np.zeros((2, len(texts))), [[] for _ in range(len(texts))])
         for row in np.flatnonzero(np.diff(cuts)):
             own = peaks[cuts[row] : cuts[row + 1]]

@@ -36,7 +36,10 @@ SAMPLE_PAYLOAD_BYTES = 16 * 2**10
 
 # The extension field that carries a page's id.
 _PAGE_ID = "Page-ID"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
+_INFO = b"software: kentro\r\nformat: WARC File Format 1.1\r\n"
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f\s]")
 _RECORDS_PER_BATCH = 512
 
@@ -187,7 +190,7 @@ def _info_record(date: str, identity: object) -> bytes:
         "WARC-Date": date,
         "Content-Type": "application/warc-fields",
     }
-    return warc_format.format_record(fields, b"software: kentro\r\nformat: WARC File Format 1.1\r\n")
+    return warc_format.format_record(fields, _INFO)
 
 
 def _archives(

@@ -44,7 +44,8 @@ def odd_tables(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def models(spark, medium_tables) -> dict:
-    return {fit.__name__: fit(spark, medium_tables) for fit in (jobs.toxicity_model, jobs.quality_model)}
+    fits = jobs.toxicity_model, jobs.quality_model
+    return {fit.__name__: fit(spark, medium_tables) for fit in fits}
 
 
 @pytest.fixture
@@ -100,19 +101,21 @@ def test_the_report_of_removed_repeats(spark, odd_tables):
 def test_held_out_accuracy(spark, medium_tables, fitted_once, job, label):
     scores = by_id(job(spark, medium_tables))
     assert all(row.held_out == (zlib.crc32(b"%d" % key) % 5 == 0) for key, row in scores.items())
-    held_out = [row for row in table_rows(medium_tables, "labels") if scores[row["doc_id"]].held_out]
+    labels = table_rows(medium_tables, "labels")
+    held_out = [row for row in labels if scores[row["doc_id"]].held_out]
     n_right = sum(scores[row["doc_id"]].predicted == row[label] for row in held_out)
     assert n_right >= 0.95 * len(held_out)
 
 
 def test_every_stage_takes_effect(spark, medium_tables, fitted_once, tmp_path):
     texts = {row["doc_id"]: row["text"] for row in table_rows(medium_tables, "documents")}
-    kinds = {}
-    for row in sorted(table_rows(medium_tables, "labels"), key=lambda row: len(texts[row["doc_id"]])):
+    kinds, labels = {}, table_rows(medium_tables, "labels")
+    for row in sorted(labels, key=lambda row: len(texts[row["doc_id"]])):
         kinds[row["quality"], row["toxic"]] = texts[row["doc_id"]]
     words = kinds[1, 0].split()
     good, other, passage = (" ".join(words[start : start + 300]) for start in (0, 400, 800))
-    corpus = [kinds[1, 1], kinds[0, 0], f"{good}\n{passage}", f"{good} and\n{passage}", other + passage]
+    near_copies = f"{good}\n{passage}", f"{good} and\n{passage}"
+    corpus = [kinds[1, 1], kinds[0, 0], *near_copies, other + passage]
     pq.write_table(pa.table({"doc_id": range(5), "text": corpus}), tmp_path / "documents.parquet")
     packed = stages.run_stages(spark, str(tmp_path), [(own.__name__, own) for own in STAGES])
     tokenizer = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))

@@ -35,7 +35,8 @@ def test_edits_are_located_and_leave_other_sections_alone():
     found = difference(before, after)
     assert [old[start:end] for start, end in found.removed] == [paragraphs[200]]
     assert [new[start:end] for start, end in found.added] == ["inserted", "new\ntext"]
-    sections = [before.section_digests[16 * n : 16 * n + 16] for n in range(len(before.section_sizes))]
+    digests = before.section_digests
+    sections = [digests[start : start + 16] for start in range(0, len(digests), 16)]
     assert len(sections) > 30 and sum(own not in after.section_digests for own in sections) <= 3
 
 

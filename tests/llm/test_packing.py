@@ -16,7 +16,8 @@ from kentro.llm.texts import Texts
 from kentro.llm.word_cache import WordCache, end_to_end, vocabulary_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clutter
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "'s", "'", "ll", "<|endoftext|>", "à", "42"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "'s", "'", "ll", "<|endoftext|>", "à", "42"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -33,7 +34,7 @@ def brute_best_fit(lengths: list[int], rule: BinRule) -> list[int]:
         for number, free in enumerate(residuals):
             if (demand <= free).all():
                 a, b = (free - demand,) * 2 if rule.choose_by == "norm" else (free, demand)
-                options.append((sum(rule.weights * (a / rule.capacity) * (b / rule.capacity)), number))
+                options.append((sum(rule.weights * a * b / rule.capacity**2), number))
         if not options:
             residuals.append(rule.capacity)
         bins.append(min(options, default=(0, len(residuals) - 1))[1])
@@ -42,7 +43,7 @@ def brute_best_fit(lengths: list[int], rule: BinRule) -> list[int]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_encoding_by_word_equals_encoding_whole_texts(encoders, texts):
     encoder, tokenizer = encoders
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
@@ -70,7 +71,7 @@ def test_bins_are_chosen_under_all_three_capacities(choose_by):
     lengths = np.sort(np.random.default_rng(9).integers(1, 65, 300))[::-1]
     bins, _ = rule.place(lengths)
     assert bins.tolist() == brute_best_fit(lengths, rule)
-    assert [np.bincount(bins, lengths**power).max() for power in (1, 0, 2)] <= [128, 4, 4096]
+    assert ([np.bincount(bins, lengths**power).max() for power in (1, 0, 2)] <= rule.capacity).all()
     with pytest.raises(ValueError, match="does not fit"):
         rule.place(np.array([65]))
 
@@ -78,7 +79,8 @@ def test_bins_are_chosen_under_all_three_capacities(choose_by):
 def test_sequences_hold_every_token_of_odd_documents(spark):
     path = vocabulary_file("byte_bpe_50k.json")
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, prose(random.Random(10), 3000)]
-    pieces = cut_pieces(with_clutter(documents(spark, enumerate(texts)), "pieces").coalesce(1), path, 64)
+    docs = with_clutter(documents(spark, enumerate(texts)), "pieces")
+    pieces = cut_pieces(docs.coalesce(1), path, 64)
     packed = pack_pieces(with_clutter(pieces, "offset"), BinRule(tokens=64), pool_pieces=100)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     assert max(map(len, sequences.values())) == 4 * 64

@@ -21,7 +21,8 @@ def test_weights_and_thresholds_of_a_known_model_are_recovered():
     rng = np.random.default_rng(16)
     x = rng.normal(size=(20_000, 2))
     ratings = np.searchsorted([-1.0, 0.5, 2.0], x @ [1.5, -0.7] + rng.logistic(size=len(x)))
-    model = fit_ordinal(Features(np.tile([0, 1], len(x)), x.ravel(), np.full(len(x), 2)), ratings, 0.1)
+    features = Features(np.tile([0, 1], len(x)), x.ravel(), np.full(len(x), 2))
+    model = fit_ordinal(features, ratings, 0.1)
     assert model.weights[:2] == pytest.approx([1.5, -0.7], abs=0.06)
     assert model.thresholds == pytest.approx([-1.0, 0.5, 2.0], abs=0.06)
 

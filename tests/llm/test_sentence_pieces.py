@@ -15,6 +15,7 @@ from kentro.llm.word_cache import vocabulary_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clutter
 
 FRAGMENTS = [" ", "  ", " " * 15, "\n", "▁", "the", "<s>", "<0x41>", "<unk>", "é", "Á", "🙂", "12"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -49,10 +50,10 @@ def hand_made_model(pieces: list[tuple[str, float, Kind]], algorithm: int) -> by
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_the_rebuilt_tokenizer_agrees_on_whole_texts(encoder, original, texts):
     for text, row in zip(texts, encoder.encode(pa.array(texts)).to_pylist(), strict=True):
-        assert row == {"ids": original.encode(text), "n_mismatched": 0, "round_trip": "▁" not in text}
+        assert tuple(row.values()) == (original.encode(text), 0, "▁" not in text)
 
 
 def test_runs_of_spaces_merge_like_the_original(model_path, original):
@@ -68,7 +69,8 @@ def test_unigram_scores_and_byte_fallback():
     protobuf = hand_made_model([(own, -rng.uniform(1, 9), Kind.NORMAL) for own in spellings], 1)
     texts = ["".join(rng.choices([*"abcabc  é\n", "<s>"], k=n % 30)) for n in range(300)]
     rows = PieceEncoder(protobuf, n_threads=1).encode(pa.array(texts))
-    assert rows.field("ids").to_pylist() == SentencePieceProcessor(model_proto=protobuf).encode(texts)
+    expected = SentencePieceProcessor(model_proto=protobuf).encode(texts)
+    assert rows.field("ids").to_pylist() == expected
     assert not rows.field("n_mismatched").to_numpy().any()
 
 

@@ -18,7 +18,8 @@ def made_up_pages() -> list[tuple]:
     frame = f"<html><nav>{prose(rng, 150)}</nav><p>%s</p></html>"
     rows = [(n, f"http://example.org/{n}", frame % prose(rng, 30)) for n in range(200)]
     rows += [(300 + n, None, text) for n, text in enumerate(ODD_TEXTS)]
-    rows += [(n, "http://example.org/a b\r\nWARC-Type: x", "é" * 500) for n in (400, 402, 401, None)]
+    hostile_url = "http://example.org/a b\r\nWARC-Type: x"
+    rows += [(n, hostile_url, "é" * 500) for n in (400, 402, 401, None)]
     rows += [(n, "http://example.org/short", "y" * 999) for n in (500, 501)]
     rows += [(600, "http://example.org/twice", "\r\n\r\nWARC/1.1\r\n" * 100)] * 2
     return [*rows, (700, "http://example.org/long", prose(rng, 100_000))]
@@ -38,7 +39,7 @@ def test_pages_come_back_and_large_copies_are_revisits(spark, folder):
         ((page_id, (html or "").encode()) for page_id, _, html in made_up_pages()), key=str
     )
     assert all(row.payload_digest == hashlib.sha1(row.payload).hexdigest() for row in records)
-    revisits = {row.page_id: row.response_page_id for row in records if row.record_type == "revisit"}
+    revisits = {row.page_id: row.response_page_id for row in records if row.refers_to}
     assert revisits == {400: 402, 401: 402, None: 402}
     urls = {row.page_id: row.url for row in records}
     assert (urls[300], urls[400]) == ("about:blank", "http://example.org/a%20b%0D%0AWARC-Type:%20x")
