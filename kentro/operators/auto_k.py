@@ -48,7 +48,7 @@ class _Clusters(NamedTuple):
         return _Clusters(n_points, centers, self.scatters + others.scatters + between)
 
     def halves(self) -> np.ndarray:
-        """Two centres each, a standard deviation either way along the direction of most variance."""
+        """Two centres each, a standard deviation either way along the widest direction."""
         variances, directions = np.linalg.eigh(self.scatters / self.n_points[:, None, None])
         steps = np.sqrt(np.maximum(variances[:, -1:], 0.0)) * directions[:, :, -1]
         return np.vstack([self.centers - steps, self.centers + steps])

@@ -108,8 +108,8 @@ def _average_blocks(blocks: Blocks, metric: Metric, model: Model) -> Clusters:
     summarize = partial(nearest_sums, search=search, k=len(model))
     totals = blocks.sum((len(model) + 1, 4 + model.dim), summarize).tolist()
     return {
-        cluster_id: _cluster(cluster_id, int(n_points), weight, cost, int(members), sums)
-        for cluster_id, (n_points, weight, cost, members, *sums) in zip([*model, UNASSIGNED], totals)
+        i: _cluster(i, int(n_points), weight, cost, int(members), sums)
+        for i, (n_points, weight, cost, members, *sums) in zip([*model, UNASSIGNED], totals)
         if n_points
     }
 

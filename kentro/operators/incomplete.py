@@ -26,13 +26,15 @@ def with_known(rows: DataFrame, column: str, dim: int) -> DataFrame:
 
     Arrays of another length than `dim`, and those without any known element, drop out.
     """
-    limit = double_sql(MAX_MAGNITUDE)
-    known = vector_sql(f"if(abs({v}) < {limit}, double({v}), NULL)" for v in vector_axes(column, dim))
+    limit, axes = double_sql(MAX_MAGNITUDE), vector_axes(column, dim)
+    known = vector_sql(f"if(abs({v}) < {limit}, double({v}), NULL)" for v in axes)
     marked = rows.where(F.array_size(column) == dim).withColumn("known", F.expr(known))
     return marked.where(F.array_max("known").isNotNull())
 
 
-def fit_incomplete(vectors: DataFrame, start: Model, tol: float, max_iter: int | None = None) -> Fit:
+def fit_incomplete(
+    vectors: DataFrame, start: Model, tol: float, max_iter: int | None = None
+) -> Fit:
     """Lloyd's iteration on the column `known`. A coordinate that no member knows stays as it is."""
     dim = start.dim
     if not start:
@@ -61,7 +63,8 @@ def fill_gaps(vectors: DataFrame, model: Model) -> DataFrame:
         points = to_matrix(known, centers.shape[1])
         nearest = _nearest(points, centers)
         values = np.where(np.isnan(points), centers[nearest], points)
-        filled = pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1]), values.ravel())
+        bounds = np.arange(0, values.size + 1, values.shape[1])
+        filled = pa.ListArray.from_arrays(bounds, values.ravel())
         return pa.StructArray.from_arrays([ids[nearest], filled], ["cluster_id", "filled"])
 
     return vectors.drop("cluster_id", "filled").select("*", F.inline(F.array(fill("known"))))
@@ -78,7 +81,7 @@ def _nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 
 def _sums(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Each centroid's vectors, their fingerprint, and per axis their known values' count and sum."""
+    """Each cluster's size and fingerprint, and per axis the count and sum of its known values."""
     nearest, values = _nearest(points, centers), np.nan_to_num(points)
     terms = [None, location_hashes(points), *~np.isnan(points.T), *values.T]
     return np.column_stack([np.bincount(nearest, term, len(centers)) for term in terms])

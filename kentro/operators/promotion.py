@@ -27,8 +27,8 @@ _REPORT = (
 def refit_weekly(readings: DataFrame, model: Model, path: str, tol: float, clock: str) -> DataFrame:
     """Fit a candidate to each week but the last, and cost it on the next week that has readings.
 
-    Weeks of `clock` begin on Monday, UTC. A candidate starts from the current model, and replaces it
-    if it is cheaper. It is then published as the model folder `<path>/week=<date>`. A published
+    Weeks of `clock` begin on Monday, UTC. A candidate starts from the current model, and replaces
+    it if it is cheaper. It is then published as the model folder `<path>/week=<date>`. A published
     version is never written again: in a later run it stands for its week's candidate.
 
     The readings, which must be in range, are stored once by week, so each fit reads only its own.

@@ -52,7 +52,7 @@ def fit_fuzzy(
     of all points weighted by squared membership. One on which no point pulls stays put.
     """
     if tol == 0 and max_iter is None:
-        raise ValueError("a fuzzy fit never comes wholly to rest; give a positive tol or a max_iter")
+        raise ValueError("a fuzzy fit never wholly rests; give a positive tol or a max_iter")
     with cached_blocks(points, axes) as blocks:
 
         def update(model: Model) -> dict[int, Cluster]:

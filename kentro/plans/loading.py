@@ -10,7 +10,7 @@ from kentro.operators import saved_runs
 from kentro.operators.input_checks import check_files
 from kentro.plans import TOL
 from kentro.sources import text
-from kentro.sources.scratch import materialize, new_path
+from kentro.sources.scratch import new_path
 from kentro.sources.tables import read_table
 
 
@@ -23,8 +23,8 @@ def read_points(spark: SparkSession, data_dir: str, output: str | None = None) -
     path = f"{output or new_path(spark, 'read-points')}/lines"
     parsed = text.parse_points(read_table(spark, data_dir, "point_lines"))
     is_good = F.col("status") == text.GOOD
-    kept = parsed.withColumns({name: F.when(is_good, F.col(name)) for name in ("features", "extra")})
-    typed = unpack_center(kept, column="features")
+    if_good = {name: F.when(is_good, F.col(name)) for name in ("features", "extra")}
+    typed = unpack_center(parsed.withColumns(if_good), column="features")
     typed.write.partitionBy("status").parquet(path)
     stored = spark.read.schema(typed.schema).parquet(path)
     return stored.select("line_id", "status", "x", "y", "extra")
@@ -36,7 +36,7 @@ def check_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_model_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which saved model folders strict loading would accept, and quote their first bad line."""
+    """Tell which model folders strict loading would accept, and quote their first bad line."""
     return saved_runs.check_folders(read_table(spark, data_dir, "centroid_lines"))
 
 

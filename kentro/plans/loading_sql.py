@@ -37,7 +37,8 @@ SELECT output_path, phase, step, count(*) FILTER (file_name = '_SUCCESS') > 0 AS
     count(line) AS n_lines, count(*) FILTER (bad) AS n_bad,
     arg_min(file_name, line_id) FILTER (bad) AS first_bad_file,
     arg_min(line, line_id) FILTER (bad) AS first_bad_line,
-    count(DISTINCT TRY_CAST(split_part(line, chr(9), 1) AS INT)) FILTER (NOT bad)::INT AS n_centroids,
+    count(DISTINCT TRY_CAST(split_part(line, chr(9), 1) AS INT))
+        FILTER (NOT bad)::INT AS n_centroids,
     finished AND n_bad = 0 AND n_centroids > 0 AS model_ok
 FROM (
     SELECT *, line IS NOT NULL

@@ -181,8 +181,8 @@ def write_assignments(
 ) -> None:
     """Write labelled lines to a new folder, grouped by ascending cluster id across its files.
 
-    `key` lets one huge cluster span many tasks. If the `sizes` of all clusters are given, each line's
-    file follows from them. Otherwise Spark reads the input once more, to sample it.
+    `key` lets one huge cluster span many tasks. If the `sizes` of all clusters are given, each
+    line's file follows from them. Otherwise Spark reads the input once more, to sample it.
     """
     Folder(assignments.sparkSession, path).refuse_existing()
     rows = assignments.select("cluster_id", key, line)

@@ -41,8 +41,8 @@ class DecayingModel(ExactlyOnceJob):
     that morning. A centroid moves to the mass-weighted mean of itself and what it won, and never
     vanishes. Readings for a day that is already past cause the days since to be replayed.
 
-    The model is saved as soon as a day is done, stamped with its batch. That table is also the state
-    of the job, so a batch that stopped part-way carries on after its last saved day.
+    The model is saved as soon as a day is done, stamped with its batch. That table is also the
+    state of the job, so a batch that stopped part-way carries on after its last saved day.
     """
 
     logged = ("reading_id", "x", "y")

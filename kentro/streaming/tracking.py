@@ -95,7 +95,7 @@ class ClusterTransitions(ExactlyOnceJob):
 
     def _nearest_ends(self, calendars: DataFrame) -> DataFrame:
         """The first and last reading of each source's days just before and after a touched one."""
-        beside = "array_contains(touched, get(days, i - 1)) OR array_contains(touched, get(days, i + 1))"
+        beside = "arrays_overlap(touched, array(get(days, i - 1), get(days, i + 1)))"
         nearest = calendars.selectExpr(
             "source_id", f"explode(array_except(filter(days, (_, i) -> {beside}), touched)) AS day"
         )

@@ -45,7 +45,7 @@ def plan_of(frame: DataFrame) -> str:
 
 
 def most_rows(frame: DataFrame, node_text: str = "") -> int:
-    """The most rows that any step of a collected frame made, of those whose text has `node_text`."""
+    """The most rows made by any step of a collected frame whose text has `node_text`."""
     most, waiting = 0, [frame._jdf.queryExecution().executedPlan()]
     while waiting:
         node = waiting.pop()

@@ -285,7 +285,8 @@ def test_weak_prototypes_are_never_returned(spark, monkeypatch):
 
 
 def test_prototype_starts_shuffle_lots_and_not_vectors(spark):
-    points = spark.range(0, 50_000, 1, 2).selectExpr("id", "'a' AS label", "array(id / 2) AS vector")
+    ids = spark.range(0, 50_000, 1, 2)
+    points = ids.selectExpr("id", "'a' AS label", "array(id / 2) AS vector")
     offers = classify._best_locations(points, "label", 4, points["id"])
     assert max(row.claim for row in offers.collect()) == 49_999
     assert most_rows(offers, "Aggregate") <= 2 * 64

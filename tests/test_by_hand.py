@@ -33,7 +33,8 @@ def readings(*days_and_xs) -> list[tuple]:
 @pytest.fixture
 def result(spark, tmp_path):
     def run(job, *arguments, **tables):
-        return sorted(map(tuple, job(spark, write_tables(tmp_path, **tables), *arguments).collect()))
+        data_dir = write_tables(tmp_path, **tables)
+        return sorted(map(tuple, job(spark, data_dir, *arguments).collect()))
 
     return run
 
@@ -55,7 +56,8 @@ def test_cluster_label_agreement(result):
     # The clusters hold a, a, b and b. They share one pair with the classes, as chance would.
     information = 0.5 * math.log(4 / 3) + 0.25 * math.log(2 / 3) + 0.25 * math.log(2)
     entropies = math.log(2) - 0.75 * math.log(0.75) - 0.25 * math.log(0.25)
-    found = result(reporting.cluster_label_agreement, feature_vectors=vectors, vector_centroids=model)
+    tables = {"feature_vectors": vectors, "vector_centroids": model}
+    found = result(reporting.cluster_label_agreement, **tables)
     assert found == near(("m", 4, 0.75, 2 * information / entropies, 0))
 
 
@@ -106,8 +108,8 @@ def test_novelty_scoring(result):
 
 
 def test_vanished_centroids(result):
-    steps = {0: ["0\t1 1", "1\t9e99 2", "2\t3 3", None], 1: ["0\t1 1", "2\t3 3", None], 2: ["0\t1 1"]}
-    lines = [(step, line) for step, own in steps.items() for line in own]
+    steps = [["0\t1 1", "1\t9e99 2", "2\t3 3", None], ["0\t1 1", "2\t3 3", None], ["0\t1 1"]]
+    lines = [(step, line) for step, own in enumerate(steps) for line in own]
     rows = [
         (i, "run", "lloyd", step, "part" if line else "_SUCCESS", line)
         for i, (step, line) in enumerate(lines)
@@ -117,7 +119,8 @@ def test_vanished_centroids(result):
 
 def test_set_cluster_mix(result):
     points = on_a_line(5, 1e15, 9, 9, 0, set_ids=[1, 1, 2, 2, None])
-    found = result(reporting.set_cluster_mix, points=points, model_centroids=centroids("live", 0, 10))
+    model = centroids("live", 0, 10)
+    found = result(reporting.set_cluster_mix, points=points, model_centroids=model)
     assert found == near((1, 2, 2, 0, 0.5, 1), (2, 2, 1, 1, 1, 0))
 
 
@@ -125,7 +128,8 @@ def test_cluster_feature_contrast(result):
     # The first coordinate has mean 7 and standard deviation 5; the second is constant.
     vectors = [(i, vector(x), None) for i, x in enumerate([0, 6, 8, 14])]
     model = [("main", i, vector(x)) for i, x in enumerate([0, 12])]
-    found = result(reporting.cluster_feature_contrast, feature_vectors=vectors, vector_centroids=model)
+    tables = {"feature_vectors": vectors, "vector_centroids": model}
+    found = result(reporting.cluster_feature_contrast, **tables)
     expected = near((0, 0, 2, 3, -0.8), (0, 1, 2, 0, None), (1, 0, 2, 11, 0.8), (1, 1, 2, 0, None))
     assert [row for row in found if row[1] < 2] == expected
 
@@ -140,7 +144,7 @@ def test_merge_cluster_tree(result):
 
 
 def test_gaps_are_filled_from_known_values_only(spark, tmp_path, result):
-    features = [vector(0, 2), vector(2, 4), vector(1, None), vector(1e100, 50), vector(math.nan, 52)]
+    features = [vector(*pair) for pair in [(0, 2), (2, 4), (1, None), (1e100, 50), (math.nan, 52)]]
     rows = [(i, own, None) for i, own in enumerate([*features, [None] * 16, [1.0], None])]
     model = [("main", 0, vector(0, 0)), ("main", 1, vector(-99, -99)), ("main", 5, vector(70, 40))]
     tables = {"feature_vectors": rows, "vector_centroids": model}

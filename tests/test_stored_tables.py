@@ -114,8 +114,8 @@ def test_a_later_swap_reports_only_its_own_flows(spark, tmp_path):
 
 def test_a_year_of_totals_does_not_cross_spans_with_days(spark):
     # Point (a, b) exists from day a until day b, for every two days of a year.
-    pairs = spark.range(365 * 365).selectExpr("id", "id DIV 365 AS a", "id % 365 AS b").where("a < b")
-    changes = pairs.selectExpr("*", "explode(array(a, b)) AS day").selectExpr(
+    pairs = spark.range(365 * 365).selectExpr("id", "id DIV 365 AS a", "id % 365 AS b")
+    changes = pairs.where("a < b").selectExpr("*", "explode(array(a, b)) AS day").selectExpr(
         "id * 365 + day AS change_id",
         "id AS point_id",
         "timestamp_seconds(day * 86400) AS changed_at",
@@ -125,5 +125,6 @@ def test_a_year_of_totals_does_not_cross_spans_with_days(spark):
     )
     totals = daily_totals(plane(spark, []), changes, Model({0: (0, 0)}))
     rows = sorted(totals.collect())
-    assert [row[2:] for row in rows[1:-1]] == [((d + 1) * (364 - d), d / 2, 1) for d in range(1, 364)]
+    expected = [((day + 1) * (364 - day), day / 2, 1) for day in range(1, 364)]
+    assert [row[2:] for row in rows[1:-1]] == expected
     assert most_rows(totals) <= 365 * 365

@@ -100,7 +100,8 @@ def test_starts_drawn_from_text_do_not_depend_on_its_splits(spark, tmp_path):
 
 
 def test_bad_model_lines_are_reported_or_refused(spark, tmp_path, caplog):
-    path = write_lines(tmp_path / "m", part=["0\t1 1", "id x y", "1\tNaN 0", "00\t2 2"], _SUCCESS=[])
+    lines = ["0\t1 1", "id x y", "1\tNaN 0", "00\t2 2"]
+    path = write_lines(tmp_path / "m", part=lines, _SUCCESS=[])
     assert load_model(spark, path) == {0: (2, 2)}
     assert '"id x y" (2 in all)' in caplog.text
     with pytest.raises(ValueError, match="id x y"):
@@ -110,7 +111,7 @@ def test_bad_model_lines_are_reported_or_refused(spark, tmp_path, caplog):
 def test_known_sizes_give_even_ordered_files_without_sampling(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("kentro.sources.text._MOST_FILE_LINES", 100)
     labelled = spark.range(1000).selectExpr(
-        "id AS point_id", "string(id) AS raw", "CASE id % 10 WHEN 0 THEN 12 WHEN 1 THEN -1 ELSE 3 END"
+        "id", "string(id)", "CASE id % 10 WHEN 0 THEN 12 WHEN 1 THEN -1 ELSE 3 END"
     )
     labelled = labelled.toDF("point_id", "raw", "cluster_id")
     write_assignments(labelled, str(tmp_path / "out"), sizes={12: 100, -1: 100, 3: 800})

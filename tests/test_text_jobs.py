@@ -60,7 +60,8 @@ def test_a_run_saves_every_step_and_labels_every_good_line(spark, text_input, ou
 
     folder = RunFolder(spark, str(output))
     assert folder.finished_steps("init") == ([] if algo == "kmeans" else [0, 1])
-    assert list(report.fit.seeding) == [folder.load_model("init", i) for i in folder.finished_steps("init")]
+    drawn = [folder.load_model("init", step) for step in folder.finished_steps("init")]
+    assert list(report.fit.seeding) == drawn
     assert folder.finished_steps(LLOYD) == list(range(expected.n_iter + 1))
     history = saved_models(read_run_lines(spark, str(output)))
     last = history.where(f"phase = 'lloyd' AND step = {expected.n_iter}")
