@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from kentro.frames import once, quoted
 from kentro.llm.texts import CHUNK_BYTES, text_chunks
 from kentro.sources.scratch import Scratch, materialize, new_path
 
+MAX_TASKS = 2**17
 MAX_BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 24
 
@@ -62,6 +63,11 @@ def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 8) -> DataFr
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
 
+def in_groups(rows: DataFrame, n_groups: int, *keys: str) -> GroupedData:
+    """Group rows whose groups were sized to be about a task's worth of work each."""
+    return rows.repartition(min(n_groups, MAX_TASKS), *keys).groupBy(*keys)
+
+
 def id_and_text(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Only `doc_id` and `text`, whatever the caller's table calls them."""
     return docs.select(

@@ -265,9 +265,9 @@ class _Sets:
     """The sorted shingle sets of one task."""
 
     def __init__(self, packed: pa.ChunkedArray):
-        values = Texts.of(packed)
-        self.shingles = values.data[:-8].view(np.uint64)
-        self.starts, self.sizes = values.bounds // 8, values.lengths // 8
+        sets = Texts.of(packed)
+        self.shingles = sets.values(np.uint64)
+        self.starts, self.sizes = sets.bounds // 8, sets.lengths // 8
 
     def overlaps(self, own: int, others: np.ndarray) -> np.ndarray:
         mine = self.shingles[self.starts[own] : self.starts[own + 1]]

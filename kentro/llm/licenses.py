@@ -65,7 +65,8 @@ def scan_licenses(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
     vocabulary = _Vocabulary([wording for _, wording in [*templates, *phrases]])
-    frequencies = _block_frequencies(docs.select(column(text).cast("string")), vocabulary)
+    only_texts = docs.select(column(text).cast("string").alias("text"))
+    frequencies = _block_frequencies(only_texts, vocabulary)
     index = _TemplateIndex(vocabulary.spelled[: len(templates)], frequencies, threshold)
     spelled_phrases = vocabulary.spelled[len(templates) :]
     template_labels, phrase_labels = (
@@ -125,9 +126,9 @@ def _block_frequencies(texts: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros_like(tokens)
-        for (values,) in (batch.columns for batch in batches):
-            for chunk in text_chunks(values):
-                entries = vocabulary.read(values[chunk]).block_sets(tokens)
+        for batch in batches:
+            for chunk in text_chunks(batch["text"]):
+                entries = vocabulary.read(batch["text"][chunk]).block_sets(tokens)
                 counts += np.bincount(entries & _LOW, minlength=len(tokens))
         yield pa.record_batch({"token": tokens[counts > 0], "n": counts[counts > 0]})
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from kentro.llm.arrays import bounds_of, span_positions, to_lists, to_struct
-from kentro.llm.corpus import add_columns, column, id_and_text, keep
+from kentro.llm.corpus import add_columns, column, id_and_text, in_groups, keep
 from kentro.llm.texts import Texts, to_binary
 from kentro.llm.word_cache import Encoded, WordCache, end_to_end, per_worker, use_threads
 
@@ -144,7 +144,7 @@ def pack_pieces(
         f"pmod(xxhash64(number), {n_pools}) AS pool",
     )
     schema = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    packed = pooled.repartition(n_pools, "pool").groupBy("pool").applyInArrow(pack, schema)
+    packed = in_groups(pooled, n_pools, "pool").applyInArrow(pack, schema)
     return packed.select("row.*", "sequence_id", "offset")
 
 

@@ -2,64 +2,100 @@
 
 A corpus has a shingle for every word. As rows of their own they would take several times the size
 of the text. Here a task deals its records into buckets, and emits one row of arrays per bucket.
+A huge corpus has so many buckets that these rows would be nearly empty. Its records are dealt
+twice instead: first to lanes of neighbouring buckets, and then within each lane.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kentro.llm.arrays import runs, stable_order
+from kentro.llm.arrays import bounds_of, runs, stable_order
+from kentro.llm.corpus import MAX_TASKS, in_groups
 from kentro.llm.texts import Texts, to_binary
 
-# Records are dealt from this many bytes of text at a time. More gives fuller rows.
+# Records are dealt from this many bytes of text at a time, into at most this many lanes.
 DEAL_BYTES = 4 * 2**20
+MAX_LANES = 4096
 
 # To keep all cores busy, a small input gets buckets down to this share of the usual size.
 _LEAST_SHARE = 32
 
 
-class Packs:
-    """A record layout: each field is a NumPy type, or `bytes` for a value of varying length."""
-
-    def __init__(self, **fields: type):
-        self.fields = fields
-        self.schema = ", ".join(["bucket int", *(f"{name} binary" for name in fields)])
-
-    def deal(self, buckets: np.ndarray, **records: np.ndarray | pa.Array) -> pa.RecordBatch:
-        """One row for each bucket that gets any record."""
-        order = stable_order(buckets)
-        starts, _ = runs(buckets[order])
-        cuts = np.append(starts, len(order))
-        columns = {"bucket": buckets[order[starts]].astype(np.int32)}
-        for name, kind in self.fields.items():
-            if kind is bytes:
-                values = Texts.of(records[name].take(order))
-                packed = to_binary(values.data, values.bounds[cuts])
-            else:
-                values = records[name][order].astype(kind, copy=False)
-                packed = to_binary(values.view(np.uint8), cuts * values.itemsize)
-            columns[name] = packed.cast(pa.binary())
-        return pa.record_batch(columns)
-
-    def reduce(
-        self, packs: DataFrame, n_buckets: int, function: Callable[..., pa.Table], schema: str
-    ) -> DataFrame:
-        """Call `function` on each bucket with an array per field; `bytes` come end to end."""
-        kinds = {name: np.uint8 if kind is bytes else kind for name, kind in self.fields.items()}
-
-        def unpack(rows: pa.Table) -> pa.Table:
-            return function(
-                **{name: Texts.of(rows[name]).data[:-8].view(kind) for name, kind in kinds.items()}
-            )
-
-        return packs.repartition(n_buckets, "bucket").groupBy("bucket").applyInArrow(unpack, schema)
-
-
 def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
     """Enough buckets for each to get at most about `per_bucket` of `total`."""
     for_cores = min(spark.sparkContext.defaultParallelism, _LEAST_SHARE * total // per_bucket)
     return max(1, for_cores, -(-total // per_bucket))
+
+
+class Packs:
+    """One shuffle of records. Each field is a NumPy type, or `bytes` if its length varies."""
+
+    def __init__(self, n_buckets: int, **fields: type):
+        self._n_buckets, self._fields = n_buckets, fields
+        self._lane_width = -(-n_buckets // MAX_LANES)
+        self._ragged = [name for name, kind in fields.items() if kind is bytes]
+        # To be dealt again, a record must carry its place in its lane and its lengths.
+        carried = {"_place": np.uint32, **{f"_{name}": np.int32 for name in self._ragged}}
+        self._sent = fields | carried if self._lane_width > 1 else fields
+        self.schema = _schema(self._sent)
+
+    def deal(self, routes: np.ndarray, **records: np.ndarray | pa.Array) -> pa.RecordBatch:
+        """Rows of `schema`. Records with equal `routes`, which are hashes, will meet."""
+        buckets = routes % self._n_buckets
+        if self._lane_width > 1:
+            buckets, records["_place"] = np.divmod(buckets, self._lane_width)
+            records |= {f"_{name}": Texts.of(records[name]).lengths for name in self._ragged}
+        return _pack(buckets, records, self._sent)
+
+    def reduce(self, dealt: DataFrame, function: Callable[..., pa.Table], schema: str) -> DataFrame:
+        """Call `function` on each bucket with an array per field; `bytes` come end to end."""
+        if self._lane_width > 1:
+            n_tasks = min(self._n_buckets, MAX_TASKS)
+            share = F.pmod(F.xxhash64(*self._sent), F.lit(-(-n_tasks // MAX_LANES)))
+            lanes = dealt.repartition(n_tasks, "bucket", share)
+            dealt = lanes.mapInArrow(lambda rows: self._deal_again(rows), _schema(self._fields))
+        buckets = in_groups(dealt, self._n_buckets, "bucket")
+        return buckets.applyInArrow(lambda rows: function(**_unpack(rows, self._fields)), schema)
+
+    def _deal_again(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = _unpack(batch, self._sent)
+            for name in self._ragged:
+                records[name] = to_binary(records[name], bounds_of(records[f"_{name}"]))
+            sizes = Texts.of(batch["_place"]).lengths // records["_place"].itemsize
+            lanes = np.repeat(batch["bucket"].to_numpy(), sizes)
+            yield _pack(lanes * self._lane_width + records["_place"], records, self._fields)
+
+
+def _schema(fields: dict[str, type]) -> str:
+    return ", ".join(["bucket int", *(f"{name} binary" for name in fields)])
+
+
+def _pack(buckets: np.ndarray, records: dict, fields: dict[str, type]) -> pa.RecordBatch:
+    """One row for each bucket that gets any record."""
+    order = stable_order(buckets)
+    starts, _ = runs(buckets[order])
+    cuts = np.append(starts, len(order))
+    columns = {"bucket": buckets[order[starts]].astype(np.int32)}
+    for name, kind in fields.items():
+        if kind is bytes:
+            values = Texts.of(records[name].take(order))
+            packed = to_binary(values.data, values.bounds[cuts])
+        else:
+            values = records[name][order].astype(kind, copy=False)
+            packed = to_binary(values.view(np.uint8), cuts * values.itemsize)
+        columns[name] = packed.cast(pa.binary())
+    return pa.record_batch(columns)
+
+
+def _unpack(rows: pa.Table | pa.RecordBatch, fields: dict[str, type]) -> dict[str, np.ndarray]:
+    return {
+        name: Texts.of(rows[name]).values(np.uint8 if kind is bytes else kind)
+        for name, kind in fields.items()
+    }

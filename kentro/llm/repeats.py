@@ -65,8 +65,6 @@ _HASHED_AT_ONCE = 2**15
 _SORTED_AT_ONCE = 2**18
 
 _RUN = {"doc_ids": np.int64, "starts": np.int32, "anchors": np.uint64}
-_ANCHORS = Packs(**_RUN, counts=np.uint16, is_shared=np.bool_)
-_WINDOWS = Packs(**_RUN, counts=np.int32, is_settled=np.bool_, content=bytes)
 
 
 def repeated_spans(
@@ -125,12 +123,10 @@ def _repeated_spans(docs: DataFrame, width: int, hot_windows: int) -> DataFrame:
         )
         # In order of id, a task knows which copy is first, and deals alike if it is run again.
         ordered = docs.join(listed.hint("merge"), "doc_id").sortWithinPartitions("doc_id")
-        packs = ordered.mapInArrow(
-            lambda rows: _deal_windows(rows, width, hot, n_buckets), _WINDOWS.schema
-        )
-        pieces = _WINDOWS.reduce(
-            packs, n_buckets, partial(_sort_bucket, width), "doc_id long, start int, end int"
-        )
+        packs = Packs(n_buckets, **_RUN, counts=np.int32, is_settled=np.bool_, content=bytes)
+        dealt = ordered.mapInArrow(partial(_deal_windows, width, hot, packs), packs.schema)
+        schema = "doc_id long, start int, end int"
+        pieces = packs.reduce(dealt, partial(_sort_bucket, width), schema)
         return keep(_merge_spans(pieces), "repeats")
 
 
@@ -139,15 +135,14 @@ def _shared_runs(docs: DataFrame, width: int) -> DataFrame:
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_anchors = 2 * n_bytes // (width - _anchor_bytes(width) + 2)
     n_buckets = bucket_count(docs.sparkSession, n_anchors, ANCHORS_PER_BUCKET)
-    packs = docs.sortWithinPartitions("doc_id").mapInArrow(
-        lambda rows: _deal_anchors(rows, width, n_buckets), _ANCHORS.schema
-    )
-    schema = "doc_id long, start int, n_windows int, anchor long"
-    return _ANCHORS.reduce(packs, n_buckets, _keep_shared, schema)
+    packs = Packs(n_buckets, **_RUN, counts=np.uint16, is_shared=np.bool_)
+    ordered = docs.sortWithinPartitions("doc_id")
+    dealt = ordered.mapInArrow(partial(_deal_anchors, width, packs), packs.schema)
+    return packs.reduce(dealt, _keep_shared, "doc_id long, start int, n_windows int, anchor long")
 
 
 def _weigh_anchors(shared: DataFrame, width: int, hot_windows: int) -> tuple[np.ndarray, int]:
-    """The hot anchors, and about how many bytes the shared runs have."""
+    """The hot anchors in order, and about how many bytes the shared runs have."""
     hot = (
         shared.groupBy("anchor")
         .agg(F.sum("n_windows").alias("n"))
@@ -157,7 +152,7 @@ def _weigh_anchors(shared: DataFrame, width: int, hot_windows: int) -> tuple[np.
         .toArrow()["anchor"]
     )
     n_bytes = shared.agg(F.sum(F.col("n_windows") + width)).first()[0] or 0
-    return hot.to_numpy().view(np.uint64), n_bytes
+    return np.sort(hot.to_numpy().view(np.uint64)), n_bytes
 
 
 def _merge_spans(pieces: DataFrame) -> DataFrame:
@@ -226,7 +221,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _deal_anchors(
-    batches: Iterator[pa.RecordBatch], width: int, n_buckets: int
+    width: int, packs: Packs, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Of a chunk's runs with one anchor, only the first goes to the anchor's bucket.
 
@@ -241,8 +236,8 @@ def _deal_anchors(
             _, firsts, sizes = np.unique(anchors, return_index=True, return_counts=True)
             is_later, has_twin = np.ones((2, len(anchors)), bool)
             is_later[firsts], has_twin[firsts] = False, sizes > 1
-            yield _ANCHORS.deal(
-                np.where(is_later, mix(doc_ids.view(np.uint64)), anchors) % n_buckets,
+            yield packs.deal(
+                np.where(is_later, mix(doc_ids.view(np.uint64)), anchors),
                 doc_ids=doc_ids,
                 starts=positions - texts.bounds[rows],
                 counts=counts,
@@ -267,7 +262,7 @@ def _keep_shared(
 
 
 def _deal_windows(
-    batches: Iterator[pa.RecordBatch], width: int, hot: np.ndarray, n_buckets: int
+    width: int, hot: np.ndarray, packs: Packs, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Settle the windows with an earlier copy at hand, and deal the others with their bytes."""
     for batch in batches:
@@ -279,14 +274,15 @@ def _deal_windows(
             order = np.argsort(positions)
             positions, counts, anchors = positions[order], counts[order], anchors[order]
             anchors = anchors.view(np.uint64)
+            is_hot = hot.searchsorted(anchors) < hot.searchsorted(anchors, "right")
             for part in slices(counts, _SORTED_AT_ONCE):
                 windows = span_positions(positions[part], counts[part])
                 settled = later_copies(texts.data, windows, width)
                 routes = np.repeat(anchors[part], counts[part])
-                alone = np.repeat(np.isin(anchors[part], hot), counts[part]) & ~settled
+                alone = np.repeat(is_hot[part], counts[part]) & ~settled
                 routes[alone] = hash_spans(texts.data, windows[alone], np.full(alone.sum(), width))
                 routes[settled] = 0
-                yield _pack_windows(texts, ids, windows, routes, settled, width, n_buckets)
+                yield _pack_windows(texts, ids, windows, routes, settled, width, packs)
 
 
 def _pack_windows(
@@ -296,15 +292,15 @@ def _pack_windows(
     routes: np.ndarray,
     settled: np.ndarray,
     width: int,
-    n_buckets: int,
+    packs: Packs,
 ) -> pa.RecordBatch:
     """Join neighbouring windows that go the same way into runs again, and deal those."""
     rows = owners(np.diff(windows.searchsorted(texts.bounds)))
     firsts, counts = runs(routes, settled, rows, windows - np.arange(len(windows)))
     positions, routes, settled, rows = (x[firsts] for x in (windows, routes, settled, rows))
     lengths = np.where(settled, 0, counts + width - 1)
-    return _WINDOWS.deal(
-        np.where(settled, mix(ids[rows].view(np.uint64)), routes) % n_buckets,
+    return packs.deal(
+        np.where(settled, mix(ids[rows].view(np.uint64)), routes),
         doc_ids=ids[rows],
         starts=positions - texts.bounds[rows],
         counts=counts,

@@ -41,7 +41,6 @@ MAX_HOT_SHINGLES = 2**20
 _HOT_IN_CHUNK = 3
 
 _CENSUS = "doc_id long, n long, digest binary, shingle long"
-_POSTINGS = Packs(doc_ids=np.int64, keys=np.uint32)
 
 
 def shingle_sets(column: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,13 +109,9 @@ class ShingledCorpus:
         total = self._sets.agg(F.sum("n_shingles")).first()[0] or 0
         n_buckets = bucket_count(self._docs.sparkSession, total, SHINGLES_PER_BUCKET)
         hot, frequencies, cells = self._hot_shingles()
-        n_words = self._n_words
-        packs = self._docs.mapInArrow(
-            lambda rows: _postings(rows, n_words, hot, n_buckets), _POSTINGS.schema
-        )
-        return _POSTINGS.reduce(
-            packs,
-            n_buckets,
+        n_words, packs = self._n_words, Packs(n_buckets, doc_ids=np.int64, keys=np.uint32)
+        return packs.reduce(
+            self._docs.mapInArrow(lambda rows: _postings(rows, n_words, hot, packs), packs.schema),
             lambda doc_ids, keys: _count_holders(doc_ids, keys, frequencies, cells),
             "doc_id long, frequency long, cell long, n long",
         )
@@ -162,7 +157,7 @@ def _census(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.Reco
 
 
 def _postings(
-    batches: Iterator[pa.RecordBatch], n_words: int, hot: np.ndarray, n_buckets: int
+    batches: Iterator[pa.RecordBatch], n_words: int, hot: np.ndarray, packs: Packs
 ) -> Iterator[pa.RecordBatch]:
     """Deal every shingle of every set. Half of the hash picks the bucket, and half is the key.
 
@@ -174,11 +169,11 @@ def _postings(
             shingles, sizes = shingle_sets(batch["text"][rows], n_words)
             doc_ids = np.repeat(batch["doc_id"][rows].to_numpy(), sizes)
             low, high = shingles.view(np.uint32).reshape(-1, 2).T
-            keys, buckets = np.where(low < len(hot), ~low, low), high % n_buckets
+            keys, routes = np.where(low < len(hot), ~low, low), high.copy()
             found, places = look_up(hot, shingles)
             keys[found] = places
-            buckets[found] = mix(doc_ids[found].view(np.uint64)) % n_buckets
-            yield _POSTINGS.deal(buckets, doc_ids=doc_ids, keys=keys)
+            routes[found] = mix(doc_ids[found].view(np.uint64)) >> 32
+            yield packs.deal(routes, doc_ids=doc_ids, keys=keys)
 
 
 def _count_holders(

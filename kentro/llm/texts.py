@@ -54,6 +54,10 @@ class Texts:
     def lengths(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def values(self, kind: type = np.uint8) -> np.ndarray:
+        """All the bytes end to end, without the padding, read as numbers of a NumPy type."""
+        return self.data[: self.bounds[-1]].view(kind)
+
     def words(self, alphabet: bytes) -> Words:
         """Cut every text into lower-cased words, by `NON_BLANK` or `ALPHANUMERIC`."""
         data = np.frombuffer(self.data.tobytes().translate(alphabet), np.uint8)

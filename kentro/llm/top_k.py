@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from kentro.llm.arrays import from_lists, owners, span_positions
 from kentro.llm.bit_slices import SlicedBlock
-from kentro.llm.corpus import column, keep, one_row_per_id
+from kentro.llm.corpus import column, in_groups, keep, one_row_per_id
 
 BLOCK_ROWS = 2**15
 BATCH_QUERIES = 2**9
-_MAX_TASKS = 2**17
 
 
 def quantise(
@@ -41,9 +40,9 @@ def quantise(
 def build_index(vectors: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Index every row of `quantise`'s result, in blocks of about `block_rows`, and store it."""
     n_blocks = _n_parts(vectors, block_rows)
-    dealt = vectors.withColumn("block", _part(n_blocks)).repartition(n_blocks, "block")
+    blocks = in_groups(vectors.withColumn("block", _part(n_blocks)), n_blocks, "block")
     schema = "block long, ids binary, lows binary, slices binary"
-    return keep(dealt.groupBy("block").applyInArrow(_index_block, schema), "bit-slices")
+    return keep(blocks.applyInArrow(_index_block, schema), "bit-slices")
 
 
 def search(
@@ -63,10 +62,8 @@ def search(
     batches = queries.select("vec_id", "vector", _part(n_batches).alias("batch")).withColumn(
         "block", _every_part(n_blocks)
     )
-    n_tasks = min(n_blocks * n_batches, _MAX_TASKS)
     blocks, batches = (
-        side.repartition(n_tasks, "block", "batch").groupBy("block", "batch")
-        for side in (blocks, batches)
+        in_groups(side, n_blocks * n_batches, "block", "batch") for side in (blocks, batches)
     )
     found = blocks.cogroup(batches).applyInArrow(
         lambda block, batch: _search_block(block, batch, k),

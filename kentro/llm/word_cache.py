@@ -80,7 +80,7 @@ class WordCache:
         ids, counts = self._ids.take(self._entries(words.dictionary))
         spelled = Texts.of(to_binary(ids.view(np.uint8), 4 * bounds_of(counts)).take(words.indices))
         counts = np.diff(spelled.bounds[bounds.searchsorted(texts.bounds)]) // 4
-        return spelled.data[:-8].view(np.int32), counts
+        return spelled.values(np.int32), counts
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Where the distinct `words` stand, after those that were missing have been added."""
@@ -93,7 +93,7 @@ class WordCache:
             new = words.filter(missing)
             self._ids.extend(*self._encode_words(new))
             entries[missing] = self._slots[slots[missing]] = self._words.n + np.arange(len(new))
-            self._words.extend(Texts.of(new).data[:-8], spans.lengths[missing])
+            self._words.extend(Texts.of(new).values(), spans.lengths[missing])
         return entries
 
     def _clear(self) -> None:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from kentro.frames import local_frame
-from kentro.llm import shingles
+from kentro.llm import corpus, packs, shingles
 from kentro.llm.components import connected_components
 from kentro.llm.count_tree import CountTree, count_vectors
 from kentro.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
@@ -75,12 +75,15 @@ def test_all_links_between_different_sets_are_listed(spark, threshold, n_words,
     assert sorted(links.collect()) == brute_links(distinct, Fraction(str(threshold)))
 
 
-@pytest.mark.parametrize("tile_sets, hot_frequency", [(512, 1024), (4, 3)])
-def test_components_match_brute_force(spark, monkeypatch, tile_sets, hot_frequency):
-    monkeypatch.setattr(shingles, "HOT_FREQUENCY", hot_frequency)
-    monkeypatch.setattr(shingles, "MAX_HOT_SHINGLES", 100)
-    monkeypatch.setattr(shingles, "SHINGLES_PER_BUCKET", 2**14)
-    texts = near_copies()
+@pytest.mark.parametrize("as_if_huge", [False, True])
+def test_components_match_brute_force(spark, monkeypatch, as_if_huge):
+    if as_if_huge:
+        monkeypatch.setattr(shingles, "HOT_FREQUENCY", 3)
+        monkeypatch.setattr(shingles, "MAX_HOT_SHINGLES", 100)
+        monkeypatch.setattr(shingles, "SHINGLES_PER_BUCKET", 2**14)
+        monkeypatch.setattr(packs, "MAX_LANES", 3)
+        monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", 0)
+    texts, tile_sets = near_copies(), 4 if as_if_huge else 512
     found = by_id(jaccard_components(documents(spark, texts), tile_sets=tile_sets))
     expected = brute_components({key: brute_set(text) for key, text in texts.items()})
     assert {key: (row.n_shingles, row.component_id) for key, row in found.items()} == expected

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kentro.llm import repeats
+from kentro.llm import packs, repeats
 from kentro.llm.repeats import remove_repeats, repeated_spans
 from kentro.llm.suffix_sort import sort_suffixes
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, with_clutter
@@ -48,6 +48,7 @@ def test_suffixes_are_ordered_and_grouped_through_the_depth(text, depth):
 
 @pytest.mark.parametrize("width, hot_windows", [(100, 10**6), (100, 150), (50, 1), (7, 40), (1, 9)])
 def test_spans_match_brute_force(spark, monkeypatch, width, hot_windows):
+    monkeypatch.setattr(packs, "MAX_LANES", 3)
     monkeypatch.setattr(repeats, "ANCHORS_PER_BUCKET", 2**15)
     monkeypatch.setattr(repeats, "BYTES_PER_BUCKET", 2**18)
     texts = repetitive_corpus()
