@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
 
 
 class Packs:
-    """One shuffle of records. Each field is a NumPy type, or `bytes` if its length varies."""
+    """One shuffle of records. A field is a NumPy type, or `bytes` for text, which is compressed."""
 
     def __init__(self, n_buckets: int, **fields: type):
         self._n_buckets, self._fields = n_buckets, fields
@@ -85,8 +86,9 @@ def _pack(buckets: np.ndarray, records: dict, fields: dict[str, type]) -> pa.Rec
     columns = {"bucket": buckets[order[starts]].astype(np.int32)}
     for name, kind in fields.items():
         if kind is bytes:
-            values = Texts.of(records[name].take(order))
-            packed = to_binary(values.data, values.bounds[cuts])
+            texts, compressor = Texts.of(records[name].take(order)), zstandard.ZstdCompressor(1)
+            parts = np.split(texts.data, texts.bounds[cuts])[1:-1]
+            packed = pa.array([compressor.compress(part) for part in parts], pa.binary())
         else:
             values = records[name][order].astype(kind, copy=False)
             packed = to_binary(values.view(np.uint8), cuts * values.itemsize)
@@ -95,7 +97,11 @@ def _pack(buckets: np.ndarray, records: dict, fields: dict[str, type]) -> pa.Rec
 
 
 def _unpack(rows: pa.Table | pa.RecordBatch, fields: dict[str, type]) -> dict[str, np.ndarray]:
+    def expanded(frames: pa.Array) -> np.ndarray:
+        parts = map(zstandard.ZstdDecompressor().decompress, frames.to_pylist())
+        return np.frombuffer(b"".join(parts), np.uint8)
+
     return {
-        name: Texts.of(rows[name]).values(np.uint8 if kind is bytes else kind)
+        name: expanded(rows[name]) if kind is bytes else Texts.of(rows[name]).values(kind)
         for name, kind in fields.items()
     }

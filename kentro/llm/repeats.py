@@ -4,12 +4,12 @@ A byte is repeated if it lies in a window of `width` bytes that also starts earl
 with a smaller id, or earlier in its own. Windows never cross documents, and all are judged on the
 input. They are found as the equal groups of `kentro.llm.suffix_sort`, byte for byte.
 
-The suffix array is partitioned by anchor, the least hash among a window's short substrings. Equal
-windows have the same anchor. Neighbouring windows mostly do too, and travel together as a run:
+The suffix array is partitioned by the anchors of `kentro.llm.anchors`:
 
-1. Only the anchors are shuffled. A run whose anchor occurs nowhere else has no copy elsewhere.
-2. Each task sorts the windows of its other runs, which settles all but one of its own copies.
-3. What is left is shuffled with its bytes, by anchor, and sorted again. The windows of a hot
+1. Only the anchors are shuffled. A window whose anchor occurs nowhere else has no copy.
+2. Each task sorts the windows that may have a copy within its own texts, and sends on only the
+   first of each. So however often a passage is repeated, few copies of it travel.
+3. The remaining runs are shuffled with their bytes, by anchor, and sorted. The windows of a hot
    anchor go separately, each by the hash of all its bytes.
 
 Both operators treat odd input alike. A null text is empty, and a text may have any length. Rows
@@ -19,16 +19,17 @@ earlier nor later than another, so it loses nothing and makes no other lose anyt
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kentro.llm.anchors import anchor_runs, mean_run_length
 from kentro.llm.arrays import (
-    GOLDEN,
     bounds_of,
     changes,
     from_lists,
@@ -37,10 +38,13 @@ from kentro.llm.arrays import (
     runs,
     slices,
     span_positions,
+    stable_order,
+    to_lists,
     to_struct,
 )
 from kentro.llm.corpus import (
     add_columns,
+    broadcast_if_small,
     column,
     id_and_text,
     keep,
@@ -50,21 +54,21 @@ from kentro.llm.corpus import (
 )
 from kentro.llm.packs import DEAL_BYTES, Packs, bucket_count
 from kentro.llm.suffix_sort import later_copies
-from kentro.llm.texts import Texts, eight_bytes, hash_spans, text_chunks, to_binary
+from kentro.llm.texts import Texts, hash_spans, text_chunks, to_binary
 
 ANCHORS_PER_BUCKET = 2**20
 BYTES_PER_BUCKET = 16 * 2**20
 
-# An anchor that leads so many windows is hot. The hottest travel with the plan, eight bytes each;
-# any others are merely not split.
-HOT_WINDOWS = 2**17
+# An anchor with so many runs is hot. The hottest travel with the plan, four bytes each; any others
+# are merely not split.
+HOT_RUNS = 4096
 MAX_HOT_ANCHORS = 2**21
 
-# So many windows are hashed, and so many sorted, at a time, which keeps the arrays in cache.
-_HASHED_AT_ONCE = 2**15
-_SORTED_AT_ONCE = 2**18
+# About so many windows are sorted at a time, which keeps the arrays in cache.
+_SORTED_AT_ONCE = 2**16
 
-_RUN = {"doc_ids": np.int64, "starts": np.int32, "anchors": np.uint64}
+# The high half of an anchor picks a run's bucket, and the low half is its key there.
+_RUN = {"doc_ids": np.int64, "starts": np.int32, "keys": np.uint32}
 
 
 def repeated_spans(
@@ -73,11 +77,11 @@ def repeated_spans(
     *,
     key: str = "doc_id",
     text: str = "text",
-    hot_windows: int = HOT_WINDOWS,
+    hot_runs: int = HOT_RUNS,
 ) -> DataFrame:
     """`doc_id`, `start` and `end` of every maximal run of repeated UTF-8 bytes."""
     docs = one_row_per_id(id_and_text(docs, key, text), "doc_id", "text")
-    return _repeated_spans(docs, width, hot_windows)
+    return _repeated_spans(docs, width, hot_runs).select("doc_id", F.inline("spans"))
 
 
 def remove_repeats(
@@ -95,13 +99,9 @@ def remove_repeats(
     """
     docs = one_row_per_id(docs, key, text)
     owner, spans = spare_name(), spare_name()
-    listed = (
-        _repeated_spans(id_and_text(docs, key, text), width, HOT_WINDOWS)
-        .groupBy(F.col("doc_id").alias(owner))
-        .agg(F.collect_list(F.struct("start", "end")).alias(spans))
-    )
+    listed = _sized(_repeated_spans(id_and_text(docs, key, text), width, HOT_RUNS))
     return add_columns(
-        docs.join(listed.hint("merge"), column(key) == F.col(owner), "left"),
+        docs.join(listed.toDF(owner, spans), column(key) == F.col(owner), "left"),
         partial(_cut_out, whole_characters=whole_characters),
         "kept binary, n_bytes long, n_removed long, n_spans long",
         column(text),
@@ -109,243 +109,212 @@ def remove_repeats(
     ).drop(owner, spans)
 
 
-def _repeated_spans(docs: DataFrame, width: int, hot_windows: int) -> DataFrame:
+def _repeated_spans(docs: DataFrame, width: int, hot_runs: int) -> DataFrame:
+    """A written table with the ordered `spans` of each `doc_id` that has any."""
     if width < 1:
         raise ValueError("width must be positive")
-    spark = docs.sparkSession
+    spark, run_length = docs.sparkSession, mean_run_length(width)
     docs = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= width))
+    n_runs = int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / run_length)
+    n_buckets = bucket_count(spark, n_runs, ANCHORS_PER_BUCKET)
+    spans = _Spans(Packs(n_buckets, doc_ids=np.int64, starts=np.int32, ends=np.int32), width)
     with working_space(spark) as scratch:
-        shared = scratch.materialize(_shared_runs(docs, width))
-        hot, n_bytes = _weigh_anchors(shared, width, hot_windows)
-        n_buckets = bucket_count(spark, n_bytes, BYTES_PER_BUCKET)
-        listed = shared.groupBy("doc_id").agg(
-            F.collect_list(F.struct("start", "n_windows", "anchor")).alias("runs")
-        )
-        # In order of id, a task knows which copy is first, and deals alike if it is run again.
-        ordered = docs.join(listed.hint("merge"), "doc_id").sortWithinPartitions("doc_id")
-        packs = Packs(n_buckets, **_RUN, counts=np.int32, is_settled=np.bool_, content=bytes)
-        dealt = ordered.mapInArrow(partial(_deal_windows, width, hot, packs), packs.schema)
-        schema = "doc_id long, start int, end int"
-        pieces = packs.reduce(dealt, partial(_sort_bucket, width), schema)
-        return keep(_merge_spans(pieces), "repeats")
-
-
-def _shared_runs(docs: DataFrame, width: int) -> DataFrame:
-    """`doc_id`, `start`, `n_windows` and `anchor` of the runs that may hold a repeated window."""
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_anchors = 2 * n_bytes // (width - _anchor_bytes(width) + 2)
-    n_buckets = bucket_count(docs.sparkSession, n_anchors, ANCHORS_PER_BUCKET)
-    packs = Packs(n_buckets, **_RUN, counts=np.uint16, is_shared=np.bool_)
-    ordered = docs.sortWithinPartitions("doc_id")
-    dealt = ordered.mapInArrow(partial(_deal_anchors, width, packs), packs.schema)
-    return packs.reduce(dealt, _keep_shared, "doc_id long, start int, n_windows int, anchor long")
-
-
-def _weigh_anchors(shared: DataFrame, width: int, hot_windows: int) -> tuple[np.ndarray, int]:
-    """The hot anchors in order, and about how many bytes the shared runs have."""
-    hot = (
-        shared.groupBy("anchor")
-        .agg(F.sum("n_windows").alias("n"))
-        .where(F.col("n") >= hot_windows)
-        .orderBy(F.desc("n"), "anchor")
-        .limit(MAX_HOT_ANCHORS)
-        .toArrow()["anchor"]
-    )
-    n_bytes = shared.agg(F.sum(F.col("n_windows") + width)).first()[0] or 0
-    return np.sort(hot.to_numpy().view(np.uint64)), n_bytes
-
-
-def _merge_spans(pieces: DataFrame) -> DataFrame:
-    """Merge each document's spans that overlap or touch."""
-    in_order = Window.partitionBy("doc_id").orderBy("start")
-    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.when(covered.isNull() | (covered < F.col("start")), F.col("start"))
-    first = F.max("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        pieces.withColumn("begins", begins)
-        .select("doc_id", first.alias("start"), "end")
-        .groupBy("doc_id", "start")
-        .agg(F.max("end").alias("end"))
-    )
-
-
-def _anchor_bytes(width: int) -> int:
-    """About a third of a window: long enough to be rare, short enough for long runs."""
-    return min(width, 8 * min(4, max(1, width // 24)))
-
-
-def _anchor_runs(texts: Texts, width: int) -> tuple[np.ndarray, ...]:
-    """Cut all windows into runs of one anchor.
-
-    Returns each run's position, its number of windows, its anchor, and whether the anchor's bytes
-    may stand in it twice, without which none of its windows can equal another.
-    """
-    length = _anchor_bytes(width)
-    choices = width - length + 1
-    positions, anchors, echoes = [], [], []
-    for first in range(0, texts.bounds[-1] - width + 1, _HASHED_AT_ONCE):
-        hashes = _substring_hashes(texts.data[first : first + _HASHED_AT_ONCE + width + 6], length)
-        least = _sliding_minimum(hashes, choices)
-        begins = np.flatnonzero(changes(least))
-        positions.append(first + begins)
-        anchors.append(least[begins])
-        # Two windows of a run are equal only if the anchor enters again while the run lasts.
-        echoes.append(first + 1 + np.flatnonzero(hashes[choices:] == least[:-1]))
-    positions, anchors, echoes = map(np.concatenate, (positions, anchors, echoes))
-    ends = texts.bounds[1:] - width + 1
-    cuts = np.sort(np.concatenate([positions, texts.bounds[:-1], ends]))
-    starts, stops = cuts[:-1], cuts[1:]
-    real = (starts < stops) & (starts < ends[texts.bounds[1:-1].searchsorted(starts, "right")])
-    starts, stops = starts[real], stops[real]
-    anchors = mix(anchors[positions.searchsorted(starts, "right") - 1])
-    return starts, stops - starts, anchors, echoes.searchsorted(starts) < echoes.searchsorted(stops)
-
-
-def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every substring of `length` bytes, leaving out the last seven bytes of `data`."""
-    digits = (eight_bytes(data) << max(0, 64 - 8 * length)) * GOLDEN
-    digits ^= digits >> 32
-    hashes = np.zeros(len(digits) - length + 1, np.uint64)
-    for offset in range(0, length, 8):
-        hashes += digits[offset : offset + len(hashes)]
-        hashes *= GOLDEN
-    return hashes
-
-
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
-def _deal_anchors(
-    width: int, packs: Packs, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Of a chunk's runs with one anchor, only the first goes to the anchor's bucket.
-
-    The others are already known to be shared, and pass through a bucket that their document picks.
+        anchors = Packs(n_buckets, **_RUN, counts=np.uint16, weights=np.int32)
+        screened = scratch.materialize(_Screen(anchors, spans, hot_runs).apply(docs))
+        hottest = screened.where("hot IS NOT NULL").orderBy(F.desc("n_runs"), "hot")
+        hot = np.sort(hottest.limit(MAX_HOT_ANCHORS).select("hot").toArrow()["hot"].to_numpy())
+        shared = scratch.materialize(spans.merge(screened.where("hot IS NULL")))
+        n_bytes = shared.select(F.inline("spans")).selectExpr("sum(end - start)").first()[0] or 0
+        n_buckets = bucket_count(spark, int(n_bytes * (1 + width / run_length)), BYTES_PER_BUCKET)
+        windows = Packs(n_buckets, **_RUN, counts=np.int32, is_settled=np.bool_, content=bytes)
+        found = _Sort(windows, spans, hot).apply(docs.join(_sized(shared), "doc_id"))
+        return keep(spans.merge(found), "repeats")
+
+
+def _sized(listed: DataFrame) -> DataFrame:
+    return broadcast_if_small(listed, 24 + 32 * F.size("spans"))
+
+
+def _chunks_by_id(
+    docs: DataFrame, deal: Callable[[pa.RecordBatch], pa.RecordBatch], packs: Packs
+) -> DataFrame:
+    """Deal chunks of documents in order of id.
+
+    A task then knows which of its copies is the first, and deals alike if it is run again.
     """
-    for batch in batches:
-        for chunk in text_chunks(batch["text"], DEAL_BYTES):
-            texts = Texts.of(batch["text"][chunk])
-            positions, counts, anchors, has_echo = _anchor_runs(texts, width)
-            rows = texts.bounds.searchsorted(positions, "right") - 1
-            doc_ids = batch["doc_id"][chunk].to_numpy()[rows]
-            _, firsts, sizes = np.unique(anchors, return_index=True, return_counts=True)
-            is_later, has_twin = np.ones((2, len(anchors)), bool)
-            is_later[firsts], has_twin[firsts] = False, sizes > 1
-            yield packs.deal(
-                np.where(is_later, mix(doc_ids.view(np.uint64)), anchors),
-                doc_ids=doc_ids,
-                starts=positions - texts.bounds[rows],
-                counts=counts,
-                anchors=anchors,
-                is_shared=has_twin | has_echo,
-            )
-
-
-def _keep_shared(
-    doc_ids: np.ndarray,
-    starts: np.ndarray,
-    counts: np.ndarray,
-    anchors: np.ndarray,
-    is_shared: np.ndarray,
-) -> pa.Table:
-    order = np.argsort(anchors)
-    _, sizes = runs(anchors[order])
-    shared = is_shared.copy()
-    shared[order[np.repeat(sizes > 1, sizes)]] = True
-    columns = [doc_ids, starts, counts.astype(np.int32), anchors.view(np.int64)]
-    return pa.table(columns, ["doc_id", "start", "n_windows", "anchor"]).filter(shared)
-
-
-def _deal_windows(
-    width: int, hot: np.ndarray, packs: Packs, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Settle the windows with an earlier copy at hand, and deal the others with their bytes."""
-    for batch in batches:
-        for chunk in text_chunks(batch["text"], DEAL_BYTES):
-            texts, ids = Texts.of(batch["text"][chunk]), batch["doc_id"][chunk].to_numpy()
-            listed, n_runs = from_lists(batch["runs"][chunk])
-            starts, counts, anchors = (field.to_numpy() for field in listed.flatten())
-            positions = texts.bounds[owners(n_runs)] + starts
-            order = np.argsort(positions)
-            positions, counts, anchors = positions[order], counts[order], anchors[order]
-            anchors = anchors.view(np.uint64)
-            is_hot = hot.searchsorted(anchors) < hot.searchsorted(anchors, "right")
-            for part in slices(counts, _SORTED_AT_ONCE):
-                windows = span_positions(positions[part], counts[part])
-                settled = later_copies(texts.data, windows, width)
-                routes = np.repeat(anchors[part], counts[part])
-                alone = np.repeat(is_hot[part], counts[part]) & ~settled
-                routes[alone] = hash_spans(texts.data, windows[alone], np.full(alone.sum(), width))
-                routes[settled] = 0
-                yield _pack_windows(texts, ids, windows, routes, settled, width, packs)
-
-
-def _pack_windows(
-    texts: Texts,
-    ids: np.ndarray,
-    windows: np.ndarray,
-    routes: np.ndarray,
-    settled: np.ndarray,
-    width: int,
-    packs: Packs,
-) -> pa.RecordBatch:
-    """Join neighbouring windows that go the same way into runs again, and deal those."""
-    rows = owners(np.diff(windows.searchsorted(texts.bounds)))
-    firsts, counts = runs(routes, settled, rows, windows - np.arange(len(windows)))
-    positions, routes, settled, rows = (x[firsts] for x in (windows, routes, settled, rows))
-    lengths = np.where(settled, 0, counts + width - 1)
-    return packs.deal(
-        np.where(settled, mix(ids[rows].view(np.uint64)), routes),
-        doc_ids=ids[rows],
-        starts=positions - texts.bounds[rows],
-        counts=counts,
-        anchors=routes,
-        is_settled=settled,
-        content=to_binary(texts.data[span_positions(positions, lengths)], bounds_of(lengths)),
-    )
-
-
-def _sort_bucket(
-    width: int,
-    doc_ids: np.ndarray,
-    starts: np.ndarray,
-    counts: np.ndarray,
-    anchors: np.ndarray,
-    is_settled: np.ndarray,
-    content: np.ndarray,
-) -> pa.Table:
-    """The spans that a bucket's repeated windows cover."""
-    data, counts = np.pad(content, (0, 8)), counts.astype(np.int64)
-    positions = bounds_of(np.where(is_settled, 0, counts + width - 1))
-    # Each stretch of repeated windows: its run, how far into the run it starts, and its length.
-    settled = np.flatnonzero(is_settled)
-    found = [np.stack([settled, np.zeros_like(settled), counts[settled]])]
-    order = np.lexsort((starts, doc_ids, anchors))
-    order = order[~is_settled[order]]
-    cuts = np.append(runs(anchors[order])[0], len(order))
+
+    def deal_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (deal(batch[rows]) for rows in text_chunks(batch["text"], DEAL_BYTES))
+
+    return docs.sortWithinPartitions("doc_id").mapInArrow(deal_all, packs.schema)
+
+
+@dataclass(frozen=True)
+class _Spans:
+    """Gathers the bytes that runs of windows cover, by document."""
+
+    packs: Packs
+    width: int
+
+    def deal(self, doc_ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.Table:
+        routes, ends = mix(doc_ids.view(np.uint64)), starts + counts + self.width - 1
+        return pa.table(self.packs.deal(routes, doc_ids=doc_ids, starts=starts, ends=ends))
+
+    def merge(self, dealt: DataFrame) -> DataFrame:
+        """Each document's `spans` in order, those that overlap or touch joined."""
+        schema = "doc_id long, spans array<struct<start int, end int>>"
+        return self.packs.reduce(dealt, self._merge_bucket, schema)
+
+    @staticmethod
+    def _merge_bucket(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+        ids, rows = np.unique(doc_ids, return_inverse=True)
+        starts, ends = np.sort(rows << 32 | starts), np.sort(rows << 32 | ends)
+        gaps = starts[1:] > ends[:-1]
+        starts, ends = starts[np.append(True, gaps)], ends[np.append(gaps, True)]
+        spans = to_struct(start=starts.astype(np.int32), end=ends.astype(np.int32))
+        return pa.table({"doc_id": ids, "spans": to_lists(spans, np.bincount(starts >> 32))})
+
+
+@dataclass(frozen=True)
+class _Screen:
+    """Step 1: finds the runs whose anchor is shared, and the anchors that are hot."""
+
+    packs: Packs
+    spans: _Spans
+    hot_runs: int
+
+    def apply(self, docs: DataFrame) -> DataFrame:
+        """Rows of dealt spans, and rows with the key of a `hot` anchor and its `n_runs`."""
+        schema = f"{self.spans.packs.schema}, hot long, n_runs long"
+        return self.packs.reduce(_chunks_by_id(docs, self._deal, self.packs), self._count, schema)
+
+    def _deal(self, docs: pa.RecordBatch) -> pa.RecordBatch:
+        """Of a chunk's runs with one anchor, only the first goes to the anchor's bucket.
+
+        The others are known to be shared, and pass through a bucket that their document picks.
+        """
+        texts = Texts.of(docs["text"])
+        positions, counts, anchors, weights = anchor_runs(texts, self.spans.width)
+        rows = texts.bounds.searchsorted(positions, "right") - 1
+        doc_ids = docs["doc_id"].to_numpy()[rows]
+        return self.packs.deal(
+            np.where(weights > 0, anchors, mix(doc_ids.view(np.uint64))) >> 32,
+            doc_ids=doc_ids,
+            starts=positions - texts.bounds[rows],
+            keys=anchors,
+            counts=counts,
+            weights=weights,
+        )
+
+    def _count(
+        self,
+        doc_ids: np.ndarray,
+        starts: np.ndarray,
+        keys: np.ndarray,
+        counts: np.ndarray,
+        weights: np.ndarray,
+    ) -> pa.Table:
+        order = stable_order(keys)
+        firsts, sizes = runs(keys[order])
+        n_runs = np.add.reduceat(weights[order], firsts, dtype=np.int64)
+        shared = weights == 0
+        shared[order[np.repeat(n_runs > 1, sizes)]] = True
+        hot = pa.table({"hot": keys[order[firsts]].astype(np.int64), "n_runs": n_runs})
+        found = self.spans.deal(doc_ids[shared], starts[shared], counts[shared])
+        both = [found, hot.filter(n_runs >= self.hot_runs)]
+        return pa.concat_tables(both, promote_options="default")
+
+
+@dataclass(frozen=True)
+class _Sort:
+    """Steps 2 and 3: finds the repeated windows inside the `spans` of each document."""
+
+    packs: Packs
+    spans: _Spans
+    hot_keys: np.ndarray
+
+    def apply(self, docs: DataFrame) -> DataFrame:
+        dealt = _chunks_by_id(docs, self._deal, self.packs)
+        return self.packs.reduce(dealt, self._sort_bucket, self.spans.packs.schema)
+
+    def _deal(self, docs: pa.RecordBatch) -> pa.RecordBatch:
+        """Settled runs need no bytes, and pass through a bucket that their document picks."""
+        texts, (listed, n_spans) = Texts.of(docs["text"]), from_lists(docs["spans"])
+        begins, ends = (field.to_numpy().astype(np.int64) for field in listed.flatten())
+        passages = Texts.of(texts.excerpts(texts.bounds[owners(n_spans)] + begins, ends - begins))
+        parts = zip(*self._settle(passages), strict=True)
+        positions, counts, routes, is_settled = map(np.concatenate, parts)
+        passage = passages.bounds.searchsorted(positions, "right") - 1
+        doc_ids = np.repeat(docs["doc_id"].to_numpy(), n_spans)[passage]
+        return self.packs.deal(
+            np.where(is_settled, mix(doc_ids.view(np.uint64)), routes) >> 32,
+            doc_ids=doc_ids,
+            starts=positions - passages.bounds[passage] + begins[passage],
+            keys=routes,
+            counts=counts,
+            is_settled=is_settled,
+            content=passages.excerpts(positions, ~is_settled * (counts + self.spans.width - 1)),
+        )
+
+    def _settle(self, passages: Texts) -> Iterator[tuple[np.ndarray, ...]]:
+        """Runs as position, count and route, and whether they have an earlier copy at hand."""
+        width = self.spans.width
+        positions, counts, anchors, weights = anchor_runs(passages, width)
+        keys = anchors.astype(np.uint32)
+        is_hot = self.hot_keys.searchsorted(keys) < self.hot_keys.searchsorted(keys, "right")
+        plain = (weights == 1) & ~is_hot
+        yield positions[plain], counts[plain], anchors[plain], np.zeros(plain.sum(), bool)
+        others = np.flatnonzero(~plain)[stable_order(keys[~plain])]
+        for own in (others[part] for part in slices(counts[others], _SORTED_AT_ONCE)):
+            windows, run = span_positions(positions[own], counts[own]), np.repeat(own, counts[own])
+            is_settled = later_copies(passages.data, windows, width)
+            routes, alone = anchors[run] * ~is_settled, is_hot[run] & ~is_settled
+            routes[alone] = hash_spans(passages.data, windows[alone], np.full(alone.sum(), width))
+            firsts, lengths = runs(run, routes, is_settled)
+            yield windows[firsts], lengths, routes[firsts], is_settled[firsts]
+
+    def _sort_bucket(
+        self,
+        doc_ids: np.ndarray,
+        starts: np.ndarray,
+        keys: np.ndarray,
+        counts: np.ndarray,
+        is_settled: np.ndarray,
+        content: np.ndarray,
+    ) -> pa.Table:
+        width, order = self.spans.width, np.lexsort((starts, doc_ids, keys))
+        order = order[~is_settled[order]]
+        # Runs with the same bytes hold the same suffixes, which are sorted once for all of them.
+        listed = to_binary(content, bounds_of(~is_settled * (counts + width - 1))).take(order)
+        encoded = listed.dictionary_encode()
+        is_first = changes(np.maximum.accumulate(encoded.indices.to_numpy()))
+        whole = np.append(np.flatnonzero(is_settled), order[~is_first])
+        found = [(doc_ids[whole], starts[whole], counts[whole])]
+        order, distinct = order[is_first], Texts.of(encoded.dictionary)
+        for own in _by_anchor(keys[order], counts[order]):
+            windows = span_positions(distinct.bounds[own], counts[order[own]])
+            repeated = later_copies(distinct.data, windows, width)
+            windows, run = windows[repeated], np.repeat(own, counts[order[own]])[repeated]
+            firsts, lengths = runs(run, windows - np.arange(len(windows)))
+            record, skipped = order[run[firsts]], windows[firsts] - distinct.bounds[run[firsts]]
+            found.append((doc_ids[record], starts[record] + skipped, lengths))
+        return self.spans.deal(*map(np.concatenate, zip(*found, strict=True)))
+
+
+def _by_anchor(keys: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+    """Parts of some runs that can be sorted on their own. An anchor's runs keep their order."""
+    order = stable_order(keys)
+    cuts = np.append(runs(keys[order])[0], len(order))
     for part in slices(np.diff(bounds_of(counts[order])[cuts]), _SORTED_AT_ONCE):
-        members = order[cuts[part.start] : cuts[part.stop]]
-        windows = span_positions(positions[members], counts[members])
-        repeated = later_copies(data, windows, width)
-        windows, run = windows[repeated], np.repeat(members, counts[members])[repeated]
-        firsts, lengths = runs(run, windows - np.arange(len(windows)))
-        found.append(np.stack([run[firsts], windows[firsts] - positions[run[firsts]], lengths]))
-    run, skipped, lengths = np.concatenate(found, axis=1)
-    start = starts[run] + skipped
-    ends = np.stack([start, start + lengths + width - 1]).astype(np.int32)
-    return pa.table([doc_ids[run], *ends], ["doc_id", "start", "end"])
+        yield order[cuts[part.start] : cuts[part.stop]]
 
 
 def _cut_out(values: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.StructArray:
     texts = Texts.of(values)
     listed, n_spans = from_lists(spans)
     rows = owners(n_spans)
-    starts, ends = (np.sort(texts.bounds[rows] + field.to_numpy()) for field in listed.flatten())
+    starts, ends = (texts.bounds[rows] + field.to_numpy() for field in listed.flatten())
     # A UTF-8 character has at most three continuation bytes, each of the form 10xxxxxx.
     for _ in range(3 if whole_characters else 0):
         floor = np.maximum(np.append(0, ends[:-1]), texts.bounds[rows])

@@ -58,6 +58,11 @@ class Texts:
         """All the bytes end to end, without the padding, read as numbers of a NumPy type."""
         return self.data[: self.bounds[-1]].view(kind)
 
+    def excerpts(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """Spans of `data`, which may overlap, as an Arrow binary column."""
+        copied = pa.LargeListViewArray.from_arrays(starts, lengths, self.data).flatten()
+        return to_binary(copied.to_numpy(), bounds_of(lengths))
+
     def words(self, alphabet: bytes) -> Words:
         """Cut every text into lower-cased words, by `NON_BLANK` or `ALPHANUMERIC`."""
         data = np.frombuffer(self.data.tobytes().translate(alphabet), np.uint8)

@@ -46,13 +46,13 @@ def test_suffixes_are_ordered_and_grouped_through_the_depth(text, depth):
     assert list(is_first) == [i == 0 or windows[i - 1] != own for i, own in enumerate(windows)]
 
 
-@pytest.mark.parametrize("width, hot_windows", [(100, 10**6), (100, 150), (50, 1), (7, 40), (1, 9)])
-def test_spans_match_brute_force(spark, monkeypatch, width, hot_windows):
+@pytest.mark.parametrize("width, hot_runs", [(100, 10**6), (100, 4), (50, 1), (7, 40), (1, 9)])
+def test_spans_match_brute_force(spark, monkeypatch, width, hot_runs):
     monkeypatch.setattr(packs, "MAX_LANES", 3)
     monkeypatch.setattr(repeats, "ANCHORS_PER_BUCKET", 2**15)
     monkeypatch.setattr(repeats, "BYTES_PER_BUCKET", 2**18)
     texts = repetitive_corpus()
-    found = repeated_spans(documents(spark, texts), width, hot_windows=hot_windows)
+    found = repeated_spans(documents(spark, texts), width, hot_runs=hot_runs)
     assert sorted(map(tuple, found.collect())) == brute_spans(texts, width)
 
 
