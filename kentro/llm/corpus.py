@@ -21,6 +21,7 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 24
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def column(name: str) -> Column:
@@ -38,6 +39,15 @@ def keep(frame: DataFrame, purpose: str) -> DataFrame:
     return materialize(frame, new_path(frame.sparkSession, purpose))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send text to Python 4 MB at a time from now on, unless the session has a limit of its own.
+
+    Spark's default of 64 MB is held several times over, outside the heap, by every running task.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4000k")
+
+
 @contextmanager
 def working_space(spark: SparkSession) -> Iterator[Scratch]:
     """A scratch folder for a job of several steps, each of which ends in a written table.
@@ -45,6 +55,7 @@ def working_space(spark: SparkSession) -> Iterator[Scratch]:
     Meanwhile Spark deletes a step's shuffle files as soon as the step is done. Otherwise they would
     add up on the executors' disks until some later garbage collection.
     """
+    use_small_batches(spark)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
@@ -88,6 +99,7 @@ def add_columns(
     `compute` gets Arrow arrays of `text` and `others`, a chunk of whole texts at a time. The
     table's other columns never leave the JVM.
     """
+    use_small_batches(docs.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(struct)
 

@@ -181,7 +181,7 @@ class TextEncoder:
         self._tokenizer, self._n_threads = Tokenizer.from_str(definition), n_threads
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_words) if _is_byte_level(definition) else None
+        self._cache = WordCache() if _is_byte_level(definition) else None
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -194,7 +194,7 @@ class TextEncoder:
         cuts = (texts.data == ord(" ")) | (texts.data == ord("\n"))
         spaces = np.flatnonzero(cuts)
         cuts[spaces] = ~_ENDS_A_SPACE[texts.data[spaces - 1]]
-        return self._cache.encode(texts, cuts)
+        return self._cache.encode(texts, cuts, self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> Encoded:
         """Encode words in strings of several, and tell them apart by the tokens' lengths."""

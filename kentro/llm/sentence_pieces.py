@@ -95,7 +95,7 @@ class PieceEncoder:
         self._tokenizer, self._decoder = model.to_tokenizer(), PieceDecoder(model)
         self._original = SentencePieceProcessor(model_proto=protobuf)
         self._n_threads = n_threads
-        self._cache = WordCache(self._encode_words) if model.words_are_independent else None
+        self._cache = WordCache() if model.words_are_independent else None
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         texts = texts.cast(pa.string()).fill_null("")
@@ -115,7 +115,7 @@ class PieceEncoder:
         cuts = data == ord(" ")
         cuts[1:] &= (data[:-1] != ord(" ")) & (data[:-1] != MARKER.encode()[-1])
         cuts[spaced.bounds[1:] - 1] = False
-        return self._cache.encode(spaced, cuts)
+        return self._cache.encode(spaced, cuts, self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> Encoded:
         bare = pc.binary_replace_slice(words, 0, 1, b"").cast(pa.large_string())

@@ -20,12 +20,13 @@ from kentro.llm.arrays import bounds_of, span_positions
 from kentro.llm.texts import Texts, hash_spans, to_binary
 
 # A cache starts afresh once its words and ids take so many bytes.
-CACHE_BYTES = 96 * 2**20
-_SLOTS = 2**23
+CACHE_BYTES = 64 * 2**20
+_SLOTS = 2**22
 
 Built = TypeVar("Built")
 # The ids of several texts, end to end, and how many each has.
 Encoded = tuple[np.ndarray, np.ndarray]
+WordEncoder = Callable[[pa.Array], Encoded]
 
 
 def vocabulary_file(name: str) -> str:
@@ -45,6 +46,7 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) ->
     def get() -> Built:
         state = shared.value
         if "built" not in state:
+            pa.default_memory_pool().release_unused()
             state["built"] = build(*state["arguments"])
         return state["built"]
 
@@ -65,11 +67,11 @@ def end_to_end(encoded: Sequence[Sequence[int]]) -> Encoded:
 class WordCache:
     """Remembers the ids of words. A hash finds a word, and its bytes confirm it."""
 
-    def __init__(self, encode_words: Callable[[pa.Array], Encoded], max_bytes: int = CACHE_BYTES):
-        self._encode_words, self._max_bytes = encode_words, max_bytes
+    def __init__(self, max_bytes: int = CACHE_BYTES):
+        self._max_bytes = max_bytes
         self._clear()
 
-    def encode(self, texts: Texts, cuts: np.ndarray) -> Encoded:
+    def encode(self, texts: Texts, cuts: np.ndarray, encode_new: WordEncoder) -> Encoded:
         """Encode texts that may be cut before each byte that `cuts` marks."""
         if self._words.n_bytes + self._ids.n_bytes > self._max_bytes:
             self._clear()
@@ -77,12 +79,12 @@ class WordCache:
         cuts[texts.bounds] = True
         bounds = np.flatnonzero(cuts)
         words = to_binary(texts.data, bounds).dictionary_encode()
-        ids, counts = self._ids.take(self._entries(words.dictionary))
+        ids, counts = self._ids.take(self._entries(words.dictionary, encode_new))
         spelled = Texts.of(to_binary(ids.view(np.uint8), 4 * bounds_of(counts)).take(words.indices))
         counts = np.diff(spelled.bounds[bounds.searchsorted(texts.bounds)]) // 4
         return spelled.values(np.int32), counts
 
-    def _entries(self, words: pa.Array) -> np.ndarray:
+    def _entries(self, words: pa.Array, encode_new: WordEncoder) -> np.ndarray:
         """Where the distinct `words` stand, after those that were missing have been added."""
         spans = Texts.of(words)
         slots = (hash_spans(spans.data, spans.bounds[:-1], spans.lengths) % _SLOTS).view(np.int64)
@@ -91,21 +93,23 @@ class WordCache:
         missing = pc.not_equal(known.take(entries), words).to_numpy(zero_copy_only=False)
         if missing.any():
             new = words.filter(missing)
-            self._ids.extend(*self._encode_words(new))
+            self._ids.extend(*encode_new(new))
             entries[missing] = self._slots[slots[missing]] = self._words.n + np.arange(len(new))
             self._words.extend(Texts.of(new).values(), spans.lengths[missing])
         return entries
 
     def _clear(self) -> None:
         self._slots = np.zeros(_SLOTS, np.int32)
-        self._words, self._ids = _Lists(np.uint8), _Lists(np.int32)
+        self._words, self._ids = (_Lists(kind, self._max_bytes) for kind in (np.uint8, np.int32))
 
 
 class _Lists:
     """Lists that are stored end to end and can be added to. The first is empty."""
 
-    def __init__(self, kind: type):
-        self.values, self.bounds, self.n = np.zeros(0, kind), np.zeros(2, np.int64), 1
+    def __init__(self, kind: type, room: int):
+        # Memory that is reserved but not yet written costs nothing, whereas growing leaves holes.
+        self.values = np.zeros(room // np.dtype(kind).itemsize, kind)
+        self.bounds, self.n = np.zeros(2 + room // 8, np.int64), 1
 
     @property
     def n_bytes(self) -> int:

@@ -58,9 +58,9 @@ def test_the_cache_encodes_a_word_once_until_it_is_full(max_bytes, n_calls):
         calls.append(words.to_pylist())
         return end_to_end(calls[-1])
 
-    cache, texts = WordCache(spell, max_bytes), Texts.of(pa.array([" a bc a", None, " bc"]))
+    cache, texts = WordCache(max_bytes), Texts.of(pa.array([" a bc a", None, " bc"]))
     for _ in range(2):
-        ids, counts = cache.encode(texts, texts.data == ord(" "))
+        ids, counts = cache.encode(texts, texts.data == ord(" "), spell)
         assert (bytes(ids.tolist()), counts.tolist()) == (b" a bc a bc", [7, 0, 3])
     assert calls == [[b" a", b" bc"]] * n_calls
 
