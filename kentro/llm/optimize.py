@@ -14,6 +14,11 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def dot(a: np.ndarray, b: np.ndarray) -> float:
+    """An inner product on one thread. Here, waking the others costs more than it saves."""
+    return float(np.einsum("i,i", a, b))
+
+
 def minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
     start: np.ndarray,
@@ -24,10 +29,10 @@ def minimize(
     The gain is relative to the loss. A loss that is bounded below always ends the descent.
     """
     point, (loss, gradient) = start, objective(start)
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_MEMORY)
+    history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=_MEMORY)
     while True:
         step = _direction(gradient, history)
-        while not (trial := objective(point + step))[0] <= loss + 1e-4 * (gradient @ step):
+        while not (trial := objective(point + step))[0] <= loss + 1e-4 * dot(gradient, step):
             step = step / 2
             if not np.abs(step).max() > 1e-12:
                 return point
@@ -35,20 +40,20 @@ def minimize(
         point, (loss, gradient) = point + step, trial
         if gain <= tolerance * max(1.0, abs(loss)):
             return point
-        if step @ change > 0:
-            history.append((step, change))
+        if (curvature := dot(step, change)) > 0:
+            history.append((step, change, curvature))
 
 
 def _direction(gradient: np.ndarray, history: deque) -> np.ndarray:
     """The two-loop recursion of Nocedal (1980)."""
     if not history:
-        return -gradient / max(1.0, np.linalg.norm(gradient))
+        return -gradient / max(1.0, dot(gradient, gradient) ** 0.5)
     direction, shares = -gradient, []
-    for step, change in reversed(history):
-        shares.append(step @ direction / (step @ change))
+    for step, change, curvature in reversed(history):
+        shares.append(dot(step, direction) / curvature)
         direction -= shares[-1] * change
-    step, change = history[-1]
-    direction *= step @ change / (change @ change)
-    for step, change in history:
-        direction += step * (shares.pop() - change @ direction / (step @ change))
+    _, change, curvature = history[-1]
+    direction *= curvature / dot(change, change)
+    for step, change, curvature in history:
+        direction += step * (shares.pop() - dot(change, direction) / curvature)
     return direction

@@ -4,11 +4,13 @@ All grades share one weight vector w, and ordered thresholds separate them:
 P(grade >= the k-th grade) = sigmoid(w . x - threshold k) (McCullagh, 1980).
 
 The features x are the hashed words of a text and the hashed shapes of neighbouring words, each as
-the root of its share of the words, and marks for the text's length and for the variety of its words.
+the root of its share of the words, and marks for the text's length and for the variety of its
+words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,16 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kentro.llm.arrays import GOLDEN, bounds_of, from_lists, runs, to_lists, to_struct
+from kentro.llm.arrays import GOLDEN, bounds_of, runs, slices, to_struct
 from kentro.llm.corpus import add_columns, column, labelled_sample
-from kentro.llm.optimize import minimize, sigmoid
-from kentro.llm.texts import NON_BLANK, Texts, Words
+from kentro.llm.optimize import dot, minimize, sigmoid
+from kentro.llm.texts import NON_BLANK, Texts, Words, to_binary
 from kentro.sources.scratch import Scratch
 
 _WORD_BITS, _SHAPE_BITS, _N_MARKS = 17, 15, 32
 _FIRST_SHAPE = 2**_WORD_BITS
 _FIRST_MARK = _FIRST_SHAPE + 2**_SHAPE_BITS
 N_FEATURES = _FIRST_MARK + 2 * _N_MARKS
+_BLOCK_ENTRIES = 2**15
+# A guess at how sharply the loss of a well-fitted example bends. It affects only the speed.
+_TYPICAL_CURVATURE = 0.01
 
 # In a word's shape, all small letters look alike, as do all capitals and all digits.
 _SHAPE_OF = np.arange(256, dtype=np.uint64)
@@ -45,8 +50,16 @@ class Features(NamedTuple):
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.add.reduceat(weights[self.columns] * self.values, bounds_of(self.sizes)[:-1])
 
-    def transposed_times(self, factors: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, np.repeat(factors, self.sizes) * self.values, N_FEATURES)
+    def add_rows(self, factors: np.ndarray, total: np.ndarray) -> None:
+        """Add each row, times its factor, to `total`."""
+        np.add.at(total, self.columns, np.repeat(factors, self.sizes) * self.values)
+
+    def blocks(self) -> Iterator[tuple[slice, Features]]:
+        """The matrix in parts whose temporary arrays stay in the processor's cache."""
+        bounds = bounds_of(self.sizes)
+        for rows in slices(self.sizes, _BLOCK_ENTRIES):
+            own = slice(bounds[rows.start], bounds[rows.stop])
+            yield rows, Features(self.columns[own].astype(int), self.values[own], self.sizes[rows])
 
 
 @dataclass(frozen=True)
@@ -81,7 +94,7 @@ def fit_quality(
     """
     sample = labelled_sample(docs, ratings, grade, key, text, max_examples)
     described = add_columns(
-        sample, _feature_lists, "columns array<int>, values array<float>, size long", F.col("text")
+        sample, _packed_features, "columns binary, values binary, size long", F.col("text")
     )
     with Scratch(docs.sparkSession) as scratch:
         stored = scratch.materialize(described.drop("text").withColumn("lot", F.xxhash64("doc_id")))
@@ -89,8 +102,8 @@ def fit_quality(
         beyond = lots["lot"].to_numpy()[lots["size"].to_numpy().cumsum() > max_entries]
         fitting = stored.where(F.col("lot") < int(beyond[0])) if len(beyond) else stored
         table = fitting.toArrow().sort_by("doc_id")
-    (columns, sizes), (values, _) = from_lists(table["columns"]), from_lists(table["values"])
-    features = Features(columns.to_numpy().astype(np.int64), values.to_numpy(), sizes)
+    columns, values = (Texts.of(table[name]).values() for name in ("columns", "values"))
+    features = Features(columns.view(np.int32), values.view(np.float32), table["size"].to_numpy())
     return fit_ordinal(features, table["label"].to_numpy(), ridge)
 
 
@@ -115,31 +128,47 @@ def score_quality(
 
 
 def fit_ordinal(features: Features, ratings: np.ndarray, ridge: float) -> OrdinalModel:
-    """Maximise the penalised likelihood. Gaps between thresholds are fitted as logarithms."""
+    """Maximise the penalised likelihood.
+
+    Gaps between thresholds are fitted as logarithms, which keeps them in order. To converge in few
+    steps, scores are centred meanwhile, and common features are measured in smaller units.
+    """
+    if not ridge > 0:
+        raise ValueError("ridge must be positive")
     grades, ranks = np.unique(ratings, return_inverse=True)
     if len(grades) < 2:
         only = grades if len(grades) else np.zeros(1, int)
         return OrdinalModel(only, np.zeros(0), np.zeros(N_FEATURES))
+    blocks, n_between = list(features.blocks()), np.bincount(ranks)[1:-1]
+    squares = np.bincount(features.columns, features.values**2, N_FEATURES + len(grades) - 1)
+    squares[N_FEATURES:] = len(ranks)
+    units = 1 / np.sqrt(ridge + _TYPICAL_CURVATURE * squares)
 
     def thresholds_of(parameters: np.ndarray) -> np.ndarray:
         return np.cumsum([parameters[N_FEATURES], *np.exp(parameters[N_FEATURES + 1 :])])
 
-    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+    def scores_of(parameters: np.ndarray) -> np.ndarray:
+        return np.concatenate([block.times(parameters) for _, block in blocks])
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        parameters = units * point
         weights, gaps = parameters[:N_FEATURES], np.exp(parameters[N_FEATURES + 1 :])
-        edges, scores = np.r_[-np.inf, thresholds_of(parameters), np.inf], features.times(weights)
+        edges, scores = np.r_[-np.inf, thresholds_of(parameters), np.inf], scores_of(parameters)
+        scores -= scores.mean()
         under, over = edges[ranks] - scores, scores - edges[ranks + 1]
         # A grade's probability is sigmoid(-under) * sigmoid(-over) * (1 - exp(-gap)).
-        n_between = np.bincount(ranks)[1:-1]
         loss = np.logaddexp(0, [under, over]).sum() - n_between @ np.log(-np.expm1(-gaps))
         up, down = sigmoid(under), sigmoid(over)
         by_threshold = np.bincount(ranks, up)[1:] - np.bincount(ranks, down)[:-1]
         by_gap = np.cumsum(by_threshold[::-1])[::-1]
         by_gap[1:] = gaps * (by_gap[1:] + n_between * np.exp(-gaps) / np.expm1(-gaps))
-        by_weight = features.transposed_times(down - up) + ridge * weights
-        return loss + ridge / 2 * (weights @ weights), np.concatenate([by_weight, by_gap])
+        by_score, by_weight = down - up - np.mean(down - up), ridge * weights
+        for rows, block in blocks:
+            block.add_rows(by_score[rows], by_weight)
+        return loss + ridge / 2 * dot(weights, weights), units * np.append(by_weight, by_gap)
 
-    best = minimize(objective, np.zeros(N_FEATURES + len(grades) - 1), tolerance=1e-5)
-    return OrdinalModel(grades, thresholds_of(best), best[:N_FEATURES])
+    best = units * minimize(objective, np.zeros(len(units)), tolerance=1e-5)
+    return OrdinalModel(grades, thresholds_of(best) + scores_of(best).mean(), best[:N_FEATURES])
 
 
 def text_features(values: pa.Array) -> Features:
@@ -176,6 +205,10 @@ def _shape_pairs(texts: Texts, words: Words, hashes: np.ndarray) -> np.ndarray:
     return before << 24 | shapes
 
 
-def _feature_lists(texts: pa.Array) -> pa.StructArray:
+def _packed_features(texts: pa.Array) -> pa.StructArray:
     columns, values, sizes = text_features(texts)
-    return to_struct(columns=to_lists(columns, sizes), values=to_lists(values, sizes), size=sizes)
+    columns, values = (
+        to_binary(numbers.view(np.uint8), 4 * bounds_of(sizes))
+        for numbers in (columns.astype(np.int32), values)
+    )
+    return to_struct(columns=columns, values=values, size=sizes)
