@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,14 @@ from kentro.operators.assign import (
 )
 from kentro.operators.averaging import UnusablePointError, cached_coordinates
 from kentro.operators.sampling import check_k, random_partition, sample_per_group
+from kentro.sources.scratch import Scratch
 
 logger = logging.getLogger(__name__)
 
+# A weighted start carries its least distances forward once a scan measures this many centroids.
+MAX_RECENT_SEEDS = 32
+_CARRIED = "_carried_distance"
+
 
 @dataclass(frozen=True)
 class Seed:
@@ -108,16 +114,43 @@ def init_kmeanspp(
     (2007). Drawing ends early if there are fewer than `k` distinct locations.
     """
     check_k(k)
-    seeds = Seeds()
     with cached_coordinates(points, axes, key, weight) as (narrow, axes):
-        while len(seeds) < k:
-            drawn = kmeanspp_step(
-                narrow, seeds.model, seed, power, axes=axes, key=key, weight=weight
-            )
+        return grow_start(narrow, Model(), k, seed, power, axes=axes, key=key, weight=weight)
+
+
+def grow_start(
+    points: DataFrame,
+    model: Model,
+    k: int,
+    seed: int = DEFAULT_SEED,
+    power: float = 1,
+    *,
+    axes: Axes = XY,
+    key: str = "point_id",
+    weight: str | None = None,
+    on_draw: Callable[[Seeds], None] | None = None,
+) -> Seeds:
+    """The draws of `kmeanspp_step` that bring `model` to `k` centroids, or exhaust the locations.
+
+    Every so often, each point's least distance so far is written down. A scan then measures only
+    the centroids drawn since, so the work grows with `k` and not with its square.
+    """
+    seeds, recent = Seeds(), model
+    with ExitStack() as folders:
+        while len(model) + len(seeds) < k:
+            drawn = kmeanspp_step(points, recent, seed, power, axes=axes, key=key, weight=weight)
             if drawn is None:
-                logger.warning("only %d distinct locations for k=%d", len(seeds), k)
+                logger.warning("only %d distinct locations for k=%d", len(model) + len(seeds), k)
                 break
             seeds.append(drawn)
+            if on_draw:
+                on_draw(seeds)
+            if MAX_RECENT_SEEDS <= min(len(recent), k - len(model) - len(seeds)):
+                scratch = folders.enter_context(Scratch(points.sparkSession))
+                measured = assign_nearest(points, recent, axes)
+                carried = measured.withColumn(_CARRIED, F.expr(_least_distance_sql(points)))
+                points, recent = scratch.materialize(carried.drop("cluster_id", "distance")), {}
+            recent = Model({**recent, drawn.cluster_id: drawn.center})
     return seeds
 
 
@@ -220,7 +253,7 @@ def _draw(
         candidates = points.selectExpr("*", "1D AS distance", *numbers)
     power = _by_model({number: double_sql(trials[number].power) for number in models})
     salts = _by_model({n: f"{salt(trials[n].seed, 'centroid', next_ids[n])}L" for n in models})
-    chance = f"pow(distance, {power}) * {weight or 1}"
+    chance = f"pow({_least_distance_sql(points)}, {power}) * {weight or 1}"
     winner = f"max_by({key}, _score), {best_location_sql(axes, '_score')}"
     outcome = F.expr(f"struct(max(model_no), {winner}, sum(_chance), count_if(_chance IS NULL))")
     rows = (
@@ -242,6 +275,10 @@ def _draw(
     return drawn
 
 
+def _least_distance_sql(points: DataFrame) -> str:
+    return f"least(distance, {_CARRIED})" if _CARRIED in points.columns else "distance"
+
+
 def _by_model(values: Mapping[int, str]) -> str:
     """Look a literal up by `model_no`, which keeps it out of the generated code."""
     slots = (values.get(number, "NULL") for number in range(max(values) + 1))

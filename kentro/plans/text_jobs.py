@@ -27,7 +27,7 @@ from kentro.operators.lloyd import fit_lloyd, lloyd_step
 from kentro.operators.lots import draw_by_weight, draw_per_bucket
 from kentro.operators.sampling import check_k, count_copies
 from kentro.operators.saved_runs import saved_models
-from kentro.operators.seeding import kmeanspp_step
+from kentro.operators.seeding import Seeds, grow_start
 from kentro.sources.line_tables import read_run_lines
 from kentro.sources.run_folder import INIT, LLOYD, RunFolder
 from kentro.sources.scratch import Scratch, materialize
@@ -126,7 +126,7 @@ def run(
     by_distance = start is None and algo.lower() == WEIGHTED_START
     with _cached(text.lines, by_distance) as points:
         if by_distance:
-            model = _grow_start(points, folder, 0, model, k, seed)
+            model = _draw_saving(points, folder, 0, model, k, seed)
         elif start is None:
             model = _random_start(points, k, seed)
         folder.save_model(LLOYD, 0, model)
@@ -171,7 +171,7 @@ def resume(
     text = _screen(lines, folder, dim, strict)
     with _cached(text.lines, phase == INIT) as points:
         if phase == INIT:
-            model, step = _grow_start(points, folder, step + 1, model, k, seed), 0
+            model, step = _draw_saving(points, folder, step + 1, model, k, seed), 0
             folder.save_model(LLOYD, step, model)
         if not converged:
             fit = _fit_saving(points, folder, step, model, tol, max_iter)
@@ -320,20 +320,18 @@ def _random_start(points: _Points, k: int, seed: int) -> Model:
     return Model(collect_centroids(drawn, len(axes)))
 
 
-def _grow_start(
+def _draw_saving(
     points: _Points, folder: RunFolder, step: int, model: Model, k: int, seed: int
 ) -> Model:
     """Add centroids by distance, saving each model of fewer than `k` from `step` on."""
-    while len(model) < k:
-        drawn = kmeanspp_step(points.rows, model, seed, axes=points.axes, weight=points.weight)
-        if drawn is None:
-            logger.warning("only %d distinct locations for k=%d", len(model), k)
-            break
-        model = Model({**model, drawn.cluster_id: drawn.center})
-        if len(model) < k:
-            folder.save_model(INIT, step, model)
-        step += 1
-    return model
+
+    def save(seeds: Seeds) -> None:
+        if len(model) + len(seeds) < k:
+            folder.save_model(INIT, step + len(seeds) - 1, Model({**model, **seeds.model}))
+
+    rows, axes, weight = points
+    added = grow_start(rows, model, k, seed, axes=axes, weight=weight, on_draw=save)
+    return Model({**model, **added.model})
 
 
 def _fit_saving(

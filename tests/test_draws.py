@@ -17,11 +17,21 @@ from kentro import (
     weighted_sample,
 )
 from kentro.frames import local_frame
+from kentro.operators import seeding
 from kentro.operators.sampling import count_copies, expand_copies
 from kentro.operators.seeding import Trial, init_kmeanspp_trials
 from kentro.plans import assigning, drawing, fitting
 from tests.compare import assert_same_rows
-from tests.helpers import SQUARES, all_distances, blobs, column, plane, table_points, table_rows
+from tests.helpers import (
+    SQUARES,
+    all_distances,
+    blobs,
+    column,
+    plane,
+    table_points,
+    table_rows,
+    watch,
+)
 
 
 def test_buckets_are_uniform_and_independent(spark):
@@ -152,3 +162,12 @@ def test_results_do_not_depend_on_row_order(spark, medium_tables, tmp_path, job)
     for table in ("model_centroids", "start_centroids"):
         shutil.copy(f"{medium_tables}/{table}.parquet", tmp_path)
     assert_same_rows(job(spark, str(tmp_path)).toArrow(), job(spark, medium_tables).toArrow())
+
+
+def test_carrying_distances_forward_changes_no_draw(spark, monkeypatch):
+    points = plane(spark, [(i * i % 31, i) for i in range(40)])
+    plain = init_kmeanspp(points, 9)
+    monkeypatch.setattr(seeding, "MAX_RECENT_SEEDS", 2)
+    scans = watch(monkeypatch, seeding, "kmeanspp_step")
+    assert init_kmeanspp(points, 9).model == plain.model
+    assert max(len(model) for (_, model, *_), _ in scans) == 2
