@@ -74,9 +74,12 @@ def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 8) -> DataFr
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
 
-def in_groups(rows: DataFrame, n_groups: int, *keys: str) -> GroupedData:
-    """Group rows whose groups were sized to be about a task's worth of work each."""
-    return rows.repartition(min(n_groups, MAX_TASKS), *keys).groupBy(*keys)
+def in_groups(rows: DataFrame, n_groups: int, number: str) -> GroupedData:
+    """Group rows by a column that numbers even groups, each about a task's worth of work.
+
+    Groups go to tasks in turn. By hash, a third of the tasks would get none and some several.
+    """
+    return rows.repartitionById(min(n_groups, MAX_TASKS), number).groupBy(number)
 
 
 def id_and_text(docs: DataFrame, key: str, text: str) -> DataFrame:

@@ -141,7 +141,7 @@ def pack_pieces(
     pooled = stored.selectExpr(
         *("row", "number", "row.doc_id", "row.piece"),
         "coalesce(bigint(row.length), 0) AS length",
-        f"pmod(xxhash64(number), {n_pools}) AS pool",
+        f"int(pmod(xxhash64(number), {n_pools})) AS pool",
     )
     schema = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     packed = in_groups(pooled, n_pools, "pool").applyInArrow(pack, schema)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kentro.llm.arrays import from_lists, owners, span_positions
 from kentro.llm.bit_slices import SlicedBlock
-from kentro.llm.corpus import column, in_groups, keep, one_row_per_id
+from kentro.llm.corpus import MAX_TASKS, column, in_groups, keep, one_row_per_id
 
 BLOCK_ROWS = 2**15
 BATCH_QUERIES = 2**9
@@ -41,7 +41,7 @@ def build_index(vectors: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Index every row of `quantise`'s result, in blocks of about `block_rows`, and store it."""
     n_blocks = _n_parts(vectors, block_rows)
     blocks = in_groups(vectors.withColumn("block", _part(n_blocks)), n_blocks, "block")
-    schema = "block long, ids binary, lows binary, slices binary"
+    schema = "block int, ids binary, lows binary, slices binary"
     return keep(blocks.applyInArrow(_index_block, schema), "bit-slices")
 
 
@@ -62,8 +62,9 @@ def search(
     batches = queries.select("vec_id", "vector", _part(n_batches).alias("batch")).withColumn(
         "block", _every_part(n_blocks)
     )
+    n_tasks, pair = min(n_blocks * n_batches, MAX_TASKS), ("block", "batch")
     blocks, batches = (
-        in_groups(side, n_blocks * n_batches, "block", "batch") for side in (blocks, batches)
+        side.repartition(n_tasks, *pair).groupBy(*pair) for side in (blocks, batches)
     )
     found = blocks.cogroup(batches).applyInArrow(
         lambda block, batch: _search_block(block, batch, k),
@@ -79,11 +80,11 @@ def _n_parts(vectors: DataFrame, part_rows: int) -> int:
 
 
 def _part(n_parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n_parts))
+    return F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")
 
 
 def _every_part(n_parts: int) -> Column:
-    return F.expr(f"explode(sequence(0L, {n_parts - 1}L))")
+    return F.expr(f"explode(sequence(0, {n_parts - 1}))")
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
