@@ -89,9 +89,11 @@ def fit_gaussian_mixture(
         # Moments are taken again about the means, as a distant origin would drown the spread.
         means = sums[:, 2 : 2 + dim] / np.maximum(sums[:, 1:2], 1)
         sums = blocks.sum((len(ids), width), partial(hard_moments, origins=means))
+        occupied = np.flatnonzero(sums[:, 1])
+        ids, means, sums = [ids[row] for row in occupied], means[occupied], sums[occupied]
         for _ in range(n_iter):
             mixture = _estimate(ids, means, sums, ridge)
-            ids, means = mixture.ids, mixture.means
+            means = mixture.means
             density = memberships.GaussianDensity(mixture.shares, means, mixture.covariances, ridge)
             sums = blocks.sum((len(ids), width), density.posterior_moments)
     log_likelihood = math.fsum(sums[:, 0]) / math.fsum(sums[:, 1])
