@@ -11,6 +11,7 @@ from kentro.llm import warc, warc_format
 from tests.llm.corpora import ODD_TEXTS, prose, with_clutter
 
 SCHEMA = "page_id long, url string, html string"
+N_TASKS, ARCHIVE_BYTES = 2, 4000
 
 
 def made_up_pages() -> list[tuple]:
@@ -29,7 +30,7 @@ def made_up_pages() -> list[tuple]:
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("warc") / "crawl 1"
     pages = with_clutter(local_frame(spark, made_up_pages(), SCHEMA), "payload", "original")
-    warc.write_archives(pages.coalesce(2), str(path), archive_bytes=4000)
+    warc.write_archives(pages.coalesce(N_TASKS), str(path), archive_bytes=ARCHIVE_BYTES)
     return path
 
 
@@ -47,7 +48,7 @@ def test_pages_come_back_and_large_copies_are_revisits(spark, folder):
 
 def test_a_plain_decoder_reads_an_archive_with_its_embedded_dictionary(folder):
     archives = [path.read_bytes() for path in folder.glob("*.warc.zst")]
-    assert len(archives) > 8
+    assert len(archives) > N_TASKS
     with_dictionary = without = 0
     for data in archives:
         magic, length = struct.unpack_from("<II", data)
@@ -55,6 +56,7 @@ def test_a_plain_decoder_reads_an_archive_with_its_embedded_dictionary(folder):
         dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(data[8 : 8 + length]))
         decoder = zstandard.ZstdDecompressor(dictionary)
         frames = list(warc_format.read_frames(data))
+        assert sum(size for _, size, _ in frames[1:-1]) < ARCHIVE_BYTES
         whole = decoder.stream_reader(io.BytesIO(data), read_across_frames=True).read()
         assert whole.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n")
         assert whole == b"".join(record for _, _, record in frames)
