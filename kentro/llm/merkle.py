@@ -1,8 +1,10 @@
 """Merkle trees of documents: roots test equality, and differing branches locate edits.
 
-Every line is a paragraph and a leaf. Paragraphs make up sections, and sections the root. A section
-ends with a blank line, before a heading, or with a paragraph whose digest says so. Each of these
-depends on the text at that place alone, so an insertion leaves all later sections as they were.
+Every line is a paragraph. Paragraphs make up sections, and sections the root. A section ends with a
+blank line, before a heading, or with a paragraph whose digest says so. Each of these depends on the
+text at that place alone, so an insertion leaves all later sections as they were. A paragraph's
+leaves are its sentences, which end at a space after `.`, `!` or `?`. They locate an edit even in a
+text that is one long line.
 
 Both operators are column functions, which treat every row on its own and touch no other column.
 """
@@ -26,7 +28,7 @@ DIGEST_BYTES = 16
 PARAGRAPHS_PER_SECTION = 8
 
 # A prefix for each level keeps a node from being passed off as one of another level.
-_LEAF, _SECTION, _ROOT = b"\0", b"\1", b"\2"
+_SENTENCE, _PARAGRAPH, _SECTION, _ROOT = b"\0", b"\1", b"\2", b"\3"
 
 _TREE = pa.struct(
     {
@@ -34,7 +36,9 @@ _TREE = pa.struct(
         "section_digests": pa.binary(),
         "section_sizes": pa.list_(pa.int32()),
         "paragraph_digests": pa.binary(),
-        "paragraph_lengths": pa.list_(pa.int32()),
+        "paragraph_sizes": pa.list_(pa.int32()),
+        "sentence_digests": pa.binary(),
+        "sentence_lengths": pa.list_(pa.int32()),
     }
 )
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -44,13 +48,15 @@ _DIFFERENCE = pa.struct(
 
 
 class Tree(NamedTuple):
-    """Digests stand end to end. Sections are measured in paragraphs, and those in code points."""
+    """Digests stand end to end. A size counts a node's children, and a length code points."""
 
     root: str
     section_digests: bytes
     section_sizes: list[int]
     paragraph_digests: bytes
-    paragraph_lengths: list[int]
+    paragraph_sizes: list[int]
+    sentence_digests: bytes
+    sentence_lengths: list[int]
 
 
 class Difference(NamedTuple):
@@ -73,10 +79,10 @@ def merkle_tree(text: Column) -> Column:
 def compare_trees(old: Column, new: Column) -> Column:
     """The `Difference` of two trees, for which their texts are not needed; null if either is null.
 
-    `removed` and `added` are the spans, in code points, of the paragraphs that only the old or only
-    the new text has. `likeness` is the share of both texts outside those spans, from 0 to 1. A
-    paragraph that merely moved is no edit, although the texts are then not `equal`. Of repeated
-    paragraphs, the first ones are matched.
+    `removed` and `added` are the spans, in code points, of the sentences that only the old or only
+    the new text has. `likeness` is the share of both texts outside those spans, from 0 to 1. What
+    merely moved is no edit, although the texts are then not `equal`. Whole sections are matched
+    first, then paragraphs, then sentences, and of repeated ones the first.
     """
 
     @F.arrow_udf(from_arrow_type(_DIFFERENCE))
@@ -89,49 +95,81 @@ def compare_trees(old: Column, new: Column) -> Column:
 
 
 def build_tree(text: str) -> Tree:
-    paragraphs = text.split("\n")
-    leaves = [hashlib.sha256(_LEAF + own.encode()).digest()[:DIGEST_BYTES] for own in paragraphs]
-    cuts = [
-        number
-        for number, (before, after) in enumerate(itertools.pairwise(paragraphs), start=1)
-        if not before.strip()
-        or after.startswith("#")
-        or leaves[number - 1][0] % PARAGRAPHS_PER_SECTION == 0
-    ]
-    groups = [leaves[a:b] for a, b in itertools.pairwise([0, *cuts, len(leaves)])]
-    sections = b"".join(
-        hashlib.sha256(b"".join([_SECTION, *group])).digest()[:DIGEST_BYTES] for group in groups
-    )
+    lines = text.split("\n")
+    split_lines = [*map(_sentences, lines)]
+    sentences = [*itertools.chain.from_iterable(split_lines)]
+    leaves = _digests(_SENTENCE, map(str.encode, sentences))
+    paragraph_sizes = [*map(len, split_lines)]
+    paragraphs = _parents(_PARAGRAPH, leaves, paragraph_sizes)
+    section_sizes = _section_sizes(lines, paragraphs)
+    sections = _parents(_SECTION, paragraphs, section_sizes)
     root = hashlib.sha256(_ROOT + sections).hexdigest()
-    return Tree(root, sections, [*map(len, groups)], b"".join(leaves), [*map(len, paragraphs)])
+    lengths = [*map(len, sentences)]
+    return Tree(root, sections, section_sizes, paragraphs, paragraph_sizes, leaves, lengths)
 
 
 def difference(old: Tree, new: Tree) -> Difference:
-    """Descend from the roots, opening only the sections that the other tree lacks."""
+    """Descend from the roots, opening only the branches that the other tree lacks."""
     if old.root == new.root:
         return Difference(True, 1.0, [], [])
-    old_leaves, new_leaves = _open_sections(old, new), _open_sections(new, old)
-    removed = _spans(old, _unmatched(old_leaves, new_leaves))
-    added = _spans(new, _unmatched(new_leaves, old_leaves))
-    # Each paragraph weighs one more than its length, so that empty ones count too.
-    total = sum(sum(tree.paragraph_lengths) + len(tree.paragraph_lengths) for tree in (old, new))
+    gone, come = _unmatched(
+        _nodes(old.section_digests, range(len(old.section_sizes))),
+        _nodes(new.section_digests, range(len(new.section_sizes))),
+    )
+    gone, come = _unmatched(
+        _nodes(old.paragraph_digests, _children(old.section_sizes, gone)),
+        _nodes(new.paragraph_digests, _children(new.section_sizes, come)),
+    )
+    gone, come = _unmatched(
+        _nodes(old.sentence_digests, _children(old.paragraph_sizes, gone)),
+        _nodes(new.sentence_digests, _children(new.paragraph_sizes, come)),
+    )
+    removed, added = _spans(old.sentence_lengths, gone), _spans(new.sentence_lengths, come)
+    # Each sentence weighs one more than its length, so that empty ones count too.
+    total = sum(sum(tree.sentence_lengths) + len(tree.sentence_lengths) for tree in (old, new))
     edited = sum(end - start + 1 for start, end in removed + added)
     return Difference(False, 1 - edited / total, removed, added)
 
 
+def _sentences(line: str) -> list[str]:
+    return line.replace(". ", ".\n").replace("! ", "!\n").replace("? ", "?\n").split("\n")
+
+
+def _section_sizes(lines: list[str], digests: bytes) -> list[int]:
+    cuts = [
+        number + 1
+        for number, (line, following) in enumerate(itertools.pairwise(lines))
+        if not line.strip()
+        or following.startswith("#")
+        or digests[number * DIGEST_BYTES] % PARAGRAPHS_PER_SECTION == 0
+    ]
+    return [end - start for start, end in itertools.pairwise([0, *cuts, len(lines)])]
+
+
+def _digests(level: bytes, contents: Iterable[bytes]) -> bytes:
+    return b"".join([hashlib.sha256(level + own).digest()[:DIGEST_BYTES] for own in contents])
+
+
+def _parents(level: bytes, children: bytes, sizes: list[int]) -> bytes:
+    bounds = itertools.accumulate((size * DIGEST_BYTES for size in sizes), initial=0)
+    return _digests(level, (children[start:end] for start, end in itertools.pairwise(bounds)))
+
+
 def _nodes(digests: bytes, numbers: Iterable[int]) -> dict[int, bytes]:
     return {n: digests[n * DIGEST_BYTES : (n + 1) * DIGEST_BYTES] for n in numbers}
 
 
-def _open_sections(tree: Tree, other: Tree) -> dict[int, bytes]:
-    """The leaves of the sections that `other` lacks."""
-    own, others = (_nodes(t.section_digests, range(len(t.section_sizes))) for t in (tree, other))
-    firsts = [0, *itertools.accumulate(tree.section_sizes)]
-    leaves = (range(firsts[section], firsts[section + 1]) for section in _unmatched(own, others))
-    return _nodes(tree.paragraph_digests, itertools.chain.from_iterable(leaves))
+def _children(sizes: list[int], parents: list[int]) -> Iterator[int]:
+    firsts = [0, *itertools.accumulate(sizes)]
+    return itertools.chain.from_iterable(range(firsts[n], firsts[n + 1]) for n in parents)
+
+
+def _unmatched(old: dict[int, bytes], new: dict[int, bytes]) -> tuple[list[int], list[int]]:
+    """The nodes of each side that are left once equal digests have been paired off."""
+    return [*_surplus(old, new)], [*_surplus(new, old)]
 
 
-def _unmatched(nodes: dict[int, bytes], others: dict[int, bytes]) -> Iterator[int]:
+def _surplus(nodes: dict[int, bytes], others: dict[int, bytes]) -> Iterator[int]:
     unused = Counter(others.values())
     for number, digest in nodes.items():
         if unused.get(digest):
@@ -140,11 +178,11 @@ def _unmatched(nodes: dict[int, bytes], others: dict[int, bytes]) -> Iterator[in
             yield number
 
 
-def _spans(tree: Tree, paragraphs: Iterable[int]) -> list[tuple[int, int]]:
-    """Where the ascending `paragraphs` stand in the text, with neighbours joined."""
-    starts = [0, *itertools.accumulate(length + 1 for length in tree.paragraph_lengths)]
+def _spans(lengths: list[int], sentences: list[int]) -> list[tuple[int, int]]:
+    """Where the ascending `sentences` stand in the text, with neighbours joined."""
+    starts = [0, *itertools.accumulate(length + 1 for length in lengths)]
     spans: list[tuple[int, int]] = []
-    for number in paragraphs:
+    for number in sentences:
         follows = spans and spans[-1][1] + 1 == starts[number]
         spans.append((spans.pop()[0] if follows else starts[number], starts[number + 1] - 1))
     return spans

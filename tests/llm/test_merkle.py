@@ -1,4 +1,6 @@
 import random
+import re
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -10,6 +12,7 @@ from kentro.llm.merkle import build_tree, compare_trees, difference, merkle_tree
 from tests.llm.corpora import ODD_TEXTS, prose, with_clutter
 
 TEXTS = st.text("ab#é \n", max_size=25)
+PUNCTUATED = st.lists(st.sampled_from(["a", "é", ". ", "! ", "?", " ", "\n", "#"])).map("".join)
 
 
 @given(TEXTS, TEXTS)
@@ -26,6 +29,29 @@ def test_roots_test_equality_and_likeness_counts_shared_paragraphs(old, new):
     assert sorted(added) == sorted(unused)
 
 
+@given(PUNCTUATED, PUNCTUATED)
+def test_descending_finds_what_comparing_all_sentences_finds(old, new):
+    def sentences(*texts: str) -> Counter:
+        return Counter(part for text in texts for part in re.split(r"\n|(?<=[.!?]) ", text))
+
+    found = difference(build_tree(old), build_tree(new))
+    before, after = sentences(old), sentences(new)
+    assert found.equal == (old == new)
+    assert sentences(*(old[start:end] for start, end in found.removed)) == before - after
+    assert sentences(*(new[start:end] for start, end in found.added)) == after - before
+    shared = sum(len(sentence) + 1 for sentence in (before & after).elements())
+    assert found.likeness == pytest.approx(2 * shared / (len(old) + len(new) + 2))
+
+
+def test_an_edit_is_located_within_a_single_paragraph():
+    found = difference(build_tree("One. Two? Three! Four."), build_tree("One. Two? 3! Four."))
+    assert (found.removed, found.added) == ([(10, 16)], [(10, 12)])
+
+
+def test_a_new_line_break_changes_the_root_but_no_sentence():
+    assert difference(build_tree("One. Two."), build_tree("One.\nTwo.")) == (False, 1.0, [], [])
+
+
 def test_edits_are_located_and_leave_other_sections_alone():
     rng = random.Random(12)
     paragraphs = [prose(rng, 10) for _ in range(400)]
