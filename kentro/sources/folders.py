@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -9,6 +12,19 @@ from pyspark.sql import SparkSession
 # Written last, by Spark and by this library alike, to say that a folder is complete.
 SUCCESS_MARKER = "_SUCCESS"
 
+_CALLS_AT_ONCE, _NAMES_AT_ONCE = 16, 1024
+
+
+def for_each_name(call: Callable[[str], None], names: Iterable[str]) -> None:
+    """Make a metadata call for each of any number of files, and raise the first error.
+
+    Such calls mostly wait for the file system, so several are under way at a time.
+    """
+    names = iter(names)
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        while batch := list(itertools.islice(names, _NAMES_AT_ONCE)):
+            list(pool.map(call, batch))
+
 
 @dataclass(frozen=True)
 class Folder:

@@ -20,7 +20,7 @@ from kentro.functions.numbers import NUMBER_TOKEN, PLAIN_NUMBER, format_number,
 from kentro.model import Model, collect_centroids
 from kentro.operators.joins import attach_values
 from kentro.operators.sampling import count_copies, expand_copies
-from kentro.sources.folders import Folder
+from kentro.sources.folders import Folder, for_each_name
 
 logger = logging.getLogger(__name__)
 
@@ -155,9 +155,8 @@ def write_model_folders(centroids: DataFrame, path: str, name: str, axes: Axes =
         F.concat_ws("\t", "cluster_id", point).alias("line"),
     )
     lines.orderBy("model", "cluster_id").drop("cluster_id").write.partitionBy("model").text(path)
-    for child in root.children():
-        if child.startswith("model="):
-            (root / child).mark_finished()
+    models = (child for child in root.children() if child.startswith("model="))
+    for_each_name(lambda model: (root / model).mark_finished(), models)
 
 
 def read_model_folders(spark: SparkSession, path: str, name: str, dim: int = 2) -> DataFrame:
