@@ -23,7 +23,7 @@ from kentro.llm import warc_format
 from kentro.llm.corpus import broadcast_if_small, working_space
 from kentro.llm.texts import text_chunks
 from kentro.operators.joins import join_skewed
-from kentro.sources.folders import Folder
+from kentro.sources.folders import Folder, for_each_name
 from kentro.sources.scratch import Scratch
 
 SUFFIX = ".warc.zst"
@@ -218,11 +218,14 @@ def _archives(
 
 def _name_archives(folder: Folder) -> None:
     """Give the committed files their suffix: one more rename each, after the committer's own."""
-    files = folder.spark.read.format("binaryFile").load(folder.path).where("length > 0")
-    for (path,) in files.select("path").coalesce(1).toLocalIterator():
-        name = path.rpartition("/")[2]
+
+    def rename(name: str) -> None:
         (folder / name).move_to(folder / (name.removesuffix(".txt") + SUFFIX))
 
+    files = folder.spark.read.format("binaryFile").load(folder.path).where("length > 0")
+    paths = files.select("path").coalesce(1).toLocalIterator()
+    for_each_name(rename, (path.rpartition("/")[2] for (path,) in paths))
+
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = []
