@@ -57,13 +57,21 @@ class Packs:
     def reduce(self, dealt: DataFrame, function: Callable[..., pa.Table], schema: str) -> DataFrame:
         """Call `function` on each bucket with an array per field; `bytes` come end to end."""
         if self._lane_width > 1:
-            n_tasks = min(self._n_buckets, MAX_TASKS)
-            share = F.pmod(F.xxhash64(*self._sent), F.lit(-(-n_tasks // MAX_LANES)))
-            lanes = dealt.repartition(n_tasks, "bucket", share)
+            lanes = self._to_lanes(dealt)
             dealt = lanes.mapInArrow(lambda rows: self._deal_again(rows), _schema(self._fields))
         buckets = in_groups(dealt, self._n_buckets, "bucket")
         return buckets.applyInArrow(lambda rows: function(**_unpack(rows, self._fields)), schema)
 
+    def _to_lanes(self, dealt: DataFrame) -> DataFrame:
+        """Share each lane among a few tasks, by the partition that dealt a pack.
+
+        A task that is run again may get its rows in another order, and so make other packs. Routed
+        by their content, some records would then arrive twice and others never.
+        """
+        n_tasks = min(self._n_buckets, MAX_TASKS)
+        shared = dealt.withColumn("share", F.spark_partition_id() % -(-n_tasks // MAX_LANES))
+        return shared.repartition(n_tasks, "bucket", "share").drop("share")
+
     def _deal_again(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             records = _unpack(batch, self._sent)
