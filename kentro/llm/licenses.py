@@ -1,9 +1,9 @@
 """Scanning documents for license notices, by an exact set-similarity join with templates.
 
-Tokens are runs of letters, digits and characters beyond ASCII, with A-Z lower-cased. A block of
-text ends at a blank line, or at a line break after `.`, `!` or `?`, so a wrapped sentence stays
-whole. A block matches a template if it contains at least a given share of the template's distinct
-tokens.
+Tokens are runs of letters, digits and characters beyond ASCII, with A-Z lower-cased. By default, a
+block of text ends at a blank line, or at a line break after `.`, `!` or `?`, so a wrapped sentence
+stays whole. A block matches a template if it contains at least a given share of the template's
+distinct tokens.
 
 Tokens are ordered from rare to common by their frequency in the whole corpus. Prefix, length and
 positional filters (Xiao et al., 2008) then leave few pairs to verify, and lose none.
@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,9 @@ from kentro.llm.texts import ALPHANUMERIC, Texts, Words, text_chunks
 # The templates travel with the plan. This bound has room for the full text of every known license.
 MAX_TEMPLATE_TOKENS = 2**21
 
+# For each kind of block, the characters after which a line break ends it.
+_BLOCK_ENDS = {"notice": b".!?\n", "paragraph": b"\n", "document": b""}
+
 _RESULTS = (
     "n_words long, mentions array<struct<label string, word long>>, "
     "matches array<struct<label string, template int, start long, end long, containment double>>"
@@ -50,6 +53,7 @@ def scan_licenses(
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     threshold: float = 0.9,
     *,
+    block: Literal["notice", "paragraph", "document"] = "notice",
     phrases: Sequence[tuple[str, str]] = PHRASES,
     text: str = "text",
 ) -> DataFrame:
@@ -60,11 +64,14 @@ def scan_licenses(
     of its first `word`. Every row is scanned on its own and in full. A null or empty text has no
     words and empty lists. Columns with the names of the results are replaced.
 
+    A template matches within one block. For longer templates, let a `block` be a "paragraph", which
+    only a blank line ends, or for the full text of a license, the whole "document".
+
     The texts are read twice, to count tokens and to join, and are never shuffled.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be in (0, 1]")
-    vocabulary = _Vocabulary([wording for _, wording in [*templates, *phrases]])
+    if not 0 < threshold <= 1 or block not in _BLOCK_ENDS:
+        raise ValueError(f"threshold must be in (0, 1], and block one of {', '.join(_BLOCK_ENDS)}")
+    vocabulary = _Vocabulary([wording for _, wording in [*templates, *phrases]], _BLOCK_ENDS[block])
     only_texts = docs.select(column(text).cast("string").alias("text"))
     frequencies = _block_frequencies(only_texts, vocabulary)
     index = _TemplateIndex(vocabulary.spelled[: len(templates)], frequencies, threshold)
@@ -103,7 +110,8 @@ class _Tokens(NamedTuple):
 class _Vocabulary:
     """The tokens of the templates and phrases. No other token can add to an overlap."""
 
-    def __init__(self, wordings: list[str]):
+    def __init__(self, wordings: list[str], block_ends: bytes):
+        self._block_ends = list(block_ends)
         words = Texts.of(pa.array(wordings, pa.string())).words(ALPHANUMERIC)
         if not words.counts.all() or len(words.starts) > MAX_TEMPLATE_TOKENS:
             raise ValueError(f"templates need a token each, and {MAX_TEMPLATE_TOKENS} at most")
@@ -115,7 +123,7 @@ class _Vocabulary:
         words = texts.words(ALPHANUMERIC)
         breaks = np.flatnonzero(texts.data == ord("\n"))
         before = texts.data[breaks - 1 - (texts.data[breaks - 1] == ord("\r"))]
-        ends = breaks[np.isin(before, list(b".!?\n"))]
+        ends = breaks[np.isin(before, self._block_ends)]
         block_bounds = np.union1d(words.starts.searchsorted(ends), words.bounds)
         return _Tokens(texts, words, *look_up(self.hashes, words.hashes()), block_bounds)
 

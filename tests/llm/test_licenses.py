@@ -46,6 +46,21 @@ def test_notices_and_phrases(spark):
     assert found[4].mentions == [("gpl", 200_000)]
 
 
+@pytest.mark.parametrize(
+    "block, expected", [("notice", {1}), ("paragraph", {1, 2}), ("document", {1, 2, 3})]
+)
+def test_a_long_template_is_found_in_blocks_that_can_hold_it(spark, block, expected):
+    # A license made up for this test.
+    clauses = ["Anyone may copy this work.", "Keep our names on it.", "There is no warranty."]
+    texts = {n: gap.join(clauses) for n, gap in enumerate([" ", "\n", "\r\n\r\n"], start=1)}
+    texts |= dict(enumerate([*clauses, *ODD_TEXTS], start=4))
+    docs = documents(spark, texts).coalesce(1)
+    found = by_id(scan_licenses(docs, [("own", texts[1])], block=block))
+    assert {n: row.matches for n, row in found.items() if row.matches} == {
+        n: [("own", 0, 0, len(texts[n]) - 1, 1.0)] for n in expected
+    }
+
+
 def test_odd_rows(spark):
     docs = with_clutter(documents(spark, [(None, text) for text in ODD_TEXTS * 2]), "matches")
     rows = scan_licenses(docs).collect()
