@@ -6,7 +6,8 @@ text at that place alone, so an insertion leaves all later sections as they were
 leaves are its sentences, which end at a space after `.`, `!` or `?`. They locate an edit even in a
 text that is one long line.
 
-Both operators are column functions, which treat every row on its own and touch no other column.
+`merkle_tree` and `compare_trees` are column functions, which treat every row on its own and touch
+no other column. `take_snapshot` and `compare_snapshots` apply them to two versions of a corpus.
 """
 
 from __future__ import annotations
@@ -18,10 +19,18 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from kentro.llm.corpus import (
+    broadcast_if_small,
+    id_and_text,
+    keep,
+    one_row_per_id,
+    use_small_batches,
+)
+
 # Below the root, digests are cut to this many bytes.
 DIGEST_BYTES = 16
 # Without blank lines or headings, a section has this many paragraphs on average.
@@ -94,6 +103,39 @@ def compare_trees(old: Column, new: Column) -> Column:
     return differences(old, new)
 
 
+def take_snapshot(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Each document's `doc_id` and `tree`, to be stored and compared with a later snapshot.
+
+    Rows that share an id are one document, with the greatest of their texts. A row without an id
+    cannot be found again, and is left out.
+    """
+    use_small_batches(docs.sparkSession)
+    named = one_row_per_id(id_and_text(docs, key, text).dropna(subset="doc_id"), "doc_id", "text")
+    return named.select("doc_id", merkle_tree(F.col("text")).alias("tree"))
+
+
+def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The `doc_id` and the `change` of each document that differs between two stored snapshots.
+
+    A change is "created", "deleted" or "edited". An edit has the `likeness`, `removed` and `added`
+    of `compare_trees`, which are null otherwise. Roots alone are joined first, so the trees of
+    unchanged documents are never opened.
+    """
+    old, new = old.selectExpr("doc_id", "tree AS old"), new.selectExpr("doc_id", "tree AS new")
+    before = old.selectExpr("doc_id", "old.root AS old")
+    after = new.selectExpr("doc_id", "new.root AS new")
+    differing = before.join(after, "doc_id", "full").where("old IS DISTINCT FROM new")
+    change = "if(old IS NULL, 'created', if(new IS NULL, 'deleted', 'edited'))"
+    changes = keep(differing.selectExpr("doc_id", f"{change} AS change"), "changes")
+    edited = broadcast_if_small(changes.where("change = 'edited'").select("doc_id"))
+    old, new = (trees.join(edited, "doc_id", "left_semi") for trees in (old, new))
+    edit = compare_trees(F.col("old"), F.col("new")).alias("edit")
+    edits = old.join(new, "doc_id").select("doc_id", edit)
+    return changes.join(edits, "doc_id", "left").select(
+        "doc_id", "change", "edit.likeness", "edit.removed", "edit.added"
+    )
+
+
 def build_tree(text: str) -> Tree:
     lines = text.split("\n")
     split_lines = [*map(_sentences, lines)]

@@ -8,8 +8,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kentro.frames import local_frame
-from kentro.llm.merkle import build_tree, compare_trees, difference, merkle_tree
-from tests.llm.corpora import ODD_TEXTS, prose, with_clutter
+from kentro.llm import corpus
+from kentro.llm.merkle import (
+    build_tree,
+    compare_snapshots,
+    compare_trees,
+    difference,
+    merkle_tree,
+    take_snapshot,
+)
+from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clutter
 
 TEXTS = st.text("ab#é \n", max_size=25)
 PUNCTUATED = st.lists(st.sampled_from(["a", "é", ". ", "! ", "?", " ", "\n", "#"])).map("".join)
@@ -79,3 +87,29 @@ def test_odd_rows(spark):
         (build_tree(text or "").root, float(text == "x"), text == "x" or None) for text in texts
     ]
     assert compared.limit(0).collect() == []
+
+
+@pytest.fixture(scope="module")
+def snapshots(spark) -> list:
+    unchanged = [*enumerate(ODD_TEXTS, start=10)] * 2
+    old = [*unchanged, (1, "One. Two. Six."), (2, "gone"), (4, None), (None, "a")]
+    new = [*unchanged, (1, "One. Ten. Six."), (1, "A lesser text"), (3, None), (4, ""), (None, "b")]
+    tables = (with_clutter(documents(spark, rows), "tree").coalesce(1) for rows in (old, new))
+    return [corpus.keep(take_snapshot(docs), "snapshot") for docs in tables]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, corpus.MAX_BROADCAST_BYTES])
+def test_snapshots_tell_what_changed_and_where(snapshots, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    assert sorted(compare_snapshots(*snapshots).collect()) == [
+        (1, "edited", pytest.approx(2 / 3), [(5, 9)], [(5, 9)]),
+        (2, "deleted", None, None, None),
+        (3, "created", None, None, None),
+    ]
+
+
+def test_equal_and_empty_snapshots(spark, snapshots):
+    old, empty = snapshots[0], take_snapshot(documents(spark, []))
+    assert compare_snapshots(old, old).collect() == []
+    changes = [row.change for row in compare_snapshots(old, empty).collect()]
+    assert changes == ["deleted"] * (len(ODD_TEXTS) + 3)
