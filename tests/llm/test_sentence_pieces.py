@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from kentro.frames import local_frame
 from kentro.llm.piece_model import Kind, PieceModel
@@ -74,6 +74,25 @@ def test_unigram_scores_and_byte_fallback():
     assert not rows.field("n_mismatched").to_numpy().any()
 
 
+@pytest.mark.parametrize("rule", ["nmt_nfkc", "nmt_nfkc_cf"])
+def test_a_character_map_normalises_like_the_original(rule):
+    rng = random.Random(9)
+    normaliser = SentencePieceNormalizer(
+        rule_name=rule,
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=True,
+    )
+    pieces = [(own, -rng.uniform(1, 9), Kind.NORMAL) for own in [*"▁afi1é", "fi", "▁a", "kg"]]
+    protobuf = hand_made_model(pieces, 1) + normaliser.serialized_model_proto()
+    fragments = [*"aAfi \t\n\u00a0\u3000ﬁ①Ａ㎏É語", "e\u0301"]
+    texts = ["".join(rng.choices(fragments, k=n % 20)) for n in range(300)]
+    rows = PieceEncoder(protobuf, n_threads=1).encode(pa.array(texts))
+    expected = SentencePieceProcessor(model_proto=protobuf).encode(texts)
+    assert rows.field("ids").to_pylist() == expected
+    assert not rows.field("n_mismatched").to_numpy().any()
+
+
 def test_a_disagreement_is_counted_and_the_original_ids_stand():
     pieces = [*((own, -1.0, Kind.NORMAL) for own in "▁abc"), ("abc", 0.0, Kind.USER_DEFINED)]
     protobuf = hand_made_model(pieces, 2)
