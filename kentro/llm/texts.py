@@ -19,14 +19,15 @@ _FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def _alphabet(separators: bytes) -> bytes:
-    """A translation table that lower-cases A-Z and turns the separators into spaces."""
-    return bytes(_SPACE if byte in separators else byte for byte in range(256)).lower()
+    """A translation table that turns the separators into spaces."""
+    return bytes(_SPACE if byte in separators else byte for byte in range(256))
 
 
-# Words are whatever stands between ASCII white space.
-NON_BLANK = _alphabet(b" \t\n\v\f\r")
-# Words are made of ASCII letters and digits, and of all characters beyond ASCII.
-ALPHANUMERIC = _alphabet(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
+# Words are whatever stands between ASCII white space: as they are written, or with A-Z lower-cased.
+AS_WRITTEN = _alphabet(b" \t\n\v\f\r")
+NON_BLANK = AS_WRITTEN.lower()
+# Words are made of lower-cased ASCII letters and digits, and of all characters beyond ASCII.
+ALPHANUMERIC = _alphabet(bytes(byte for byte in range(128) if not chr(byte).isalnum())).lower()
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ class Texts:
         return to_binary(copied.to_numpy(), bounds_of(lengths))
 
     def words(self, alphabet: bytes) -> Words:
-        """Cut every text into lower-cased words, by `NON_BLANK` or `ALPHANUMERIC`."""
+        """Cut every text into words, by `AS_WRITTEN`, `NON_BLANK` or `ALPHANUMERIC`."""
         data = np.frombuffer(self.data.tobytes().translate(alphabet), np.uint8)
         inside = data != _SPACE
         joined = np.zeros(len(data) + 1, bool)
