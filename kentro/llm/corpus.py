@@ -74,6 +74,13 @@ def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 8) -> DataFr
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
 
+def without_ids(rows: DataFrame, stored: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows whose `key` is not a `doc_id` of the written table `stored`."""
+    listed = spare_name()
+    ids = broadcast_if_small(stored.select(F.col("doc_id").alias(listed)))
+    return rows.join(ids, column(key) == F.col(listed), "left_anti")
+
+
 def in_groups(rows: DataFrame, n_groups: int, number: str) -> GroupedData:
     """Group rows by a column that numbers even groups, each about a task's worth of work.
 

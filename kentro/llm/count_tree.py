@@ -15,7 +15,7 @@ import numpy as np
 from kentro.llm.arrays import owners
 
 FANOUT = 16
-_LEAST_GROUPS, _MOST_GROUPS = 32, 1024
+LEAST_GROUPS, MOST_GROUPS = 32, 1024
 
 
 class _Boxes(NamedTuple):
@@ -26,12 +26,13 @@ class _Boxes(NamedTuple):
     most_size: np.ndarray
 
 
-def count_vectors(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def count_vectors(tokens: np.ndarray, sizes: np.ndarray, n_groups: int | None = None) -> np.ndarray:
     """A point for each of the consecutive sets of hashed `tokens`.
 
-    The bound is sharp only while groups hold few tokens, so their number follows the set sizes.
+    The bound is sharp only while groups hold few tokens, so by default their number follows the
+    sets' sizes.
     """
-    n_groups = int(np.clip(sizes.mean(), _LEAST_GROUPS, _MOST_GROUPS))
+    n_groups = n_groups or int(np.clip(sizes.mean(), LEAST_GROUPS, MOST_GROUPS))
     places = owners(sizes) * n_groups + (tokens % n_groups).astype(np.int64)
     counts = np.bincount(places, minlength=len(sizes) * n_groups).reshape(-1, n_groups)
     return counts.astype(np.min_scalar_type(counts.max()))
@@ -69,7 +70,8 @@ class CountTree:
             nodes = (FANOUT * nodes[:, None] + np.arange(FANOUT)).ravel()
             nodes = nodes[nodes < len(boxes.upper)]
             nodes = nodes[boxes.least_size[nodes] <= max_size]
-            bound = np.minimum(boxes.upper[nodes], point).sum(axis=1, dtype=np.int64)
+            minima = np.minimum(boxes.upper.take(nodes, axis=0), point)
+            bound = minima.sum(axis=1, dtype=np.min_scalar_type(size)).astype(np.int64)
             bound = np.minimum(bound, boxes.most_size[nodes])
             other_size = np.maximum(bound, boxes.least_size[nodes])
             admitted = reaches(bound, size, other_size, threshold)

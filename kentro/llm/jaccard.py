@@ -5,8 +5,9 @@ distinct runs of `n_words` words, each identified by a 64-bit hash. Two document
 their sets' intersection is at least `threshold` of their union.
 
 Equal sets are reduced to one. Spark deals the others into cells (`kentro.llm.shingles`), and cuts a
-large cell into tiles. A task indexes its sets as points of an R-tree (`kentro.llm.count_tree`),
-searches the tree with each set, and verifies the pairs that survive the bound.
+large cell into tiles (`kentro.llm.tiles`). A task indexes its sets as points of an R-tree
+(`kentro.llm.count_tree`), searches the tree with each set, and verifies the pairs that survive the
+bound. Where every tile must meet every other, the points travel ahead of the sets.
 
 All operators here treat odd input alike:
 
@@ -19,6 +20,7 @@ All operators here treat odd input alike:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
@@ -28,28 +30,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kentro.llm.arrays import bounds_of, span_positions, to_struct
-from kentro.llm.components import connected_components
+from kentro.llm.arrays import to_struct
 from kentro.llm.corpus import (
     add_columns,
     broadcast_if_small,
-    column,
     id_and_text,
     keep,
     one_row_per_id,
-    spare_name,
+    without_ids,
     working_space,
 )
-from kentro.llm.count_tree import CountTree, count_vectors, reaches
-from kentro.llm.shingles import ShingledCorpus, shingle_sets
-from kentro.llm.texts import Texts, to_binary
+from kentro.llm.count_tree import LEAST_GROUPS, MOST_GROUPS, CountTree, count_vectors, reaches
+from kentro.llm.overlaps import Overlaps
+from kentro.llm.shingles import ShingledCorpus, sets_to_binary, shingle_sets
+from kentro.llm.tiles import TILE_SETS, Meeting, Tiling
 from kentro.operators.joins import join_skewed
 from kentro.sources.scratch import Scratch
 
-# A tile has about this many sets, and fewer if they have more than `_SHINGLES_PER_SET` shingles.
-TILE_SETS = 512
-_SHINGLES_PER_SET = 2048
-
 _LINK_FIELDS = ["high", "low", "n_shared", "n_union"]
 
 
@@ -79,7 +76,7 @@ def jaccard_join(
     with working_space(docs.sparkSession) as scratch:
         corpus = ShingledCorpus(docs, n_words, scratch)
         placed = search.place(docs, corpus, scratch)
-        links = search.across_tiles(placed.selectExpr("*", "doc_id AS label", "true AS seeks"))
+        links = search.tiling.across(placed.selectExpr("*", "doc_id AS label", "true AS seeks"))
         return JaccardJoin(keep(corpus.members(), "classes"), keep(links.distinct(), "links"))
 
 
@@ -113,54 +110,30 @@ def drop_near_duplicates(
     """Keep, with all its columns, the document with the least id of each component."""
     docs = one_row_per_id(docs, key, text)
     search = _Search.of(threshold, n_words, TILE_SETS, all_links=False)
-    copy_id = spare_name()
-    copies = (
-        _components(id_and_text(docs, key, text), search)
-        .where("component_id < doc_id")
-        .select(F.col("doc_id").alias(copy_id))
-    )
-    return docs.join(broadcast_if_small(copies), column(key) == F.col(copy_id), "left_anti")
+    copies = _components(id_and_text(docs, key, text), search).where("component_id < doc_id")
+    return without_ids(docs, copies, key)
 
 
 def _components(docs: DataFrame, search: _Search) -> DataFrame:
     with working_space(docs.sparkSession) as scratch:
         corpus = ShingledCorpus(docs, search.n_words, scratch)
         placed = search.place(docs, corpus, scratch)
-        roots = connected_components(search.along_tiles(placed).select("high", "low"), scratch)
-        unfinished = placed.where("n_tiles > 2")
-        if not unfinished.isEmpty():
-            marked = scratch.materialize(_mark_strays(unfinished, roots))
-            further = search.across_tiles(marked).select("high", "low")
-            roots = connected_components(roots.union(further), scratch)
-        roots = roots.withColumnRenamed("high", "class_id")
+        roots = search.tiling.connect(placed, scratch).withColumnRenamed("high", "class_id")
         labelled = join_skewed(corpus.members(), roots, "class_id", "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(low, class_id) AS component_id", "class_id"
         )
         return keep(labelled, "components")
 
 
-def _mark_strays(placed: DataFrame, roots: DataFrame) -> DataFrame:
-    """Add each set's component so far as `label`. It `seeks` unless that is its cell's largest."""
-    labelled = join_skewed(
-        placed, roots.withColumnRenamed("high", "doc_id"), "doc_id", "left"
-    ).withColumn("label", F.coalesce("low", "doc_id"))
-    sizes = labelled.groupBy("cell", "label").count()
-    largest = sizes.groupBy("cell").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-    return join_skewed(labelled, largest, "cell").withColumn("seeks", F.expr("label != main"))
-
-
 @dataclass(frozen=True)
 class _Search:
-    """How the sets of a cell are dealt to tasks, and what a task does with them.
-
-    A task's rows say whether a set `probes` the tree and whether it is `indexed` in it. Two sets
-    that both `seek` would find each other twice, so only the larger id verifies that pair.
-    """
+    """How sets are dealt into cells, and what a task does with the sets that meet in it."""
 
     threshold: Fraction
     n_words: int
     tile_sets: int
     all_links: bool
+    link_schema = ", ".join(f"{name} long" for name in _LINK_FIELDS)
 
     @classmethod
     def of(cls, threshold: float, n_words: int, tile_sets: int, all_links: bool) -> _Search:
@@ -169,9 +142,8 @@ class _Search:
         return cls(Fraction(threshold).limit_denominator(), n_words, tile_sets, all_links)
 
     @property
-    def _tile_count(self) -> str:
-        room = self.tile_sets * _SHINGLES_PER_SET
-        return f"ceil(sum(greatest(n_shingles, {_SHINGLES_PER_SET})) / {room})"
+    def tiling(self) -> Tiling:
+        return Tiling(self, self.tile_sets)
 
     def place(self, docs: DataFrame, corpus: ShingledCorpus, scratch: Scratch) -> DataFrame:
         """A row with the `shingles` of each set for each cell in which it may have a partner."""
@@ -180,7 +152,7 @@ class _Search:
             F.count("*").alias("n_sets"),
             F.min("n_shingles").alias("least_size"),
             F.max("reach").alias("most_reach"),
-            F.expr(self._tile_count).alias("n_tiles"),
+            F.expr(self.tiling.count_sql()).alias("n_tiles"),
         )
         places = scratch.materialize(
             join_skewed(cells, totals.where("n_sets > 1"), "cell")
@@ -193,84 +165,56 @@ class _Search:
         stored = scratch.materialize(sets.drop("text"))
         return stored.selectExpr("doc_id", "n_shingles", "shingles", "inline(places)")
 
-    def along_tiles(self, placed: DataFrame) -> DataFrame:
-        """Join each tile with itself and with its parent in a binary tree of the cell's tiles."""
-        tasks = "filter(array(tile, 2 * tile + 1, 2 * tile + 2), other -> other < n_tiles)"
-        dealt = placed.selectExpr("*", "pmod(xxhash64(doc_id), n_tiles) AS tile").selectExpr(
-            "*", f"explode({tasks}) AS task"
-        )
-        roles = ["task = tile AS probes", "task = tile AS seeks", "true AS indexed"]
-        return self._run(dealt.selectExpr("*", "doc_id AS label", *roles))
-
-    def across_tiles(self, marked: DataFrame) -> DataFrame:
-        """Join the sets that seek, a batch at a time, with every tile of their cell."""
-        batches = marked.where("seeks").groupBy("cell").agg(F.expr(self._tile_count).alias("n"))
-        sets = join_skewed(marked, batches, "cell").selectExpr(
-            "*", "pmod(xxhash64(doc_id), n_tiles) AS tile", "pmod(xxhash64(doc_id), n) AS batch"
+    def with_sketches(self, sets: DataFrame) -> DataFrame:
+        """A sketch is a set's point, under a number of groups that holds for its whole cell."""
+        groups = f"int(least(greatest(2 * avg(n_shingles), {LEAST_GROUPS}), {MOST_GROUPS}))"
+        shapes = sets.groupBy("cell").agg(
+            F.expr(groups).alias("n_groups"), F.max("n_shingles").alias("most_size")
         )
-        indexed = sets.selectExpr(
-            "*",
-            "explode(sequence(tile, n * n_tiles - 1, n_tiles)) AS task",
-            "false AS probes",
-            "true AS indexed",
-        )
-        probing = sets.where("seeks").selectExpr(
-            "*",
-            "explode(sequence(batch * n_tiles, (batch + 1) * n_tiles - 1)) AS task",
-            "true AS probes",
-            "false AS indexed",
-        )
-        return self._run(indexed.union(probing))
 
-    def _run(self, dealt: DataFrame) -> DataFrame:
-        needed = ["doc_id", "shingles", "reach", "label", "probes", "seeks", "indexed"]
-        schema = ", ".join(f"{name} long" for name in _LINK_FIELDS)
-        tasks = dealt.select("cell", "task", *needed).groupBy("cell", "task")
-        return tasks.applyInArrow(lambda rows: self._links(rows), schema)
+        @F.arrow_udf("binary")
+        def sketches(shingles: pa.Array, n_groups: pa.Array, most_size: pa.Array) -> pa.Array:
+            columns = (values.to_pylist() for values in (shingles, n_groups, most_size))
+            return pa.array(map(_sketch, *columns), pa.binary())
 
-    def _sets(self, texts: pa.Array) -> pa.StructArray:
-        shingles, sizes = shingle_sets(texts, self.n_words)
-        return to_struct(shingles=to_binary(shingles.view(np.uint8), 8 * bounds_of(sizes)))
+        sketch = sketches("shingles", "n_groups", "most_size")
+        return join_skewed(sets, shapes, "cell").withColumn("sketch", sketch).drop("n_groups")
 
-    def _links(self, rows: pa.Table) -> pa.Table:
+    def screen(self, meeting: Meeting) -> Iterator[tuple[int, np.ndarray]]:
+        kind = np.min_scalar_type(meeting.rows["most_size"][0].as_py())
+        return self._candidates(meeting, meeting.sketches(kind))
+
+    def links(self, meeting: Meeting) -> pa.Table:
         """The links in one task: all of them, or just enough to connect what they connect."""
-        # In order of id, so that a task that is run again picks the same links.
-        rows = rows.sort_by([("doc_id", "ascending"), ("probes", "ascending")])
-        ids, reach, labels, probes, seeks, indexed = (
-            rows[name].to_numpy().copy()
-            for name in ("doc_id", "reach", "label", "probes", "seeks", "indexed")
-        )
-        sets, indexed = _Sets(rows["shingles"]), np.flatnonzero(indexed)
-        points = count_vectors(sets.shingles, sets.sizes)
-        tree, links = CountTree(points[indexed]), [np.empty((4, 0), np.int64)]
-        for own in np.flatnonzero(probes):
-            waiting = indexed[tree.search(points[own], self.threshold, reach[own])]
-            is_mine = ~seeks[waiting] | (ids[waiting] < ids[own])
-            waiting = waiting[is_mine & (sets.sizes[own] <= reach[waiting])]
+        shingles, sizes = meeting.shingle_sets()
+        sets, ids, labels = Overlaps(shingles, sizes), meeting.ids, meeting.labels
+        links = [np.empty((4, 0), np.int64)]
+        for own, waiting in self._candidates(meeting, count_vectors(shingles, sizes)):
             step = len(waiting) if self.all_links else 1
             while len(waiting := waiting[labels[waiting] != labels[own]]):
                 others, waiting, step = waiting[:step], waiting[step:], 4 * step
-                shared = sets.overlaps(own, others)
-                linked = reaches(shared, sets.sizes[own], sets.sizes[others], self.threshold)
+                shared = sets.shared(own, others)
+                linked = reaches(shared, sizes[own], sizes[others], self.threshold)
                 others, shared = others[linked], shared[linked]
                 ends = np.maximum(ids[own], ids[others]), np.minimum(ids[own], ids[others])
-                union = sets.sizes[own] + sets.sizes[others] - shared
-                links.append(np.stack([*ends, shared, union]))
+                links.append(np.stack([*ends, shared, sizes[own] + sizes[others] - shared]))
                 for label in [] if self.all_links else set(labels[others]):
                     labels[labels == label] = labels[own]
         return pa.table(list(np.concatenate(links, axis=1)), _LINK_FIELDS)
 
+    def _candidates(self, meeting: Meeting, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each probing set with the due partners that the tree admits, most promising first."""
+        sizes, reach = (meeting.rows[name].to_numpy() for name in ("n_shingles", "reach"))
+        tree = CountTree(points[meeting.indexed])
+        for own in meeting.probing:
+            others = meeting.indexed[tree.search(points[own], self.threshold, reach[own])]
+            yield own, meeting.due(own, others[sizes[own] <= reach[others]])
 
-class _Sets:
-    """The sorted shingle sets of one task."""
+    def _sets(self, texts: pa.Array) -> pa.StructArray:
+        return to_struct(shingles=sets_to_binary(*shingle_sets(texts, self.n_words)))
 
-    def __init__(self, packed: pa.ChunkedArray):
-        sets = Texts.of(packed)
-        self.shingles = sets.values(np.uint64)
-        self.starts, self.sizes = sets.bounds // 8, sets.lengths // 8
 
-    def overlaps(self, own: int, others: np.ndarray) -> np.ndarray:
-        mine = self.shingles[self.starts[own] : self.starts[own + 1]]
-        theirs = self.shingles[span_positions(self.starts[others], self.sizes[others])]
-        shared = mine[np.minimum(mine.searchsorted(theirs), len(mine) - 1)] == theirs
-        return np.add.reduceat(shared, bounds_of(self.sizes[others])[:-1], dtype=np.int64)
+def _sketch(shingles: bytes, n_groups: int, most_size: int) -> bytes:
+    tokens = np.frombuffer(shingles, np.uint64)
+    point = count_vectors(tokens, np.array([len(tokens)]), n_groups)
+    return point.astype(np.min_scalar_type(most_size)).tobytes()

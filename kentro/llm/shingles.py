@@ -27,7 +27,7 @@ from kentro.llm.arrays import (
     stable_order,
 )
 from kentro.llm.packs import DEAL_BYTES, Packs, bucket_count
-from kentro.llm.texts import NON_BLANK, Texts, text_chunks, to_binary
+from kentro.llm.texts import NON_BLANK, Texts, rows_to_binary, text_chunks, to_binary
 from kentro.operators.joins import join_skewed
 from kentro.sources.scratch import Scratch
 
@@ -63,6 +63,19 @@ def shingle_sets(column: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray
     return shingles[distinct], np.bincount(rows[distinct], minlength=len(counts))
 
 
+def sets_to_binary(shingles: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The hashes of each set, as an Arrow column."""
+    return to_binary(shingles.view(np.uint8), 8 * bounds_of(sizes))
+
+
+def set_digests(shingles: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Sixteen bytes for each set, by which equal sets are known."""
+    sums = np.zeros((len(sizes), 2), np.uint64)
+    for half, values in enumerate([shingles, mix(shingles)]):
+        sums[sizes > 0, half] = np.add.reduceat(values, bounds_of(sizes)[:-1][sizes > 0])
+    return rows_to_binary(sums).cast(pa.binary())
+
+
 class ShingledCorpus:
     """What one pass learns about the shingle sets of a table of `doc_id` and `text`."""
 
@@ -138,12 +151,8 @@ def _census(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.Reco
         for rows in text_chunks(batch["text"], DEAL_BYTES):
             doc_ids = batch["doc_id"][rows]
             shingles, sizes = shingle_sets(batch["text"][rows], n_words)
-            sums = np.zeros((len(sizes), 2), np.uint64)
-            for half, values in enumerate([shingles, mix(shingles)]):
-                sums[sizes > 0, half] = np.add.reduceat(values, bounds_of(sizes)[:-1][sizes > 0])
-            digests = to_binary(sums.view(np.uint8).ravel(), 16 * np.arange(len(sizes) + 1))
-            no_shingle = pa.nulls(len(sizes), pa.int64())
-            yield pa.record_batch([doc_ids, sizes, digests.cast(pa.binary()), no_shingle], names)
+            digests, no_shingle = set_digests(shingles, sizes), pa.nulls(len(sizes), pa.int64())
+            yield pa.record_batch([doc_ids, sizes, digests, no_shingle], names)
 
             ordered = np.sort(shingles)
             starts, counts = runs(ordered)

@@ -127,6 +127,12 @@ def to_binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def rows_to_binary(matrix: np.ndarray) -> pa.Array:
+    """The bytes of each row of a matrix, as an Arrow column."""
+    bounds = np.arange(len(matrix) + 1) * matrix.shape[1] * matrix.itemsize
+    return to_binary(matrix.ravel().view(np.uint8), bounds)
+
+
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of whole texts with at most `limit` bytes in all; a longer text stands alone."""
     return slices(pc.binary_length(column).fill_null(0).to_numpy(), limit)

@@ -38,6 +38,12 @@ def edited(rng: random.Random, text: str, n_edits: int) -> str:
     return " ".join(parts)
 
 
+def form_letters(rng: random.Random, n: int, n_words: int = 200) -> list[str]:
+    """Texts from one template, in which every tenth word is one of four."""
+    template = [words(rng, 1 if place % 10 != 5 else 4) for place in range(n_words)]
+    return [" ".join(map(rng.choice, template)) for _ in range(n)]
+
+
 def documents(spark, rows) -> DataFrame:
     """A table of `(doc_id, text)` rows, or of a mapping from id to text."""
     rows = rows.items() if isinstance(rows, dict) else rows

@@ -27,9 +27,9 @@ def brute_links(sets: dict, threshold: Fraction = Fraction(3, 4)) -> list[tuple]
     return sorted(link for link in links if link[2] >= threshold * link[3])
 
 
-def brute_components(sets: dict) -> dict:
+def brute_components(sets: dict, threshold: Fraction = Fraction(3, 4)) -> dict:
     labels = {key: key for key in sets}
-    for high, low, *_ in brute_links(sets):
+    for high, low, *_ in brute_links(sets, threshold):
         new, old = sorted([labels[high], labels[low]])
         if new != old:
             labels = {key: new if label == old else label for key, label in labels.items()}
