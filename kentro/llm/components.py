@@ -1,7 +1,8 @@
-"""Connected components of a link table of any size."""
+"""Connected components: of the links in one task, and of a link table of any size."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +10,30 @@ from kentro.operators.joins import join_skewed
 from kentro.sources.scratch import Scratch
 
 
+class UnionFind:
+    """A forest over the labels of some rows, in which the root of a tree is its least label."""
+
+    def __init__(self, labels: np.ndarray):
+        self._labels, self._nodes = np.unique(labels, return_inverse=True)
+        self._parents = np.arange(len(self._labels))
+
+    def unite(self, rows: np.ndarray) -> None:
+        roots = self._find(self._nodes[rows])
+        self._parents[roots] = roots.min()
+
+    def links(self) -> list[np.ndarray]:
+        """Each label that is no root, and its root."""
+        roots = self._labels[self._find(np.arange(len(self._labels)))]
+        return [self._labels[roots < self._labels], roots[roots < self._labels]]
+
+    def _find(self, nodes: np.ndarray) -> np.ndarray:
+        """The roots of these nodes. The paths to them are halved on the way."""
+        while ((above := self._parents[self._parents[nodes]]) != nodes).any():
+            self._parents[nodes] = above
+            nodes = above
+        return nodes
+
+
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Rewire links `(high, low)`, with `high > low`, until `low` is the least id `high` reaches.
 

@@ -14,7 +14,9 @@ from kentro.llm import top_k, warc
 from kentro.llm.corpus import keep
 from kentro.llm.jaccard import jaccard_components
 from kentro.llm.licenses import scan_licenses
+from kentro.llm.minhash import minhash_components
 from kentro.llm.packing import BinRule, cut_pieces, pack_pieces
+from kentro.llm.periodic import find_periodic_runs
 from kentro.llm.quality import OrdinalModel, fit_quality, score_quality
 from kentro.llm.repeats import remove_repeats
 from kentro.llm.sentence_pieces import encode_pieces
@@ -107,6 +109,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(_texts(spark, data_dir), threshold=0.75, n_words=5)
 
 
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents connected by a three-word similarity of 0.85, and mark one as `kept`."""
+    return minhash_components(_texts(spark, data_dir), threshold=0.85, n_words=3)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is toxic, and how many toxic passages it has."""
     return score_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir)).selectExpr(
@@ -130,6 +137,25 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack_pieces(checked, BinRule(tokens=SEQUENCE_TOKENS))
 
 
+def periodic_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the one that repeats most, and two digests.
+
+    Of runs that repeat equally often, the first is taken; without a run, its columns are null.
+    `exponent_milli` is its length over its period, in thousandths. `runs_sha256` covers a line of
+    `start,length,period` for every run, and `collapsed_sha256` the text without the repetitions.
+    """
+    repeats_more = "run.length * best.period > best.length * run.period"
+    lines = "transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\\n'))"
+    found = find_periodic_runs(docs.select("doc_id", "text"), min_repeats=4, min_length=6)
+    best = f"aggregate(runs, get(runs, 0), (best, run) -> if({repeats_more}, run, best))"
+    return found.withColumn("best", F.expr(best)).selectExpr(
+        *("doc_id", "bigint(size(runs)) AS n_runs", "best.*"),
+        "1000 * best.length DIV best.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> OrdinalModel:
     """The quality model of the labelled documents that are not held out."""
     ratings = _training_labels(spark, data_dir).selectExpr("doc_id", f"{GRADE} AS grade")

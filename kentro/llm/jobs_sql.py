@@ -29,27 +29,39 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
     vec_id, score
 FROM scores QUALIFY rank <= 20"""
 
-NEAR_DUPLICATE_GROUPS = rf"""
+
+def _components(n_words: int, percent: int) -> str:
+    """Each document's `shingles` and `component_id`."""
+    return rf"""
 WITH RECURSIVE sets AS MATERIALIZED (
     SELECT doc_id, list_sort(list_distinct(list_transform(
-        range(greatest(len(words) - 4, least(len(words), 1))),
-        lambda i: array_to_string(words[i + 1 : i + 5], ' ')))) AS shingles
+        range(greatest(len(words) - {n_words} + 1, least(len(words), 1))),
+        lambda i: array_to_string(words[i + 1 : i + {n_words}], ' ')))) AS shingles
     FROM (SELECT doc_id, regexp_extract_all(lowered, '[^\x20\x09-\x0D]+') AS words FROM {_TEXTS})
 ),
 held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS MATERIALIZED (
     SELECT a.doc_id AS one, b.doc_id AS other FROM held a JOIN held b USING (shingle)
-    GROUP BY one, other, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+    GROUP BY one, other, a.size, b.size
+    HAVING 100 * count(*) >= {percent} * (a.size + b.size - count(*))
 ),
 reached(doc_id, found) AS (
     SELECT doc_id, doc_id FROM sets
     UNION SELECT doc_id, other FROM reached JOIN links ON found = one
 )
-SELECT doc_id, len(shingles) AS n_shingles,
-    (SELECT min(found) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
-    if(len(shingles) = 0, doc_id, min(doc_id) OVER (PARTITION BY shingles)) AS class_id
+SELECT *, (SELECT min(found) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id
 FROM sets"""
 
+
+NEAR_DUPLICATE_GROUPS = f"""
+SELECT doc_id, len(shingles) AS n_shingles, component_id,
+    if(len(shingles) = 0, doc_id, min(doc_id) OVER (PARTITION BY shingles)) AS class_id
+FROM ({_components(n_words=5, percent=75)})"""
+
+MINHASH_GROUPS = f"""
+SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM ({_components(n_words=3, percent=85)})"""
+
 # The leading columns of `license_report`: those that follow from the phrases alone.
 LICENSE_MENTIONS = rf"""
 WITH split AS (

@@ -61,6 +61,7 @@ def fitted_once(monkeypatch, models) -> None:
         pytest.param(jobs.archived_pages, jobs_sql.ARCHIVED_PAGES, id="archives"),
         pytest.param(jobs.nearest_embeddings, jobs_sql.NEAREST_EMBEDDINGS, id="embeddings"),
         pytest.param(jobs.near_duplicate_groups, jobs_sql.NEAR_DUPLICATE_GROUPS, id="duplicates"),
+        pytest.param(jobs.minhash_groups, jobs_sql.MINHASH_GROUPS, id="minhash"),
         pytest.param(jobs.license_report, jobs_sql.LICENSE_MENTIONS, id="licenses"),
     ],
 )
