@@ -39,6 +39,7 @@ from kentro.sources.text import (
     read_points,
     write_assignments,
     write_centroids,
+    write_points,
 )
 
 # The few functions that run inside tasks travel with the plan, so executors need no installation.
@@ -86,4 +87,5 @@ __all__ = [
     "weighted_sample",
     "write_assignments",
     "write_centroids",
+    "write_points",
 ]

@@ -29,6 +29,7 @@ MALFORMED = "malformed"
 OUT_OF_RANGE = "out_of_range"
 
 _MODEL_FILE = "part-00000.txt"
+_REPEATED_ID = "cluster id %d is repeated"
 
 # Labelled lines go to one file per core, as far as that keeps a file between these sizes.
 _LEAST_FILE_LINES, _MOST_FILE_LINES = 10_000, 5_000_000
@@ -81,10 +82,25 @@ def read_points(spark: SparkSession, path: str, dim: int = 2) -> DataFrame:
     return expand_copies(checked).selectExpr("point_id", "features", "line AS raw")
 
 
-def read_centroids(spark: SparkSession, path: str, dim: int = 2, strict: bool = False) -> DataFrame:
+def write_points(points: DataFrame, path: str, axes: Axes = XY, extra: str | None = None) -> None:
+    """Write points that are in range to a new folder, as lines that load back without loss.
+
+    `extra` names a column that follows the coordinates. Line breaks in it become spaces.
+    """
+    Folder(points.sparkSession, path).refuse_existing()
+    tokens = [F.expr(f"string(double({axis}))") for axis in axes]
+    if extra:
+        tokens.append(F.translate(F.col(extra).cast("string"), "\r\n", "  "))
+    points.select(F.concat_ws(" ", *tokens)).write.text(path)
+
+
+def read_centroids(
+    spark: SparkSession, path: str, dim: int = 2, strict: bool = False, unique_ids: bool = False
+) -> DataFrame:
     """Read `cluster_id, center` from all files of a model folder.
 
-    Bad lines are skipped and the last line of a repeated id wins; with `strict`, both are errors.
+    Bad lines are skipped; with `strict` they fail the job and are quoted. The last line of a
+    repeated id wins; with `unique_ids` a repeat is an error.
     """
     parsed = parse_centroids(read_lines(spark, path), dim)
     bad = F.col("status") != GOOD
@@ -93,17 +109,20 @@ def read_centroids(spark: SparkSession, path: str, dim: int = 2, strict: bool =
     centroids = good.groupBy("cluster_id").agg(
         F.max_by("center", position).alias("center"), F.count("*").alias("n_lines")
     )
-    if strict:
-        repeated = F.format_string("cluster id %d is repeated", "cluster_id")
+    if unique_ids:
+        repeated = F.format_string(_REPEATED_ID, "cluster_id")
         centroids = centroids.where(_passes_unless(F.col("n_lines") > 1, repeated))
     return centroids.select("cluster_id", "center")
 
 
-def load_model(spark: SparkSession, path: str, dim: int = 2, strict: bool = False) -> Model:
+def load_model(
+    spark: SparkSession, path: str, dim: int = 2, strict: bool = False, unique_ids: bool = False
+) -> Model:
     """Load a model folder, refusing one whose writer did not finish.
 
     Bad lines are skipped with a warning that counts them and quotes the first. With `strict` they
-    are an error, as is a model without centroids. The last line of a repeated id wins.
+    are an error, as is a model without centroids. The last line of a repeated id wins; with
+    `unique_ids` a repeat is an error.
     """
     if not Folder(spark, path).is_finished():
         raise FileNotFoundError(f"no finished model folder at {path}")
@@ -119,6 +138,8 @@ def load_model(spark: SparkSession, path: str, dim: int = 2, strict: bool = Fals
         logger.warning("skipped a %s (%d in all)", first_bad, n_bad)
     if strict and not rows:
         raise ValueError(f"no centroid in {path}")
+    if unique_ids and (repeated := [i for i, (_, n_lines, _) in rows.items() if n_lines > 1]):
+        raise ValueError(_REPEATED_ID % min(repeated))
     return Model({cluster_id: center for cluster_id, (center, *_) in rows.items()})
 
 

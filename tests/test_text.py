@@ -134,11 +134,25 @@ def test_a_model_may_span_files_and_later_lines_win(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8"}):
         assert sorted(read_centroids(spark, path).collect()) == [(0, [0, 0]), (1, [1, 1])]
     with pytest.raises(PySparkException, match="is repeated"):
-        read_centroids(spark, path, strict=True).collect()
+        read_centroids(spark, path, unique_ids=True).collect()
     with pytest.raises(FileNotFoundError, match="no finished model"):
         load_model(spark, path)
 
 
+@pytest.mark.parametrize(
+    "load", [load_model, lambda *folder, **rules: Model(read_centroids(*folder, **rules).collect())]
+)
+def test_both_model_loaders_have_the_same_rules(spark, tmp_path, load):
+    repeats = write_lines(tmp_path / "a", part=["1\t5 5", "0\t0 0", "01\t1 1"], _SUCCESS=[])
+    broken = write_lines(tmp_path / "b", part=["0\t0 0", "1\tbroken"], _SUCCESS=[])
+    assert load(spark, repeats, strict=True) == {0: (0, 0), 1: (1, 1)}
+    assert load(spark, broken, unique_ids=True) == {0: (0, 0)}
+    with pytest.raises((ValueError, PySparkException), match="cluster id 1 is repeated"):
+        load(spark, repeats, unique_ids=True)
+    with pytest.raises((ValueError, PySparkException), match='"1\tbroken"'):
+        load(spark, broken, strict=True)
+
+
 def test_labelled_lines_are_grouped_by_ascending_id(spark, tmp_path):
     lines = ["9 9 a\tb ", "NaN 0", "+0.50 0", *[f"9 9 {i}" for i in range(200)]]
     points = read_points(spark, write_lines(tmp_path / "in", a=lines))
