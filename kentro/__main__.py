@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 
 from kentro.fit import check_stopping_rule
-from kentro.functions.draws import DEFAULT_SEED
 from kentro.functions.numbers import INTEGER, parse_number
 from kentro.operators.sampling import check_k
 from kentro.plans.text_jobs import ALGORITHMS, resume, run
@@ -33,10 +32,12 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("k", type=integer, help="number of starting centroids")
     parser.add_argument("tol", type=parse_number, help="stop when no centroid moves farther")
     parser.add_argument("algo", type=str.lower, choices=ALGORITHMS, help="how to draw the start")
-    parser.add_argument("--seed", type=integer, default=DEFAULT_SEED, help="seed of the draws")
-    parser.add_argument("--max-iter", type=integer, help="stop after this many iterations")
-    parser.add_argument("--dim", type=integer, default=2, help="coordinates per line")
-    parser.add_argument("--strict", action="store_true", help="fail if any line is bad")
+    parser.add_argument("--seed", type=integer, help="seed of the draws")
+    parser.add_argument("--max-iter", type=integer, help="stop after this many iterations in all")
+    parser.add_argument("--dim", type=integer, help="coordinates per line; by default 2")
+    parser.add_argument(
+        "--strict", action=argparse.BooleanOptionalAction, help="fail on a bad point or model line"
+    )
     origin = parser.add_mutually_exclusive_group()
     origin.add_argument("--start", help="model folder to begin with instead of drawing")
     origin.add_argument("--resume", action="store_true", help="finish the stopped run in OUTPUT")
@@ -46,7 +47,7 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
         check_stopping_rule(options.tol, options.max_iter)
     except ValueError as error:
         parser.error(str(error))
-    if options.dim < 1:
+    if options.dim is not None and options.dim < 1:
         parser.error("--dim must be at least 1")
     return options
 
@@ -65,8 +66,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(options: argparse.Namespace) -> str:
-    job = (options.input, options.output, options.k, options.tol, options.algo, options.seed)
-    report = run(get_session(), *job, start=options.start, **_shared(options))
+    folders = options.input, options.output
+    report = run(get_session(), *folders, start=options.start, **_given(options))
     ending = "converged" if report.fit.converged else "not converged"
     return (
         f"{report.n_lines} lines in {len(report.fit.model)} clusters after "
@@ -75,15 +76,16 @@ def _run(options: argparse.Namespace) -> str:
 
 
 def _resume(options: argparse.Namespace) -> str:
-    job = (options.input, options.output, options.tol)
-    step = resume(get_session(), *job, k=options.k, seed=options.seed, **_shared(options))
+    step = resume(get_session(), options.input, options.output, **_given(options))
     if step is None:
-        raise FileNotFoundError(f"no finished model to resume from in {options.output}")
+        raise FileNotFoundError(f"no run to resume in {options.output}")
     return f"finished at step {step}"
 
 
-def _shared(options: argparse.Namespace) -> dict:
-    return {"max_iter": options.max_iter, "dim": options.dim, "strict": options.strict}
+def _given(options: argparse.Namespace) -> dict:
+    """The settings that were typed. A resumed run takes the others from its record."""
+    names = ("k", "tol", "algo", "seed", "max_iter", "dim", "strict")
+    return {name: value for name in names if (value := getattr(options, name)) is not None}
 
 
 if __name__ == "__main__":

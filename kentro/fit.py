@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,12 +97,14 @@ class Step:
 class Fit:
     """A start and the iterations that followed. A fit to no points has none, and an empty model.
 
-    `seeding` holds the smaller models that led up to `start`, if it was drawn point by point.
+    `seeding` holds the smaller models that led up to `start`, if it was drawn point by point. If it
+    came from an iteration of an earlier fit instead, `before` holds that iteration's clusters.
     """
 
     start: Model
     steps: tuple[Step, ...] = ()
     seeding: tuple[Model, ...] = ()
+    before: Mapping[int, Cluster] = field(default_factory=dict)
 
     @property
     def model(self) -> Model:
@@ -123,7 +125,7 @@ class Fit:
         Spark adds partial sums in arrival order, so the mean of the same points can differ in its
         last bits. Taken for a move, that would keep a fit with a tiny tolerance from ever ending.
         """
-        before = self.steps[-1].clusters if self.steps else {}
+        before = self.steps[-1].clusters if self.steps else self.before
         unchanged = {
             i: replace(found, center=before[i].center)
             for i, found in step.clusters.items()
@@ -153,6 +155,7 @@ def iterate(
     max_iter: int | None = None,
     on_step: Callable[[Fit], None] | None = None,
     measure: Callable[[Center, Center], float] = math.dist,
+    before: Mapping[int, Cluster] | None = None,
 ) -> Fit:
     """Apply `update` until no centroid moves more than `tol`, at most `max_iter` times.
 
@@ -160,7 +163,7 @@ def iterate(
     is given the fit so far after every iteration.
     """
     check_stopping_rule(tol, max_iter)
-    fit, model = Fit(start), start
+    fit, model = Fit(start, before=before or {}), start
     while model and (clusters := update(model)):
         fit = fit.after(Step(model, clusters, tol, measure))
         model = fit.model

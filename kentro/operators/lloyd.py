@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kentro.fit import Fit, Step, check_stopping_rule, iterate
+from kentro.fit import Cluster, Fit, Step, check_stopping_rule, iterate
 from kentro.functions.geometry import XY, Axes, distance, vector_axes, vector_sql
 from kentro.functions.moments import mean_vector, members_sql
 from kentro.model import Model
@@ -85,13 +85,15 @@ def fit_lloyd(
     axes: Axes = XY,
     weight: str | None = None,
     on_step: Callable[[Fit], None] | None = None,
+    before: Mapping[int, Cluster] | None = None,
 ) -> Fit:
     """Iterate from `start` until no centroid moves more than `tol`, at most `max_iter` times.
 
-    `weight` names a column of positive weights; a point of weight 2 pulls like two points.
+    `weight` names a column of positive weights; a point of weight 2 pulls like two points. To carry
+    on a fit exactly as it would have gone on, pass the clusters of its last step as `before`.
     """
     with averaging(points, start, axes, weight) as update:
-        return iterate(start, update, tol, max_iter, on_step)
+        return iterate(start, update, tol, max_iter, on_step, before=before)
 
 
 def fit_many(

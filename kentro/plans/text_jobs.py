@@ -2,7 +2,8 @@
 
 `run` does everything and `resume` finishes a run that stopped; the other jobs each do one stage
 alone. All set lines they cannot use aside in `<output>/quarantine`, and all but `resume` refuse an
-output folder that exists. See `kentro.sources.run_folder` for what a run leaves behind.
+output folder that exists. With `strict`, a bad line of the input or of a model fails the job and is
+quoted. See `kentro.sources.run_folder` for what a run leaves behind.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -49,6 +50,45 @@ WEIGHTED_START = "kmeans++"
 ALGORITHMS = (RANDOM_START, WEIGHTED_START)
 
 
+@dataclass(frozen=True)
+class RunSettings:
+    """What a run is asked to do. Of a run that left no record, `k` and `algo` may be unknown."""
+
+    tol: float
+    k: int | None = None
+    algo: str | None = None
+    seed: int = DEFAULT_SEED
+    max_iter: int | None = None
+    dim: int = 2
+    strict: bool = False
+    start: str | None = None
+
+    def __post_init__(self):
+        check_stopping_rule(self.tol, self.max_iter)
+        if self.k is not None:
+            check_k(self.k)
+        if self.algo not in (None, *ALGORITHMS):
+            raise ValueError(f"algo must be one of {', '.join(ALGORITHMS)}, got {self.algo!r}")
+
+    @classmethod
+    def merged(cls, recorded: Mapping, **given) -> RunSettings:
+        """The recorded settings, with those given that are not None in their place."""
+        given = {name: value for name, value in given.items() if value is not None}
+        for name in ("k", "algo", "seed", "dim"):
+            if name in recorded and given.get(name, recorded[name]) != recorded[name]:
+                raise ValueError(f"the run has {name}={recorded[name]}, not {given[name]}")
+        if "tol" not in recorded and "tol" not in given:
+            raise ValueError("the run recorded no settings, so tol must be given")
+        return cls(**{**recorded, **given})
+
+    @property
+    def draws_by_distance(self) -> bool:
+        return self.start is None and self.k is not None and self.algo != RANDOM_START
+
+    def iterations_left(self, step: int) -> int | None:
+        return None if self.max_iter is None else max(self.max_iter - step, 0)
+
+
 @dataclass(frozen=True)
 class RunReport:
     """What a run did. `sizes` counts the labelled lines of each final centroid that has any."""
@@ -88,6 +128,15 @@ class _Points(NamedTuple):
         return self.rows.selectExpr(*map("{} AS {}".format, self.axes, names)), names
 
 
+class _Progress(NamedTuple):
+    """A run's last finished model. By default, the run has yet to draw its first centroid."""
+
+    phase: str = INIT
+    step: int = -1
+    model: Model = Model()
+    is_fitted: bool = False
+
+
 class _Input(NamedTuple):
     """The good lines of a job's input, and how many were not."""
 
@@ -113,72 +162,66 @@ def run(
 
     `algo`, in any letter case, is `kmeans` for a uniformly random start or `kmeans++` for one
     weighted by distance; `start` names a model folder to begin with instead of drawing. With
-    `strict`, a bad line fails the run before anything is fitted.
+    `strict`, a bad line fails the run before anything is fitted. The settings are recorded first,
+    so `resume` can finish the run wherever it stops.
     """
     check_k(k)
-    check_stopping_rule(tol, max_iter)
-    if algo.lower() not in ALGORITHMS:
-        raise ValueError(f"algo must be one of {', '.join(ALGORITHMS)}, got {algo!r}")
-    lines = read_lines(spark, input_path)
-    model = Model() if start is None else load_model(spark, start, dim, strict)
+    settings = RunSettings(tol, k, algo.lower(), seed, max_iter, dim, strict, start)
+    lines, progress = read_lines(spark, input_path), _beginning(spark, settings)
     folder = RunFolder.create(spark, output)
-    text = _screen(lines, folder, dim, strict)
-    by_distance = start is None and algo.lower() == WEIGHTED_START
-    with _cached(text.lines, by_distance) as points:
-        if by_distance:
-            model = _draw_saving(points, folder, 0, model, k, seed)
-        elif start is None:
-            model = _random_start(points, k, seed)
-        folder.save_model(LLOYD, 0, model)
-        fit = _fit_saving(points, folder, 0, model, tol, max_iter)
-        sizes = _count_members(points, fit.model)
-    _write_labels(text.lines, fit.model, sizes, folder)
-    seeding = tuple(map(model.first, range(1, min(len(model) + 1, k)))) if by_distance else ()
-    return RunReport(replace(fit, seeding=seeding), sizes, text.n_rejected)
+    folder.save_settings(asdict(settings))
+    report = _finish(lines, folder, settings, progress)
+    if not settings.draws_by_distance:
+        return report
+    drawn = report.fit.start
+    seeding = tuple(map(drawn.first, range(1, min(len(drawn) + 1, k))))
+    return replace(report, fit=replace(report.fit, seeding=seeding))
 
 
 def resume(
     spark: SparkSession,
     input_path: str,
     output: str,
-    tol: float,
+    tol: float | None = None,
     *,
     k: int | None = None,
-    seed: int = DEFAULT_SEED,
+    algo: str | None = None,
+    seed: int | None = None,
     max_iter: int | None = None,
-    dim: int = 2,
-    strict: bool = False,
+    dim: int | None = None,
+    strict: bool | None = None,
 ) -> int | None:
-    """Carry on from the last finished model in `output`, and return the final step's number.
+    """Finish the run in `output`, wherever it stopped, and return its final step's number.
+
+    Stopping and resuming any number of times gives the same steps and labels as never stopping. A
+    setting that is not given is the one that the run recorded. `tol`, `strict` and `max_iter`,
+    which counts from step 0, may differ from the record. The others decided the saved models.
 
-    A run that stopped while drawing its start needs its `k` and `seed` again. Returns None if there
-    is no model to carry on from. The last iteration of a fit is marked, so stopping and resuming
-    any number of times gives the same steps and labels as never stopping.
+    Models that another program left come without a record. They need `tol`, and `k` if the start is
+    incomplete. Without any finished model the start is drawn anew, for which `k` and `algo` must be
+    known. Returns None, and writes nothing, if they are not or if the last model has no centroid.
     """
-    check_stopping_rule(tol, max_iter)
     folder = RunFolder(spark, output)
-    phase = LLOYD if k is None or folder.finished_steps(LLOYD) else INIT
-    step = max(folder.finished_steps(phase), default=None)
-    model = Model() if step is None else folder.load_model(phase, step, dim)
-    if not model:
+    recorded, drawing = folder.settings(), {"k": k, "algo": algo and algo.lower(), "seed": seed}
+    settings = RunSettings.merged(
+        recorded, tol=tol, max_iter=max_iter, dim=dim, strict=strict, **drawing
+    )
+    progress = _saved_progress(folder, settings)
+    if progress is None:
+        if not (recorded or k and algo and folder.holds_only_a_run()):
+            return None
+        progress = _beginning(spark, settings)
+        if not recorded:
+            folder.save_settings(asdict(settings))
+    elif not progress.model and not (recorded and progress[:2] == (LLOYD, 0)):
         return None
-    converged = phase == LLOYD and folder.has_converged(step, tol)
-    if converged and folder.assignments.is_finished():
-        return step
+    if progress.is_fitted and folder.assignments.is_finished():
+        return progress.step
     lines = read_lines(spark, input_path)
     folder.set_aside(folder.assignments)
     folder.set_aside(folder.quarantine)
-    text = _screen(lines, folder, dim, strict)
-    with _cached(text.lines, phase == INIT) as points:
-        if phase == INIT:
-            model, step = _draw_saving(points, folder, step + 1, model, k, seed), 0
-            folder.save_model(LLOYD, step, model)
-        if not converged:
-            fit = _fit_saving(points, folder, step, model, tol, max_iter)
-            model, step = fit.model, step + fit.n_iter
-        sizes = _count_members(points, model)
-    _write_labels(text.lines, model, sizes, folder)
-    return step
+    fit = _finish(lines, folder, settings, progress).fit
+    return fit.n_iter + (progress.step if progress.phase == LLOYD else 0)
 
 
 def run_history(spark: SparkSession, output: str, columns: Axes = XY) -> DataFrame:
@@ -202,6 +245,7 @@ def draw_start(
     k: int,
     seed: int = DEFAULT_SEED,
     dim: int = 2,
+    strict: bool = False,
 ) -> DataFrame:
     """Draw a line from each of `k` random buckets and save them in `<output>/model`.
 
@@ -211,7 +255,7 @@ def draw_start(
     check_k(k)
     lines = read_lines(spark, input_path)
     folder = RunFolder.create(spark, output)
-    drawn = draw_per_bucket(_screen(lines, folder, dim).lines.rows, ["line"], k, seed)
+    drawn = draw_per_bucket(_screen(lines, folder, dim, strict).lines.rows, ["line"], k, seed)
     rows = collect_centroids(parse_points(drawn, dim).select("bucket", "line", "features"), dim)
     texts = {row.bucket: _without_leading_tabs(row.line, dim) for row in rows}
     write_centroid_texts(spark, texts, folder.model.path)
@@ -225,15 +269,16 @@ def extend_model(
     output: str,
     seed: int = DEFAULT_SEED,
     dim: int = 2,
+    strict: bool = False,
 ) -> DataFrame:
     """Add one point, drawn by its distance to a saved model, and save all in `<output>/model`.
 
     Returns `cluster_id, center, is_new` and the draw's `total_weight`. Nothing is added to an
     empty model, or if every point lies on a centroid.
     """
-    lines, old = read_lines(spark, input_path), load_model(spark, model_path, dim)
+    lines, old = read_lines(spark, input_path), load_model(spark, model_path, dim, strict)
     folder = RunFolder.create(spark, output)
-    points, axes = _screen(lines, folder, dim).lines.as_columns()
+    points, axes = _screen(lines, folder, dim, strict).lines.as_columns()
     model, total = old, 0.0
     if old:
         measured, next_id = nearest_distance(points, old, axes), max(old) + 1
@@ -246,13 +291,19 @@ def extend_model(
 
 
 def update_model(
-    spark: SparkSession, input_path: str, model_path: str, output: str, tol: float, dim: int = 2
+    spark: SparkSession,
+    input_path: str,
+    model_path: str,
+    output: str,
+    tol: float,
+    dim: int = 2,
+    strict: bool = False,
 ) -> Step:
     """Run one iteration from a saved model and save the means in `<output>/model`."""
     check_stopping_rule(tol, None)
-    lines, old = read_lines(spark, input_path), load_model(spark, model_path, dim)
+    lines, old = read_lines(spark, input_path), load_model(spark, model_path, dim, strict)
     folder = RunFolder.create(spark, output)
-    points = _screen(lines, folder, dim).lines
+    points = _screen(lines, folder, dim, strict).lines
     step = lloyd_step(points.rows, old, tol, points.axes)
     write_centroids(spark, step.model, folder.model.path)
     logger.info("%d of %d centroids moved more than %s", step.n_moved, len(step.model), tol)
@@ -260,13 +311,18 @@ def update_model(
 
 
 def label_lines(
-    spark: SparkSession, input_path: str, model_path: str, output: str, dim: int = 2
+    spark: SparkSession,
+    input_path: str,
+    model_path: str,
+    output: str,
+    dim: int = 2,
+    strict: bool = False,
 ) -> RunFolder:
     """Label every line that starts with numbers under a saved model, in `<output>/assignments`.
 
     Lines with NaN, infinite or overflowing coordinates are kept, with the cluster id -1.
     """
-    lines, model = read_lines(spark, input_path), load_model(spark, model_path, dim)
+    lines, model = read_lines(spark, input_path), load_model(spark, model_path, dim, strict)
     folder = RunFolder.create(spark, output)
     parsed, axes = parse_points(lines, dim), vector_axes("features", dim)
     is_malformed = F.col("status") == MALFORMED
@@ -275,27 +331,67 @@ def label_lines(
     with Scratch(spark) as scratch:
         groups = label_points(parsed, model, axes).groupBy(rejected, "cluster_id").count()
         groups = scratch.materialize(groups)
-        groups.dropna(subset="rejected").select("rejected.*").write.parquet(folder.quarantine.path)
+        _quarantine(groups.dropna(subset="rejected").select("rejected.*"), folder, strict)
         sizes = dict(groups.where(F.isnull("rejected")).drop("rejected").collect())
     _write_labels(_Points(parsed.where(~is_malformed), axes), model, sizes, folder)
     return folder
 
 
-def _screen(lines: DataFrame, folder: RunFolder, dim: int, strict: bool = False) -> _Input:
+def _beginning(spark: SparkSession, settings: RunSettings) -> _Progress:
+    if settings.start is None:
+        return _Progress()
+    return _Progress(model=load_model(spark, settings.start, settings.dim, settings.strict))
+
+
+def _saved_progress(folder: RunFolder, settings: RunSettings) -> _Progress | None:
+    for phase in (LLOYD, INIT) if settings.draws_by_distance else (LLOYD,):
+        if steps := folder.finished_steps(phase):
+            step = steps[-1]
+            model = folder.load_model(phase, step, settings.dim, settings.strict)
+            ended = settings.iterations_left(step) == 0 or folder.has_converged(step, settings.tol)
+            return _Progress(phase, step, model, phase == LLOYD and (ended or not model))
+    return None
+
+
+def _finish(
+    lines: DataFrame, folder: RunFolder, settings: RunSettings, progress: _Progress
+) -> RunReport:
+    """Do all that follows `progress`. The report's fit has only the iterations that ran now."""
+    phase, step, model, is_fitted = progress
+    text = _screen(lines, folder, settings.dim, settings.strict)
+    with _cached(text.lines, settings.draws_by_distance and not is_fitted) as points:
+        if phase == INIT:
+            if settings.draws_by_distance:
+                model = _draw_saving(points, folder, step + 1, model, settings.k, settings.seed)
+            elif settings.start is None:
+                model = _random_start(points, settings.k, settings.seed)
+            folder.save_model(LLOYD, step := 0, model)
+        fit = Fit(model) if is_fitted else _fit_saving(points, folder, step, model, settings)
+        model = fit.model or model
+        sizes = _count_members(points, model)
+    _write_labels(text.lines, model, sizes, folder)
+    return RunReport(fit, sizes, text.n_rejected)
+
+
+def _screen(lines: DataFrame, folder: RunFolder, dim: int, strict: bool) -> _Input:
     """Quarantine the lines that are not good, and return the rest.
 
     They are not cached: parsing them again for each of the few uses is cheaper.
     """
-    parsed, counts = parse_points(lines, dim).drop("extra"), Observation()
-    is_good = F.col("status") == GOOD
-    rejected = parsed.where(~is_good).drop("features").observe(counts, F.count("*").alias("n"))
-    quarantined, n_rejected = materialize(rejected, folder.quarantine.path), counts.get["n"]
-    if strict and n_rejected:
-        bad = quarantined.first()
-        raise ValueError(f"{n_rejected} bad lines, such as {bad.line!r} in {bad.file_name}")
+    parsed, is_good = parse_points(lines, dim).drop("extra"), F.col("status") == GOOD
+    n_rejected = _quarantine(parsed.where(~is_good).drop("features"), folder, strict)
     return _Input(_Points(parsed.where(is_good), vector_axes("features", dim)), n_rejected)
 
 
+def _quarantine(rejected: DataFrame, folder: RunFolder, strict: bool) -> int:
+    counts = Observation()
+    stored = materialize(rejected.observe(counts, F.count("*").alias("n")), folder.quarantine.path)
+    if (n_rejected := counts.get["n"]) and strict:
+        bad = stored.first()
+        raise ValueError(f"{n_rejected} bad lines, such as {bad.line!r} in {bad.file_name}")
+    return n_rejected
+
+
 @contextmanager
 def _cached(lines: _Points, with_ids: bool) -> Iterator[_Points]:
     """Cache the lines' coordinates, which needs no shuffle unless they are to have ids.
@@ -335,22 +431,23 @@ def _draw_saving(
 
 
 def _fit_saving(
-    points: _Points, folder: RunFolder, step: int, start: Model, tol: float, max_iter: int | None
+    points: _Points, folder: RunFolder, step: int, start: Model, settings: RunSettings
 ) -> Fit:
+    """Iterate from the model that is saved as `step`, and save each further one."""
+
     def save(fit: Fit) -> None:
         number, last = step + fit.n_iter, fit.steps[-1]
-        folder.save_model(LLOYD, number, fit.model, tol if fit.converged else None, _sizes(last))
+        met = settings.tol if fit.converged else None
+        folder.save_model(LLOYD, number, fit.model, met, last.clusters)
         logger.info("step %d: %d centroids moved", number, last.n_moved)
 
-    rows, axes, weight = points
-    return fit_lloyd(rows, start, tol, max_iter, axes=axes, weight=weight, on_step=save)
+    (rows, axes, weight), before = points, folder.clusters(step)
+    rule = settings.tol, settings.iterations_left(step)
+    return fit_lloyd(rows, start, *rule, axes=axes, weight=weight, on_step=save, before=before)
 
 
 def _count_members(points: _Points, model: Model) -> dict[int, int]:
-    return _sizes(lloyd_step(points.rows, model, 0.0, points.axes, points.weight))
-
-
-def _sizes(step: Step) -> dict[int, int]:
+    step = lloyd_step(points.rows, model, 0.0, points.axes, points.weight)
     return {cluster_id: int(found.weight) for cluster_id, found in step.clusters.items()}
 
 

@@ -1,5 +1,6 @@
 """The output folder of a clustering run.
 
+    <output>/_settings.json                  what the run was asked to do
     <output>/centroids/phase=init/step=N     the start while it has fewer than k centroids
     <output>/centroids/phase=lloyd/step=N    step 0 is the start, then one step per iteration
     <output>/model                           the one model of a job that runs a single stage
@@ -16,9 +17,11 @@ import json
 import re
 import uuid
 from collections.abc import Mapping
+from dataclasses import astuple
 
 from pyspark.sql import SparkSession
 
+from kentro.fit import Cluster
 from kentro.model import Model
 from kentro.sources.folders import Folder
 from kentro.sources.text import load_model, write_centroids
@@ -28,8 +31,10 @@ LLOYD = "lloyd"
 
 # Begins the name of an empty file in a fit's last folder; the tolerance it met follows.
 _CONVERGED = "_CONVERGED_"
-# A file in an iteration's folder that says how many points each centroid averaged.
-_SIZES = "_sizes.json"
+# Files in an iteration's folder: how many points each centroid averaged, and all that it found.
+_SIZES, _CLUSTERS = "_sizes.json", "_clusters.json"
+_SETTINGS = "_settings.json"
+_RUN_PARTS = {"centroids", "assignments", "quarantine", "abandoned"}
 
 
 class RunFolder:
@@ -48,6 +53,21 @@ class RunFolder:
         Folder(spark, path).create()
         return cls(spark, path)
 
+    def holds_only_a_run(self) -> bool:
+        """Whether the folder exists, and has nothing in it that a whole run would not write."""
+        parts = {name for name in self.root.children() if not name.startswith(_SETTINGS)}
+        return self.root.exists() and parts <= _RUN_PARTS
+
+    def save_settings(self, settings: Mapping) -> None:
+        """Record the run's settings. They appear by a rename, so they are whole or absent."""
+        draft = f"{_SETTINGS}-{uuid.uuid4().hex}"
+        self.root.write_file(draft, json.dumps(settings, indent=2))
+        (self.root / draft).move_to(self.root / _SETTINGS)
+
+    def settings(self) -> dict:
+        """The recorded settings; none if another program wrote the models."""
+        return _read_note(self.root, _SETTINGS)
+
     def model_folder(self, phase: str, step: int | str) -> Folder:
         return self._phase_folder(phase) / f"step={step}"
 
@@ -57,25 +77,32 @@ class RunFolder:
         step: int,
         model: Model,
         converged_within: float | None = None,
-        sizes: Mapping[int, int] | None = None,
+        clusters: Mapping[int, Cluster] | None = None,
     ) -> None:
         """Save a step, setting an unfinished attempt aside and noting any tolerance it met."""
         folder = self.model_folder(phase, step)
         if folder.exists() and not folder.is_finished():
             self.set_aside(folder)
-        notes = {} if sizes is None else {_SIZES: json.dumps(sizes)}
+        notes = {}
+        if clusters is not None:
+            notes[_SIZES] = json.dumps({i: int(own.weight) for i, own in clusters.items()})
+            notes[_CLUSTERS] = json.dumps({i: astuple(own) for i, own in clusters.items()})
         if converged_within is not None:
             notes[f"{_CONVERGED}{float(converged_within)!r}"] = ""
         write_centroids(self.spark, model, folder.path, notes)
 
     def sizes(self, step: int) -> dict[int, int]:
         """How many points each centroid of an iteration averaged, if that was saved."""
-        folder = self.model_folder(LLOYD, step)
-        saved = json.loads(folder.read_file(_SIZES)) if (folder / _SIZES).exists() else {}
+        saved = _read_note(self.model_folder(LLOYD, step), _SIZES)
         return {int(cluster_id): size for cluster_id, size in saved.items()}
 
-    def load_model(self, phase: str, step: int, dim: int = 2) -> Model:
-        return load_model(self.spark, self.model_folder(phase, step).path, dim)
+    def clusters(self, step: int) -> dict[int, Cluster]:
+        """What an iteration found for each centroid, if that was saved."""
+        saved = _read_note(self.model_folder(LLOYD, step), _CLUSTERS)
+        return {int(i): Cluster(tuple(center), *rest) for i, (center, *rest) in saved.items()}
+
+    def load_model(self, phase: str, step: int, dim: int = 2, strict: bool = False) -> Model:
+        return load_model(self.spark, self.model_folder(phase, step).path, dim, strict)
 
     def finished_steps(self, phase: str) -> list[int]:
         """The steps of a phase that were saved completely, in ascending order."""
@@ -98,3 +125,7 @@ class RunFolder:
 
     def _phase_folder(self, phase: str) -> Folder:
         return self.root / "centroids" / f"phase={phase}"
+
+
+def _read_note(folder: Folder, name: str) -> dict:
+    return json.loads(folder.read_file(name)) if (folder / name).exists() else {}

@@ -106,7 +106,7 @@ def test_stopping_and_resuming_changes_nothing(spark, text_input, output, monkey
     def stop(*arguments, **options):
         raise OSError("stopped")
 
-    assert resume(spark, text_input, str(output), 0, max_iter=1) == 4
+    assert resume(spark, text_input, str(output), 0, max_iter=4) == 4
     with monkeypatch.context() as patched:
         patched.setattr("kentro.plans.text_jobs.write_assignments", stop)
         with pytest.raises(OSError, match="stopped"):
