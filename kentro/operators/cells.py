@@ -14,11 +14,16 @@ from kentro.operators.lloyd import fit_lloyd
 from kentro.sources.scratch import Scratch
 
 
-def grid_cells(points: DataFrame, side: float, axes: Axes = XY) -> DataFrame:
-    """The `n_points` and mean `center` of every occupied cell of a regular grid."""
+def grid_cell(side: float, axes: Axes = XY) -> list[Column]:
+    """A point's cell in a regular grid: each coordinate over `side`, rounded down."""
     positions = [f"(({axis}) / {double_sql(side)})" for axis in axes]
     # floor() gives a bigint and would merge distant cells; doubles that large are whole anyway.
-    cells = [F.expr(f"if(abs({at}) < {2**52}D, double(floor({at})), {at})") for at in positions]
+    return [F.expr(f"if(abs({at}) < {2**52}D, double(floor({at})), {at})") for at in positions]
+
+
+def grid_cells(points: DataFrame, side: float, axes: Axes = XY) -> DataFrame:
+    """The `n_points` and mean `center` of every occupied cell of a regular grid."""
+    cells = grid_cell(side, axes)
     center = F.expr(vector_sql(f"avg({axis})" for axis in axes))
     summary = points.groupBy(*cells).agg(F.count("*").alias("n_points"), center.alias("center"))
     return summary.select("n_points", "center")

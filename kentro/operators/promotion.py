@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 import itertools
-import uuid
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kentro.frames import local_frame
-from kentro.functions.days import utc_day_number
 from kentro.model import Model
 from kentro.operators.assign import assign_to_each
 from kentro.operators.lloyd import fit_lloyd
 from kentro.operators.selection import COST_TIE
-from kentro.sources.folders import Folder
 from kentro.sources.scratch import Scratch
-from kentro.sources.text import load_model, write_centroids
+from kentro.sources.weeks import WeeklyVersions, store_by_week
 
 _REPORT = (
     "week_start date, n_readings bigint, n_clusters int, n_iter int, current_cost double, "
@@ -33,24 +30,19 @@ def refit_weekly(readings: DataFrame, model: Model, path: str, tol: float, clock
 
     The readings, which must be in range, are stored once by week, so each fit reads only its own.
     """
-    spark, rows, seen = readings.sparkSession, [], Observation()
+    spark, rows = readings.sparkSession, []
     if not model:
         return local_frame(spark, rows, _REPORT)
-    week = F.trunc(F.date_from_unix_date(utc_day_number(clock)), "week").alias("week")
-    dated = readings.select("x", "y", week).observe(seen, F.collect_set("week").alias("weeks"))
     with Scratch(spark) as scratch:
-        stored = scratch.new_path()
-        dated.write.partitionBy("week").parquet(stored)
-        for weeks in itertools.pairwise(sorted(seen.get["weeks"])):
-            reader = spark.read.schema("x double, y double")
-            own, following = (reader.parquet(f"{stored}/week={start}") for start in weeks)
+        weeks = store_by_week(readings, clock, scratch)
+        for (week, own), (_, following) in itertools.pairwise(weeks.items()):
             fit = fit_lloyd(own, model, tol)
             current_cost, candidate_cost = _costs(following, model, fit.model)
             if promoted := candidate_cost < current_cost * (1 - COST_TIE):
-                model = _publish(fit.model, Folder(spark, path), f"week={weeks[0]}")
+                model = WeeklyVersions(spark, path).publish(week, fit.model)
             n_readings = sum(found.n_points for found in fit.steps[0].clusters.values())
             outcome = current_cost, candidate_cost, promoted
-            rows.append((weeks[0], n_readings, len(fit.model), fit.n_iter, *outcome))
+            rows.append((week, n_readings, len(fit.model), fit.n_iter, *outcome))
     return local_frame(spark, rows, _REPORT)
 
 
@@ -58,14 +50,3 @@ def _costs(points: DataFrame, *models: Model) -> list[float]:
     assigned = assign_to_each(points, dict(enumerate(models)))
     costs = assigned.groupBy("model_no").agg(F.expr("sum(distance * distance)")).collect()
     return [cost for _, cost in sorted(costs)]
-
-
-def _publish(model: Model, versions: Folder, name: str) -> Model:
-    """Save a version unless it is there already, and return what is published."""
-    target = versions / name
-    if target.is_finished():
-        return load_model(versions.spark, target.path, strict=True)
-    if target.exists():
-        target.move_to(versions / "abandoned" / uuid.uuid4().hex)
-    write_centroids(versions.spark, model, target.path)
-    return model

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kentro.operators.discovery import Coverage, revise_weekly
 from kentro.operators.promotion import refit_weekly
 from kentro.operators.upkeep import LabelledPoints, daily_totals, totals_table
 from kentro.plans import TOL
@@ -52,3 +53,16 @@ def refit_and_promote(spark: SparkSession, data_dir: str, output: str | None = N
     """Refit the model in use every week, and publish refits that serve the next week better."""
     readings, model = usable_readings(spark, data_dir), stored_model(spark, data_dir)
     return refit_weekly(readings, model, output or new_path(spark, "versions"), TOL, "received_at")
+
+
+def discover_and_retire_clusters(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each week, add centroids where uncovered readings gather and retire those that win none.
+
+    A reading is uncovered if no centroid is within 20. Every week's model is published.
+    """
+    readings, model = usable_readings(spark, data_dir), stored_model(spark, data_dir)
+    coverage = Coverage(reach=20, cell_side=10, min_readings=3, min_share=0.005)
+    versions = output or new_path(spark, "versions")
+    return revise_weekly(readings, model, versions, coverage, "received_at")
