@@ -50,7 +50,14 @@ class Blocks:
 
 @contextmanager
 def cached_blocks(points: DataFrame, axes: Axes, weight: str | None = None) -> Iterator[Blocks]:
-    """Pack and cache the coordinates, followed by the `weight` if there is one."""
+    """`packed_blocks`, cached for many scans."""
+    blocks = packed_blocks(points, axes, weight)
+    with cached(blocks.frame):
+        yield blocks
+
+
+def packed_blocks(points: DataFrame, axes: Axes, weight: str | None = None) -> Blocks:
+    """The coordinates, followed by the `weight` if there is one."""
     width = len(axes) + bool(weight)
     vector = doubles_sql(axes)
     if weight:
@@ -61,5 +68,4 @@ def cached_blocks(points: DataFrame, axes: Axes, weight: str | None = None) -> I
             yield pa.record_batch({"block": [to_matrix(batch.column(0), width).tobytes(order="F")]})
 
     vectors = spread(points.selectExpr(f"{vector} AS vector"))
-    with cached(vectors.mapInArrow(pack, "block binary")) as frame:
-        yield Blocks(frame, width)
+    return Blocks(vectors.mapInArrow(pack, "block binary"), width)

@@ -18,6 +18,7 @@ from kentro.operators.assign import label_points
 from kentro.operators.incomplete import fill_gaps, fit_incomplete, with_known
 from kentro.operators.kmeans import kmeanspp
 from kentro.operators.lloyd import cluster_means, fit_lloyd
+from kentro.operators.projection import Projection
 from kentro.operators.scaling import (
     Standardizer,
     assign_most_similar,
@@ -25,6 +26,7 @@ from kentro.operators.scaling import (
     with_direction,
 )
 from kentro.plans import TOL
+from kentro.sources.run_folder import RunFolder
 from kentro.sources.scratch import Scratch, materialize, new_path
 from kentro.sources.tables import (
     FEATURE_DIM,
@@ -35,10 +37,14 @@ from kentro.sources.tables import (
     usable_readings,
     usable_vectors,
 )
+from kentro.sources.text import parse_points, read_lines, write_centroids, write_points
 
 EMBEDDING_DIM = 64
 TRAINING_END = datetime(2025, 3, 11, tzinfo=UTC)
 
+# A start for two standardized coordinates: a centroid in each quadrant.
+QUADRANTS = Model(enumerate(itertools.product((-1, 1), repeat=2)))
+
 
 def standardized_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster feature vectors on an equal footing, and report the centres in the original units."""
@@ -53,6 +59,24 @@ def standardized_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reduce_and_cluster(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Reduce feature vectors to their two principal coordinates, and cluster them in that plane.
+
+    The points go to `<output>/points` as lines `x y vector_id`, which any text job can read, and
+    the centroids to `<output>/model`. `explained` is the plane's share of the variance.
+    """
+    vectors = usable_vectors(spark, data_dir).select("vector_id", "features")
+    folder = RunFolder.create(spark, output or new_path(spark, "reduced"))
+    projection, exported = Projection.fit(vectors, FEATURES), (folder.root / "points").path
+    write_points(projection.transform(vectors, FEATURES), exported, extra="vector_id")
+    points = parse_points(read_lines(spark, exported)).selectExpr(
+        "bigint(extra) AS vector_id", "features[0] AS x", "features[1] AS y"
+    )
+    model = fit_lloyd(points, QUADRANTS, TOL).model
+    write_centroids(spark, model, folder.model.path)
+    return label_points(points, model).withColumn("explained", F.lit(projection.explained))
+
+
 def impute_from_clusters(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -126,8 +150,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = totals.select("o_custkey", "spend", (today - F.col("last_day")).alias("idle_days"))
     features = ("spend", "idle_days")
     scaled, axes = Standardizer.fit(customers, features).transform(customers, features)
-    corners = Model(enumerate(itertools.product((-1, 1), repeat=2)))
-    model = fit_lloyd(scaled, corners, TOL, axes=axes).model
+    model = fit_lloyd(scaled, QUADRANTS, TOL, axes=axes).model
     return label_points(scaled, model, axes).select("o_custkey", *features, "cluster_id")
 
 
