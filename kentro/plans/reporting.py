@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kentro.model import models_by_name
-from kentro.operators import profiles, quality, silhouettes
+from kentro.operators import outlines, profiles, quality, silhouettes
 from kentro.sources.tables import (
     FEATURE_CENTER,
     FEATURES,
@@ -66,6 +66,15 @@ def cluster_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.cluster_exemplars(points, model, count=5)
 
 
+def cluster_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each cluster into a polygon with its area, so that a huge table can be drawn.
+
+    The polygon is the convex hull of the 95 % of the cluster that lie nearest to its centroid.
+    """
+    points, model = usable_points(spark, data_dir, "point_id"), stored_model(spark, data_dir)
+    return outlines.cluster_outlines(points, model, percent=95)
+
+
 def cluster_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each cluster by its five commonest tags, ignoring letter case and outer spaces."""
     points, model = usable_points(spark, data_dir, "tag"), stored_model(spark, data_dir)
