@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from kentro.operators.lloyd import cluster_means, fit_lloyd
 from kentro.operators.quantiles import UNKNOWN, exact_percentile
 from kentro.sources.scratch import Scratch, materialize, new_path
 
+logger = logging.getLogger(__name__)
+
 # A class's prototypes have settled when an iteration lowers its cost by less than this share.
 _SETTLED_GAIN = 1e-4
 # Prototypes may classify worse than the class means by at most this share of the points.
@@ -32,10 +35,6 @@ _RANDOM_STARTS = 5
 _LOTS_PER_PROTOTYPE = 16
 
 
-class WeakPrototypesError(ValueError):
-    """No start led to prototypes that classify about as well as the plain class means."""
-
-
 def class_means(points: DataFrame, label: str, axes: Axes) -> DataFrame:
     """The `center` and `n_points` of each non-null `label`."""
     return cluster_means(points.where(F.isnotnull(label)), label, axes)
@@ -62,9 +61,10 @@ def class_prototypes(
     """Cluster each class on its own, giving `label, prototype_no, center`.
 
     A class gets fewer than `per_class` prototypes only if it has fewer distinct points. Starts are
-    drawn uniformly, since weighting by distance would favour wrongly labelled points. Prototypes
-    that lose more than `MAX_ACCURACY_LOSS` against the class means are never returned: other random
-    starts are tried, then one grown from the class means, and then `WeakPrototypesError` is raised.
+    drawn uniformly, since weighting by distance would favour wrongly labelled points. While the
+    prototypes lose more than `MAX_ACCURACY_LOSS` against the class means, other random starts are
+    tried, and then one grown from the class means. Classes that share their few locations can make
+    all of them fail. Then the most accurate are returned, with a warning.
     """
     spark, vector = points.sparkSession, vector_axes("vector", len(axes))
     labelled = points.where(F.isnotnull(label)).selectExpr(
@@ -75,12 +75,17 @@ def class_prototypes(
         target = accuracy(labelled, means, label, vector, key)
         draws = (uniform(salt(seed, attempt), key) for attempt in range(_RANDOM_STARTS))
         starts = (_best_locations(labelled, label, per_class, draw) for draw in draws)
+        best, reached = None, -math.inf
         for offers in itertools.chain(starts, [_certain(means, label)]):
             learnt = _learn(labelled, offers, label, per_class, vector, key, scratch)
-            if accuracy(labelled, learnt, label, vector, key) >= target - MAX_ACCURACY_LOSS:
-                renamed = learnt.withColumnRenamed("cluster_id", "prototype_no")
-                return materialize(renamed, new_path(spark, "prototypes"))
-    raise WeakPrototypesError(f"class means, at {target:.1%}, beat all prototypes found")
+            if (own := accuracy(labelled, learnt, label, vector, key)) > reached:
+                best, reached = learnt, own
+            if reached >= target - MAX_ACCURACY_LOSS:
+                break
+        else:
+            logger.warning("prototypes get %.3f right, but class means %.3f", reached, target)
+        renamed = best.withColumnRenamed("cluster_id", "prototype_no")
+        return materialize(renamed, new_path(spark, "prototypes"))
 
 
 def _learn(

@@ -274,14 +274,15 @@ def test_minibatches_go_on_while_they_gain(spark):
     assert brute_cost(points, model.centers) < 1.1 * brute_cost(points, full.centers)
 
 
-def test_weak_prototypes_are_never_returned(spark, monkeypatch):
+def test_weak_prototypes_come_with_a_warning_if_there_are_no_others(spark, monkeypatch, caplog):
     monkeypatch.setattr(classify, "_RANDOM_STARTS", 1)
     # Both classes get a prototype at both places, and the first name wins every tie.
     values = [("a", [0.0])] * 9 + [("a", [1.0]), ("b", [0.0])] + [("b", [1.0])] * 9
     rows = [(i, *value) for i, value in enumerate(values)]
     points = local_frame(spark, rows, "id bigint, label string, v array<double>").coalesce(1)
-    with pytest.raises(classify.WeakPrototypesError, match="90.0%"):
-        class_prototypes(points, "label", 2, vector_axes("v", 1), "id")
+    found = class_prototypes(points, "label", 2, vector_axes("v", 1), "id").collect()
+    assert sorted(found) == [(label, n, [n]) for label in "ab" for n in (0, 1)]
+    assert "get 0.500 right, but class means 0.900" in caplog.text
 
 
 def test_prototype_starts_shuffle_lots_and_not_vectors(spark):
