@@ -43,5 +43,8 @@ def join_skewed(
     `groupBy(keys)` before or after it. A redundant join column gives the join shuffles of its own.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    left, right = (side.withColumn("_route", F.xxhash64(*keys)) for side in (rows, other))
-    return left.join(right, [*keys, "_route"], how).drop("_route")
+    route, taken = "_route", {name.lower() for name in rows.columns + other.columns}
+    while route in taken:
+        route += "_"
+    left, right = (side.withColumn(route, F.xxhash64(*keys)) for side in (rows, other))
+    return left.join(right, [*keys, route], how).drop(route)
