@@ -167,3 +167,19 @@ def test_a_refit_is_published_once_and_only_if_it_helps(spark, tmp_path, result)
         assert [path.name for path in versions.iterdir()] == ["week=2025-02-24"]
     assert load_model(spark, f"{versions}/week=2025-02-24") == {0: (3, 0)}
     assert result(upkeep.refit_and_promote, point_feed=[]) == []
+
+
+def test_check_model_folders(result):
+    # The model lines, corrupt ones included, are made up for this test.
+    files = [
+        *[(0, "a", "7\t1 2"), (0, "b", "007\t3 4 note"), (0, "b", "2\t0 0"), (0, "_SUCCESS", None)],
+        *[(1, "b", "0\t1 2"), (1, "b", "1\tNaN 2"), (1, "a", ""), (1, "_SUCCESS", None)],
+        *[(2, "a", "0\t1 2"), (3, "a", None), (3, "_SUCCESS", None)],
+    ]
+    lines = [(line_id, "out", "lloyd", *line) for line_id, line in enumerate(files)]
+    assert [row[2:] for row in result(loading.check_model_folders, centroid_lines=lines)] == [
+        (0, True, 3, 0, None, None, 2, True),
+        (1, True, 3, 2, "b", "1\tNaN 2", 1, False),
+        (2, False, 1, 0, None, None, 1, False),
+        (3, True, 0, 0, None, None, 0, False),
+    ]
