@@ -1,7 +1,8 @@
 """A bit-sliced index of integer vectors, and exact top-k search on it (Rinfret et al., 2001).
 
 Slice b of an attribute is a bitmap over the rows, of bit b of their values. A query's weighted sum
-is built by adding bitmaps, 64 rows to a machine word, and is itself bit-sliced.
+is built by adding bitmaps, 64 rows to a machine word, and is itself bit-sliced. So a sum may have
+any number of bits. Numbers that need more than a machine word go in and out as Python integers.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ import numpy as np
 
 from kentro.llm.arrays import span_positions
 
-# Queries are searched side by side, as many as give bitmaps of about this many words together.
-_WORDS_AT_ONCE = 1024
+# Queries are searched side by side, as many as give each slice about this many words in all.
+_WORDS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -36,15 +37,21 @@ class SlicedBlock:
 
     def top(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
         """Rows of query id, row id and inner product: each query's best `k`, its own id apart."""
-        weights = np.zeros((len(queries), len(self.lows)), np.int64)
-        weights[:, : queries.shape[1]] = queries[:, : len(self.lows)]
-        step = max(1, _WORDS_AT_ONCE // self.slices.shape[2])
+        width = queries.shape[1]
+        if width < len(self.lows):
+            leading = SlicedBlock(self.ids, self.lows[:width], self.slices[:width])
+            return leading.top(query_ids, queries, k)
+        n_attributes, n_bits, n_words = self.slices.shape
+        weights = queries[:, :n_attributes]
+        greatest = (int(abs(weights).max()) + 1) * (int(abs(self.lows).max()) + 2**n_bits)
+        weights = weights.astype(np.int64 if greatest * n_attributes < 2**62 else object)
+        step = max(1, _WORDS_AT_ONCE // (n_attributes * n_words))
         found = []
         for first in range(0, len(weights), step):
             own_ids, own = query_ids[first : first + step], weights[first : first + step]
             sums = self._weighted_sums(own)
             query, row = _highest(sums, _bitmaps(self.ids != own_ids[:, None]), k)
-            scores = _values(sums, query, row) + self._offsets(own)[query]
+            scores = _values(sums, query, row, own.dtype) + self._offsets(own)[query]
             found.append(np.stack([own_ids[query], self.ids[row], scores]))
         return np.concatenate(found, axis=1)
 
@@ -67,7 +74,7 @@ class SlicedBlock:
         n_attributes, n_bits, n_words = self.slices.shape
         weight_bits = max(1, int(np.abs(weights).max()).bit_length())
         first_slices = ((weights < 0) * n_attributes + np.arange(n_attributes)).T * n_bits
-        is_set = np.abs(weights).T >> np.arange(weight_bits)[:, None, None] & 1
+        is_set = np.abs(weights).T >> np.arange(weight_bits)[:, None, None] & 1 == 1
         sums, carries = [], []
         while len(sums) < n_bits + weight_bits - 1 or carries:
             place = len(sums)
@@ -112,10 +119,10 @@ def _highest(sums: list[np.ndarray], allowed: np.ndarray, k: int) -> tuple[np.nd
     return np.append(query, tied_query[fills]), np.append(row, tied_row[fills])
 
 
-def _values(sums: list[np.ndarray], query: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """Read sums back out of their slices, modulo 2**64."""
-    bits = np.stack(sums[:64])[:, query, row // 64] >> (row % 64).astype(np.uint64) & 1
-    return (bits << np.arange(len(bits), dtype=np.uint64)[:, None]).sum(axis=0).view(np.int64)
+def _values(sums: list[np.ndarray], query: np.ndarray, row: np.ndarray, kind: type) -> np.ndarray:
+    """Read sums back out of their slices."""
+    bits = np.stack(sums)[:, query, row // 64] >> (row % 64).astype(np.uint64) & 1
+    return (bits.astype(kind) << np.arange(len(bits))[:, None]).sum(axis=0)
 
 
 def _bitmaps(flags: np.ndarray) -> np.ndarray:

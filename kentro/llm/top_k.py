@@ -1,112 +1,171 @@
 """Exact inner-product search over quantised vectors, on a bit-sliced index.
 
-The index is a table of blocks (`kentro.llm.bit_slices`). Every batch of queries meets every block
-in a task of bounded size, and only each query's best k of that block leave the task.
+The index is a table of blocks (`kentro.llm.bit_slices`). Queries that are measured to be few are
+broadcast, and the index is not shuffled. More are cut into batches as large as a block, and every
+batch meets every block in a task of bounded size. Only each query's best k of a block leave a task.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from kentro.llm.arrays import from_lists, owners, span_positions
 from kentro.llm.bit_slices import SlicedBlock
 from kentro.llm.corpus import MAX_TASKS, column, in_groups, keep, one_row_per_id
+from kentro.llm.packs import bucket_count
+from kentro.operators.joins import attach_values
 
+# A block, or a batch of queries, has about this many rows, and fewer if they hold more components.
 BLOCK_ROWS = 2**15
-BATCH_QUERIES = 2**9
+BLOCK_COMPONENTS = 2**22
+
+# Vectors share a block only with their kind: those of about their length and their magnitude.
+_PADDED_LENGTH = "shiftleft(1L, int(ceil(log2(greatest(size(vector), 1)))))"
+_MAGNITUDE = "1 + int(log2(greatest(array_max(vector), -array_min(vector), 1D)) / 16)"
+_MAGNITUDES = 128
+_KIND = f"{_PADDED_LENGTH} * {_MAGNITUDES} + {_MAGNITUDE}"
+
+# `beyond` is 1 for a score above all 64-bit numbers, and -1 for one below them.
+_FOUND = pa.schema(dict.fromkeys(["query_id", "vec_id", "score", "beyond"], pa.int64()))
 
 
 def quantise(
     rows: DataFrame, scale: float = 64, *, key: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
-    """`vec_id` and `vector`, in which each component x has become floor(scale * x).
+    """`vec_id` and `vector`, in which each component x has become floor(scale * x), as a double.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if the
-    vector is so long (over 3e9 once scaled) that an inner product might not fit 64 bits. Of rows
-    that share an id, the greatest vector stands.
+    A row takes no part if its id or vector is null, or if a component is null or not finite. All
+    others do, whatever their length and magnitude. Of rows that share an id, the greatest vector
+    stands. Other columns are ignored.
     """
-    scaled = F.transform(column(vector), lambda x: x.cast("double") * scale)
-    squares = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = rows.where(column(key).isNotNull() & (squares <= 9e18)).select(
+
+    def rounded_down(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2**52, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    is_finite = F.forall(column(vector), lambda x: F.abs(x.cast("double")) < math.inf)
+    usable = rows.where(column(key).isNotNull() & is_finite).select(
         column(key).cast("long").alias("vec_id"),
-        F.transform(scaled, lambda x: F.floor(x)).alias("vector"),
+        F.transform(column(vector), rounded_down).alias("vector"),
     )
     return one_row_per_id(keep(usable, "quantised"), "vec_id", "vector")
 
 
 def build_index(vectors: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Index every row of `quantise`'s result, in blocks of about `block_rows`, and store it."""
-    n_blocks = _n_parts(vectors, block_rows)
-    blocks = in_groups(vectors.withColumn("block", _part(n_blocks)), n_blocks, "block")
+    dealt, n_blocks = _deal(vectors, block_rows, partial(bucket_count, vectors.sparkSession))
+    blocks = in_groups(dealt.withColumnRenamed("part", "block"), n_blocks, "block")
     schema = "block int, ids binary, lows binary, slices binary"
     return keep(blocks.applyInArrow(_index_block, schema), "bit-slices")
 
 
 def search(
-    index: DataFrame, queries: DataFrame, k: int, batch_queries: int = BATCH_QUERIES
+    index: DataFrame, queries: DataFrame, k: int, batch_queries: int = BLOCK_ROWS
 ) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score` of the `k` highest inner products of each query.
 
     `queries` come from `quantise`. The row with a query's own id is no candidate, and ties go to
     the smaller id. Components that a shorter vector lacks count as 0. With fewer than `k`
-    candidates, all are returned, and with none, nothing.
+    candidates, all are returned, and with none, nothing. Scores are exact however large their terms
+    are. It is an error only if one that is to be returned does not fit 64 bits.
     """
     if k < 1:
         raise ValueError("k must be positive")
+    n_queries, n_components = queries.agg(F.count("*"), F.sum(F.size("vector"))).first()
+    if n_queries <= batch_queries and (n_components or 0) <= BLOCK_COMPONENTS:
+        found = _search_in_place(index, queries, k)
+    else:
+        found = _search_by_batch(index, queries, k, batch_queries)
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("beyond"), F.desc("score"), "vec_id")
+    ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    overflow = F.format_string("the score of %d and %d exceeds 64 bits", "query_id", "vec_id")
+    score = F.when(F.col("beyond") == 0, F.col("score")).otherwise(F.raise_error(overflow))
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
+
+
+def _search_in_place(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    batch = queries.selectExpr("vec_id", "vector", f"{_KIND} AS kind").toArrow()
+    shared = index.sparkSession.sparkContext.broadcast(batch)
+
+    def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks in batches:
+            yield from _best_rows(blocks, shared.value, k)
+
+    return index.mapInArrow(search_blocks, from_arrow_schema(_FOUND))
+
+
+def _search_by_batch(index: DataFrame, queries: DataFrame, k: int, batch_rows: int) -> DataFrame:
     n_blocks = (index.agg(F.max("block")).first()[0] or 0) + 1
-    n_batches = _n_parts(queries, batch_queries)
-    blocks = index.withColumn("batch", _every_part(n_batches))
-    batches = queries.select("vec_id", "vector", _part(n_batches).alias("batch")).withColumn(
-        "block", _every_part(n_blocks)
-    )
-    n_tasks, pair = min(n_blocks * n_batches, MAX_TASKS), ("block", "batch")
+    dealt, n_batches = _deal(queries, batch_rows, lambda total, most: -(-total // most))
     blocks, batches = (
-        side.repartition(n_tasks, *pair).groupBy(*pair) for side in (blocks, batches)
+        side.withColumn(name, F.expr(f"explode(sequence(0, {count - 1}))"))
+        .repartition(min(n_blocks * n_batches, MAX_TASKS), "block", "part")
+        .groupBy("block", "part")
+        for side, name, count in [(index, "part", n_batches), (dealt, "block", n_blocks)]
     )
-    found = blocks.cogroup(batches).applyInArrow(
-        lambda block, batch: _search_block(block, batch, k),
-        "query_id long, vec_id long, score long",
+    return blocks.cogroup(batches).applyInArrow(
+        lambda block, batch: pa.Table.from_batches(_best_rows(block, batch, k), _FOUND),
+        from_arrow_schema(_FOUND),
     )
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    rank = F.row_number().over(best_first).alias("rank")
-    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _n_parts(vectors: DataFrame, part_rows: int) -> int:
-    return max(1, -(-vectors.count() // part_rows))
+def _deal(
+    vectors: DataFrame, part_rows: int, count_parts: Callable[[int, int], int]
+) -> tuple[DataFrame, int]:
+    """The vectors with their `kind` and a `part` of that kind alone, and the number of parts."""
+    rows, spans, n_parts = vectors.selectExpr("vec_id", "vector", f"{_KIND} AS kind"), {}, 0
+    for kind, n_rows in sorted(rows.groupBy("kind").count().collect()):
+        fitting = BLOCK_COMPONENTS // math.prod(divmod(kind, _MAGNITUDES))
+        spans[kind] = n_parts, min(count_parts(n_rows, max(1, min(part_rows, fitting))), n_rows)
+        n_parts = sum(spans[kind])
+    part = "int(first + pmod(xxhash64(vec_id), int(n))) AS part"
+    dealt = attach_values(rows, "kind", spans, ["first", "n"]).selectExpr(*rows.columns, part)
+    return dealt, max(n_parts, 1)
 
 
-def _part(n_parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")
-
-
-def _every_part(n_parts: int) -> Column:
-    return F.expr(f"explode(sequence(0, {n_parts - 1}))")
+def _whole(values: np.ndarray) -> np.ndarray:
+    """Whole doubles as 64-bit integers, or if any is too large for that, as Python's."""
+    if abs(values).max() < 2**62:
+        return values.astype(np.int64)
+    return np.frompyfunc(int, 1, 1)(values)
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     values, lengths = from_lists(vectors)
-    matrix = np.zeros((len(lengths), lengths.max(initial=1)), np.int64)
+    matrix = np.zeros((len(lengths), lengths.max(initial=1)))
     matrix[owners(lengths), span_positions(0, lengths)] = values.to_numpy()
-    return matrix
+    return _whole(matrix)
 
 
 def _index_block(rows: pa.Table) -> pa.Table:
     block = SlicedBlock.of(rows["vec_id"].to_numpy(), _matrix(rows["vector"]))
-    arrays = {"ids": block.ids, "lows": block.lows, "slices": block.slices}
+    arrays = {"ids": block.ids, "lows": block.lows.astype(float), "slices": block.slices}
     packed = {name: [values.tobytes()] for name, values in arrays.items()}
     return pa.table({"block": rows["block"][:1], **packed})
 
 
-def _search_block(stored: pa.Table, batch: pa.Table, k: int) -> pa.Table:
-    found = np.zeros((3, 0), np.int64)
-    if len(stored) and len(batch):
-        (row,) = stored.to_pylist()
-        ids, lows = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["lows"], np.int64)
-        slices = np.frombuffer(row["slices"], np.uint64).reshape(len(lows), -1, -(-len(ids) // 64))
-        block = SlicedBlock(ids, lows, slices)
-        found = block.top(batch["vec_id"].to_numpy(), _matrix(batch["vector"]), k)
-    return pa.table(list(found), ["query_id", "vec_id", "score"])
+def _best_rows(
+    blocks: pa.Table | pa.RecordBatch, batch: pa.Table, k: int
+) -> Iterator[pa.RecordBatch]:
+    kinds = batch["kind"].to_numpy()
+    for own in (batch.filter(kinds == kind) for kind in np.unique(kinds)):
+        queries = own["vec_id"].to_numpy(), _matrix(own["vector"])
+        for stored in zip(blocks["ids"], blocks["lows"], blocks["slices"], strict=True):
+            query_ids, vec_ids, scores = _load_block(*stored).top(*queries, k)
+            clipped = np.clip(scores, -(2**63), 2**63 - 1)
+            columns = query_ids, vec_ids, clipped, np.sign(scores - clipped)
+            yield pa.record_batch([values.astype(np.int64) for values in columns], _FOUND)
+
+
+def _load_block(ids: pa.Scalar, lows: pa.Scalar, slices: pa.Scalar) -> SlicedBlock:
+    ids, lows = np.frombuffer(ids.as_py(), np.int64), _whole(np.frombuffer(lows.as_py()))
+    shape = len(lows), -1, -(-len(ids) // 64)
+    return SlicedBlock(ids, lows, np.frombuffer(slices.as_py(), np.uint64).reshape(shape))

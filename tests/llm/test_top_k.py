@@ -1,11 +1,14 @@
 import math
+import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from kentro.frames import local_frame
 from kentro.llm.bit_slices import SlicedBlock
 from kentro.llm.top_k import build_index, quantise, search
+from tests.helpers import most_rows, plan_of
 from tests.llm.corpora import with_clutter
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -31,17 +34,55 @@ def test_a_block_gives_exact_scores_and_breaks_ties_by_id(n_rows, low, high):
     assert sorted(found.T.tolist()) == sorted([query, *rest] for query, _, *rest in expected)
 
 
-def test_search_across_blocks_with_odd_rows(spark):
+@pytest.mark.parametrize("bits", [31, 62, 200])
+def test_sums_may_have_any_number_of_bits(bits):
+    rng = random.Random(bits)
+    rows = {n: [rng.randrange(-(2**bits), 2**bits) for _ in range(3)] for n in range(20)}
+    ids, vectors = np.arange(20), np.array([*rows.values()], object)
+    found = SlicedBlock.of(ids, vectors).top(ids, vectors, 4).T.tolist()
+    assert sorted(found) == sorted([query, *rest] for query, _, *rest in brute_top(rows, rows, 4))
+
+
+@pytest.mark.parametrize("batch_queries", [80, 1000])
+def test_search_across_blocks_with_odd_rows(spark, batch_queries):
     values = np.random.default_rng(13).normal(0, 0.03, (300, 5)).tolist()
-    good = dict(enumerate([*values, values[0], values[0], [], [0.5], [0.1] * 900]))
-    bad = [None, [None], [math.nan], [math.inf], [-math.inf], [1e30]]
+    good = dict(enumerate([*values, values[0], values[0], [], [0.5], [0.1] * 900, [-1e15]]))
+    bad = [None, [None], [math.nan], [math.inf], [-math.inf]]
     rows = [*good.items(), (0, good[0]), (1, [-9.0]), (None, [1.0]), *enumerate(bad, start=900)]
     vectors = quantise(with_clutter(local_frame(spark, rows, SCHEMA), "vector", "score", "block"))
-    found = search(build_index(vectors, 100), vectors.where("vec_id % 2 = 0"), 20, batch_queries=80)
+    found = search(build_index(vectors, 100), vectors.where("vec_id % 2 = 0"), 20, batch_queries)
     exact = {key: [math.floor(64 * x) for x in vector] for key, vector in good.items()}
     assert sorted(found.collect()) == brute_top(exact, range(0, len(good), 2), 20)
 
 
+def test_huge_vectors_take_part_until_a_returned_score_overflows(spark):
+    rows = [[1, 0, 0], [0.5, 0, 0], [5e7, 0, 0], [-3e38, 0, 0], [0.25, 1e300, 1e300], [1, 9, -9]]
+    vectors = quantise(local_frame(spark, enumerate(rows), SCHEMA))
+    index, queries = build_index(vectors), vectors.where("vec_id IN (0, 4)")
+    assert sorted(search(index, queries, 2).collect()) == [
+        *((0, 1, 2, 204_800_000_000), (0, 2, 5, 4096)),
+        *((4, 1, 2, 51_200_000_000), (4, 2, 0, 1024)),
+    ]
+    with pytest.raises(PySparkException, match="and 3 exceeds 64 bits"):
+        search(index, queries, 5).collect()
+
+
+def test_a_very_long_vector_enlarges_no_other_block(spark):
+    rows = [*([n / 64, 1] for n in range(1000)), [1] * 100_000]
+    index = build_index(quantise(local_frame(spark, enumerate(rows), SCHEMA)))
+    shapes = [(len(row.ids) // 8, len(row.lows) // 8) for row in index.collect()]
+    assert sorted(shapes) == [(1, 100_000), (1000, 2)]
+
+
+def test_the_index_is_copied_once_per_block_of_queries_and_not_at_all_for_few(spark):
+    vectors = spark.range(100_000).selectExpr("id AS vec_id", "array(double(id % 7)) AS vector")
+    index = build_index(vectors.limit(50))
+    found = search(index, vectors, 1)
+    assert len(found.collect()) == 100_000
+    assert most_rows(found, "slices") == 4 * index.count() == 4
+    assert plan_of(search(index, vectors.limit(30_000), 1)).count("Exchange") == 1
+
+
 def test_empty_table(spark):
     vectors = quantise(local_frame(spark, [], SCHEMA))
     assert search(build_index(vectors), vectors, 3).collect() == []
