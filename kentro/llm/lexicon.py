@@ -8,16 +8,19 @@ evidence share one slightly negative log-odds.
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kentro.llm.arrays import look_up, mix
 from kentro.llm.texts import ALPHANUMERIC, Texts, heads, text_chunks
+from kentro.operators.joins import join_skewed
 
 N_FOLDS = 4
 
@@ -50,10 +53,24 @@ class Lexicon:
         return scores
 
 
-def fit_lexicons(examples: DataFrame, max_entries: int) -> list[Lexicon]:
-    """From rows of `text`, `label` and `fold`: a lexicon without each fold, then one with all.
+def fit_lexicons(entries: DataFrame) -> list[Lexicon]:
+    """From the stored result of `count_entries`: a lexicon without each fold, then one with all.
 
-    Spark does the counting. Only the `max_entries` most frequent entries are collected.
+    Spark tests every entry against chance. An entry can get a score only if it or one of its
+    prefixes passes, so just the entries that share their shortest prefix with one are collected.
+    """
+    totals = entries.where("level = 0").first()
+    passing = (_may_be_toxic(totals, left_out) for left_out in range(N_FOLDS + 1))
+    stemmed = entries.withColumn("stem", F.col("head").bitwiseAND(_PREFIX_MASKS[1]))
+    stems = stemmed.where(functools.reduce(operator.or_, passing)).select("stem").distinct()
+    related = join_skewed(stemmed.where("level > 0"), stems, "stem", "left_semi").drop("stem")
+    return lexicons_of(related.unionByName(entries.where("level = 0")).toArrow())
+
+
+def count_entries(examples: DataFrame) -> DataFrame:
+    """From rows of `text`, `label` and `fold`: every token and prefix with two sightings or more.
+
+    Column `n_<label>_<fold>` counts an entry's sightings outside that fold.
     """
     sightings = (
         examples.mapInArrow(_sightings, "token long, head long, context long, label int, fold int")
@@ -67,17 +84,18 @@ def fit_lexicons(examples: DataFrame, max_entries: int) -> list[Lexicon]:
     }
     keys = ", ".join([*(f"head & {mask}L" for mask in _PREFIX_MASKS), "token"])
     frequency = F.expr(f"n_0_{N_FOLDS} + n_1_{N_FOLDS}")
-    table = (
+    return (
         sightings.groupBy("token", "head")
         .agg(*(F.expr(count).alias(name) for name, count in counts.items()))
         .selectExpr("*", f"posexplode(array({keys})) AS (level, key)")
         .groupBy("level", "key")
         .agg(F.min("head").alias("head"), *(F.sum(name).alias(name) for name in counts))
         .where(frequency > 1)
-        .orderBy(frequency.desc(), "level", "key")
-        .limit(max_entries)
-        .toArrow()
     )
+
+
+def lexicons_of(table: pa.Table) -> list[Lexicon]:
+    """`fit_lexicons`, for entries that are in memory."""
     found = {name: table[name].to_numpy() for name in table.column_names}
     entries = found["level"], found["key"].view(np.uint64), found["head"].view(np.uint64)
     return [
@@ -86,6 +104,18 @@ def fit_lexicons(examples: DataFrame, max_entries: int) -> list[Lexicon]:
     ]
 
 
+def _may_be_toxic(totals: Row | None, left_out: int) -> Column:
+    """The test of `_evidence` against chance, made a little easier to allow for rounding."""
+    names = [f"n_{label}_{left_out}" for label in (0, 1)]
+    if not (totals and all(totals[name] for name in names)):
+        return F.lit(False)
+    share = F.greatest(sum(map(F.col, names)), F.lit(1)) / sum(totals[name] for name in names)
+    clean, toxic = (
+        F.col(name) * F.log(F.greatest(name, F.lit(1)) / (share * totals[name])) for name in names
+    )
+    return (toxic > 0) & (clean + toxic >= _LEAST_EVIDENCE - 1e-3)
+
+
 def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's distinct tokens, with a hash of the two neighbours that they first have."""
     for batch in batches:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kentro.llm.arrays import bounds_of, to_struct
 from kentro.llm.corpus import add_columns, column, labelled_sample
-from kentro.llm.lexicon import N_FOLDS, Lexicon, fit_lexicons
+from kentro.llm.lexicon import N_FOLDS, Lexicon, count_entries, fit_lexicons
 from kentro.llm.optimize import minimize, sigmoid
 from kentro.llm.shingles import shingle_sets
 from kentro.llm.texts import ALPHANUMERIC, Texts, heads, text_chunks
@@ -127,20 +127,19 @@ def fit_toxicity(
     key: str = "doc_id",
     text: str = "text",
     max_examples: int = 12_000,
-    max_entries: int = 2**17,
     significance: float = 0.05,
 ) -> ToxicityModel:
     """Learn from at most `max_examples` whole labelled texts, chosen by hash; above 0 is toxic.
 
-    The lexicon is drawn from their `max_entries` most frequent tokens and prefixes. Both
-    calibrations scan each example with a lexicon that has not seen it. Null ids and labels are
-    passed over, and a repeated id counts once, as toxic if any of its labels is. With no toxic
-    example, nothing is found toxic.
+    Every token of those texts is considered. Equal texts with the same label count once, and no
+    other example is left out. Both calibrations scan each example with a lexicon that has not seen
+    it. Null ids and labels are passed over, and a repeated id counts once, as toxic if any of its
+    labels is. With no toxic example, nothing is found toxic.
     """
     sample = labelled_sample(docs, labels, label, key, text, max_examples)
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.materialize(_distinct_examples(sample))
-        *unseen, lexicon = fit_lexicons(examples, max_entries)
+        *unseen, lexicon = fit_lexicons(scratch.materialize(count_entries(examples)))
         model = ToxicityModel(lexicon, significance)
         is_toxic, n_tokens, best, _ = _scan_unseen(examples, model, unseen)
         model = replace(model, **fit_extreme_values(best[~is_toxic], n_tokens[~is_toxic]))
@@ -184,7 +183,7 @@ def fit_extreme_values(best: np.ndarray, n_tokens: np.ndarray) -> dict[str, floa
 
 
 def _distinct_examples(sample: DataFrame) -> DataFrame:
-    """Deal examples into folds, keeping one per label of the near copies with one least shingle."""
+    """Deal the distinct texts into folds by their least shingle, which near copies mostly share."""
 
     def least_shingles(texts: pa.Array) -> pa.StructArray:
         shingles, sizes = shingle_sets(texts, n_words=5)
@@ -192,11 +191,12 @@ def _distinct_examples(sample: DataFrame) -> DataFrame:
         least[sizes > 0] = shingles.view(np.int64)[bounds_of(sizes)[:-1][sizes > 0]]
         return to_struct(least=least)
 
-    return (
-        add_columns(sample, least_shingles, "least long", F.col("text"))
-        .groupBy("least", F.expr("int(label > 0) AS label"))
-        .agg(F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text"))
-        .withColumn("fold", F.pmod(F.hash("least"), F.lit(N_FOLDS)))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
+    distinct = sample.groupBy(digest, F.expr("int(label > 0) AS label")).agg(
+        F.min("doc_id").alias("doc_id"), F.max("text").alias("text")
+    )
+    return add_columns(distinct, least_shingles, "least long", F.col("text")).selectExpr(
+        "doc_id", "label", "text", f"pmod(hash(least), {N_FOLDS}) AS fold"
     )
 
 

@@ -1,13 +1,22 @@
 import itertools
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from kentro.frames import local_frame
+from kentro.llm import toxicity
+from kentro.llm.corpus import keep
+from kentro.llm.lexicon import N_FOLDS, count_entries, fit_lexicons
+from kentro.llm.texts import ALPHANUMERIC, Texts, heads
 from kentro.llm.toxicity import fit_extreme_values, fit_toxicity, maximal_segments, score_toxicity
+from tests.helpers import watch
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clutter, words
 
 LABELS = "doc_id long, toxic int"
@@ -32,6 +41,54 @@ def brute_segments(scores: list[int], first: int = 0) -> list[tuple[int, int]]:
     return [*before, (first + a, first + b - 1), *after]
 
 
+def tokens_of(text: str) -> list[bytes]:
+    return re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower())
+
+
+def token_scores(lexicon, tokens: list[bytes]) -> list[float]:
+    own = Texts.of(pa.array(tokens, pa.binary())).words(ALPHANUMERIC)
+    scores = lexicon.log_odds(own.hashes(), heads(own.data, own.starts, own.lengths))
+    return [score or lexicon.background for score in scores]
+
+
+def brute_log_odds(examples: list[tuple], left_out: int, wanted: list[bytes]) -> list[float]:
+    """Each token's score, refined from its shortest prefix to the whole token."""
+
+    def entries(token: bytes) -> list[tuple]:
+        return [(n_bytes, token[:n_bytes]) for n_bytes in (4, 6, 7, None)]
+
+    def counted(rows: list[tuple]) -> Counter:
+        sightings = set()
+        for text, label, _ in rows:
+            own = [None, *tokens_of(text), None]
+            sightings |= {(label, *own[own.index(token) - 1 :][:3]) for token in own[1:-1]}
+        return Counter((own[0], key) for own in sightings for key in ["all", *entries(own[2])])
+
+    everywhere, n = counted(examples), counted([row for row in examples if row[2] != left_out])
+    odds, chance = n[1, "all"] / n[0, "all"], n[1, "all"] / (n[0, "all"] + n[1, "all"])
+
+    def is_entry(key: tuple) -> bool:
+        return everywhere[0, key] + everywhere[1, key] > 1 and n[0, key] + n[1, key] > 0
+
+    def evidence(key: tuple, share: float) -> float:
+        parts = (n[1, key], share), (n[0, key], 1 - share)
+        return sum(own * math.log(own / (n[0, key] + n[1, key]) / p) for own, p in parts if own)
+
+    def score(token: bytes) -> float:
+        known = 0.0
+        for key in filter(is_entry, entries(token)):
+            expected = odds / (odds + math.exp(-known))
+            prior = expected + chance
+            own = math.log((n[1, key] + prior) / (n[0, key] + 2 - prior) / odds)
+            if own >= 2 and evidence(key, chance) >= 8 or known and evidence(key, expected) >= 2:
+                known = own if own >= 2 else 0.0
+        return known
+
+    listed = {key for _, key in n if key[0] is None and is_entry(key) and score(key[1])}
+    clean, toxic = (n[label, "all"] - sum(n[label, key] for key in listed) + 1 for label in (0, 1))
+    return [score(token) or min(math.log(toxic / clean / odds), -1e-3) for token in wanted]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(18)
@@ -50,6 +107,51 @@ def test_the_scan_finds_all_maximal_segments(scores):
     assert [own[:2] for own in maximal_segments(peaks, -2)] == brute_segments(scores)
 
 
+def test_log_odds_match_plain_counting_in_every_fold(spark):
+    rng = random.Random(23)
+    examples = [(made_up_text(rng, n % 9 == 0), int(n % 9 == 0), n % N_FOLDS) for n in range(250)]
+    examples += [(f"{prose(rng, 2)} grobnikal {prose(rng, 2)}", 0, n % N_FOLDS) for n in range(9)]
+    table = local_frame(spark, examples, "text string, label int, fold int")
+    wanted = tokens_of(" ".join([*INSULTS, "grobnikal grobnix zurfs", prose(rng, 3000)]))
+    for left_out, lexicon in enumerate(fit_lexicons(keep(count_entries(table), "entries"))):
+        expected = brute_log_odds(examples, left_out, wanted)
+        assert token_scores(lexicon, wanted) == pytest.approx(expected)
+        assert [own > 0 for own in expected[:7]] == [True] * 4 + [False, True, True]
+
+
+def test_scores_match_a_plain_search_of_all_segments(spark, model):
+    rng = random.Random(24)
+    gaps = (rng.choices([0, 1, 250], k=n % 4 + 1) for n in range(12))
+    texts = [f" {rng.choice(INSULTS)} ".join(prose(rng, n) for n in own) for own in gaps]
+    for row in score_toxicity(documents(spark, enumerate(texts)), model).collect():
+        scores = token_scores(model.lexicon, tokens_of(row.text))
+        sums = [sum(scores[first : last + 1]) for first, last in brute_segments(scores)]
+        chances = [-math.expm1(-len(scores) * math.exp(model.log_k - model.rate * s)) for s in sums]
+        significant = [p for p in chances if p <= model.significance]
+        evidence = -sum(map(math.log, significant or [min(chances, default=1)]))
+        assert [own.p_value for own in row.passages] == pytest.approx(significant)
+        logit = model.slope * evidence + model.intercept
+        assert row.score == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
+def test_a_rare_insult_is_found_among_very_many_commoner_tokens(spark):
+    rng, common = random.Random(25), [f"{n:05}word" for n in range(50_000)]
+    clean = [" ".join(rng.sample(common, len(common))) for _ in range(4)]
+    texts = [*clean, *(f"{n} zurf" for n in range(3))]
+    labels = local_frame(spark, [(n, int(n >= len(clean))) for n in range(len(texts))], LABELS)
+    fitted = fit_toxicity(documents(spark, enumerate(texts)), labels)
+    assert token_scores(fitted.lexicon, [b"zurf"])[0] > 2
+
+
+def test_only_equal_texts_count_once(spark, monkeypatch):
+    rng, scans = random.Random(26), watch(monkeypatch, toxicity, "_scan_unseen")
+    footer = prose(rng, 20)
+    texts = [f"{prose(rng, 20)} {footer}" for _ in range(2000)]
+    labels = local_frame(spark, [(n, n % 2) for n in range(2100)], LABELS)
+    fit_toxicity(documents(spark, enumerate(texts + texts[:100])), labels)
+    assert [len(is_toxic) for _, (is_toxic, *_) in scans] == [2000, 2000]
+
+
 def test_a_known_extreme_value_law_is_recovered():
     rng = np.random.default_rng(19)
     n_tokens = rng.integers(10, 2000, 20_000)
