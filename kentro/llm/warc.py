@@ -1,8 +1,8 @@
 """Writing web pages as dictionary-compressed WARC archives, and reading them back.
 
-An archive (`.warc.zst`) begins with a skippable frame that holds a Zstandard dictionary. Every
-record is then a frame of its own, so it can be fetched by its offset, while the dictionary supplies
-the headers and markup that records have in common.
+An archive begins with a skippable frame that holds a Zstandard dictionary. Every record is then a
+frame of its own, so it can be fetched by its offset, while the dictionary supplies the headers and
+markup that records have in common.
 """
 
 from __future__ import annotations
@@ -23,16 +23,17 @@ from kentro.llm import warc_format
 from kentro.llm.corpus import broadcast_if_small, working_space
 from kentro.llm.texts import text_chunks
 from kentro.operators.joins import join_skewed
-from kentro.sources.folders import Folder, for_each_name
+from kentro.sources.folders import Folder
 from kentro.sources.scratch import Scratch
 
-SUFFIX = ".warc.zst"
 ARCHIVE_BYTES = 32 * 2**20
 DICTIONARY_BYTES = 110 * 2**10
+SAMPLE_BYTES = 8 * 2**20
 
-# The dictionary is built from about this many records, each up to this many bytes of payload.
-SAMPLE_RECORDS = 2000
-SAMPLE_PAYLOAD_BYTES = 16 * 2**10
+# A record's headers take about this many bytes besides its URL.
+_HEADER_BYTES = 512
+# No record may take more than one part in so many of the sample.
+_LEAST_SAMPLE_RECORDS = 16
 
 # The extension field that carries a page's id.
 _PAGE_ID = "Page-ID"
@@ -68,6 +69,7 @@ def write_archives(
     min_revisit_bytes: int = 1000,
     level: int = 6,
     archive_bytes: int = ARCHIVE_BYTES,
+    sample_bytes: int = SAMPLE_BYTES,
 ) -> None:
     """Write a record for each row of `page_id`, `url` and `html` into the new folder `path`.
 
@@ -77,18 +79,21 @@ def write_archives(
     `about:blank`, and white space and control characters in a URL are percent-encoded. A page may
     have any length, other columns are ignored, and an empty table gives a folder without archives.
 
-    Spark's own file writer stores the archives, so any file system that it reaches will do, and a
-    task that fails or runs twice leaves nothing behind.
+    The dictionary is built from whole records, drawn by hash, of `sample_bytes` in all. That
+    affects only how well the records are compressed.
+
+    Spark's own file writer commits the archives, so any file system that it reaches will do, a task
+    that fails or runs twice leaves nothing behind, and `_SUCCESS` comes last. The files hold
+    `.warc.zst` data, but keep the ending that this writer gives them: `warc-zst-<number>-<id>.txt`.
     """
-    folder = Folder(pages.sparkSession, path)
-    folder.refuse_existing()
+    Folder(pages.sparkSession, path).refuse_existing()
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.selectExpr(
         "bigint(page_id) AS page_id",
         "string(url) AS url",
         "binary(coalesce(string(html), '')) AS payload",
     )
-    dictionary = _build_dictionary(pages, date)
+    dictionary = _build_dictionary(_sample(pages, sample_bytes), date)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = (batch[chunk] for batch in batches for chunk in text_chunks(batch["payload"]))
@@ -99,23 +104,33 @@ def write_archives(
     with working_space(pages.sparkSession) as scratch:
         marked = _with_originals(pages, min_revisit_bytes, scratch)
         archives = marked.mapInArrow(write, "archive binary").selectExpr("string(archive)")
-        archives.write.option("maxRecordsPerFile", 1).text(path, compression="none", lineSep="\n")
-    _name_archives(folder)
+        options = {"maxRecordsPerFile": 1, "mapreduce.output.basename": "warc-zst"}
+        archives.write.options(**options).text(path, compression="none", lineSep="\n")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, *, finished_only: bool = True) -> DataFrame:
     """A row for each response and revisit record of the archives in the folder `path`.
 
     A revisit has a null `payload`, and `refers_to` holds its response's `record_id`.
     `payload_digest` is the stated SHA-1 in hex. A task holds one compressed archive at a time, and
     a damaged archive is an error.
+
+    So is a folder without `_SUCCESS`, as its writer may have stopped halfway. For archives that
+    came from elsewhere, pass `finished_only=False`; `path` may then be a glob pattern.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
+    if finished_only and not Folder(spark, path).is_finished():
+        raise FileNotFoundError(f"no finished archive folder at {path}")
+    files = spark.read.format("binaryFile").load(path)
     return files.select("path", "content").mapInArrow(_read, from_arrow_schema(_RECORD))
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
-    """Fill the `columns` of revisits from their responses, whose page is `response_page_id`."""
+    """Fill the `columns` of revisits from their responses, whose page is `response_page_id`.
+
+    They are null for a revisit whose response is missing. Repeated records each keep their row, and
+    of responses that share a record id, the greatest fills in. Records of any other type, or of
+    none, are left out. Other columns may have any name, and an empty table stays empty.
+    """
     response = F.max(F.struct(F.col("page_id").alias("response_page_id"), *columns))
     responses = (
         records.where("record_type = 'response'")
@@ -144,10 +159,22 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int, scratch: Scratch)
     return join_skewed(digested, originals, "digest", "left").drop("digest", "n")
 
 
-def _build_dictionary(pages: DataFrame, date: str) -> bytes:
-    share = min(1.0, SAMPLE_RECORDS / max(1, pages.count()))
-    heads = pages.withColumn("payload", F.substring("payload", 1, SAMPLE_PAYLOAD_BYTES))
-    sample = heads.sample(share, seed=0).limit(2 * SAMPLE_RECORDS).toArrow().to_pylist()
+def _sample(pages: DataFrame, sample_bytes: int) -> list[dict]:
+    """The pages that come first by hash, for as long as they fit. Only sizes are fetched ahead."""
+    most = sample_bytes // _HEADER_BYTES + 1
+    size = F.length("payload") + F.zeroifnull(F.octet_length("url")) + _HEADER_BYTES
+    lot = F.shiftrightunsigned(F.xxhash64(*pages.columns), 1)
+    drawn = pages.withColumns({"lot": lot, "size": size}).where(
+        (F.col("lot") < 2.0**63 * most / max(1, pages.count()))
+        & (F.col("size") <= sample_bytes // _LEAST_SAMPLE_RECORDS)
+    )
+    lots = drawn.select("lot", "size").orderBy("lot").limit(most).toArrow()
+    beyond = lots["lot"].to_numpy()[lots["size"].to_numpy().cumsum() > sample_bytes]
+    fitting = drawn.where(F.col("lot") < int(beyond[0])) if len(beyond) else drawn
+    return fitting.toArrow().sort_by("lot").select(pages.columns).to_pylist()
+
+
+def _build_dictionary(sample: list[dict], date: str) -> bytes:
     # The trainer refuses fewer than a handful of samples, so it also gets opening records.
     records = [_info_record(date, number) for number in range(16)]
     records += [_page_record(date, **page) for page in sample]
@@ -216,17 +243,6 @@ def _archives(
         yield b"".join([*parts, closing])
 
 
-def _name_archives(folder: Folder) -> None:
-    """Give the committed files their suffix: one more rename each, after the committer's own."""
-
-    def rename(name: str) -> None:
-        (folder / name).move_to(folder / (name.removesuffix(".txt") + SUFFIX))
-
-    files = folder.spark.read.format("binaryFile").load(folder.path).where("length > 0")
-    paths = files.select("path").coalesce(1).toLocalIterator()
-    for_each_name(rename, (path.rpartition("/")[2] for (path,) in paths))
-
-
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = []
     for batch in batches:

@@ -1,6 +1,7 @@
 import hashlib
 import io
 import random
+import shutil
 import struct
 
 import pytest
@@ -47,7 +48,7 @@ def test_pages_come_back_and_large_copies_are_revisits(spark, folder):
 
 
 def test_a_plain_decoder_reads_an_archive_with_its_embedded_dictionary(folder):
-    archives = [path.read_bytes() for path in folder.glob("*.warc.zst")]
+    archives = [path.read_bytes() for path in folder.glob("warc-zst-*")]
     assert len(archives) > N_TASKS
     with_dictionary = without = 0
     for data in archives:
@@ -71,7 +72,39 @@ def test_a_plain_decoder_reads_an_archive_with_its_embedded_dictionary(folder):
 def test_a_cut_off_archive_is_an_error(folder):
     # Deliberately damaged for this test.
     with pytest.raises(ValueError, match="cut off"):
-        list(warc_format.read_frames(next(folder.glob("*.warc.zst")).read_bytes()[:-20]))
+        list(warc_format.read_frames(next(folder.glob("warc-zst-*")).read_bytes()[:-20]))
+
+
+def test_an_unfinished_folder_is_refused(spark, folder, tmp_path):
+    shutil.copy(next(folder.glob("warc-zst-*")), tmp_path / "one.warc.zst")
+    with pytest.raises(FileNotFoundError, match="no finished archive folder"):
+        warc.read_archives(spark, str(tmp_path))
+    some = warc.read_archives(spark, f"{tmp_path}/*.warc.zst", finished_only=False)
+    assert 0 < some.count() < len(made_up_pages())
+
+
+@pytest.mark.parametrize("n_tasks", [1, 3])
+def test_the_dictionary_sample_has_whole_pages_within_its_budget(spark, n_tasks):
+    payload = "binary(repeat('x', if(id % 50 = 0, 1000000, 20000 + int(id))))"
+    pages = spark.range(0, 500, 1, n_tasks).selectExpr("id", "string(NULL)", payload)
+    sample = warc._sample(pages.toDF("page_id", "url", "payload"), sample_bytes=1_000_000)
+    assert all(len(page["payload"]) == 20_000 + page["page_id"] for page in sample)
+    assert 950_000 < sum(len(page["payload"]) for page in sample) < 1_000_000
+
+
+def test_odd_records_are_resolved(spark):
+    rows = [(1, "response", "a", None, "x")] * 2 + [(2, "revisit", "b", "a", None)] * 2
+    rows += [(3, "revisit", "c", "gone", None), (4, "revisit", None, None, None), (None,) * 5]
+    schema = "page_id long, record_type string, record_id string, refers_to string, payload string"
+    records = with_clutter(local_frame(spark, rows, schema), "response", "response_page_id")
+    found = warc.resolve_revisits(records, "payload").collect()
+    assert sorted((row.page_id, row.payload, row.response_page_id) for row in found) == [
+        *[(1, "x", None)] * 2,
+        *[(2, "x", 1)] * 2,
+        *[(3, None, None), (4, None, None)],
+    ]
+    assert {row[name] for row in found for name in ("_route", "response")} == {"mine"}
+    assert warc.resolve_revisits(records.limit(0), "payload").collect() == []
 
 
 def test_an_existing_folder_is_refused(spark, folder):
