@@ -7,86 +7,51 @@ leaves are its sentences, which end at a space after `.`, `!` or `?`. They locat
 text that is one long line.
 
 `merkle_tree` and `compare_trees` are column functions, which treat every row on its own and touch
-no other column. `take_snapshot` and `compare_snapshots` apply them to two versions of a corpus.
+no other column. `take_snapshot` and `compare_snapshots` apply them to two versions of a corpus, and
+`compare_versions` to texts in one row. The trees are built and compared in `kentro.llm.forest`.
 """
 
 from __future__ import annotations
 
-import hashlib
-import itertools
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
+from kentro.frames import quoted
+from kentro.llm.arrays import to_struct
 from kentro.llm.corpus import (
+    add_columns,
     broadcast_if_small,
+    column,
     id_and_text,
     keep,
     one_row_per_id,
     use_small_batches,
 )
-
-# Below the root, digests are cut to this many bytes.
-DIGEST_BYTES = 16
-# Without blank lines or headings, a section has this many paragraphs on average.
-PARAGRAPHS_PER_SECTION = 8
-
-# A prefix for each level keeps a node from being passed off as one of another level.
-_SENTENCE, _PARAGRAPH, _SECTION, _ROOT = b"\0", b"\1", b"\2", b"\3"
-
-_TREE = pa.struct(
-    {
-        "root": pa.string(),
-        "section_digests": pa.binary(),
-        "section_sizes": pa.list_(pa.int32()),
-        "paragraph_digests": pa.binary(),
-        "paragraph_sizes": pa.list_(pa.int32()),
-        "sentence_digests": pa.binary(),
-        "sentence_lengths": pa.list_(pa.int32()),
-    }
-)
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_DIFFERENCE = pa.struct(
-    {"equal": pa.bool_(), "likeness": pa.float64(), "removed": _SPANS, "added": _SPANS}
-)
-
-
-class Tree(NamedTuple):
-    """Digests stand end to end. A size counts a node's children, and a length code points."""
-
-    root: str
-    section_digests: bytes
-    section_sizes: list[int]
-    paragraph_digests: bytes
-    paragraph_sizes: list[int]
-    sentence_digests: bytes
-    sentence_lengths: list[int]
-
-
-class Difference(NamedTuple):
-    equal: bool
-    likeness: float
-    removed: list[tuple[int, int]]
-    added: list[tuple[int, int]]
+from kentro.llm.forest import DIFFERENCE, TREE, Forest
+from kentro.llm.texts import text_chunks
 
 
 def merkle_tree(text: Column) -> Column:
-    """The `Tree` of each whole text, whose `root` is its fingerprint. A null text is empty."""
+    """The `TREE` of each whole text, whose `root` is its fingerprint. A null text is empty."""
+    arrow_type = to_arrow_type(StructType.fromDDL(TREE))
 
-    @F.arrow_udf(from_arrow_type(_TREE))
-    def trees(texts: pa.Array) -> pa.Array:
-        return pa.array((build_tree(own.as_py() or "") for own in texts), _TREE, size=len(texts))
+    @F.arrow_udf(TREE)
+    def trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in text_chunks(texts):
+                yield Forest.of(texts[rows]).store().cast(arrow_type)
 
     return trees(F.make_valid_utf8(text.cast("string")))
 
 
 def compare_trees(old: Column, new: Column) -> Column:
-    """The `Difference` of two trees, for which their texts are not needed; null if either is null.
+    """The `DIFFERENCE` of two trees, for which their texts are not needed; null if either is null.
 
     `removed` and `added` are the spans, in code points, of the sentences that only the old or only
     the new text has. `likeness` is the share of both texts outside those spans, from 0 to 1. What
@@ -94,15 +59,41 @@ def compare_trees(old: Column, new: Column) -> Column:
     first, then paragraphs, then sentences, and of repeated ones the first.
     """
 
-    @F.arrow_udf(from_arrow_type(_DIFFERENCE))
+    @F.arrow_udf(DIFFERENCE)
     def differences(olds: pa.Array, news: pa.Array) -> pa.Array:
-        pairs = ((a.as_py(), b.as_py()) for a, b in zip(olds, news, strict=True))
-        found = (a and b and difference(Tree(**a), Tree(**b)) for a, b in pairs)
-        return pa.array(found, _DIFFERENCE, size=len(olds))
+        forest = Forest.load(pa.concat_arrays([olds, news]))
+        return forest.differences(*np.arange(2 * len(olds)).reshape(2, -1))
 
     return differences(old, new)
 
 
+def compare_versions(docs: DataFrame, *versions: str, text: str = "text") -> DataFrame:
+    """Add the `fingerprint` of each text, and compare it with the texts in the columns `versions`.
+
+    Each version gets a `<version>_fingerprint`, and `to_<version>` as by `compare_trees`. No tree
+    leaves its task, and a text that stands several times in neighbouring rows is hashed once.
+
+    Texts are taken whole, a null one is empty, and every row is treated on its own, so repeated
+    rows fare alike. Columns with the names of the results are replaced.
+    """
+    fields = {"fingerprint": "string"}
+    for name in versions:
+        fields |= {f"{name}_fingerprint": "string", f"to_{name}": f"struct<{DIFFERENCE}>"}
+
+    def compare(*columns: pa.Array) -> pa.StructArray:
+        texts = pa.concat_arrays(columns).fill_null("").dictionary_encode()
+        forest = Forest.of(texts.dictionary)
+        own, *others = texts.indices.to_numpy().reshape(len(columns), -1)
+        results = [forest.roots.take(own)]
+        for other in others:
+            results += [forest.roots.take(other), forest.differences(own, other)]
+        return to_struct(**dict(zip(fields, results, strict=True)))
+
+    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in fields.items())
+    texts = (F.make_valid_utf8(column(name).cast("string")) for name in (text, *versions))
+    return add_columns(docs, compare, schema, *texts)
+
+
 def take_snapshot(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's `doc_id` and `tree`, to be stored and compared with a later snapshot.
 
@@ -134,97 +125,3 @@ def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
     return changes.join(edits, "doc_id", "left").select(
         "doc_id", "change", "edit.likeness", "edit.removed", "edit.added"
     )
-
-
-def build_tree(text: str) -> Tree:
-    lines = text.split("\n")
-    split_lines = [*map(_sentences, lines)]
-    sentences = [*itertools.chain.from_iterable(split_lines)]
-    leaves = _digests(_SENTENCE, map(str.encode, sentences))
-    paragraph_sizes = [*map(len, split_lines)]
-    paragraphs = _parents(_PARAGRAPH, leaves, paragraph_sizes)
-    section_sizes = _section_sizes(lines, paragraphs)
-    sections = _parents(_SECTION, paragraphs, section_sizes)
-    root = hashlib.sha256(_ROOT + sections).hexdigest()
-    lengths = [*map(len, sentences)]
-    return Tree(root, sections, section_sizes, paragraphs, paragraph_sizes, leaves, lengths)
-
-
-def difference(old: Tree, new: Tree) -> Difference:
-    """Descend from the roots, opening only the branches that the other tree lacks."""
-    if old.root == new.root:
-        return Difference(True, 1.0, [], [])
-    gone, come = _unmatched(
-        _nodes(old.section_digests, range(len(old.section_sizes))),
-        _nodes(new.section_digests, range(len(new.section_sizes))),
-    )
-    gone, come = _unmatched(
-        _nodes(old.paragraph_digests, _children(old.section_sizes, gone)),
-        _nodes(new.paragraph_digests, _children(new.section_sizes, come)),
-    )
-    gone, come = _unmatched(
-        _nodes(old.sentence_digests, _children(old.paragraph_sizes, gone)),
-        _nodes(new.sentence_digests, _children(new.paragraph_sizes, come)),
-    )
-    removed, added = _spans(old.sentence_lengths, gone), _spans(new.sentence_lengths, come)
-    # Each sentence weighs one more than its length, so that empty ones count too.
-    total = sum(sum(tree.sentence_lengths) + len(tree.sentence_lengths) for tree in (old, new))
-    edited = sum(end - start + 1 for start, end in removed + added)
-    return Difference(False, 1 - edited / total, removed, added)
-
-
-def _sentences(line: str) -> list[str]:
-    return line.replace(". ", ".\n").replace("! ", "!\n").replace("? ", "?\n").split("\n")
-
-
-def _section_sizes(lines: list[str], digests: bytes) -> list[int]:
-    cuts = [
-        number + 1
-        for number, (line, following) in enumerate(itertools.pairwise(lines))
-        if not line.strip()
-        or following.startswith("#")
-        or digests[number * DIGEST_BYTES] % PARAGRAPHS_PER_SECTION == 0
-    ]
-    return [end - start for start, end in itertools.pairwise([0, *cuts, len(lines)])]
-
-
-def _digests(level: bytes, contents: Iterable[bytes]) -> bytes:
-    return b"".join([hashlib.sha256(level + own).digest()[:DIGEST_BYTES] for own in contents])
-
-
-def _parents(level: bytes, children: bytes, sizes: list[int]) -> bytes:
-    bounds = itertools.accumulate((size * DIGEST_BYTES for size in sizes), initial=0)
-    return _digests(level, (children[start:end] for start, end in itertools.pairwise(bounds)))
-
-
-def _nodes(digests: bytes, numbers: Iterable[int]) -> dict[int, bytes]:
-    return {n: digests[n * DIGEST_BYTES : (n + 1) * DIGEST_BYTES] for n in numbers}
-
-
-def _children(sizes: list[int], parents: list[int]) -> Iterator[int]:
-    firsts = [0, *itertools.accumulate(sizes)]
-    return itertools.chain.from_iterable(range(firsts[n], firsts[n + 1]) for n in parents)
-
-
-def _unmatched(old: dict[int, bytes], new: dict[int, bytes]) -> tuple[list[int], list[int]]:
-    """The nodes of each side that are left once equal digests have been paired off."""
-    return [*_surplus(old, new)], [*_surplus(new, old)]
-
-
-def _surplus(nodes: dict[int, bytes], others: dict[int, bytes]) -> Iterator[int]:
-    unused = Counter(others.values())
-    for number, digest in nodes.items():
-        if unused.get(digest):
-            unused[digest] -= 1
-        else:
-            yield number
-
-
-def _spans(lengths: list[int], sentences: list[int]) -> list[tuple[int, int]]:
-    """Where the ascending `sentences` stand in the text, with neighbours joined."""
-    starts = [0, *itertools.accumulate(length + 1 for length in lengths)]
-    spans: list[tuple[int, int]] = []
-    for number in sentences:
-        follows = spans and spans[-1][1] + 1 == starts[number]
-        spans.append((spans.pop()[0] if follows else starts[number], starts[number + 1] - 1))
-    return spans

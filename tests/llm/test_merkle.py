@@ -1,7 +1,11 @@
+import hashlib
+import itertools
 import random
 import re
-from collections import Counter
+from collections import Counter, namedtuple
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,19 +13,58 @@ from pyspark.sql import functions as F
 
 from kentro.frames import local_frame
 from kentro.llm import corpus
+from kentro.llm.forest import Forest
 from kentro.llm.merkle import (
-    build_tree,
     compare_snapshots,
     compare_trees,
-    difference,
+    compare_versions,
     merkle_tree,
     take_snapshot,
 )
+from kentro.llm.neighbours import with_next_text
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clutter
 
 TEXTS = st.text("ab#é \n", max_size=25)
 PUNCTUATED = st.lists(st.sampled_from(["a", "é", ". ", "! ", "?", " ", "\n", "#"])).map("".join)
 
+Difference = namedtuple("Difference", "equal likeness removed added")
+
+
+def plain_root(text: str | None) -> str:
+    def digest(level: int, *parts: bytes) -> bytes:
+        return hashlib.sha256(bytes([level]) + b"".join(parts)).digest()[: 32 if level == 3 else 16]
+
+    sections, is_closed = [], True
+    for line in (text or "").split("\n"):
+        own = digest(1, *(digest(0, part.encode()) for part in re.split(r"(?<=[.!?]) ", line)))
+        if is_closed or line.startswith("#"):
+            sections.append([])
+        sections[-1].append(own)
+        is_closed = not line.strip() or own[0] % 8 == 0
+    return digest(3, *(digest(2, *section) for section in sections)).hex()
+
+
+def sentences(*texts: str) -> Counter:
+    return Counter(part for text in texts for part in re.split(r"\n|(?<=[.!?]) ", text))
+
+
+def plain_likeness(old: str, new: str) -> float:
+    shared = sum(len(sentence) + 1 for sentence in (sentences(old) & sentences(new)).elements())
+    return 2 * shared / (len(old) + len(new) + 2)
+
+
+def difference(old: str, new: str) -> Difference:
+    """Compare two texts between other pairs, as in a batch."""
+    forest = Forest.of(pa.array([old + new, old, None, new]))
+    found = forest.differences(np.array([0, 1, 3]), np.array([3, 3, 2]))[1].as_py()
+    spans = ([tuple(span.values()) for span in found[name]] for name in ("removed", "added"))
+    return Difference(found["equal"], found["likeness"], *spans)
+
+
+@given(st.lists(TEXTS | PUNCTUATED | st.text("a\n\r\x1c\x85\u2003") | st.none(), min_size=1))
+def test_roots_match_hashing_each_text_by_itself(texts):
+    assert Forest.of(pa.array(texts, pa.string())).roots.to_pylist() == [*map(plain_root, texts)]
+
 
 @given(TEXTS, TEXTS)
 def test_roots_test_equality_and_likeness_counts_shared_paragraphs(old, new):
@@ -30,7 +73,7 @@ def test_roots_test_equality_and_likeness_counts_shared_paragraphs(old, new):
         if paragraph in unused:
             unused.remove(paragraph)
             shared += len(paragraph) + 1
-    found = difference(build_tree(old), build_tree(new))
+    found = difference(old, new)
     assert found.equal == (old == new)
     assert found.likeness == pytest.approx(2 * shared / (len(old) + len(new) + 2))
     added = [part for start, end in found.added for part in new[start:end].split("\n")]
@@ -39,25 +82,21 @@ def test_roots_test_equality_and_likeness_counts_shared_paragraphs(old, new):
 
 @given(PUNCTUATED, PUNCTUATED)
 def test_descending_finds_what_comparing_all_sentences_finds(old, new):
-    def sentences(*texts: str) -> Counter:
-        return Counter(part for text in texts for part in re.split(r"\n|(?<=[.!?]) ", text))
-
-    found = difference(build_tree(old), build_tree(new))
+    found = difference(old, new)
     before, after = sentences(old), sentences(new)
     assert found.equal == (old == new)
     assert sentences(*(old[start:end] for start, end in found.removed)) == before - after
     assert sentences(*(new[start:end] for start, end in found.added)) == after - before
-    shared = sum(len(sentence) + 1 for sentence in (before & after).elements())
-    assert found.likeness == pytest.approx(2 * shared / (len(old) + len(new) + 2))
+    assert found.likeness == pytest.approx(plain_likeness(old, new))
 
 
 def test_an_edit_is_located_within_a_single_paragraph():
-    found = difference(build_tree("One. Two? Three! Four."), build_tree("One. Two? 3! Four."))
+    found = difference("One. Two? Three! Four.", "One. Two? 3! Four.")
     assert (found.removed, found.added) == ([(10, 16)], [(10, 12)])
 
 
 def test_a_new_line_break_changes_the_root_but_no_sentence():
-    assert difference(build_tree("One. Two."), build_tree("One.\nTwo.")) == (False, 1.0, [], [])
+    assert difference("One. Two.", "One.\nTwo.") == (False, 1.0, [], [])
 
 
 def test_edits_are_located_and_leave_other_sections_alone():
@@ -65,13 +104,12 @@ def test_edits_are_located_and_leave_other_sections_alone():
     paragraphs = [prose(rng, 10) for _ in range(400)]
     changed = [*paragraphs[:5], "inserted", *paragraphs[5:200], "new", "text", *paragraphs[201:]]
     old, new = "\n".join(paragraphs), "\n".join(changed)
-    before, after = build_tree(old), build_tree(new)
-    found = difference(before, after)
+    found = difference(old, new)
     assert [old[start:end] for start, end in found.removed] == [paragraphs[200]]
     assert [new[start:end] for start, end in found.added] == ["inserted", "new\ntext"]
-    digests = before.section_digests
+    digests, later = Forest.of(pa.array([old, new])).store().field("section_digests").to_pylist()
     sections = [digests[start : start + 16] for start in range(0, len(digests), 16)]
-    assert len(sections) > 30 and sum(own not in after.section_digests for own in sections) <= 3
+    assert len(sections) > 30 and sum(own not in later for own in sections) <= 3
 
 
 def test_odd_rows(spark):
@@ -84,11 +122,25 @@ def test_odd_rows(spark):
         compare_trees(tree, F.when(F.col("text") == "x", tree))["equal"],
     )
     assert compared.collect() == [
-        (build_tree(text or "").root, float(text == "x"), text == "x" or None) for text in texts
+        (plain_root(text), float(text == "x"), text == "x" or None) for text in texts
     ]
     assert compared.limit(0).collect() == []
 
 
+def test_odd_documents_are_compared_with_their_next_and_with_another_version(spark):
+    texts = [*ODD_TEXTS, "x", "x", "One. Two.\n" * 50_000, "One. Two. Six."]
+    paired = with_next_text(documents(spark, [*enumerate(texts), (3, "x"), (None, None)]))
+    docs = with_clutter(paired.selectExpr("*", "nullif(left(text, 9), '') AS `a.c`"), "fingerprint")
+    rows = compare_versions(docs, "following", "a.c").collect()
+    assert len(rows) == len(texts) + 2
+    for row, name in itertools.product(rows, ["following", "a.c"]):
+        roots = row.fingerprint, row[f"{name}_fingerprint"]
+        assert roots == (plain_root(row.text), plain_root(row[name]))
+        likeness = plain_likeness(row.text, row[name] or "")
+        assert row[f"to_{name}"].likeness == pytest.approx(likeness)
+    assert compare_versions(docs.limit(0), "following").collect() == []
+
+
 @pytest.fixture(scope="module")
 def snapshots(spark) -> list:
     unchanged = [*enumerate(ODD_TEXTS, start=10)] * 2
