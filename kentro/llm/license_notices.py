@@ -1,5 +1,10 @@
 """What the license scan looks for by default. A caller may pass any other list."""
 
+from __future__ import annotations
+
+import itertools
+from collections.abc import Iterator
+
 # Phrases that give their label wherever their words stand next to each other.
 PHRASES = (
     ("mit", "mit license"),
@@ -7,48 +12,98 @@ PHRASES = (
     ("gpl", "general public license"),
 )
 
-# Sentences from the standard notices and texts of widely used licenses, with their labels.
-TEMPLATES = (
-    ("agpl", "GNU Affero General Public License"),
-    ("all-rights-reserved", "All rights reserved."),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("apache", "You may obtain a copy of the License at www.apache.org/licenses/LICENSE-2.0"),
-    ("apache", "SPDX-License-Identifier: Apache-2.0"),
-    (
-        "bsd",
+# The standard notices of widely used licenses, and titles that can mean nothing else.
+_NOTICES = {
+    "all-rights-reserved": ["All rights reserved."],
+    "apache": [
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+        "except in compliance with the License.",
+        "www.apache.org/licenses/LICENSE-2.0",
+        "Apache License, Version 2.0",
+        "Apache License 2.0",
+        "Apache 2.0 License",
+        "License: Apache 2.0",
+    ],
+    "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
-    ),
-    ("bsd", "SPDX-License-Identifier: BSD"),
-    ("cc-by", "Creative Commons Attribution 4.0 International"),
-    ("cc-by-nc", "CC BY-NC 4.0"),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    ("cc-by-nd", "CC BY-ND 4.0"),
-    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
-    ("cc-by-sa", "CC BY-SA 4.0"),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    ("cc0", "CC0 1.0 Universal"),
-    (
-        "gpl",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation",
-    ),
-    ("gpl", "Licensed under the GNU General Public License"),
-    ("gpl", "SPDX-License-Identifier: GPL"),
-    (
-        "isc",
+        "BSD 2-Clause",
+        "BSD 3-Clause",
+        "2-Clause BSD",
+        "3-Clause BSD",
+    ],
+    "cc0": ["CC0 1.0", "Creative Commons Zero", "creativecommons.org/publicdomain/zero"],
+    "isc": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted",
-    ),
-    ("lgpl", "GNU Lesser General Public License"),
-    (
-        "mit",
+        "without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies."
+    ],
+    "mit": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        "software and associated documentation files, to deal in the Software without restriction",
-    ),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Licensed under the MIT License"),
-    ("mit", "SPDX-License-Identifier: MIT"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("unlicense", "This is free and unencumbered software released into the public domain."),
+        'software and associated documentation files (the "Software"), to deal in the Software '
+        "without restriction, including without limitation the rights to use, copy, modify, merge, "
+        "publish, distribute, sublicense, and/or sell copies of the Software"
+    ],
+    "mpl": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License",
+        "MPL 1.1",
+        "MPL 2.0",
+    ],
+    "unlicense": ["This is free and unencumbered software released into the public domain."],
+}
+
+# Labels that are also their licenses' short names, and the ways in which such a name is stated.
+_SHORT_NAMES = ["agpl", "apache", "bsd", "cc0", "gpl", "isc", "lgpl", "mit", "mpl", "unlicense"]
+_STATEMENTS = [
+    "SPDX-License-Identifier: {}",
+    "licensed under {}",
+    "licensed under the {}",
+    "under the {} license",
+    "under the terms of the {} license",
+]
+
+# The GNU licenses, with their titles and versions, and the notice that they share.
+_GNU = {
+    "agpl": ("GNU Affero General Public License", ["3.0"]),
+    "gpl": ("GNU General Public License", ["2.0", "3.0"]),
+    "lgpl": ("GNU Lesser General Public License", ["2.1", "3.0"]),
+}
+_GNU_NOTICE = (
+    "is free software: you can redistribute it and/or modify it under the terms of the {} as "
+    "published by the Free Software Foundation"
 )
+
+# The Creative Commons licenses: their versions, their sets of further terms, and those spelled out.
+_CC_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
+_CC_TERMS = [["nc"], ["nc", "nd"], ["nc", "sa"], ["nd"], ["sa"]]
+_CC_SPELLINGS = {
+    "nc": ["NonCommercial", "Non-Commercial"],
+    "nd": ["NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"],
+    "sa": ["ShareAlike", "Share Alike"],
+}
+_CC_ABBREVIATIONS = ["CC BY", "Creative Commons BY", "creativecommons.org/licenses/by"]
+
+
+def _templates() -> Iterator[tuple[str, str]]:
+    for label, wordings in _NOTICES.items():
+        yield from ((label, wording) for wording in wordings)
+    for label, statement in itertools.product(_SHORT_NAMES, _STATEMENTS):
+        yield label, statement.format(label)
+    for label, (title, versions) in _GNU.items():
+        yield from [(label, title), (label, _GNU_NOTICE.format(title)), (label, f"the GNU {label}")]
+        for version in versions:
+            yield label, f"{label} {version}"
+            yield from ((label, own.format(f"{label}v{version[0]}")) for own in _STATEMENTS)
+    # Plain attribution begins every other name, so it counts only with what must follow it.
+    for name in ["Creative Commons Attribution", *_CC_ABBREVIATIONS]:
+        yield from (("cc-by", f"{name} {ending}") for ending in [*_CC_VERSIONS, "License"])
+    for terms in _CC_TERMS:
+        label = "-".join(["cc-by", *terms])
+        yield from ((label, "-".join([name, *terms])) for name in _CC_ABBREVIATIONS)
+        for spelled in itertools.product(*map(_CC_SPELLINGS.get, terms)):
+            yield label, "-".join(["Creative Commons Attribution", *spelled])
+
+
+# Each template's label and wording.
+TEMPLATES = tuple(_templates())

@@ -1,9 +1,10 @@
 """Scanning documents for license notices, by an exact set-similarity join with templates.
 
-Tokens are runs of letters, digits and characters beyond ASCII, with A-Z lower-cased. By default, a
-block of text ends at a blank line, or at a line break after `.`, `!` or `?`, so a wrapped sentence
-stays whole. A block matches a template if it contains at least a given share of the template's
-distinct tokens.
+Words are runs of letters, digits and characters beyond ASCII, with A-Z lower-cased. A token is a
+run of consecutive words, so a text must have a template's words in the template's order. By
+default, a block of text ends at a blank line, or at a line break after `.`, `!` or `?`, so a
+wrapped sentence stays whole. A block matches a template if it contains at least a given share of
+the template's distinct tokens.
 
 Tokens are ordered from rare to common by their frequency in the whole corpus. Prefix, length and
 positional filters (Xiao et al., 2008) then leave few pairs to verify, and lose none.
@@ -11,6 +12,7 @@ positional filters (Xiao et al., 2008) then leave few pairs to verify, and lose
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
@@ -25,6 +27,7 @@ from kentro.llm.arrays import (
     bounds_of,
     changes,
     look_up,
+    mix,
     owners,
     runs,
     span_positions,
@@ -43,7 +46,8 @@ _BLOCK_ENDS = {"notice": b".!?\n", "paragraph": b"\n", "document": b""}
 
 _RESULTS = (
     "n_words long, mentions array<struct<label string, word long>>, "
-    "matches array<struct<label string, template int, start long, end long, containment double>>"
+    "matches array<struct<label string, template int, start long, end long, containment double, "
+    "outranked boolean>>"
 )
 _LOW = 0xFFFFFFFF
 
@@ -53,6 +57,7 @@ def scan_licenses(
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     threshold: float = 0.9,
     *,
+    token_words: int = 3,
     block: Literal["notice", "paragraph", "document"] = "notice",
     phrases: Sequence[tuple[str, str]] = PHRASES,
     text: str = "text",
@@ -64,6 +69,10 @@ def scan_licenses(
     of its first `word`. Every row is scanned on its own and in full. A null or empty text has no
     words and empty lists. Columns with the names of the results are replaced.
 
+    A match is `outranked`, and says nothing about the license, if a template with another label has
+    all its matched tokens in that block, and either more or a higher containment. So "CC BY-NC-ND"
+    is not also "CC BY-NC". A token has `token_words` words, and no template may have fewer.
+
     A template matches within one block. For longer templates, let a `block` be a "paragraph", which
     only a blank line ends, or for the full text of a license, the whole "document".
 
@@ -71,72 +80,82 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1 or block not in _BLOCK_ENDS:
         raise ValueError(f"threshold must be in (0, 1], and block one of {', '.join(_BLOCK_ENDS)}")
-    vocabulary = _Vocabulary([wording for _, wording in [*templates, *phrases]], _BLOCK_ENDS[block])
+    vocabulary = _Vocabulary([wording for _, wording in templates], token_words)
+    phrase_words = _Vocabulary([wording for _, wording in phrases], token_words=1)
     only_texts = docs.select(column(text).cast("string").alias("text"))
-    frequencies = _block_frequencies(only_texts, vocabulary)
-    index = _TemplateIndex(vocabulary.spelled[: len(templates)], frequencies, threshold)
-    spelled_phrases = vocabulary.spelled[len(templates) :]
+    frequencies = _block_frequencies(only_texts, vocabulary, block)
+    index = _TemplateIndex(vocabulary.spelled, frequencies, threshold)
     template_labels, phrase_labels = (
         pa.array([label for label, _ in listed], pa.string()) for listed in (templates, phrases)
     )
 
     def scan(texts: pa.Array) -> pa.StructArray:
-        tokens = vocabulary.read(texts)
+        chunk = _Chunk.of(texts, block)
         return to_struct(
-            n_words=tokens.words.counts,
-            mentions=_mentions(tokens, spelled_phrases, phrase_labels),
-            matches=_matches(tokens, index, template_labels),
+            n_words=chunk.words.counts,
+            mentions=_mentions(chunk, phrase_words, phrase_labels),
+            matches=_matches(chunk, vocabulary, index, template_labels),
         )
 
     return add_columns(docs, scan, _RESULTS, column(text))
 
 
-class _Tokens(NamedTuple):
-    """A chunk of texts: which of its `words` are `known`, as which `tokens`, and its blocks."""
+class _Chunk(NamedTuple):
+    """Some texts, their words, and the number of the word at which each block begins."""
 
     texts: Texts
     words: Words
-    known: np.ndarray
-    tokens: np.ndarray
+    hashes: np.ndarray
     block_bounds: np.ndarray
 
-    def block_sets(self, ranks: np.ndarray) -> np.ndarray:
-        """The distinct `block << 32 | rank of token`, in order."""
-        blocks = owners(np.diff(self.known.searchsorted(self.block_bounds)))
-        entries = np.sort(blocks << 32 | ranks[self.tokens])
-        return entries[changes(entries)]
+    @classmethod
+    def of(cls, values: pa.Array, block: str) -> _Chunk:
+        texts = Texts.of(values)
+        words = texts.words(ALPHANUMERIC)
+        breaks = np.flatnonzero(texts.data == ord("\n"))
+        before = texts.data[breaks - 1 - (texts.data[breaks - 1] == ord("\r"))]
+        ends = breaks[np.isin(before, list(_BLOCK_ENDS[block]))]
+        block_bounds = np.union1d(words.starts.searchsorted(ends), words.bounds)
+        return cls(texts, words, words.hashes(), block_bounds)
+
+    def tokens(self, n_words: int) -> np.ndarray:
+        """A hash of the run of `n_words` from each word on, whether or not it leaves its block."""
+        rolled = self.hashes
+        for step in range(1, n_words):
+            rolled = mix(rolled[:-1]) + self.hashes[step:]
+        return rolled
 
 
 class _Vocabulary:
-    """The tokens of the templates and phrases. No other token can add to an overlap."""
+    """The tokens of some wordings. No other token can add to an overlap."""
 
-    def __init__(self, wordings: list[str], block_ends: bytes):
-        self._block_ends = list(block_ends)
-        words = Texts.of(pa.array(wordings, pa.string())).words(ALPHANUMERIC)
-        if not words.counts.all() or len(words.starts) > MAX_TEMPLATE_TOKENS:
+    def __init__(self, wordings: list[str], token_words: int):
+        chunk = _Chunk.of(pa.array(wordings, pa.string()), "document")
+        counts = chunk.words.counts - token_words + 1
+        if token_words < 1 or (counts < 1).any() or counts.sum() > MAX_TEMPLATE_TOKENS:
             raise ValueError(f"templates need a token each, and {MAX_TEMPLATE_TOKENS} at most")
-        self.hashes, tokens = np.unique(words.hashes(), return_inverse=True)
-        self.spelled = np.split(tokens, words.bounds[1:])[:-1]
+        held = chunk.tokens(token_words)[span_positions(chunk.words.bounds[:-1], counts)]
+        self.hashes, tokens = np.unique(held, return_inverse=True)
+        self.spelled, self._token_words = np.split(tokens, bounds_of(counts)[1:])[:-1], token_words
 
-    def read(self, values: pa.Array) -> _Tokens:
-        texts = Texts.of(values)
-        words = texts.words(ALPHANUMERIC)
-        breaks = np.flatnonzero(texts.data == ord("\n"))
-        before = texts.data[breaks - 1 - (texts.data[breaks - 1] == ord("\r"))]
-        ends = breaks[np.isin(before, self._block_ends)]
-        block_bounds = np.union1d(words.starts.searchsorted(ends), words.bounds)
-        return _Tokens(texts, words, *look_up(self.hashes, words.hashes()), block_bounds)
+    def block_sets(self, chunk: _Chunk, ranks: np.ndarray) -> np.ndarray:
+        """The distinct `block << 32 | rank of token`, in order."""
+        firsts, tokens = look_up(self.hashes, chunk.tokens(self._token_words))
+        blocks = chunk.block_bounds.searchsorted(firsts, "right") - 1
+        is_inside = firsts + self._token_words <= chunk.block_bounds[blocks + 1]
+        entries = np.sort((blocks << 32 | ranks[tokens])[is_inside])
+        return entries[changes(entries)]
 
 
-def _block_frequencies(texts: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
+def _block_frequencies(texts: DataFrame, vocabulary: _Vocabulary, block: str) -> np.ndarray:
     """In how many blocks of the whole corpus each token of the vocabulary stands."""
     tokens = np.arange(len(vocabulary.hashes))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros_like(tokens)
         for batch in batches:
-            for chunk in text_chunks(batch["text"]):
-                entries = vocabulary.read(batch["text"][chunk]).block_sets(tokens)
+            for rows in text_chunks(batch["text"]):
+                entries = vocabulary.block_sets(_Chunk.of(batch["text"][rows], block), tokens)
                 counts += np.bincount(entries & _LOW, minlength=len(tokens))
         yield pa.record_batch({"token": tokens[counts > 0], "n": counts[counts > 0]})
 
@@ -154,7 +173,7 @@ class _TemplateIndex:
         share = Fraction(threshold).limit_denominator()
         self.sizes = np.array([len(own) for own in sets], np.int64)
         self._needed = np.array([math.ceil(share * len(own)) for own in sets], np.int64)
-        self._members = np.concatenate([np.zeros(0, np.int64), *sets])
+        self._sets, self._members = sets, np.concatenate([np.zeros(0, np.int64), *sets])
         templates = owners(self.sizes)
         # A token is in the prefix if the needed overlap can still be reached from it on.
         remaining = self.sizes[templates] - span_positions(0, self.sizes)
@@ -179,6 +198,22 @@ class _TemplateIndex:
         matched = overlaps >= self._needed[templates]
         return blocks[matched], templates[matched], overlaps[matched]
 
+    def outranked(
+        self, entries: np.ndarray, blocks: np.ndarray, templates: np.ndarray, labels: np.ndarray
+    ) -> np.ndarray:
+        """Mark the matches for which one of the same block, with another label, accounts better."""
+        marks = np.zeros(len(blocks), bool)
+        for block in np.unique(blocks[changes(labels) & ~changes(blocks)]):
+            first, end = entries.searchsorted([block << 32, block + 1 << 32])
+            held, found = set(entries[first:end] & _LOW), {}
+            for match in range(*blocks.searchsorted([block, block + 1])):
+                tokens = self._sets[templates[match]]
+                found[match] = held.intersection(tokens), -len(tokens)
+            for own, other in itertools.permutations(found, 2):
+                # Sets compare by inclusion, and of equal ones the smaller template's is greater.
+                marks[own] |= labels[own] != labels[other] and found[own] < found[other]
+        return marks
+
     def _overlaps(
         self, entries: np.ndarray, blocks: np.ndarray, templates: np.ndarray
     ) -> np.ndarray:
@@ -189,28 +224,32 @@ class _TemplateIndex:
         return np.bincount(owners(sizes)[present], minlength=len(sizes))
 
 
-def _matches(tokens: _Tokens, index: _TemplateIndex, labels: pa.Array) -> pa.ListArray:
-    blocks, templates, overlaps = index.join(tokens.block_sets(index.ranks))
-    words = tokens.words
-    firsts, lasts = tokens.block_bounds[blocks], tokens.block_bounds[blocks + 1] - 1
+def _matches(
+    chunk: _Chunk, vocabulary: _Vocabulary, index: _TemplateIndex, labels: pa.Array
+) -> pa.ListArray:
+    entries, words = vocabulary.block_sets(chunk, index.ranks), chunk.words
+    blocks, templates, overlaps = index.join(entries)
+    firsts, lasts = chunk.block_bounds[blocks], chunk.block_bounds[blocks + 1] - 1
     n_matches = np.diff(firsts.searchsorted(words.bounds))
-    origins = np.repeat(tokens.texts.bounds[:-1], n_matches)
+    origins = np.repeat(chunk.texts.bounds[:-1], n_matches)
     matches = to_struct(
         label=labels.take(templates),
         template=templates,
         start=words.starts[firsts] - origins,
         end=words.starts[lasts] + words.lengths[lasts] - origins,
         containment=overlaps / index.sizes[templates],
+        outranked=index.outranked(entries, blocks, templates, np.array(labels)[templates]),
     )
     return to_lists(matches, n_matches)
 
 
-def _mentions(tokens: _Tokens, phrases: list[np.ndarray], labels: pa.Array) -> pa.ListArray:
-    bounds, found = tokens.words.bounds, [np.zeros(0, np.int64)]
+def _mentions(chunk: _Chunk, phrases: _Vocabulary, labels: pa.Array) -> pa.ListArray:
+    bounds, found = chunk.words.bounds, [np.zeros(0, np.int64)]
+    known, tokens = look_up(phrases.hashes, chunk.hashes)
     spelled = np.full(bounds[-1], -1)
-    spelled[tokens.known] = tokens.tokens
-    for number, phrase in enumerate(phrases):
-        firsts = tokens.known[tokens.tokens == phrase[0]]
+    spelled[known] = tokens
+    for number, phrase in enumerate(phrases.spelled):
+        firsts = known[tokens == phrase[0]]
         firsts = firsts[firsts + len(phrase) <= bounds[bounds.searchsorted(firsts, "right")]]
         agrees = (spelled[firsts[:, None] + np.arange(len(phrase))] == phrase).all(axis=1)
         found.append(firsts[agrees] << 32 | number)

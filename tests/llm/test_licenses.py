@@ -4,29 +4,91 @@ from fractions import Fraction
 
 import pytest
 
+from kentro.llm.license_notices import TEMPLATES
 from kentro.llm.licenses import scan_licenses
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clutter
 
 
+# Sentences made up for the tests, some with real licenses' names, and the labels that they deserve.
+LABELLED = {
+    "The MIT lab released a study of drivers under 25 who lost their license.": "",
+    "All seats are reserved, and passengers have rights.": "",
+    "The site runs under Apache 2.0, and the mail went cc by mistake.": "",
+    "Copyright 2020. All rights\nreserved": "all-rights-reserved",
+    "Creative Commons Attribution-NonCommercial 4.0 International": "cc-by-nc",
+    "Creative Commons Attribution-Non-Commercial-No Derivative Works 3.0": "cc-by-nc-nd",
+    "Creative Commons Attribution 4.0 International": "cc-by",
+    "CC BY 4.0": "cc-by",
+    "CC BY-SA 3.0": "cc-by-sa",
+    "CC BY-NC-SA 4.0, all sums divided by 4.0": "cc-by-nc-sa",
+    "Text CC BY 4.0, pictures CC BY-ND 4.0": "cc-by,cc-by-nd",
+    "Licensed under the Apache License, Version 2.0, or under the MIT license": "apache,mit",
+    "This library is free software; you can redistribute it and/or modify it under the terms of "
+    "the GNU Lesser General Public License as published by the Free Software Foundation": "lgpl",
+}
+SPDX_LABELS = {
+    "AGPL-3.0-only": "agpl",
+    "Apache-2.0": "apache",
+    "BSD-3-Clause": "bsd",
+    "CC-BY-4.0": "cc-by",
+    "CC-BY-NC-4.0": "cc-by-nc",
+    "CC-BY-NC-ND-4.0": "cc-by-nc-nd",
+    "CC-BY-NC-SA-3.0": "cc-by-nc-sa",
+    "CC-BY-ND-2.5": "cc-by-nd",
+    "CC-BY-SA-4.0": "cc-by-sa",
+    "CC0-1.0": "cc0",
+    "GPL-2.0-or-later": "gpl",
+    "ISC": "isc",
+    "LGPL-2.1": "lgpl",
+    "MIT": "mit",
+    "MPL-2.0": "mpl",
+    "Unlicense": "unlicense",
+}
+
+
+def labels_of(spark, texts) -> dict[str, str]:
+    rows = scan_licenses(documents(spark, enumerate(texts)).coalesce(2)).collect()
+    return {
+        row.text: ",".join(sorted({own.label for own in row.matches if not own.outranked}))
+        for row in rows
+    }
+
+
+def test_labels_need_a_templates_words_in_order_and_the_most_specific_wins(spark):
+    tagged = {f"// SPDX-License-Identifier: {name}": own for name, own in SPDX_LABELS.items()}
+    assert labels_of(spark, LABELLED | tagged) == LABELLED | tagged
+    assert {*tagged.values(), "all-rights-reserved"} == {label for label, _ in TEMPLATES}
+
+
+def test_no_template_is_taken_for_another_license(spark):
+    expected = {wording: label for label, wording in TEMPLATES}
+    assert labels_of(spark, expected) == expected
+
+
+@pytest.mark.parametrize("token_words", [1, 3])
 @pytest.mark.parametrize("threshold", [0.3, 0.7, 1.0])
-def test_the_join_finds_every_block_that_brute_force_finds(spark, threshold):
+def test_the_join_finds_every_block_that_brute_force_finds(spark, threshold, token_words):
     rng = random.Random(14)
 
     def wording(n: int) -> str:
-        return " ".join(f"w{int(rng.expovariate(0.15))}" for _ in range(rng.randint(1, n)))
+        length, rate = rng.randint(token_words, n), 0.15 * token_words**2
+        return " ".join(f"w{int(rng.expovariate(rate))}" for _ in range(length))
+
+    def tokens_of(text: str) -> set[tuple]:
+        return set(zip(*(text.split()[skip:] for skip in range(token_words))))
 
     templates = [("any", wording(12)) for _ in range(40)]
     texts = {n: "".join(f"{wording(25)}.\n" for _ in range(n % 6)) for n in range(150)}
     docs = documents(spark, texts).coalesce(2)
-    found = by_id(scan_licenses(docs, templates, threshold))
+    found = by_id(scan_licenses(docs, templates, threshold, token_words=token_words))
     for doc_id, text in texts.items():
         expected = []
         for block in re.finditer(r"[^.\n]+", text):
             for number, (label, template) in enumerate(templates):
-                tokens = set(template.split())
-                share = Fraction(len(tokens & set(block[0].split())), len(tokens))
+                tokens = tokens_of(template)
+                share = Fraction(len(tokens & tokens_of(block[0])), len(tokens))
                 if share >= Fraction(str(threshold)):
-                    expected.append((label, number, *block.span(), float(share)))
+                    expected.append((label, number, *block.span(), float(share), False))
         assert found[doc_id].matches == expected
 
 
@@ -57,7 +119,7 @@ def test_a_long_template_is_found_in_blocks_that_can_hold_it(spark, block, expec
     docs = documents(spark, texts).coalesce(1)
     found = by_id(scan_licenses(docs, [("own", texts[1])], block=block))
     assert {n: row.matches for n, row in found.items() if row.matches} == {
-        n: [("own", 0, 0, len(texts[n]) - 1, 1.0)] for n in expected
+        n: [("own", 0, 0, len(texts[n]) - 1, 1.0, False)] for n in expected
     }
 
 
