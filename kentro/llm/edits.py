@@ -21,7 +21,7 @@ _EDITS_AT_ONCE = 2**17
 
 
 class Edits(NamedTuple):
-    """Letter `places` of word `rows` becomes `letters`, giving words of these hashes and lengths."""
+    """Letter `places` of word `rows` becomes `letters`. The results have `hashes` and `lengths`."""
 
     rows: np.ndarray
     places: np.ndarray

@@ -79,7 +79,9 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `score` is the best containment of a matching template, and 0 if none matches.
     """
-    return scan_licenses(_texts(spark, data_dir)).selectExpr(
+    scanned = scan_licenses(_texts(spark, data_dir))
+    decisive = F.filter("matches", lambda match: ~match["outranked"])
+    return scanned.withColumn("matches", decisive).selectExpr(
         "doc_id",
         "n_words",
         "bigint(size(mentions)) AS n_base",
@@ -126,15 +128,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into training sequences, and list each piece's place."""
-    return packing_plan(_texts(spark, data_dir))
+    """Pack all documents into training sequences, and list each piece's place and checksum."""
+    pieces = checked_pieces(_texts(spark, data_dir))
+    return pack_pieces(pieces.drop("ids"), BinRule(tokens=SEQUENCE_TOKENS))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Each piece's place in a sequence, with a checksum that travels instead of its ids."""
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' tokens in pieces that fit a sequence, each with the checksum of its `ids`."""
     pieces = cut_pieces(docs, vocabulary_file("byte_bpe_50k.json"), SEQUENCE_TOKENS)
-    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(checked, BinRule(tokens=SEQUENCE_TOKENS))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def periodic_report(docs: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def drop_minhash_duplicates(
 
 
 def _sign(docs: DataFrame, n_words: int, n_slots: int, **more: Callable) -> DataFrame:
-    """Replace `text` by its set's `n_shingles`, `signature` and `more` binary columns made of it."""
+    """Replace `text` by `n_shingles`, `signature` and `more` binary columns made from its set."""
 
     def sign(texts: pa.Array) -> pa.StructArray:
         shingles, sizes = shingle_sets(texts, n_words)

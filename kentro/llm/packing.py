@@ -20,7 +20,15 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from kentro.llm.arrays import bounds_of, span_positions, to_lists, to_struct
-from kentro.llm.corpus import add_columns, column, id_and_text, in_groups, keep
+from kentro.llm.corpus import (
+    add_columns,
+    broadcast_if_small,
+    column,
+    id_and_text,
+    in_groups,
+    keep,
+    spare_name,
+)
 from kentro.llm.texts import Texts, to_binary
 from kentro.llm.word_cache import Encoded, WordCache, end_to_end, per_worker, use_threads
 
@@ -148,12 +156,29 @@ def pack_pieces(
     return packed.select("row.*", "sequence_id", "offset")
 
 
+def pack_with_ids(pieces: DataFrame, rule: BinRule | None = None) -> DataFrame:
+    """`pack_pieces` for pieces that carry their `ids`, which never pass through the packing tasks.
+
+    The pieces are written once. Their places are found from the lengths, and joined back.
+    """
+    number, pieces = spare_name(), pieces.drop("sequence_id", "offset")
+    stored = keep(pieces.withColumn(number, F.monotonically_increasing_id()), "token-ids")
+    placed = pack_pieces(stored.select("doc_id", "piece", "length", number), rule)
+    places = keep(placed.select(number, "sequence_id", "offset"), "places")
+    return stored.join(broadcast_if_small(places, 24), number).drop(number)
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """A row per sequence: its `ids` end to end, and the `doc_ids` and `offsets` of its pieces."""
+    """A row per sequence: its `ids` end to end, and the `doc_ids` and `offsets` of its pieces.
+
+    Every piece counts, even if its `doc_id` is null or repeated; null `ids` add nothing. A piece
+    without a sequence is left out, other columns are ignored, and an empty table stays empty.
+    """
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
-    return packed.groupBy("sequence_id").agg(parts).selectExpr(
+    sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(parts)
+    return sequences.selectExpr(
         "sequence_id",
-        "aggregate(parts, binary(''), (ids, part) -> concat(ids, part.ids)) AS ids",
+        "aggregate(array_compact(parts.ids), binary(''), (ids, own) -> concat(ids, own)) AS ids",
         "parts.doc_id AS doc_ids",
         "parts.offset AS offsets",
     )

@@ -48,7 +48,7 @@ def find_periodic_runs(
 
     Words are what stands between ASCII white space, and are compared byte for byte. A run is a
     stretch of words with the smallest period q that no neighbouring word extends, at least
-    `min_length` and `min_repeats` times q words long. Runs may overlap or nest. Each has its `start`
+    `min_length` and `min_repeats` times q words long. Runs may overlap or nest. Each has a `start`
     (a word's number, from 0), `length` and `period`, and they come in order of start, then period.
     `collapsed` joins with single spaces the words that no run holds after its first period.
 

@@ -2,25 +2,31 @@
 
 A stage takes a session, the documents that the stage before it kept, and the folder of tables whose
 labelled documents the classifiers learn from. All but the last return the columns they were given,
-whatever their names. An empty table stays empty, and a null text is judged as an empty one.
+whatever their names. An empty table stays empty, and a null text is judged as an empty one. Every
+stage takes a text whole, however long it is; a task then holds that one text at a time.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kentro.llm import jobs
-from kentro.llm.corpus import column, keep
+from kentro.llm.corpus import column
 from kentro.llm.jaccard import drop_near_duplicates
+from kentro.llm.packing import BinRule, assemble_sequences, pack_with_ids
 from kentro.llm.quality import score_quality
 from kentro.llm.repeats import remove_repeats
 from kentro.llm.toxicity import score_toxicity
-from kentro.sources.scratch import Scratch
+from kentro.sources.folders import Folder
+from kentro.sources.scratch import Scratch, materialize, new_path
 from kentro.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -66,20 +72,38 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every piece of every row, with or without an id, its place in a training sequence."""
-    return jobs.packing_plan(docs)
+    """Give every piece of every row, with or without an id, its place in a training sequence.
+
+    A piece comes with its token `ids`. A text too long for one sequence is cut into several pieces.
+    """
+    return pack_with_ids(jobs.checked_pieces(docs), BinRule(tokens=jobs.SEQUENCE_TOKENS))
 
 
 def run_stages(
-    spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]
+    spark: SparkSession,
+    data_dir: str,
+    stages: Sequence[tuple[str, Stage]],
+    output: str | None = None,
 ) -> DataFrame:
-    """Apply the stages to `documents`, writing each result as Parquet for the next one to read."""
+    """Apply the stages to `documents`, writing each result as Parquet for the next one to read.
+
+    The last stage must pack. The new folder `output`, by default one in the shared folder, gets the
+    cleaned `documents`, the `sequences` to train on, the `pieces` that say where each document
+    stands in them, and finally `_SUCCESS`. Returns the pieces.
+    """
     docs = read_table(spark, data_dir, "documents")
-    *leading, (last_name, last) = stages
+    folder = Folder(spark, output or new_path(spark, "corpus")).create()
+    *cleaning, packing = (stage for _, stage in stages)
     with Scratch(spark) as scratch:
-        for _, stage in leading:
-            docs = scratch.materialize(stage(spark, docs, data_dir))
-        return keep(last(spark, docs, data_dir), last_name)
+        paths = [*(scratch.new_path() for _ in cleaning[1:]), (folder / "documents").path]
+        for stage, path in zip(cleaning, paths, strict=True):
+            docs = materialize(stage(spark, docs, data_dir), path)
+        packed = scratch.materialize(packing(spark, docs, data_dir))
+        assemble_sequences(packed).write.parquet((folder / "sequences").path)
+        pieces = materialize(packed.drop("ids"), (folder / "pieces").path)
+    folder.mark_finished()
+    logger.info("the training sequences are in %s", folder.path)
+    return pieces
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:

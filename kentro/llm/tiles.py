@@ -102,7 +102,7 @@ class Tiling:
         return connected_components(roots.union(further.select("high", "low")), scratch)
 
     def across(self, marked: DataFrame) -> DataFrame:
-        """The links of each set that `seeks` with the sets of its cell that have another `label`."""
+        """The links of each set that `seeks` with those of its cell that have another `label`."""
         counts = marked.groupBy("cell").agg(
             *(
                 F.expr(self.count_sql(_WIDER_IN_SETS, _WIDER_IN_SHINGLES, where)).alias(name)

@@ -1,29 +1,21 @@
-"""The complete jobs and the pipeline's stages, on the given tables and on made-up odd ones."""
+"""The complete jobs, on the given tables and on made-up odd ones."""
 
 import hashlib
 import random
 import zlib
-from functools import partial
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from kentro.llm import jobs, jobs_sql, stages
+from kentro.llm import jobs, jobs_sql
 from kentro.llm.word_cache import vocabulary_file
-from kentro.sources.tables import read_table
 from tests.compare import assert_same_rows, duckdb_over
 from tests.helpers import plan_of, table_rows
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, with_clutter
-
-STAGES = [
-    stages.drop_toxic,
-    stages.drop_low_quality,
-    stages.drop_near_copies,
-    stages.cut_repeats,
-    stages.pack,
-]
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 
 
 @pytest.fixture(scope="module")
@@ -42,18 +34,6 @@ def odd_tables(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(scope="module")
-def models(spark, medium_tables) -> dict:
-    fits = jobs.toxicity_model, jobs.quality_model
-    return {fit.__name__: fit(spark, medium_tables) for fit in fits}
-
-
-@pytest.fixture
-def fitted_once(monkeypatch, models) -> None:
-    for name, model in models.items():
-        monkeypatch.setattr(jobs, name, partial(lambda fitted, *_: fitted, model))
-
-
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
 @pytest.mark.parametrize(
     "job, sql",
@@ -108,35 +88,28 @@ def test_held_out_accuracy(spark, medium_tables, fitted_once, job, label):
     assert n_right >= 0.95 * len(held_out)
 
 
-def test_every_stage_takes_effect(spark, medium_tables, fitted_once, tmp_path):
-    texts = {row["doc_id"]: row["text"] for row in table_rows(medium_tables, "documents")}
-    kinds, labels = {}, table_rows(medium_tables, "labels")
-    for row in sorted(labels, key=lambda row: len(texts[row["doc_id"]])):
-        kinds[row["quality"], row["toxic"]] = texts[row["doc_id"]]
-    words = kinds[1, 0].split()
-    good, other, passage = (" ".join(words[start : start + 300]) for start in (0, 400, 800))
-    near_copies = f"{good}\n{passage}", f"{good} and\n{passage}"
-    corpus = [kinds[1, 1], kinds[0, 0], *near_copies, other + passage]
-    pq.write_table(pa.table({"doc_id": range(5), "text": corpus}), tmp_path / "documents.parquet")
-    packed = stages.run_stages(spark, str(tmp_path), [(own.__name__, own) for own in STAGES])
+@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+def test_packed_pieces_have_the_checksums_of_their_tokens_and_leave_no_gap(request, spark, tables):
+    data_dir, expected = request.getfixturevalue(tables), []
     tokenizer = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
-    assert dict(packed.groupBy("doc_id").sum("length").collect()) == {
-        2: len(tokenizer.encode(corpus[2])) + 1,
-        4: len(tokenizer.encode(other)) + 1,
+    for row in table_rows(data_dir, "documents"):
+        ids = np.array([*tokenizer.encode(row["text"] or "").ids, 0], "<u4")
+        ends = range(len(ids), 0, -2048)[::-1]
+        for piece, (start, end) in enumerate(zip([0, *ends], ends)):
+            expected.append((row["doc_id"], piece, start, end - start, zlib.crc32(ids[start:end])))
+    rows, filled = jobs.packed_documents(spark, data_dir).collect(), Counter()
+    assert sorted(row[:5] for row in rows) == sorted(expected)
+    for row in sorted(rows, key=lambda row: row.offset):
+        assert row.offset == filled[row.sequence_id]
+        filled[row.sequence_id] += row.length
+    assert max(filled.values()) <= 2048 and len(filled) < filled.total() / 2048 + 2
+
+
+def test_the_report_of_periodic_runs(spark):
+    texts = {1: "x " + "a b " * 7 + "y" + " c" * 7 + " z" * 6, 2: None}
+    hashed = [b"1,14,2\n16,7,1\n23,6,1\n", b"x a b y c z", b""]
+    runs, collapsed, nothing = (hashlib.sha256(own).hexdigest() for own in hashed)
+    assert by_id(jobs.periodic_report(documents(spark, texts))) == {
+        1: (1, 3, 1, 14, 2, 7000, runs, collapsed),
+        2: (2, 0, None, None, None, None, nothing, nothing),
     }
-
-
-@pytest.mark.parametrize("stage", STAGES)
-def test_stages_take_odd_rows_and_keep_all_columns(spark, medium_tables, fitted_once, stage):
-    good = read_table(spark, medium_tables, "documents").first().text
-    rows = [*enumerate(ODD_TEXTS * 2), (20, good), (20, good), (None, good), (None, None)]
-    clashing = ["score", "passages", "tail_probability", "kept", "n_bytes", "component_id", "piece"]
-    docs = with_clutter(documents(spark, rows), *clashing).selectExpr("*", "-1L AS n_chars")
-    result = stage(spark, docs.coalesce(1), medium_tables)
-    kept = result.collect()
-    assert {20, None} <= {row.doc_id for row in kept}
-    if stage is not stages.pack:
-        assert result.dtypes == docs.dtypes
-        assert {row[name] for row in kept for name in clashing} == {"mine"}
-        assert all(row.n_chars == (-1 if row[:2] in rows else len(row.text)) for row in kept)
-    assert stage(spark, docs.limit(0), medium_tables).collect() == []
