@@ -2,7 +2,8 @@
 
     python corpus_pipeline.py DATA_DIR OUTPUT
 
-DATA_DIR holds `documents.parquet` and `labels.parquet`. The stages are in `kentro.llm.stages`.
+DATA_DIR holds `documents.parquet` and `labels.parquet`. The new folder OUTPUT gets the token
+`sequences`, the cleaned `documents` and the `pieces` that link them. See `kentro.llm.stages`.
 """
 
 from __future__ import annotations
@@ -23,9 +24,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in `sf_dir`, and return each piece's place."""
-    return stages.run_stages(spark, sf_dir, STAGES)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in `sf_dir`, fill `output`, and return each piece's place.
+
+    Without `output`, a new folder under `spark.checkpoint.dir` is filled.
+    """
+    return stages.run_stages(spark, sf_dir, STAGES, output)
 
 
 if __name__ == "__main__":
@@ -33,4 +37,4 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="the folder of Parquet tables")
     parser.add_argument("output", help="a new folder for the result")
     arguments = parser.parse_args()
-    run(get_session(), arguments.data_dir).write.parquet(arguments.output)
+    run(get_session(), arguments.data_dir, arguments.output)
