@@ -10,8 +10,18 @@ from kentro.llm import corpus, packs, shingles
 from kentro.llm.components import connected_components
 from kentro.llm.count_tree import CountTree, count_vectors
 from kentro.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
+from kentro.llm.tiles import Tiling
 from kentro.sources.scratch import Scratch
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, with_clutter, words
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    edited,
+    form_letters,
+    prose,
+    with_clutter,
+    words,
+)
 
 
 def brute_set(text: str | None, n_words: int = 5) -> frozenset:
@@ -89,6 +99,23 @@ def test_components_match_brute_force(spark, monkeypatch, as_if_huge):
     assert {key: (row.n_shingles, row.component_id) for key, row in found.items()} == expected
 
 
+def test_form_letters_meet_as_sketches_and_few_of_their_sets_follow(spark, monkeypatch):
+    rng, n_sent, verify = random.Random(6), [], Tiling._verify
+    letters = form_letters(rng, 400)
+    texts = dict(enumerate([*letters, *(edited(rng, own, 2) for own in letters[:10])]))
+
+    def counted(self, dealt):
+        n_sent.append(dealt.count())
+        return verify(self, dealt)
+
+    monkeypatch.setattr(Tiling, "_verify", counted)
+    found = by_id(jaccard_components(documents(spark, texts), tile_sets=8))
+    expected = brute_components({key: brute_set(text) for key, text in texts.items()})
+    assert {key: (row.n_shingles, row.component_id) for key, row in found.items()} == expected
+    to_neighbours, across = n_sent
+    assert 0 < across < len(texts) / 2 < to_neighbours
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [
         (1, "a b c d e f g h"),

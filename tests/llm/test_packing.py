@@ -7,11 +7,20 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kentro.frames import local_frame
+from kentro.llm import corpus
 from kentro.llm.arrays import to_lists
-from kentro.llm.packing import BinRule, TextEncoder, assemble_sequences, cut_pieces, pack_pieces
+from kentro.llm.packing import (
+    BinRule,
+    TextEncoder,
+    assemble_sequences,
+    cut_pieces,
+    pack_pieces,
+    pack_with_ids,
+)
 from kentro.llm.texts import Texts
 from kentro.llm.word_cache import WordCache, end_to_end, vocabulary_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clutter
@@ -101,3 +110,16 @@ def test_repeated_rows_are_spread_over_pools_and_packed_tightly(spark):
     assert len(packed) == 4001 and (packed["sequence_id"] % 3).value_counts().max() < 1500
     assert packed["sequence_id"].nunique() <= lengths.sum() / 2048 + 4
     assert pack_pieces(pieces.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, corpus.MAX_BROADCAST_BYTES])
+def test_odd_pieces_are_packed_with_their_ids_and_assembled(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = [(None, 0, 2, b"a" * 8), *[(7, 0, 1, b"b" * 4)] * 2, (8, None, None, None)]
+    pieces = local_frame(spark, rows, "doc_id long, piece int, length long, ids binary")
+    packed = pack_with_ids(with_clutter(pieces, "offset", "parts"), BinRule(tokens=4))
+    unplaced = packed.withColumn("sequence_id", F.lit(None).cast("long"))
+    assert assemble_sequences(packed.union(unplaced)).collect() == [
+        (0, b"a" * 8 + b"b" * 8, [None, 7, 7, 8], [0, 2, 3, 4])
+    ]
+    assert assemble_sequences(pack_with_ids(pieces.limit(0))).collect() == []

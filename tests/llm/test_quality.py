@@ -1,11 +1,16 @@
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from kentro.frames import local_frame
+from kentro.llm.arrays import GOLDEN
 from kentro.llm.quality import Features, fit_ordinal, fit_quality, score_quality, text_features
+from kentro.llm.texts import NON_BLANK, Texts
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clutter, words
 
 RATINGS = "doc_id long, grade int"
@@ -17,6 +22,58 @@ def graded_text(rng: random.Random, grade: int) -> str:
     return " ".join(word + "$$$" * (rng.random() < noise) for word in words(rng, 120))
 
 
+def plain_features(text: str | None) -> dict[int, float]:
+    """Words, then shapes of neighbours, then the marks for length and variety."""
+    own = (text or "").encode().split()
+    hashes = Texts.of(pa.array(own, pa.binary())).words(NON_BLANK).hashes().tolist()
+    columns, before = Counter(value >> 47 for value in hashes), 0
+    n_words, n_distinct = max(len(own), 1), len(columns)
+    for previous, word in zip([b"", *own], own):
+        ends = word[:1] + word[-1:]
+        for alike, shown in [(rb"[a-z\x80-\xff]", b"a"), (rb"[A-Z]", b"A"), (rb"[0-9]", b"0")]:
+            ends = re.sub(alike, shown, ends)
+        kind = 2 * min(len(word) // 4, 7) + (word.lower() == previous.lower())
+        shape = int.from_bytes(bytes([kind]) + ends)
+        columns[2**17 + ((before * 2**24 + shape) * int(GOLDEN) % 2**64 >> 49)] += 1
+        before = shape
+    marks = int(math.log2(n_words)), 32 + 16 * n_distinct // n_words
+    shares = {column: math.sqrt(n / n_words) for column, n in columns.items()}
+    return shares | {2**17 + 2**15 + mark: 0.25 for mark in marks}
+
+
+def plain_chances(row: dict, weights, thresholds) -> list[float]:
+    score = sum(weights[column] * value for column, value in row.items())
+    tails = [1, *(1 / (1 + math.exp(own - score)) for own in thresholds), 0]
+    return [tail - above for tail, above in zip(tails, tails[1:])]
+
+
+def test_features_match_plain_counting():
+    rng = random.Random(27)
+    texts = [*ODD_TEXTS, "No no NO 42 times.", *(graded_text(rng, grade) for grade in (1, 3, 4))]
+    columns, values, sizes = text_features(pa.array(texts))
+    for text, own in zip(texts, np.split(np.arange(len(columns)), sizes.cumsum())):
+        assert dict(zip(columns[own], values[own])) == pytest.approx(plain_features(text))
+
+
+def test_the_fit_reaches_the_optimum_of_the_plain_likelihood():
+    rng, ridge = np.random.default_rng(28), 2.0
+    x = rng.normal(1, 1, (60, 3))
+    ratings = np.searchsorted([-0.5, 0.5, 2.0], x @ [1.5, -0.7, 0] + rng.logistic(size=len(x)))
+
+    def loss(own: np.ndarray) -> float:
+        chances = (plain_chances(dict(enumerate(row)), own[:3], own[3:]) for row in x)
+        return ridge / 2 * own[:3] @ own[:3] - sum(map(math.log, map(list.pop, chances, ratings)))
+
+    best = np.array([0.0, 0, 0, -1, 0, 1])
+    for _ in range(500):
+        best -= [0.01 * (loss(best + step) - loss(best - step)) / 2e-6 for step in 1e-6 * np.eye(6)]
+    features = Features(np.tile([0, 1, 2], len(x)), x.ravel(), np.full(len(x), 3))
+    model = fit_ordinal(features, ratings, ridge)
+    fitted = np.append(model.weights[:3], model.thresholds)
+    assert loss(fitted) == pytest.approx(loss(best), rel=1e-4)
+    assert fitted == pytest.approx(best, abs=0.02)
+
+
 def test_weights_and_thresholds_of_a_known_model_are_recovered():
     rng = np.random.default_rng(16)
     x = rng.normal(size=(20_000, 2))
@@ -48,6 +105,10 @@ def test_held_out_texts_get_their_grade_and_odd_rows_a_score(spark):
     assert (scored["tail_probability"][450:600] > 0.5).tolist() == [False, True, True] * 50
     assert scored["expected_grade"].between(1, 4).all() and len(scored) == len(rows)
     assert scored["tail_probability"][600] == scored["tail_probability"][601]
+    for row in scored[595:607].itertuples():
+        chances = plain_chances(plain_features(texts[row.Index]), model.weights, model.thresholds)
+        expected = np.dot(chances, model.grades), sum(chances[1:])
+        assert (row.expected_grade, row.tail_probability) == pytest.approx(expected, rel=1e-5)
 
 
 def test_no_ratings_and_an_empty_table(spark):
