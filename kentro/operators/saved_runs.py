@@ -16,7 +16,7 @@ from kentro.functions.geometry import XY
 from kentro.operators.joins import join_skewed
 from kentro.operators.lloyd import centroid_shift, count_moved
 from kentro.sources.folders import SUCCESS_MARKER
-from kentro.sources.run_folder import LLOYD
+from kentro.sources.run_folder import INIT, LLOYD
 from kentro.sources.text import GOOD, parse_centroids
 
 FOLDER = ["output_path", "phase", "step"]
@@ -101,6 +101,35 @@ def run_status(lines: DataFrame, tol: float) -> DataFrame:
     )
 
 
+def restart_points(lines: DataFrame, max_iter: int) -> DataFrame:
+    """The `phase` and `step` from which `resume` would carry on each run, and its first `action`.
+
+    That is `draw_start` without a finished model, `finish_start` from part of a start, `iterate`
+    while there are `iterations_left` of `max_iter`, and then `label`. It is `give_up` if the model
+    has no centroid. Strict resuming would fail on the model's `first_bad_line`, and `n_repeats` of
+    its lines are overridden by later ones. Only the lines of these models are parsed.
+    """
+    is_marker = F.col("phase").isin(INIT, LLOYD) & (F.col("file_name") == SUCCESS_MARKER)
+    place = F.struct((F.col("phase") == LLOYD).alias("is_started"), "phase", "step")
+    last = lines.groupBy("output_path").agg(F.max(F.when(is_marker, place)).alias("last"))
+    runs = last.select("output_path", "last.phase", "last.step")
+    models = check_folders(join_skewed(lines, runs, FOLDER, "left_semi"))
+    done = F.when(F.col("phase") == LLOYD, F.col("step").cast("long")).otherwise(0)
+    action = (
+        F.when(F.isnull("phase"), "draw_start")
+        .when(F.col("n_centroids") == 0, "give_up")
+        .when(F.col("phase") == INIT, "finish_start")
+        .when(done < max_iter, "iterate")
+        .otherwise("label")
+    )
+    return runs.join(models, FOLDER, "left").select(
+        *FOLDER,
+        action.alias("action"),
+        F.greatest(max_iter - done, F.lit(0)).alias("iterations_left"),
+        *("n_centroids", F.expr("n_lines - n_bad - n_centroids AS n_repeats"), "first_bad_line"),
+    )
+
+
 def _finished(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_name") == SUCCESS_MARKER).select(*FOLDER).distinct()
 

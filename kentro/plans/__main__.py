@@ -39,6 +39,7 @@ _MODULES = (
 _OPTIONS = {
     "output": (str, "folder for what the job stores; by default a new one in the shared folder"),
     "seed": (int, "seed of the draws"),
+    "max_iter": (int, "the most iterations that a run may take"),
 }
 
 
@@ -64,7 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.add_argument("--result", help="new folder for the result; by default it is shown")
         for option, (kind, meaning) in _OPTIONS.items():
             if option in inspect.signature(job).parameters:
-                command.add_argument(f"--{option}", type=kind, help=meaning)
+                command.add_argument("--" + option.replace("_", "-"), type=kind, help=meaning)
     given = parser.parse_args(arguments)
     options = {name: getattr(given, name, None) for name in _OPTIONS}
     options = {name: value for name, value in options.items() if value is not None}

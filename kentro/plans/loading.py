@@ -72,3 +72,11 @@ def vanished_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_moved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which saved runs have settled, and from which step the others must restart."""
     return saved_runs.run_status(read_table(spark, data_dir, "centroid_lines"), TOL)
+
+
+def plan_restarts(spark: SparkSession, data_dir: str, max_iter: int = 10) -> DataFrame:
+    """Tell where each saved run would resume, what is left to do, and if strict loading would fail.
+
+    A run may take `max_iter` iterations in all, counted from its start.
+    """
+    return saved_runs.restart_points(read_table(spark, data_dir, "centroid_lines"), max_iter)

@@ -87,3 +87,16 @@ counted AS (
     FROM runs
 )
 SELECT *, coalesce(n_moved = 0, false) AS converged FROM counted"""
+
+PLAN_RESTARTS = f"""
+WITH last AS (
+    FROM ({CHECK_MODEL_FOLDERS}) WHERE finished AND phase IN ('init', 'lloyd')
+    QUALIFY row_number() OVER (PARTITION BY output_path ORDER BY phase = 'init', step DESC) = 1
+)
+SELECT output_path, phase, step,
+    CASE WHEN phase IS NULL THEN 'draw_start' WHEN n_centroids = 0 THEN 'give_up'
+        WHEN phase = 'init' THEN 'finish_start' WHEN step < 10 THEN 'iterate' ELSE 'label'
+    END AS action,
+    greatest(10 - if(phase = 'lloyd', step::BIGINT, 0), 0) AS iterations_left,
+    n_centroids, n_lines - n_bad - n_centroids AS n_repeats, first_bad_line
+FROM (SELECT DISTINCT output_path FROM centroid_lines) LEFT JOIN last USING (output_path)"""

@@ -50,6 +50,10 @@ WEIGHTED_START = "kmeans++"
 ALGORITHMS = (RANDOM_START, WEIGHTED_START)
 
 
+class BadLinesError(ValueError):
+    """A strict job found input lines that it cannot use. All of them are in its quarantine."""
+
+
 @dataclass(frozen=True)
 class RunSettings:
     """What a run is asked to do. Of a run that left no record, `k` and `algo` may be unknown."""
@@ -230,8 +234,11 @@ def run_history(spark: SparkSession, output: str, columns: Axes = XY) -> DataFra
     `n_points`, the points that an iteration averaged, is null for the start.
     """
     folder = RunFolder(spark, output)
-    steps = folder.finished_steps(LLOYD)
-    rows = [(LLOYD, step, *size) for step in steps for size in folder.sizes(step).items()]
+    rows = [
+        (LLOYD, step, cluster_id, int(found.weight))
+        for step in folder.finished_steps(LLOYD)
+        for cluster_id, found in folder.clusters(step).items()
+    ]
     sizes = local_frame(spark, rows, "phase string, step int, cluster_id int, n_points bigint")
     keys = ["phase", "step", "cluster_id"]
     models = saved_models(read_run_lines(spark, output), columns)
@@ -388,7 +395,7 @@ def _quarantine(rejected: DataFrame, folder: RunFolder, strict: bool) -> int:
     stored = materialize(rejected.observe(counts, F.count("*").alias("n")), folder.quarantine.path)
     if (n_rejected := counts.get["n"]) and strict:
         bad = stored.first()
-        raise ValueError(f"{n_rejected} bad lines, such as {bad.line!r} in {bad.file_name}")
+        raise BadLinesError(f"{n_rejected} bad lines, such as {bad.line!r} in {bad.file_name}")
     return n_rejected
 
 

@@ -31,8 +31,8 @@ LLOYD = "lloyd"
 
 # Begins the name of an empty file in a fit's last folder; the tolerance it met follows.
 _CONVERGED = "_CONVERGED_"
-# Files in an iteration's folder: how many points each centroid averaged, and all that it found.
-_SIZES, _CLUSTERS = "_sizes.json", "_clusters.json"
+# A file in an iteration's folder with the size and the fingerprint of each centroid's points.
+_CLUSTERS = "_clusters.json"
 _SETTINGS = "_settings.json"
 _RUN_PARTS = {"centroids", "assignments", "quarantine", "abandoned"}
 
@@ -85,17 +85,11 @@ class RunFolder:
             self.set_aside(folder)
         notes = {}
         if clusters is not None:
-            notes[_SIZES] = json.dumps({i: int(own.weight) for i, own in clusters.items()})
             notes[_CLUSTERS] = json.dumps({i: astuple(own) for i, own in clusters.items()})
         if converged_within is not None:
             notes[f"{_CONVERGED}{float(converged_within)!r}"] = ""
         write_centroids(self.spark, model, folder.path, notes)
 
-    def sizes(self, step: int) -> dict[int, int]:
-        """How many points each centroid of an iteration averaged, if that was saved."""
-        saved = _read_note(self.model_folder(LLOYD, step), _SIZES)
-        return {int(cluster_id): size for cluster_id, size in saved.items()}
-
     def clusters(self, step: int) -> dict[int, Cluster]:
         """What an iteration found for each centroid, if that was saved."""
         saved = _read_note(self.model_folder(LLOYD, step), _CLUSTERS)

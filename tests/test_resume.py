@@ -10,8 +10,10 @@ import pytest
 from kentro import Model, load_model, resume, run, write_centroids
 from kentro.__main__ import main
 from kentro.operators import averaging
+from kentro.operators.saved_runs import restart_points
 from kentro.plans import text_jobs
 from kentro.sources.folders import Folder
+from kentro.sources.line_tables import read_run_lines
 from kentro.sources.run_folder import RunFolder
 from tests.helpers import lines_in, write_lines
 
@@ -189,3 +191,29 @@ def test_single_stages_can_be_strict_too(spark, text_input, slow_start, output,
     dirty = write_lines(output.with_name("dirty"), a=[*LINES, "1,2"])
     with pytest.raises(ValueError, match="1 bad lines, such as '1,2'"):
         job(spark, dirty, slow_start, str(output), *more, strict=True)
+
+
+def test_the_planned_restarts_are_those_that_happen(spark, text_input, output):
+    two = ["0\t0 0", "1\t1 0"]
+    for name, phase, step, lines, markers in [
+        ("begun", "init", 0, ["0\t0 0"], []),
+        ("capped", "lloyd", 3, [*two, "1\t2 0"], ["_SUCCESS"]),
+        ("drawing", "init", 0, ["0\t0 0"], ["_SUCCESS"]),
+        ("drawing", "lloyd", 0, two, []),
+        ("fitting", "init", 7, two, ["_SUCCESS"]),
+        ("fitting", "lloyd", 1, [*two, "2\t1"], ["_SUCCESS"]),
+        ("hollow", "lloyd", 1, ["id x y"], ["_SUCCESS"]),
+    ]:
+        saved = output / name / "centroids" / f"phase={phase}" / f"step={step}"
+        write_lines(saved, part=lines, **dict.fromkeys(markers, []))
+    plan = sorted(restart_points(read_run_lines(spark, f"{output}/*"), max_iter=2).collect())
+    assert [row[1:] for row in plan] == [
+        (None, None, "draw_start", 2, None, None, None),
+        ("lloyd", 3, "label", 0, 2, 1, None),
+        ("init", 0, "finish_start", 2, 1, 0, None),
+        ("lloyd", 1, "iterate", 1, 2, 0, "2\t1"),
+        ("lloyd", 1, "give_up", 1, 0, 0, "id x y"),
+    ]
+    settings = {"tol": 0, "k": 2, "algo": "kmeans++", "max_iter": 2}
+    ends = [resume(spark, text_input, row.output_path, **settings) for row in plan]
+    assert ends == [2, 3, 2, 2, None]
