@@ -23,6 +23,9 @@ _ROW_OVERHEAD_BYTES = 24
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# What suits the corpus operators. They change neither setting in a session that has a value for it.
+SETTINGS = {_RELEASE_SHUFFLES: "true", _BATCH_BYTES: "4000k"}
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots."""
@@ -45,24 +48,25 @@ def use_small_batches(spark: SparkSession) -> None:
     Spark's default of 64 MB is held several times over, outside the heap, by every running task.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4000k")
+        spark.conf.set(_BATCH_BYTES, SETTINGS[_BATCH_BYTES])
 
 
 @contextmanager
 def working_space(spark: SparkSession) -> Iterator[Scratch]:
     """A scratch folder for a job of several steps, each of which ends in a written table.
 
-    Meanwhile Spark deletes a step's shuffle files as soon as the step is done. Otherwise they would
-    add up on the executors' disks until some later garbage collection.
+    Unless the session says otherwise, Spark meanwhile deletes a step's shuffle files as soon as the
+    step is done. They would else add up on the executors' disks until a later garbage collection.
     """
     use_small_batches(spark)
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    if is_unset := spark.conf.get(_RELEASE_SHUFFLES, None) is None:
+        spark.conf.set(_RELEASE_SHUFFLES, SETTINGS[_RELEASE_SHUFFLES])
     try:
         with Scratch(spark) as scratch:
             yield scratch
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        if is_unset:
+            spark.conf.unset(_RELEASE_SHUFFLES)
 
 
 def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 8) -> DataFrame:

@@ -43,8 +43,8 @@ def quantise(
     """`vec_id` and `vector`, in which each component x has become floor(scale * x), as a double.
 
     A row takes no part if its id or vector is null, or if a component is null or not finite. All
-    others do, whatever their length and magnitude. Of rows that share an id, the greatest vector
-    stands. Other columns are ignored.
+    others do, whatever their length and magnitude; a product beyond all doubles fails the job. Of
+    rows that share an id, the greatest vector stands. Other columns are ignored.
     """
 
     def rounded_down(x: Column) -> Column:

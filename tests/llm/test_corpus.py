@@ -33,3 +33,9 @@ def test_only_a_table_that_is_measured_small_is_broadcast(spark):
         sides = (corpus.broadcast_if_small(spark.range(100), size) for size in (8, 2**20))
         plans = [plan_of(spark.range(9).join(side, "id")) for side in sides]
     assert ["Broadcast" in plan for plan in plans] == [True, False]
+
+
+def test_a_sessions_own_settings_are_left_alone(spark):
+    own = dict(zip(corpus.SETTINGS, ["false", "1m"]))
+    with settings(spark, own), corpus.working_space(spark):
+        assert {name: spark.conf.get(name) for name in own} == own
