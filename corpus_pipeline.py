@@ -12,7 +12,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kentro.llm import stages
+from kentro.llm import corpus, stages
 from kentro.session import get_session
 
 STAGES = [
@@ -37,4 +37,4 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="the folder of Parquet tables")
     parser.add_argument("output", help="a new folder for the result")
     arguments = parser.parse_args()
-    run(get_session(), arguments.data_dir, arguments.output)
+    run(get_session(settings=corpus.SETTINGS), arguments.data_dir, arguments.output)
