@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 
 # The points that reach farthest in these directions span a chain that most others lie above.
@@ -25,6 +27,12 @@ def lower_chain(x: np.ndarray, y: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return _exact_chain(x, y, ids, np.flatnonzero(~is_above | (x == x.max())))
 
 
+def triangle_area(*coordinates: float) -> float:
+    """The area of three counterclockwise corners, rounded once, however far off one lies."""
+    x0, y0, x1, y1, x2, y2 = map(Fraction, coordinates)
+    return float(((x1 - x0) * (y2 - y0) - (y1 - y0) * (x2 - x0)) / 2)
+
+
 def _exact_chain(x: np.ndarray, y: np.ndarray, ids: np.ndarray, among: np.ndarray) -> np.ndarray:
     among = among[np.lexsort([ids[among], y[among], x[among]])]
     is_new = np.r_[True, (np.diff(x[among]) != 0) | (np.diff(y[among]) != 0)]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kentro.functions.chains import lower_chain
+from kentro.functions.chains import lower_chain, triangle_area
 from kentro.functions.geometry import XY, Axes
 from kentro.model import Model
 from kentro.operators.assign import assign_nearest
@@ -133,13 +133,18 @@ def _thinned(chains: DataFrame, run_points: int) -> DataFrame:
 
 def _corners(chains: DataFrame, sizes: DataFrame) -> DataFrame:
     """Each corner is the start of an edge; the area is that of a fan from the first corner."""
+
+    @F.arrow_udf("double")
+    def triangles(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(triangle_area, *(own.to_pylist() for own in columns)), pa.float64())
+
     ends = chains.selectExpr("group", "turn", "number - 1 AS number", "x AS next_x", "y AS next_y")
     origins = chains.groupBy("group").agg(F.min(F.struct("number", "x", "y")).alias("origin"))
-    triangle = "(x - origin.x) * (next_y - origin.y) - (y - origin.y) * (next_x - origin.x)"
+    next_corner = F.coalesce("next_x", "x"), F.coalesce("next_y", "y")
+    area = F.sum(triangles("origin.x", "origin.y", "x", "y", *next_corner)).alias("area")
     corners = (
         join_skewed(chains.join(ends, ["group", "turn", "number"], "left"), origins, "group")
         .where("next_x IS NOT NULL OR number = origin.number")
         .withColumn("corner_no", F.expr("int(number - origin.number - if(turn = 1, 0, 1))"))
     )
-    areas = corners.groupBy("group").agg(F.expr(f"sum(greatest({triangle}, 0D)) / 2 AS area"))
-    return join_skewed(corners, areas.join(sizes, "group"), "group")
+    return join_skewed(corners, corners.groupBy("group").agg(area).join(sizes, "group"), "group")

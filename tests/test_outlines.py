@@ -78,6 +78,7 @@ def test_awkward_shapes_and_outlines_longer_than_a_task(spark, run_points):
         [(n / 10, n * 3 / 10) for n in range(12)],
         [(math.cos(n), math.sin(n)) for n in range(150)],
         [*((n, n * n) for n in range(50)), (50, -1e6)],
+        [(-9e99, 9e99), (0, 0), (1, 2), (5, 1)],
     ]
     placed = [(group, *location) for group, shape in enumerate(shapes) for location in shape]
     rows = [(group, 2**60 - n * 7919 % 1000, x, y) for n, (group, x, y) in enumerate(placed)]
