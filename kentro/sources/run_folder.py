@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import astuple
 
+import numpy as np
 from pyspark.sql import SparkSession
 
 from kentro.fit import Cluster
@@ -61,7 +62,7 @@ class RunFolder:
     def save_settings(self, settings: Mapping) -> None:
         """Record the run's settings. They appear by a rename, so they are whole or absent."""
         draft = f"{_SETTINGS}-{uuid.uuid4().hex}"
-        self.root.write_file(draft, json.dumps(settings, indent=2))
+        self.root.write_file(draft, json.dumps(settings, indent=2, default=np.generic.item))
         (self.root / draft).move_to(self.root / _SETTINGS)
 
     def settings(self) -> dict:

@@ -5,6 +5,7 @@ import math
 from contextlib import contextmanager
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from kentro import Model, load_model, resume, run, write_centroids
@@ -74,7 +75,7 @@ def outcome(folder) -> tuple[dict, list]:
 def test_a_run_stopped_in_every_save_ends_like_one_never_stopped(
     spark, text_input, output, tmp_path, stopping, algo
 ):
-    settings = {"k": 3, "tol": 0, "algo": algo, "seed": 7, "max_iter": 2}
+    settings = {"k": np.int64(3), "tol": 0, "algo": algo, "seed": 7, "max_iter": 2}
     whole = run(spark, text_input, str(tmp_path / "whole"), **settings)
     expected = outcome(tmp_path / "whole")
     with stopping(Folder, "mark_finished"):
