@@ -20,6 +20,7 @@ All operators here treat odd input alike:
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -166,7 +167,10 @@ class _Search:
         return stored.selectExpr("doc_id", "n_shingles", "shingles", "inline(places)")
 
     def with_sketches(self, sets: DataFrame) -> DataFrame:
-        """A sketch is a set's point, under a number of groups that holds for its whole cell."""
+        """A sketch is a set's point, under a number of groups that holds for its whole cell.
+
+        It is deflated: a count holds about two bits, which a shuffle's codec makes little of.
+        """
         groups = f"int(least(greatest(2 * avg(n_shingles), {LEAST_GROUPS}), {MOST_GROUPS}))"
         shapes = sets.groupBy("cell").agg(
             F.expr(groups).alias("n_groups"), F.max("n_shingles").alias("most_size")
@@ -182,7 +186,8 @@ class _Search:
 
     def screen(self, meeting: Meeting) -> Iterator[tuple[int, np.ndarray]]:
         kind = np.min_scalar_type(meeting.rows["most_size"][0].as_py())
-        return self._candidates(meeting, meeting.sketches(kind))
+        counts = b"".join(map(zlib.decompress, meeting.rows["sketch"].to_pylist()))
+        return self._candidates(meeting, np.frombuffer(counts, kind).reshape(len(meeting.ids), -1))
 
     def links(self, meeting: Meeting) -> pa.Table:
         """The links in one task: all of them, or just enough to connect what they connect."""
@@ -217,4 +222,4 @@ class _Search:
 def _sketch(shingles: bytes, n_groups: int, most_size: int) -> bytes:
     tokens = np.frombuffer(shingles, np.uint64)
     point = count_vectors(tokens, np.array([len(tokens)]), n_groups)
-    return point.astype(np.min_scalar_type(most_size)).tobytes()
+    return zlib.compress(point.astype(np.min_scalar_type(most_size)))

@@ -43,7 +43,7 @@ from kentro.llm.count_tree import reaches
 from kentro.llm.overlaps import Overlaps
 from kentro.llm.shingles import set_digests, sets_to_binary, shingle_sets
 from kentro.llm.signatures import SLOT, Banding, super_minhash
-from kentro.llm.texts import rows_to_binary
+from kentro.llm.texts import Texts, rows_to_binary
 from kentro.llm.tiles import TILE_SETS, Meeting, Tiling
 from kentro.operators.joins import join_skewed
 from kentro.sources.scratch import Scratch
@@ -166,7 +166,7 @@ class _BandMatcher:
         return sets
 
     def screen(self, meeting: Meeting) -> Iterator[tuple[int, np.ndarray]]:
-        low_bytes = meeting.sketches(SLOT).astype(np.uint8)
+        low_bytes = _signatures(meeting).astype(np.uint8)
         for own, others in self._candidates(meeting):
             agreeing = (low_bytes[others] == low_bytes[own]).sum(axis=1, dtype=np.uint32)
             yield own, others[agreeing >= self.banding.least_agreeing]
@@ -181,9 +181,13 @@ class _BandMatcher:
         return pa.table(forest.links(), ["high", "low"])
 
     def _candidates(self, meeting: Meeting) -> Iterator[tuple[int, np.ndarray]]:
-        buckets = self.banding.buckets(meeting.sketches(SLOT))
+        buckets = self.banding.buckets(_signatures(meeting))
         indexed = np.ascontiguousarray(buckets[meeting.indexed].T)
         for own in meeting.probing:
             shares_one = (indexed == buckets[own, :, None]).any(axis=0)
             if len(others := meeting.due(own, meeting.indexed[shares_one])):
                 yield own, others
+
+
+def _signatures(meeting: Meeting) -> np.ndarray:
+    return Texts.of(meeting.rows["sketch"]).values(SLOT).reshape(len(meeting.ids), -1)

@@ -15,10 +15,12 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kentro.llm.components import connected_components
+from kentro.llm.corpus import MAX_TASKS
+from kentro.llm.packs import bucket_count
 from kentro.llm.texts import Texts
 from kentro.operators.joins import join_skewed
 from kentro.sources.scratch import Scratch
@@ -28,6 +30,8 @@ TILE_SETS = 512
 _SHINGLES_PER_SET = 2048
 # A tile of sketches stands for up to so many times the sets, and so many times the shingles.
 _WIDER_IN_SETS, _WIDER_IN_SHINGLES = 8, 2
+# Tiles are widened only as far as a cell keeps this many, so that it is still shared among tasks.
+_LEAST_WIDE_TILES = 4
 
 _SEAT = ["cell", "task", "doc_id", "probes", "indexed"]
 
@@ -56,9 +60,6 @@ class Meeting:
         sets = Texts.of(self.rows["shingles"])
         return sets.values(np.uint64), sets.lengths // 8
 
-    def sketches(self, kind: type) -> np.ndarray:
-        return Texts.of(self.rows["sketch"]).values(kind).reshape(len(self.ids), -1)
-
 
 class Matcher(Protocol):
     """What the tasks do with the sets that meet in them."""
@@ -66,7 +67,7 @@ class Matcher(Protocol):
     link_schema: str
 
     def with_sketches(self, sets: DataFrame) -> DataFrame:
-        """The rows with a binary `sketch`, which is equally long throughout a cell."""
+        """The rows with a `sketch`, which can be compared with any other of its cell."""
 
     def screen(self, meeting: Meeting) -> Iterator[tuple[int, np.ndarray]]:
         """Each probing set with the due partners that their sketches do not rule out."""
@@ -104,11 +105,13 @@ class Tiling:
     def across(self, marked: DataFrame) -> DataFrame:
         """The links of each set that `seeks` with those of its cell that have another `label`."""
         counts = marked.groupBy("cell").agg(
-            *(
-                F.expr(self.count_sql(_WIDER_IN_SETS, _WIDER_IN_SHINGLES, where)).alias(name)
-                for name, where in {"n_seeking": "seeks", "n_resting": "NOT seeks"}.items()
-            )
+            self._sketch_tiles("seeks").alias("n_seeking"),
+            self._sketch_tiles("NOT seeks").alias("n_resting"),
+            *(F.count("*").alias("n_sets"), F.count_if("seeks").alias("n_seekers")),
         )
+        # Sketches are small and the work on them is not, so their bytes must not decide the tasks.
+        n_seats = counts.selectExpr("sum(n_sets * n_seeking + n_seekers * n_resting)").first()[0]
+        n_tasks = bucket_count(marked.sparkSession, n_seats or 0, _WIDER_IN_SETS * TILE_SETS)
         sketches = self.matcher.with_sketches(marked).drop("shingles")
         tile = "if(seeks, 0, n_seeking) + pmod(xxhash64(doc_id), if(seeks, n_seeking, n_resting))"
         partners = "explode(sequence(0L, n_seeking + if(seeks, n_resting, 0) - 1))"
@@ -120,12 +123,18 @@ class Tiling:
                 "least(tile, other) * (n_seeking + n_resting) + greatest(tile, other) AS task",
                 *("tile <= other AS probes", "tile >= other AS indexed"),
             )
+            .repartition(min(n_tasks, MAX_TASKS), "cell", "task")
         )
         seats = dealt.groupBy("cell", "task").applyInArrow(
             lambda rows: self._survivors(Meeting(rows)), dealt.select(_SEAT).schema
         )
         return self._verify(seats.join(marked, ["cell", "doc_id"]))
 
+    def _sketch_tiles(self, where: str) -> Column:
+        wide = self.count_sql(_WIDER_IN_SETS, _WIDER_IN_SHINGLES, where)
+        narrow = self.count_sql(where=where)
+        return F.expr(f"greatest({wide}, least({narrow}, {_LEAST_WIDE_TILES}))")
+
     def _along(self, placed: DataFrame) -> DataFrame:
         """Join each tile with itself and with its parent in a binary tree of the cell's tiles."""
         tasks = "filter(array(tile, 2 * tile + 1, 2 * tile + 2), other -> other < n_tiles)"
