@@ -17,12 +17,13 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clutter, words
 
 def brute_force(text, min_repeats=4, min_length=6) -> dict:
     own, runs = re.findall(r"[^ \t-\r]+", text or ""), []
+    numbers = np.unique(np.array(own, object), return_inverse=True)[1]
     for period in range(1, len(own) // min_repeats + 1):
-        agrees = "".join("01"[a == b] for a, b in zip(own, own[period:]))
-        for stretch in re.finditer("1+", agrees):
+        agrees = (numbers[:-period] == numbers[period:]).tobytes()
+        needed = max(min_length, min_repeats * period) - period
+        for stretch in re.finditer(b"\1{%d,}" % needed, agrees):
             run = own[stretch.start() : stretch.end() + period]
-            is_smallest = not any(run[less:] == run[:-less] for less in range(1, period))
-            if is_smallest and len(run) >= max(min_length, min_repeats * period):
+            if not any(run[less:] == run[:-less] for less in range(1, period)):
                 runs.append((stretch.start(), period, len(run)))
     dropped = {i for start, period, n in runs for i in range(start + period, start + n)}
     return {
