@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kentro.fit import Fit, Step, check_stopping_rule
@@ -30,7 +30,7 @@ from kentro.operators.sampling import check_k, count_copies
 from kentro.operators.saved_runs import saved_models
 from kentro.operators.seeding import Seeds, grow_start
 from kentro.sources.line_tables import read_run_lines
-from kentro.sources.run_folder import INIT, LLOYD, RunFolder
+from kentro.sources.run_folder import INIT, LLOYD, InputDigest, RunFolder
 from kentro.sources.scratch import Scratch, materialize
 from kentro.sources.text import (
     GOOD,
@@ -54,6 +54,10 @@ class BadLinesError(ValueError):
     """A strict job found input lines that it cannot use. All of them are in its quarantine."""
 
 
+class ChangedInputError(ValueError):
+    """A run was to be resumed on other lines than its saved models were made from."""
+
+
 @dataclass(frozen=True)
 class RunSettings:
     """What a run is asked to do. Of a run that left no record, `k` and `algo` may be unknown."""
@@ -142,9 +146,10 @@ class _Progress(NamedTuple):
 
 
 class _Input(NamedTuple):
-    """The good lines of a job's input, and how many were not."""
+    """The good lines of a job's input with their digest, and how many were not good."""
 
     lines: _Points
+    digest: InputDigest
     n_rejected: int
 
 
@@ -201,6 +206,10 @@ def resume(
     setting that is not given is the one that the run recorded. `tol`, `strict` and `max_iter`,
     which counts from step 0, may differ from the record. The others decided the saved models.
 
+    So did the input. If work is left and its good lines are no longer those of the last model,
+    `ChangedInputError` is raised before anything is written. Moving the input, cutting it into
+    other files, reordering it or taking bad lines out is no change.
+
     Models that another program left come without a record. They need `tol`, and `k` if the start is
     incomplete. Without any finished model the start is drawn anew, for which `k` and `algo` must be
     known. Returns None, and writes nothing, if they are not or if the last model has no centroid.
@@ -222,6 +231,7 @@ def resume(
     if progress.is_fitted and folder.assignments.is_finished():
         return progress.step
     lines = read_lines(spark, input_path)
+    _refuse_changed_input(lines, folder, progress, settings.dim)
     folder.set_aside(folder.assignments)
     folder.set_aside(folder.quarantine)
     fit = _finish(lines, folder, settings, progress).fit
@@ -360,12 +370,37 @@ def _saved_progress(folder: RunFolder, settings: RunSettings) -> _Progress | Non
     return None
 
 
+def _refuse_changed_input(lines: DataFrame, folder: RunFolder, last: _Progress, dim: int) -> None:
+    if (then := folder.made_from(last.phase, last.step)) is None:
+        return
+    now = InputDigest(*parse_points(lines, dim).agg(*_digest_aggregates()).first())
+    if now != then:
+        raise ChangedInputError(
+            f"the input has changed since the run's last model was saved ({then.n_lines} good "
+            f"lines then, {now.n_lines} now); to go on with it, begin a new run with the start "
+            f"{folder.model_folder(last.phase, last.step).path}"
+        )
+
+
+def _digest_aggregates() -> list[Column]:
+    """The `InputDigest` of parsed lines.
+
+    Two copies of a line cancel out of the parity, but not out of the total. That adds only 20 bits
+    of each hash, which leaves room for 2**44 lines.
+    """
+    hashed = F.when(F.col("status") == GOOD, F.xxhash64("line"))
+    values = F.count(hashed), F.bit_xor(hashed), F.sum(F.shiftright(hashed, 44))
+    named = zip(InputDigest._fields, values, strict=True)
+    return [F.coalesce(value, F.lit(0)).alias(name) for name, value in named]
+
+
 def _finish(
     lines: DataFrame, folder: RunFolder, settings: RunSettings, progress: _Progress
 ) -> RunReport:
     """Do all that follows `progress`. The report's fit has only the iterations that ran now."""
     phase, step, model, is_fitted = progress
     text = _screen(lines, folder, settings.dim, settings.strict)
+    folder = RunFolder(folder.spark, folder.root.path, text.digest)
     with _cached(text.lines, settings.draws_by_distance and not is_fitted) as points:
         if phase == INIT:
             if settings.draws_by_distance:
@@ -381,13 +416,15 @@ def _finish(
 
 
 def _screen(lines: DataFrame, folder: RunFolder, dim: int, strict: bool) -> _Input:
-    """Quarantine the lines that are not good, and return the rest.
+    """Quarantine the lines that are not good, and return the rest, digested in the same scan.
 
     They are not cached: parsing them again for each of the few uses is cheaper.
     """
     parsed, is_good = parse_points(lines, dim).drop("extra"), F.col("status") == GOOD
-    n_rejected = _quarantine(parsed.where(~is_good).drop("features"), folder, strict)
-    return _Input(_Points(parsed.where(is_good), vector_axes("features", dim)), n_rejected)
+    screened = parsed.drop("features").observe(seen := Observation(), *_digest_aggregates())
+    n_rejected = _quarantine(screened.where(~is_good), folder, strict)
+    good = _Points(parsed.where(is_good), vector_axes("features", dim))
+    return _Input(good, InputDigest(**seen.get), n_rejected)
 
 
 def _quarantine(rejected: DataFrame, folder: RunFolder, strict: bool) -> int:

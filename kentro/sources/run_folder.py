@@ -18,6 +18,7 @@ import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import astuple
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -34,15 +35,26 @@ LLOYD = "lloyd"
 _CONVERGED = "_CONVERGED_"
 # A file in an iteration's folder with the size and the fingerprint of each centroid's points.
 _CLUSTERS = "_clusters.json"
+# A file in a model's folder with the digest of the lines that the model was made from.
+_INPUT = "_input.json"
 _SETTINGS = "_settings.json"
 _RUN_PARTS = {"centroids", "assignments", "quarantine", "abandoned"}
 
 
+class InputDigest(NamedTuple):
+    """The number of an input's good lines, and two checksums that ignore their order and files."""
+
+    n_lines: int
+    parity: int
+    total: int
+
+
 class RunFolder:
-    """Saves and finds the parts of one run."""
+    """Saves and finds the parts of one run. The models it saves are stamped with any `digest`."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, digest: InputDigest | None = None):
         self.spark = spark
+        self.digest = digest
         self.root = Folder(spark, path)
         self.assignments = self.root / "assignments"
         self.quarantine = self.root / "quarantine"
@@ -85,6 +97,8 @@ class RunFolder:
         if folder.exists() and not folder.is_finished():
             self.set_aside(folder)
         notes = {}
+        if self.digest is not None:
+            notes[_INPUT] = json.dumps(self.digest._asdict())
         if clusters is not None:
             notes[_CLUSTERS] = json.dumps({i: astuple(own) for i, own in clusters.items()})
         if converged_within is not None:
@@ -96,6 +110,11 @@ class RunFolder:
         saved = _read_note(self.model_folder(LLOYD, step), _CLUSTERS)
         return {int(i): Cluster(tuple(center), *rest) for i, (center, *rest) in saved.items()}
 
+    def made_from(self, phase: str, step: int) -> InputDigest | None:
+        """The digest that a saved model is stamped with; none if another program wrote it."""
+        saved = _read_note(self.model_folder(phase, step), _INPUT)
+        return InputDigest(**saved) if saved else None
+
     def load_model(self, phase: str, step: int, dim: int = 2, strict: bool = False) -> Model:
         return load_model(self.spark, self.model_folder(phase, step).path, dim, strict)
 

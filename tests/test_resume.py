@@ -13,6 +13,7 @@ from kentro.__main__ import main
 from kentro.operators import averaging
 from kentro.operators.saved_runs import restart_points
 from kentro.plans import text_jobs
+from kentro.plans.text_jobs import ChangedInputError
 from kentro.sources.folders import Folder
 from kentro.sources.line_tables import read_run_lines
 from kentro.sources.run_folder import RunFolder
@@ -153,6 +154,42 @@ def test_settings_that_decide_the_models_cannot_change(spark, text_input, output
         resume(spark, text_input, str(output), **other)
 
 
+@pytest.mark.parametrize("algo", ["kmeans", "kmeans++"])
+def test_a_changed_input_is_refused_before_anything_is_written(
+    spark, text_input, output, tmp_path, stopping, algo
+):
+    with stopping(RunFolder, "save_model", 1):
+        run(spark, text_input, str(output), 3, 0, algo)
+    before = sorted(output.rglob("*"))
+    changes = {
+        "longer": [*LINES, "5 5"],
+        "edited": ["0 1", *LINES[1:]],
+        "other_pair": [line.replace("81 0", "82 0") for line in LINES],
+        "empty": [],
+    }
+    for name, lines in changes.items():
+        with pytest.raises(ChangedInputError, match=f"17 good lines then, {len(lines)} now"):
+            resume(spark, write_lines(tmp_path / name, a=lines), str(output))
+    assert sorted(output.rglob("*")) == before
+
+
+def test_the_same_good_lines_in_other_files_are_no_change(spark, slow_start, output, tmp_path):
+    dirty = write_lines(tmp_path / "dirty", a=["x y", *LINES])
+    cleaned = write_lines(tmp_path / "cleaned", b=LINES[:4:-1], c=LINES[:5])
+    run(spark, dirty, f"{output}-whole", 3, 0, "kmeans", start=slow_start, max_iter=2)
+    run(spark, dirty, str(output), 3, 0, "kmeans", start=slow_start, max_iter=1)
+    assert resume(spark, cleaned, str(output), max_iter=2) == 2
+    assert outcome(output) == outcome(output.with_name("out-whole"))
+
+
+def test_an_input_may_be_mended_before_the_first_model(spark, output, tmp_path):
+    dirty = write_lines(tmp_path / "dirty", a=["1,2", *LINES])
+    with pytest.raises(ValueError, match="'1,2'"):
+        run(spark, dirty, str(output), 1, 1000, "kmeans", strict=True)
+    assert resume(spark, write_lines(tmp_path / "mended", a=["1 2", *LINES]), str(output)) == 1
+    assert "1 2\t0" in outcome(output)[1]
+
+
 def test_a_run_without_good_lines_is_finished_too(spark, output, tmp_path, stopping):
     junk = write_lines(tmp_path / "junk", a=["x y"])
     with stopping(text_jobs, "write_assignments"):
