@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import logging
 import threading
@@ -10,13 +11,14 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kentro.functions.numbers import INTEGER, to_number
 from kentro.operators.joins import join_skewed
-from kentro.plans.text_jobs import ALGORITHMS, run
+from kentro.plans.text_jobs import ALGORITHMS, RunTotals, resume, run, run_totals
 from kentro.sources.folders import Folder
+from kentro.sources.run_folder import RunFolder
 from kentro.sources.scratch import materialize, new_path
 
 logger = logging.getLogger(__name__)
@@ -24,7 +26,13 @@ logger = logging.getLogger(__name__)
 ACCEPTED = "ok"
 FAILED = "failed"
 
-_COUNTS = "n_lines bigint, n_rejected bigint, n_clusters int, n_iter int"
+# A batch's log holds the checked requests, and a small file for each attempt that has ended.
+_CHECKED, _OUTCOMES = "checked", "outcomes"
+_REQUEST = ("run_id", "input_path", "output_path", "k", "tol", "algo", "status", "owner")
+_OUTCOME = (
+    "run_id bigint, attempt int, outcome string, error string, "
+    "n_lines bigint, n_rejected bigint, n_clusters int, n_iter int"
+)
 
 
 class FailedRunsError(RuntimeError):
@@ -78,24 +86,47 @@ def run_requests(
     and has null counts; one whose output folder turns out to exist is refused as `bad_output`.
     Each outcome is stored in the new folder `log_path` as its run ends, and the whole report in
     `<log_path>/report`. Only then is `FailedRunsError` raised, if any run has `failed`.
+    `resume_requests` takes up a batch that stopped or had failures.
     """
     spark = checked.sparkSession
     log = Folder(spark, log_path or new_path(spark, "requests")).create()
-    checked, outcomes = materialize(checked, (log / "checked").path), (log / "outcomes").create()
-    waiting = checked.where(F.col("status") == ACCEPTED).orderBy("run_id").toLocalIterator()
-    turn = threading.Lock()
+    logger.info("the outcomes of the requests go to %s", log.path)
+    owner = F.concat_ws("/", F.lit(uuid.uuid4().hex), "run_id")
+    checked.withColumn("owner", owner).write.parquet((log / _CHECKED).path)
+    return resume_requests(spark, log.path, locate_input, locate_output, concurrency)
+
+
+def resume_requests(
+    spark: SparkSession,
+    log_path: str,
+    locate_input: Callable[[str], str] = str,
+    locate_output: Callable[[str], str] = str,
+    concurrency: int = 4,
+) -> DataFrame:
+    """Finish the batch that is logged in `log_path`, and report as if it had never stopped.
+
+    Requests that were finished or refused are left alone. Those that failed or were under way go
+    on from their last saved model, and the rest are run. An output folder counts as a request's own
+    only if its settings say so; nobody else's run is ever continued. Each call stores its report
+    in a new folder: `report`, `report-2` and so on. Only one call may work on a batch at a time.
+    """
+    log = Folder(spark, log_path)
+    if not (log / _CHECKED).is_finished():
+        raise FileNotFoundError(f"no batch of requests to resume in {log_path}")
+    if not (outcomes := log / _OUTCOMES).exists():
+        outcomes.create()
+    unfinished = _standing(log).where(F.col("status").isin(ACCEPTED, FAILED) & F.isnull("n_lines"))
+    waiting, turn = unfinished.orderBy("run_id").toLocalIterator(), threading.Lock()
 
     def outcome_of(request: Row) -> dict:
         try:
             paths = locate_input(request.input_path), locate_output(request.output_path)
-            done = run(spark, *paths, request.k, request.tol, request.algo)
+            return {"outcome": ACCEPTED, **_carry_out(spark, request, *paths)._asdict()}
         except FileExistsError:
             return {"outcome": "bad_output"}
         except Exception as error:
             logger.exception("run %s failed", request.run_id)
             return {"outcome": FAILED, "error": str(error)}
-        lines = {"n_lines": done.n_lines, "n_rejected": done.n_rejected}
-        return {**lines, "n_clusters": len(done.fit.model), "n_iter": done.fit.n_iter}
 
     def next_request() -> Row | None:
         with turn:
@@ -104,20 +135,38 @@ def run_requests(
     @inheritable_thread_target(spark)
     def work() -> None:
         while request := next_request():
-            outcome = {"run_id": request.run_id, **outcome_of(request)}
-            outcomes.write_file(f"{uuid.uuid4().hex}.json", json.dumps(outcome))
+            attempt = {"run_id": request.run_id, "attempt": (request.attempt or 0) + 1}
+            outcome = json.dumps(attempt | outcome_of(request))
+            outcomes.publish_file(f"{uuid.uuid4().hex}.json", outcome)
 
     with ThreadPoolExecutor(concurrency) as pool:
         for worker in [pool.submit(work) for _ in range(concurrency)]:
             worker.result()
-    return _report(checked, outcomes, log / "report")
+    return _report(log)
+
+
+def _carry_out(spark: SparkSession, request: Row, input_path: str, output: str) -> RunTotals:
+    if RunFolder(spark, output).settings().get("owner") == request.owner:
+        resume(spark, input_path, output)
+        return run_totals(spark, output)
+    arguments = request.k, request.tol, request.algo
+    return run(spark, input_path, output, *arguments, owner=request.owner).totals
+
+
+def _standing(log: Folder) -> DataFrame:
+    """Every request with the `status`, `attempt`, `error` and counts of its latest outcome."""
+    ended = log.spark.read.schema(_OUTCOME).json((log / _OUTCOMES).path)
+    latest = F.max_by(F.struct(*ended.columns), "attempt").alias("latest")
+    ended = ended.groupBy("run_id").agg(latest).select("latest.*")
+    checked = log.spark.read.parquet((log / _CHECKED).path).select(*_REQUEST)
+    joined = checked.join(ended, "run_id", "left")
+    return joined.withColumn("status", F.coalesce("outcome", "status"))
 
 
-def _report(checked: DataFrame, outcomes: Folder, target: Folder) -> DataFrame:
-    schema = f"run_id bigint, outcome string, error string, {_COUNTS}"
-    ended = checked.sparkSession.read.schema(schema).json(outcomes.path)
-    joined = checked.select("run_id", "status").join(ended, "run_id", "left")
-    final = joined.withColumn("status", F.coalesce("outcome", "status")).drop("outcome")
+def _report(log: Folder) -> DataFrame:
+    names = itertools.chain(["report"], map("report-{}".format, itertools.count(2)))
+    target = next(log / name for name in names if not (log / name).exists())
+    final = _standing(log).select("run_id", "status", "error", *RunTotals._fields)
     stored = materialize(final, target.path)
     if failure := stored.where(F.col("status") == FAILED).orderBy("run_id").first():
         message = f"run {failure.run_id} failed: {failure.error}; all outcomes are in {target.path}"

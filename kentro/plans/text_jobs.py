@@ -70,6 +70,7 @@ class RunSettings:
     dim: int = 2
     strict: bool = False
     start: str | None = None
+    owner: str | None = None
 
     def __post_init__(self):
         check_stopping_rule(self.tol, self.max_iter)
@@ -97,6 +98,15 @@ class RunSettings:
         return None if self.max_iter is None else max(self.max_iter - step, 0)
 
 
+class RunTotals(NamedTuple):
+    """A finished run's labelled and quarantined lines, its final centroids and its iterations."""
+
+    n_lines: int
+    n_rejected: int
+    n_clusters: int
+    n_iter: int
+
+
 @dataclass(frozen=True)
 class RunReport:
     """What a run did. `sizes` counts the labelled lines of each final centroid that has any."""
@@ -109,6 +119,10 @@ class RunReport:
     def n_lines(self) -> int:
         return sum(self.sizes.values())
 
+    @property
+    def totals(self) -> RunTotals:
+        return RunTotals(self.n_lines, self.n_rejected, len(self.fit.model), self.fit.n_iter)
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per starting centroid; `center` is null if it vanished."""
         overall = (self.fit.n_iter, self.n_rejected)
@@ -166,16 +180,18 @@ def run(
     dim: int = 2,
     strict: bool = False,
     start: str | None = None,
+    owner: str | None = None,
 ) -> RunReport:
     """Draw `k` starting centroids, iterate until none moves more than `tol`, and label every line.
 
     `algo`, in any letter case, is `kmeans` for a uniformly random start or `kmeans++` for one
     weighted by distance; `start` names a model folder to begin with instead of drawing. With
     `strict`, a bad line fails the run before anything is fitted. The settings are recorded first,
-    so `resume` can finish the run wherever it stops.
+    so `resume` can finish the run wherever it stops. `owner` is only recorded, so that whoever
+    starts many runs can tell their folders from others.
     """
     check_k(k)
-    settings = RunSettings(tol, k, algo.lower(), seed, max_iter, dim, strict, start)
+    settings = RunSettings(tol, k, algo.lower(), seed, max_iter, dim, strict, start, owner)
     lines, progress = read_lines(spark, input_path), _beginning(spark, settings)
     folder = RunFolder.create(spark, output)
     folder.save_settings(asdict(settings))
@@ -238,6 +254,19 @@ def resume(
     return fit.n_iter + (progress.step if progress.phase == LLOYD else 0)
 
 
+def run_totals(spark: SparkSession, output: str) -> RunTotals:
+    """Count what a finished run has left in `output`, however often it was resumed."""
+    folder = RunFolder(spark, output)
+    if not (folder.assignments.is_finished() and (steps := folder.finished_steps(LLOYD))):
+        raise FileNotFoundError(f"no finished run in {output}")
+    return RunTotals(
+        n_lines=read_lines(spark, folder.assignments.path).count(),
+        n_rejected=spark.read.parquet(folder.quarantine.path).count(),
+        n_clusters=len(folder.load_model(LLOYD, steps[-1], folder.settings().get("dim", 2))),
+        n_iter=steps[-1],
+    )
+
+
 def run_history(spark: SparkSession, output: str, columns: Axes = XY) -> DataFrame:
     """Every finished model of a run: `phase, step, cluster_id`, the coordinates and `n_points`.
 

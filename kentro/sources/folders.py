@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -76,6 +77,12 @@ class Folder:
         finally:
             stream.close()
 
+    def publish_file(self, name: str, text: str) -> None:
+        """Create one small file that is whole or absent. Spark's readers skip its draft."""
+        draft = f"_{name.lstrip('_')}-{uuid.uuid4().hex}"
+        self.write_file(draft, text)
+        (self / draft).move_to(self / name)
+
     def read_file(self, name: str) -> str:
         """The text of one small file."""
         file_system, path = (self / name)._resolve()

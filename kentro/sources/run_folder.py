@@ -72,10 +72,8 @@ class RunFolder:
         return self.root.exists() and parts <= _RUN_PARTS
 
     def save_settings(self, settings: Mapping) -> None:
-        """Record the run's settings. They appear by a rename, so they are whole or absent."""
-        draft = f"{_SETTINGS}-{uuid.uuid4().hex}"
-        self.root.write_file(draft, json.dumps(settings, indent=2, default=np.generic.item))
-        (self.root / draft).move_to(self.root / _SETTINGS)
+        """Record the run's settings, whole or not at all."""
+        self.root.publish_file(_SETTINGS, json.dumps(settings, indent=2, default=np.generic.item))
 
     def settings(self) -> dict:
         """The recorded settings; none if another program wrote the models."""
