@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kentro.llm.arrays import to_struct
+from kentro.llm.arrays import bounds_of, to_struct
 from kentro.llm.components import UnionFind
 from kentro.llm.corpus import (
     add_columns,
@@ -41,13 +41,17 @@ from kentro.llm.corpus import (
 )
 from kentro.llm.count_tree import reaches
 from kentro.llm.overlaps import Overlaps
+from kentro.llm.parities import ParityIndex, parity_bitmaps
 from kentro.llm.shingles import set_digests, sets_to_binary, shingle_sets
 from kentro.llm.signatures import SLOT, Banding, super_minhash
-from kentro.llm.texts import Texts, rows_to_binary
+from kentro.llm.texts import Texts, rows_to_binary, to_binary
 from kentro.llm.tiles import TILE_SETS, Meeting, Tiling
 from kentro.operators.joins import join_skewed
 from kentro.sources.scratch import Scratch
 
+# A cell's sketches have two bits for each shingle of its average set, in so many lanes of 64.
+_LEAST_LANES, _MOST_LANES = 16, 1024
+
 
 def minhash_components(
     docs: DataFrame,
@@ -80,7 +84,7 @@ def minhash_components(
         places = broadcast_if_small(places, 8 + 24 * F.size("places"))
         wanted = _sign(docs.join(places, "doc_id"), n_words, n_slots, shingles=sets_to_binary)
         placed = scratch.materialize(wanted).selectExpr(
-            "doc_id", "n_shingles", "shingles", "signature AS sketch", "inline(places)"
+            "doc_id", "n_shingles", "shingles", "signature", "inline(places)"
         )
         roots = tiling.connect(placed, scratch).withColumnRenamed("high", "original")
         members = signed.join(copies, "doc_id", "left").selectExpr(
@@ -156,20 +160,37 @@ def _places(cells: DataFrame, tiling: Tiling) -> DataFrame:
 
 @dataclass(frozen=True)
 class _BandMatcher:
-    """Compares those sets of a task that share a bucket. A set's sketch is its signature."""
+    """Compares those sets of a task that share a bucket.
+
+    A set's sketch is its parity bitmap. Signatures only estimate, so among thousands of texts from
+    one template each would find a partner by chance. The bitmaps' bound is tight, and never wrong.
+    """
 
     threshold: Fraction
     banding: Banding
     link_schema = "high long, low long"
 
     def with_sketches(self, sets: DataFrame) -> DataFrame:
-        return sets
+        lanes = f"least(greatest(ceil(avg(n_shingles) / 32), {_LEAST_LANES}), {_MOST_LANES})"
+        widths = sets.groupBy("cell").agg(F.expr(lanes).alias("n_lanes"))
+
+        def sketch(shingles: pa.Array, n_lanes: pa.Array) -> pa.Array:
+            stored, n_lanes = Texts.of(shingles), n_lanes.to_numpy()
+            bitmaps = parity_bitmaps(stored.values(np.uint64), stored.lengths // 8, n_lanes)
+            return to_binary(bitmaps.view(np.uint8), 8 * bounds_of(n_lanes)).cast(pa.binary())
+
+        sketches = F.arrow_udf(sketch, "binary")("shingles", "n_lanes")
+        sketched = join_skewed(sets, widths, "cell").withColumn("sketch", sketches)
+        return sketched.drop("signature", "n_lanes")
 
     def screen(self, meeting: Meeting) -> Iterator[tuple[int, np.ndarray]]:
-        low_bytes = _signatures(meeting).astype(np.uint8)
-        for own, others in self._candidates(meeting):
-            agreeing = (low_bytes[others] == low_bytes[own]).sum(axis=1, dtype=np.uint32)
-            yield own, others[agreeing >= self.banding.least_agreeing]
+        bitmaps = _matrix(meeting, "sketch", np.uint64)
+        sizes = meeting.rows["n_shingles"].to_numpy()
+        index = ParityIndex(bitmaps[meeting.indexed], sizes[meeting.indexed])
+        for own in meeting.probing:
+            most = index.most_shared(bitmaps[own], sizes[own])
+            may_link = reaches(most, sizes[own], index.sizes, self.threshold)
+            yield own, meeting.due(own, meeting.indexed[may_link])
 
     def links(self, meeting: Meeting) -> pa.Table:
         """Each label that confirmed links join to a smaller one, with the least of those."""
@@ -181,13 +202,16 @@ class _BandMatcher:
         return pa.table(forest.links(), ["high", "low"])
 
     def _candidates(self, meeting: Meeting) -> Iterator[tuple[int, np.ndarray]]:
-        buckets = self.banding.buckets(_signatures(meeting))
+        signatures = _matrix(meeting, "signature", SLOT)
+        buckets, low_bytes = self.banding.buckets(signatures), signatures.astype(np.uint8)
         indexed = np.ascontiguousarray(buckets[meeting.indexed].T)
         for own in meeting.probing:
             shares_one = (indexed == buckets[own, :, None]).any(axis=0)
             if len(others := meeting.due(own, meeting.indexed[shares_one])):
-                yield own, others
+                agreeing = (low_bytes[others] == low_bytes[own]).sum(axis=1, dtype=np.uint32)
+                if len(others := others[agreeing >= self.banding.least_agreeing]):
+                    yield own, others
 
 
-def _signatures(meeting: Meeting) -> np.ndarray:
-    return Texts.of(meeting.rows["sketch"]).values(SLOT).reshape(len(meeting.ids), -1)
+def _matrix(meeting: Meeting, name: str, kind: type) -> np.ndarray:
+    return Texts.of(meeting.rows[name]).values(kind).reshape(len(meeting.ids), -1)

@@ -9,8 +9,10 @@ from kentro.llm.arrays import GOLDEN, mix
 from kentro.llm.components import UnionFind
 from kentro.llm.minhash import drop_minhash_duplicates, minhash_components
 from kentro.llm.overlaps import Overlaps
+from kentro.llm.parities import ParityIndex, parity_bitmaps
 from kentro.llm.signatures import SLOT, Banding, super_minhash
-from tests.llm.corpora import by_id, documents, form_letters, with_clutter
+from kentro.llm.tiles import Tiling
+from tests.llm.corpora import by_id, documents, edited, form_letters, with_clutter
 from tests.llm.test_jaccard import brute_components, brute_set, near_copies
 
 
@@ -67,6 +69,18 @@ def test_overlaps_are_exact():
         assert overlaps.shared(own, np.arange(200)).tolist() == expected
 
 
+@pytest.mark.parametrize("n_lanes", [1, 3, 2**12])
+def test_parity_bitmaps_never_understate_an_intersection(n_lanes):
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 200, n, np.uint64)) for n in range(0, 600, 10)]
+    sizes = np.array([*map(len, sets)])
+    bitmaps = parity_bitmaps(np.concatenate(sets), sizes, np.full(len(sets), n_lanes))
+    index = ParityIndex(bitmaps := bitmaps.reshape(len(sets), n_lanes), sizes)
+    for own, bitmap in zip(sets, bitmaps, strict=True):
+        excess = index.most_shared(bitmap, len(own)) - [len(np.intersect1d(own, s)) for s in sets]
+        assert excess.min() == 0 and (n_lanes < 2**12 or excess.max() <= 1)
+
+
 def test_a_forest_leads_each_label_to_the_least_of_its_tree():
     forest = UnionFind(np.array([*range(100, 0, -1), 100, 500]))
     for row in range(99):
@@ -85,6 +99,23 @@ def test_components_match_brute_force(spark, monkeypatch, threshold, n_words, ti
     assert by_id(found) == {key: (key, *own, key == own[1]) for key, own in expected.items()}
 
 
+def test_few_sets_of_form_letters_follow_their_sketches(spark, monkeypatch):
+    rng, n_sent, verify = random.Random(6), [], Tiling._verify
+    letters = form_letters(rng, 400) + form_letters(rng, 60, n_words=900)
+    texts = dict(enumerate([*letters, *(edited(rng, own, 4) for own in letters[::40])]))
+
+    def counted(self, dealt):
+        n_sent.append(dealt.count())
+        return verify(self, dealt)
+
+    monkeypatch.setattr(Tiling, "_verify", counted)
+    found = by_id(minhash_components(documents(spark, texts), 0.85, 3, tile_sets=8))
+    sets = {key: brute_set(text, 3) for key, text in texts.items()}
+    assert {key: row[1:3] for key, row in found.items()} == brute_components(sets, Fraction(17, 20))
+    to_neighbours, across = n_sent
+    assert 0 < across < len(texts) / 10 < to_neighbours
+
+
 def test_one_document_of_each_group_stays(spark):
     letters = "abcdefghijklmnopqrst"
     rows = [(1, letters), (1, letters), (2, letters[3:]), (3, letters[:16]), (None, letters)]
