@@ -2,11 +2,12 @@
 
 `lines` has one row per line of their files: `line_id`, the folder's `output_path`, `phase` and
 `step`, `file_name`, and `line`, which is null for an empty file. `read_run_lines` makes such a
-table from run folders.
+table from run folders. A row without a phase is of no model, and only says that its run exists.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from kentro.functions.geometry import XY
 from kentro.operators.joins import join_skewed
 from kentro.operators.lloyd import centroid_shift, count_moved
 from kentro.sources.folders import SUCCESS_MARKER
-from kentro.sources.run_folder import INIT, LLOYD
+from kentro.sources.run_folder import CONVERGED, INIT, LLOYD
 from kentro.sources.text import GOOD, parse_centroids
 
 FOLDER = ["output_path", "phase", "step"]
@@ -25,14 +26,15 @@ FOLDER = ["output_path", "phase", "step"]
 def folders(lines: DataFrame) -> DataFrame:
     """Every folder, with its `n_lines` and whether it is `finished`."""
     finished = F.bool_or(F.col("file_name") == SUCCESS_MARKER)
-    return lines.groupBy(*FOLDER).agg(F.count("line").alias("n_lines"), finished.alias("finished"))
+    by_folder = lines.dropna(subset="phase").groupBy(*FOLDER)
+    return by_folder.agg(F.count("line").alias("n_lines"), finished.alias("finished"))
 
 
 def check_folders(lines: DataFrame) -> DataFrame:
     """Whether strict loading would accept each folder (`model_ok`), and its first bad line."""
     is_bad = F.isnotnull("line") & (F.col("status") != GOOD)
     first_bad = F.min(F.when(is_bad, F.struct("line_id", "file_name", "line")))
-    checked = parse_centroids(lines).groupBy(*FOLDER).agg(
+    checked = parse_centroids(lines.dropna(subset="phase")).groupBy(*FOLDER).agg(
         F.bool_or(F.col("file_name").eqNullSafe(SUCCESS_MARKER)).alias("finished"),
         F.count("line").alias("n_lines"),
         F.count_if(is_bad).alias("n_bad"),
@@ -101,25 +103,32 @@ def run_status(lines: DataFrame, tol: float) -> DataFrame:
     )
 
 
-def restart_points(lines: DataFrame, max_iter: int) -> DataFrame:
+def restart_points(lines: DataFrame, max_iter: int, tol: float = math.inf) -> DataFrame:
     """The `phase` and `step` from which `resume` would carry on each run, and its first `action`.
 
     That is `draw_start` without a finished model, `finish_start` from part of a start, `iterate`
     while there are `iterations_left` of `max_iter`, and then `label`. It is `give_up` if the model
     has no centroid. Strict resuming would fail on the model's `first_bad_line`, and `n_repeats` of
     its lines are overridden by later ones. Only the lines of these models are parsed.
+
+    A model that is marked as converged within `tol`, by default within any, needs only `label`.
     """
     is_marker = F.col("phase").isin(INIT, LLOYD) & (F.col("file_name") == SUCCESS_MARKER)
     place = F.struct((F.col("phase") == LLOYD).alias("is_started"), "phase", "step")
-    last = lines.groupBy("output_path").agg(F.max(F.when(is_marker, place)).alias("last"))
-    runs = last.select("output_path", "last.phase", "last.step")
+    met = F.regexp_extract("file_name", rf"\A{CONVERGED}(.*)", 1).try_cast("double")
+    last = lines.groupBy("output_path").agg(
+        F.max(F.when(is_marker, place)).alias("last"),
+        F.collect_set(F.when(met <= tol, place)).alias("settled"),
+    )
+    converged = F.array_contains("settled", F.col("last")).alias("converged")
+    runs = last.select("output_path", "last.phase", "last.step", converged)
     models = check_folders(join_skewed(lines, runs, FOLDER, "left_semi"))
     done = F.when(F.col("phase") == LLOYD, F.col("step").cast("long")).otherwise(0)
     action = (
         F.when(F.isnull("phase"), "draw_start")
         .when(F.col("n_centroids") == 0, "give_up")
         .when(F.col("phase") == INIT, "finish_start")
-        .when(done < max_iter, "iterate")
+        .when((done < max_iter) & ~F.col("converged"), "iterate")
         .otherwise("label")
     )
     return runs.join(models, FOLDER, "left").select(

@@ -68,6 +68,11 @@ class Folder:
         found = file_system.globStatus(path) or []
         return [status.getPath().toUri().toString() for status in found]
 
+    def matches_any(self) -> bool:
+        """Whether anything matches this path as a glob pattern."""
+        file_system, path = self._resolve()
+        return bool(file_system.globStatus(path))
+
     def write_file(self, name: str, text: str = "") -> None:
         """Create one small file, which must not exist yet."""
         file_system, path = (self / name)._resolve()

@@ -9,32 +9,50 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kentro.frames import local_frame
-from kentro.sources.folders import SUCCESS_MARKER
-from kentro.sources.run_folder import RunFolder
+from kentro.sources.folders import SUCCESS_MARKER, Folder
+from kentro.sources.run_folder import CONVERGED, RECORD, RunFolder
 from kentro.sources.text import read_lines
 
 _SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
-_INPUT_FILE = rf"{_SCHEME_AND_HOST}(.*)/([^/]*)\z"
+_ANY_FILE = rf"{_SCHEME_AND_HOST}(.*)/([^/]*)\z"
 _MODEL_FILE = rf"{_SCHEME_AND_HOST}(.*)/centroids/phase=(\w+)/step=(-?\d+)/([^/]*)\z"
 
 
 def read_input_lines(spark: SparkSession, inputs: str) -> DataFrame:
     """`line_id, input_path, file_name, line` for the input folders that match a glob pattern."""
     return read_lines(spark, inputs).select(
-        _position(), *_path_parts(_INPUT_FILE, "input_path", "file_name"), "line"
+        _position(), *_path_parts(_ANY_FILE, "input_path", "file_name"), "line"
     )
 
 
 def read_run_lines(spark: SparkSession, outputs: str) -> DataFrame:
     """`line_id, output_path, phase, step, file_name, line` for the runs that match a glob pattern.
 
-    Spark's readers skip the success markers, so those are listed apart, each with a null line.
+    Spark's readers skip the markers of success and convergence, so those are listed apart, each
+    with a null line. So is a run's record of settings, with a null phase and step: it stands for a
+    run that has no model yet. A pattern that matches no folder at all is an error.
     """
-    models = RunFolder(spark, outputs).model_folder("*", "*")
-    markers = local_frame(spark, zip((models / SUCCESS_MARKER).matches()), "file_name string")
-    files = read_lines(spark, models.path).unionByName(markers, allowMissingColumns=True)
+    runs = RunFolder(spark, outputs)
+    if not runs.root.matches_any():
+        raise FileNotFoundError(f"no folder matches {outputs}")
+    models = runs.model_folder("*", "*")
+    markers = _listed(models / f"{{{SUCCESS_MARKER},{CONVERGED}*}}")
+    texts = read_lines(spark, [models.path] if models.matches_any() else [])
+    files = texts.unionByName(markers)
     parts = _path_parts(_MODEL_FILE, "output_path", "phase", "step", "file_name")
-    return files.select(_position(), *parts, "line").withColumn("step", F.col("step").cast("int"))
+    saved = files.select(_position(), *parts, "line").withColumn("step", F.col("step").cast("int"))
+    records = _listed(runs.root / RECORD).select(
+        _position(), *_path_parts(_ANY_FILE, "output_path", "file_name")
+    )
+    return saved.unionByName(records, allowMissingColumns=True)
+
+
+def _listed(pattern: Folder) -> DataFrame:
+    """The matching files, each as a null line."""
+    names = local_frame(pattern.spark, zip(pattern.matches()), "file_name string")
+    return names.selectExpr(
+        "*", "bigint(null) AS split_start", "bigint(null) AS line_id", "string(null) AS line"
+    )
 
 
 def _position() -> Column:

@@ -32,12 +32,12 @@ INIT = "init"
 LLOYD = "lloyd"
 
 # Begins the name of an empty file in a fit's last folder; the tolerance it met follows.
-_CONVERGED = "_CONVERGED_"
+CONVERGED = "_CONVERGED_"
 # A file in an iteration's folder with the size and the fingerprint of each centroid's points.
 _CLUSTERS = "_clusters.json"
 # A file in a model's folder with the digest of the lines that the model was made from.
 _INPUT = "_input.json"
-_SETTINGS = "_settings.json"
+RECORD = "_settings.json"
 _RUN_PARTS = {"centroids", "assignments", "quarantine", "abandoned"}
 
 
@@ -68,16 +68,16 @@ class RunFolder:
 
     def holds_only_a_run(self) -> bool:
         """Whether the folder exists, and has nothing in it that a whole run would not write."""
-        parts = {name for name in self.root.children() if not name.startswith(_SETTINGS)}
+        parts = {name for name in self.root.children() if not name.startswith(RECORD)}
         return self.root.exists() and parts <= _RUN_PARTS
 
     def save_settings(self, settings: Mapping) -> None:
         """Record the run's settings, whole or not at all."""
-        self.root.publish_file(_SETTINGS, json.dumps(settings, indent=2, default=np.generic.item))
+        self.root.publish_file(RECORD, json.dumps(settings, indent=2, default=np.generic.item))
 
     def settings(self) -> dict:
         """The recorded settings; none if another program wrote the models."""
-        return _read_note(self.root, _SETTINGS)
+        return _read_note(self.root, RECORD)
 
     def model_folder(self, phase: str, step: int | str) -> Folder:
         return self._phase_folder(phase) / f"step={step}"
@@ -100,7 +100,7 @@ class RunFolder:
         if clusters is not None:
             notes[_CLUSTERS] = json.dumps({i: astuple(own) for i, own in clusters.items()})
         if converged_within is not None:
-            notes[f"{_CONVERGED}{float(converged_within)!r}"] = ""
+            notes[f"{CONVERGED}{float(converged_within)!r}"] = ""
         write_centroids(self.spark, model, folder.path, notes)
 
     def clusters(self, step: int) -> dict[int, Cluster]:
@@ -125,7 +125,7 @@ class RunFolder:
     def has_converged(self, step: int, tol: float) -> bool:
         """Whether the iteration saved as `step` is known to have moved nothing more than `tol`."""
         return any(
-            name.startswith(_CONVERGED) and float(name.removeprefix(_CONVERGED)) <= tol
+            name.startswith(CONVERGED) and float(name.removeprefix(CONVERGED)) <= tol
             for name in self.model_folder(LLOYD, step).children()
         )
 

@@ -8,10 +8,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from kentro import Model, load_model, resume, run, write_centroids
+from kentro import Model, load_model, resume, run, run_history, write_centroids
 from kentro.__main__ import main
 from kentro.operators import averaging
-from kentro.operators.saved_runs import restart_points
+from kentro.operators.saved_runs import check_folders, restart_points
 from kentro.plans import text_jobs
 from kentro.plans.text_jobs import ChangedInputError
 from kentro.sources.folders import Folder
@@ -255,3 +255,22 @@ def test_the_planned_restarts_are_those_that_happen(spark, text_input, output):
     settings = {"tol": 0, "k": 2, "algo": "kmeans++", "max_iter": 2}
     ends = [resume(spark, text_input, row.output_path, **settings) for row in plan]
     assert ends == [2, 3, 2, 2, None]
+
+
+def test_unstarted_and_converged_runs_are_planned_too(spark, text_input, output, stopping):
+    with pytest.raises(FileNotFoundError, match="no folder"):
+        run_history(spark, f"{output}/early")
+    with stopping(text_jobs, "parse_points"):
+        run(spark, text_input, f"{output}/early", 1, 1000, "kmeans")
+    assert run_history(spark, f"{output}/early").collect() == []
+    with stopping(text_jobs, "write_assignments"):
+        run(spark, text_input, f"{output}/late", 1, 1000, "kmeans")
+    lines = read_run_lines(spark, f"{output}/*")
+    assert sorted(row.step for row in check_folders(lines).collect()) == [0, 1]
+    for tol, action in [(1000, "label"), (999, "iterate")]:
+        plan = sorted(restart_points(lines, 5, tol).collect())
+        assert [row[:4] for row in plan] == [
+            (f"{output}/early", None, None, "draw_start"),
+            (f"{output}/late", "lloyd", 1, action),
+        ]
+    assert [resume(spark, text_input, f"{output}/late", tol) for tol in (1000, 999)] == [1, 2]
