@@ -30,7 +30,7 @@ from kentro.llm.arrays import (
     to_struct,
 )
 from kentro.llm.corpus import add_columns, column
-from kentro.llm.texts import AS_WRITTEN, Texts
+from kentro.llm.texts import AS_WRITTEN, Texts, Words, to_binary
 
 # Segments are split side by side for this many rounds. Any that still change are finished singly.
 _JOINT_ROUNDS = 32
@@ -39,6 +39,7 @@ _PROBES_AT_ONCE = 2**18
 _RESULTS = (
     "n_words long, runs array<struct<start long, length long, period long>>, collapsed binary"
 )
+_CUT_RESULTS = "n_dropped long, cuts array<struct<start long, length long>>, kept binary"
 
 
 def find_periodic_runs(
@@ -61,6 +62,21 @@ def find_periodic_runs(
     return found.withColumn("collapsed", F.col("collapsed").cast("string"))
 
 
+def cut_periodic_runs(
+    docs: DataFrame, min_repeats: int = 4, min_length: int = 6, *, text: str = "text"
+) -> DataFrame:
+    """Add the text that is `kept` when each run is cut to one period, with its layout intact.
+
+    The same `n_dropped` words go as in `find_periodic_runs`, each with the white space before it.
+    All other bytes stay, so a text without runs is unchanged, line breaks and indentation included.
+    `cuts` gives the `start` and `length`, in UTF-8 bytes, of each stretch that went.
+
+    A null text stays null. Other odd rows fare as in `find_periodic_runs`, and nothing is shuffled.
+    """
+    cut = add_columns(docs, RunRule(min_repeats, min_length).cut, _CUT_RESULTS, column(text))
+    return cut.withColumn("kept", F.col("kept").cast("string"))
+
+
 @dataclass(frozen=True)
 class RunRule:
     """What counts as a run. Words are numbers here, and a segment is a start and a length."""
@@ -76,16 +92,11 @@ class RunRule:
         texts = Texts.of(values)
         words = texts.words(AS_WRITTEN)
         spelled = texts.excerpts(words.starts, words.lengths)
-        numbers = spelled.dictionary_encode().indices.to_numpy()
-        segments = self.stable_segments(numbers, words.bounds[:-1], words.counts)
-        starts, lengths, periods = self.scan_lags(numbers, *segments)
+        (starts, lengths, periods), is_dropped = self._scan(words, spelled)
 
         n_runs = np.diff(starts.searchsorted(words.bounds))
         own_starts = starts - np.repeat(words.bounds[:-1], n_runs)
-        opened, closed = (
-            np.bincount(starts + skip, minlength=len(numbers) + 1) for skip in (periods, lengths)
-        )
-        kept = np.flatnonzero(np.cumsum(opened - closed)[:-1] == 0)
+        kept = np.flatnonzero(~is_dropped)
         kept_words = to_lists(spelled.take(kept), np.diff(kept.searchsorted(words.bounds)))
         return to_struct(
             n_words=words.counts,
@@ -93,6 +104,38 @@ class RunRule:
             collapsed=pc.binary_join(kept_words, pa.scalar(b" ", spelled.type)),
         )
 
+    def cut(self, values: pa.Array) -> pa.StructArray:
+        texts = Texts.of(values)
+        words = texts.words(AS_WRITTEN)
+        _, is_dropped = self._scan(words, texts.excerpts(words.starts, words.lengths))
+
+        # A text's first word is never dropped, so no cut reaches into another text.
+        dropped, word_ends = np.flatnonzero(is_dropped), words.starts + words.lengths
+        firsts, sizes = runs(dropped - np.arange(len(dropped)))
+        starts = word_ends[dropped[firsts] - 1]
+        lengths = word_ends[dropped[firsts] + sizes - 1] - starts
+        cut_bounds = starts.searchsorted(texts.bounds)
+        own_starts = starts - np.repeat(texts.bounds[:-1], np.diff(cut_bounds))
+        kept = to_binary(
+            np.delete(texts.values(), span_positions(starts, lengths)),
+            texts.bounds - bounds_of(lengths)[cut_bounds],
+        )
+        return to_struct(
+            n_dropped=np.diff(dropped.searchsorted(words.bounds)),
+            cuts=to_lists(to_struct(start=own_starts, length=lengths), np.diff(cut_bounds)),
+            kept=pc.if_else(values.is_valid(), kept, pa.scalar(None, kept.type)),
+        )
+
+    def _scan(self, words: Words, spelled: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All runs, and for each word whether some run holds it after its first period."""
+        numbers = spelled.dictionary_encode().indices.to_numpy()
+        segments = self.stable_segments(numbers, words.bounds[:-1], words.counts)
+        starts, lengths, periods = found = self.scan_lags(numbers, *segments)
+        opened, closed = (
+            np.bincount(starts + skip, minlength=len(numbers) + 1) for skip in (periods, lengths)
+        )
+        return found, np.cumsum(opened - closed)[:-1] > 0
+
     def stable_segments(
         self, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> np.ndarray:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kentro.llm import periodic
-from kentro.llm.periodic import RunRule, find_periodic_runs
+from kentro.llm.periodic import RunRule, cut_periodic_runs, find_periodic_runs
 from tests.helpers import plan_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clutter, words
 
@@ -33,6 +33,19 @@ def brute_force(text, min_repeats=4, min_length=6) -> dict:
     }
 
 
+def brute_cut(text, *rule) -> dict:
+    data, cuts, dropped = (text or "").encode(), [], set()
+    for run in brute_force(text, *rule)["runs"]:
+        dropped.update(range(run["start"] + run["period"], run["start"] + run["length"]))
+    pieces = list(re.finditer(rb"\s*\S+|\s+", data))
+    for i in sorted(dropped):
+        if i - 1 not in dropped:
+            cuts.append({"start": pieces[i].start(), "length": 0})
+        cuts[-1]["length"] += len(pieces[i][0])
+    kept = b"".join(piece[0] for i, piece in enumerate(pieces) if i not in dropped)
+    return {"n_dropped": len(dropped), "cuts": cuts, "kept": text and kept.decode()}
+
+
 def scanned(texts, *rule) -> list[dict]:
     rows = RunRule(*rule).apply(pa.array(texts, pa.string())).to_pylist()
     return [row | {"collapsed": row["collapsed"].decode()} for row in rows]
@@ -53,6 +66,27 @@ def test_nested_loops_match_brute_force(texts, min_repeats, min_length):
     assert scanned(texts, *rule) == [brute_force(text, *rule) for text in texts]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(loops | loops.map(str.strip), max_size=4), st.integers(2, 5), st.integers(1, 9))
+def test_cuts_match_brute_force(texts, min_repeats, min_length):
+    rows = RunRule(min_repeats, min_length).cut(pa.array(texts, pa.string())).to_pylist()
+    found = [row | {"kept": row["kept"].decode()} for row in rows]
+    assert found == [brute_cut(text, min_repeats, min_length) for text in texts]
+
+
+def test_cutting_keeps_the_layout_of_odd_rows(spark):
+    looping = "Été\n\n  - go on\n" + "  - go on\n" * 5 + "\nEnd.\n"
+    rows = [*enumerate(ODD_TEXTS), (None, looping), (None, looping)]
+    docs = with_clutter(documents(spark, rows), "kept", "cuts", "start")
+    cut = cut_periodic_runs(docs)
+    collected = [row.asDict(recursive=True) for row in cut.collect()]
+    assert len(collected) == len(rows) and {row["start"] for row in collected} == {"mine"}
+    assert all(brute_cut(row["text"]).items() <= row.items() for row in collected)
+    assert collected[-1]["kept"] == "Été\n\n  - go on\n\nEnd.\n"
+    assert "Exchange" not in plan_of(cut)
+    assert cut_periodic_runs(docs.limit(0)).collect() == []
+
+
 def test_a_run_inside_a_run():
     [found] = scanned(["so " + "ha ha ha ha ha ha no " * 4 + "ha end"])
     assert [tuple(run.values()) for run in found["runs"]] == [
