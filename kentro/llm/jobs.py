@@ -20,6 +20,7 @@ from kentro.llm.periodic import find_periodic_runs
 from kentro.llm.quality import OrdinalModel, fit_quality, score_quality
 from kentro.llm.repeats import remove_repeats
 from kentro.llm.sentence_pieces import encode_pieces
+from kentro.llm.spelling import count_words, group_variants, split_words
 from kentro.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from kentro.llm.word_cache import vocabulary_file
 from kentro.sources.scratch import Scratch
@@ -139,6 +140,21 @@ def checked_pieces(docs: DataFrame) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `variant_report` of all the documents' words."""
+    return variant_report(split_words(_texts(spark, data_dir)))
+
+
+def variant_report(words: DataFrame) -> DataFrame:
+    """The form and the root of each `word` of five letters or more that has three rows or more."""
+    return group_variants(count_words(words, min_length=5, min_count=3), min_ratio=2)
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `periodic_report` of all documents."""
+    return periodic_report(_texts(spark, data_dir))
+
+
 def periodic_report(docs: DataFrame) -> DataFrame:
     """Each document's number of periodic runs, the one that repeats most, and two digests.
 

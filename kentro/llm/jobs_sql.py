@@ -80,3 +80,81 @@ SELECT doc_id, len(words) AS n_words, count(place) AS n_base,
     min(place) AS first_word, max(place) AS last_word,
     coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM split LEFT JOIN mentions USING (doc_id) GROUP BY doc_id, n_words"""
+
+LATIN_WORDS = f"""(
+    SELECT doc_id, unnest(regexp_extract_all(lowered, '[A-Za-zÀ-ÿ]+')) AS word FROM {_TEXTS}
+)"""
+
+
+def variant_report(words: str) -> str:
+    """Near words share a pattern: the word with a `?` in place of a letter, or put in anywhere."""
+    return f"""
+WITH RECURSIVE vocabulary AS MATERIALIZED (
+    SELECT word, count(*) AS n FROM {words} WHERE length(word) >= 5 GROUP BY word HAVING n >= 3
+),
+places AS (SELECT *, unnest(range(length(word) + 1)) AS i FROM vocabulary),
+gapped AS (
+    SELECT word, n, left(word, i) || '?' || substr(word, i + 1) AS pattern FROM places
+    UNION SELECT word, n, left(word, i) || '?' || substr(word, i + 2) FROM places
+),
+near AS (
+    SELECT DISTINCT a.word, b.word AS other, b.n AS other_n
+    FROM gapped a JOIN gapped b USING (pattern) WHERE a.word != b.word
+),
+formed AS MATERIALIZED (
+    SELECT word, n, count(other) AS n_near,
+        first(other ORDER BY other_n DESC, other) FILTER (other_n >= 2 * n) AS form,
+        max(other_n) FILTER (other_n >= 2 * n) AS form_n
+    FROM vocabulary LEFT JOIN near USING (word) GROUP BY word, n
+),
+followed(word, root, onward) AS (
+    SELECT word, word, form FROM formed
+    UNION ALL SELECT followed.word, onward, form FROM followed JOIN formed ON onward = formed.word
+)
+SELECT word, form, root, n, n_near, form_n
+FROM formed JOIN followed USING (word) WHERE onward IS NULL"""
+
+
+SPELLING_VARIANTS = variant_report(LATIN_WORDS)
+
+WORD_LISTS = r"""(
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+)"""
+
+
+def periodic_report(word_lists: str) -> str:
+    """Every two equal words of a text are paired. Adjacent pairs of one distance make a stretch."""
+    return f"""
+WITH texts AS MATERIALIZED (FROM {word_lists}),
+placed AS MATERIALIZED (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS i FROM texts
+),
+pairs AS (
+    SELECT doc_id, a.i, b.i - a.i AS gap,
+        a.i - row_number() OVER (PARTITION BY doc_id, gap ORDER BY a.i) AS stretch
+    FROM placed a JOIN placed b USING (doc_id, word) WHERE a.i < b.i
+),
+stretches AS (
+    SELECT doc_id, min(i) AS start, count(*) + gap AS length, gap
+    FROM pairs GROUP BY doc_id, gap, stretch HAVING length >= greatest(6, 4 * gap)
+),
+runs AS MATERIALIZED (SELECT doc_id, start, length, min(gap) AS period FROM stretches GROUP BY ALL),
+listed AS (
+    SELECT doc_id, count(*) AS n, first(runs ORDER BY length / period DESC, start, period) AS best,
+        string_agg(concat_ws(',', start, length, period) || chr(10), '' ORDER BY start, period)
+            AS lines
+    FROM runs GROUP BY doc_id
+),
+dropped AS (SELECT doc_id, unnest(range(start + period, start + length)) AS i FROM runs),
+kept AS (
+    SELECT doc_id, string_agg(word, ' ' ORDER BY i) AS collapsed
+    FROM placed ANTI JOIN dropped USING (doc_id, i) GROUP BY doc_id
+)
+SELECT doc_id, coalesce(n, 0) AS n_runs, best.start, best.length, best.period,
+    1000 * best.length // best.period AS exponent_milli,
+    sha256(coalesce(lines, '')) AS runs_sha256, sha256(coalesce(collapsed, '')) AS collapsed_sha256
+FROM texts LEFT JOIN listed USING (doc_id) LEFT JOIN kept USING (doc_id)"""
+
+
+PERIODIC_RUNS = periodic_report(WORD_LISTS)

@@ -43,6 +43,8 @@ def odd_tables(tmp_path_factory) -> str:
         pytest.param(jobs.near_duplicate_groups, jobs_sql.NEAR_DUPLICATE_GROUPS, id="duplicates"),
         pytest.param(jobs.minhash_groups, jobs_sql.MINHASH_GROUPS, id="minhash"),
         pytest.param(jobs.license_report, jobs_sql.LICENSE_MENTIONS, id="licenses"),
+        pytest.param(jobs.spelling_variants, jobs_sql.SPELLING_VARIANTS, id="spelling"),
+        pytest.param(jobs.periodic_runs, jobs_sql.PERIODIC_RUNS, id="periodic"),
     ],
 )
 def test_exact_jobs_match_sql(request, spark, job, sql, tables):
