@@ -30,6 +30,7 @@ from kentro.operators.lloyd import (
 )
 from kentro.operators.sampling import random_partition, sample_per_group, weighted_sample
 from kentro.operators.seeding import init_kmeanspp, init_random, kmeanspp_step
+from kentro.plans.table_runs import fit_table, run_table
 from kentro.plans.text_jobs import resume, run, run_history
 from kentro.session import get_session
 from kentro.sources.text import (
@@ -62,6 +63,7 @@ __all__ = [
     "cluster_means",
     "count_moved",
     "fit_lloyd",
+    "fit_table",
     "get_session",
     "in_range",
     "init_kmeanspp",
@@ -80,6 +82,7 @@ __all__ = [
     "resume",
     "run",
     "run_history",
+    "run_table",
     "sample_per_group",
     "total_distance",
     "vector_axes",

@@ -13,7 +13,8 @@ from pyspark.errors import AnalysisException
 from kentro.fit import check_stopping_rule
 from kentro.functions.numbers import INTEGER, parse_number
 from kentro.operators.sampling import check_k
-from kentro.plans.text_jobs import ALGORITHMS, resume, run
+from kentro.plans.runs import ALGORITHMS
+from kentro.plans.text_jobs import resume, run
 from kentro.session import get_session
 
 

@@ -1,8 +1,9 @@
 """Complete jobs, built from the operators.
 
-`text_jobs` and `requests` work from text files to an output folder. The jobs in the other modules
-take `(spark, data_dir)`, read the tables of `kentro.sources.tables` and return a DataFrame. Those
-that store something also take `output`, by default a new folder under `spark.checkpoint.dir`.
+`text_jobs` and `requests` work from text files to an output folder, and `table_runs` from a
+DataFrame; `runs` holds what they share. The jobs in the other modules take `(spark, data_dir)`,
+read the tables of `kentro.sources.tables` and return a DataFrame. Those that store something also
+take `output`, by default a new folder under `spark.checkpoint.dir`.
 
 A module `<name>_sql` states the results of `<name>` independently, in DuckDB's SQL, for the tests.
 """

@@ -16,7 +16,7 @@ from kentro.operators.averaging import cached_coordinates
 from kentro.operators.seeding import Trial, init_kmeanspp_trials, init_random
 from kentro.operators.shortcuts import init_few_passes
 from kentro.plans import TOL
-from kentro.plans.text_jobs import RANDOM_START, WEIGHTED_START
+from kentro.plans.runs import RANDOM_START, WEIGHTED_START
 from kentro.sources.scratch import new_path
 from kentro.sources.tables import read_table, stored_model, stored_start, usable_points
 from kentro.sources.text import write_centroids

@@ -16,7 +16,8 @@ from kentro.operators.large_models import fit_from_table
 from kentro.operators.profiles import cluster_costs
 from kentro.operators.shortcuts import fit_minibatch
 from kentro.plans import TOL
-from kentro.sources.run_folder import LLOYD, RunFolder
+from kentro.plans.runs import WEIGHTED_START
+from kentro.plans.table_runs import fit_table, run_table
 from kentro.sources.scratch import materialize, new_path
 from kentro.sources.tables import read_table, stored_centroids, stored_start, usable_points
 from kentro.sources.text import write_centroids
@@ -40,20 +41,35 @@ def fit_lloyd(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpack_center(fit.to_frame(spark).select("cluster_id", "center", "n_points", "n_iter"))
 
 
-def centroid_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit from the main start and return every step, saving each as a model folder as it ends."""
-    folder = RunFolder.create(spark, output or new_path(spark, "centroid-history"))
-    start = stored_start(spark, data_dir)
-    folder.save_model(LLOYD, 0, start)
-    fit = lloyd.fit_lloyd(
-        usable_points(spark, data_dir),
-        start,
-        TOL,
-        on_step=lambda so_far: folder.save_model(LLOYD, so_far.n_iter, so_far.model),
-    )
+def centroid_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_iter: int | None = None
+) -> DataFrame:
+    """Fit from the main start and return every step, saving each as a model folder as it ends.
+
+    If `output` holds this fit already, stopped or capped, it is carried on from its last step.
+    """
+    output = output or new_path(spark, "centroid-history")
+    points, start = usable_points(spark, data_dir), stored_start(spark, data_dir)
+    fit = fit_table(points, output, start, TOL, max_iter)
     return unpack_center(fits.centroid_history(spark, fit).drop("phase", "weight"))
 
 
+def kmeanspp_table_run(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_iter: int | None = None,
+) -> DataFrame:
+    """Do what `kmeanspp` does, but save every draw and step and store the whole table labelled.
+
+    If `output` holds this run already, it is carried on from wherever it stopped.
+    """
+    output = output or new_path(spark, "table-run")
+    points = read_table(spark, data_dir, "points")
+    return run_table(points, output, 8, TOL, WEIGHTED_START, seed, max_iter=max_iter).labelled
+
+
 def label_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit a rough model and write the whole table back with a cluster id.
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from kentro.functions.numbers import INTEGER, to_number
 from kentro.operators.joins import join_skewed
-from kentro.plans.text_jobs import ALGORITHMS, RunTotals, resume, run, run_totals
+from kentro.plans.runs import ALGORITHMS
+from kentro.plans.text_jobs import RunTotals, resume, run, run_totals
 from kentro.sources.folders import Folder
 from kentro.sources.run_folder import RunFolder
 from kentro.sources.scratch import materialize, new_path

@@ -24,13 +24,21 @@ from kentro.functions.geometry import XY, Axes, vector_axes, vector_sql
 from kentro.model import Model, collect_centroids
 from kentro.operators.assign import label_points, nearest_distance
 from kentro.operators.averaging import cached_coordinates
-from kentro.operators.lloyd import fit_lloyd, lloyd_step
+from kentro.operators.lloyd import lloyd_step
 from kentro.operators.lots import draw_by_weight, draw_per_bucket
 from kentro.operators.sampling import check_k, count_copies
 from kentro.operators.saved_runs import saved_models
-from kentro.operators.seeding import Seeds, grow_start
+from kentro.plans.runs import (
+    TEXT,
+    ChangedInputError,
+    Points,
+    RunSettings,
+    digest_aggregates,
+    draw_saving,
+    fit_saving,
+)
 from kentro.sources.line_tables import read_run_lines
-from kentro.sources.run_folder import INIT, LLOYD, InputDigest, RunFolder
+from kentro.sources.run_folder import INIT, LLOYD, NO_INPUT, InputDigest, RunFolder
 from kentro.sources.scratch import Scratch, materialize
 from kentro.sources.text import (
     GOOD,
@@ -45,59 +53,11 @@ from kentro.sources.text import (
 
 logger = logging.getLogger(__name__)
 
-RANDOM_START = "kmeans"
-WEIGHTED_START = "kmeans++"
-ALGORITHMS = (RANDOM_START, WEIGHTED_START)
-
 
 class BadLinesError(ValueError):
     """A strict job found input lines that it cannot use. All of them are in its quarantine."""
 
 
-class ChangedInputError(ValueError):
-    """A run was to be resumed on other lines than its saved models were made from."""
-
-
-@dataclass(frozen=True)
-class RunSettings:
-    """What a run is asked to do. Of a run that left no record, `k` and `algo` may be unknown."""
-
-    tol: float
-    k: int | None = None
-    algo: str | None = None
-    seed: int = DEFAULT_SEED
-    max_iter: int | None = None
-    dim: int = 2
-    strict: bool = False
-    start: str | None = None
-    owner: str | None = None
-
-    def __post_init__(self):
-        check_stopping_rule(self.tol, self.max_iter)
-        if self.k is not None:
-            check_k(self.k)
-        if self.algo not in (None, *ALGORITHMS):
-            raise ValueError(f"algo must be one of {', '.join(ALGORITHMS)}, got {self.algo!r}")
-
-    @classmethod
-    def merged(cls, recorded: Mapping, **given) -> RunSettings:
-        """The recorded settings, with those given that are not None in their place."""
-        given = {name: value for name, value in given.items() if value is not None}
-        for name in ("k", "algo", "seed", "dim"):
-            if name in recorded and given.get(name, recorded[name]) != recorded[name]:
-                raise ValueError(f"the run has {name}={recorded[name]}, not {given[name]}")
-        if "tol" not in recorded and "tol" not in given:
-            raise ValueError("the run recorded no settings, so tol must be given")
-        return cls(**{**recorded, **given})
-
-    @property
-    def draws_by_distance(self) -> bool:
-        return self.start is None and self.k is not None and self.algo != RANDOM_START
-
-    def iterations_left(self, step: int) -> int | None:
-        return None if self.max_iter is None else max(self.max_iter - step, 0)
-
-
 class RunTotals(NamedTuple):
     """A finished run's labelled and quarantined lines, its final centroids and its iterations."""
 
@@ -137,19 +97,6 @@ class RunReport:
         return local_frame(spark, rows, schema)
 
 
-class _Points(NamedTuple):
-    """Coordinates, and the column that counts each row's copies if repeats were collapsed."""
-
-    rows: DataFrame
-    axes: Axes
-    weight: str | None = None
-
-    def as_columns(self) -> tuple[DataFrame, Axes]:
-        """Just the coordinates, in plain columns by which rows can be grouped."""
-        names = tuple(f"axis{i}" for i in range(len(self.axes)))
-        return self.rows.selectExpr(*map("{} AS {}".format, self.axes, names)), names
-
-
 class _Progress(NamedTuple):
     """A run's last finished model. By default, the run has yet to draw its first centroid."""
 
@@ -162,7 +109,7 @@ class _Progress(NamedTuple):
 class _Input(NamedTuple):
     """The good lines of a job's input with their digest, and how many were not good."""
 
-    lines: _Points
+    lines: Points
     digest: InputDigest
     n_rejected: int
 
@@ -233,7 +180,7 @@ def resume(
     folder = RunFolder(spark, output)
     recorded, drawing = folder.settings(), {"k": k, "algo": algo and algo.lower(), "seed": seed}
     settings = RunSettings.merged(
-        recorded, tol=tol, max_iter=max_iter, dim=dim, strict=strict, **drawing
+        recorded, source=TEXT, tol=tol, max_iter=max_iter, dim=dim, strict=strict, **drawing
     )
     progress = _saved_progress(folder, settings)
     if progress is None:
@@ -379,7 +326,7 @@ def label_lines(
         groups = scratch.materialize(groups)
         _quarantine(groups.dropna(subset="rejected").select("rejected.*"), folder, strict)
         sizes = dict(groups.where(F.isnull("rejected")).drop("rejected").collect())
-    _write_labels(_Points(parsed.where(~is_malformed), axes), model, sizes, folder)
+    _write_labels(Points(parsed.where(~is_malformed), axes), model, sizes, folder)
     return folder
 
 
@@ -393,7 +340,11 @@ def _saved_progress(folder: RunFolder, settings: RunSettings) -> _Progress | Non
     for phase in (LLOYD, INIT) if settings.draws_by_distance else (LLOYD,):
         if steps := folder.finished_steps(phase):
             step = steps[-1]
-            model = folder.load_model(phase, step, settings.dim, settings.strict)
+            # The model of an input without points is empty by rights, which is no fault.
+            had_no_points = folder.made_from(phase, step) == NO_INPUT
+            model = folder.load_model(
+                phase, step, settings.dim, settings.strict and not had_no_points
+            )
             ended = settings.iterations_left(step) == 0 or folder.has_converged(step, settings.tol)
             return _Progress(phase, step, model, phase == LLOYD and (ended or not model))
     return None
@@ -402,7 +353,7 @@ def _saved_progress(folder: RunFolder, settings: RunSettings) -> _Progress | Non
 def _refuse_changed_input(lines: DataFrame, folder: RunFolder, last: _Progress, dim: int) -> None:
     if (then := folder.made_from(last.phase, last.step)) is None:
         return
-    now = InputDigest(*parse_points(lines, dim).agg(*_digest_aggregates()).first())
+    now = InputDigest(*parse_points(lines, dim).agg(*_good_lines_digest()).first())
     if now != then:
         raise ChangedInputError(
             f"the input has changed since the run's last model was saved ({then.n_lines} good "
@@ -411,16 +362,8 @@ def _refuse_changed_input(lines: DataFrame, folder: RunFolder, last: _Progress,
         )
 
 
-def _digest_aggregates() -> list[Column]:
-    """The `InputDigest` of parsed lines.
-
-    Two copies of a line cancel out of the parity, but not out of the total. That adds only 20 bits
-    of each hash, which leaves room for 2**44 lines.
-    """
-    hashed = F.when(F.col("status") == GOOD, F.xxhash64("line"))
-    values = F.count(hashed), F.bit_xor(hashed), F.sum(F.shiftright(hashed, 44))
-    named = zip(InputDigest._fields, values, strict=True)
-    return [F.coalesce(value, F.lit(0)).alias(name) for name, value in named]
+def _good_lines_digest() -> list[Column]:
+    return digest_aggregates(F.when(F.col("status") == GOOD, F.xxhash64("line")))
 
 
 def _finish(
@@ -433,11 +376,11 @@ def _finish(
     with _cached(text.lines, settings.draws_by_distance and not is_fitted) as points:
         if phase == INIT:
             if settings.draws_by_distance:
-                model = _draw_saving(points, folder, step + 1, model, settings.k, settings.seed)
+                model = draw_saving(points, folder, step + 1, model, settings)
             elif settings.start is None:
                 model = _random_start(points, settings.k, settings.seed)
             folder.save_model(LLOYD, step := 0, model)
-        fit = Fit(model) if is_fitted else _fit_saving(points, folder, step, model, settings)
+        fit = Fit(model) if is_fitted else fit_saving(points, folder, step, model, settings)
         model = fit.model or model
         sizes = _count_members(points, model)
     _write_labels(text.lines, model, sizes, folder)
@@ -450,9 +393,9 @@ def _screen(lines: DataFrame, folder: RunFolder, dim: int, strict: bool) -> _Inp
     They are not cached: parsing them again for each of the few uses is cheaper.
     """
     parsed, is_good = parse_points(lines, dim).drop("extra"), F.col("status") == GOOD
-    screened = parsed.drop("features").observe(seen := Observation(), *_digest_aggregates())
+    screened = parsed.drop("features").observe(seen := Observation(), *_good_lines_digest())
     n_rejected = _quarantine(screened.where(~is_good), folder, strict)
-    good = _Points(parsed.where(is_good), vector_axes("features", dim))
+    good = Points(parsed.where(is_good), vector_axes("features", dim))
     return _Input(good, InputDigest(**seen.get), n_rejected)
 
 
@@ -466,7 +409,7 @@ def _quarantine(rejected: DataFrame, folder: RunFolder, strict: bool) -> int:
 
 
 @contextmanager
-def _cached(lines: _Points, with_ids: bool) -> Iterator[_Points]:
+def _cached(lines: Points, with_ids: bool) -> Iterator[Points]:
     """Cache the lines' coordinates, which needs no shuffle unless they are to have ids.
 
     With ids a weighted draw takes one scan instead of two, which over a whole start repays the
@@ -474,52 +417,22 @@ def _cached(lines: _Points, with_ids: bool) -> Iterator[_Points]:
     """
     if not with_ids:
         with cached_coordinates(lines.rows, lines.axes) as narrow:
-            yield _Points(*narrow)
+            yield Points(*narrow)
         return
     rows, axes = lines.as_columns()
     with Scratch(rows.sparkSession) as scratch:
         locations = scratch.materialize(count_copies(rows, *axes))
         with cached_coordinates(locations, axes, "point_id", "copies") as narrow:
-            yield _Points(*narrow, "copies")
+            yield Points(*narrow, "copies")
 
 
-def _random_start(points: _Points, k: int, seed: int) -> Model:
+def _random_start(points: Points, k: int, seed: int) -> Model:
     rows, axes = points.as_columns()
     drawn = draw_per_bucket(rows, axes, k, seed).selectExpr("bucket", vector_sql(axes))
     return Model(collect_centroids(drawn, len(axes)))
 
 
-def _draw_saving(
-    points: _Points, folder: RunFolder, step: int, model: Model, k: int, seed: int
-) -> Model:
-    """Add centroids by distance, saving each model of fewer than `k` from `step` on."""
-
-    def save(seeds: Seeds) -> None:
-        if len(model) + len(seeds) < k:
-            folder.save_model(INIT, step + len(seeds) - 1, Model({**model, **seeds.model}))
-
-    rows, axes, weight = points
-    added = grow_start(rows, model, k, seed, axes=axes, weight=weight, on_draw=save)
-    return Model({**model, **added.model})
-
-
-def _fit_saving(
-    points: _Points, folder: RunFolder, step: int, start: Model, settings: RunSettings
-) -> Fit:
-    """Iterate from the model that is saved as `step`, and save each further one."""
-
-    def save(fit: Fit) -> None:
-        number, last = step + fit.n_iter, fit.steps[-1]
-        met = settings.tol if fit.converged else None
-        folder.save_model(LLOYD, number, fit.model, met, last.clusters)
-        logger.info("step %d: %d centroids moved", number, last.n_moved)
-
-    (rows, axes, weight), before = points, folder.clusters(step)
-    rule = settings.tol, settings.iterations_left(step)
-    return fit_lloyd(rows, start, *rule, axes=axes, weight=weight, on_step=save, before=before)
-
-
-def _count_members(points: _Points, model: Model) -> dict[int, int]:
+def _count_members(points: Points, model: Model) -> dict[int, int]:
     step = lloyd_step(points.rows, model, 0.0, points.axes, points.weight)
     return {cluster_id: int(found.weight) for cluster_id, found in step.clusters.items()}
 
@@ -530,7 +443,7 @@ def _without_leading_tabs(line: str, dim: int) -> str:
 
 
 def _write_labels(
-    lines: _Points, model: Model, sizes: Mapping[int, int], folder: RunFolder
+    lines: Points, model: Model, sizes: Mapping[int, int], folder: RunFolder
 ) -> None:
     """Copies of one line are told apart by their file split, so even they spread over tasks."""
     keyed = lines.rows.withColumn("key", F.xxhash64("file_name", "split_start", "features"))

@@ -4,7 +4,7 @@
     <output>/centroids/phase=init/step=N     the start while it has fewer than k centroids
     <output>/centroids/phase=lloyd/step=N    step 0 is the start, then one step per iteration
     <output>/model                           the one model of a job that runs a single stage
-    <output>/assignments                     labelled lines
+    <output>/assignments                     labelled lines, or a labelled table as Parquet
     <output>/quarantine                      lines that were set aside, as Parquet
     <output>/abandoned                       whatever a restart found in its way
 
@@ -23,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import SparkSession
 
-from kentro.fit import Cluster
+from kentro.fit import Cluster, Fit, Step
 from kentro.model import Model
 from kentro.sources.folders import Folder
 from kentro.sources.text import load_model, write_centroids
@@ -42,13 +42,16 @@ _RUN_PARTS = {"centroids", "assignments", "quarantine", "abandoned"}
 
 
 class InputDigest(NamedTuple):
-    """The number of an input's good lines, and two checksums that ignore their order and files."""
+    """The number of an input's good lines or rows, and two checksums that ignore their order."""
 
     n_lines: int
     parity: int
     total: int
 
 
+NO_INPUT = InputDigest(0, 0, 0)
+
+
 class RunFolder:
     """Saves and finds the parts of one run. The models it saves are stamped with any `digest`."""
 
@@ -68,8 +71,11 @@ class RunFolder:
 
     def holds_only_a_run(self) -> bool:
         """Whether the folder exists, and has nothing in it that a whole run would not write."""
-        parts = {name for name in self.root.children() if not name.startswith(RECORD)}
-        return self.root.exists() and parts <= _RUN_PARTS
+        return self.root.exists() and self.parts() <= _RUN_PARTS
+
+    def parts(self) -> set[str]:
+        """The names in the folder, but for the record of settings and any drafts of it."""
+        return {name for name in self.root.children() if not name.startswith(RECORD)}
 
     def save_settings(self, settings: Mapping) -> None:
         """Record the run's settings, whole or not at all."""
@@ -108,6 +114,15 @@ class RunFolder:
         saved = _read_note(self.model_folder(LLOYD, step), _CLUSTERS)
         return {int(i): Cluster(tuple(center), *rest) for i, (center, *rest) in saved.items()}
 
+    def load_fit(self, start: Model, tol: float) -> Fit:
+        """The saved iterations that followed `start`, with their moves judged by `tol`."""
+        steps = []
+        for number in range(1, max(self.finished_steps(LLOYD), default=0) + 1):
+            if not (clusters := self.clusters(number)):
+                raise FileNotFoundError(f"no clusters in {self.model_folder(LLOYD, number).path}")
+            steps.append(Step(steps[-1].model if steps else start, clusters, tol))
+        return Fit(start, tuple(steps))
+
     def made_from(self, phase: str, step: int) -> InputDigest | None:
         """The digest that a saved model is stamped with; none if another program wrote it."""
         saved = _read_note(self.model_folder(phase, step), _INPUT)

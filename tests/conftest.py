@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import itertools
 import os
+from contextlib import contextmanager
 
 import pytest
 
@@ -51,3 +53,27 @@ def empty_tables(tmp_path_factory) -> str:
 @pytest.fixture(params=["small_tables", "awkward_tables"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+class Stop(Exception):
+    pass
+
+
+@pytest.fixture
+def stopping(monkeypatch):
+    """A block that is stopped at a function's call of the given number, counted from 0."""
+
+    @contextmanager
+    def stopped(owner, name, number=0):
+        function, calls = getattr(owner, name), itertools.count()
+
+        def stop_once(*arguments, **options):
+            if next(calls) == number:
+                raise Stop
+            return function(*arguments, **options)
+
+        with monkeypatch.context() as patched, pytest.raises(Stop):
+            patched.setattr(owner, name, stop_once)
+            yield
+
+    return stopped

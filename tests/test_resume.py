@@ -2,7 +2,6 @@
 
 import itertools
 import math
-from contextlib import contextmanager
 from dataclasses import replace
 
 import numpy as np
@@ -13,7 +12,7 @@ from kentro.__main__ import main
 from kentro.operators import averaging
 from kentro.operators.saved_runs import check_folders, restart_points
 from kentro.plans import text_jobs
-from kentro.plans.text_jobs import ChangedInputError
+from kentro.plans.runs import ChangedInputError
 from kentro.sources.folders import Folder
 from kentro.sources.line_tables import read_run_lines
 from kentro.sources.run_folder import RunFolder
@@ -23,10 +22,6 @@ from tests.helpers import lines_in, write_lines
 LINES = [f"{x * x} {x % 3}" for x in [*range(14), 2, 2, 9]]
 
 
-class Stop(Exception):
-    pass
-
-
 @pytest.fixture
 def text_input(tmp_path):
     return write_lines(tmp_path / "in", a=LINES)
@@ -44,26 +39,6 @@ def slow_start(spark, tmp_path):
     return str(tmp_path / "start")
 
 
-@pytest.fixture
-def stopping(monkeypatch):
-    """A block that is stopped at a function's call of the given number, counted from 0."""
-
-    @contextmanager
-    def stopped(owner, name, number=0):
-        function, calls = getattr(owner, name), itertools.count()
-
-        def stop_once(*arguments, **options):
-            if next(calls) == number:
-                raise Stop
-            return function(*arguments, **options)
-
-        with monkeypatch.context() as patched, pytest.raises(Stop):
-            patched.setattr(owner, name, stop_once)
-            yield
-
-    return stopped
-
-
 def outcome(folder) -> tuple[dict, list]:
     """A run's finished models by phase and step, and its labelled lines."""
     finished = (marker.parent for marker in folder.glob("centroids/*/*/_SUCCESS"))
@@ -198,6 +173,14 @@ def test_a_run_without_good_lines_is_finished_too(spark, output, tmp_path, stopp
     assert outcome(output) == ({("phase=lloyd", "step=0"): []}, [])
 
 
+def test_a_strict_run_on_an_empty_input_can_be_resumed(spark, output, tmp_path, stopping):
+    empty = write_lines(tmp_path / "empty", a=[])
+    with stopping(text_jobs, "write_assignments"):
+        run(spark, empty, str(output), 2, 0, "kmeans", strict=True)
+    assert resume(spark, empty, str(output)) == 0
+    assert outcome(output) == ({("phase=lloyd", "step=0"): []}, [])
+
+
 def test_a_strict_run_stays_strict_unless_told_otherwise(spark, output, tmp_path):
     arguments = spark, write_lines(tmp_path / "dirty", a=["x y", *LINES]), str(output)
     with pytest.raises(ValueError, match="'x y'"):
